@@ -1,0 +1,60 @@
+"""Calendar fields in UTC. They are computed from epoch seconds, so the session's time zone plays no part."""
+
+import math
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86400
+WEEKDAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
+BASE_YEAR = 2000
+TIME_FEATURE_COUNT = 5
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+Instant = datetime | str
+
+
+def as_utc(instant: Instant) -> datetime:
+    """A datetime or ISO 8601 text as an aware datetime. One that names no zone is taken to be in UTC."""
+    moment = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def from_micros(micros: int) -> datetime:
+    """The instant that lies ``micros`` microseconds after 1970."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
+def instant_literal(instant: Instant) -> Column:
+    """A constant timestamp; see :func:`as_utc`."""
+    return F.timestamp_micros(F.lit((as_utc(instant) - _EPOCH) // timedelta(microseconds=1)))
+
+
+def utc_date(time: Column | str) -> Column:
+    """The calendar date."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_hour(time: Column | str) -> Column:
+    """The hour, 0 to 23."""
+    return (F.pmod(F.unix_seconds(time), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
+
+
+def month_label(time: Column | str) -> Column:
+    """The month, written like ``2024-03``."""
+    return F.substring_index(utc_date(time).cast("string"), "-", 2)
+
+
+def cyclic_time_features(time: Column | str) -> Column:
+    """The model's five time values: years since 2000, then cosine and sine of the weekday and of the hour.
+
+    Monday is weekday 0. The array is null where the time is.
+    """
+    date = utc_date(time)
+    weekday = F.weekday(date) * (2 * math.pi) / 7
+    hour = utc_hour(time) * (2 * math.pi) / 24
+    years = (F.year(date) - BASE_YEAR).cast("double")
+    return F.when(date.isNotNull(), F.array(years, F.cos(weekday), F.sin(weekday), F.cos(hour), F.sin(hour)))

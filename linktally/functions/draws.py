@@ -1,0 +1,19 @@
+"""Random draws that depend only on a seed and a row's key.
+
+Unlike ``rand()``, they come out the same however rows are partitioned, and when a lost task is run again.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_SEED = 42
+
+
+def random_key(purpose: str, seed: int, *key_columns: str) -> Column:
+    """A random 64-bit number for each value of the integer key columns. Different purposes draw independently."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *(F.col(name).cast("bigint") for name in key_columns))
+
+
+def uniform(purpose: str, seed: int, *key_columns: str) -> Column:
+    """A random number in ``[0, 1)``; see :func:`random_key`."""
+    return F.shiftrightunsigned(random_key(purpose, seed, *key_columns), 11) / float(2**53)

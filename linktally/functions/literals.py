@@ -1,0 +1,22 @@
+"""Small Python values as columns and frames."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def number_array(values: Iterable[float], element_type: str) -> Column:
+    """A constant array. It reaches the JVM as one string, whereas ``lit(list)`` costs a call per element."""
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{element_type}>")
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A few rows as a local relation: the optimiser knows its size, and reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,0 +1,33 @@
+"""Scales and bands of the vote score."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Score bands, each with the highest score in it. Anything above the last is viral.
+SCORE_BANDS = {"low": 5, "medium": 15, "high": 50, "very_high": 150}
+VIRAL_ABOVE = SCORE_BANDS["very_high"]
+
+
+def score_category(score: Column) -> Column:
+    """The name of the score's band."""
+    bands = [F.when(score <= highest, name) for name, highest in SCORE_BANDS.items()]
+    return F.coalesce(*bands, F.when(score > VIRAL_ABOVE, "viral"))
+
+
+def log_score_target(score: Column | str) -> Column:
+    """What the models predict: ``ln(score + 1)``."""
+    return F.log1p(score)
+
+
+def score_from_target(log_score: Column | str) -> Column:
+    """The inverse of :func:`log_score_target`. It is not clamped, so a low prediction gives a negative score."""
+    return F.expm1(log_score)
+
+
+def score_statistics(count_name: str = "total_count") -> list[Column]:
+    """The aggregates of every story summary. Scores have a long tail, hence the mean logarithm beside the mean."""
+    return [
+        F.count("*").alias(count_name),
+        F.avg("score").alias("avg_score"),
+        F.avg(F.log10("score")).alias("avg_log_10_score"),
+    ]

@@ -1,0 +1,33 @@
+"""White space handling and the two ways of cutting text into words."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Unicode's White_Space characters, plus the separators U+001C to U+001F.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def trim_whitespace(text: Column | str) -> Column:
+    """Drop white space at both ends."""
+    return F.btrim(text, F.lit(WHITESPACE))
+
+
+def collapse_whitespace(text: Column | str) -> Column:
+    """Trim the text and turn each run of white space inside it into one space."""
+    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+
+
+def space_separated(text: Column | str) -> Column:
+    """The non-empty pieces between U+0020 characters, exactly as written."""
+    return F.array_remove(F.split(text, " "), "")
+
+
+def title_words(title: Column | str) -> Column:
+    """The words that the score model sees: lower case, with everything but a-z, 0-9 and spaces deleted.
+
+    Deleting joins what a hyphen or tab separated: ``Up-to-date C++`` gives ``uptodate`` and ``c``.
+    """
+    return space_separated(F.regexp_replace(F.lower(title), "[^a-z0-9 ]", ""))

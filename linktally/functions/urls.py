@@ -1,0 +1,50 @@
+"""Parts of submitted links.
+
+Links are free text, so these use patterns: ``parse_url`` rejects spaces in paths and underscores in hosts. Only the
+lower-case ``http://`` and ``https://`` count as a scheme before a host; a link without one starts with its host.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from linktally.functions.text import trim_whitespace
+
+# Labels under which country registries commonly hand out names, as in bbc.co.uk.
+REGISTRY_LABELS = ("co", "com", "net", "org", "gov", "edu", "ac")
+
+_SCHEME = r"\A(?:https?://)?+"
+_AUTHORITY = _SCHEME + r"([^/?#]*)"
+_HOST = _SCHEME + r"(?:[^/?#]*@)?([^/?#:]*)"
+_FIRST_SEGMENT = _SCHEME + r"[^/?#]*+/([^/?#]*)"
+_FILE_TYPE = r"\A(?://|[A-Za-z]+://)?+[^/?#]*+/[^?#]*\.([A-Za-z0-9]{1,5})(?:[?#]|\z)"
+
+
+def host(url: Column | str) -> Column:
+    """The lower-case host, without user info, port, padding and trailing dots."""
+    return F.lower(F.rtrim(trim_whitespace(F.regexp_extract(url, _HOST, 1)), F.lit(".")))
+
+
+def last_labels(name: Column, count: Column | int) -> Column:
+    """The last ``count`` dot-separated labels of ``name``, or all of them if it has fewer."""
+    return F.call_function("substring_index", name, F.lit("."), -F.lit(count))
+
+
+def guessed_domain(url: Column | str) -> Column:
+    """The domain as far as it can be told without a suffix list; null if nothing is left.
+
+    It is the last two labels after dropping ``www.``, or the last three below a registry label. Ports and user info
+    stay, and numeric addresses get no special treatment.
+    """
+    name = F.regexp_replace(F.lower(F.regexp_extract(url, _AUTHORITY, 1)), r"\Awww\.", "")
+    label_before_ordinary_name = rf"\A[^.]*+\.(?!(?:{'|'.join(REGISTRY_LABELS)})\.)(?=[^.]*+\.)"
+    return F.nullif(F.regexp_replace(last_labels(name, 3), label_before_ordinary_name, ""), F.lit(""))
+
+
+def first_path_segment(url: Column | str) -> Column:
+    """The path's first segment as written, or ``''``. On shared hosting sites it names the owner."""
+    return F.regexp_extract(url, _FIRST_SEGMENT, 1)
+
+
+def file_type(url: Column | str) -> Column:
+    """The lower-case ending of the path, one to five letters or digits after a dot; null if there is none."""
+    return F.nullif(F.lower(F.regexp_extract(url, _FILE_TYPE, 1)), F.lit(""))

@@ -1,0 +1 @@
+"""Models, and the data-parallel training that fits them."""

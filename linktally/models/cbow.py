@@ -1,0 +1,166 @@
+"""The network that predicts a word from the mean of its context vectors, by a softmax over the vocabulary."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions.draws import DEFAULT_SEED
+from linktally.functions.matrices import flat_values
+from linktally.models import trainer
+from linktally.models.trainer import LocalParameters, LocalRows, Loss, Matrix, Shards, ShardSize, bag_matrix
+from linktally.operators.corpus import Vocabulary
+
+log = logging.getLogger(__name__)
+
+_EXAMPLES_PER_SHARD = ShardSize(least=2048, most=262_144)
+_STEPS_BETWEEN_MERGES = 1024
+
+
+@dataclass(frozen=True)
+class CbowSettings:
+    """How the network is fitted: by minibatch gradient descent with momentum.
+
+    The exact softmax costs every example a pass over the vocabulary and every shard a copy of the output layer. Above
+    ``exact_softmax_words``, its gradient is estimated from the batch's targets and ``sampled_words`` others, by
+    importance sampling (Jean et al., *On Using Very Large Target Vocabulary*, 2015).
+    """
+
+    width: int = 300
+    epochs: int = 50
+    batch_size: int = 64
+    learning_rate: float = 0.001
+    momentum: float = 0.9
+    exact_softmax_words: int = 4096
+    sampled_words: int = 128
+    seed: int = DEFAULT_SEED
+
+
+def _softmax_errors(logits: np.ndarray, truth: np.ndarray) -> float:
+    """Return the summed cross-entropy, and turn ``logits`` into its gradient in place."""
+    examples = np.arange(len(logits))
+    logits -= logits.max(axis=1, keepdims=True)
+    true_logits = logits[examples, truth]
+    np.exp(logits, out=logits)
+    normalisers = logits.sum(axis=1)
+    logits *= (1 / normalisers)[:, None]
+    logits[examples, truth] -= 1
+    return float((np.log(normalisers) - true_logits).sum())
+
+
+@dataclass(frozen=True)
+class CbowNetwork:
+    """A learner for examples ``(context, target)``. The last column of an output row is the word's bias.
+
+    Rows that only some batches use carry no velocity: they take at once the whole distance that momentum would carry
+    them over the following steps.
+    """
+
+    settings: CbowSettings
+    exact: bool
+
+    @property
+    def matrices(self) -> list[Matrix]:
+        """The word vectors and the output layer."""
+        width = self.settings.width
+        output = Matrix("output", width + 1, 2) if self.exact else Matrix("output", width + 1, 1, "array(target)")
+        return [Matrix("input", width, 1, "context"), output]
+
+    @property
+    def _sparse_rate(self) -> float:
+        return self.settings.learning_rate / (1 - self.settings.momentum)
+
+    def fit(self, parameters: LocalParameters, examples: pa.Table, random: np.random.Generator) -> Loss:
+        """One pass over the examples in shuffled batches."""
+        if not len(examples):
+            return Loss(0, 0)
+        inputs, outputs = parameters["input"], parameters["output"]
+        contexts = inputs.locate(flat_values(examples["context"]).reshape(len(examples), -1))
+        targets = outputs.locate(examples["target"].to_numpy())
+        shares = np.bincount(targets) / len(targets)
+        total = 0.0
+        for batch in trainer.minibatches(len(examples), self.settings.batch_size, random):
+            rows, amounts = bag_matrix(contexts[batch], 1 / contexts.shape[1])
+            hidden = np.ones((len(batch), self.settings.width + 1), np.float32)
+            hidden[:, :-1] = amounts @ inputs.weights[rows]
+            if self.exact:
+                loss, of_hidden = self._exact_step(outputs, hidden, targets[batch])
+            else:
+                drawn = targets[random.integers(len(targets), size=self.settings.sampled_words)]
+                loss, of_hidden = self._sampled_step(outputs, hidden, targets[batch], drawn, shares)
+            inputs.weights[rows] -= (amounts.T * (self._sparse_rate / len(batch))) @ of_hidden[:, :-1]
+            total += loss
+        return Loss(total, len(examples))
+
+    def _exact_step(self, outputs: LocalRows, hidden: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, velocity = outputs.state
+        errors = hidden @ weights.T
+        loss = _softmax_errors(errors, truth)
+        of_hidden = errors @ weights
+        velocity *= self.settings.momentum
+        velocity += errors.T @ (hidden * (self.settings.learning_rate / len(hidden)))
+        weights -= velocity
+        return loss, of_hidden
+
+    def _sampled_step(
+        self, outputs: LocalRows, hidden: np.ndarray, truth: np.ndarray, drawn: np.ndarray, shares: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        candidates = np.union1d(truth, drawn)
+        weights, true_places = outputs.weights[candidates], np.searchsorted(candidates, truth)
+        # Each rival is weighted by the inverse of its chance of being a candidate. The true word is one for certain.
+        log_chance = np.log(1 - (1 - shares[candidates]) ** (len(truth) + len(drawn) - 1)).astype(np.float32)
+        errors = hidden @ weights.T - log_chance
+        errors[np.arange(len(truth)), true_places] += log_chance[true_places]
+        loss = _softmax_errors(errors, true_places)
+        outputs.weights[candidates] = weights - errors.T @ (hidden * (self._sparse_rate / len(hidden)))
+        return loss, errors @ weights
+
+
+class TrainedCbow(NamedTuple):
+    """``(token_index, word, vector, output_weights, output_bias)`` per word, and the mean training loss per epoch."""
+
+    parameters: DataFrame
+    losses: list[float | None]
+
+
+def train_cbow(
+    examples: DataFrame,
+    count: int,
+    vocabulary: Vocabulary,
+    settings: CbowSettings = CbowSettings(),
+    workers: int | None = None,
+) -> TrainedCbow:
+    """Train on about ``count`` examples. The output layer starts out predicting each word by its share of the targets."""
+    network = CbowNetwork(settings, exact=vocabulary.size <= settings.exact_softmax_words)
+    inputs, outputs = network.matrices
+    needed = examples.select("doc_id", "pos", "target", "context")
+    shards = Shards.deal(needed, ["doc_id", "pos"], count, network.matrices, _EXAMPLES_PER_SHARD, settings.seed, workers)
+
+    words = vocabulary.table.rows.select("token_index", "word")
+    # Every word is counted once more, so that one which is never a target still has a finite bias.
+    target_counts = shards.examples.select("target").union(words.select("token_index")).groupBy("target").count()
+    bias = F.ln(F.col("count") / (count + vocabulary.size))
+    start = trainer.parameter_table(
+        inputs.starting_at_random(examples.sparkSession, vocabulary.size, 1.0, settings.seed),
+        outputs.starting_from(target_counts, "target", F.array_append(F.array_repeat(F.lit(0.0), settings.width), bias)),
+    )
+    steps_per_epoch = count // (shards.per_wave * settings.batch_size) + 1
+    epochs_per_merge = max(1, _STEPS_BETWEEN_MERGES // steps_per_epoch)
+    epochs = range(1, settings.epochs + 1)
+    parameters, losses = trainer.train(start, shards, network, epochs, settings.seed, epochs_per_merge)
+    for epoch, loss in zip(epochs, losses):
+        log.info("Epoch %d: mean training loss %s", epoch, loss)
+
+    vectors = inputs.weights_in(parameters).selectExpr("int(row_id) AS token_index", "weights AS vector")
+    output_layer = outputs.weights_in(parameters).selectExpr(
+        "int(row_id) AS token_index",
+        f"slice(weights, 1, {settings.width}) AS output_weights",
+        "element_at(weights, -1) AS output_bias",
+    )
+    return TrainedCbow(words.join(vectors, "token_index").join(output_layer, "token_index"), losses)

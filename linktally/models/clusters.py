@@ -1,0 +1,88 @@
+"""K-means centres: seeded by MLlib on a bounded sample, and used to group titles into topics."""
+
+import logging
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally import tasks, workspace
+from linktally.functions.draws import DEFAULT_SEED, uniform
+from linktally.functions.matrices import to_lists, unit_rows
+from linktally.operators.titles import TITLE_INPUT, WordVectors, prepare_pooling
+
+log = logging.getLogger(__name__)
+
+_SEED_POINTS_PER_TOPIC = 256
+_SEED_ITERATIONS = 3
+
+
+def seed_centres(sample: DataFrame, width: int, k: int, seed: int, init_mode: str = "k-means||") -> np.ndarray:
+    """Up to ``k`` centres for the array column ``point``; one at the origin if there are too few points to cluster."""
+    vectors = sample.select(array_to_vector("point").alias("point"))
+    points, measures = workspace.materialize_measuring(vectors, count=F.count("*"))
+    if min(k, measures["count"]) < 2:
+        return np.zeros((1, width))
+    means = KMeans(featuresCol="point", k=k, seed=seed, maxIter=_SEED_ITERATIONS, initMode=init_mode)
+    return np.array(means.fit(points).clusterCenters())
+
+
+def closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, a number per centre that is larger the nearer the centre is."""
+    return points @ centres.T - np.square(centres).sum(axis=1) / 2
+
+
+def title_topics(
+    posts: DataFrame,
+    vectors: WordVectors,
+    topics: int = 20,
+    misplaced_share: float = 0.01,
+    max_passes: int = 100,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``(id, topic, distance)`` for each post whose title has a direction, by k-means on unit title vectors.
+
+    Lloyd's passes over all posts go on until at most ``misplaced_share`` of them are nearer to another topic's mean
+    than to their own. Each pass pools the titles afresh, as their words take a fortieth of the room of their vectors.
+    """
+    prepared, pool = prepare_pooling(posts.where(F.col("title").isNotNull()).select("id", "title"), vectors)
+    titles, measures = workspace.materialize_measuring(prepared, count=F.count("*"))
+
+    def as_points(batch: pa.Array) -> list[pa.Array]:
+        points = unit_rows(pool(batch).vectors)
+        return [to_lists(points), pa.array(points.any(axis=1))]
+
+    drawn = titles.where(uniform("topics", seed, "id") * measures["count"] < topics * _SEED_POINTS_PER_TOPIC)
+    sample = tasks.derive_columns(drawn, [TITLE_INPUT], as_points, "point array<double>, usable boolean")
+    means = seed_centres(sample.where("usable"), vectors.width, topics, seed)
+
+    def lloyd_pass(assigning: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Per centre of ``assigning``: the sum of its points, their number, and how many came from another centre."""
+
+        def tally(batch: pa.Array) -> np.ndarray:
+            points = unit_rows(pool(batch).vectors)
+            points = points[points.any(axis=1)]
+            now, before = (closeness(points, centres).argmax(axis=1) for centres in (assigning, earlier))
+            return np.eye(len(assigning))[now].T @ np.column_stack([points, np.ones(len(now)), now != before])
+
+        return tasks.sum_over_batches(titles, [TITLE_INPUT], tally, (len(assigning), vectors.width + 2))
+
+    # Posts belong to the nearest of "assigning", and "means" are the means of those groups.
+    assigning = means
+    for done in range(max_passes):
+        sums, sizes, moved = np.split(lloyd_pass(means, assigning), [-2, -1], axis=1)
+        if done and moved.sum() <= misplaced_share * sizes.sum():
+            break
+        assigning, means = means, np.where(sizes > 0, sums / np.maximum(sizes, 1), means)
+    else:
+        log.warning("Topics have not settled after %d passes", max_passes)
+
+    def assign(batch: pa.Array) -> list[pa.Array]:
+        points = unit_rows(pool(batch).vectors)
+        topic = closeness(points, assigning).argmax(axis=1).astype(np.int32)
+        return [pa.array(topic, mask=~points.any(axis=1)), pa.array(np.linalg.norm(points - means[topic], axis=1))]
+
+    return tasks.derive_columns(titles, [TITLE_INPUT], assign, "topic int, distance double").where("topic IS NOT NULL")

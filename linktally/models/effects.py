@@ -1,0 +1,101 @@
+"""Author and domain effects on the log score, with rarely seen ones pulled to the common bias.
+
+This is a lasso on two crossed factors. Given one factor's effects, the other's have a closed form per entity, so
+each half step is one aggregation over the (author, domain) cells and the effects never leave their tables. Two things
+keep the number of steps small: the bias is solved together with each factor, and the domain effects are extrapolated
+(Chambolle and Pock, *A remark on accelerated block coordinate descent*, 2015).
+"""
+
+from __future__ import annotations
+
+import logging
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally import workspace
+from linktally.functions.scores import log_score_target
+from linktally.operators.lookups import LookupTable
+
+log = logging.getLogger(__name__)
+
+# Trial changes of the bias, dense near zero. The best change is interpolated between two of them.
+_STRIDES = 4.0 ** np.arange(-11, 2)
+_BIAS_CHANGES = np.concatenate([-_STRIDES[::-1], [0], _STRIDES])
+
+
+def _pull(key: str, bias: float, penalty: float) -> str:
+    """SQL for the part of an entity's summed residual that its effect leaves unexplained. Null has no effect."""
+    excess = f"(residual - posts * ({bias:.17e}))"
+    return f"if({key} IS NULL, {excess}, greatest(least({excess}, {penalty:e}), {-penalty:e}))"
+
+
+def _effect(key: str, bias: float, penalty: float) -> Column:
+    return F.expr(f"(residual - posts * ({bias:.17e}) - {_pull(key, bias, penalty)}) / posts")
+
+
+def _solve_factor(
+    shares: DataFrame, key: str, bias: float, penalty: float, **aggregates: Column
+) -> tuple[LookupTable, float]:
+    """Sum the cells' ``shares`` per entity, and find the bias at which the entities' pulls cancel."""
+    sums = shares.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in shares.columns if name != key))
+    pulls = ", ".join(f"zeroifnull(sum({_pull(key, bias + change, penalty)}))" for change in _BIAS_CHANGES)
+    table = LookupTable.of(sums, key, pulls=F.expr(f"array({pulls})"), **aggregates)
+    falling = np.array(table.measures["pulls"])
+    if falling[len(_STRIDES)] == 0:
+        return table, bias
+    return table, bias + float(np.interp(0, -falling, _BIAS_CHANGES))
+
+
+def shrunk_effects(posts: DataFrame, penalty: float = 2.0, tolerance: float = 2e-3, max_steps: int = 500) -> DataFrame:
+    """Each post's ``bias``, ``author_effect`` and ``domain_effect``, and their sum, ``fitted_log_score``.
+
+    They minimise half the squared error on ``ln(score + 1)`` plus ``penalty`` times the absolute effects of the
+    distinct authors and domains. The null author has no effect. The search ends when no domain's effect moves its
+    posts' fitted values by more than ``tolerance`` in Euclidean norm.
+    """
+    labelled = workspace.materialize(posts.select("id", "author", "domain", log_score_target("score").alias("target")))
+    cells, measures = workspace.materialize_measuring(
+        labelled.groupBy("author", "domain").agg(F.count("*").alias("posts"), F.sum("target").alias("total")),
+        mean=F.zeroifnull(F.sum("total") / F.sum("posts")),
+    )
+
+    def shares_given(effects: LookupTable | None, key: str) -> DataFrame:
+        known = effects.attach(cells) if effects else cells.withColumn("effect", F.lit(0.0))
+        return known.selectExpr(key, "posts", "total - posts * zeroifnull(effect) AS residual")
+
+    bias, domains, streak = measures["mean"], None, 0
+    for _ in range(max_steps):
+        author_sums, bias = _solve_factor(shares_given(domains, "author"), "author", bias, penalty)
+        authors = author_sums.select(_effect("author", bias, penalty).alias("effect"))
+
+        # "settled" is a domain's effect after the last step, and "effect" the extrapolated one that authors saw.
+        shares = shares_given(authors, "domain").selectExpr("*", "0D AS effect", "0D AS settled")
+        if domains:
+            shares = shares.unionByName(domains.rows, allowMissingColumns=True)
+        fresh, author_bias = _effect("domain", bias, penalty), bias
+        domain_sums, bias = _solve_factor(
+            shares,
+            "domain",
+            bias,
+            penalty,
+            movement=F.zeroifnull(F.max(F.sqrt("posts") * F.abs(fresh - F.col("effect")))),
+            overshoot=F.sum(F.col("posts") * (F.col("effect") - fresh) * (fresh - F.col("settled"))) > 0,
+        )
+        streak = 0 if domain_sums.measures["overshoot"] else streak + 1
+        settled = _effect("domain", bias, penalty)
+        ahead = settled + max(streak - 1, 0) / (streak + 2) * (settled - F.col("settled"))
+        domains = domain_sums.select(ahead.alias("effect"), settled.alias("settled"))
+        if domain_sums.measures["movement"] + abs(bias - author_bias) < tolerance:
+            break
+    else:
+        log.warning("Effects still move by %g after %d steps", domain_sums.measures["movement"], max_steps)
+
+    fitted = authors.select(F.col("effect").alias("author_effect")).attach(labelled.withColumn("bias", F.lit(bias)))
+    fitted = domains.select(F.col("settled").alias("domain_effect")).attach(fitted)
+    return (
+        fitted.drop("target")
+        .fillna({"author_effect": 0.0, "domain_effect": 0.0})
+        .withColumn("fitted_log_score", F.col("bias") + F.col("author_effect") + F.col("domain_effect"))
+    )

@@ -1,0 +1,92 @@
+"""A linear score model on the network's inputs, as its yardstick.
+
+It is ridge regression with a term per author id and per domain id. Those terms grow with the data, so they stay in
+tables, and the model is fitted by backfitting: the few hundred dense weights, the author terms and the domain terms
+are each solved exactly in turn, with the other two held fixed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally import tasks, workspace
+from linktally.functions.calendar import TIME_FEATURE_COUNT
+from linktally.functions.matrices import to_matrix
+from linktally.operators.encoding import ENTITY_KINDS, PostEncoder
+from linktally.operators.lookups import LookupTable
+from linktally.operators.titles import TITLE_INPUT, Pool, prepare_pooling
+
+_DENSE_INPUTS = [TITLE_INPUT, "time_features"]
+_IDS = [f"{kind}_id" for kind in ENTITY_KINDS]
+
+
+def _design(pool: Pool, titles: pa.Array, times: pa.Array) -> np.ndarray:
+    return np.hstack([pool(titles).vectors, to_matrix(times, TIME_FEATURE_COUNT), np.ones((len(titles), 1))])
+
+
+def _with_dense_term(df: DataFrame, pool: Pool, weights: np.ndarray) -> DataFrame:
+    return tasks.derive_columns(
+        df, _DENSE_INPUTS, lambda *inputs: [pa.array(_design(pool, *inputs) @ weights)], "dense_term double"
+    )
+
+
+def _with_id_terms(df: DataFrame, terms: Sequence[LookupTable]) -> tuple[DataFrame, Column]:
+    total = F.lit(0.0)
+    for table in terms:
+        df = table.attach(df)
+        total += F.zeroifnull(f"{table.key}_term")
+    return df, total
+
+
+@dataclass(frozen=True)
+class LinearScoreModel:
+    """Weights for the title vector, the time values and a constant, and a table of terms per kind of id."""
+
+    encoder: PostEncoder
+    weights: np.ndarray
+    terms: Mapping[str, LookupTable]
+
+    @classmethod
+    def fit(cls, posts: DataFrame, encoder: PostEncoder, penalty: float = 10.0, passes: int = 3) -> LinearScoreModel:
+        """Minimise the squared error plus ``penalty`` times the squares of all coefficients but the constant."""
+        prepared, pool = prepare_pooling(encoder.encode_context(posts), encoder.vectors)
+        examples = workspace.materialize(prepared.select(*_DENSE_INPUTS, *_IDS, "log_score"))
+        width = encoder.vectors.width + TIME_FEATURE_COUNT + 1
+
+        def products(*inputs: pa.Array) -> np.ndarray:
+            design = _design(pool, *inputs)
+            return design.T @ design
+
+        def correlations(residuals: pa.Array, *inputs: pa.Array) -> np.ndarray:
+            return residuals.to_numpy() @ _design(pool, *inputs)
+
+        normal = tasks.sum_over_batches(examples, _DENSE_INPUTS, products, (width, width))
+        normal += np.diag([penalty] * (width - 1) + [1e-9])
+        terms: dict[str, LookupTable] = {}
+        for _ in range(passes):
+            current, id_terms = _with_id_terms(examples, list(terms.values()))
+            unexplained = current.withColumn("residual", F.col("log_score") - id_terms)
+            weights = np.linalg.solve(
+                normal, tasks.sum_over_batches(unexplained, ["residual", *_DENSE_INPUTS], correlations, (width,))
+            )
+            residuals = workspace.materialize(
+                _with_dense_term(examples, pool, weights).selectExpr(*_IDS, "log_score - dense_term AS residual")
+            )
+            for key in _IDS:
+                current, others = _with_id_terms(residuals, [table for name, table in terms.items() if name != key])
+                term = F.sum(F.col("residual") - others) / (F.count("*") + penalty)
+                terms[key] = LookupTable.of(current.groupBy(key).agg(term.alias(f"{key}_term")), key)
+        return cls(encoder, weights, terms)
+
+    def predict(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the ``predicted`` log score."""
+        prepared, pool = prepare_pooling(self.encoder.encode_context(posts), self.encoder.vectors)
+        located, id_terms = _with_id_terms(prepared, list(self.terms.values()))
+        scored = _with_dense_term(located.select(*keep, *_DENSE_INPUTS, id_terms.alias("id_terms")), pool, self.weights)
+        return scored.select(*keep, (F.col("dense_term") + F.col("id_terms")).alias("predicted"))

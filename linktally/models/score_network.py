@@ -1,0 +1,269 @@
+"""The score network's arithmetic on one shard.
+
+The input is the mean of 20 title vectors, a domain vector, an author vector and five time values. Each hidden layer
+is linear, rectified, optionally batch-normalised, and thinned by dropout. The linear output is fitted to
+``ln(score + 1)`` by weighted squared error, with Adam (Kingma and Ba, 2015).
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from linktally.functions.calendar import TIME_FEATURE_COUNT
+from linktally.functions.draws import DEFAULT_SEED
+from linktally.functions.matrices import to_matrix
+from linktally.models.trainer import LocalParameters, Loss, Matrix, bag_matrix, minibatches
+from linktally.operators.encoding import ENTITY_KINDS
+from linktally.operators.titles import TITLE_SLOTS
+
+_ADAM_SLOTS = 3
+_FIRST_DECAY, _SECOND_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
+_NORM_MOMENTUM, _NORM_EPSILON = 0.1, 1e-5
+# The layers' parameters are laid end to end and stored in rows of this many values.
+_CHUNK = 4096
+_EVALUATION_BATCH = 1024
+_EMBEDDINGS = ("word", *ENTITY_KINDS)
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """The shape of the network."""
+
+    hidden_dimensions: tuple[int, ...] = (256, 1024)
+    include_batch_norms: bool = False
+    domain_width: int = 16
+    author_width: int = 16
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How the network is fitted."""
+
+    epochs: int = 4
+    batch_size: int = 128
+    learning_rate: float = 0.002
+    dropout: float = 0.3
+    freeze_embeddings: bool = False
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if self.epochs < 1 or self.batch_size < 1 or not 0 <= self.dropout < 1:
+            raise ValueError(f"Epochs and batch size must be positive, and dropout below 1: {self}")
+
+
+class _Layer(NamedTuple):
+    """Views into the flat parameter vector. The last four belong to batch normalisation and are unused without it."""
+
+    weights: np.ndarray
+    bias: np.ndarray
+    gain: np.ndarray
+    shift: np.ndarray
+    running_mean: np.ndarray
+    running_variance: np.ndarray
+
+
+class _Trace(NamedTuple):
+    """What the backward pass needs to know of a hidden layer's forward pass."""
+
+    inputs: np.ndarray
+    active: np.ndarray
+    standardised: np.ndarray | None
+    deviation: np.ndarray | None
+    dropout_scale: np.ndarray
+
+
+def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    weights, first, second = state
+    first *= _FIRST_DECAY
+    first += (1 - _FIRST_DECAY) * gradient
+    second *= _SECOND_DECAY
+    second += (1 - _SECOND_DECAY) * np.square(gradient)
+    weights -= rate * first / (np.sqrt(second) + _ADAM_EPSILON)
+
+
+@dataclass(frozen=True)
+class ScoreNetwork:
+    """A learner for examples with the columns of ``PostEncoder.encode`` and a ``weight``.
+
+    Years enter the network less ``mean_year``, since an input near 20 would swamp the others while it trains.
+    """
+
+    architecture: Architecture
+    settings: TrainingSettings
+    title_width: int
+    mean_year: float = 0.0
+
+    @property
+    def matrices(self) -> list[Matrix]:
+        """Three embedding tables, the layers, and Adam's step count."""
+        frozen = self.settings.freeze_embeddings
+        return [
+            Matrix("word", self.title_width, 1 if frozen else _ADAM_SLOTS, "array_distinct(tokenized_title)", frozen),
+            Matrix("domain", self.architecture.domain_width, _ADAM_SLOTS, "array(domain_id)"),
+            Matrix("author", self.architecture.author_width, _ADAM_SLOTS, "array(author_id)"),
+            Matrix("layers", _CHUNK, _ADAM_SLOTS),
+            Matrix("steps", 1),
+        ]
+
+    @property
+    def _embedding_widths(self) -> list[int]:
+        return [self.title_width, self.architecture.domain_width, self.architecture.author_width]
+
+    @property
+    def _shapes(self) -> list[tuple[int, int]]:
+        inputs = sum(self._embedding_widths) + TIME_FEATURE_COUNT
+        return list(pairwise([inputs, *self.architecture.hidden_dimensions, 1]))
+
+    def _layers(self, chunks: np.ndarray) -> list[_Layer]:
+        flat, layers = chunks.reshape(-1), []
+        for inputs, units in self._shapes:
+            block, flat = np.split(flat, [(inputs + len(_Layer._fields) - 1) * units])
+            block = block.reshape(-1, units)
+            layers.append(_Layer(block[:inputs], *block[inputs:]))
+        return layers
+
+    def initial_layers(self, mean_target: float) -> np.ndarray:
+        """The starting rows of the ``layers`` matrix: small random weights, and an output near ``mean_target``."""
+        values = sum((inputs + len(_Layer._fields) - 1) * units for inputs, units in self._shapes)
+        chunks = np.zeros((math.ceil(values / _CHUNK), _CHUNK), np.float32)
+        random = np.random.default_rng(self.settings.seed)
+        layers = self._layers(chunks)
+        for layer in layers:
+            layer.weights[:] = random.uniform(-1, 1, layer.weights.shape) / math.sqrt(len(layer.weights))
+            layer.gain[:] = layer.running_variance[:] = 1
+        layers[-1].bias[:] = mean_target
+        return chunks
+
+    def plain_layers(self, chunks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``(weights, bias)`` of a plain rectified network that predicts the same from uncentred inputs.
+
+        Outside training, batch normalisation and the centring of years are affine, so they fold into the next layer.
+        """
+        inputs = self._shapes[0][0]
+        scale, offset = np.ones(inputs, chunks.dtype), np.zeros(inputs, chunks.dtype)
+        offset[-TIME_FEATURE_COUNT] = -self.mean_year
+        plain = []
+        for layer in self._layers(chunks):
+            plain.append((scale[:, None] * layer.weights, layer.bias + offset @ layer.weights))
+            scale, offset = np.ones_like(layer.bias), np.zeros_like(layer.bias)
+            if self.architecture.include_batch_norms:
+                scale = layer.gain / np.sqrt(layer.running_variance + _NORM_EPSILON)
+                offset = layer.shift - scale * layer.running_mean
+        return plain
+
+    @staticmethod
+    def _bags(parameters: LocalParameters, examples: pa.Table) -> list[np.ndarray]:
+        """For each embedding table, the local rows whose mean each example takes."""
+        ids = [to_matrix(examples["tokenized_title"], TITLE_SLOTS)]
+        ids += [examples[f"{kind}_id"].to_numpy()[:, None] for kind in ENTITY_KINDS]
+        return [parameters[name].locate(bags) for name, bags in zip(_EMBEDDINGS, ids)]
+
+    @staticmethod
+    def _inputs(parameters: LocalParameters, bags: list[np.ndarray], times: np.ndarray) -> np.ndarray:
+        pooled = [parameters[name].weights[rows.T].mean(axis=0) for name, rows in zip(_EMBEDDINGS, bags)]
+        return np.hstack([*pooled, times])
+
+    def evaluate(self, parameters: LocalParameters, examples: pa.Table) -> Loss:
+        """The weighted squared error, without dropout."""
+        *hidden, (output_weights, output_bias) = self.plain_layers(parameters["layers"].weights)
+        total = 0.0
+        for batch in examples.to_batches(_EVALUATION_BATCH):
+            times = to_matrix(batch["time_features"], TIME_FEATURE_COUNT).astype(np.float32)
+            values = self._inputs(parameters, self._bags(parameters, batch), times)
+            for weights, bias in hidden:
+                values = np.maximum(values @ weights + bias, 0)
+            errors = (values @ output_weights + output_bias)[:, 0] - batch["log_score"].to_numpy()
+            total += batch["weight"].to_numpy() @ np.square(errors)
+        return Loss(total, examples["weight"].to_numpy().sum())
+
+    def fit(self, parameters: LocalParameters, examples: pa.Table, random: np.random.Generator) -> Loss:
+        """One Adam step per minibatch. Embedding rows take a step only in the batches that use them."""
+        all_bags = self._bags(parameters, examples)
+        times = to_matrix(examples["time_features"], TIME_FEATURE_COUNT).astype(np.float32)
+        times[:, 0] -= self.mean_year
+        targets, weights = (examples[name].to_numpy().astype(np.float32) for name in ("log_score", "weight"))
+        layers, steps = parameters["layers"], parameters["steps"].weights
+        total = 0.0
+        for batch in minibatches(len(examples), self.settings.batch_size, random):
+            steps += 1
+            step = steps.item()
+            bags = [rows[batch] for rows in all_bags]
+            inputs = self._inputs(parameters, bags, times[batch])
+            loss, of_layers, of_inputs = self.gradients(
+                layers.weights, inputs, targets[batch], weights[batch], random, step
+            )
+            total += loss * len(batch)
+
+            rate = self.settings.learning_rate * math.sqrt(1 - _SECOND_DECAY**step) / (1 - _FIRST_DECAY**step)
+            _adam_step(layers.state, of_layers, rate)
+            of_pooled = np.split(of_inputs, np.cumsum(self._embedding_widths), axis=1)
+            for matrix, bag, gradient in zip(self.matrices, bags, of_pooled):
+                if not matrix.frozen:
+                    rows, amounts = bag_matrix(bag, 1 / bag.shape[1])
+                    state = parameters[matrix.name].state.take(rows, axis=1)
+                    _adam_step(state, amounts.T @ gradient, rate)
+                    parameters[matrix.name].state[:, rows] = state
+        return Loss(total, weights.sum())
+
+    def gradients(
+        self,
+        chunks: np.ndarray,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        weights: np.ndarray,
+        random: np.random.Generator,
+        step: float,
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """A batch's mean weighted squared error, and its gradients by the layers and by the inputs."""
+        *hidden, output = self._layers(chunks)
+        of_chunks = np.zeros_like(chunks)
+        *of_hidden, of_output = self._layers(of_chunks)
+
+        values, traces = inputs, []
+        for layer in hidden:
+            values, trace = self._forward(layer, values, random, step)
+            traces.append(trace)
+        errors = (values @ output.weights + output.bias)[:, 0] - targets
+
+        flowing = (2 * weights * errors / len(errors))[:, None]
+        of_output.weights[:], of_output.bias[:] = values.T @ flowing, flowing.sum()
+        flowing = flowing * output.weights.T
+        for layer, of_layer, trace in reversed(list(zip(hidden, of_hidden, traces))):
+            flowing = self._backward(layer, of_layer, trace, flowing)
+        return float(np.mean(weights * np.square(errors))), of_chunks, flowing
+
+    def _forward(
+        self, layer: _Layer, inputs: np.ndarray, random: np.random.Generator, step: float
+    ) -> tuple[np.ndarray, _Trace]:
+        values = np.maximum(inputs @ layer.weights + layer.bias, 0)
+        active, standardised, deviation = values > 0, None, None
+        if self.architecture.include_batch_norms:
+            mean, variance = values.mean(axis=0), values.var(axis=0)
+            # The first batches count equally, so that short runs do not keep the arbitrary starting statistics.
+            share = max(_NORM_MOMENTUM, 1 / step) * (len(values) / self.settings.batch_size if step > 1 else 1)
+            layer.running_mean[:] += share * (mean - layer.running_mean)
+            layer.running_variance[:] += share * (variance - layer.running_variance)
+            deviation = np.sqrt(variance + _NORM_EPSILON)
+            standardised = (values - mean) / deviation
+            values = standardised * layer.gain + layer.shift
+        dropout = self.settings.dropout
+        dropout_scale = (random.random(values.shape, np.float32) >= dropout) * np.float32(1 / (1 - dropout))
+        return values * dropout_scale, _Trace(inputs, active, standardised, deviation, dropout_scale)
+
+    @staticmethod
+    def _backward(layer: _Layer, of_layer: _Layer, trace: _Trace, flowing: np.ndarray) -> np.ndarray:
+        flowing = flowing * trace.dropout_scale
+        if trace.standardised is not None:
+            of_layer.gain[:], of_layer.shift[:] = (flowing * trace.standardised).sum(axis=0), flowing.sum(axis=0)
+            through_statistics = (of_layer.shift + trace.standardised * of_layer.gain) / len(flowing)
+            flowing = (flowing - through_statistics) * (layer.gain / trace.deviation)
+        flowing *= trace.active
+        np.matmul(trace.inputs.T, flowing, out=of_layer.weights)
+        of_layer.bias[:] = flowing.sum(axis=0)
+        return flowing @ layer.weights.T

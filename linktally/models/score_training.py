@@ -1,0 +1,175 @@
+"""Fitting the score network: splitting and sharding the posts, running epochs, and exporting the finished model."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally import schemas, tasks, workspace
+from linktally.functions.calendar import SECONDS_PER_DAY
+from linktally.functions.draws import DEFAULT_SEED
+from linktally.functions.literals import small_frame
+from linktally.functions.matrices import to_lists, to_matrix, unpack_rows
+from linktally.models import trainer
+from linktally.models.score_network import Architecture, ScoreNetwork, TrainingSettings
+from linktally.models.trainer import PARAMETERS, Shards, ShardSize
+from linktally.operators.corpus import UNKNOWN
+from linktally.operators.encoding import ENTITY_KINDS, PostEncoder, with_known_time
+from linktally.operators.sampling import TRAIN_TEST, random_split
+
+_POSTS_PER_SHARD = ShardSize(least=3000, most=262_144)
+_LEAST_STEPS_PER_SHARD = 8
+_ENTITY_DEVIATION = 0.02
+
+
+def hold_out(dataset: DataFrame, seed: int = DEFAULT_SEED, half_life_days: float | None = None) -> DataFrame:
+    """The clean posts that have a time, with their ``split`` (a tenth is ``test``) and their ``weight``.
+
+    The weight is 1, or with ``half_life_days`` halves with every such span between a post and the latest one.
+    """
+    posts = random_split(with_known_time(dataset).select("id", "title", "author", "domain", "time", "score"), TRAIN_TEST, seed)
+    if half_life_days is None:
+        return posts.withColumn("weight", F.lit(1.0))
+    (latest,) = posts.agg(F.max(F.unix_seconds("time"))).first()
+    age_days = (F.lit(latest) - F.unix_seconds("time")) / SECONDS_PER_DAY
+    return posts.withColumn("weight", F.pow(0.5, age_days / half_life_days))
+
+
+class EpochLosses(NamedTuple):
+    """The mean squared error while an epoch trained, and on the held-out posts after it. None without posts."""
+
+    epoch: int
+    train_loss: float | None
+    test_loss: float | None
+
+
+class RunSummary(NamedTuple):
+    """How a training run ended."""
+
+    final_train_loss: float | None
+    final_test_loss: float | None
+    best_test_loss: float | None
+    epochs_completed: int
+
+    @classmethod
+    def of(cls, history: Sequence[EpochLosses]) -> RunSummary:
+        """Summarise at least one epoch."""
+        best = min((losses.test_loss for losses in history if losses.test_loss is not None), default=None)
+        return cls(history[-1].train_loss, history[-1].test_loss, best, history[-1].epoch)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Encoded and sharded posts. Any number of networks can be trained on one set."""
+
+    encoder: PostEncoder
+    train: Shards
+    test: Shards
+    mean_target: float
+    mean_year: float
+
+    @classmethod
+    def of(
+        cls, posts: DataFrame, encoder: PostEncoder, settings: TrainingSettings, workers: int | None = None
+    ) -> TrainingSet:
+        """Prepare the posts of :func:`hold_out`, with shards sized for the batches of ``settings``."""
+        weight = F.when(F.col("split") == "train", F.col("weight"))
+        encoded, measures = workspace.materialize_measuring(
+            encoder.encode(posts).drop("title", "author", "domain", "time", "score"),
+            train=F.count(weight),
+            test=F.count_if(weight.isNull()),
+            mean_target=F.try_divide(F.sum(weight * F.col("log_score")), F.sum(weight)),
+            mean_year=F.try_divide(F.sum(weight * F.col("time_features")[0]), F.sum(weight)),
+        )
+        matrices = ScoreNetwork(Architecture(), settings, encoder.vectors.width).matrices
+        size = _POSTS_PER_SHARD._replace(least=max(_POSTS_PER_SHARD.least, _LEAST_STEPS_PER_SHARD * settings.batch_size))
+        train, test = (
+            Shards.deal(encoded.where(F.col("split") == name), ["id"], measures[name], matrices, size, settings.seed, workers)
+            for name in TRAIN_TEST
+        )
+        # The means are cut to six decimals so that the order of summation cannot reach the starting weights.
+        return cls(encoder, train, test, round(measures["mean_target"] or 0, 6), round(measures["mean_year"] or 0, 6))
+
+    def baseline_loss(self) -> float | None:
+        """The held-out error of always predicting the training mean."""
+        errors = F.col("weight") * (F.col("log_score") - self.mean_target) ** 2
+        return self.test.examples.agg(F.try_divide(F.sum(errors), F.sum("weight"))).first()[0]
+
+    def network(self, architecture: Architecture, settings: TrainingSettings) -> ScoreNetwork:
+        """A network for this set's inputs."""
+        return ScoreNetwork(architecture, settings, self.encoder.vectors.width, self.mean_year)
+
+    def initial_parameters(self, network: ScoreNetwork) -> DataFrame:
+        """The given word vectors, and small random values for everything else."""
+        spark = self.train.examples.sparkSession
+        words, *entities, layers, steps = network.matrices
+        dense = [
+            (matrix.name, row_id, state)
+            for matrix, weights in ((layers, network.initial_layers(self.mean_target)), (steps, np.zeros((1, 1))))
+            for row_id, state in enumerate(matrix.initial_state(weights).to_pylist())
+        ]
+        sizes, seed = self.encoder.table_sizes, network.settings.seed
+        return trainer.parameter_table(
+            words.starting_from(self.encoder.vectors.with_padding(), "token_index", "vector"),
+            *(matrix.starting_at_random(spark, sizes[matrix.name], _ENTITY_DEVIATION, seed) for matrix in entities),
+            small_frame(spark, dense, PARAMETERS),
+        )
+
+    def run_epochs(
+        self, network: ScoreNetwork, parameters: DataFrame, first_epoch: int = 1
+    ) -> Iterator[tuple[DataFrame, EpochLosses]]:
+        """Train up to the network's last epoch, yielding the parameters and losses after each."""
+        for epoch in range(first_epoch, network.settings.epochs + 1):
+            parameters, (train_loss,) = trainer.train(parameters, self.train, network, [epoch], network.settings.seed)
+            losses = EpochLosses(epoch, train_loss, trainer.evaluate(parameters, self.test, network))
+            if not all(math.isfinite(loss or 0) for loss in losses):
+                raise FloatingPointError(f"Training diverged: {losses}")
+            yield parameters, losses
+
+
+def model_tables(parameters: DataFrame, network: ScoreNetwork, encoder: PostEncoder) -> dict[str, DataFrame]:
+    """Trained parameters as the three tables of a saved model, which predicts the same.
+
+    A saved model pads titles with zeros, whereas training may move the padding vector. Taking it off every word and
+    adding its effect to the first layer's bias leaves every prediction unchanged.
+    """
+    words, *entities, layers, _ = network.matrices
+    is_padding = (F.col("matrix") == words.name) & (F.col("row_id") == encoder.vectors.size)
+    dense = parameters.where(is_padding | (F.col("matrix") == layers.name)).toArrow()
+    states = dense.sort_by([("matrix", "descending"), ("row_id", "ascending")])["state"]
+    padding = unpack_rows(states[:1], words.slots * words.width)[0, : words.width]
+    plain = network.plain_layers(unpack_rows(states[1:], layers.slots * layers.width)[:, : layers.width])
+    first_weights, first_bias = plain[0]
+    first_bias += padding @ first_weights[: words.width]
+    units = [
+        (number, unit, weights[:, unit], float(bias[unit]))
+        for number, (weights, bias) in enumerate(plain, start=1)
+        for unit in range(len(bias))
+    ]
+
+    shifted = tasks.derive_columns(
+        words.weights_in(parameters).withColumnRenamed("row_id", "token_index"),
+        ["weights"],
+        lambda vectors: [to_lists(to_matrix(vectors, len(padding)) - padding)],
+        "vector array<float>",
+    )
+    named_entities = [
+        matrix.weights_in(parameters)
+        .join(encoder.id_maps[kind].rows, F.col("row_id") == F.col("value_id"), "left")
+        .where(~F.col(kind).eqNullSafe(UNKNOWN))
+        .select(F.lit(kind).alias("kind"), F.coalesce(kind, F.lit(UNKNOWN)).alias("name"), F.col("weights").alias("vector"))
+        for kind, matrix in zip(ENTITY_KINDS, entities)
+    ]
+    return {
+        "word_vectors": shifted.join(encoder.vectors.index_table.rows, "token_index"),
+        "entity_vectors": reduce(DataFrame.unionByName, named_entities),
+        "model_layers": small_frame(parameters.sparkSession, units, schemas.MODEL_LAYERS),
+    }

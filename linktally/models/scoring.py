@@ -1,0 +1,221 @@
+"""A finished score model: predicting with it and measuring its errors.
+
+With dictionaries small enough to broadcast, scoring is a single pass without a shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally import tasks
+from linktally.functions.calendar import TIME_FEATURE_COUNT, cyclic_time_features
+from linktally.functions.literals import number_array, small_frame
+from linktally.functions.matrices import to_lists, to_matrix
+from linktally.functions.scores import log_score_target, score_category, score_from_target
+from linktally.operators.corpus import UNKNOWN
+from linktally.operators.domains import DomainMethod
+from linktally.operators.encoding import ENTITY_KINDS
+from linktally.operators.lookups import LookupTable
+from linktally.operators.titles import TITLE_INPUT, WordVectors, prepare_pooling
+
+FEATURE_GROUPS = ("title", "domain", "author", "year", "day", "time")
+STANDARD_ABLATIONS = ((), *((group,) for group in FEATURE_GROUPS), ("year", "day", "time"))
+
+# The layers go to every executor. Their size is a matter of architecture, and this many weights take 256 MB.
+MAX_LAYER_WEIGHTS = 2**25
+
+Layers = list[tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class EntityVectors:
+    """The vectors of one kind of entity, and the one that stands for all unlisted entities."""
+
+    table: LookupTable
+    unknown: Sequence[float]
+
+    @classmethod
+    def checked(cls, entity_vectors: DataFrame, kind: str) -> EntityVectors:
+        """Take one kind from a ``(kind, name, vector)`` table. It needs an ``[UNK]`` row and vectors of one width."""
+        table = LookupTable.of(
+            entity_vectors.where(F.col("kind") == kind).select(F.col("name").alias(kind), "vector"),
+            kind,
+            unknown=F.max(F.when(F.col(kind) == UNKNOWN, F.col("vector"))),
+            ragged=F.min(F.zeroifnull(F.array_size("vector"))) != F.max(F.array_size("vector")),
+        )
+        if table.measures["unknown"] is None:
+            raise ValueError(f"The model has no {UNKNOWN} vector for unlisted values of {kind}")
+        if table.measures["ragged"]:
+            raise ValueError(f"The model's {kind} vectors differ in width")
+        return cls(table, table.measures["unknown"])
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Add ``<kind>_vector``, and ``<kind>_known``: whether the entity has a vector of its own."""
+        kind = self.table.key
+        vector = f"{kind}_vector"
+        found = self.table.select(F.col("vector").alias(vector)).attach(df)
+        return found.withColumns(
+            {
+                f"{kind}_known": F.col(vector).isNotNull() & (F.col(kind) != UNKNOWN),
+                vector: F.coalesce(vector, number_array(self.unknown, "float")),
+            }
+        )
+
+
+@dataclass(frozen=True)
+class ModelInputs:
+    """Turns ``title``, ``domain``, ``author`` and the timestamp ``time`` into the network's inputs, in that order."""
+
+    words: WordVectors
+    entities: Mapping[str, EntityVectors]
+
+    @classmethod
+    def checked(cls, word_vectors: DataFrame, entity_vectors: DataFrame) -> ModelInputs:
+        """Validate and measure the vector tables."""
+        entities = {kind: EntityVectors.checked(entity_vectors, kind) for kind in ENTITY_KINDS}
+        return cls(WordVectors.checked(word_vectors), entities)
+
+    @property
+    def group_widths(self) -> dict[str, int]:
+        """How many inputs each feature group has. ``day`` is the weekday pair and ``time`` the hour pair."""
+        entity_widths = {kind: len(self.entities[kind].unknown) for kind in ENTITY_KINDS}
+        return {"title": self.words.width, **entity_widths, "year": 1, "day": 2, "time": TIME_FEATURE_COUNT - 3}
+
+    @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return sum(self.group_widths.values())
+
+    def mask(self, disabled: Collection[str]) -> np.ndarray:
+        """Zero for the inputs of the disabled groups and one for the others."""
+        if unknown := set(disabled) - set(FEATURE_GROUPS):
+            raise ValueError(f"Unknown feature groups {sorted(unknown)}; choose from {FEATURE_GROUPS}")
+        return np.repeat([float(group not in disabled) for group in self.group_widths], [*self.group_widths.values()])
+
+    def apply(self, df: DataFrame, key: str, keep: Sequence[str], function, name: str) -> DataFrame:
+        """The ``keep`` columns, and as the array ``name`` what ``function`` makes of the matrix of inputs."""
+        located = df
+        for vectors in self.entities.values():
+            located = vectors.attach(located)
+        context = F.concat(
+            *(F.col(f"{kind}_vector").cast("array<double>") for kind in ENTITY_KINDS), cyclic_time_features("time")
+        )
+        prepared, pool = prepare_pooling(located.withColumn("_context", context), self.words, key)
+        context_width = self.width - self.words.width
+
+        def compute(titles: pa.Array, contexts: pa.Array) -> list[pa.Array]:
+            return [to_lists(function(np.hstack([pool(titles).vectors, to_matrix(contexts, context_width)])))]
+
+        inputs = [TITLE_INPUT, "_context"]
+        return tasks.derive_columns(prepared.select(*keep, *inputs), inputs, compute, f"{name} array<double>")
+
+    def assemble(self, posts: DataFrame) -> DataFrame:
+        """``(id, log_score, features)``: each post's label and inputs, for use with other learners."""
+        labelled = posts.withColumn("log_score", log_score_target("score"))
+        return self.apply(labelled, "id", ["id", "log_score"], lambda inputs: inputs, "features")
+
+
+def _checked_layers(model_layers: DataFrame, inputs: int) -> Layers:
+    (weight_count,) = model_layers.agg(F.zeroifnull(F.sum(F.array_size("weights")))).first()
+    if not 0 < weight_count <= MAX_LAYER_WEIGHTS:
+        raise ValueError(f"The model's layers must have between 1 and {MAX_LAYER_WEIGHTS} weights, not {weight_count}")
+    table = model_layers.toArrow().sort_by([("layer", "ascending"), ("unit", "ascending")])
+    layers = []
+    for number in range(1, pc.max(table["layer"]).as_py() + 1):
+        units = table.filter(pc.equal(table["layer"], number))
+        if not len(units) or units["unit"].to_pylist() != list(range(len(units))):
+            raise ValueError(f"The units of layer {number} are missing or not numbered from 0 without gaps")
+        if pc.unique(pc.list_value_length(units["weights"])).to_pylist() != [inputs]:
+            raise ValueError(f"The weights of layer {number} do not fit the {inputs} values before it")
+        layers.append((to_matrix(units["weights"], inputs).T.astype(float), units["bias"].to_numpy().astype(float)))
+        inputs = len(units)
+    if inputs != 1:
+        raise ValueError(f"The last layer must have one unit, not {inputs}")
+    return layers
+
+
+def _forward(layers: Layers, inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    (weights, bias), *later = layers
+    values = inputs @ (mask[:, None] * weights) + bias
+    for weights, bias in later:
+        values = np.maximum(values, 0, out=values) @ weights + bias
+    return values
+
+
+def error_statistics() -> list[Column]:
+    """Aggregates over ``predicted`` and ``actual`` log scores: the loss, and their spread on the log and vote scales."""
+    statistics = [F.count("*").alias("post_count"), F.expr("avg(pow(predicted - actual, 2)) AS test_loss")]
+    for scale, convert in (("log", F.col), ("raw", score_from_target)):
+        for side in ("predicted", "actual"):
+            statistics.append(F.avg(convert(side)).alias(f"{side}_{scale}_score_mean"))
+            statistics.append(F.stddev_samp(convert(side)).alias(f"{side}_{scale}_score_std"))
+    return statistics
+
+
+@dataclass(frozen=True)
+class ScoreModel:
+    """Vectors for words, domains and authors, and the rectified network on top of them."""
+
+    inputs: ModelInputs
+    layers: Broadcast
+
+    @classmethod
+    def checked(cls, word_vectors: DataFrame, entity_vectors: DataFrame, model_layers: DataFrame) -> ScoreModel:
+        """Build a model from its three tables. One whose vector widths and layers do not fit together is refused."""
+        inputs = ModelInputs.checked(word_vectors, entity_vectors)
+        return cls(inputs, model_layers.sparkSession.sparkContext.broadcast(_checked_layers(model_layers, inputs.width)))
+
+    def _log_scores(
+        self, df: DataFrame, key: str, keep: Sequence[str], ablations: Sequence[Collection[str]]
+    ) -> DataFrame:
+        layers, masks = self.layers, [self.inputs.mask(disabled) for disabled in ablations]
+
+        def predict(inputs: np.ndarray) -> np.ndarray:
+            return np.hstack([_forward(layers.value, inputs, mask) for mask in masks])
+
+        return self.inputs.apply(df, key, keep, predict, "log_scores")
+
+    def predict(
+        self, df: DataFrame, keep: Sequence[str], key: str = "id", disabled: Collection[str] = ()
+    ) -> DataFrame:
+        """The ``keep`` columns and the ``predicted`` log score. The inputs of ``disabled`` groups are set to zero."""
+        return self._log_scores(df, key, keep, [disabled]).select(*keep, F.col("log_scores")[0].alias("predicted"))
+
+    def score_requests(self, requests: DataFrame, domains: DomainMethod) -> DataFrame:
+        """Score each distinct draft submission. One without a planned time is scored for when it was received."""
+        drafts = requests.distinct().withColumn("time", F.coalesce("time", "received_at"))
+        scored = self.predict(domains.resolve(drafts), ["request_id", "received_at", "time", "domain"], "request_id")
+        renamed = scored.withColumnsRenamed({"time": "scored_time", "predicted": "log_score"})
+        return renamed.withColumn("score", score_from_target("log_score"))
+
+    def evaluate(self, posts: DataFrame, disabled: Collection[str] = ()) -> DataFrame:
+        """One row of :func:`error_statistics` for posts whose scores are known."""
+        scored = self.predict(posts, ["score"], disabled=disabled)
+        return scored.withColumn("actual", log_score_target("score")).agg(*error_statistics())
+
+    def ablate(self, posts: DataFrame, ablations: Sequence[Collection[str]] = STANDARD_ABLATIONS) -> DataFrame:
+        """:meth:`evaluate` for each combination of ``disabled`` groups, all in one pass over the posts."""
+        scored = self._log_scores(posts, "id", ["score"], ablations).select(
+            log_score_target("score").alias("actual"), F.posexplode("log_scores").alias("ablation", "predicted")
+        )
+        names = enumerate("+".join(disabled) or "none" for disabled in ablations)
+        listed = small_frame(posts.sparkSession, names, "ablation int, disabled string")
+        measured = scored.groupBy("ablation").agg(*error_statistics())
+        return listed.join(measured, "ablation", "left").drop("ablation").fillna({"post_count": 0})
+
+    def error_breakdown(self, posts: DataFrame) -> DataFrame:
+        """The loss by band of the actual score, and by whether the model knows the author and the domain."""
+        known = ["author_known", "domain_known"]
+        scored = self.predict(posts, ["score", *known]).withColumn("actual", log_score_target("score"))
+        groups = scored.groupBy(score_category(F.col("score")).alias("score_category"), *known)
+        return groups.agg(*error_statistics()).select(
+            "score_category", *known, "post_count", "test_loss", "predicted_log_score_mean", "actual_log_score_mean"
+        )

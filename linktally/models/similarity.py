@@ -1,0 +1,177 @@
+"""Cosine similarity between words, and between titles. All-zero vectors have no direction and match nothing."""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally import tasks, workspace
+from linktally.functions.draws import DEFAULT_SEED, random_key, uniform
+from linktally.functions.matrices import pack_rows, to_lists, to_matrix, unit_rows, unpack_rows
+from linktally.models.clusters import closeness, seed_centres
+from linktally.operators.ranking import top_per_group
+from linktally.operators.titles import TITLE_INPUT, WordVectors, pool_title_vectors, prepare_pooling
+
+# Words whose neighbours show at a glance whether vectors have learned anything.
+PROBE_WORDS = ("computer", "programming", "data", "ai")
+
+_PAIRS = "word string, neighbour string, similarity double"
+# Similarities are cut to this many decimals, so that equal directions tie exactly and are ordered by word.
+_DECIMALS = 12
+_MAX_CELLS = 4096
+_SEED_POINTS_PER_CELL = 40
+_CALIBRATION_WORDS = 512
+_TILE_ROWS = 4096
+
+
+def _best_pairs(
+    words: pa.Array, points: np.ndarray, candidates: pa.Array, candidate_points: np.ndarray, k: int
+) -> tuple[pa.Table, np.ndarray]:
+    """Each word's ``k`` most similar candidates other than itself, and their places. Ties go to the earlier one."""
+    similarities = (points @ candidate_points.T).round(_DECIMALS)
+    own_place = pc.index_in(words, value_set=candidates).fill_null(-1).to_numpy()
+    similarities[own_place >= 0, own_place[own_place >= 0]] = -np.inf
+    rows, found = np.arange(len(points)), []
+    for _ in range(k):
+        best = similarities.argmax(axis=1)
+        found.append((rows, best, similarities[rows, best]))
+        similarities[rows, best] = -np.inf
+    rows, places, values = map(np.concatenate, zip(*found))
+    real = values > -np.inf
+    pairs = {"word": words.take(rows[real]), "neighbour": candidates.take(places[real]), "similarity": values[real]}
+    return pa.table(pairs), places[real]
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["word"], [F.desc("similarity"), "neighbour"], k)
+
+
+def _with_direction(vectors: WordVectors) -> DataFrame:
+    return vectors.rows.where("array_min(vector) <> 0 OR array_max(vector) <> 0")
+
+
+def _exact_neighbours(vectors: WordVectors, probes: pa.Table, k: int) -> DataFrame:
+    """Compare a few probes with every word in one scan. Pairs carry the neighbour's ``point``."""
+    tasks.ship_package(vectors.rows.sparkSession)
+    width = vectors.width
+    words, points = probes["word"].combine_chunks(), unit_rows(to_matrix(probes["vector"], width))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            candidates = batch.sort_by("word")
+            candidate_points = unit_rows(to_matrix(candidates["vector"], width))
+            pairs, places = _best_pairs(words, points, candidates["word"], candidate_points, k)
+            yield from pairs.append_column("point", pack_rows(candidate_points[places])).to_batches()
+
+    return _ranked(_with_direction(vectors).select("word", "vector").mapInArrow(search, f"{_PAIRS}, point binary"), k)
+
+
+def nearest_words(vectors: WordVectors, probes: Sequence[str] = PROBE_WORDS, k: int = 3) -> DataFrame:
+    """``(probe, rank, word, similarity)``: the ``k`` words most like each probe. An unknown probe gives no rows."""
+    known = _with_direction(vectors).where(F.col("word").isin(list(probes))).toArrow()
+    return _exact_neighbours(vectors, known, k).selectExpr("word AS probe", "rank", "neighbour AS word", "similarity")
+
+
+def _cells_to_search(vectors: WordVectors, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
+    """How many of its nearest cells a word must search, judged by the exact neighbours of some random words."""
+    drawn = _with_direction(vectors).orderBy(random_key("calibration", seed, "token_index"))
+    sample = drawn.limit(_CALIBRATION_WORDS).toArrow()
+    exact = _exact_neighbours(vectors, sample, k).toArrow()
+    if not len(exact):
+        return 1
+    searchers = pc.index_in(exact["word"], value_set=sample["word"]).to_numpy()
+    nearness = closeness(unit_rows(to_matrix(sample["vector"], vectors.width)), centres)[searchers]
+    homes = closeness(unpack_rows(exact["point"], vectors.width), centres).argmax(axis=1)
+    needed = (nearness >= nearness[np.arange(len(homes)), homes, None]).sum(axis=1)
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+def approximate_neighbours(vectors: WordVectors, k: int = 3, recall: float = 0.97, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``(word, rank, neighbour, similarity)``: up to ``k`` close words for every word, with their true cosines.
+
+    Words are filed in k-means cells and search only their nearest cells (an inverted file; Jegou et al., *Product
+    Quantization for Nearest Neighbor Search*, 2011). The number of cells to search is measured, so that about
+    ``recall`` of the exact pairs are found however the vectors lie. Large cells are cut into tiles of bounded size,
+    and a tile emits only each word's best ``k``.
+    """
+    width, cells = vectors.width, min(math.isqrt(vectors.size), _MAX_CELLS)
+    words = _with_direction(vectors)
+    drawn = words.where(uniform("cells", seed, "token_index") * vectors.size < cells * _SEED_POINTS_PER_CELL)
+    sample = tasks.derive_columns(
+        drawn, ["vector"], lambda batch: [to_lists(unit_rows(to_matrix(batch, width)))], "point array<double>"
+    )
+    centres = seed_centres(sample, width, cells, seed, "random")
+    searched = _cells_to_search(vectors, centres, k, recall, seed)
+    shared_centres = words.sparkSession.sparkContext.broadcast(centres)
+
+    def file_words(batch: pa.Array) -> list[pa.Array]:
+        raw = to_matrix(batch, width)
+        nearest = np.argsort(-closeness(unit_rows(raw), shared_centres.value), axis=1, kind="stable")[:, :searched]
+        return [pack_rows(raw), to_lists(nearest.astype(np.int32))]
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        members, searchers = tile.filter(tile["member"]).sort_by("word"), tile.filter(pc.invert(tile["member"]))
+        if not len(members):
+            members, searchers = searchers, members
+        points, member_points = (unit_rows(unpack_rows(side["vector"], width)) for side in (searchers, members))
+        return _best_pairs(searchers["word"], points, members["word"], member_points, k)[0]
+
+    filed = workspace.materialize(
+        tasks.derive_columns(words.select("word", "vector"), ["vector"], file_words, "vector binary, cells array<int>")
+    )
+    pairs = _tiles(filed, k).groupBy("cell", "member_part", "searcher_part").applyInArrow(search_tile, _PAIRS)
+    return _ranked(pairs, k).select("word", "rank", "neighbour", "similarity")
+
+
+def _tiles(filed: DataFrame, k: int) -> DataFrame:
+    """Cut each cell's members and searchers into parts, and copy them so that every two parts meet once."""
+    # Among words with one and the same vector, only the first k + 1 can ever be anyone's neighbour.
+    distinct_enough = top_per_group(filed, ["vector"], ["word"], k + 1)
+    members = distinct_enough.selectExpr("word", "vector", "cells[0] AS cell", "true AS member")
+    visits = members.unionByName(filed.selectExpr("word", "vector", "explode(cells) AS cell", "false AS member"))
+    parts = visits.groupBy("cell").agg(
+        F.expr(f"count_if(member) div {_TILE_ROWS} + 1 AS member_parts"),
+        F.expr(f"count_if(NOT member) div {_TILE_ROWS} + 1 AS searcher_parts"),
+    )
+    tiled = visits.join(F.broadcast(parts), "cell")
+    for side, is_side in (("member", "member"), ("searcher", "NOT member")):
+        own_or_all = f"if({is_side}, array(pmod(xxhash64(word), {side}_parts)), sequence(0, {side}_parts - 1))"
+        tiled = tiled.withColumn(f"{side}_part", F.explode(F.expr(own_or_all)))
+    return tiled
+
+
+def _top_titles(posts: DataFrame, vectors: WordVectors, n: int) -> pa.Table:
+    """``(id, title_vector)`` of the ``n`` best-scoring posts whose title has a direction.
+
+    Those are nearly always among the best ``10 * n`` posts, so the other titles are pooled only if they are not.
+    """
+    best_first = [F.desc("score"), "id"]
+    scored = posts.where("score IS NOT NULL AND title IS NOT NULL").select("id", "score", "title")
+    for candidates in (scored.orderBy(*best_first).limit(10 * n), scored):
+        usable = pool_title_vectors(candidates, vectors).where("exists(title_vector, value -> value <> 0)")
+        top = usable.orderBy(*best_first).limit(n).toArrow()
+        if len(top) == n:
+            break
+    return top
+
+
+def similarity_to_top_titles(
+    drafts: DataFrame, posts: DataFrame, vectors: WordVectors, n: int = 100, key: str = "request_id"
+) -> DataFrame:
+    """For each draft, the ``best_similarity`` of its title to those of the ``n`` best posts, and ``nearest_post_id``."""
+    top = _top_titles(posts, vectors, n)
+    ids, top_points = top["id"].to_numpy(), unit_rows(to_matrix(top["title_vector"], vectors.width))
+    prepared, pool = prepare_pooling(drafts.select(key, "title"), vectors, key)
+
+    def compare(titles: pa.Array) -> list[pa.Array]:
+        if not len(ids):
+            return [pa.nulls(len(titles), pa.float64()), pa.nulls(len(titles), pa.int64())]
+        points = unit_rows(pool(titles).vectors)
+        similarities, blank = points @ top_points.T, ~points.any(axis=1)
+        return [pa.array(similarities.max(axis=1), mask=blank), pa.array(ids[similarities.argmax(axis=1)], mask=blank)]
+
+    return tasks.derive_columns(prepared, [TITLE_INPUT], compare, "best_similarity double, nearest_post_id bigint")

@@ -1,0 +1,327 @@
+"""Data-parallel training in which the parameters are a table too.
+
+Examples are dealt into *shards* of bounded size, and as many shards as run side by side make a *wave*. For each wave,
+a join routes to every shard the parameter rows that its examples use, the shard runs ordinary minibatch training on
+its copy, and the copies of each row are averaged into the next parameter table (local SGD; Stich, *Local SGD Converges
+Fast and Communicates Little*, 2019). A row is averaged only over the shards that used it, so rare words and authors
+keep their whole update.
+
+Nothing is collected or broadcast, so embedding tables may outgrow any one machine. Each merge is checkpointed, and
+every task is a pure function of its input and the seed, so losing an executor changes nothing.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally import tasks, workspace
+from linktally.functions.draws import random_key
+from linktally.functions.matrices import pack_rows, to_lists, to_matrix, unpack_rows
+
+PARAMETERS = "matrix string, row_id bigint, state binary"
+
+# Shards report their losses as rows of this pseudo-matrix, one per epoch.
+_LOSS = "_loss"
+_COPIES_PER_MERGE_GROUP = 4096
+_ROWS_PER_RANDOM_BLOCK = 1024
+
+
+@dataclass(frozen=True)
+class Matrix:
+    """A parameter matrix. A row's ``state`` packs ``slots`` vectors: the weights, then the optimiser's own.
+
+    ``rows_used`` is the SQL expression for the array of rows that an example uses; None means all rows.
+    """
+
+    name: str
+    width: int
+    slots: int = 1
+    rows_used: str | None = None
+    frozen: bool = False
+
+    def initial_state(self, weights: np.ndarray) -> pa.Array:
+        """Packed rows of these weights, with the optimiser's slots at zero."""
+        return pack_rows(np.pad(weights, [(0, 0), (0, (self.slots - 1) * self.width)]))
+
+    def starting_from(self, rows: DataFrame, row_id: Column | str, weights: Column | str) -> DataFrame:
+        """Parameter rows whose weights are given as an array column."""
+        matrix = self
+        given = rows.select(F.lit(self.name), row_id, weights).toDF("matrix", "row_id", "weights")
+        return tasks.derive_columns(
+            given.withColumn("row_id", F.col("row_id").cast("bigint")),
+            ["weights"],
+            lambda lists: [matrix.initial_state(to_matrix(lists, matrix.width))],
+            "state binary",
+        )
+
+    def starting_at_random(self, spark: SparkSession, rows: int, deviation: float, seed: int) -> DataFrame:
+        """Parameter rows with normal weights, drawn in blocks so that they do not depend on the partitioning."""
+        tasks.ship_package(spark)
+        matrix = self
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in batch["id"].to_pylist():
+                    ids = np.arange(start, min(start + _ROWS_PER_RANDOM_BLOCK, rows))
+                    random = np.random.default_rng([seed, start, *matrix.name.encode()])
+                    state = matrix.initial_state(random.normal(0, deviation, (len(ids), matrix.width)))
+                    yield from _parameter_rows(matrix.name, ids, state).to_batches()
+
+        partitions = min(math.ceil(rows / _ROWS_PER_RANDOM_BLOCK / 16), spark.sparkContext.defaultParallelism)
+        return spark.range(0, rows, _ROWS_PER_RANDOM_BLOCK, max(partitions, 1)).mapInArrow(draw, PARAMETERS)
+
+    def weights_in(self, parameters: DataFrame) -> DataFrame:
+        """This matrix's rows of a parameter table, as ``(row_id, weights)``."""
+        width = self.width
+        rows = parameters.where(F.col("matrix") == self.name)
+        return tasks.derive_columns(
+            rows.select("row_id", F.substring("state", 1, 4 * width).alias("state")),
+            ["state"],
+            lambda packed: [to_lists(unpack_rows(packed, width))],
+            "weights array<float>",
+        )
+
+
+class LocalRows(NamedTuple):
+    """A shard's copy of some rows of a matrix: their ascending ids, and their state as ``[slot, row, column]``."""
+
+    ids: np.ndarray
+    state: np.ndarray
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The first slot."""
+        return self.state[0]
+
+    def locate(self, ids: np.ndarray) -> np.ndarray:
+        """The places of the given row ids in this copy."""
+        return np.searchsorted(self.ids, ids)
+
+
+LocalParameters = Mapping[str, LocalRows]
+
+
+class Loss(NamedTuple):
+    """A sum of losses, and the weight to divide it by."""
+
+    total: float
+    weight: float
+
+    @property
+    def mean(self) -> float | None:
+        """None if there were no examples."""
+        return float(self.total / self.weight) if self.weight else None
+
+
+class Learner(Protocol):
+    """The arithmetic of a model on one shard."""
+
+    @property
+    def matrices(self) -> Sequence[Matrix]:
+        """The model's parameters."""
+
+    def fit(self, parameters: LocalParameters, examples: pa.Table, random: np.random.Generator) -> Loss:
+        """Make one pass over the examples, updating the parameters in place."""
+
+
+class Evaluator(Learner, Protocol):
+    """A learner that can also be tested on held-out examples."""
+
+    def evaluate(self, parameters: LocalParameters, examples: pa.Table) -> Loss:
+        """The loss of the examples, with nothing updated."""
+
+
+class ShardSize(NamedTuple):
+    """Shards get at least ``least`` examples, so that each learns something between merges, and about ``most`` at most."""
+
+    least: int
+    most: int
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Examples dealt into ``waves`` of ``per_wave`` shards, and for each wave the shards that use each parameter row."""
+
+    examples: DataFrame
+    routes: DataFrame
+    waves: int
+    per_wave: int
+
+    @classmethod
+    def deal(
+        cls,
+        examples: DataFrame,
+        key: Sequence[str],
+        count: int,
+        matrices: Sequence[Matrix],
+        size: ShardSize,
+        seed: int,
+        workers: int | None = None,
+    ) -> Shards:
+        """Deal about ``count`` examples by a hash of their unique ``key``, to at most ``workers`` shards at a time."""
+        workers = workers or examples.sparkSession.sparkContext.defaultParallelism
+        per_wave = max(1, min(workers, count // size.least))
+        waves = max(1, math.ceil(count / (per_wave * size.most)))
+
+        def store(df: DataFrame) -> DataFrame:
+            return workspace.materialize(df) if waves == 1 else workspace.materialize_partitioned(df, "wave")
+
+        number = f"pmod(draw, {waves * per_wave})"
+        dealt = store(
+            examples.withColumn("draw", random_key("shard", seed, *key))
+            .selectExpr("*", f"int({number} div {per_wave}) AS wave", f"int({number} % {per_wave}) AS shard")
+            .repartition("wave", "shard")
+        )
+        uses = [
+            f"named_struct('matrix', '{matrix.name}', 'row_ids', CAST({matrix.rows_used} AS array<bigint>))"
+            for matrix in matrices
+            if matrix.rows_used
+        ]
+        routes = (
+            dealt.selectExpr("wave", "shard", f"inline(array({', '.join(uses)}))")
+            .selectExpr("wave", "shard", "matrix", "explode(row_ids) AS row_id")
+            .distinct()
+        )
+        return cls(dealt, store(routes if waves == 1 else routes.hint("rebalance", "wave")), waves, per_wave)
+
+    def _routes_of(self, wave: int) -> DataFrame:
+        return self.routes.where(F.col("wave") == wave).drop("wave")
+
+    def run(self, wave: int, parameters: DataFrame, matrices: Sequence[Matrix], task, schema: str) -> DataFrame:
+        """Call ``task(shard, parameters, examples)`` for each shard of a wave, in a Spark task of its own."""
+        tasks.ship_package(parameters.sparkSession)
+        used_by_all = parameters.where(F.col("matrix").isin([m.name for m in matrices if m.rows_used is None]))
+        copies = parameters.join(self._routes_of(wave), ["matrix", "row_id"]).unionByName(
+            used_by_all.selectExpr("*", f"explode(sequence(0, {self.per_wave - 1})) AS shard")
+        )
+
+        def unpack_and_run(key: tuple[pa.Scalar, ...], examples: pa.Table, rows: pa.Table) -> pa.Table:
+            local = {matrix.name: _local_rows(matrix, rows) for matrix in matrices}
+            return task(key[0].as_py(), local, examples.sort_by("draw"))
+
+        def by_shard(df: DataFrame):
+            return df.repartitionById(self.per_wave, "shard").groupBy("shard")
+
+        in_wave = self.examples.where(F.col("wave") == wave)
+        return by_shard(in_wave).cogroup(by_shard(copies)).applyInArrow(unpack_and_run, schema)
+
+    def unchanged(self, wave: int, parameters: DataFrame, matrices: Sequence[Matrix]) -> DataFrame:
+        """The parameter rows that no shard of a wave updates."""
+        sparse = parameters.where(F.col("matrix").isin([m.name for m in matrices if m.rows_used or m.frozen]))
+        updated = self._routes_of(wave).where(F.col("matrix").isin([m.name for m in matrices if not m.frozen]))
+        return sparse.join(updated, ["matrix", "row_id"], "left_anti")
+
+
+def _parameter_rows(name: str, ids: np.ndarray, state: pa.Array) -> pa.Table:
+    return pa.table({"matrix": pa.repeat(name, len(ids)), "row_id": pa.array(ids, pa.int64()), "state": state})
+
+
+def _local_rows(matrix: Matrix, rows: pa.Table) -> LocalRows:
+    own = rows.filter(pc.equal(rows["matrix"], matrix.name)).sort_by("row_id")
+    state = unpack_rows(own["state"], matrix.slots * matrix.width).reshape(-1, matrix.slots, matrix.width)
+    return LocalRows(own["row_id"].to_numpy(), np.ascontiguousarray(state.transpose(1, 0, 2)))
+
+
+def _average_copies(copies: pa.Table) -> pa.Table:
+    """Average the copies of each row, always adding them in shard order so that the result is repeatable."""
+    ids, places, counts = np.unique(copies["row_id"].to_numpy(), return_inverse=True, return_counts=True)
+    shards = copies["shard"].to_numpy()
+    states = unpack_rows(copies["state"], len(copies["state"][0].as_py()) // 4)
+    sums = np.zeros((len(ids), states.shape[1]), np.float32)
+    for shard in np.unique(shards):
+        sums[places[shards == shard]] += states[shards == shard]
+    return _parameter_rows(copies["matrix"][0].as_py(), ids, pack_rows(sums / counts[:, None].astype(np.float32)))
+
+
+def _train_wave(
+    parameters: DataFrame, shards: Shards, learner: Learner, wave: int, epochs: Sequence[int], seed: int
+) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    def fit(shard: int, local: LocalParameters, examples: pa.Table) -> pa.Table:
+        with np.errstate(over="ignore", invalid="ignore"):
+            losses = [learner.fit(local, examples, np.random.default_rng([seed, e, wave, shard])) for e in epochs]
+        parts = [_parameter_rows(_LOSS, np.array(epochs), pack_rows(np.array(losses)))]
+        for matrix in learner.matrices:
+            if not matrix.frozen:
+                ids, state = local[matrix.name]
+                parts.append(_parameter_rows(matrix.name, ids, pack_rows(np.hstack(state))))
+        updated = pa.concat_tables(parts)
+        return updated.append_column("shard", pa.repeat(pa.scalar(shard, pa.int32()), len(updated)))
+
+    copies = shards.run(wave, parameters, learner.matrices, fit, f"{PARAMETERS}, shard int").unionByName(
+        shards.unchanged(wave, parameters, learner.matrices).withColumn("shard", F.lit(0))
+    )
+    rows_per_group = max(1, _COPIES_PER_MERGE_GROUP // shards.per_wave)
+    groups = copies.selectExpr("*", f"row_id div {rows_per_group} AS block").groupBy("matrix", "block")
+    is_loss = F.col("matrix") == _LOSS
+    merged, measures = workspace.materialize_measuring(
+        groups.applyInArrow(_average_copies, PARAMETERS),
+        losses=F.collect_list(F.when(is_loss, F.struct("row_id", "state"))),
+    )
+    return merged.where(~is_loss), {epoch: np.frombuffer(state, "<f4") for epoch, state in measures["losses"]}
+
+
+def train(
+    parameters: DataFrame, shards: Shards, learner: Learner, epochs: Sequence[int], seed: int, epochs_per_merge: int = 1
+) -> tuple[DataFrame, list[float | None]]:
+    """Train for the given epoch numbers. Returns the new parameter table and each epoch's mean training loss.
+
+    Where all examples fit in one wave, shards may run ``epochs_per_merge`` short epochs between merges.
+    """
+    stride = epochs_per_merge if shards.waves == 1 else 1
+    sums = {epoch: np.zeros(2) for epoch in epochs}
+    for start in range(0, len(epochs), stride):
+        together = list(epochs[start : start + stride])
+        for wave in np.random.default_rng([seed, together[0]]).permutation(shards.waves).tolist():
+            parameters, losses = _train_wave(parameters, shards, learner, wave, together, seed)
+            for epoch, loss in losses.items():
+                sums[epoch] += loss
+    return parameters, [Loss(*sums[epoch]).mean for epoch in epochs]
+
+
+def evaluate(parameters: DataFrame, shards: Shards, learner: Evaluator) -> float | None:
+    """The mean loss of the sharded examples; None if there are none."""
+
+    def measure(_: int, local: LocalParameters, examples: pa.Table) -> pa.Table:
+        with np.errstate(over="ignore", invalid="ignore"):
+            total, weight = learner.evaluate(local, examples)
+        return pa.table({"total": [float(total)], "weight": [float(weight)]})
+
+    sums = np.zeros(2)
+    for wave in range(shards.waves):
+        losses = shards.run(wave, parameters, learner.matrices, measure, "total double, weight double")
+        sums += np.reshape(losses.collect(), (-1, 2)).sum(axis=0)
+    return Loss(*sums).mean
+
+
+def parameter_table(*parts: DataFrame) -> DataFrame:
+    """Store the starting rows of a model's matrices as one table."""
+    return workspace.materialize(reduce(DataFrame.unionByName, parts))
+
+
+def minibatches(count: int, batch_size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The places ``0 .. count - 1`` in random order, cut into batches. A short last batch is kept."""
+    order = random.permutation(count)
+    return (order[start : start + batch_size] for start in range(0, count, batch_size))
+
+
+def bag_matrix(bags: np.ndarray, weights: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows that a batch of bags uses, and how much of each is in each bag.
+
+    ``amounts @ vectors[rows]`` pools the bags, and ``amounts.T @ gradient`` gives the gradient of the rows. Both are
+    matrix products, which NumPy runs far faster than scattered additions.
+    """
+    rows, places = np.unique(bags, return_inverse=True)
+    cells = places.reshape(bags.shape) + np.arange(len(bags))[:, None] * len(rows)
+    amounts = np.zeros(len(bags) * len(rows), np.float32)
+    np.add.at(amounts, cells.ravel(), np.broadcast_to(np.asarray(weights, np.float32), bags.shape).ravel())
+    return rows, amounts.reshape(len(bags), len(rows))

@@ -1,0 +1,143 @@
+"""Word vectors by continuous bag of words with negative sampling (Mikolov et al., 2013).
+
+MLlib's ``Word2Vec`` is skip-gram only and keeps both matrices in one array on one machine, so this runs on
+:mod:`linktally.models.trainer` instead.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions.draws import DEFAULT_SEED
+from linktally.functions.matrices import flat_values
+from linktally.models import trainer
+from linktally.models.trainer import LocalParameters, LocalRows, Loss, Matrix, Shards, ShardSize, bag_matrix
+from linktally.operators.corpus import STRETCH_LENGTH, corpus_tokens, passages
+from linktally.operators.dictionaries import build_id_map
+from linktally.operators.lookups import LookupTable
+
+log = logging.getLogger(__name__)
+
+_TOKENS_PER_SHARD = ShardSize(least=32_000, most=1_000_000)
+# A minibatch is made of short runs of consecutive words, which share most of their contexts.
+_RUN_LENGTH, _RUNS_PER_BATCH = 16, 8
+# All words of a minibatch share their noise words, which turns the update into matrix products (Ji et al., 2016).
+_SHARED_NOISE_WORDS = 32
+
+
+def _adagrad_step(table: LocalRows, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    weights, squares = table.state
+    seen = squares[rows] + np.square(gradient)
+    squares[rows] = seen
+    weights[rows] -= rate * gradient / np.sqrt(seen + 1e-4)
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
+@dataclass(frozen=True)
+class Word2Vec:
+    """Settings, and the learner that tells each word from noise by the mean of the words around it."""
+
+    width: int = 300
+    window: int = 5
+    min_count: int = 5
+    epochs: int = 3
+    negatives: int = 5
+    learning_rate: float = 0.1
+    seed: int = DEFAULT_SEED
+
+    @property
+    def matrices(self) -> list[Matrix]:
+        """A word's vector as context, which is the result, and its vector as target. Both carry Adagrad's sums."""
+        used = "array_remove(array_distinct(token_ids), -1)"
+        return [Matrix("context", self.width, 2, used), Matrix("target", self.width, 2, used)]
+
+    def fit(self, parameters: LocalParameters, examples: pa.Table, random: np.random.Generator) -> Loss:
+        """One pass over passages in which rare words are -1: they keep their place but take no part."""
+        contexts, targets = parameters["context"], parameters["target"]
+        tokens = flat_values(examples["token_ids"])
+        known = tokens >= 0
+        if not known.any():
+            return Loss(0, 0)
+        words = contexts.locate(tokens)
+        lengths = pc.list_value_length(examples["token_ids"]).to_numpy()
+        passage = np.repeat(np.arange(len(lengths)), lengths)
+        own_place = np.arange(len(tokens)) - (np.cumsum(lengths) - lengths + examples["lead"].to_numpy())[passage]
+        centres = np.flatnonzero(known & (own_place >= 0) & (own_place < STRETCH_LENGTH))
+        # A shard is a random sample of the corpus, so its own counts serve as the noise distribution.
+        noise_levels = np.cumsum(np.bincount(words[known]) ** 0.75)
+        offsets = np.r_[-self.window : 0, 1 : self.window + 1]
+
+        total, predicted = 0.0, 0
+        for runs in trainer.minibatches(-(-len(centres) // _RUN_LENGTH), _RUNS_PER_BATCH, random):
+            chosen = (runs[:, None] * _RUN_LENGTH + np.arange(_RUN_LENGTH)).ravel()
+            centre = centres[chosen[chosen < len(centres)]]
+            wanted = centre[:, None] + offsets
+            around = wanted.clip(0, len(tokens) - 1)
+            reach = random.integers(1, self.window + 1, (len(centre), 1))
+            seen = (around == wanted) & (passage[around] == passage[centre, None]) & known[around]
+            seen &= np.abs(offsets) <= reach
+            usable = seen.any(axis=1)
+            if usable.any():
+                noise = np.searchsorted(noise_levels, random.random(_SHARED_NOISE_WORDS) * noise_levels[-1])
+                total += self._step(contexts, targets, words[around[usable]], seen[usable], words[centre[usable]], noise)
+                predicted += usable.sum()
+        return Loss(total, predicted)
+
+    def _step(
+        self,
+        contexts: LocalRows,
+        targets: LocalRows,
+        bags: np.ndarray,
+        seen: np.ndarray,
+        truth: np.ndarray,
+        noise: np.ndarray,
+    ) -> float:
+        context_rows, amounts = bag_matrix(bags, seen / seen.sum(axis=1, keepdims=True))
+        hidden = amounts @ contexts.weights[context_rows]
+        true_odds = _sigmoid(np.einsum("ij,ij->i", hidden, targets.weights[truth]))
+        noise_odds = _sigmoid(hidden @ targets.weights[noise].T) * (noise != truth[:, None])
+        noise_weight = self.negatives / len(noise)
+
+        candidates = np.column_stack([truth, np.broadcast_to(noise, noise_odds.shape)])
+        target_rows, errors = bag_matrix(candidates, np.column_stack([true_odds - 1, noise_weight * noise_odds]))
+        of_hidden = errors @ targets.weights[target_rows]
+        _adagrad_step(targets, target_rows, errors.T @ hidden, self.learning_rate)
+        _adagrad_step(contexts, context_rows, amounts.T @ of_hidden, self.learning_rate)
+        return -float(np.log(true_odds + 1e-7).sum() + noise_weight * np.log(1 - noise_odds + 1e-7).sum())
+
+
+def train_word_vectors(docs: DataFrame, model: Word2Vec = Word2Vec(), workers: int | None = None) -> DataFrame:
+    """``(word, count, token_index, vector)`` for every word seen ``min_count`` times, numbered by frequency."""
+    spark = docs.sparkSession
+    tokens = corpus_tokens(docs)
+    numbered = build_id_map(tokens.groupBy("word").count(), "word", model.min_count, "token_index")
+    vocabulary = LookupTable.of(numbered.rows, "word", tokens=F.zeroifnull(F.sum("count")))
+    encoded = vocabulary.select("token_index").attach(tokens).fillna({"token_index": -1})
+    shards = Shards.deal(
+        passages(encoded, model.window),
+        ["doc_id", "stretch"],
+        vocabulary.measures["tokens"],
+        model.matrices,
+        _TOKENS_PER_SHARD,
+        model.seed,
+        workers,
+    )
+    contexts, targets = model.matrices
+    start = trainer.parameter_table(
+        contexts.starting_at_random(spark, vocabulary.row_count, 1e-3, model.seed),
+        targets.starting_at_random(spark, vocabulary.row_count, 1e-3, model.seed),
+    )
+    parameters, losses = trainer.train(start, shards, model, range(1, model.epochs + 1), model.seed)
+    log.info("Mean word2vec loss per epoch: %s", losses)
+    vectors = contexts.weights_in(parameters).selectExpr("int(row_id) AS token_index", "weights AS vector")
+    return vocabulary.rows.join(vectors, "token_index").select("word", "count", "token_index", "vector")

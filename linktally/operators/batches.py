@@ -1,0 +1,57 @@
+"""Cursors into the item table's ``(time, id)`` order, and the batches that a load cuts from it."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions.calendar import Instant, instant_literal
+from linktally.operators.ranking import Numbered, number_rows
+
+LOAD_ORDER = ("time", "id")
+
+# A top-k gathers its k rows in one task, so larger limits are applied after the distributed sort instead.
+_MAX_TOP_K = 100_000
+
+
+class Cursor(NamedTuple):
+    """A place in load order. It need not match a row."""
+
+    time: Instant
+    id: int
+
+
+def after_cursor(cursor: Cursor | None) -> Column:
+    """The row comes strictly after ``cursor``. Rows without a time have no place in load order and never match."""
+    time = F.col("time")
+    if cursor is None:
+        return time.isNotNull()
+    instant = instant_literal(cursor.time)
+    return (time >= instant) & ((time > instant) | (F.col("id") > cursor.id))
+
+
+def earliest_items(items: DataFrame, n: int, after: Cursor | None = None) -> DataFrame:
+    """The first ``n`` items in load order, optionally after a cursor."""
+    return items.where(after_cursor(after)).orderBy(*LOAD_ORDER).limit(n)
+
+
+def assign_batches(items: DataFrame, batch_size: int = 1000, limit: int | None = None) -> Numbered:
+    """Add ``batch_number``, from 1, to consecutive groups of items in load order. ``limit`` keeps the earliest."""
+    if batch_size < 1:
+        raise ValueError(f"batch_size must be positive, not {batch_size}")
+    is_top_k = limit is not None and limit <= _MAX_TOP_K
+    dated = earliest_items(items, limit) if is_top_k else items.where(after_cursor(None))
+    rows, total = number_rows(dated, LOAD_ORDER, "_place")
+    if limit is not None:
+        rows, total = rows.where(F.col("_place") < limit), min(total, limit)
+    return Numbered(rows.withColumn("batch_number", F.expr(f"_place div {batch_size} + 1")).drop("_place"), total)
+
+
+def batch_cursors(batched: DataFrame, is_written: Column) -> DataFrame:
+    """Per batch: its size, how many of its rows get written, and the cursor of its last row, written or not."""
+    return batched.groupBy("batch_number").agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(is_written).alias("written_rows"),
+        F.max("time").alias("last_processed_time"),
+        F.max(F.struct(*LOAD_ORDER))["id"].alias("last_processed_id"),
+    )

@@ -1,0 +1,143 @@
+"""From documents to training examples: tokens, vocabulary, thinning and context windows.
+
+Tokens are rows ``(doc_id, pos, word)``. Work that needs a token's neighbours is done per *stretch*, a run of at most
+:data:`STRETCH_LENGTH` tokens of one document, so a huge document spreads over many tasks.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linktally.functions.draws import DEFAULT_SEED, uniform
+from linktally.functions.text import space_separated
+from linktally.operators.dictionaries import build_id_map
+from linktally.operators.lookups import LookupTable
+
+UNKNOWN = "[UNK]"
+MIN_WORD_COUNT = 10
+THINNING_THRESHOLD = 1e-5
+STRETCH_LENGTH = 1024
+
+
+def corpus_tokens(docs: DataFrame) -> DataFrame:
+    """One row per space-separated word of ``text``, with its zero-based ``pos`` in the document. Case is kept."""
+    return docs.select("doc_id", F.posexplode(space_separated("text")).alias("pos", "word"))
+
+
+def build_vocabulary(word_counts: DataFrame, min_count: int = MIN_WORD_COUNT) -> DataFrame:
+    """``(word, count, token_index)`` in index order: the frequent words, then ``[UNK]`` for all other tokens.
+
+    A literal ``[UNK]`` in the text counts as unknown, however frequent it is.
+    """
+    is_unknown = (F.col("count") < min_count) | (F.col("word") == UNKNOWN)
+    words, total = build_id_map(word_counts.where(~is_unknown), "word", min_count, "token_index")
+    unknown = word_counts.where(is_unknown).agg(
+        F.lit(UNKNOWN).alias("word"), F.zeroifnull(F.sum("count")).alias("count"), F.lit(total).alias("token_index")
+    )
+    return words.unionByName(unknown)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The rows of :func:`build_vocabulary`, ready for looking words up."""
+
+    table: LookupTable
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Vocabulary:
+        """Store and measure the rows."""
+        return cls(LookupTable.of(rows, "word", tokens=F.sum("count")))
+
+    @property
+    def size(self) -> int:
+        """The number of rows, ``[UNK]`` included."""
+        return self.table.row_count
+
+    @property
+    def unknown_index(self) -> int:
+        """The token index of ``[UNK]``, which is the last."""
+        return self.size - 1
+
+    @property
+    def token_count(self) -> int:
+        """The number of tokens in the corpus that was counted."""
+        return self.table.measures["tokens"]
+
+
+def encode_tokens(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each word's ``token_index``. Unknown words get that of ``[UNK]`` and are never dropped."""
+    return vocabulary.table.select("token_index").attach(tokens).fillna({"token_index": vocabulary.unknown_index})
+
+
+def subsample_tokens(
+    tokens: DataFrame, vocabulary: Vocabulary, threshold: float = THINNING_THRESHOLD, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``keep_probability`` and ``kept``, the draw that thins out frequent words.
+
+    A word of relative frequency ``f`` is kept with probability ``min(1, sqrt(threshold / f))``, after Mikolov et al.,
+    *Distributed Representations of Words and Phrases* (2013). Unknown words are always kept.
+    """
+    odds = F.when(F.col("word") != UNKNOWN, F.sqrt(threshold * vocabulary.token_count / F.col("count")))
+    rated = vocabulary.table.select(odds.alias("keep_probability")).attach(tokens)
+    rated = rated.withColumn("keep_probability", F.least("keep_probability", F.lit(1.0)))
+    return rated.withColumn("kept", uniform("thinning", seed, "doc_id", "pos") < F.col("keep_probability"))
+
+
+def _in_stretches(tokens: DataFrame, place: str, before: int, after: int) -> DataFrame:
+    """Copy each token to its own ``stretch`` and to any other in which a token has it as a neighbour."""
+    first = f"greatest({place} - {after}, 0) div {STRETCH_LENGTH}"
+    last = f"({place} + {before}) div {STRETCH_LENGTH}"
+    return tokens.withColumn("stretch", F.expr(f"explode(sequence({first}, {last}))"))
+
+
+def _in_order(order: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
+def passages(encoded: DataFrame, margin: int = 0) -> DataFrame:
+    """One row per stretch, with its ``token_ids`` and up to ``margin`` neighbours on either side.
+
+    ``lead`` is the number of neighbours in front; the stretch's own tokens follow them.
+    """
+    own_start = F.col("stretch") * STRETCH_LENGTH
+    return (
+        _in_stretches(encoded, "pos", margin, margin)
+        .groupBy("doc_id", "stretch")
+        .agg(_in_order("pos", "token_index").alias("token_ids"), (own_start - F.min("pos")).cast("int").alias("lead"))
+    )
+
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, token_ids, unknown_count)`` for every document, empty ones included.
+
+    Stretches are put in order separately, and only their packed arrays meet in the document's row.
+    """
+    stretches = passages(encode_tokens(corpus_tokens(docs), vocabulary)).drop("lead")
+    openings = docs.selectExpr("doc_id", "-1L AS stretch", "CAST(array() AS array<int>) AS token_ids")
+    whole = stretches.unionByName(openings).groupBy("doc_id")
+    encoded = whole.agg(F.flatten(_in_order("stretch", "token_ids")).alias("token_ids"))
+    known = F.array_remove("token_ids", vocabulary.unknown_index)
+    return encoded.withColumn("unknown_count", F.array_size("token_ids") - F.array_size(known))
+
+
+def context_windows(encoded: DataFrame, before: int = 2, after: int = 2, place: str = "pos") -> DataFrame:
+    """One example per token that has ``before`` and ``after`` neighbours in its own document.
+
+    ``target`` is its token index, ``context`` holds those of the neighbours in order, and ``context_pos`` their
+    ``pos``. The column ``place`` must number each document's tokens without gaps; after thinning, ``pos`` does not.
+    """
+    stretch = Window.partitionBy("doc_id", "stretch").orderBy(place)
+    offsets = [*range(-before, 0), *range(1, after + 1)]
+
+    def neighbours(name: str) -> Column:
+        return F.array(*(F.lead(name, offset).over(stretch) for offset in offsets))
+
+    windows = _in_stretches(encoded, place, before, after).withColumns(
+        {"context_pos": neighbours("pos"), "context": neighbours("token_index")}
+    )
+    is_whole = "element_at(context, 1) IS NOT NULL AND element_at(context, -1) IS NOT NULL"
+    own = windows.where(f"{place} div {STRETCH_LENGTH} = stretch AND {is_whole}")
+    return own.select("doc_id", "pos", F.col("token_index").alias("target"), "context_pos", "context")

@@ -1,0 +1,59 @@
+"""Frequency tables, and the dense ids that models use for frequent values."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from linktally.operators.lookups import LookupTable
+from linktally.operators.ranking import Numbered, number_rows
+
+# How many posts an author or a domain needs in order to get an id of its own.
+MIN_POSTS = {"author": 3, "domain": 4}
+
+
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """``(column, count)`` for every value, null included, most frequent first and ties by value."""
+    return df.groupBy(column).count().orderBy(F.desc("count"), column)
+
+
+def build_id_map(counts: DataFrame, column: str, min_count: int, name: str = "value_id") -> Numbered:
+    """Number the non-null values seen at least ``min_count`` times from 0, most frequent first and ties by value."""
+    frequent = counts.where(F.col(column).isNotNull() & (F.col("count") >= min_count))
+    rows, total = number_rows(frequent, [F.desc("count"), column], name)
+    return Numbered(rows.withColumn(name, F.col(name).cast("int")), total)
+
+
+def encode_category(df: DataFrame, id_map: LookupTable) -> DataFrame:
+    """Add ``<key>_id``: the ``value_id`` of the map's key column. Unlisted values and null share the next free id."""
+    name = f"{id_map.key}_id"
+    encoded = id_map.select(F.col("value_id").alias(name)).attach(df)
+    return encoded.withColumn(name, F.coalesce(name, F.lit(id_map.row_count)))
+
+
+def frequency_coverage(counts: DataFrame, keep: float = 0.8) -> DataFrame:
+    """Per ``kind`` of value: what keeping the most frequent share ``keep`` of its values would cover.
+
+    The cut-off is the count at place ``ceil((1 - keep) * (n - 1))`` of the ``n`` counts in ascending order, and all
+    values that reach it are kept. The windows run over distinct counts, of which N rows give at most ``sqrt(2N)``.
+    """
+    if not 0 <= keep <= 1:
+        raise ValueError(f"keep must lie between 0 and 1, not {keep}")
+    numerator, denominator = (1 - Fraction(str(keep))).as_integer_ratio()
+    kind = Window.partitionBy("kind")
+    keys, rows = F.col("keys"), F.col("keys") * F.col("count")
+    last_place = F.sum(keys).over(kind.orderBy("count")) - 1
+    levels = (
+        counts.groupBy("kind", "count")
+        .agg(F.count("*").alias("keys"))
+        .withColumn("kept", last_place * denominator >= (F.sum(keys).over(kind) - 1) * numerator)
+    )
+    kept = F.col("kept")
+    return levels.groupBy("kind").agg(
+        F.sum(keys).alias("original_keys"),
+        F.sum(rows).alias("original_count"),
+        F.min(F.when(kept, F.col("count"))).alias("cut_off"),
+        F.sum(F.when(kept, keys)).alias("kept_keys"),
+        F.sum(F.when(kept, rows)).alias("kept_count"),
+        (F.sum(F.when(kept, rows)) / F.sum(rows)).alias("kept_share"),
+    )

@@ -1,0 +1,128 @@
+"""Statistics of frequency tables. A ``(value, count)`` row stands for ``count`` rows and is never expanded."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from linktally.functions.literals import small_frame
+from linktally.operators.ranking import with_running_total
+
+
+class Histogram(NamedTuple):
+    """A named histogram of ``bins`` equal bins, over all scores or over those up to ``max_score``."""
+
+    name: str
+    bins: int
+    max_score: int | None = None
+
+
+STANDARD_HISTOGRAMS = (Histogram("all_50", 50), Histogram("all_100", 100), Histogram("up_to_100", 50, 100))
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def weighted_score_stats(score_counts: DataFrame, threshold: int = 100) -> DataFrame:
+    """One row: the number of posts, their range, mean and exact median score, and how many reach at most ``threshold``."""
+    score, count = F.col("score"), F.col("count")
+    total = F.zeroifnull(F.sum(count))
+    at_most = F.zeroifnull(F.sum(F.when(score <= threshold, count)))
+    return score_counts.agg(
+        total.alias("total_posts"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+        F.try_divide(F.sum(score * count), total).alias("mean_score"),
+        F.percentile(score, 0.5, count).alias("median_score"),
+        at_most.alias(f"posts_up_to_{threshold}"),
+        F.try_divide(at_most * 100, total).alias(f"percent_up_to_{threshold}"),
+    )
+
+
+def log_score_distribution(score_counts: DataFrame) -> DataFrame:
+    """The score counts with the base-10 logarithm of each score, ready for plotting."""
+    return score_counts.select("score", F.log10("score").alias("log_score"), "count")
+
+
+def weighted_histograms(score_counts: DataFrame, histograms: Sequence[Histogram] = STANDARD_HISTOGRAMS) -> DataFrame:
+    """One row per histogram and bin, empty bins included.
+
+    A histogram spans its own lowest to highest score, or one unit about a single score. Only the last bin includes
+    its upper edge. Bins are found in integer arithmetic, so a score on an edge always falls on the same side.
+    """
+    wanted = [
+        F.struct(F.lit(name).alias("histogram"), F.lit(bins).alias("bins"), F.lit(top).cast("int").alias("top"))
+        for name, bins, top in histograms
+    ]
+    members = score_counts.select("score", "count", F.inline(F.array(*wanted))).where("top IS NULL OR score <= top")
+    # Spans are in half units, which keeps the widening of a single score integral.
+    spans = (
+        members.groupBy("histogram", "bins")
+        .agg(F.min("score").alias("lowest"), F.max("score").alias("highest"))
+        .selectExpr(
+            "histogram",
+            "bins",
+            "2L * lowest - int(lowest = highest) AS start",
+            "greatest(2L * highest - 2L * lowest, 2) AS span",
+        )
+    )
+    filled = (
+        members.join(F.broadcast(spans), ["histogram", "bins"])
+        .groupBy("histogram", F.expr("int(least(bins - 1, (2L * score - start) * bins div span))").alias("bin"))
+        .agg(F.sum("count").alias("count"))
+    )
+    every_bin = spans.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+    return every_bin.join(filled, ["histogram", "bin"], "left").selectExpr(
+        "histogram",
+        "bin",
+        "(start + bin * span / bins) / 2 AS lower_edge",
+        "(start + (bin + 1) * span / bins) / 2 AS upper_edge",
+        "coalesce(count, 0) AS count",
+    )
+
+
+def _interpolated(quantile: float) -> Column:
+    def place(total: Column) -> Column:
+        return (total - 1) * quantile
+
+    def value_at(whole_place: Column) -> Column:
+        return F.max(F.when(F.col("before") - F.col("start") <= whole_place, F.col("value")))
+
+    lower, upper = value_at(F.floor(place(F.col("n")))), value_at(F.ceil(place(F.col("n"))))
+    return lower + (upper - lower) * (place(F.max("n")) % 1)
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, range and exact quartiles of ``columns``, by default of all numeric ones.
+
+    Nulls and NaN are ignored. The quartiles come from a distributed running count over the distinct values, because
+    Spark's own exact percentile holds all of a column's distinct values in one task.
+    """
+    names = list(columns or (field.name for field in df.schema if isinstance(field.dataType, NumericType)))
+    value, count = F.col("value"), F.col("count")
+    value_counts = (
+        df.select(*(F.col(name).cast("double") for name in names))
+        .unpivot([], names, "column_name", "value")
+        .where(value.isNotNull() & ~F.isnan(value))
+        .groupBy("column_name", "value")
+        .count()
+    )
+    ranked = with_running_total(value_counts, ["column_name", "value"], "count", "through")
+    ranked = ranked.withColumn("before", F.col("through") - count)
+    per_column = ranked.groupBy("column_name").agg(
+        F.min("before").alias("start"), F.sum(count).alias("n"), (F.sum(value * count) / F.sum(count)).alias("centre")
+    )
+    described = (
+        ranked.join(F.broadcast(per_column), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.sum(count).alias("count"),
+            F.max("centre").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(count * (value - F.col("centre")) ** 2), F.sum(count) - 1)).alias("std"),
+            F.min(value).alias("min"),
+            *(_interpolated(quantile).alias(name) for name, quantile in QUARTILES.items()),
+            F.max(value).alias("max"),
+        )
+    )
+    listed = small_frame(df.sparkSession, [(name,) for name in names], "column_name string")
+    return listed.join(described, "column_name", "left").fillna({"count": 0})

@@ -1,0 +1,142 @@
+"""From links to registrable domains, and how often each domain is linked."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import ClassVar, NamedTuple, Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally import workspace
+from linktally.functions import urls
+from linktally.functions.text import trim_whitespace
+from linktally.operators.lookups import LookupTable
+
+
+class DomainMethod(Protocol):
+    """A way of telling a link's domain."""
+
+    name: ClassVar[str]
+
+    def resolve(self, df: DataFrame, output: str = "domain") -> DataFrame:
+        """Add the domain of the ``url`` column as ``output``; it is null where there is none."""
+
+
+class Heuristic:
+    """Guess the domain from the host's last labels, for when there is no suffix list."""
+
+    name: ClassVar[str] = "heuristic"
+
+    def resolve(self, df: DataFrame, output: str = "domain") -> DataFrame:
+        """Add the guessed domain of ``url``; see :func:`linktally.functions.urls.guessed_domain`."""
+        return df.withColumn(output, urls.guessed_domain("url"))
+
+
+def _label_count(name: Column) -> Column:
+    return F.octet_length(name) - F.octet_length(F.replace(name, F.lit("."))) + 1
+
+
+@dataclass(frozen=True)
+class SuffixRules:
+    """Public suffix rules: a domain is the public suffix with the one label before it.
+
+    A ``plain`` rule makes its suffix public, a ``wildcard`` does so for any one label more, and an ``exception`` says
+    that its suffix is a domain in spite of a wildcard. An exception wins; otherwise the longest match does.
+    """
+
+    name: ClassVar[str] = "suffix_rules"
+    KINDS: ClassVar[tuple[str, ...]] = ("plain", "wildcard", "exception")
+
+    table: LookupTable
+
+    @classmethod
+    def of(cls, rules: DataFrame, include_private: bool = False) -> SuffixRules:
+        """Prepare a ``(suffix, kind, is_private)`` table. Without private rules, a hosting firm is one domain."""
+        chosen = rules if include_private else rules.where(~F.col("is_private"))
+        by_suffix = chosen.groupBy("suffix").agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in cls.KINDS))
+        return cls(LookupTable.of(by_suffix, "suffix", depth=F.max(_label_count(F.col("suffix")))))
+
+    def resolve(self, df: DataFrame, output: str = "domain") -> DataFrame:
+        """Add the registrable domain of ``url``. Works on streams too.
+
+        The host's last label, last two labels and so on are each looked up in the rules, which needs neither a
+        shuffle nor Python. The domain is null if no rule matches, no label precedes the suffix, or a label is empty.
+        """
+        host, labels = F.col("_host"), F.col("_labels")
+        matched = df.withColumn("_host", urls.host("url")).withColumn("_labels", _label_count(host))
+        by_exception, by_length = [], []
+        for depth in range(self.table.measures["depth"] or 1, 0, -1):
+            rule = self.table.select(*(F.col(kind).alias(f"_{kind}_{depth}") for kind in self.KINDS))
+            matched = rule.attach(matched, F.when(labels >= depth, urls.last_labels(host, depth)))
+            by_exception.append(f"WHEN _exception_{depth} THEN {depth}")
+            by_length.append(f"WHEN _wildcard_{depth} AND _labels > {depth} THEN {depth + 2}")
+            by_length.append(f"WHEN _plain_{depth} THEN {depth + 1}")
+        needed = F.expr(f"CASE {' '.join(by_exception + by_length)} END")
+        named = matched.withColumn("_name", F.when(labels >= needed, urls.last_labels(host, needed)))
+        domain = F.expr("CASE WHEN NOT contains(concat('.', _name, '.'), '..') THEN _name END")
+        return named.select(*(name for name in df.columns if name != output), domain.alias(output))
+
+
+def link_domains(links: DataFrame, method: DomainMethod, output: str = "domain") -> DataFrame:
+    """Resolve exported links, which may be padded with white space."""
+    return method.resolve(links.withColumn("url", trim_whitespace("url")), output)
+
+
+def count_domains(links: DataFrame, method: DomainMethod) -> DataFrame:
+    """``(domain, frequency)``, with all invalid links under the null domain. Works on streams too."""
+    return link_domains(links, method).groupBy("domain").agg(F.count("*").alias("frequency"))
+
+
+class DomainSummary(NamedTuple):
+    """The totals of one domain analysis."""
+
+    total_urls_processed: int
+    valid_domains_extracted: int
+    invalid_urls: int
+    unique_domains_found: int
+    method_used: str
+    top_domain: str
+    top_domain_count: int
+
+
+@dataclass(frozen=True)
+class DomainTally:
+    """``(domain, frequency, percentage)`` for every domain, and the totals. Percentages are of the valid links."""
+
+    frequencies: DataFrame
+    summary: DomainSummary
+
+    @classmethod
+    def of(cls, links: DataFrame, method: DomainMethod) -> DomainTally:
+        """Count in one scan and one shuffle; the totals are taken while the counts are stored."""
+        domain, frequency = F.col("domain"), F.col("frequency")
+        counts, measures = workspace.materialize_measuring(
+            count_domains(links, method),
+            total=F.zeroifnull(F.sum(frequency)),
+            valid=F.zeroifnull(F.sum(F.when(domain.isNotNull(), frequency))),
+            unique=F.count(domain),
+            top=F.min(F.when(domain.isNotNull(), F.struct((-frequency).alias("order"), domain, frequency))),
+        )
+        total, valid = measures["total"], measures["valid"]
+        _, top_domain, top_count = measures["top"] or (0, "N/A", 0)
+        summary = DomainSummary(total, valid, total - valid, measures["unique"], method.name, top_domain, top_count)
+        percentage = F.try_divide(frequency * 100, F.lit(valid))
+        return cls(counts.where(domain.isNotNull()).withColumn("percentage", percentage), summary)
+
+    def most_frequent_first(self) -> DataFrame:
+        """The frequencies in report order, ties by domain."""
+        return self.frequencies.orderBy(F.desc("frequency"), "domain")
+
+    def top(self, k: int = 20) -> DataFrame:
+        """The ``k`` most linked domains, with their ``rank`` from 1."""
+        entry = F.struct((-F.col("frequency")).alias("order"), *self.frequencies.columns)
+        leaders = self.most_frequent_first().limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        return leaders.select(F.posexplode("entries")).selectExpr("pos + 1 AS rank", "col.*").drop("order")
+
+
+def method_differences(links: DataFrame, rules: SuffixRules) -> DataFrame:
+    """Count the links for each pair of differing answers from the suffix rules and the heuristic."""
+    both = Heuristic().resolve(link_domains(links, rules, "rule_domain"), "heuristic_domain")
+    differing = both.where(~F.col("rule_domain").eqNullSafe(F.col("heuristic_domain")))
+    return differing.groupBy("rule_domain", "heuristic_domain").agg(F.count("*").alias("url_count"))

@@ -1,0 +1,96 @@
+"""From archived posts to the ids and numbers that the score models train on."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions.calendar import TIME_FEATURE_COUNT, cyclic_time_features
+from linktally.functions.scores import log_score_target
+from linktally.operators.dictionaries import MIN_POSTS, build_id_map, encode_category
+from linktally.operators.domains import DomainMethod
+from linktally.operators.lookups import LookupTable
+from linktally.operators.titles import TITLE_SLOTS, WordVectors, encode_titles
+from linktally.session import side_by_side
+
+# The kinds of entity that have vectors, in the order in which these enter the network.
+ENTITY_KINDS = ("domain", "author")
+
+
+def clean_posts(posts: DataFrame, domains: DomainMethod) -> DataFrame:
+    """The posts with a title, a score of at least 0 and a link that has a ``domain``, which is added."""
+    return domains.resolve(posts.where("score >= 0 AND title IS NOT NULL")).where(F.col("domain").isNotNull())
+
+
+def with_known_time(posts: DataFrame) -> DataFrame:
+    """The posts that have a time, with it turned from epoch seconds into a timestamp. Models need one."""
+    return posts.where(F.col("time").isNotNull()).withColumn("time", F.timestamp_seconds("time"))
+
+
+def entity_counts(posts: DataFrame) -> DataFrame:
+    """``(kind, value, count)``: the posts per author and per domain, from one scan."""
+    return posts.unpivot([], list(ENTITY_KINDS), "kind", "value").groupBy("kind", "value").count()
+
+
+def feature_cardinalities(counts: DataFrame, vectors: WordVectors) -> DataFrame:
+    """One row with the sizes that fix the model's shape. Each dictionary has one more id, for padding or unknowns."""
+
+    def ids(kind: str) -> str:
+        return f"count_if(kind = '{kind}' AND value IS NOT NULL AND count >= {MIN_POSTS[kind]}) + 1 AS {kind}_token_ids"
+
+    return counts.selectExpr(
+        f"{vectors.size + 1}L AS title_token_ids",
+        f"{vectors.width} AS title_embedding_size",
+        f"{TITLE_SLOTS} AS title_token_length",
+        ids("author"),
+        ids("domain"),
+        f"{TIME_FEATURE_COUNT} AS time_features",
+    )
+
+
+@dataclass(frozen=True)
+class PostEncoder:
+    """The dictionaries of a model: its words, and an id map for each kind of entity."""
+
+    vectors: WordVectors
+    id_maps: Mapping[str, LookupTable]
+
+    @classmethod
+    def of(cls, vectors: WordVectors, counts: Mapping[str, DataFrame]) -> PostEncoder:
+        """Build the id maps from the ``(author, count)`` and ``(domain, count)`` tables."""
+
+        def id_map(kind: str) -> LookupTable:
+            rows = build_id_map(counts[kind], kind, MIN_POSTS[kind]).rows.drop("count")
+            return LookupTable.of(rows, kind, digest=F.bit_xor(F.xxhash64(*rows.columns)))
+
+        maps = side_by_side(vectors.rows.sparkSession, *(partial(id_map, kind) for kind in ENTITY_KINDS))
+        return cls(vectors, dict(zip(ENTITY_KINDS, maps)))
+
+    @property
+    def table_sizes(self) -> dict[str, int]:
+        """The number of ids for words and for each kind of entity, with the one for padding or unknown values."""
+        return {"word": self.vectors.size + 1, **{kind: ids.row_count + 1 for kind, ids in self.id_maps.items()}}
+
+    @property
+    def shape(self) -> dict[str, int]:
+        """Sizes and digests that differ between encoders whose ids do not mean the same."""
+        tables = {"word": self.vectors.index_table, **self.id_maps}
+        digests = {f"{name}_digest": table.measures["digest"] for name, table in tables.items()}
+        return {"title_width": self.vectors.width, **self.table_sizes, **digests}
+
+    def encode_context(self, posts: DataFrame) -> DataFrame:
+        """Add ``log_score``, ``author_id``, ``domain_id`` and ``time_features``. ``time`` must be a timestamp."""
+        encoded = posts
+        for id_map in self.id_maps.values():
+            encoded = encode_category(encoded, id_map)
+        return encoded.withColumns(
+            {"log_score": log_score_target("score"), "time_features": cyclic_time_features("time")}
+        )
+
+    def encode(self, posts: DataFrame) -> DataFrame:
+        """Add ``tokenized_title`` and the columns of :meth:`encode_context`."""
+        return self.encode_context(encode_titles(posts, self.vectors))

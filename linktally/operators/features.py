@@ -1,0 +1,129 @@
+"""Cleaning of stories, and the 24 title, calendar and score features that a load adds to them."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linktally.functions.calendar import utc_date, utc_hour
+from linktally.functions.scores import score_category
+from linktally.functions.text import collapse_whitespace
+
+# Topics that get a flag of their own.
+KEYWORDS = ("AI", "ML", "Python", "JavaScript", "React", "API", "GitHub", "Open Source")
+# First and last business hour of a weekday, in UTC.
+BUSINESS_HOURS = (9, 17)
+
+_SATURDAY = 5
+
+
+def _flag_name(keyword: str) -> str:
+    return "_".join(["has", *keyword.lower().split()])
+
+
+FLAGS = (
+    "has_question",
+    "has_exclamation",
+    "has_numbers",
+    *map(_flag_name, KEYWORDS),
+    "is_weekend",
+    "is_business_hours",
+)
+
+
+class ScoreScale(NamedTuple):
+    """A fixed mean and deviation for z-scores that must not depend on how rows are batched."""
+
+    mean: float | None
+    deviation: float | None
+
+    @classmethod
+    def of(cls, stories: DataFrame) -> ScoreScale:
+        """The mean and sample deviation of ``score``."""
+        return cls(*stories.agg(F.avg("score"), F.stddev_samp("score")).first())
+
+
+def survives_cleaning(columns: Collection[str]) -> Column:
+    """The row has a vote and a non-empty title, as far as those columns are present."""
+    checks = {"score": "score >= 1", "title": "title <> ''"}
+    return F.expr(" AND ".join(check for name, check in checks.items() if name in columns) or "true")
+
+
+def clean_items(items: DataFrame) -> DataFrame:
+    """Drop rows without a vote or a title, then tidy the title's white space. A blank title stays, as ``''``."""
+    kept = items.where(survives_cleaning(items.columns))
+    return kept.withColumn("title", collapse_whitespace("title")) if "title" in items.columns else kept
+
+
+def title_features(items: DataFrame) -> DataFrame:
+    """Add the lower-case form, length, word count and punctuation flags of a cleaned ``title``."""
+    features = {
+        "title_normalized": "lower(title)",
+        "title_length": "char_length(title)",
+        "title_word_count": "octet_length(title) - octet_length(replace(title, ' ')) + int(title <> '')",
+        "has_question": "int(contains(title, '?'))",
+        "has_exclamation": "int(contains(title, '!'))",
+        "has_numbers": r"int(title RLIKE r'\p{Nd}')",
+    }
+    return items.withColumns({name: F.expr(expression) for name, expression in features.items()})
+
+
+def keyword_flags(items: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+    """Add a 0/1 flag per keyword. Case is ignored and matches inside words count: ``said`` has ``AI``."""
+    title = F.lower("title")
+    return items.withColumns({_flag_name(word): title.contains(word.lower()).cast("int") for word in keywords})
+
+
+def time_features(items: DataFrame) -> DataFrame:
+    """Add the calendar fields of ``time`` in UTC, with Monday as day 0, and flags for weekends and business hours."""
+    date, hour = utc_date("time"), utc_hour("time")
+    weekend = F.weekday(date) >= _SATURDAY
+    return items.withColumns(
+        {
+            "hour_of_day": hour,
+            "day_of_week": F.weekday(date),
+            "day_of_month": F.dayofmonth(date),
+            "month": F.month(date),
+            "year": F.year(date),
+            "is_weekend": weekend.cast("int"),
+            "is_business_hours": (~weekend & hour.between(*BUSINESS_HOURS)).cast("int"),
+        }
+    )
+
+
+def score_features(items: DataFrame) -> DataFrame:
+    """Add the natural logarithm and the band of ``score``."""
+    return items.withColumns({"log_score": F.ln("score"), "score_category": score_category(F.col("score"))})
+
+
+def score_zscore(items: DataFrame, scale: ScoreScale | None = None) -> DataFrame:
+    """Add ``score_zscore``, by a fixed scale or else within each ``batch_number``. It is null where undefined."""
+    if scale is None:
+        batch = Window.partitionBy("batch_number")
+        mean, deviation = F.avg("score").over(batch), F.stddev_samp("score").over(batch)
+    else:
+        mean, deviation = (F.lit(value).cast("double") for value in scale)
+    return items.withColumn("score_zscore", F.try_divide(F.col("score") - mean, deviation))
+
+
+def row_features(cleaned: DataFrame) -> DataFrame:
+    """Add the 23 features that depend on the row alone. Those whose input column is absent are skipped."""
+    steps = (("title", title_features), ("title", keyword_flags), ("time", time_features), ("score", score_features))
+    featured = cleaned
+    for needed, step in steps:
+        if needed in cleaned.columns:
+            featured = step(featured)
+    return featured
+
+
+def preprocess_items(items: DataFrame, scale: ScoreScale | None = None) -> DataFrame:
+    """Clean the items and add every feature that their columns allow; see :func:`score_zscore` for ``scale``."""
+    cleaned = clean_items(items)
+    if "score" not in items.columns:
+        return row_features(cleaned)
+    # The z-score is taken first so that its shuffle carries the narrow rows.
+    featured = row_features(score_zscore(cleaned, scale))
+    return featured.select(*(name for name in featured.columns if name != "score_zscore"), "score_zscore")

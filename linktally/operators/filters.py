@@ -1,0 +1,45 @@
+"""Row selections on the item table. All of them are plain predicates that reach the Parquet or JDBC scan."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions.calendar import Instant, instant_literal
+
+
+def _is_live_link() -> Column:
+    return F.expr("type = 'story' AND title IS NOT NULL AND url IS NOT NULL AND (dead IS NULL OR dead = false)")
+
+
+def is_valid_story() -> Column:
+    """A live story with a title, a link and at least one vote. Empty strings pass."""
+    return _is_live_link() & (F.col("score") >= 1)
+
+
+def valid_stories(items: DataFrame) -> DataFrame:
+    """The items that reports and loads work on; see :func:`is_valid_story`."""
+    return items.where(is_valid_story())
+
+
+def in_period(start: Instant, end: Instant) -> Column:
+    """``time`` lies from ``start`` up to, but not including, ``end``."""
+    return (F.col("time") >= instant_literal(start)) & (F.col("time") < instant_literal(end))
+
+
+def stories_in_period(items: DataFrame, start: Instant, end: Instant) -> DataFrame:
+    """The live stories of a period that have a title, a link and any score at all, oldest first."""
+    complete = items.where(_is_live_link() & F.col("score").isNotNull() & in_period(start, end))
+    return complete.select("id", "title", "author", "url", "time", "score").orderBy("time", "id")
+
+
+def stories_missing_content(items: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` stories, by id, that have neither title nor text."""
+    return items.where("type = 'story' AND title IS NULL AND text IS NULL").orderBy("id").limit(n)
+
+
+def in_leading_id_range(items: DataFrame, span: int = 5000) -> Column:
+    """A valid story whose id is at most ``span`` above the smallest valid id in ``items``.
+
+    The bound is looked up now, so that the predicate holds a constant that the scan can skip files by.
+    """
+    (first_id,) = valid_stories(items).agg(F.min("id")).first()
+    return F.lit(False) if first_id is None else is_valid_story() & (F.col("id") <= first_id + span)

@@ -1,0 +1,97 @@
+"""What was known about a story's author and domain: their earlier scores, and the author's account."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linktally import workspace
+from linktally.functions.calendar import SECONDS_PER_DAY
+from linktally.functions.literals import number_array
+from linktally.operators.lookups import LookupTable
+from linktally.session import shuffle_partitions
+
+_MAX_PERIODS = 1024
+
+
+def with_score_history(stories: DataFrame, keys: Sequence[str] = ("author", "domain")) -> DataFrame:
+    """For each key column, add the count, mean score and highest score of that key's strictly earlier stories.
+
+    Stories with equal times do not see each other, a null key has no history, and stories without a time are dropped.
+
+    A plain window would sort all of a hot key's stories in one task. Time is therefore cut into periods of equally
+    many stories, and a hot key gets a window per period, on top of the totals of its earlier periods.
+    """
+    periods = min(4 * shuffle_partitions(stories.sparkSession), _MAX_PERIODS)
+    quantiles = number_array((i / periods for i in range(1, periods)), "double")
+    dated, measures = workspace.materialize_measuring(
+        stories.where(F.col("time").isNotNull()).withColumn("_micros", F.unix_micros("time")),
+        total=F.count("*"),
+        cuts=F.percentile_approx("_micros", quantiles, 10 * periods),
+    )
+    period = _period(F.col("_micros"), sorted(set(measures["cuts"] or [0])))
+    result = dated
+    for key in keys:
+        hot = dated.groupBy(key).count().where(F.col("count") * periods > measures["total"])
+        hot_table = LookupTable.of(hot.select(key, F.lit(True).alias("_hot")), key)
+        result = _add_history(result, dated, hot_table, period)
+    return result.drop("_micros")
+
+
+def _period(micros: Column, cuts: Sequence[int]) -> Column:
+    """Number the spans between cuts 0, 2, 4, ... and the instants of the cuts themselves 1, 3, 5, ...
+
+    An instant that very many stories share is sure to be a cut, so it never swells a span.
+    """
+    sorted_cuts = number_array(cuts, "bigint")
+    strides = number_array((2**bit for bit in reversed(range(len(cuts).bit_length()))), "int")
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda passed, stride: passed + F.when(F.get(sorted_cuts, passed + stride - 1) < micros, stride).otherwise(0),
+        lambda passed: 2 * passed + F.get(sorted_cuts, passed).eqNullSafe(micros).cast("int"),
+    )
+
+
+def _add_history(stories: DataFrame, source: DataFrame, hot: LookupTable, period: Column) -> DataFrame:
+    key = hot.key
+    key_in_period = F.concat(F.col("_period").cast("string"), F.lit(":"), F.col(key))
+
+    earlier_periods = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        hot.attach(source, how="inner")
+        .groupBy(key, period.alias("_period"))
+        .agg(F.count("score").alias("count"), F.sum("score").alias("sum"), F.max("score").alias("max"))
+        .select(
+            key_in_period.alias("key_in_period"),
+            F.sum("count").over(earlier_periods).alias("_count"),
+            F.sum("sum").over(earlier_periods).alias("_sum"),
+            F.max("max").over(earlier_periods).alias("_max"),
+        )
+    )
+    placed = hot.attach(stories).withColumn("_period", F.when(F.col("_hot"), period))
+    placed = LookupTable.of(carried, "key_in_period").attach(placed, key_in_period)
+
+    # Stories of a single instant, or without a key, need nothing from each other and are windowed one by one.
+    alone = F.when(F.col(key).isNull() | (F.col("_period") % 2 == 1), F.col("id"))
+    earlier = Window.partitionBy(key, "_period", "_alone").orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
+    count = F.zeroifnull("_count") + F.count("score").over(earlier)
+    total = F.zeroifnull("_sum") + F.zeroifnull(F.sum("score").over(earlier))
+    return placed.withColumn("_alone", alone).select(
+        *stories.columns,
+        count.alias(f"{key}_prior_count"),
+        F.try_divide(total, count).alias(f"{key}_prior_avg_score"),
+        F.greatest("_max", F.max("score").over(earlier)).alias(f"{key}_prior_max_score"),
+    )
+
+
+def derive_users(items: DataFrame) -> DataFrame:
+    """``(author, karma, created)`` from everything each author posted, for sites that export no user table."""
+    by_author = items.where(F.col("author").isNotNull()).groupBy("author")
+    return by_author.agg(F.zeroifnull(F.sum("score")).alias("karma"), F.min("time").alias("created"))
+
+
+def with_karma_and_age(stories: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the author's ``karma`` and ``created``, and the account's age in whole days when the story was posted."""
+    age = F.expr(f"int((unix_micros(time) - unix_micros(created)) div {SECONDS_PER_DAY * 10**6})")
+    return LookupTable.of(users, "author").attach(stories).withColumn("account_age_days", age)

@@ -1,0 +1,99 @@
+"""Joins to dictionaries that grow with the data, such as words, authors and domains.
+
+A dictionary is measured before it is used. A small one is broadcast. A large one is joined by shuffle, with the most
+frequent keys of the other side salted so that none of them lands in a single task.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
+
+from linktally import workspace
+from linktally.session import shuffle_partitions
+
+BROADCAST_LIMIT_SETTING = "spark.linktally.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 96 << 20
+
+# A key that is not among this many most frequent ones holds less than 1/HOT_KEYS of the rows.
+HOT_KEYS = 4096
+_MAX_SALTS = 1024
+_BYTES_PER_FIELD = 24
+
+
+def fits_broadcast(spark: SparkSession, byte_count: int) -> bool:
+    """Whether data of this size may be copied to every executor."""
+    return byte_count <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """The :data:`HOT_KEYS` most frequent values of ``key``, null included, each with its ``count``."""
+    return df.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.zeroifnull(F.array_size(field.name)) * 8
+    return size
+
+
+@dataclass(frozen=True)
+class LookupTable:
+    """A stored table of known size with one row per value of ``key``."""
+
+    rows: DataFrame
+    key: str
+    row_count: int
+    byte_count: int
+    measures: dict[str, Any]
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str, **aggregates: Column) -> LookupTable:
+        """Store and measure ``df``. Further ``aggregates`` are taken in the same pass and kept in ``measures``."""
+        rows, measures = workspace.materialize_measuring(
+            df, row_count=F.count("*"), byte_count=F.sum(_row_bytes(df)), **aggregates
+        )
+        return cls(rows, key, measures.pop("row_count"), measures.pop("byte_count") or 0, measures)
+
+    def select(self, *values: Column | str) -> LookupTable:
+        """The same table with only the key and ``values``."""
+        return replace(self, rows=self.rows.select(self.key, *values))
+
+    def attach(self, df: DataFrame, on: Column | None = None, how: str = "left") -> DataFrame:
+        """Add this table's other columns to ``df``, matching its key with ``on`` or with the column of that name.
+
+        Rows without a match get nulls, or are dropped if ``how`` is ``inner``. Null matches nothing.
+        """
+        facts = df.withColumn("_key", F.col(self.key) if on is None else on)
+        entries = self.rows.withColumnRenamed(self.key, "_key")
+        if fits_broadcast(df.sparkSession, self.byte_count):
+            return facts.join(F.broadcast(entries), "_key", how).drop("_key")
+        return _salted_join(facts, entries, how).drop("_key")
+
+
+def _salted_join(facts: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+    """Deal each hot key's facts out over salts in proportion to its count, and copy its entry to each salt.
+
+    The salt comes from the input partition, so identical rows spread too and a retried task salts as before.
+    """
+    hot, measures = workspace.materialize_measuring(hot_keys(facts, "_key"), top=F.max("count"))
+    most_salts = min(shuffle_partitions(facts.sparkSession), _MAX_SALTS)
+    share = F.col("count") / (measures["top"] or 1)
+    plan = F.broadcast(hot.select(F.col("_key").alias("_hot"), F.ceil(share * most_salts).cast("int").alias("_salts")))
+    is_hot = F.col("_key").eqNullSafe(F.col("_hot"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(plan, is_hot, "left").withColumn("_salt", salt).drop("_hot", "_salts")
+
+    dealt_facts = salted(facts, F.spark_partition_id() % salts)
+    copied_entries = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt_facts.join(copied_entries.hint("merge"), ["_key", "_salt"], how).drop("_salt")

@@ -1,0 +1,44 @@
+"""What a table holds and what it lacks. Each profile takes a single scan."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions.calendar import Instant, instant_literal
+
+
+def data_quality_matrix(items: DataFrame, since: Instant = "2024-01-01") -> DataFrame:
+    """Count the items posted after ``since`` by type and by which fields they have."""
+    present = [F.col(name).isNotNull().alias(f"has_{name}") for name in ("title", "url", "text", "author")]
+    has_score = F.coalesce(F.col("score") > 0, F.lit(False)).alias("has_score")
+    recent = items.where(F.col("time") > instant_literal(since))
+    return recent.groupBy("type", has_score, *present, F.col("dead").alias("is_dead")).count()
+
+
+def field_completeness(posts: DataFrame) -> DataFrame:
+    """One row that counts scores by sign, and titles and links by whether they are null, empty or present."""
+    cases = {
+        "missing_score": "score IS NULL",
+        "negative_score": "score < 0",
+        "zero_score": "score = 0",
+        "positive_score": "score > 0",
+    }
+    for name in ("title", "url"):
+        cases |= {f"null_{name}": f"{name} IS NULL", f"empty_{name}": f"{name} = ''", f"has_{name}": f"{name} <> ''"}
+    return posts.agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in cases.items()))
+
+
+def table_bounds(items: DataFrame, scopes: Mapping[str, Column]) -> DataFrame:
+    """For each named predicate, one row with the number of matching items and their ranges of time and id."""
+
+    def bounds(scope: str, matches: Column) -> Column:
+        extremes = [
+            extreme(F.when(matches, F.col(name))).alias(f"{prefix}_{name}")
+            for name in ("time", "id")
+            for prefix, extreme in (("min", F.min), ("max", F.max))
+        ]
+        return F.struct(F.lit(scope).alias("scope"), F.count_if(matches).alias("row_count"), *extremes)
+
+    per_scope = items.agg(F.array(*(bounds(scope, matches) for scope, matches in scopes.items())).alias("scopes"))
+    return per_scope.select(F.inline("scopes"))

@@ -1,0 +1,49 @@
+"""Questions about load runs, asked of a table with one row per run."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally.operators.ranking import latest_per_key, top_per_group
+
+RUNNING, FAILED, COMPLETED = "running", "failed", "completed"
+
+
+def last_runs(runs: DataFrame) -> DataFrame:
+    """The most recently updated run of each source and target, with ``resumes``: whether the next load continues it.
+
+    An unfinished run with a whole cursor is continued. After any other, the next load starts from the beginning.
+    """
+    known = runs.where(F.col("status").isin(RUNNING, FAILED, COMPLETED))
+    has_cursor = F.col("last_processed_time").isNotNull() & F.col("last_processed_id").isNotNull()
+    last = latest_per_key(known, ["source_table", "target_table"], ["updated_at", "id"])
+    return last.withColumn("resumes", (F.col("status") != COMPLETED) & has_cursor)
+
+
+def resume_cursors(runs: DataFrame) -> DataFrame:
+    """Where the next load of each source and target starts; the cursor is null for the beginning."""
+    return last_runs(runs).selectExpr(
+        "source_table",
+        "target_table",
+        "id AS run_id",
+        "status",
+        "resumes",
+        "if(resumes, last_processed_time, NULL) AS resume_time",
+        "if(resumes, last_processed_id, NULL) AS resume_id",
+    )
+
+
+def recent_runs(runs: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most recently updated runs of each target, with their ``recency`` from 1."""
+    recent = top_per_group(runs, ["target_table"], [F.desc_nulls_last("updated_at"), F.desc("id")], n, "recency")
+    return recent.select(
+        "id",
+        "target_table",
+        "recency",
+        "source_table",
+        "status",
+        "total_processed",
+        "last_processed_time",
+        "last_processed_id",
+        "started_at",
+        "updated_at",
+    )

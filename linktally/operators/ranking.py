@@ -1,0 +1,75 @@
+"""Positions and running totals in a global order, without moving the rows into one partition.
+
+Rows are range-sorted and stored. One number per partition then tells where each partition starts, and the rest is
+local work. Storing the sorted rows also fixes the sampled range boundaries, so retried tasks agree on the result.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linktally import workspace
+from linktally.functions.literals import number_array
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id() holds the row's place within its partition in the low 33 bits, the partition above.
+_PLACE_BITS = 33
+_SERIAL = "_serial"
+
+
+class Numbered(NamedTuple):
+    """Rows that carry a gapless, zero-based number, and how many there are."""
+
+    rows: DataFrame
+    total: int
+
+
+def _store_sorted(df: DataFrame, order: Order) -> DataFrame:
+    return workspace.materialize(df.orderBy(*order).withColumn(_SERIAL, F.monotonically_increasing_id()))
+
+
+def _partition() -> Column:
+    return F.shiftright(_SERIAL, _PLACE_BITS).cast("int")
+
+
+def _sum_of_earlier_partitions(stored: DataFrame, amount: Column) -> tuple[Column, int]:
+    sums = dict(stored.groupBy(_partition()).agg(F.sum(amount)).collect())
+    starts = [0, *accumulate(sums.get(partition, 0) for partition in range(max(sums, default=-1) + 1))]
+    return number_array(starts, "bigint")[_partition()], starts[-1]
+
+
+def number_rows(df: DataFrame, order: Order, name: str) -> Numbered:
+    """Add the column ``name``: each row's zero-based place in ``order``. The rows come back in that order.
+
+    ``order`` should end in a unique key. That makes the numbers repeatable and lets ties spread over partitions.
+    """
+    stored = _store_sorted(df, order)
+    start, total = _sum_of_earlier_partitions(stored, F.lit(1))
+    place = F.col(_SERIAL).bitwiseAND(2**_PLACE_BITS - 1)
+    return Numbered(stored.withColumn(name, start + place).drop(_SERIAL), total)
+
+
+def with_running_total(df: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of the non-null integer ``amount`` in ``order``, through the row itself."""
+    stored = _store_sorted(df, order)
+    start, _ = _sum_of_earlier_partitions(stored, F.col(amount))
+    so_far = Window.partitionBy(_partition()).orderBy(_SERIAL).rowsBetween(Window.unboundedPreceding, 0)
+    return stored.withColumn(name, start + F.sum(amount).over(so_far)).drop(_SERIAL)
+
+
+def top_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group, ranked from 1.
+
+    Spark applies the limit on both sides of the shuffle, so a hot group sends at most ``k`` rows per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(name, rank).where(F.col(name) <= k)
+
+
+def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """For each key, the row whose ``version`` columns sort highest. Null counts as oldest."""
+    return top_per_group(df, key, [F.desc_nulls_last(name) for name in version], 1, "_recency").drop("_recency")

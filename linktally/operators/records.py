@@ -1,0 +1,31 @@
+"""The way to apply one's own Python function to records."""
+
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from linktally import tasks
+
+RecordFunction = Callable[[dict[str, Any]], Mapping[str, Any] | None]
+
+
+def filter_map(df: DataFrame, function: RecordFunction, schema: str | StructType) -> DataFrame:
+    """Call ``function`` on each row, as a dict, and keep the results that are not None. They must fit ``schema``.
+
+    Rows travel as Arrow batches and bypass pandas, so nulls arrive as None and large integers stay exact. Prefer
+    ``select`` and ``where`` for whatever column expressions can say.
+    """
+    tasks.ship_package(df.sparkSession)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(struct)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [result for result in map(function, batch.to_pylist()) if result is not None]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return df.mapInArrow(apply, struct)

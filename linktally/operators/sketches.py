@@ -1,0 +1,88 @@
+"""Approximate statistics from mergeable sketches: one scan, fixed memory per group, and next to no shuffle."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally import tasks, workspace
+from linktally.functions.calendar import month_label, utc_date
+from linktally.functions.literals import small_frame
+from linktally.functions.text import space_separated
+
+SCORE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# 2**15 HyperLogLog registers give a standard error of about 0.6%.
+_REGISTER_BITS = 15
+
+
+def monthly_score_quantiles(stories: DataFrame, rank_error: float = 1e-4) -> DataFrame:
+    """Per month, the number of stories and the scores at the median and the 90th and 99th percentile."""
+    quantiles = F.percentile_approx("score", list(SCORE_QUANTILES.values()), math.ceil(1 / rank_error))
+    return stories.groupBy(month_label("time").alias("month")).agg(
+        F.count("*").alias("story_count"), *(quantiles[i].alias(name) for i, name in enumerate(SCORE_QUANTILES))
+    )
+
+
+def distinct_authors_and_domains(stories: DataFrame) -> DataFrame:
+    """Estimated numbers of active authors and domains per year, and over ``all`` time by merging the years."""
+
+    def sketch(name: str) -> Column:
+        # Sketches skip empty strings, so they are fed hashes.
+        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS).alias(name)
+
+    years = stories.groupBy(F.year(utc_date("time")).alias("year"))
+    periods = years.agg(F.count("*").alias("stories"), sketch("author"), sketch("domain")).withColumn(
+        "period", F.explode(F.array_compact(F.array(F.col("year").cast("string"), F.lit("all"))))
+    )
+    always = small_frame(stories.sparkSession, [("all", 0)], "period string, stories bigint")
+    return (
+        periods.unionByName(always, allowMissingColumns=True)
+        .groupBy("period")
+        .agg(
+            F.sum("stories").alias("story_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("author")).alias("distinct_authors"),
+            F.hll_sketch_estimate(F.hll_union_agg("domain")).alias("distinct_domains"),
+        )
+    )
+
+
+def _heavy_hitters(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """A partition's Misra-Gries summary, followed by its number of tokens under the null word."""
+    schema = pa.schema({"word": pa.string(), "count": pa.int64()})
+    summary, tokens = schema.empty_table(), 0
+    for batch in batches:
+        words = batch["words"].flatten()
+        tokens += len(words)
+        fresh = pa.table(pc.value_counts(words).flatten(), schema=schema)
+        merged = pa.concat_tables([summary, fresh]).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        counts = merged["count_sum"].to_numpy()
+        if len(counts) > counters:
+            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+        summary = pa.table([merged["word"], counts], schema=schema).filter(counts > 0)
+    yield from summary.to_batches()
+    yield pa.record_batch([[None], [tokens]], schema=schema)
+
+
+def frequent_words(docs: DataFrame, share: float = 1e-3, error: float = 1e-4) -> DataFrame:
+    """The words that make up at least ``share`` of all tokens, without shuffling the long tail of rare ones.
+
+    Counts are too low by at most ``error`` of all tokens, and no word below ``share - error`` is reported. See
+    Agarwal et al., *Mergeable Summaries* (2012).
+    """
+    tasks.ship_package(docs.sparkSession)
+    counters = math.ceil(1 / error)
+    summaries = docs.select(space_separated("text").alias("words")).mapInArrow(
+        lambda batches: _heavy_hitters(batches, counters), "word string, count bigint"
+    )
+    estimates, measures = workspace.materialize_measuring(
+        summaries.groupBy("word").agg(F.sum("count").alias("estimated_count")),
+        tokens=F.max(F.when(F.col("word").isNull(), F.col("estimated_count"))),
+    )
+    tokens = measures["tokens"] or 0
+    frequent = estimates.where(F.col("word").isNotNull() & (F.col("estimated_count") >= (share - error) * tokens))
+    return frequent.withColumn("total_tokens", F.lit(tokens).cast("bigint"))

@@ -1,0 +1,110 @@
+"""Story counts and scores by author, calendar, site and feature.
+
+Every summary takes stories that are already filtered. All aggregates combine before the shuffle, so a prolific author
+or domain costs one row per task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linktally.functions import urls
+from linktally.functions.calendar import WEEKDAY_NAMES, month_label, utc_date, utc_hour
+from linktally.functions.scores import VIRAL_ABOVE, score_statistics
+
+
+def score_distribution(stories: DataFrame, *by: str) -> DataFrame:
+    """The number of stories with each score, within the groups ``by`` if any are given."""
+    return stories.groupBy(*by, "score").count()
+
+
+def author_summary(stories: DataFrame) -> DataFrame:
+    """Score statistics per author, most prolific first. The null author is a group."""
+    return stories.groupBy("author").agg(*score_statistics()).orderBy(F.desc("total_count"), "author")
+
+
+def authors_at_ranks(stories: DataFrame, ranks: Sequence[int]) -> dict[int, str]:
+    """The authors at the given ranks by number of stories, from 1. Ranks that do not exist are left out."""
+    counts = stories.where(F.col("author").isNotNull()).groupBy("author").count()
+    leaders = counts.orderBy(F.desc("count"), "author").take(max(ranks, default=0))
+    return {rank: leaders[rank - 1].author for rank in ranks if 1 <= rank <= len(leaders)}
+
+
+def day_hour_summary(stories: DataFrame, clock: int = 12) -> DataFrame:
+    """Score statistics by weekday and hour in UTC. Works on streams too.
+
+    On the 12-hour clock, hours run from ``01`` to ``12`` and morning and afternoon merge; on the 24-hour clock they
+    run from ``00`` to ``23``.
+    """
+    if clock not in (12, 24):
+        raise ValueError(f"clock must be 12 or 24, not {clock}")
+    hour = utc_hour("time") if clock == 24 else (utc_hour("time") + 11) % 12 + 1
+    cells = stories.groupBy(F.dayname(utc_date("time")).alias("day_of_week"), hour.alias("hour_of_day"))
+    return cells.agg(*score_statistics()).withColumn("hour_of_day", F.lpad(F.col("hour_of_day").cast("string"), 2, "0"))
+
+
+def in_week_order(summary: DataFrame) -> DataFrame:
+    """Sort a :func:`day_hour_summary` from Sunday to Saturday, then by hour. Stories without a time come last."""
+    weekday = F.array_position(F.lit(WEEKDAY_NAMES), F.col("day_of_week"))
+    return summary.orderBy(weekday.asc_nulls_last(), "hour_of_day")
+
+
+def monthly_summary(stories: DataFrame) -> DataFrame:
+    """Score statistics per calendar month in UTC."""
+    return stories.groupBy(month_label("time").alias("month")).agg(*score_statistics("count"))
+
+
+def domain_score_summary(stories: DataFrame) -> DataFrame:
+    """Score statistics, exact median and highest score per ``domain``.
+
+    The median is taken over each domain's score counts, so its memory follows the distinct scores, not the stories.
+    """
+    count = F.col("count")
+    return (
+        score_distribution(stories, "domain")
+        .groupBy("domain")
+        .agg(
+            F.sum(count).alias("total_count"),
+            (F.sum(count * F.col("score")) / F.sum(count)).alias("avg_score"),
+            (F.sum(count * F.log10("score")) / F.sum(count)).alias("avg_log_10_score"),
+            F.percentile("score", 0.5, count).alias("median_score"),
+            F.max("score").alias("max_score"),
+        )
+    )
+
+
+def site_owner_summary(stories: DataFrame) -> DataFrame:
+    """Score statistics and distinct authors per ``domain`` and first path segment, for stories with a domain."""
+    count, *means = score_statistics()
+    return (
+        stories.where(F.col("domain").isNotNull())
+        .groupBy("domain", urls.first_path_segment("url").alias("first_segment"))
+        .agg(count, F.count_distinct("author").alias("author_count"), *means)
+    )
+
+
+def file_type_summary(stories: DataFrame) -> DataFrame:
+    """Score statistics by the file type that the link ends in; links without one form the null group."""
+    return stories.groupBy(urls.file_type("url").alias("file_type")).agg(*score_statistics())
+
+
+def scores_by_flag(stories: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Score statistics and the share of viral stories, for each value of each 0/1 flag column.
+
+    Stories are summed per combination of flags first, so only those sums are unpivoted.
+    """
+    amounts = {
+        "avg_score": F.col("score"),
+        "avg_log_10_score": F.log10("score"),
+        "viral_share": (F.col("score") > VIRAL_ABOVE).cast("int"),
+    }
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    means = [(F.sum(name) / F.sum("stories")).alias(name) for name in amounts]
+    return (
+        stories.groupBy(*flags)
+        .agg(F.count("*").alias("stories"), *sums)
+        .unpivot(["stories", *amounts], list(flags), "flag", "flag_value")
+        .groupBy("flag", "flag_value")
+        .agg(F.sum("stories").alias("total_count"), *means)
+    )

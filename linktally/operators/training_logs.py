@@ -1,0 +1,48 @@
+"""Learning curves and run rankings from a log of minibatch losses."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linktally.operators.ranking import latest_per_key, number_rows
+
+
+def epoch_losses(log: DataFrame) -> DataFrame:
+    """The mean loss per run, epoch and phase, weighted by examples so that a short last batch weighs less.
+
+    A batch that was logged again after a restart counts once, with its latest entry. Batches without a finite loss
+    or without examples are counted as bad and left out of the mean.
+    """
+    entries = latest_per_key(log, ["run_id", "epoch", "phase", "batch"], ["logged_at", "log_id"])
+    weight = F.when((F.abs("loss") < float("inf")) & (F.col("examples") > 0), F.col("examples"))
+    return entries.groupBy("run_id", "epoch", "phase").agg(
+        F.count("*").alias("batches"),
+        F.count_if(weight.isNull()).alias("bad_batches"),
+        (F.sum(weight * F.col("loss")) / F.sum(weight)).alias("mean_loss"),
+    )
+
+
+def run_summary(losses: DataFrame) -> DataFrame:
+    """Final and best losses per run, from its :func:`epoch_losses`, ranked by final test loss.
+
+    Only epochs with both a train and a test phase count. Runs without a final test loss have no rank.
+    """
+
+    def in_phase(phase: str) -> Column:
+        return F.col("phase") == phase
+
+    def if_complete(name: str) -> Column:
+        return F.when(F.col("complete"), F.col(name))
+
+    epochs = losses.groupBy("run_id", "epoch").agg(
+        (F.bool_or(in_phase("train")) & F.bool_or(in_phase("test"))).alias("complete"),
+        *(F.max(F.when(in_phase(phase), F.col("mean_loss"))).alias(phase) for phase in ("train", "test")),
+    )
+    runs = epochs.groupBy("run_id").agg(
+        F.zeroifnull(F.max(if_complete("epoch"))).alias("epochs_completed"),
+        F.max_by("train", if_complete("epoch")).alias("final_train_loss"),
+        F.max_by("test", if_complete("epoch")).alias("final_test_loss"),
+        F.min(if_complete("test")).alias("best_test_loss"),
+    )
+    # Nine decimals hide the noise of summing in different orders, so equal runs are ranked by id.
+    ranked = number_rows(runs, [F.round("final_test_loss", 9).asc_nulls_last(), "run_id"], "rank").rows
+    return ranked.withColumn("rank", F.when(F.col("final_test_loss").isNotNull(), F.col("rank") + 1))

@@ -1,0 +1,27 @@
+"""The domain job: from a CSV of links to domain frequencies, a summary and a text report."""
+
+import logging
+
+from pyspark.sql import SparkSession
+
+from linktally.operators.domains import DomainMethod, DomainTally
+from linktally.sources import domain_reports, files
+from linktally.sources.csv_files import read_url_csv
+
+log = logging.getLogger(__name__)
+
+
+def analyse_domains(
+    spark: SparkSession, csv_path: str, method: DomainMethod, output_folder: str | None = None, multiline: bool = True
+) -> DomainTally:
+    """Count the domains of the CSV's ``url`` column and write all three results, by default beside the input.
+
+    The links are read once. A missing file or a header without ``url`` is refused before anything is written.
+    """
+    tally = DomainTally.of(read_url_csv(spark, csv_path, multiline), method)
+    folder = output_folder or files.parent(spark, csv_path)
+    domain_reports.write_frequencies(tally, folder)
+    domain_reports.write_summary(tally, csv_path, folder)
+    domain_reports.write_report(tally, csv_path, folder)
+    log.info("%s: %s", csv_path, tally.summary)
+    return tally

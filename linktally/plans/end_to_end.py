@@ -1,0 +1,45 @@
+"""The whole chain from a raw corpus and post archive to scores for drafts."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.models.score_network import Architecture, TrainingSettings
+from linktally.models.word2vec import Word2Vec
+from linktally.operators.domains import DomainMethod
+from linktally.plans.dataset import prepare_dataset
+from linktally.plans.embeddings import learn_word_vectors
+from linktally.plans.prediction import predict_requests
+from linktally.plans.training import TrainingData, train_network
+from linktally.sources import files
+
+
+@dataclass(frozen=True)
+class ScoreProject:
+    """Four stages that share nothing but the files in ``folder``, so that each can be run again on its own."""
+
+    spark: SparkSession
+    folder: str
+    domains: DomainMethod
+
+    def _stage(self, name: str) -> str:
+        return files.join(self.folder, name)
+
+    def learn_vectors(self, docs: DataFrame, model: Word2Vec = Word2Vec()) -> None:
+        """Learn word vectors from ``(doc_id, text)`` rows."""
+        learn_word_vectors(docs, self._stage("vectors"), model)
+
+    def prepare_posts(self, archive_path: str) -> None:
+        """Clean the post archive and count its authors and domains."""
+        prepare_dataset(self.spark, archive_path, self.domains, self._stage("dataset"))
+
+    def train(
+        self, architecture: Architecture = Architecture(), settings: TrainingSettings = TrainingSettings()
+    ) -> DataFrame:
+        """Train on the results of the first two stages, and return the model's predictions for the posts."""
+        data = TrainingData.load(self.spark, self._stage("dataset"), self._stage("vectors"), settings.seed)
+        return data.predictions(train_network(data, self._stage("model"), architecture, settings).model)
+
+    def predict(self, requests_path: str) -> DataFrame:
+        """Score draft submissions with the trained model."""
+        return predict_requests(self.spark, self._stage("model"), requests_path, self.domains)

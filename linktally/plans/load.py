@@ -1,0 +1,145 @@
+"""The resumable load: select stories, clean them, add features and upsert them, recording progress on the way.
+
+Batches are a matter of meaning, not of execution: they fix the z-scores and the ledger's entries, while Spark
+processes up to ``batches_per_commit`` of them at once. Rows are stored before their cursor, and storing is an upsert,
+so a run that stops anywhere can be restarted and ends with the same table.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Any, NamedTuple, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linktally import workspace
+from linktally.functions.calendar import from_micros
+from linktally.operators.batches import LOAD_ORDER, Cursor, after_cursor, assign_batches, batch_cursors
+from linktally.operators.features import ScoreScale, preprocess_items, survives_cleaning
+from linktally.operators.filters import is_valid_story
+from linktally.operators.profiling import table_bounds
+from linktally.operators.progress import COMPLETED, FAILED, RUNNING, recent_runs
+from linktally.sources.keyed_table import KeyedTable
+from linktally.sources.ledger import ProgressLedger, Run, find_ledger_entries, latest_states
+
+log = logging.getLogger(__name__)
+
+STORY_COLUMNS = ("id", "title", "score", "time", "type", "url", "dead")
+# Of two fetches of one item, the one that sorts higher by these columns is the newer.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
+
+class Target(Protocol):
+    """A table keyed by ``id``: a ``KeyedTable`` or a ``JdbcTable``."""
+
+    @property
+    def name(self) -> str:
+        """The table's name in its ledger."""
+
+    def ledger(self) -> ProgressLedger:
+        """Where progress is recorded."""
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the table unless it exists."""
+
+    def upsert(self, updates: DataFrame) -> Any:
+        """Insert or replace rows by id."""
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """What to load and where to start.
+
+    Attributes:
+        columns: The source columns to carry over; ``id`` and ``time`` are always among them.
+        where: The rows to load, by default the valid stories. Rows without a time are never loaded.
+        batch_size: Source rows per batch.
+        cursor: Start a new run after this place, whatever the ledger says.
+        auto_resume: Without a cursor, continue the last run from this source if it did not finish.
+        limit: Stop after this many source rows, leaving the run to be resumed.
+        scale: Take z-scores by this fixed scale instead of within each batch.
+        batches_per_commit: How many batches are stored and recorded together. A failure loses at most that much work.
+    """
+
+    columns: Sequence[str] = STORY_COLUMNS
+    where: Column | str | None = None
+    batch_size: int = 1000
+    cursor: Cursor | None = None
+    auto_resume: bool = True
+    limit: int | None = None
+    scale: ScoreScale | None = None
+    batches_per_commit: int = 1_000_000
+
+
+class LoadResult(NamedTuple):
+    """The run's state, when this session began, and the row count and bounds of what there was to load."""
+
+    run: Run
+    status: str
+    began_at: datetime
+    input_bounds: dict[str, Any]
+
+
+def run_load(source: DataFrame, source_name: str, target: Target, options: LoadOptions = LoadOptions()) -> LoadResult:
+    """Load ``source``, which the ledger knows as ``source_name``, into ``target``. Both are created if absent."""
+    now = time.time_ns() // 1000
+    ledger = target.ledger()
+    ledger.create_if_absent()
+    run = ledger.unfinished_run(source_name) if options.auto_resume and options.cursor is None else None
+    run = run or Run(now, source_name, target.name, from_micros(now), options.cursor)
+
+    columns = list(dict.fromkeys([*options.columns, *LOAD_ORDER]))
+    chosen = source.where(is_valid_story() if options.where is None else options.where)
+    pending = chosen.where(after_cursor(run.cursor)).select(*columns)
+    try:
+        (bounds,) = table_bounds(pending, {source_name: F.lit(True)}).toArrow().to_pylist()
+        log.info("Loading after %s: %s", run.cursor, bounds)
+        batched, taken = assign_batches(pending, options.batch_size, options.limit)
+        status = COMPLETED if options.limit is None or taken >= bounds["row_count"] else RUNNING
+        first_batch, batch_count = run.batch_number, math.ceil(taken / options.batch_size)
+
+        for rows, last_batch in _commits(batched, batch_count, options.batches_per_commit):
+            processed = preprocess_items(rows, options.scale).drop("batch_number")
+            target.create_if_absent(processed.schema)
+            if not batch_count:
+                ledger.record_status(run, status)
+                break
+            target.upsert(processed)
+            batches = batch_cursors(rows, survives_cleaning(columns))
+            batches = batches.withColumn("batch_number", F.col("batch_number") + first_batch)
+            completes = status == COMPLETED and last_batch == batch_count
+            run = ledger.record_batches(run, batches, first_batch + last_batch, completes)
+            log.info("Stored %d rows so far, through %s", run.total_processed, run.cursor)
+    except Exception:
+        ledger.record_status(run, FAILED)
+        raise
+    return LoadResult(run, status, from_micros(now), bounds)
+
+
+def _commits(batched: DataFrame, batch_count: int, batches_per_commit: int) -> list[tuple[DataFrame, int]]:
+    """The rows of each commit, and the number of its last batch."""
+    if batch_count <= batches_per_commit:
+        return [(batched, batch_count)]
+    commit = F.expr(f"(batch_number - 1) div {batches_per_commit}")
+    stored = workspace.materialize_partitioned(batched.withColumn("commit_number", commit), "commit_number")
+    ends = [*range(batches_per_commit, batch_count, batches_per_commit), batch_count]
+    return [(stored.where(F.col("commit_number") == i).drop("commit_number"), end) for i, end in enumerate(ends)]
+
+
+def merge_refreshes(items: DataFrame, refreshes: DataFrame, target: KeyedTable) -> None:
+    """Merge later fetches into a stored item table, which starts as ``items`` if it is absent. The newest fetch wins."""
+    if not target.exists():
+        target.upsert(items.selectExpr("*", "bigint(NULL) AS fetch_id", "timestamp(NULL) AS fetched_at"))
+    target.upsert(refreshes, FETCH_ORDER)
+
+
+def progress_history(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The ``n`` most recently updated runs of each target that has a ledger in ``folder``."""
+    return recent_runs(latest_states(find_ledger_entries(spark, folder)), n)

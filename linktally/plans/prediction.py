@@ -1,0 +1,32 @@
+"""The jobs that use a saved model: scoring draft submissions, and evaluating it on posts."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally import schemas
+from linktally.operators.domains import DomainMethod
+from linktally.operators.encoding import with_known_time
+from linktally.sources import files
+from linktally.sources.model_files import load_score_model
+from linktally.sources.tables import read_parquet, require_columns
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Draft submissions from Parquet. An id, title, author and link are required; the times are optional."""
+    files.require(spark, path, "prediction requests")
+    require_columns(spark.read.parquet(path).columns, ["request_id", "title", "author", "url"], "Prediction requests")
+    requests = read_parquet(spark, path, schemas.PREDICTION_REQUESTS)
+    return requests.withColumn("received_at", F.coalesce("received_at", F.current_timestamp()))
+
+
+def predict_requests(spark: SparkSession, model_folder: str, requests_path: str, domains: DomainMethod) -> DataFrame:
+    """``(request_id, scored_time, domain, log_score, score)`` for each distinct request."""
+    requests = read_requests(spark, requests_path)
+    return load_score_model(spark, model_folder).score_requests(requests, domains).drop("received_at")
+
+
+def evaluate_saved_model(model_folder: str, clean_posts: DataFrame, disabled: Collection[str] = ()) -> DataFrame:
+    """One row with the model's loss and the spread of scores, with the ``disabled`` feature groups set to zero."""
+    return load_score_model(clean_posts.sparkSession, model_folder).evaluate(with_known_time(clean_posts), disabled)

@@ -1,0 +1,117 @@
+"""Random search over the score network's settings. Trials share one encoded, sharded copy of the posts."""
+
+from __future__ import annotations
+
+import logging
+import math
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally.functions.draws import DEFAULT_SEED
+from linktally.models.score_network import Architecture, TrainingSettings
+from linktally.models.score_training import RunSummary, TrainingSet
+from linktally.operators.progress import COMPLETED, FAILED
+from linktally.operators.ranking import number_rows
+from linktally.plans.training import TrainingData
+from linktally.session import side_by_side
+from linktally.sources import files
+
+log = logging.getLogger(__name__)
+
+TRIALS = (
+    "trial int, learning_rate double, dropout double, hidden_dimensions array<int>, freeze_embeddings boolean, "
+    "include_batch_norms boolean, epochs int, status string, final_train_loss double, final_test_loss double, "
+    "best_test_loss double, baseline_loss double, error string"
+)
+
+
+@dataclass(frozen=True)
+class SearchSpace:
+    """The range of the learning rate (log-uniform) and of dropout (uniform), and the choices for the rest."""
+
+    learning_rate: tuple[float, float] = (0.001, 0.03)
+    dropout: tuple[float, float] = (0.1, 0.5)
+    layer_sizes: tuple[tuple[int, ...], ...] = ((64, 128, 256, 512), (64, 128, 256, 512), (32, 64, 128, 256, 512))
+    freeze_embeddings: tuple[bool, ...] = (True, False)
+    include_batch_norms: tuple[bool, ...] = (True, False)
+    epochs: tuple[int, ...] = (2, 4)
+    batch_size: int = 1024
+    seed: int = DEFAULT_SEED
+
+    def draw(self, trial: int) -> tuple[Architecture, TrainingSettings]:
+        """The settings of one trial. They depend on its number alone, so a sweep can be extended later."""
+        random = np.random.default_rng([self.seed, trial])
+
+        def one_of(choices: tuple) -> Any:
+            return choices[random.integers(len(choices))]
+
+        architecture = Architecture(tuple(map(one_of, self.layer_sizes)), one_of(self.include_batch_norms))
+        return architecture, TrainingSettings(
+            epochs=one_of(self.epochs),
+            batch_size=self.batch_size,
+            learning_rate=math.exp(random.uniform(*np.log(self.learning_rate))),
+            dropout=random.uniform(*self.dropout),
+            freeze_embeddings=one_of(self.freeze_embeddings),
+            seed=self.seed,
+        )
+
+    def describe(self, trials: int) -> dict[str, Any]:
+        """The space and the settings that its first trials would get, without training anything."""
+        return {"space": asdict(self), "trials": [_settings_record(self, trial) for trial in range(1, trials + 1)]}
+
+
+def _settings_record(space: SearchSpace, trial: int) -> dict[str, Any]:
+    architecture, settings = space.draw(trial)
+    return {"trial": trial, **asdict(architecture), **asdict(settings)}
+
+
+def _trial_file(trial: int) -> str:
+    return f"{trial:06d}.json"
+
+
+def _outcome(training_set: TrainingSet, space: SearchSpace, trial: int) -> dict[str, Any]:
+    try:
+        network = training_set.network(*space.draw(trial))
+        history = [losses for _, losses in training_set.run_epochs(network, training_set.initial_parameters(network))]
+    except Exception as error:
+        log.exception("Trial %d failed", trial)
+        return {"status": FAILED, "error": f"{type(error).__name__}: {error}"}
+    return {"status": COMPLETED, **RunSummary.of(history)._asdict()}
+
+
+def run_sweep(
+    data: TrainingData, folder: str, trials: int = 20, space: SearchSpace = SearchSpace(), at_once: int = 6
+) -> DataFrame:
+    """Bring the sweep in ``folder`` up to ``trials`` trials, ``at_once`` at a time, and return :func:`read_sweep`.
+
+    Each trial is stored as it ends, also if it fails. Trials already in the folder are kept and not run again.
+    """
+    spark = data.posts.sparkSession
+    trial_folder = files.join(folder, "trials")
+    files.make_folder(spark, trial_folder)
+    finished = set(files.list_names(spark, trial_folder))
+    pending = [trial for trial in range(1, trials + 1) if _trial_file(trial) not in finished]
+    if pending:
+        shared = TrainingSettings(batch_size=space.batch_size, seed=space.seed)
+        training_set = TrainingSet.of(data.posts, data.encoder, shared)
+        baseline = training_set.baseline_loss()
+
+        def run_trial(trial: int) -> None:
+            record = _settings_record(space, trial) | _outcome(training_set, space, trial) | {"baseline_loss": baseline}
+            files.publish_json(spark, files.join(trial_folder, _trial_file(trial)), record)
+            log.info("%s", record)
+
+        side_by_side(spark, *(partial(run_trial, trial) for trial in pending), at_once=at_once)
+    return read_sweep(spark, folder)
+
+
+def read_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored trials, with their ``rank`` by final held-out loss. Trials without that loss have no rank."""
+    trials = spark.read.schema(TRIALS).json(files.join(folder, "trials"), multiLine=True, pathGlobFilter="*.json")
+    ranked = number_rows(trials, [F.asc_nulls_last("final_test_loss"), "trial"], "rank").rows
+    return ranked.withColumn("rank", F.when(F.col("final_test_loss").isNotNull(), F.col("rank") + 1).cast("int"))

@@ -1,0 +1,6 @@
+"""Ready-made queries over a folder of the standard tables.
+
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Files that a query writes on the way go to a
+new folder under ``spark.checkpoint.dir``. Where SQL can state the result, a DuckDB statement stands beside the query
+and the tests compare the two.
+"""

@@ -1,0 +1,86 @@
+"""Counting, encoding and thinning the corpus, and cutting it into training examples."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally import workspace
+from linktally.operators import corpus, sketches
+from linktally.operators.corpus import Vocabulary
+from linktally.plans import corpus as corpus_job
+from linktally.queries.inputs import corpus_docs
+from linktally.workspace import new_folder
+
+TOKENS_SQL = """(
+    SELECT doc_id, (generate_subscripts(words, 1) - 1)::INT AS pos, unnest(words) AS word
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^ ]+') AS words FROM corpus_docs))"""
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs, exported as CSV and read back."""
+    return corpus_job.export_word_counts(corpus_docs(spark, data_dir), new_folder(spark, "corpus")).rows
+
+
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {TOKENS_SQL} GROUP BY word"
+
+
+def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that make up a thousandth of the corpus or more, with approximate counts."""
+    return sketches.frequent_words(corpus_docs(spark, data_dir))
+
+
+def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words seen at least ten times, numbered by frequency, and one token for all others."""
+    return corpus_job.export_vocabulary(corpus_docs(spark, data_dir), new_folder(spark, "corpus"))
+
+
+VOCABULARY_SQL = f"""
+WITH counts AS (SELECT *, count >= 10 AND word <> '[UNK]' AS listed FROM ({WORD_COUNTS_SQL}))
+SELECT *, (row_number() OVER (ORDER BY word = '[UNK]', count DESC, word) - 1)::INT AS token_index
+FROM (SELECT word, count FROM counts WHERE listed
+      UNION ALL SELECT '[UNK]', coalesce(sum(count), 0)::BIGINT FROM counts WHERE NOT listed)"""
+
+_ENCODED_TOKENS_SQL = f"""(
+    WITH vocabulary AS ({VOCABULARY_SQL})
+    SELECT doc_id, pos, unknown, coalesce(token_index, unknown) AS token
+    FROM {TOKENS_SQL} LEFT JOIN vocabulary USING (word), (SELECT max(token_index) AS unknown FROM vocabulary))"""
+
+
+def _vocabulary(docs: DataFrame) -> Vocabulary:
+    counts = workspace.materialize(corpus.corpus_tokens(docs).groupBy("word").count())
+    return Vocabulary.of(corpus.build_vocabulary(counts))
+
+
+def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as the list of its words' vocabulary indices."""
+    docs = corpus_docs(spark, data_dir)
+    return corpus.encode_documents(docs, _vocabulary(docs))
+
+
+ENCODE_CORPUS_SQL = f"""
+SELECT doc_id, coalesce(list(token ORDER BY pos) FILTER (pos IS NOT NULL), []) AS token_ids,
+       (count(*) FILTER (token = unknown))::INT AS unknown_count
+FROM corpus_docs LEFT JOIN {_ENCODED_TOKENS_SQL} USING (doc_id) GROUP BY doc_id"""
+
+
+def context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of the unthinned corpus with its two neighbours on each side."""
+    docs = corpus_docs(spark, data_dir)
+    encoded = corpus.encode_tokens(corpus.corpus_tokens(docs), _vocabulary(docs))
+    return corpus.context_windows(encoded).drop("context_pos")
+
+
+CONTEXT_WINDOWS_SQL = f"""
+SELECT doc_id, pos, token AS target,
+       list(token) OVER (PARTITION BY doc_id ORDER BY pos ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING
+                         EXCLUDE CURRENT ROW) AS context
+FROM {_ENCODED_TOKENS_SQL} QUALIFY len(context) = 4"""
+
+
+def subsample_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token with its chance of surviving the thinning and its draw. The survivors are written as text."""
+    docs = corpus_docs(spark, data_dir)
+    return corpus_job.thin_corpus(docs, _vocabulary(docs), new_folder(spark, "corpus")).tokens
+
+
+def prepare_cbow_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole corpus job: the context and target examples of the thinned corpus's training share."""
+    return corpus_job.prepare_examples(corpus_docs(spark, data_dir), new_folder(spark, "corpus")).windows

@@ -1,0 +1,157 @@
+"""From the post archive to the score model's dataset, dictionaries and minibatches."""
+
+import math
+import re
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally import workspace
+from linktally.operators import dictionaries, encoding, profiling, sampling
+from linktally.operators.dictionaries import MIN_POSTS
+from linktally.operators.encoding import ENTITY_KINDS, PostEncoder
+from linktally.operators.records import filter_map
+from linktally.plans.dataset import export_entity_counts, prepare_dataset, save_splits
+from linktally.queries import inputs
+from linktally.queries.inputs import CLEAN_POSTS_SQL, TITLE_WORDS_SQL, clean_posts
+from linktally.sources.model_files import load_word_vectors
+from linktally.sources.tables import read_table, table_path
+from linktally.workspace import new_folder
+
+
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scores, titles and links of the raw archive are missing, empty or present."""
+    return profiling.field_completeness(read_table(spark, data_dir, "posts"))
+
+
+FIELD_COMPLETENESS_SQL = """
+SELECT count(*) - count(score) AS missing_score, count(*) FILTER (score < 0) AS negative_score,
+       count(*) FILTER (score = 0) AS zero_score, count(*) FILTER (score > 0) AS positive_score,
+       count(*) - count(title) AS null_title, count(*) FILTER (title = '') AS empty_title,
+       count(nullif(title, '')) AS has_title, count(*) - count(url) AS null_url,
+       count(*) FILTER (url = '') AS empty_url, count(nullif(url, '')) AS has_url
+FROM posts"""
+
+
+def prepare_training_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset job: the usable posts with their domain, saved with their counts and read back."""
+    rules = inputs.suffix_rules(spark, data_dir)
+    return prepare_dataset(spark, table_path(data_dir, "posts"), rules, new_folder(spark, "dataset")).posts
+
+
+TRAINING_POSTS_SQL = f"SELECT * FROM {CLEAN_POSTS_SQL}"
+
+
+def _stacked(by_kind: dict[str, DataFrame]) -> DataFrame:
+    parts = (df.select(F.lit(kind).alias("kind"), "*").withColumnRenamed(kind, "value") for kind, df in by_kind.items())
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _exported_counts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    entities = workspace.materialize(clean_posts(spark, data_dir).select(*ENTITY_KINDS))
+    return export_entity_counts(entities, new_folder(spark, "dataset"))
+
+
+def author_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean posts per author and per domain, exported as two CSVs and read back."""
+    return _stacked(_exported_counts(spark, data_dir))
+
+
+AUTHOR_DOMAIN_COUNTS_SQL = f"""
+SELECT kind, value, count(*) AS count
+FROM (SELECT unnest(['author', 'domain']) AS kind, unnest([author, domain]) AS value FROM {CLEAN_POSTS_SQL})
+GROUP BY ALL"""
+
+
+def frequency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping the most frequent 80% of authors and of domains would cover."""
+    return dictionaries.frequency_coverage(encoding.entity_counts(clean_posts(spark, data_dir)), keep=0.8)
+
+
+FREQUENCY_COVERAGE_SQL = f"""
+SELECT kind, len(counts) AS original_keys, list_sum(counts)::BIGINT AS original_count, cut_off,
+       len(kept) AS kept_keys, list_sum(kept)::BIGINT AS kept_count, kept_count / original_count AS kept_share
+FROM (SELECT *, list_filter(counts, lambda c: c >= cut_off) AS kept
+      FROM (SELECT *, counts[(len(counts) + 3) // 5 + 1] AS cut_off
+            FROM (SELECT kind, list(count ORDER BY count) AS counts FROM ({AUTHOR_DOMAIN_COUNTS_SQL}) GROUP BY kind)))"""
+
+
+def build_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the exported counts: dense ids for the authors and domains that get a vector of their own."""
+    counts = _exported_counts(spark, data_dir)
+    return _stacked({kind: dictionaries.build_id_map(df, kind, MIN_POSTS[kind]).rows for kind, df in counts.items()})
+
+
+ID_MAPS_SQL = f"""
+SELECT *, (row_number() OVER (PARTITION BY kind ORDER BY count DESC, value) - 1)::INT AS value_id
+FROM ({AUTHOR_DOMAIN_COUNTS_SQL}) WHERE value IS NOT NULL AND count >= CASE kind WHEN 'author' THEN 3 ELSE 4 END"""
+
+
+def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean post as token ids, author id, domain id, time values and label."""
+    posts = workspace.materialize(
+        clean_posts(spark, data_dir, spread=True).select(
+            "id", "title", "score", F.timestamp_seconds("time").alias("time"), *ENTITY_KINDS
+        )
+    )
+    counts = {kind: posts.groupBy(kind).count() for kind in ENTITY_KINDS}
+    encoded = PostEncoder.of(load_word_vectors(spark, data_dir), counts).encode(posts)
+    return encoded.select("id", "log_score", "tokenized_title", "author_id", "domain_id", "time_features")
+
+
+ENCODE_POSTS_SQL = f"""
+WITH clean AS {CLEAN_POSTS_SQL}, ids AS ({ID_MAPS_SQL}),
+titles AS (SELECT id, list(token_index ORDER BY pos) AS tokens FROM {inputs.title_slots_sql("clean")} GROUP BY id)
+SELECT id, ln(score + 1::DOUBLE) AS log_score,
+       list_resize(coalesce(tokens, []), 20, (SELECT count(*) FROM word_vectors))::INT[] AS tokenized_title,
+       coalesce(a.value_id, (SELECT count(*) FROM ids WHERE kind = 'author'))::INT AS author_id,
+       coalesce(d.value_id, (SELECT count(*) FROM ids WHERE kind = 'domain'))::INT AS domain_id,
+       CASE WHEN time IS NOT NULL THEN {inputs.time_values_sql("make_timestamp(time * 1000000::BIGINT)")} END
+           AS time_features
+FROM clean LEFT JOIN titles USING (id)
+LEFT JOIN ids a ON a.kind = 'author' AND a.value = author LEFT JOIN ids d ON d.kind = 'domain' AND d.value = domain"""
+
+
+def feature_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes that fix the score model's shape."""
+    counts = encoding.entity_counts(clean_posts(spark, data_dir))
+    return encoding.feature_cardinalities(counts, load_word_vectors(spark, data_dir))
+
+
+FEATURE_CARDINALITIES_SQL = f"""
+SELECT (SELECT count(*) + 1 FROM word_vectors) AS title_token_ids,
+       (SELECT max(len(vector))::INT FROM word_vectors) AS title_embedding_size, 20 AS title_token_length,
+       count(*) FILTER (kind = 'author') + 1 AS author_token_ids,
+       count(*) FILTER (kind = 'domain') + 1 AS domain_token_ids, 5 AS time_features
+FROM ({ID_MAPS_SQL})"""
+
+
+def split_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean posts split 80/10/10 at random, saved by split and read back."""
+    return save_splits(clean_posts(spark, data_dir), new_folder(spark, "dataset")).select("id", "domain", "score", "split")
+
+
+def shuffle_minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean post's place among the minibatches of 128, for four epochs."""
+    shuffled = sampling.shuffle_minibatches(clean_posts(spark, data_dir).select("id"), batch_size=128, epochs=4)
+    return shuffled.select("epoch", "id", "batch", "slot")
+
+
+def _as_word_list(post: dict[str, Any]) -> dict[str, Any] | None:
+    if None in (post["score"], post["title"], post["url"]) or post["score"] < 0:
+        return None
+    words = re.sub("[^a-z0-9 ]", "", post["title"].lower()).split()
+    return {"id": post["id"], "author": post["author"], "log_score": math.log1p(post["score"]), "title_words": words}
+
+
+def filter_map_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's own Python function at work: usable posts with their label and title words."""
+    posts = read_table(spark, data_dir, "posts", spread=True).drop("time", "comments")
+    return filter_map(posts, _as_word_list, "id bigint, author string, log_score double, title_words array<string>")
+
+
+FILTER_MAP_POSTS_SQL = f"""
+SELECT id, author, ln(score + 1::DOUBLE) AS log_score, {TITLE_WORDS_SQL} AS title_words
+FROM posts WHERE score >= 0 AND title IS NOT NULL AND url IS NOT NULL"""

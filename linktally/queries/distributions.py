@@ -1,0 +1,89 @@
+"""Exact and approximate distributions of scores, authors and domains."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally.operators import distributions, sketches, summaries
+from linktally.queries import inputs
+from linktally.queries.inputs import VALID_STORIES_SQL
+from linktally.queries.items import SCORE_DISTRIBUTION_SQL, score_distribution
+from linktally.session import side_by_side
+from linktally.sources.tables import read_table
+
+
+def score_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the exported score counts: the total, range, mean, median and share of scores up to 100."""
+    return distributions.weighted_score_stats(score_distribution(spark, data_dir))
+
+
+SCORE_DISTRIBUTION_REPORT_SQL = f"""
+SELECT count(*) AS total_posts, min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score,
+       median(score) AS median_score, count(*) FILTER (score <= 100) AS posts_up_to_100,
+       100 * avg((score <= 100)::INT) AS percent_up_to_100
+FROM {VALID_STORIES_SQL}"""
+
+
+def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bins of three score histograms: 50 bins, 100 bins, and 50 bins for scores up to 100."""
+    return distributions.weighted_histograms(score_distribution(spark, data_dir))
+
+
+SCORE_HISTOGRAMS_SQL = f"""
+WITH members AS (
+    SELECT histogram, bins, score::DOUBLE AS score
+    FROM {VALID_STORIES_SQL}
+    JOIN (VALUES ('all_50', 50), ('all_100', 100), ('up_to_100', 50)) h(histogram, bins)
+      ON histogram <> 'up_to_100' OR score <= 100),
+spans AS (
+    SELECT histogram, bins, min(score) - (min(score) = max(score))::INT / 2 AS lo,
+           max(score) + (min(score) = max(score))::INT / 2 AS hi
+    FROM members GROUP BY ALL),
+cells AS (SELECT *, unnest(range(bins))::INT AS bin FROM spans)
+SELECT c.histogram, bin, lo + bin * (hi - lo) / c.bins AS lower_edge, lo + (bin + 1) * (hi - lo) / c.bins AS upper_edge,
+       count(score) AS count
+FROM cells c LEFT JOIN members m
+  ON c.histogram = m.histogram AND bin = least(c.bins - 1, floor((score - lo) * c.bins / (hi - lo)))
+GROUP BY ALL"""
+
+
+def log_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the exported score counts: frequency against score and against its logarithm."""
+    return distributions.log_score_distribution(score_distribution(spark, data_dir))
+
+
+LOG_SCORE_DISTRIBUTION_SQL = f"SELECT score, log10(score) AS log_score, count FROM ({SCORE_DISTRIBUTION_SQL})"
+
+
+def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, range and quartiles of the score count table and of the post archive."""
+    score_counts = summaries.score_distribution(inputs.valid_stories(spark, data_dir))
+    posts = read_table(spark, data_dir, "posts").select("score", "time", "comments")
+
+    def describe(source: str, df: DataFrame) -> DataFrame:
+        return distributions.describe_numeric(df).select(F.lit(source).alias("source"), "*")
+
+    first, second = side_by_side(spark, lambda: describe("score_counts", score_counts), lambda: describe("posts", posts))
+    return first.unionByName(second)
+
+
+DESCRIBE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{source}' AS source, '{column}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std,
+               min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+               quantile_cont(x, 0.75) AS p75, max(x) AS max
+        FROM (SELECT "{column}"::DOUBLE AS x FROM {rows})"""
+    for source, rows, columns in (
+        ("score_counts", f"({SCORE_DISTRIBUTION_SQL})", ("score", "count")),
+        ("posts", "posts", ("score", "time", "comments")),
+    )
+    for column in columns
+)
+
+
+def approx_monthly_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approximate median, 90th and 99th percentile of the score in each month."""
+    return sketches.monthly_score_quantiles(inputs.valid_stories(spark, data_dir))
+
+
+def approx_distinct_authors_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated numbers of active authors and domains, per year and overall."""
+    return sketches.distinct_authors_and_domains(inputs.stories_with_domain(spark, data_dir))

@@ -1,0 +1,87 @@
+"""Which sites are linked, and how their stories score."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.operators import summaries
+from linktally.operators.domains import DomainTally, method_differences
+from linktally.queries import inputs
+from linktally.queries.inputs import SCORE_MEANS_SQL, STORIES_WITH_DOMAIN_SQL, VALID_STORIES_SQL, with_domain_sql
+from linktally.sources.tables import read_table
+
+_TRIMMED_LINKS_SQL = f"(SELECT {inputs.trimmed_sql('url')} AS url FROM url_export)"
+
+LINK_DOMAINS_SQL = rf"""(
+SELECT domain AS rule_domain,
+       nullif(array_to_string(CASE WHEN len(labels) >= 3 AND labels[-2] IN ('co', 'com', 'net', 'org', 'gov', 'edu', 'ac')
+                                   THEN labels[-3:] ELSE labels[-2:] END, '.'), '') AS heuristic_domain
+FROM (SELECT domain, string_split(regexp_replace(lower(regexp_extract(
+                 regexp_replace(url, '^https?://', ''), '^[^/?#]*')), '^www\.', ''), '.') AS labels
+      FROM {with_domain_sql(_TRIMMED_LINKS_SQL)}))"""
+
+
+def domain_frequencies_sql(column: str) -> str:
+    """Frequencies and percentages of the exported links by ``rule_domain`` or by ``heuristic_domain``."""
+    return f"""
+SELECT {column} AS domain, count(*) AS frequency, 100 * count(*) / sum(count(*)) OVER () AS percentage
+FROM {LINK_DOMAINS_SQL} WHERE {column} IS NOT NULL GROUP BY {column}"""
+
+
+def resolve_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived post's link with its registrable domain."""
+    return inputs.suffix_rules(spark, data_dir).resolve(read_table(spark, data_dir, "posts").select("id", "url"))
+
+
+RESOLVE_DOMAINS_SQL = f"SELECT id, url, domain FROM {with_domain_sql('posts')}"
+
+
+def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most linked domains and their shares of all valid links."""
+    return DomainTally.of(read_table(spark, data_dir, "url_export"), inputs.suffix_rules(spark, data_dir)).top(20)
+
+
+TOP_DOMAINS_SQL = f"""
+SELECT row_number() OVER (ORDER BY frequency DESC, domain)::INT AS rank, *
+FROM ({domain_frequencies_sql("rule_domain")}) QUALIFY rank <= 20"""
+
+
+def domain_method_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the heuristic and the suffix rules disagree, and on how many links."""
+    return method_differences(read_table(spark, data_dir, "url_export"), inputs.suffix_rules(spark, data_dir))
+
+
+DOMAIN_METHOD_DIFFERENCES_SQL = f"""
+SELECT *, count(*) AS url_count FROM {LINK_DOMAINS_SQL} WHERE rule_domain IS DISTINCT FROM heuristic_domain GROUP BY ALL"""
+
+
+def domain_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stories score on each domain."""
+    return summaries.domain_score_summary(inputs.stories_with_domain(spark, data_dir))
+
+
+DOMAIN_SCORE_SUMMARY_SQL = f"""
+SELECT domain, count(*) AS total_count, {SCORE_MEANS_SQL}, median(score) AS median_score, max(score) AS max_score
+FROM {STORIES_WITH_DOMAIN_SQL} GROUP BY ALL"""
+
+
+def site_owner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stories score per domain and first path segment, which tells owners on shared hosting sites apart."""
+    return summaries.site_owner_summary(inputs.stories_with_domain(spark, data_dir))
+
+
+SITE_OWNER_SUMMARY_SQL = f"""
+SELECT domain, split_part(regexp_extract(regexp_replace(url, '^https?://', ''), '^[^?#]*'), '/', 2) AS first_segment,
+       count(*) AS total_count, count(DISTINCT author) AS author_count, {SCORE_MEANS_SQL}
+FROM {STORIES_WITH_DOMAIN_SQL} WHERE domain IS NOT NULL GROUP BY ALL"""
+
+
+def file_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stories score by the file type that their link ends in."""
+    return summaries.file_type_summary(inputs.valid_stories(spark, data_dir))
+
+
+FILE_TYPE_SUMMARY_SQL = rf"""
+SELECT CASE WHEN contains(rest, '/') THEN nullif(lower(regexp_extract(rest, '\.([A-Za-z0-9]{{1,5}})$', 1)), '') END
+           AS file_type, count(*) AS total_count, {SCORE_MEANS_SQL}
+FROM (SELECT score, regexp_extract(regexp_replace(url, '^([A-Za-z]+:)?//', ''), '^[^?#]*') AS rest
+      FROM {VALID_STORIES_SQL})
+GROUP BY ALL"""

@@ -1,0 +1,111 @@
+"""Inputs that many queries share, each with the DuckDB subquery that states the same rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.operators import encoding, filters
+from linktally.operators.domains import SuffixRules
+from linktally.sources.tables import read_table
+
+WHITESPACE_SQL = r"[\pZ\t-\r\x1c-\x1f\x85]"
+SCORE_MEANS_SQL = "avg(score) AS avg_score, avg(log10(score)) AS avg_log_10_score"
+SCORE_CATEGORY_SQL = """CASE WHEN score > 150 THEN 'viral' WHEN score > 50 THEN 'very_high' WHEN score > 15 THEN 'high'
+    WHEN score > 5 THEN 'medium' ELSE 'low' END"""
+TITLE_WORDS_SQL = "regexp_extract_all(regexp_replace(lower(title), '[^a-z0-9 ]', '', 'g'), '[^ ]+')"
+
+
+def trimmed_sql(text: str) -> str:
+    """The expression ``text`` without white space at its ends."""
+    return f"regexp_replace({text}, '^{WHITESPACE_SQL}+|{WHITESPACE_SQL}+$', '', 'g')"
+
+
+def utc_sql(time: str = "time") -> str:
+    """The instant ``time`` as a plain timestamp in UTC."""
+    return f"make_timestamp(epoch_us({time}))"
+
+
+def time_values_sql(utc_time: str) -> str:
+    """The list of the model's five time values."""
+    weekday, hour = f"2 * pi() * (isodow({utc_time}) - 1) / 7", f"2 * pi() * hour({utc_time}) / 24"
+    return f"[year({utc_time}) - 2000, cos({weekday}), sin({weekday}), cos({hour}), sin({hour})]"
+
+
+def title_slots_sql(titles: str) -> str:
+    """A subquery with the first 20 known words of each title in ``titles``: ``(id, pos, token_index, vector)``."""
+    return f"""(
+    SELECT id, pos, token_index, vector
+    FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS pos
+          FROM (SELECT id, {TITLE_WORDS_SQL} AS words FROM {titles})) JOIN word_vectors USING (word)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY pos) <= 20)"""
+
+
+def with_title_vector_sql(titles: str) -> str:
+    """A subquery with the rows of ``titles``, their ``known_words`` and their ``title_vector``."""
+    return f"""(
+    SELECT t.*, coalesce(known, 0)::INT AS known_words,
+           coalesce(pooled, list_transform(range(300), lambda i: 0::DOUBLE)) AS title_vector
+    FROM {titles} t LEFT JOIN (
+        SELECT id, max(known) AS known, list(total / 20 ORDER BY dimension) AS pooled
+        FROM (SELECT id, dimension, count(*) AS known, sum(value::DOUBLE) AS total
+              FROM (SELECT id, unnest(vector) AS value, generate_subscripts(vector, 1) AS dimension
+                    FROM {title_slots_sql(titles)}) GROUP BY ALL)
+        GROUP BY id) USING (id))"""
+
+
+def suffix_rules(spark: SparkSession, data_dir: str) -> SuffixRules:
+    """The public suffix rules."""
+    return SuffixRules.of(read_table(spark, data_dir, "suffix_rules"))
+
+
+def with_domain_sql(links: str) -> str:
+    """A subquery with the rows of ``links`` and the ``domain`` of their ``url``."""
+    authority = "regexp_extract(regexp_replace(url, '^https?://', ''), '^[^/?#]*')"
+    host = trimmed_sql(f"string_split(string_split({authority}, '@')[-1], ':')[1]")
+    return f"""(
+    WITH hosts AS (SELECT DISTINCT url, lower(rtrim({host}, '.')) AS host FROM {links}),
+    matches AS (
+        SELECT url, string_split(host, '.') AS labels, kind, len(string_split(suffix, '.')) AS depth
+        FROM hosts JOIN suffix_rules ON ends_with(host, '.' || suffix) OR (host = suffix AND kind <> 'wildcard')
+        WHERE NOT is_private),
+    covers AS (
+        SELECT url, labels,
+               coalesce(max(depth - 1) FILTER (kind = 'exception'), max(depth + (kind = 'wildcard')::INT)) AS cover
+        FROM matches GROUP BY ALL),
+    names AS (SELECT url, labels[len(labels) - cover:] AS name FROM covers WHERE len(labels) > cover)
+    SELECT l.*, CASE WHEN NOT list_contains(name, '') THEN array_to_string(name, '.') END AS domain
+    FROM {links} l LEFT JOIN names USING (url))"""
+
+
+def valid_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live stories with a title, a link and a vote."""
+    return filters.valid_stories(read_table(spark, data_dir, "site_items"))
+
+
+def valid_stories_sql(items: str) -> str:
+    """A subquery with the valid stories among ``items``."""
+    return f"""(SELECT * FROM {items}
+    WHERE type = 'story' AND title IS NOT NULL AND url IS NOT NULL AND score >= 1 AND dead IS NOT TRUE)"""
+
+
+VALID_STORIES_SQL = valid_stories_sql("site_items")
+
+
+def stories_with_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid stories with their ``domain``, which may be null."""
+    return suffix_rules(spark, data_dir).resolve(valid_stories(spark, data_dir))
+
+
+STORIES_WITH_DOMAIN_SQL = with_domain_sql(VALID_STORIES_SQL)
+
+
+def clean_posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The archived posts that can be trained on, with their ``domain``."""
+    return encoding.clean_posts(read_table(spark, data_dir, "posts", spread), suffix_rules(spark, data_dir))
+
+
+CLEAN_POSTS_SQL = f"""(SELECT * FROM {with_domain_sql("posts")}
+    WHERE score >= 0 AND title IS NOT NULL AND domain IS NOT NULL)"""
+
+
+def corpus_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for learning word vectors."""
+    return read_table(spark, data_dir, "corpus_docs", spread=True)

@@ -1,0 +1,160 @@
+"""Profiles and summaries of the item table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally.operators import features, filters, history, profiling, summaries
+from linktally.plans import reports
+from linktally.queries import inputs
+from linktally.queries.inputs import SCORE_MEANS_SQL, STORIES_WITH_DOMAIN_SQL, VALID_STORIES_SQL, utc_sql
+from linktally.queries.loads import LOAD_PROCESSED_ITEMS_SQL
+from linktally.sources.monthly import MonthlyItems
+from linktally.sources.tables import read_table
+from linktally.workspace import new_folder
+
+
+def data_quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items since 2024, counted by type and by which fields they have."""
+    return profiling.data_quality_matrix(read_table(spark, data_dir, "site_items"))
+
+
+DATA_QUALITY_MATRIX_SQL = f"""
+SELECT type, (score > 0) IS TRUE AS has_score, title IS NOT NULL AS has_title, url IS NOT NULL AS has_url,
+       text IS NOT NULL AS has_text, author IS NOT NULL AS has_author, dead AS is_dead, count(*) AS count
+FROM site_items WHERE {utc_sql()} > TIMESTAMP '2024-01-01' GROUP BY ALL"""
+
+
+def source_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the time and id ranges of all items and of the valid stories, for planning a load."""
+    scopes = {"all": F.lit(True), "valid": filters.is_valid_story()}
+    return profiling.table_bounds(read_table(spark, data_dir, "site_items"), scopes)
+
+
+SOURCE_BOUNDS_SQL = " UNION ALL ".join(
+    f"""SELECT '{scope}' AS scope, count(*) AS row_count, min(time) AS min_time, max(time) AS max_time,
+               min(id) AS min_id, max(id) AS max_id FROM {rows}"""
+    for scope, rows in (("all", "site_items"), ("valid", VALID_STORIES_SQL))
+)
+
+
+def stories_missing_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten stories that have neither title nor text."""
+    return filters.stories_missing_content(read_table(spark, data_dir, "site_items"))
+
+
+STORIES_MISSING_CONTENT_SQL = """
+SELECT * FROM site_items WHERE type = 'story' AND coalesce(title, text) IS NULL ORDER BY id LIMIT 10"""
+
+
+def stories_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live, complete stories of 2024, oldest first."""
+    return filters.stories_in_period(read_table(spark, data_dir, "site_items"), "2024-01-01", "2025-01-01")
+
+
+STORIES_IN_PERIOD_SQL = f"""
+SELECT id, title, author, url, time, score FROM site_items
+WHERE type = 'story' AND title IS NOT NULL AND url IS NOT NULL AND score IS NOT NULL AND dead IS NOT TRUE
+  AND year({utc_sql()}) = 2024"""
+
+
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid stories per score, exported as CSV."""
+    return reports.export_score_counts(read_table(spark, data_dir, "site_items"), new_folder(spark, "reports"))
+
+
+SCORE_DISTRIBUTION_SQL = f"SELECT score, count(*) AS count FROM {VALID_STORIES_SQL} GROUP BY score"
+
+
+def author_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid stories per score for the authors at three ranks, exported as one CSV each."""
+    return reports.export_author_score_counts(read_table(spark, data_dir, "site_items"), new_folder(spark, "reports"))
+
+
+AUTHOR_SCORE_DISTRIBUTION_SQL = f"""
+WITH ranks AS (
+    SELECT author, row_number() OVER (ORDER BY count(*) DESC, author)::INT AS author_rank
+    FROM {VALID_STORIES_SQL} WHERE author IS NOT NULL GROUP BY author)
+SELECT author, author_rank, score, count(*) AS count
+FROM {VALID_STORIES_SQL} JOIN ranks USING (author) WHERE author_rank IN (1, 2, 1212) GROUP BY ALL"""
+
+
+def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story count and mean scores per author, most prolific first."""
+    return summaries.author_summary(inputs.valid_stories(spark, data_dir))
+
+
+AUTHOR_SUMMARY_SQL = f"SELECT author, count(*) AS total_count, {SCORE_MEANS_SQL} FROM {VALID_STORIES_SQL} GROUP BY ALL"
+
+
+def day_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story count and mean scores by weekday and hour on a 12-hour clock, exported as CSV."""
+    return reports.export_day_hour_summary(read_table(spark, data_dir, "site_items"), new_folder(spark, "reports"))
+
+
+DAY_HOUR_SUMMARY_SQL = f"""
+SELECT strftime({utc_sql()}, '%a') AS day_of_week, strftime({utc_sql()}, '%I') AS hour_of_day,
+       count(*) AS total_count, {SCORE_MEANS_SQL}
+FROM {VALID_STORIES_SQL} GROUP BY ALL"""
+
+
+def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story count and mean scores per month, exported as CSV."""
+    return reports.export_monthly_summary(read_table(spark, data_dir, "site_items"), new_folder(spark, "reports"))
+
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT strftime({utc_sql()}, '%Y-%m') AS month, count(*) AS count, {SCORE_MEANS_SQL}
+FROM {VALID_STORIES_SQL} GROUP BY ALL"""
+
+
+def store_items_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all items with one folder per month, and read the copy back."""
+    copy = MonthlyItems(spark, new_folder(spark, "monthly"))
+    copy.store(read_table(spark, data_dir, "site_items"))
+    return copy.read()
+
+
+ITEMS_BY_MONTH_SQL = f"SELECT *, strftime({utc_sql()}, '%Y-%m') AS month FROM site_items"
+
+
+def author_domain_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each story, how the earlier stories of its author and of its domain scored."""
+    stories = inputs.stories_with_domain(spark, data_dir).select("id", "author", "domain", "time", "score")
+    return history.with_score_history(stories).drop("time", "score")
+
+
+def _prior_scores_sql(key: str) -> str:
+    score = f"CASE WHEN {key} IS NOT NULL THEN score END"
+    earlier = f"OVER (PARTITION BY {key} ORDER BY time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)"
+    return f"""count({score}) {earlier} AS {key}_prior_count, avg({score}) {earlier} AS {key}_prior_avg_score,
+       max({score}) {earlier} AS {key}_prior_max_score"""
+
+
+AUTHOR_DOMAIN_HISTORY_SQL = f"""
+SELECT id, author, domain, {_prior_scores_sql("author")}, {_prior_scores_sql("domain")}
+FROM {STORIES_WITH_DOMAIN_SQL} WHERE time IS NOT NULL"""
+
+
+def author_karma_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid story with its author's karma and account age, both derived from the item table."""
+    items = read_table(spark, data_dir, "site_items")
+    stories = history.with_karma_and_age(filters.valid_stories(items), history.derive_users(items))
+    return stories.select("id", "author", "karma", "created", "account_age_days")
+
+
+AUTHOR_KARMA_AND_AGE_SQL = f"""
+SELECT id, author, karma, created, ((epoch_us(time) - epoch_us(created)) // 86400000000)::INT AS account_age_days
+FROM {VALID_STORIES_SQL} LEFT JOIN (
+    SELECT author, coalesce(sum(score), 0)::BIGINT AS karma, min(time) AS created FROM site_items GROUP BY author
+) USING (author)"""
+
+
+def scores_by_feature_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stories of a full load score with and without each title and calendar flag."""
+    loaded = features.clean_items(inputs.valid_stories(spark, data_dir).where(F.col("time").isNotNull()))
+    return summaries.scores_by_flag(features.row_features(loaded), features.FLAGS)
+
+
+SCORES_BY_FEATURE_FLAG_SQL = f"""
+SELECT flag, flag_value, count(*) AS total_count, {SCORE_MEANS_SQL}, avg((score > 150)::INT) AS viral_share
+FROM (UNPIVOT ({LOAD_PROCESSED_ITEMS_SQL}) ON COLUMNS('^(has|is)_') INTO NAME flag VALUE flag_value) GROUP BY ALL"""

@@ -1,0 +1,141 @@
+"""Loads of the item table into keyed tables, and their ledgers."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.operators import progress
+from linktally.operators.batches import Cursor
+from linktally.operators.filters import in_leading_id_range
+from linktally.plans.load import STORY_COLUMNS, LoadOptions, merge_refreshes, run_load
+from linktally.queries.inputs import SCORE_CATEGORY_SQL, VALID_STORIES_SQL, WHITESPACE_SQL, trimmed_sql, utc_sql
+from linktally.sources import files
+from linktally.sources.keyed_table import KeyedTable
+from linktally.sources.tables import read_table
+from linktally.workspace import new_folder
+
+BRIEF_COLUMNS = ("id", "time", "score", "title", "score_zscore")
+
+CLEAN_TITLE_SQL = f"regexp_replace({trimmed_sql('title')}, '{WHITESPACE_SQL}+', ' ', 'g')"
+BATCH_ZSCORE_SQL = """(score - avg(score) OVER (PARTITION BY batch_number))
+    / nullif(stddev_samp(score) OVER (PARTITION BY batch_number), 0)"""
+TITLE_FEATURES_SQL = r"""lower(title) AS title_normalized, length(title)::INT AS title_length,
+    len(regexp_extract_all(title, '[^ ]+'))::INT AS title_word_count, contains(title, '?')::INT AS has_question,
+    contains(title, '!')::INT AS has_exclamation, regexp_matches(title, '\p{Nd}')::INT AS has_numbers, """ + ", ".join(
+    f"contains(lower(title), '{keyword}')::INT AS has_{keyword.replace(' ', '_')}"
+    for keyword in ("ai", "ml", "python", "javascript", "react", "api", "github", "open source")
+)
+TIME_AND_SCORE_FEATURES_SQL = f"""hour({utc_sql()})::INT AS hour_of_day, (isodow({utc_sql()}) - 1)::INT AS day_of_week,
+    day({utc_sql()})::INT AS day_of_month, month({utc_sql()})::INT AS month, year({utc_sql()})::INT AS year,
+    (day_of_week >= 5)::INT AS is_weekend, (day_of_week < 5 AND hour_of_day BETWEEN 9 AND 17)::INT AS is_business_hours,
+    ln(score) AS log_score, {SCORE_CATEGORY_SQL} AS score_category"""
+
+
+def batched_stories_sql(condition: str = "true", batch_size: int = 1000) -> str:
+    """A subquery with the dated valid stories that meet ``condition``, and their ``batch_number``."""
+    return f"""(SELECT *, (row_number() OVER (ORDER BY time, id) - 1) // {batch_size} + 1 AS batch_number
+    FROM {VALID_STORIES_SQL} WHERE time IS NOT NULL AND ({condition}))"""
+
+
+def loaded_stories_sql(condition: str = "true", batch_size: int = 1000) -> str:
+    """A subquery with those batched stories that survive cleaning, with their clean title and ``score_zscore``."""
+    return f"""(SELECT * REPLACE ({CLEAN_TITLE_SQL} AS title), {BATCH_ZSCORE_SQL} AS score_zscore
+    FROM {batched_stories_sql(condition, batch_size)} WHERE title <> '')"""
+
+
+def new_story_table(spark: SparkSession) -> KeyedTable:
+    """An empty place for processed stories."""
+    return KeyedTable(spark, files.join(new_folder(spark, "processed"), "stories"))
+
+
+def _loaded(spark: SparkSession, data_dir: str, options: LoadOptions = LoadOptions()) -> KeyedTable:
+    target = new_story_table(spark)
+    run_load(read_table(spark, data_dir, "site_items"), "site_items", target, options)
+    return target
+
+
+def load_processed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all valid stories with their 24 features, and read the target back."""
+    return _loaded(spark, data_dir).read().drop("processed_at")
+
+
+LOAD_PROCESSED_ITEMS_SQL = f"""
+SELECT id, title, score, time, type, url, dead, {TITLE_FEATURES_SQL}, {TIME_AND_SCORE_FEATURES_SQL}, score_zscore
+FROM {loaded_stories_sql()}"""
+
+
+def load_from_manual_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the stories after a cursor that the operator gives."""
+    options = LoadOptions(cursor=Cursor("2023-01-15 10:30:00", 12345))
+    return _loaded(spark, data_dir, options).read().select(*BRIEF_COLUMNS)
+
+
+LOAD_FROM_MANUAL_CURSOR_SQL = f"""
+SELECT id, time, score, title, score_zscore
+FROM {loaded_stories_sql(f"({utc_sql()}, id) > (TIMESTAMP '2023-01-15 10:30:00', 12345)")}"""
+
+
+def load_with_row_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial load that stops after the earliest 1000 valid stories."""
+    return _loaded(spark, data_dir, LoadOptions(limit=1000)).read().select(*BRIEF_COLUMNS)
+
+
+LOAD_WITH_ROW_LIMIT_SQL = f"""
+SELECT id, time, score, title, score_zscore FROM {loaded_stories_sql()} WHERE batch_number = 1"""
+
+
+def load_leading_id_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load with the caller's own columns, filter and batch size: the first 5000 ids, with authors, by 500."""
+    where = in_leading_id_range(read_table(spark, data_dir, "site_items"), span=5000)
+    options = LoadOptions(columns=[*STORY_COLUMNS, "author"], where=where, batch_size=500)
+    return _loaded(spark, data_dir, options).read().select("id", "author", *BRIEF_COLUMNS[1:])
+
+
+LOAD_LEADING_ID_RANGE_SQL = f"""
+SELECT id, author, time, score, title, score_zscore
+FROM {loaded_stories_sql(f"id - 5000 <= (SELECT min(id) FROM {VALID_STORIES_SQL})", 500)}"""
+
+
+def load_progress_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full load records after each batch."""
+    entries = _loaded(spark, data_dir).ledger().batches()
+    counts = ("source_rows", "written_rows", "total_processed")
+    return entries.select("batch_number", *counts, "last_processed_time", "last_processed_id", "status")
+
+
+LOAD_PROGRESS_LEDGER_SQL = f"""
+SELECT batch_number, source_rows, written_rows, sum(written_rows) OVER (ORDER BY batch_number)::BIGINT AS total_processed,
+       last_processed_time, last_processed_id,
+       CASE WHEN batch_number = max(batch_number) OVER () THEN 'completed' ELSE 'running' END AS status
+FROM (SELECT batch_number, count(*) AS source_rows, count(*) FILTER (title <> '') AS written_rows,
+             last(time ORDER BY time, id) AS last_processed_time, last(id ORDER BY time, id) AS last_processed_id
+      FROM {batched_stories_sql()} GROUP BY ALL)"""
+
+
+def upsert_refreshed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the item table, merge the later fetches into it, and read it back."""
+    target = KeyedTable(spark, new_folder(spark, "items"))
+    merge_refreshes(read_table(spark, data_dir, "site_items"), read_table(spark, data_dir, "item_refreshes"), target)
+    return target.read().drop("fetched_at", "processed_at")
+
+
+def newest_fetches_sql(fetches: str) -> str:
+    """A subquery with the newest row of each id among ``fetches``."""
+    return f"(SELECT DISTINCT ON (id) * FROM {fetches} ORDER BY id, fetched_at DESC, fetch_id DESC)"
+
+
+UPSERT_REFRESHED_ITEMS_SQL = f"""
+SELECT *, NULL::BIGINT AS fetch_id FROM site_items ANTI JOIN item_refreshes USING (id)
+UNION ALL BY NAME SELECT * EXCLUDE (fetched_at) FROM {newest_fetches_sql("item_refreshes")}"""
+
+
+def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the next load of each source and target in the ledger of earlier runs would start."""
+    return progress.resume_cursors(read_table(spark, data_dir, "load_runs"))
+
+
+RESUME_CURSORS_SQL = """
+SELECT source_table, target_table, id AS run_id, status,
+       status <> 'completed' AND last_processed_time IS NOT NULL AND last_processed_id IS NOT NULL AS resumes,
+       CASE WHEN resumes THEN last_processed_time END AS resume_time,
+       CASE WHEN resumes THEN last_processed_id END AS resume_id
+FROM load_runs WHERE status IN ('running', 'failed', 'completed')
+QUALIFY row_number() OVER (PARTITION BY source_table, target_table ORDER BY updated_at DESC NULLS LAST, id DESC) = 1"""

@@ -1,0 +1,115 @@
+"""Predictions and errors of the saved model, whose three tables lie in the data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.models.scoring import ModelInputs
+from linktally.operators.encoding import with_known_time
+from linktally.plans import prediction
+from linktally.queries import inputs
+from linktally.queries.inputs import CLEAN_POSTS_SQL, SCORE_CATEGORY_SQL, clean_posts, utc_sql
+from linktally.sources.model_files import load_score_model
+from linktally.sources.tables import read_table, table_path
+
+_DATED_POSTS_SQL = f"""(
+    SELECT *, make_timestamp(time * 1000000::BIGINT) AS utc_time, ln(score + 1::DOUBLE) AS actual
+    FROM {CLEAN_POSTS_SQL} WHERE time IS NOT NULL)"""
+
+_ERROR_STATISTICS_SQL = "count(actual) AS post_count, avg((predicted - actual) ^ 2) AS test_loss, " + ", ".join(
+    f"avg({value.format(side)}) AS {side}_{scale}_score_mean, stddev_samp({value.format(side)}) AS {side}_{scale}_score_std"
+    for scale, value in (("log", "{}"), ("raw", "exp({}) - 1"))
+    for side in ("predicted", "actual")
+)
+
+
+def _featured_sql(subjects: str) -> str:
+    """Common table expressions that end in ``featured``: the rows of ``subjects`` with their 337 ``features``."""
+    return f"""subjects AS MATERIALIZED {subjects},
+featured AS MATERIALIZED (
+    SELECT s.* EXCLUDE (title_vector), d.name IS NOT NULL AS domain_known, a.name IS NOT NULL AS author_known,
+           title_vector
+           || coalesce(d.vector, (SELECT vector FROM entity_vectors WHERE kind = 'domain' AND name = '[UNK]'))::DOUBLE[]
+           || coalesce(a.vector, (SELECT vector FROM entity_vectors WHERE kind = 'author' AND name = '[UNK]'))::DOUBLE[]
+           || {inputs.time_values_sql("utc_time")} AS features
+    FROM {inputs.with_title_vector_sql("subjects")} s
+    LEFT JOIN entity_vectors d ON d.kind = 'domain' AND d.name = nullif(domain, '[UNK]')
+    LEFT JOIN entity_vectors a ON a.kind = 'author' AND a.name = nullif(author, '[UNK]'))"""
+
+
+def _forward_sql(rows: str, key: str, layers: int = 4) -> str:
+    """A subquery with the ``key`` columns of ``rows`` and what a network of so many layers ``predicted`` for them."""
+    for layer in range(1, layers + 1):
+        value = "bias + list_inner_product(weights, features)"
+        rows = f"""(
+    SELECT {key}, list({value if layer == layers else f"greatest({value}, 0)"} ORDER BY unit) AS features
+    FROM {rows}, (SELECT unit, bias, weights::DOUBLE[] AS weights FROM model_layers WHERE layer = {layer}) GROUP BY ALL)"""
+    return f"(SELECT {key}, features[1] AS predicted FROM {rows})"
+
+
+def _dated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_known_time(clean_posts(spark, data_dir, spread=True))
+
+
+def assemble_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's label and its 337 model inputs."""
+    vectors = (read_table(spark, data_dir, name) for name in ("word_vectors", "entity_vectors"))
+    return ModelInputs.checked(*vectors).assemble(_dated_posts(spark, data_dir))
+
+
+MODEL_INPUTS_SQL = f"WITH {_featured_sql(_DATED_POSTS_SQL)} SELECT id, actual AS log_score, features FROM featured"
+
+
+def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted score of every draft submission."""
+    requests = table_path(data_dir, "prediction_requests")
+    return prediction.predict_requests(spark, data_dir, requests, inputs.suffix_rules(spark, data_dir))
+
+
+_REQUESTS_SQL = f"""(
+    SELECT DISTINCT *, request_id AS id, coalesce(time, received_at) AS scored_time, {utc_sql("scored_time")} AS utc_time
+    FROM {inputs.with_domain_sql("prediction_requests")})"""
+
+PREDICT_SCORES_SQL = f"""
+WITH {_featured_sql(_REQUESTS_SQL)}
+SELECT request_id, scored_time, domain, predicted AS log_score, exp(predicted) - 1 AS score
+FROM featured JOIN {_forward_sql("featured", "id")} USING (id)"""
+
+
+def evaluate_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's loss on the posts, and the spread of predicted and actual scores."""
+    return prediction.evaluate_saved_model(data_dir, clean_posts(spark, data_dir, spread=True))
+
+
+EVALUATE_SCORE_MODEL_SQL = f"""
+WITH {_featured_sql(_DATED_POSTS_SQL)}
+SELECT {_ERROR_STATISTICS_SQL} FROM featured JOIN {_forward_sql("featured", "id")} USING (id)"""
+
+
+def ablate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature group adds: the evaluation with that group's inputs set to zero."""
+    return load_score_model(spark, data_dir).ablate(_dated_posts(spark, data_dir))
+
+
+ABLATE_FEATURES_SQL = f"""
+WITH {_featured_sql(_DATED_POSTS_SQL)},
+masks(disabled, first_input, last_input) AS (VALUES
+    ('none', 0, 0), ('title', 1, 300), ('domain', 301, 316), ('author', 317, 332),
+    ('year', 333, 333), ('day', 334, 335), ('time', 336, 337), ('year+day+time', 333, 337)),
+masked AS MATERIALIZED (
+    SELECT disabled, id, actual,
+           list_transform(features, lambda x, i: if(i BETWEEN first_input AND last_input, 0, x)) AS features
+    FROM featured, masks)
+SELECT disabled, {_ERROR_STATISTICS_SQL}
+FROM masks LEFT JOIN {_forward_sql("masked", "disabled, id, actual")} USING (disabled) GROUP BY disabled"""
+
+
+def prediction_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the saved model errs: by score band, and by whether it knows the author and the domain."""
+    return load_score_model(spark, data_dir).error_breakdown(_dated_posts(spark, data_dir))
+
+
+PREDICTION_ERROR_BREAKDOWN_SQL = f"""
+WITH {_featured_sql(_DATED_POSTS_SQL)}
+SELECT {SCORE_CATEGORY_SQL} AS score_category, author_known, domain_known, count(*) AS post_count,
+       avg((predicted - actual) ^ 2) AS test_loss, avg(predicted) AS predicted_log_score_mean,
+       avg(actual) AS actual_log_score_mean
+FROM featured JOIN {_forward_sql("featured", "id")} USING (id) GROUP BY ALL"""

@@ -1,0 +1,113 @@
+"""Training score models on the post archive, and reading the logs of earlier runs."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally.functions.scores import score_from_target
+from linktally.models.effects import shrunk_effects
+from linktally.models.score_network import TrainingSettings
+from linktally.operators import training_logs
+from linktally.plans import training
+from linktally.plans.dataset import prepare_dataset
+from linktally.plans.end_to_end import ScoreProject
+from linktally.plans.sweep import run_sweep
+from linktally.plans.training import TrainingData, TrainingResult, train_network
+from linktally.queries import inputs
+from linktally.session import side_by_side
+from linktally.sources.tables import read_table, table_path
+from linktally.workspace import new_folder
+
+
+def _training_data(spark: SparkSession, data_dir: str, half_life_days: float | None = None) -> TrainingData:
+    folder = new_folder(spark, "dataset")
+    prepare_dataset(spark, table_path(data_dir, "posts"), inputs.suffix_rules(spark, data_dir), folder)
+    return TrainingData.load(spark, folder, data_dir, half_life_days=half_life_days)
+
+
+def train_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the score network, and predict the training and held-out posts with the saved model."""
+    data = _training_data(spark, data_dir)
+    predictions = data.predictions(train_network(data, new_folder(spark, "model")).model)
+    return predictions.drop("weight").withColumn("predicted_score", score_from_target("predicted_log_score"))
+
+
+def train_recency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the score network with a post's weight halving for every year of its age, since tastes change."""
+    data = _training_data(spark, data_dir, half_life_days=365)
+    return data.predictions(train_network(data, new_folder(spark, "model")).model)
+
+
+def resume_score_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of an uninterrupted run beside those of one that stopped after two epochs and was resumed."""
+    data = _training_data(spark, data_dir)
+
+    def with_a_stop() -> TrainingResult:
+        folder = new_folder(spark, "model")
+        train_network(data, folder, settings=TrainingSettings(epochs=2))
+        return train_network(data, folder, resume=True)
+
+    whole, resumed = side_by_side(spark, lambda: train_network(data, new_folder(spark, "model")), with_a_stop)
+    first = data.predictions(whole.model).withColumnRenamed("predicted_log_score", "uninterrupted_log_score")
+    second = data.predictions(resumed.model).selectExpr("id", "predicted_log_score AS resumed_log_score")
+    return first.drop("weight").join(second, "id").withColumn("resumed_at_epoch", F.lit(resumed.first_epoch))
+
+
+def sweep_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty random settings of the score network, ranked by held-out loss."""
+    return run_sweep(_training_data(spark, data_dir), new_folder(spark, "sweep")).drop("error")
+
+
+def train_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear yardstick's predictions for the training and held-out posts."""
+    data = _training_data(spark, data_dir)
+    return data.predictions(training.train_linear_baseline(data)).drop("weight")
+
+
+def train_and_predict_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw corpus and archive to word vectors, dataset and model, and its scores for posts and drafts."""
+    project = ScoreProject(spark, new_folder(spark, "project"), inputs.suffix_rules(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: project.learn_vectors(inputs.corpus_docs(spark, data_dir)),
+        lambda: project.prepare_posts(table_path(data_dir, "posts")),
+    )
+    posts = project.train().selectExpr("'post' AS source", "id", "split", "actual_log_score", "predicted_log_score")
+    drafts = project.predict(table_path(data_dir, "prediction_requests")).selectExpr(
+        "'request' AS source", "request_id AS id", "log_score AS predicted_log_score"
+    )
+    return posts.unionByName(drafts, allowMissingColumns=True)
+
+
+def shrunk_author_domain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean post's log score as a bias plus an author and a domain effect, with rare ones shrunk to zero."""
+    return shrunk_effects(inputs.clean_posts(spark, data_dir))
+
+
+def epoch_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learning curves of the logged runs."""
+    return training_logs.epoch_losses(read_table(spark, data_dir, "training_log"))
+
+
+EPOCH_LOSSES_SQL = """
+SELECT run_id, epoch, phase, count(*) AS batches, count(*) FILTER (NOT good) AS bad_batches,
+       sum(loss * examples) FILTER (good) / sum(examples) FILTER (good) AS mean_loss
+FROM (SELECT *, (isfinite(loss) AND examples > 0) IS TRUE AS good FROM training_log
+      QUALIFY row_number() OVER (PARTITION BY run_id, epoch, phase, batch ORDER BY logged_at DESC, log_id DESC) = 1)
+GROUP BY ALL"""
+
+
+def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final and best losses of the logged runs, ranked."""
+    return training_logs.run_summary(epoch_losses(spark, data_dir))
+
+
+TRAINING_RUN_SUMMARY_SQL = f"""
+WITH losses AS ({EPOCH_LOSSES_SQL}),
+finished AS (
+    SELECT run_id, max(epoch) AS epochs, last(a.mean_loss ORDER BY epoch) AS final_train_loss,
+           last(b.mean_loss ORDER BY epoch) AS final_test_loss, min(b.mean_loss) AS best_test_loss
+    FROM losses a JOIN losses b USING (run_id, epoch) WHERE a.phase = 'train' AND b.phase = 'test' GROUP BY run_id)
+SELECT run_id, coalesce(epochs, 0) AS epochs_completed, final_train_loss, final_test_loss, best_test_loss,
+       CASE WHEN final_test_loss IS NOT NULL
+            THEN row_number() OVER (ORDER BY round(final_test_loss, 9) NULLS LAST, run_id) END AS rank
+FROM (SELECT DISTINCT run_id FROM losses) LEFT JOIN finished USING (run_id)"""

@@ -1,0 +1,96 @@
+"""Learning, storing and using word vectors."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally.functions.calendar import utc_date
+from linktally.models import clusters, similarity
+from linktally.operators import titles
+from linktally.plans import embeddings
+from linktally.queries.inputs import TITLE_WORDS_SQL, corpus_docs, with_title_vector_sql
+from linktally.sources.model_files import load_word_vectors, save_word_vectors
+from linktally.sources.tables import read_table
+from linktally.workspace import new_folder
+
+
+def _titled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "posts", spread=True).where(F.col("title").isNotNull())
+
+
+def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors of width 300, learned from the corpus and saved for the score model."""
+    return embeddings.learn_word_vectors(corpus_docs(spark, data_dir), new_folder(spark, "vectors"))
+
+
+def train_cbow_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The softmax network that predicts a word from its four neighbours, trained on the corpus job's examples."""
+    return embeddings.learn_cbow_network(corpus_docs(spark, data_dir), new_folder(spark, "corpus")).parameters
+
+
+def store_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The given word vectors checked, saved and read back, with the padding row that the score model needs."""
+    saved = save_word_vectors(read_table(spark, data_dir, "word_vectors"), new_folder(spark, "vectors"))
+    return saved.with_padding().select("token_index", "word", "vector")
+
+
+PADDED_WORD_VECTORS_SQL = """
+SELECT token_index, word, vector FROM word_vectors
+UNION ALL SELECT count(*), NULL, list_transform(range(300), lambda i: 0::FLOAT) FROM word_vectors"""
+
+
+def nearest_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three words most like each probe word."""
+    return similarity.nearest_words(load_word_vectors(spark, data_dir))
+
+
+NEAREST_WORDS_SQL = """
+WITH directed AS (SELECT word, vector::DOUBLE[] AS v FROM word_vectors WHERE list_inner_product(v, v) > 0)
+SELECT probe, row_number() OVER (PARTITION BY probe ORDER BY round(similarity, 12) DESC, word)::INT AS rank, word,
+       similarity
+FROM (SELECT p.word AS probe, w.word, list_cosine_similarity(p.v, w.v) AS similarity
+      FROM directed p JOIN directed w ON p.word <> w.word WHERE p.word IN ('computer', 'programming', 'data', 'ai'))
+QUALIFY rank <= 3"""
+
+
+def approx_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three close words for every word, found without comparing all pairs."""
+    return similarity.approximate_neighbours(load_word_vectors(spark, data_dir))
+
+
+def title_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how much of the titles the word vectors cover."""
+    posts = _titled_posts(spark, data_dir).withColumn("year", F.year(utc_date(F.timestamp_seconds("time"))))
+    return titles.vocabulary_coverage(posts, read_table(spark, data_dir, "word_vectors"), "year")
+
+
+TITLE_VOCABULARY_COVERAGE_SQL = f"""
+WITH titled AS (SELECT id, year(make_timestamp(time * 1000000::BIGINT))::INT AS year, {TITLE_WORDS_SQL} AS words
+                FROM posts WHERE title IS NOT NULL),
+hits AS (SELECT id, count(*) AS known FROM (SELECT id, unnest(words) AS word FROM titled)
+         SEMI JOIN word_vectors USING (word) GROUP BY id)
+SELECT year, count(*) AS title_count, sum(len(words))::BIGINT AS word_count,
+       coalesce(sum(known), 0)::BIGINT AS known_word_count, known_word_count / nullif(word_count, 0) AS known_share,
+       count(*) - count(known) AS titles_without_known_words, count(*) FILTER (known > 20) AS truncated_titles
+FROM titled LEFT JOIN hits USING (id) GROUP BY year"""
+
+
+def pool_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title as the mean of its word vectors over 20 slots."""
+    posts = _titled_posts(spark, data_dir).select("id", "title")
+    return titles.pool_title_vectors(posts, load_word_vectors(spark, data_dir))
+
+
+POOL_TITLE_VECTORS_SQL = f"""
+SELECT id, known_words, title_vector FROM {with_title_vector_sql("posts")} WHERE title IS NOT NULL"""
+
+
+def similarity_to_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each draft's title comes to the titles of the 100 best-scoring posts."""
+    drafts = read_table(spark, data_dir, "prediction_requests").select("request_id", "title").distinct()
+    posts = read_table(spark, data_dir, "posts")
+    return similarity.similarity_to_top_titles(drafts, posts, load_word_vectors(spark, data_dir))
+
+
+def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts in 20 topics by the meaning of their titles."""
+    return clusters.title_topics(_titled_posts(spark, data_dir), load_word_vectors(spark, data_dir))

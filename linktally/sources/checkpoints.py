@@ -1,0 +1,60 @@
+"""Checkpoints of a training run: one per epoch, each a parameter table and a JSON record that is published last."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.models.score_training import EpochLosses
+from linktally.models.trainer import PARAMETERS
+from linktally.sources import files
+
+
+class Checkpoint(NamedTuple):
+    """Weights and optimiser state after the last epoch of ``history``, and the number of workers that trained them."""
+
+    parameters: DataFrame
+    history: list[EpochLosses]
+    workers: int
+
+
+@dataclass(frozen=True)
+class Checkpoints:
+    """The checkpoints in ``folder`` of a model whose architecture and dictionary sizes are described by ``shape``."""
+
+    spark: SparkSession
+    folder: str
+    shape: Mapping[str, Any]
+
+    def save(self, parameters: DataFrame, history: Sequence[EpochLosses], workers: int) -> None:
+        """Add a checkpoint. It becomes the latest only once it is whole."""
+        epoch = history[-1].epoch
+        table = f"epoch-{epoch}-{uuid.uuid4().hex}"
+        # Packed floats do not compress.
+        parameters.write.parquet(files.join(self.folder, table), compression="none")
+        previous = files.read_last_json(self.spark, self.folder)
+        number = previous["number"] + 1 if previous else 1
+        record = {
+            "number": number,
+            "epoch": epoch,
+            "shape": self.shape,
+            "workers": workers,
+            "parameters": table,
+            "history": [losses._asdict() for losses in history],
+        }
+        files.publish_json(self.spark, files.join(self.folder, f"{number:06d}.json"), record)
+
+    def latest(self) -> Checkpoint | None:
+        """The latest checkpoint, if there is one. That of a model with another shape is refused."""
+        record = files.read_last_json(self.spark, self.folder)
+        if record is None:
+            return None
+        if record["shape"] != json.loads(json.dumps(self.shape)):
+            raise ValueError(f"The checkpoint has another architecture: {record['shape']}, not {self.shape}")
+        parameters = self.spark.read.schema(PARAMETERS).parquet(files.join(self.folder, record["parameters"]))
+        return Checkpoint(parameters, [EpochLosses(**losses) for losses in record["history"]], record["workers"])

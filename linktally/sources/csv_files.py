@@ -1,0 +1,49 @@
+"""UTF-8 CSV with a header, quoted as in RFC 4180.
+
+An export is a folder of part files, each with the header; taken in name order they keep the order of the rows.
+Strings survive unchanged: padding, quotes, backslashes, line breaks, and words such as ``null`` or ``NA``. An empty
+field is null and ``""`` is the empty string.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from linktally.sources import files
+from linktally.sources.tables import require_columns
+
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Spark reads "" as null unless nullValue is something else, so it is set to a run of Unicode noncharacters.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0\ufdd1\ufdd2"}
+
+
+def csv_path(folder: str, name: str) -> str:
+    """Where the export ``name`` lies in ``folder``."""
+    return files.join(folder, f"{name}.csv")
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read an export. A header or a value that does not fit ``schema`` is an error, not a null."""
+    files.require(spark, path, "CSV file")
+    return spark.read.options(**READ_OPTIONS, mode="FAILFAST", enforceSchema=False).schema(schema).csv(path)
+
+
+def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as the export ``name`` in ``folder``, in place of an earlier one, and return it as read back."""
+    path = csv_path(folder, name)
+    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
+def read_url_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The ``url`` column of a CSV file or folder, wherever it stands in the header.
+
+    A missing file or a header without ``url`` is refused at once. Quoted line breaks tie a file to a single task;
+    where there are none, ``multiline=False`` lets Spark split large files.
+    """
+    files.require(spark, path, "CSV file")
+    options = {**READ_OPTIONS, "multiLine": multiline}
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    require_columns(header, ["url"], f"The CSV at {path}")
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.options(**options).schema(schema).csv(path).select("url")

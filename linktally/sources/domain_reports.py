@@ -1,0 +1,68 @@
+"""The three files of a domain analysis: frequencies, summary and text report."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally.functions.literals import small_frame
+from linktally.operators.domains import DomainTally
+from linktally.sources import text_files
+from linktally.sources.csv_files import export_csv
+
+REPORT_NAME = "domain_report"
+_NAME_WIDTH = 40
+_HEADING = """\
+Linked domains, most frequent first
+Input:          {input_name}
+Method:         {method_used}
+Total links:    {total_urls_processed:,}
+Valid links:    {valid_domains_extracted:,}
+Invalid links:  {invalid_urls:,}
+Unique domains: {unique_domains_found:,}
+"""
+# A dirty link can leave a line break in its domain. No domain holds a '?', so that serves to escape it.
+_ESCAPES = {"\n": "?n", "\r": "?r"}
+
+
+def _percentage(tally: DomainTally, decimals: int) -> Column:
+    """The percentage as a decimal, worked out in integers so that exact halves always go up."""
+    valid = max(tally.summary.valid_domains_extracted, 1)
+    units = f"(CAST(frequency AS decimal(19, 0)) * {2 * 100 * 10**decimals} + {valid}) div {2 * valid}"
+    return F.expr(f"CAST(CAST({units} AS decimal(9, 0)) / {10**decimals} AS decimal(9, {decimals}))")
+
+
+def write_frequencies(tally: DomainTally, folder: str) -> None:
+    """``domain,frequency,percentage``, most frequent first, with four decimals."""
+    export_csv(tally.most_frequent_first().withColumn("percentage", _percentage(tally, 4)), folder, "domain_frequencies")
+
+
+def write_summary(tally: DomainTally, input_name: str, folder: str) -> DataFrame:
+    """``metric,value``, starting with the input's name. Returns the rows as read back."""
+    metrics = {"input_file": input_name, **tally.summary._asdict()}
+    rows = [(metric, str(value)) for metric, value in metrics.items()]
+    summary = small_frame(tally.frequencies.sparkSession, rows, "metric string, value string")
+    return export_csv(summary.coalesce(1), folder, "domain_summary")
+
+
+def write_report(tally: DomainTally, input_name: str, folder: str) -> None:
+    """The totals, then one fixed-width line per domain. Values that exceed their column are not cut."""
+    name = F.rpad("domain", F.greatest(F.char_length("domain"), F.lit(_NAME_WIDTH)), " ")
+    for line_break, escape in _ESCAPES.items():
+        name = F.replace(name, F.lit(line_break), F.lit(escape))
+        input_name = input_name.replace(line_break, escape)
+    line = F.format_string("%s %,8d (%6s%%)", name, "frequency", _percentage(tally, 2).cast("string"))
+    text = _HEADING.format(input_name=input_name, **tally.summary._asdict())
+    heading = small_frame(tally.frequencies.sparkSession, [(text,)], "heading string")
+    in_order = tally.frequencies.unionByName(heading, allowMissingColumns=True).orderBy(
+        F.desc_nulls_first("frequency"), "domain"
+    )
+    text_files.write_pieces(in_order.select(F.coalesce("heading", line)), folder, REPORT_NAME, "\n")
+
+
+def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_number, line)`` for the report's domain lines, numbered from 1 in file order."""
+    lines = text_files.read_pieces(spark, text_files.text_path(folder, REPORT_NAME), "\n").rows
+    line = F.col("value")
+    for line_break, escape in _ESCAPES.items():
+        line = F.replace(line, F.lit(escape), F.lit(line_break))
+    number = F.col("place") + 1 - len(_HEADING.splitlines())
+    return lines.select(number.alias("line_number"), line.alias("line")).where(F.col("line_number") > 0)

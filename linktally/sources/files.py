@@ -1,0 +1,89 @@
+"""Folder listings and small metadata files, on any file system that Spark can reach."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Raise ``FileNotFoundError``, naming ``what`` was expected, unless the path exists."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No {what} at {path}")
+
+
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if absent."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is absent."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} was created by another writer")
+
+
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    """:func:`publish` a JSON document."""
+    publish(spark, path, json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a small JSON document."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def read_last_json(spark: SparkSession, folder: str) -> Any | None:
+    """The JSON document whose name sorts last in ``folder``; None if there is none."""
+    names = [name for name in list_names(spark, folder) if name.endswith(".json")]
+    return read_json(spark, join(folder, names[-1])) if names else None

@@ -1,0 +1,153 @@
+"""Tables in SQL databases. Executors move the rows in parallel; only DDL and one ``MERGE`` run on a single connection.
+
+Table names go into SQL as they are given, as in Spark's own JDBC source, so they must come from trusted settings.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linktally.functions.literals import small_frame
+from linktally.sources.keyed_table import stamped, stored_schema
+from linktally.sources.ledger import LEDGER_SUFFIX, ProgressLedger
+
+_TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+
+
+@dataclass(frozen=True)
+class Database:
+    """Connection settings: a JDBC URL, Spark's JDBC options such as ``user``, and how many connections to open."""
+
+    url: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def spark_options(self, table: str) -> dict[str, str]:
+        """The options with which Spark reads or writes ``table``."""
+        return {**_TRANSFER_OPTIONS, **self.options, "url": self.url, "dbtable": table}
+
+    @contextmanager
+    def connect(self, spark: SparkSession) -> Iterator[Any]:
+        """A ``java.sql.Connection`` whose statements are committed together, or not at all."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+def _lower_case_values(result_set: Any, *columns: str) -> set[tuple[str, ...]]:
+    values = set()
+    while result_set.next():
+        values.add(tuple((result_set.getString(column) or "").lower() for column in columns))
+    return values
+
+
+def _quoted(column: str) -> str:
+    return '"' + column.replace('"', '""') + '"'
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """The table ``name``, optionally written ``schema.table``, with the integer primary key ``key`` or without one."""
+
+    spark: SparkSession
+    database: Database
+    name: str
+    key: str | None = "id"
+
+    def ledger(self) -> ProgressLedger:
+        """The progress ledger that lies beside the table."""
+        return ProgressLedger(replace(self, name=self.name + LEDGER_SUFFIX, key=None))
+
+    def read(self) -> DataFrame:
+        """The rows, fetched in parallel ranges of the key. Filters and the choice of columns reach the database."""
+        reader = self.spark.read.format("jdbc").options(**self.database.spark_options(self.name))
+        if self.key is None:
+            return reader.load()
+        with self.database.connect(self.spark) as connection:
+            key = _quoted(self.key)
+            bounds = connection.createStatement().executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
+            bounds.next()
+            lowest, highest = bounds.getLong(1), bounds.getLong(2)
+        return reader.load(
+            partitionColumn=self.key, lowerBound=lowest, upperBound=highest, numPartitions=self.database.connections
+        )
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the database schema and the table unless they exist. A keyed table also gets ``processed_at``."""
+        schema_name, _, table_name = self.name.lower().rpartition(".")
+        with self.database.connect(self.spark) as connection:
+            catalog = connection.getMetaData()
+            if schema_name and (schema_name,) not in _lower_case_values(catalog.getSchemas(), "TABLE_SCHEM"):
+                connection.createStatement().execute(f"CREATE SCHEMA {schema_name}")
+            as_stored = table_name.upper() if catalog.storesUpperCaseIdentifiers() else table_name
+            tables = _lower_case_values(catalog.getTables(None, None, as_stored, None), "TABLE_SCHEM", "TABLE_NAME")
+            if (schema_name or (connection.getSchema() or "").lower(), table_name) in tables:
+                return
+        self.append(small_frame(self.spark, [], stored_schema(schema) if self.key else schema))
+        if self.key:
+            key = _quoted(self.key)
+            self._execute(
+                f"ALTER TABLE {self.name} ALTER COLUMN {key} SET NOT NULL",
+                f"ALTER TABLE {self.name} ADD PRIMARY KEY ({key})",
+            )
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert rows, creating the table if need be."""
+        options = self.database.spark_options(self.name)
+        rows.write.format("jdbc").options(**options, numPartitions=self.database.connections).mode("append").save()
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Insert new keys and replace the whole row of existing ones, atomically. Keys must be unique in ``updates``.
+
+        A retried task may stage its rows twice, so the staged rows are checked, and thinned if need be, before merging.
+        """
+        rows = stamped(updates)
+        with self._staged(rows) as staging:
+            copies = staging.read().agg(F.count("*") - F.count_distinct(self.key)).first()[0]
+            if not copies:
+                self._merge_from(staging, rows.columns)
+                return
+            with self._staged(staging.read().dropDuplicates([self.key])) as thinned:
+                self._merge_from(thinned, rows.columns)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[JdbcTable]:
+        schema_name, dot, _ = self.name.rpartition(".")
+        staging = replace(self, name=f"{schema_name}{dot}staging_{uuid.uuid4().hex}")
+        staging.append(small_frame(self.spark, [], rows.schema))
+        try:
+            staging.append(rows)
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
+
+    def _merge_from(self, staging: JdbcTable, columns: list[str]) -> None:
+        key, names = _quoted(self.key), [_quoted(column) for column in columns]
+        self._execute(
+            f"MERGE INTO {self.name} stored USING {staging.name} staged ON stored.{key} = staged.{key} "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = staged.{name}' for name in names if name != key)} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({', '.join(f'staged.{name}' for name in names)})"
+        )
+
+    def _execute(self, *statements: str) -> None:
+        with self.database.connect(self.spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)

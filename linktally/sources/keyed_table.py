@@ -1,0 +1,167 @@
+"""Upserts into Parquet, for deployments that have no table format with ``MERGE``.
+
+Rows lie in buckets of neighbouring keys. An upsert writes the buckets that it touches to a new folder, and then
+publishes a small JSON snapshot that names the current folder of every bucket. Readers see the table before or after,
+and a failed upsert changes nothing. Of two simultaneous writers, the second fails.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType, TimestampType
+
+from linktally import workspace
+from linktally.functions.calendar import instant_literal
+from linktally.functions.literals import small_frame
+from linktally.operators.ranking import latest_per_key
+from linktally.session import shuffle_partitions
+from linktally.sources import files
+from linktally.sources.ledger import LEDGER_SUFFIX, ParquetLog, ProgressLedger
+
+_LEAST_TASKS_PER_BUCKET = 8
+
+Snapshot = dict[str, Any]
+
+
+def stamped(rows: DataFrame) -> DataFrame:
+    """Set ``processed_at`` to the present instant."""
+    return rows.withColumn("processed_at", instant_literal(datetime.now(UTC)))
+
+
+def stored_schema(schema: StructType) -> StructType:
+    """The schema of a target for such rows: every column nullable, and ``processed_at`` last."""
+    fields = [field for field in schema.toNullable() if field.name != "processed_at"]
+    return StructType([*fields, StructField("processed_at", TimestampType())])
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A Parquet table with one row per ``key``.
+
+    Integer keys are bucketed in runs of ``keys_per_bucket``, so a load of recent ids rewrites few buckets; other keys
+    by hash. The layout is fixed when the table is created. Size ``buckets`` to cover the whole range of ids.
+    """
+
+    spark: SparkSession
+    path: str
+    key: str = "id"
+    buckets: int = 4096
+    keys_per_bucket: int = 2**21
+
+    @property
+    def name(self) -> str:
+        """The table's name in its ledger."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def ledger(self) -> ProgressLedger:
+        """The progress ledger that lies beside the table."""
+        return ProgressLedger(ParquetLog(self.spark, self.path.rstrip("/") + LEDGER_SUFFIX))
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._snapshot() is not None
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the table, empty, for rows of ``schema``, unless it exists."""
+        if not self.exists():
+            self._publish(self._first_snapshot(schema))
+
+    def read(self) -> DataFrame:
+        """The current rows, with their ``processed_at``."""
+        snapshot = self._required_snapshot()
+        return self._read(snapshot, snapshot["folders"])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of those buckets in which the keys of ``rows`` fall."""
+        snapshot = self._required_snapshot()
+        return self._read(snapshot, rows.agg(F.collect_set(self._bucket(snapshot))).first()[0])
+
+    def last_tag(self) -> str | None:
+        """The ``tag`` of the latest upsert."""
+        return self._required_snapshot()["tag"]
+
+    def upsert(self, updates: DataFrame, version: Sequence[str] = (), tag: str | None = None) -> int:
+        """Insert new keys and replace the whole row of existing ones. Returns the number of keys in ``updates``.
+
+        Without ``version``, updates must have unique keys and always win. With it, the row whose version columns sort
+        highest wins, among the updates and against the stored row. Only rows that win get a new ``processed_at``.
+        ``tag`` is published together with the rows, so a caller can tell whether a change has been applied.
+        """
+        snapshot = self._snapshot() or self._first_snapshot(updates.schema)
+        schema = StructType.fromJson(snapshot["schema"])
+        found, expected = (sorted(field.simpleString() for field in s) for s in (stored_schema(updates.schema), schema))
+        if found != expected:
+            raise ValueError(f"Rows of {found} do not fit the table {self.path} of {expected}")
+
+        winners = latest_per_key(updates, [self.key], version) if version else updates
+        incoming, measures = workspace.materialize_measuring(
+            stamped(winners), rows=F.count("*"), touched=F.collect_set(self._bucket(snapshot))
+        )
+        touched = measures["touched"]
+        folder = f"data/{uuid.uuid4().hex}"
+        if touched:
+            slices = max(_LEAST_TASKS_PER_BUCKET, math.ceil(shuffle_partitions(self.spark) / len(touched)))
+            candidates = (
+                incoming.withColumn("_incoming", F.lit(True))
+                .unionByName(self._read(snapshot, touched), allowMissingColumns=True)
+                .withColumns({"_bucket": self._bucket(snapshot), "_slice": F.pmod(F.xxhash64(self.key), slices)})
+                .repartition("_bucket", "_slice")
+            )
+            merged = latest_per_key(candidates, ["_bucket", "_slice", self.key], [*version, "_incoming"])
+            merged.select(*schema.names, "_bucket").write.partitionBy("_bucket").parquet(files.join(self.path, folder))
+        self._publish({**snapshot, "tag": tag, "folders": snapshot["folders"] | dict.fromkeys(map(str, touched), folder)})
+        return measures["rows"]
+
+    def superseded_folders(self) -> list[str]:
+        """Bucket folders that the current snapshot does not use. Retention may remove them once no job is running."""
+        current = {self._bucket_path(folder, bucket) for bucket, folder in self._required_snapshot()["folders"].items()}
+        data = files.join(self.path, "data")
+        stored = (
+            files.join(data, folder, name)
+            for folder in files.list_names(self.spark, data)
+            for name in files.list_names(self.spark, files.join(data, folder))
+            if name.startswith("_bucket=")
+        )
+        return [path for path in stored if path not in current]
+
+    def _first_snapshot(self, schema: StructType) -> Snapshot:
+        layout = {"key": self.key, "buckets": self.buckets, "keys_per_bucket": self.keys_per_bucket}
+        return {"number": 0, **layout, "tag": None, "folders": {}, "schema": stored_schema(schema).jsonValue()}
+
+    def _snapshot(self) -> Snapshot | None:
+        snapshot = files.read_last_json(self.spark, files.join(self.path, "snapshots"))
+        if snapshot is not None and snapshot["key"] != self.key:
+            raise ValueError(f"The table {self.path} is keyed by {snapshot['key']}, not by {self.key}")
+        return snapshot
+
+    def _required_snapshot(self) -> Snapshot:
+        snapshot = self._snapshot()
+        if snapshot is None:
+            raise FileNotFoundError(f"No keyed table at {self.path}")
+        return snapshot
+
+    def _publish(self, snapshot: Snapshot) -> None:
+        number = snapshot["number"] + 1
+        path = files.join(self.path, "snapshots", f"{number:012d}.json")
+        files.publish_json(self.spark, path, {**snapshot, "number": number})
+
+    def _bucket(self, snapshot: Snapshot) -> Column:
+        is_integer = isinstance(StructType.fromJson(snapshot["schema"])[self.key].dataType, IntegralType)
+        run = F.expr(f"`{self.key}` div {snapshot['keys_per_bucket']}") if is_integer else F.hash(self.key)
+        return F.pmod(run, snapshot["buckets"]).cast("int")
+
+    def _bucket_path(self, folder: str, bucket: int | str) -> str:
+        return files.join(self.path, folder, f"_bucket={bucket}")
+
+    def _read(self, snapshot: Snapshot, buckets: Sequence[int | str]) -> DataFrame:
+        schema, folders = StructType.fromJson(snapshot["schema"]), snapshot["folders"]
+        paths = [self._bucket_path(folders[str(bucket)], bucket) for bucket in buckets if str(bucket) in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)

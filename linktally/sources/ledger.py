@@ -1,0 +1,167 @@
+"""The progress ledger of a target table: an append-only log with one entry per batch that a run has written.
+
+Every entry holds the run's whole state at that moment and is appended only after its rows are stored. Whichever
+entries survive a crash, the latest of them is therefore a safe place to resume from.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linktally import schemas, workspace
+from linktally.functions.calendar import as_utc, from_micros, instant_literal
+from linktally.functions.literals import small_frame
+from linktally.operators.batches import Cursor
+from linktally.operators.progress import COMPLETED, RUNNING, last_runs
+from linktally.operators.ranking import latest_per_key
+from linktally.sources import files
+
+LEDGER_SUFFIX = "_progress"
+
+
+class Log(Protocol):
+    """A table that rows are only ever added to."""
+
+    spark: SparkSession
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the table unless it exists."""
+
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+
+
+@dataclass(frozen=True)
+class ParquetLog:
+    """Ledger entries in a Parquet folder."""
+
+    spark: SparkSession
+    path: str
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the folder; the schema is declared when it is read."""
+        files.make_folder(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """All entries."""
+        return self.spark.read.schema(schemas.LEDGER_ENTRIES).parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add entries."""
+        rows.write.mode("append").parquet(self.path)
+
+
+@dataclass(frozen=True)
+class Run:
+    """The state of a load. A resumed load continues the run that it picks up."""
+
+    id: int
+    source_table: str
+    target_table: str
+    started_at: datetime
+    cursor: Cursor | None = None
+    batch_number: int = 0
+    total_processed: int = 0
+
+
+def latest_states(entries: DataFrame) -> DataFrame:
+    """One row per run: its latest entry."""
+    latest = latest_per_key(entries, ["target_table", "id"], ["updated_at", "batch_number"])
+    return latest.drop("source_rows", "written_rows")
+
+
+def find_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of every ledger in ``folder``, known by the ending of its name. Without ledgers there are none."""
+    paths = [files.join(folder, name) for name in files.list_names(spark, folder) if name.endswith(LEDGER_SUFFIX)]
+    if not paths:
+        return small_frame(spark, [], schemas.LEDGER_ENTRIES)
+    return spark.read.schema(schemas.LEDGER_ENTRIES).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class ProgressLedger:
+    """Records and recalls the progress of loads into one target."""
+
+    log: Log
+
+    def create_if_absent(self) -> None:
+        """Create the ledger unless it exists."""
+        self.log.create_if_absent(StructType.fromDDL(schemas.LEDGER_ENTRIES))
+
+    def batches(self) -> DataFrame:
+        """One entry per run and batch. A batch that was recorded twice counts once."""
+        of_batches = self.log.read().where(F.col("source_rows").isNotNull())
+        return latest_per_key(of_batches, ["id", "batch_number"], ["updated_at"])
+
+    def runs(self) -> DataFrame:
+        """The latest state of each run."""
+        return latest_states(self.log.read())
+
+    def find_run(self, run_id: int) -> Run | None:
+        """The run with this id, if it has been recorded."""
+        return _as_run(self.runs().where(F.col("id") == run_id))
+
+    def unfinished_run(self, source_table: str) -> Run | None:
+        """The run that the next load from this source should continue, if any."""
+        return _as_run(last_runs(self.runs().where(F.col("source_table") == source_table)).where("resumes"))
+
+    def record_batches(self, run: Run, batches: DataFrame, last_batch: int, completes: bool = False) -> Run:
+        """Record one commit's ``batch_cursors``, numbered up to ``last_batch``, and return the advanced run.
+
+        The running total is taken in one task, which is why the batches of a commit must be bounded in number.
+        """
+        is_last = F.col("batch_number") == last_batch
+        this_commit = Window.partitionBy(F.col("batch_number") <= last_batch).orderBy("batch_number")
+        entries = batches.withColumns(
+            {
+                "id": F.lit(run.id).cast("bigint"),
+                "source_table": F.lit(run.source_table),
+                "target_table": F.lit(run.target_table),
+                "total_processed": F.sum("written_rows").over(this_commit) + run.total_processed,
+                "started_at": instant_literal(run.started_at),
+                "updated_at": instant_literal(datetime.now(UTC)),
+                "status": F.when(is_last & completes, COMPLETED).otherwise(RUNNING),
+            }
+        )
+        stored, last = workspace.materialize_measuring(
+            entries.to(StructType.fromDDL(schemas.LEDGER_ENTRIES)),
+            micros=F.max_by(F.unix_micros("last_processed_time"), "batch_number"),
+            id=F.max_by("last_processed_id", "batch_number"),
+            total=F.max("total_processed"),
+        )
+        self.log.append(stored)
+        cursor = Cursor(from_micros(last["micros"]), last["id"]) if last["micros"] is not None else run.cursor
+        return replace(run, cursor=cursor, batch_number=last_batch, total_processed=last["total"])
+
+    def record_status(self, run: Run, status: str) -> None:
+        """Record a change of status that comes without a batch."""
+        time, last_id = (as_utc(run.cursor.time), run.cursor.id) if run.cursor else (None, None)
+        state = (run.id, run.source_table, run.target_table, time, last_id, run.total_processed, run.started_at)
+        entry = (*state, datetime.now(UTC), status, run.batch_number, None, None)
+        self.log.append(small_frame(self.log.spark, [entry], schemas.LEDGER_ENTRIES))
+
+
+def _as_run(states: DataFrame) -> Run | None:
+    in_micros = {name: F.unix_micros(name) for name in ("started_at", "last_processed_time")}
+    state = states.withColumns(in_micros).fillna(0, ["started_at", "batch_number", "total_processed"]).first()
+    if state is None:
+        return None
+    time, last_id = state.last_processed_time, state.last_processed_id
+    return Run(
+        state.id,
+        state.source_table,
+        state.target_table,
+        from_micros(state.started_at),
+        None if time is None or last_id is None else Cursor(from_micros(time), last_id),
+        state.batch_number,
+        state.total_processed,
+    )

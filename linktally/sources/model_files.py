@@ -1,0 +1,44 @@
+"""Saved word vectors and score models.
+
+A saved model is a folder with the tables ``word_vectors``, ``entity_vectors`` and ``model_layers``. Word vectors on
+their own are saved as the first of these.
+"""
+
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally.models.scoring import ScoreModel
+from linktally.operators.titles import WordVectors
+from linktally.sources import files
+from linktally.sources.tables import read_table, save_parquet, table_path
+
+MODEL_TABLES = ("word_vectors", "entity_vectors", "model_layers")
+
+
+def _read_saved(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    files.require(spark, table_path(folder, name), f"saved {name.replace('_', ' ')}")
+    return read_table(spark, folder, name)
+
+
+def save_word_vectors(rows: DataFrame, folder: str) -> WordVectors:
+    """Check ``(word, token_index, vector)`` rows, save them and return them as read back. Bad rows are not saved."""
+    vectors = WordVectors.checked(rows)
+    return replace(vectors, rows=save_parquet(vectors.rows, folder, "word_vectors"))
+
+
+def load_word_vectors(spark: SparkSession, folder: str) -> WordVectors:
+    """The word vectors saved in ``folder``."""
+    return WordVectors.checked(_read_saved(spark, folder, "word_vectors"))
+
+
+def save_score_model(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Save a model's three tables."""
+    for name in MODEL_TABLES:
+        save_parquet(tables[name], folder, name)
+
+
+def load_score_model(spark: SparkSession, folder: str) -> ScoreModel:
+    """The model saved in ``folder``."""
+    return ScoreModel.checked(*(_read_saved(spark, folder, name) for name in MODEL_TABLES))

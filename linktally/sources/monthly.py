@@ -1,0 +1,47 @@
+"""A copy of the item table with one folder per month, so that a report on a period reads only its months."""
+
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally import schemas
+from linktally.functions.calendar import Instant, as_utc, instant_literal, month_label
+from linktally.operators.filters import in_period
+from linktally.sources.tables import read_parquet, table_path
+
+
+@dataclass(frozen=True)
+class MonthlyItems:
+    """The table ``items_by_month`` in ``folder``. Items without a time lie under the null month."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """Where the month folders lie."""
+        return table_path(self.folder, "items_by_month")
+
+    def store(self, items: DataFrame) -> None:
+        """Replace the whole copy by ``items``."""
+        self._write(items, "static")
+
+    def rewrite_month(self, items: DataFrame, month: str | None) -> None:
+        """Replace one month by the items that belong to it, if there are any. Other months stay untouched."""
+        self._write(items.where(month_label("time").eqNullSafe(month)), "dynamic")
+
+    def read(self) -> DataFrame:
+        """All items, with their ``month``."""
+        return read_parquet(self.spark, self.path, f"{schemas.SITE_ITEMS}, month string")
+
+    def read_period(self, start: Instant, end: Instant) -> DataFrame:
+        """The items from ``start`` up to, but not including, ``end``."""
+        first, last = (month_label(instant_literal(t)) for t in (start, as_utc(end) - timedelta(microseconds=1)))
+        return self.read().where(F.col("month").between(first, last) & in_period(start, end))
+
+    def _write(self, items: DataFrame, scope: str) -> None:
+        # Rebalancing gives small months one file each and splits a large month over many tasks.
+        dated = items.withColumn("month", month_label("time")).hint("rebalance", "month")
+        dated.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy("month").parquet(self.path)

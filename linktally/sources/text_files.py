@@ -1,0 +1,63 @@
+"""Plain text whose order matters: reports, and a corpus stored as one long line of words."""
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally import workspace
+from linktally.functions.literals import small_frame
+from linktally.operators.ranking import Numbered
+from linktally.sources import files
+
+
+def text_path(folder: str, name: str) -> str:
+    """Where the text ``name`` lies in ``folder``."""
+    return files.join(folder, f"{name}.txt")
+
+
+def write_pieces(pieces: DataFrame, folder: str, name: str, separator: str) -> str:
+    """Write a sorted, one-column frame as text with ``separator`` after each value, and return the path.
+
+    The text is a folder of part files that, joined in name order, hold the values in order.
+    """
+    path = text_path(folder, name)
+    pieces.write.mode("overwrite").text(path, lineSep=separator)
+    return path
+
+
+def read_pieces(spark: SparkSession, path: str, separator: str) -> Numbered:
+    """The non-empty pieces between separators as ``value``, each with its zero-based ``place`` in reading order.
+
+    Spark cuts the files into byte ranges at separators, so no task sees more than its own range, however long a line
+    is. Pieces are numbered within their range and shifted by the sizes of the ranges before, without a shuffle.
+    """
+    files.require(spark, path, "text file")
+    byte_range = ["file_name", "file_block_start"]
+    pieces = workspace.materialize(
+        spark.read.text(path, lineSep=separator)
+        .select("value", *(f"_metadata.{name}" for name in byte_range))
+        .where(F.col("value") != "")
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    # One row per input split, which is a list that Spark already holds in order to plan the scan.
+    ranges = sorted(pieces.groupBy(*byte_range).agg(F.min("serial"), F.count("*")).collect())
+    starts = [0, *accumulate(size for *_, size in ranges)]
+    shifts = small_frame(
+        spark,
+        [(name, block, start - first_serial) for (name, block, first_serial, _), start in zip(ranges, starts)],
+        "file_name string, file_block_start bigint, shift bigint",
+    )
+    placed = pieces.join(F.broadcast(shifts), byte_range)
+    return Numbered(placed.select((F.col("serial") + F.col("shift")).alias("place"), "value"), starts[-1])
+
+
+def read_corpus(spark: SparkSession, path: str) -> Numbered:
+    """The space-separated words of a text as ``(token_number, word)``."""
+    words, total = read_pieces(spark, path, " ")
+    return Numbered(words.toDF("token_number", "word"), total)
+
+
+def write_corpus(sorted_tokens: DataFrame, folder: str, name: str) -> str:
+    """Write the ``word`` column in its present order, separated by single spaces, for :func:`read_corpus`."""
+    return write_pieces(sorted_tokens.select("word"), folder, name, " ")

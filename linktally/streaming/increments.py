@@ -1,0 +1,60 @@
+"""Streams over arriving files, handled one increment at a time.
+
+The checkpoint remembers which files have been seen, so a file counts once however old its rows are. There are no
+watermarks, because none of these jobs may drop a late row. An increment can be handed over again after a crash, and
+every handler is written so that this changes nothing.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from linktally.sources import csv_files, files
+
+
+class Increment(NamedTuple):
+    """The rows of one micro-batch, its number from 1, and the id that its stream keeps across restarts."""
+
+    rows: DataFrame
+    number: int
+    stream_id: str
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """A folder that files arrive in, and the checkpoint of one job that reads it.
+
+    With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it stops once it has caught up.
+    """
+
+    spark: SparkSession
+    folder: str
+    checkpoint: str
+    interval: str | None = None
+    files_per_increment: int | None = None
+
+    def parquet(self, schema: str) -> DataFrame:
+        """The stream of arriving Parquet rows."""
+        return self._reader(schema).parquet(self.folder)
+
+    def csv(self, schema: str) -> DataFrame:
+        """The stream of arriving CSV rows."""
+        return self._reader(schema).options(**csv_files.READ_OPTIONS).csv(self.folder)
+
+    def start(self, stream: DataFrame, handle: Callable[[Increment], object], mode: str = "append") -> StreamingQuery:
+        """Start handing the increments of ``stream`` to ``handle``."""
+
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            stream_id = files.read_json(self.spark, files.join(self.checkpoint, "metadata"))["id"]
+            handle(Increment(rows, batch_id + 1, stream_id))
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
+        return writer.start(checkpointLocation=self.checkpoint)
+
+    def _reader(self, schema: str):
+        limits = {"maxFilesPerTrigger": self.files_per_increment} if self.files_per_increment else {}
+        return self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **limits)

@@ -1,0 +1,56 @@
+"""Keep the processed story table current from a stream of item fetches."""
+
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from linktally import schemas, workspace
+from linktally.functions.calendar import from_micros
+from linktally.functions.literals import small_frame
+from linktally.operators.batches import Cursor
+from linktally.operators.features import ScoreScale, preprocess_items, survives_cleaning
+from linktally.operators.filters import valid_stories
+from linktally.plans.load import FETCH_ORDER, STORY_COLUMNS
+from linktally.sources.keyed_table import KeyedTable
+from linktally.sources.ledger import Run
+from linktally.streaming.increments import FileFeed, Increment
+
+_BATCH = (
+    "batch_number bigint, source_rows bigint, written_rows bigint, last_processed_time timestamp, "
+    "last_processed_id bigint"
+)
+
+
+def loadable_stories(items: DataFrame) -> DataFrame:
+    """The valid stories that have a time and survive cleaning."""
+    return valid_stories(items).where(F.col("time").isNotNull() & survives_cleaning(items.columns))
+
+
+def start_item_load(feed: FileFeed, target: KeyedTable, scale: ScoreScale) -> StreamingQuery:
+    """Upsert each story's newest loadable fetch with its features. Other fetches are ignored and delete nothing.
+
+    Z-scores use the fixed ``scale``, since per-batch ones would depend on when the files happened to arrive. The
+    ledger gets one entry per increment.
+    """
+    stories = loadable_stories(feed.parquet(schemas.ITEM_REFRESHES)).select(*STORY_COLUMNS, *FETCH_ORDER)
+    ledger = target.ledger()
+    ledger.create_if_absent()
+    target.create_if_absent(preprocess_items(stories, scale).schema)
+
+    def load(increment: Increment) -> None:
+        run_id = uuid.UUID(increment.stream_id).int >> 65
+        run = ledger.find_run(run_id) or Run(run_id, feed.folder, target.name, datetime.now(UTC))
+        if run.batch_number >= increment.number:
+            return
+        rows, seen = workspace.materialize_measuring(
+            increment.rows, rows=F.count("*"), last=F.max(F.struct(F.unix_micros("time").alias("micros"), "id"))
+        )
+        written = target.upsert(preprocess_items(rows, scale), FETCH_ORDER)
+        cursor = Cursor(from_micros(seen["last"].micros), seen["last"].id) if seen["last"] else run.cursor
+        entry = (increment.number, seen["rows"], written, *(cursor or (None, None)))
+        ledger.record_batches(run, small_frame(feed.spark, [entry], _BATCH), increment.number)
+
+    return feed.start(stories, load)

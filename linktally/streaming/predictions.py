@@ -1,0 +1,27 @@
+"""Score draft submissions as they arrive."""
+
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from linktally import schemas
+from linktally.models.scoring import ScoreModel
+from linktally.operators.domains import DomainMethod
+from linktally.sources.keyed_table import KeyedTable
+from linktally.streaming.increments import FileFeed, Increment
+
+PREDICTIONS = "request_id bigint, received_at timestamp, scored_time timestamp, domain string, log_score double, score double"
+
+
+def start_predictions(feed: FileFeed, model: ScoreModel, domains: DomainMethod, target: KeyedTable) -> StreamingQuery:
+    """Store one prediction per request in ``target``, which is keyed by ``request_id``.
+
+    The table itself remembers which requests are done, so one that is delivered again, however much later, is not
+    scored again, and the stream needs no state that grows.
+    """
+    target.create_if_absent(StructType.fromDDL(PREDICTIONS))
+
+    def score(increment: Increment) -> None:
+        new = increment.rows.join(target.read_near(increment.rows), "request_id", "left_anti")
+        target.upsert(model.score_requests(new, domains))
+
+    return feed.start(feed.parquet(schemas.PREDICTION_REQUESTS), score)

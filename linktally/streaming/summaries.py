@@ -1,0 +1,141 @@
+"""Summaries that stay current as files arrive."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from linktally import schemas, workspace
+from linktally.operators.domains import DomainMethod, count_domains
+from linktally.operators.filters import is_valid_story, valid_stories
+from linktally.operators.ranking import latest_per_key
+from linktally.operators.summaries import day_hour_summary
+from linktally.plans.load import FETCH_ORDER
+from linktally.sources import files
+from linktally.sources.keyed_table import KeyedTable
+from linktally.streaming.increments import FileFeed, Increment
+
+# Logarithms are summed as decimals, so withdrawing a story takes off exactly what it once added.
+_LOG_TYPE = "decimal(18, 15)"
+_AUTHOR_TOTALS = "author string, stories bigint, score_sum bigint, log_score_sum decimal(38, 15)"
+
+
+def _store_changed_groups(feed: FileFeed, aggregates: DataFrame, target: KeyedTable) -> StreamingQuery:
+    """Spark's state holds the running aggregates and emits the changed ones whole, so a replay overwrites its like."""
+    target.create_if_absent(aggregates.schema)
+    return feed.start(aggregates, lambda increment: target.upsert(increment.rows), "update")
+
+
+@dataclass(frozen=True)
+class LiveDomainFrequencies:
+    """Link counts per domain, stored in ``folder`` and fed by ``id,url`` CSV files."""
+
+    spark: SparkSession
+    folder: str
+    buckets: int = 1
+
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.folder, "domain_frequencies"), "domain", self.buckets)
+
+    def start(self, feed: FileFeed, method: DomainMethod) -> StreamingQuery:
+        """Start counting."""
+        return _store_changed_groups(feed, count_domains(feed.csv(schemas.URL_EXPORT), method), self._table)
+
+    def read(self) -> DataFrame:
+        """``(domain, frequency)``, with invalid links under the null domain."""
+        return self._table.read().drop("processed_at")
+
+
+@dataclass(frozen=True)
+class LiveDayHourSummary:
+    """Score statistics by weekday and hour on a 24-hour clock, stored in ``folder`` and fed by item files."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.folder, "day_hour_summary"), "cell", buckets=1)
+
+    def start(self, feed: FileFeed) -> StreamingQuery:
+        """Start summarising."""
+        summary = day_hour_summary(valid_stories(feed.parquet(schemas.SITE_ITEMS)), clock=24)
+        keyed = summary.withColumn("cell", F.concat("day_of_week", "hour_of_day"))
+        return _store_changed_groups(feed, keyed, self._table)
+
+    def read(self) -> DataFrame:
+        """The summary so far."""
+        return self._table.read().drop("cell", "processed_at")
+
+
+@dataclass(frozen=True)
+class LiveAuthorSummary:
+    """Score statistics per author that follow each item's newest fetch, stored in ``folder``.
+
+    One table holds what each item contributes at present, and another the totals per author. An increment withdraws
+    the old contributions of its items and adds the new ones, so its work follows the changes, not the history.
+    """
+
+    spark: SparkSession
+    folder: str
+    buckets: int = 1
+
+    @property
+    def _contributions(self) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.folder, "item_contributions"))
+
+    @property
+    def _totals(self) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.folder, "author_totals"), "author", self.buckets)
+
+    def start(self, feed: FileFeed) -> StreamingQuery:
+        """Start following item fetches."""
+        counted_score = F.when(is_valid_story(), F.col("score")).alias("score")
+        fetches = feed.parquet(schemas.ITEM_REFRESHES).select("id", "author", counted_score, *FETCH_ORDER)
+        self._contributions.create_if_absent(fetches.schema)
+        self._totals.create_if_absent(StructType.fromDDL(_AUTHOR_TOTALS))
+        return feed.start(fetches, self._apply)
+
+    def read(self) -> DataFrame:
+        """``(author, total_count, avg_score, avg_log_10_score)`` for each author with a story that counts."""
+        totals = self._totals.read().where(F.col("stories") > 0)
+        return totals.selectExpr(
+            "author",
+            "stories AS total_count",
+            "score_sum / stories AS avg_score",
+            "double(log_score_sum) / stories AS avg_log_10_score",
+        )
+
+    def _apply(self, increment: Increment) -> None:
+        """Update the totals first, under the increment's tag, and then the contributions, which can be repeated."""
+        newest = latest_per_key(increment.rows, ["id"], FETCH_ORDER)
+        stored = self._contributions.read_near(increment.rows)
+        before = stored.select("id", F.struct(*FETCH_ORDER).alias("version"), F.struct("author", "score").alias("old"))
+        is_newer = F.col("version").isNull() | (F.struct(*FETCH_ORDER) > F.col("version"))
+        changes = workspace.materialize(newest.join(before, "id", "left").where(is_newer))
+
+        tag = f"{increment.stream_id}:{increment.number}"
+        if self._totals.last_tag() != tag:
+            self._totals.upsert(self._new_totals(changes), tag=tag)
+        self._contributions.upsert(changes.drop("version", "old"))
+
+    def _new_totals(self, changes: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(_AUTHOR_TOTALS)
+        signed = changes.selectExpr("stack(2, author, score, 1L, old.author, old.score, -1L) AS (author, score, sign)")
+        differences = signed.where(F.col("score").isNotNull()).selectExpr(
+            "author",
+            "sign AS stories",
+            "sign * score AS score_sum",
+            f"CAST(sign * log10(score) AS {_LOG_TYPE}) AS log_score_sum",
+            "true AS changed",
+        )
+        return (
+            differences.unionByName(self._totals.read(), allowMissingColumns=True)
+            .groupBy("author")
+            .agg(*(F.sum(name).alias(name) for name in schema.names[1:]), F.bool_or("changed").alias("changed"))
+            .where("changed")
+            .to(schema)
+        )

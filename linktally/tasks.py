@@ -1,0 +1,82 @@
+"""Running NumPy code inside Spark tasks, on Arrow batches."""
+
+import io
+import threading
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
+from importlib import resources
+from importlib.resources.abc import Traversable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from linktally import workspace
+from linktally.sources import files
+
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, whether or not it is installed there."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_modules(archive, resources.files(__package__), __package__)
+        path = f"{workspace.new_folder(spark, __package__)}.zip"
+        files.publish(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
+def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_modules(archive, entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+
+
+def derive_columns(
+    df: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence[pa.Array]], outputs: str
+) -> DataFrame:
+    """Replace the ``inputs`` columns by what ``compute`` makes of them, batch by batch and without a shuffle.
+
+    ``compute`` takes one Arrow array per input and returns one per field of the DDL string ``outputs``.
+    """
+    ship_package(df.sparkSession)
+    kept = [field for field in df.schema if field.name not in inputs]
+    schema = StructType(kept + StructType.fromDDL(outputs).fields)
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            derived = compute(*(batch[name] for name in inputs))
+            yield pa.record_batch([*(batch[field.name] for field in kept), *derived], names=schema.names)
+
+    return df.mapInArrow(derive, schema)
+
+
+def sum_over_batches(
+    df: DataFrame, inputs: Sequence[str], compute: Callable[..., np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up an array of fixed ``shape`` that ``compute`` makes of each batch of the ``inputs`` columns.
+
+    Each task adds up its own batches, and a shuffle by element adds up the tasks, so only the total is collected.
+    """
+    ship_package(df.sparkSession)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = sum((compute(*batch.columns) for batch in batches), np.zeros(shape)).ravel()
+        elements = np.flatnonzero(partial)
+        yield pa.record_batch({"element": elements, "amount": partial[elements]})
+
+    partials = df.select(*inputs).mapInArrow(add_up, "element bigint, amount double")
+    elements, amounts = partials.groupBy("element").sum("amount").toArrow().columns
+    total = np.zeros(shape)
+    total.flat[elements.to_numpy()] = amounts.to_numpy()
+    return total

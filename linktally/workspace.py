@@ -1,0 +1,50 @@
+"""Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Whatever is stored here outlives any executor, so a job that builds on it survives losing them.
+"""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from linktally.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave the setting unset."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if configured is None and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linktally-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and cut its lineage. Partitions and their order are kept."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def materialize_measuring(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and evaluate the named aggregates in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_partitioned(df: DataFrame, column: str) -> DataFrame:
+    """Store ``df`` with one folder per value of ``column``, so that a filter on it reads only that folder."""
+    folder = new_folder(df.sparkSession, f"by-{column}")
+    df.write.partitionBy(column).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
