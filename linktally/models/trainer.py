@@ -210,7 +210,8 @@ class Shards:
             return task(key[0].as_py(), local, examples.sort_by("draw"))
 
         def by_shard(df: DataFrame):
-            return df.repartitionById(self.per_wave, "shard").groupBy("shard")
+            # Both sides descend from the dealt examples; renaming keeps their keys from being ambiguous.
+            return df.withColumnRenamed("shard", "task").repartitionById(self.per_wave, "task").groupBy("task")
 
         in_wave = self.examples.where(F.col("wave") == wave)
         return by_shard(in_wave).cogroup(by_shard(copies)).applyInArrow(unpack_and_run, schema)
