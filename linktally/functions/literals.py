@@ -15,6 +15,11 @@ def number_array(values: Iterable[float], element_type: str) -> Column:
     return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{element_type}>")
 
 
+def sql_string(text: str) -> str:
+    """SQL for a constant string. It is spelled in hex, so no character in it needs escaping."""
+    return f"CAST(x'{text.encode().hex()}' AS string)"
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation: the optimiser knows its size, and reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,7 +14,7 @@ REGISTRY_LABELS = ("co", "com", "net", "org", "gov", "edu", "ac")
 
 _SCHEME = r"\A(?:https?://)?+"
 _AUTHORITY = _SCHEME + r"([^/?#]*)"
-_HOST = _SCHEME + r"(?:[^/?#]*@)?([^/?#:]*)"
+_HOST = _SCHEME + r"(?:[^/?#@]*+@)*+([^/?#:]*)"
 _FIRST_SEGMENT = _SCHEME + r"[^/?#]*+/([^/?#]*)"
 _FILE_TYPE = r"\A(?://|[A-Za-z]+://)?+[^/?#]*+/[^?#]*\.([A-Za-z0-9]{1,5})(?:[?#]|\z)"
 
@@ -24,9 +24,9 @@ def host(url: Column | str) -> Column:
     return F.lower(F.rtrim(trim_whitespace(F.regexp_extract(url, _HOST, 1)), F.lit(".")))
 
 
-def last_labels(name: Column, count: Column | int) -> Column:
+def last_labels(name: Column, count: int) -> Column:
     """The last ``count`` dot-separated labels of ``name``, or all of them if it has fewer."""
-    return F.call_function("substring_index", name, F.lit("."), -F.lit(count))
+    return F.substring_index(name, ".", -count)
 
 
 def guessed_domain(url: Column | str) -> Column:

@@ -24,6 +24,7 @@ from linktally.models.trainer import PARAMETERS, Shards, ShardSize
 from linktally.operators.corpus import UNKNOWN
 from linktally.operators.encoding import ENTITY_KINDS, PostEncoder, with_known_time
 from linktally.operators.sampling import TRAIN_TEST, random_split
+from linktally.session import for_each
 
 _POSTS_PER_SHARD = ShardSize(least=3000, most=262_144)
 _LEAST_STEPS_PER_SHARD = 8
@@ -91,10 +92,12 @@ class TrainingSet:
         )
         matrices = ScoreNetwork(Architecture(), settings, encoder.vectors.width).matrices
         size = _POSTS_PER_SHARD._replace(least=max(_POSTS_PER_SHARD.least, _LEAST_STEPS_PER_SHARD * settings.batch_size))
-        train, test = (
-            Shards.deal(encoded.where(F.col("split") == name), ["id"], measures[name], matrices, size, settings.seed, workers)
-            for name in TRAIN_TEST
-        )
+
+        def deal(split: str) -> Shards:
+            examples = encoded.where(F.col("split") == split)
+            return Shards.deal(examples, ["id"], measures[split], matrices, size, settings.seed, workers)
+
+        train, test = for_each(posts.sparkSession, deal, TRAIN_TEST).values()
         # The means are cut to six decimals so that the order of summation cannot reach the starting weights.
         return cls(encoder, train, test, round(measures["mean_target"] or 0, 6), round(measures["mean_year"] or 0, 6))
 
@@ -169,7 +172,7 @@ def model_tables(parameters: DataFrame, network: ScoreNetwork, encoder: PostEnco
         for kind, matrix in zip(ENTITY_KINDS, entities)
     ]
     return {
-        "word_vectors": shifted.join(encoder.vectors.index_table.rows, "token_index"),
+        "word_vectors": shifted.join(encoder.vectors.rows.drop("vector"), "token_index"),
         "entity_vectors": reduce(DataFrame.unionByName, named_entities),
         "model_layers": small_frame(parameters.sparkSession, units, schemas.MODEL_LAYERS),
     }

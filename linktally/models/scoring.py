@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from linktally.operators.domains import DomainMethod
 from linktally.operators.encoding import ENTITY_KINDS
 from linktally.operators.lookups import LookupTable
 from linktally.operators.titles import TITLE_INPUT, WordVectors, prepare_pooling
+from linktally.session import side_by_side
 
 FEATURE_GROUPS = ("title", "domain", "author", "year", "day", "time")
 STANDARD_ABLATIONS = ((), *((group,) for group in FEATURE_GROUPS), ("year", "day", "time"))
@@ -80,8 +82,12 @@ class ModelInputs:
     @classmethod
     def checked(cls, word_vectors: DataFrame, entity_vectors: DataFrame) -> ModelInputs:
         """Validate and measure the vector tables."""
-        entities = {kind: EntityVectors.checked(entity_vectors, kind) for kind in ENTITY_KINDS}
-        return cls(WordVectors.checked(word_vectors), entities)
+        words, *entities = side_by_side(
+            word_vectors.sparkSession,
+            partial(WordVectors.checked, word_vectors),
+            *(partial(EntityVectors.checked, entity_vectors, kind) for kind in ENTITY_KINDS),
+        )
+        return cls(words, dict(zip(ENTITY_KINDS, entities)))
 
     @property
     def group_widths(self) -> dict[str, int]:
@@ -95,10 +101,10 @@ class ModelInputs:
         return sum(self.group_widths.values())
 
     def mask(self, disabled: Collection[str]) -> np.ndarray:
-        """Zero for the inputs of the disabled groups and one for the others."""
+        """For each input, whether it belongs to one of the disabled groups."""
         if unknown := set(disabled) - set(FEATURE_GROUPS):
             raise ValueError(f"Unknown feature groups {sorted(unknown)}; choose from {FEATURE_GROUPS}")
-        return np.repeat([float(group not in disabled) for group in self.group_widths], [*self.group_widths.values()])
+        return np.repeat([group in disabled for group in self.group_widths], [*self.group_widths.values()])
 
     def apply(self, df: DataFrame, key: str, keep: Sequence[str], function, name: str) -> DataFrame:
         """The ``keep`` columns, and as the array ``name`` what ``function`` makes of the matrix of inputs."""
@@ -123,11 +129,14 @@ class ModelInputs:
         return self.apply(labelled, "id", ["id", "log_score"], lambda inputs: inputs, "features")
 
 
-def _checked_layers(model_layers: DataFrame, inputs: int) -> Layers:
+def _fetch_layers(model_layers: DataFrame) -> pa.Table:
     (weight_count,) = model_layers.agg(F.zeroifnull(F.sum(F.array_size("weights")))).first()
     if not 0 < weight_count <= MAX_LAYER_WEIGHTS:
         raise ValueError(f"The model's layers must have between 1 and {MAX_LAYER_WEIGHTS} weights, not {weight_count}")
-    table = model_layers.toArrow().sort_by([("layer", "ascending"), ("unit", "ascending")])
+    return model_layers.toArrow().sort_by([("layer", "ascending"), ("unit", "ascending")])
+
+
+def _checked_layers(table: pa.Table, inputs: int) -> Layers:
     layers = []
     for number in range(1, pc.max(table["layer"]).as_py() + 1):
         units = table.filter(pc.equal(table["layer"], number))
@@ -142,12 +151,17 @@ def _checked_layers(model_layers: DataFrame, inputs: int) -> Layers:
     return layers
 
 
-def _forward(layers: Layers, inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    (weights, bias), *later = layers
-    values = inputs @ (mask[:, None] * weights) + bias
-    for weights, bias in later:
-        values = np.maximum(values, 0, out=values) @ weights + bias
-    return values
+def _forward(layers: Layers, inputs: np.ndarray, masks: Sequence[np.ndarray]) -> np.ndarray:
+    """One column of outputs per mask. The first layer is computed once, less what the masked inputs add to it."""
+    (first_weights, first_bias), *later = layers
+    first_layer = inputs @ first_weights + first_bias
+    outputs = []
+    for masked in masks:
+        values = first_layer - inputs[:, masked] @ first_weights[masked] if masked.any() else first_layer
+        for weights, bias in later:
+            values = np.maximum(values, 0) @ weights + bias
+        outputs.append(values)
+    return np.hstack(outputs)
 
 
 def error_statistics() -> list[Column]:
@@ -170,18 +184,17 @@ class ScoreModel:
     @classmethod
     def checked(cls, word_vectors: DataFrame, entity_vectors: DataFrame, model_layers: DataFrame) -> ScoreModel:
         """Build a model from its three tables. One whose vector widths and layers do not fit together is refused."""
-        inputs = ModelInputs.checked(word_vectors, entity_vectors)
-        return cls(inputs, model_layers.sparkSession.sparkContext.broadcast(_checked_layers(model_layers, inputs.width)))
+        spark = model_layers.sparkSession
+        inputs, layers = side_by_side(
+            spark, partial(ModelInputs.checked, word_vectors, entity_vectors), partial(_fetch_layers, model_layers)
+        )
+        return cls(inputs, spark.sparkContext.broadcast(_checked_layers(layers, inputs.width)))
 
     def _log_scores(
         self, df: DataFrame, key: str, keep: Sequence[str], ablations: Sequence[Collection[str]]
     ) -> DataFrame:
         layers, masks = self.layers, [self.inputs.mask(disabled) for disabled in ablations]
-
-        def predict(inputs: np.ndarray) -> np.ndarray:
-            return np.hstack([_forward(layers.value, inputs, mask) for mask in masks])
-
-        return self.inputs.apply(df, key, keep, predict, "log_scores")
+        return self.inputs.apply(df, key, keep, lambda inputs: _forward(layers.value, inputs, masks), "log_scores")
 
     def predict(
         self, df: DataFrame, keep: Sequence[str], key: str = "id", disabled: Collection[str] = ()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linktally import workspace
 from linktally.functions import urls
+from linktally.functions.literals import sql_string
 from linktally.functions.text import trim_whitespace
 from linktally.operators.lookups import LookupTable
 
@@ -23,6 +26,14 @@ class DomainMethod(Protocol):
         """Add the domain of the ``url`` column as ``output``; it is null where there is none."""
 
 
+def _with_fenced_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    The optimiser copies a projected expression into every filter that mentions it, but not one that is generated.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 class Heuristic:
     """Guess the domain from the host's last labels, for when there is no suffix list."""
 
@@ -30,11 +41,11 @@ class Heuristic:
 
     def resolve(self, df: DataFrame, output: str = "domain") -> DataFrame:
         """Add the guessed domain of ``url``; see :func:`linktally.functions.urls.guessed_domain`."""
-        return df.withColumn(output, urls.guessed_domain("url"))
+        return _with_fenced_column(df, output, urls.guessed_domain("url"))
 
 
-def _label_count(name: Column) -> Column:
-    return F.octet_length(name) - F.octet_length(F.replace(name, F.lit("."))) + 1
+def _label_count(name: str) -> Column:
+    return F.expr(f"octet_length({name}) - octet_length(replace({name}, '.')) + 1")
 
 
 @dataclass(frozen=True)
@@ -43,19 +54,32 @@ class SuffixRules:
 
     A ``plain`` rule makes its suffix public, a ``wildcard`` does so for any one label more, and an ``exception`` says
     that its suffix is a domain in spite of a wildcard. An exception wins; otherwise the longest match does.
+
+    Rules are held either ``inline``, as suffixes by kind and number of labels, or as a ``table``.
     """
 
     name: ClassVar[str] = "suffix_rules"
-    KINDS: ClassVar[tuple[str, ...]] = ("plain", "wildcard", "exception")
+    # For each kind of rule, how many labels the domain has beyond the rule's suffix.
+    EXTRA_LABELS: ClassVar[dict[str, int]] = {"exception": 0, "plain": 1, "wildcard": 2}
 
-    table: LookupTable
+    inline: Mapping[tuple[str, int], Sequence[str]]
+    table: LookupTable | None = None
 
     @classmethod
-    def of(cls, rules: DataFrame, include_private: bool = False) -> SuffixRules:
-        """Prepare a ``(suffix, kind, is_private)`` table. Without private rules, a hosting firm is one domain."""
-        chosen = rules if include_private else rules.where(~F.col("is_private"))
-        by_suffix = chosen.groupBy("suffix").agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in cls.KINDS))
-        return cls(LookupTable.of(by_suffix, "suffix", depth=F.max(_label_count(F.col("suffix")))))
+    def of(cls, rules: DataFrame, include_private: bool = False, max_inline: int = 20_000) -> SuffixRules:
+        """Prepare a ``(suffix, kind, is_private)`` table. Without private rules, a hosting firm is one domain.
+
+        Up to ``max_inline`` rules, twice the whole Public Suffix List, become hash sets in the plan. More are joined.
+        """
+        chosen = (rules if include_private else rules.where("NOT is_private")).select("suffix", "kind")
+        first_rules = chosen.take(max_inline + 1)
+        if len(first_rules) <= max_inline:
+            inline = defaultdict(list)
+            for suffix, kind in sorted(first_rules):
+                inline[kind, suffix.count(".") + 1].append(suffix)
+            return cls(inline)
+        kinds = chosen.groupBy("suffix").agg(F.collect_set("kind").alias("kinds"))
+        return cls({}, LookupTable.of(kinds, "suffix", depth=F.max(_label_count("suffix"))))
 
     def resolve(self, df: DataFrame, output: str = "domain") -> DataFrame:
         """Add the registrable domain of ``url``. Works on streams too.
@@ -63,19 +87,32 @@ class SuffixRules:
         The host's last label, last two labels and so on are each looked up in the rules, which needs neither a
         shuffle nor Python. The domain is null if no rule matches, no label precedes the suffix, or a label is empty.
         """
-        host, labels = F.col("_host"), F.col("_labels")
-        matched = df.withColumn("_host", urls.host("url")).withColumn("_labels", _label_count(host))
-        by_exception, by_length = [], []
-        for depth in range(self.table.measures["depth"] or 1, 0, -1):
-            rule = self.table.select(*(F.col(kind).alias(f"_{kind}_{depth}") for kind in self.KINDS))
-            matched = rule.attach(matched, F.when(labels >= depth, urls.last_labels(host, depth)))
-            by_exception.append(f"WHEN _exception_{depth} THEN {depth}")
-            by_length.append(f"WHEN _wildcard_{depth} AND _labels > {depth} THEN {depth + 2}")
-            by_length.append(f"WHEN _plain_{depth} THEN {depth + 1}")
-        needed = F.expr(f"CASE {' '.join(by_exception + by_length)} END")
-        named = matched.withColumn("_name", F.when(labels >= needed, urls.last_labels(host, needed)))
-        domain = F.expr("CASE WHEN NOT contains(concat('.', _name, '.'), '..') THEN _name END")
-        return named.select(*(name for name in df.columns if name != output), domain.alias(output))
+        hosts = _with_fenced_column(df, "_host", urls.host("url")).withColumn("_labels", _label_count("_host"))
+        hosts, matches = self._match(hosts)
+        cases = []
+        for (kind, depth), matched in matches.items():
+            if kind in self.EXTRA_LABELS:
+                condition = f"_labels >= {depth + (kind == 'wildcard')} AND {matched}"
+                cases.append((kind == "exception", depth + self.EXTRA_LABELS[kind], condition))
+        best_first = " ".join(f"WHEN {condition} THEN {labels}" for _, labels, condition in sorted(cases, reverse=True))
+        named = hosts.selectExpr("*", f"CASE WHEN _host IS NULL THEN int(NULL) {best_first} END AS _needed").selectExpr(
+            "*", "if(_labels >= _needed, substring_index(_host, '.', -_needed), NULL) AS _name"
+        )
+        resolved = _with_fenced_column(named, output, F.expr("if(contains('.' || _name || '.', '..'), NULL, _name)"))
+        return resolved.drop(*set(named.columns).difference(df.columns))
+
+    def _match(self, hosts: DataFrame) -> tuple[DataFrame, dict[tuple[str, int], str]]:
+        """For each kind and number of labels, the SQL condition that the end of ``_host`` has such a rule."""
+        matches = {
+            (kind, depth): f"substring_index(_host, '.', -{depth}) IN ({', '.join(map(sql_string, suffixes))})"
+            for (kind, depth), suffixes in self.inline.items()
+        }
+        if self.table is not None:
+            for depth in range(1, self.table.measures["depth"] + 1):
+                kinds = self.table.select(F.col("kinds").alias(f"_kinds_{depth}"))
+                hosts = kinds.attach(hosts, urls.last_labels(F.col("_host"), depth))
+                matches |= {(kind, depth): f"array_contains(_kinds_{depth}, '{kind}')" for kind in self.EXTRA_LABELS}
+        return hosts, matches
 
 
 def link_domains(links: DataFrame, method: DomainMethod, output: str = "domain") -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from linktally.operators.dictionaries import MIN_POSTS, build_id_map, encode_cat
 from linktally.operators.domains import DomainMethod
 from linktally.operators.lookups import LookupTable
 from linktally.operators.titles import TITLE_SLOTS, WordVectors, encode_titles
-from linktally.session import side_by_side
+from linktally.session import for_each
 
 # The kinds of entity that have vectors, in the order in which these enter the network.
 ENTITY_KINDS = ("domain", "author")
@@ -67,8 +66,7 @@ class PostEncoder:
             rows = build_id_map(counts[kind], kind, MIN_POSTS[kind]).rows.drop("count")
             return LookupTable.of(rows, kind, digest=F.bit_xor(F.xxhash64(*rows.columns)))
 
-        maps = side_by_side(vectors.rows.sparkSession, *(partial(id_map, kind) for kind in ENTITY_KINDS))
-        return cls(vectors, dict(zip(ENTITY_KINDS, maps)))
+        return cls(vectors, for_each(vectors.rows.sparkSession, id_map, ENTITY_KINDS))
 
     @property
     def table_sizes(self) -> dict[str, int]:
@@ -78,9 +76,8 @@ class PostEncoder:
     @property
     def shape(self) -> dict[str, int]:
         """Sizes and digests that differ between encoders whose ids do not mean the same."""
-        tables = {"word": self.vectors.index_table, **self.id_maps}
-        digests = {f"{name}_digest": table.measures["digest"] for name, table in tables.items()}
-        return {"title_width": self.vectors.width, **self.table_sizes, **digests}
+        digests = {f"{kind}_digest": ids.measures["digest"] for kind, ids in self.id_maps.items()}
+        return {"title_width": self.vectors.width, **self.table_sizes, "word_digest": self.vectors.digest, **digests}
 
     def encode_context(self, posts: DataFrame) -> DataFrame:
         """Add ``log_score``, ``author_id``, ``domain_id`` and ``time_features``. ``time`` must be a timestamp."""
@@ -92,5 +89,5 @@ class PostEncoder:
         )
 
     def encode(self, posts: DataFrame) -> DataFrame:
-        """Add ``tokenized_title`` and the columns of :meth:`encode_context`."""
+        """Replace ``title`` by ``tokenized_title``, and add the columns of :meth:`encode_context`."""
         return self.encode_context(encode_titles(posts, self.vectors))

@@ -36,13 +36,13 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
+    sizes = [f"{_BYTES_PER_FIELD * len(df.columns)}L"]
     for field in df.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
         elif isinstance(field.dataType, ArrayType):
-            size += F.zeroifnull(F.array_size(field.name)) * 8
-    return size
+            sizes.append(f"8 * zeroifnull(array_size(`{field.name}`))")
+    return F.expr(" + ".join(sizes))
 
 
 @dataclass(frozen=True)

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from linktally import workspace
 from linktally.functions.literals import number_array
+from linktally.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the row's place within its partition in the low 33 bits, the partition above.
 _PLACE_BITS = 33
 _SERIAL = "_serial"
+_MAX_RANGE_BITS = 18
 
 
 class Numbered(NamedTuple):
@@ -53,6 +55,23 @@ def number_rows(df: DataFrame, order: Order, name: str) -> Numbered:
     return Numbered(stored.withColumn(name, start + place).drop(_SERIAL), total)
 
 
+def number_by_draw(df: DataFrame, draw: Column, tie_breaker: str, name: str) -> Numbered:
+    """Like :func:`number_rows`, in the order of a ``draw`` that is spread evenly over the non-negative longs.
+
+    The draw's leading bits cut the rows into even ranges, which saves the pass that a sort spends on sampling them.
+    """
+    bits = min(shuffle_partitions(df.sparkSession).bit_length() + 4, _MAX_RANGE_BITS)
+    ranged = df.withColumn("_draw", draw).withColumn("_range", F.expr(f"int(shiftright(_draw, {63 - bits}))"))
+    in_order = ranged.repartition("_range").sortWithinPartitions("_draw", tie_breaker)
+    stored = workspace.materialize(in_order.withColumn(_SERIAL, F.monotonically_increasing_id()).drop("_draw"))
+    shifts, total = [0] * 2**bits, 0
+    for number, first_serial, size in sorted(stored.groupBy("_range").agg(F.min(_SERIAL), F.count("*")).collect()):
+        shifts[number] = total - first_serial
+        total += size
+    place = F.col(_SERIAL) + number_array(shifts, "bigint")[F.col("_range")]
+    return Numbered(stored.withColumn(name, place).drop(_SERIAL, "_range"), total)
+
+
 def with_running_total(df: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Add the column ``name``: the sum of the non-null integer ``amount`` in ``order``, through the row itself."""
     stored = _store_sorted(df, order)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.functions.draws import DEFAULT_SEED, random_key
-from linktally.operators.ranking import number_rows
+from linktally.operators.ranking import number_by_draw
 
 TRAIN_TEST = {"train": 0.9, "test": 0.1}
 TRAIN_VALIDATION_TEST = {"train": 0.8, "validation": 0.1, "test": 0.1}
@@ -19,7 +19,7 @@ def random_split(df: DataFrame, shares: Mapping[str, float], seed: int = DEFAULT
     """Add ``split``: a name from ``shares``, at random. Each split's size is within one row of its share."""
     if any(share < 0 for share in shares.values()) or not math.isclose(sum(shares.values()), 1):
         raise ValueError(f"Shares must not be negative and must sum to 1: {dict(shares)}")
-    rows, total = number_rows(df, [random_key("split", seed, "id"), "id"], "_place")
+    rows, total = number_by_draw(df, F.shiftrightunsigned(random_key("split", seed, "id"), 1), "id", "_place")
     reached = list(accumulate(Fraction(str(share)) for share in shares.values()))
     ends = [round(total * share / reached[-1]) for share in reached]
     split = F.coalesce(*(F.when(F.col("_place") < end, name) for name, end in zip(shares, ends)))
@@ -39,7 +39,9 @@ def shuffle_minibatches(df: DataFrame, batch_size: int, epochs: int, seed: int =
     if batch_size < 1 or epochs < 1:
         raise ValueError("batch_size and epochs must be positive")
     repeated = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    rows, total = number_rows(repeated, ["epoch", random_key("minibatch", seed, "epoch", "id"), "id"], "_place")
+    draws_per_epoch = (2**63 - 1) // epochs
+    draw = (F.col("epoch") - 1) * draws_per_epoch + F.pmod(random_key("minibatch", seed, "epoch", "id"), draws_per_epoch)
+    rows, total = number_by_draw(repeated, draw, "id", "_place")
     place = f"(_place - (epoch - 1) * {total // epochs}L)"
     cut = {"batch": F.expr(f"{place} div {batch_size}"), "slot": F.expr(f"int({place} % {batch_size})")}
     return rows.withColumns(cut).drop("_place")

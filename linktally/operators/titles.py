@@ -1,6 +1,6 @@
 """Titles as token ids and as vectors.
 
-Word vectors that fit the broadcast limit are sent to the executors as one matrix, and titles are pooled where they
+Word vectors that fit the broadcast limit are sent to the executors as one matrix, and titles are handled where they
 lie. Larger ones stay a table and are joined to the titles' words.
 """
 
@@ -29,12 +29,16 @@ TITLE_INPUT = "_title_input"
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A table ``(word, token_index, vector)`` of ``size`` words, numbered from 0, with ``width`` values each."""
+    """A table ``(word, token_index, vector)`` of ``size`` words, numbered from 0, with ``width`` values each.
+
+    ``digest`` identifies which word has which index.
+    """
 
     rows: DataFrame
     size: int
     width: int
     byte_count: int
+    digest: int
 
     @classmethod
     def checked(cls, rows: DataFrame, width_if_empty: int = 300) -> WordVectors:
@@ -53,6 +57,7 @@ class WordVectors:
             "max(index) AS last_index",
             "sum(index) AS index_sum",
             "sum(octet_length(word) + 4L * width) AS byte_count",
+            "bit_xor(xxhash64(word, bigint(index))) AS digest",
         ).first()
         size = found.size
         if found.repeated:
@@ -64,7 +69,7 @@ class WordVectors:
         if size and (found.first_index, found.last_index, found.index_sum) != (0, size - 1, size * (size - 1) // 2):
             raise ValueError("token_index must run from 0 without gaps")
         typed = rows.selectExpr("word", "bigint(token_index) AS token_index", "CAST(vector AS array<float>) AS vector")
-        return cls(typed, size, found.widest or width_if_empty, found.byte_count or 0)
+        return cls(typed, size, found.widest or width_if_empty, found.byte_count or 0, found.digest or 0)
 
     def with_padding(self) -> DataFrame:
         """The rows and one more for unused title slots: no word, the next token index and a zero vector."""
@@ -76,8 +81,7 @@ class WordVectors:
     @cached_property
     def index_table(self) -> LookupTable:
         """From word to token index."""
-        indices = self.rows.selectExpr("word", "int(token_index) AS token_index")
-        return LookupTable.of(indices, "word", digest=F.bit_xor(F.xxhash64("word", "token_index")))
+        return LookupTable.of(self.rows.selectExpr("word", "int(token_index) AS token_index"), "word")
 
     @cached_property
     def broadcast(self) -> Broadcast | None:
@@ -85,7 +89,7 @@ class WordVectors:
         spark = self.rows.sparkSession
         if not fits_broadcast(spark, self.byte_count):
             return None
-        table = self.rows.select("word", "vector").toArrow()
+        table = self.rows.toArrow().sort_by("token_index")
         return spark.sparkContext.broadcast((table["word"].combine_chunks(), to_matrix(table["vector"], self.width)))
 
 
@@ -96,11 +100,31 @@ def _known_tokens(df: DataFrame, vectors: WordVectors, key: str) -> DataFrame:
     return known.groupBy(key).agg(F.slice(in_order, 1, TITLE_SLOTS).alias("tokenized_title"))
 
 
+def _look_up(words: pa.Array, titles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For a batch of word lists: the indices of each one's first known words, run together, and their numbers."""
+    indices = pc.index_in(titles.flatten(), value_set=words).fill_null(-1).to_numpy()
+    title = np.repeat(np.arange(len(titles)), titles.value_lengths().fill_null(0).to_numpy())[indices >= 0]
+    known = np.bincount(title, minlength=len(titles))
+    slot = np.arange(len(title)) - (np.cumsum(known) - known)[title]
+    return indices[indices >= 0][slot < TITLE_SLOTS], np.minimum(known, TITLE_SLOTS)
+
+
 def encode_titles(df: DataFrame, vectors: WordVectors, key: str = "id") -> DataFrame:
-    """Add ``tokenized_title``: the indices of the first 20 known words, padded with the index after the last word."""
-    padded = F.concat(F.coalesce("tokenized_title", F.array()), F.array_repeat(F.lit(vectors.size), TITLE_SLOTS))
-    joined = df.join(_known_tokens(df, vectors, key), key, "left")
-    return joined.withColumn("tokenized_title", F.slice(padded, 1, TITLE_SLOTS))
+    """Replace ``title`` by ``tokenized_title``: its first 20 known words, padded with the index after the last word."""
+    shared, padding = vectors.broadcast, vectors.size
+    if shared is None:
+        padded = F.concat(F.coalesce("tokenized_title", F.array()), F.array_repeat(F.lit(padding), TITLE_SLOTS))
+        joined = df.drop("title").join(_known_tokens(df, vectors, key), key, "left")
+        return joined.withColumn("tokenized_title", F.slice(padded, 1, TITLE_SLOTS))
+
+    def encode(titles: pa.Array) -> list[pa.Array]:
+        indices, known = _look_up(shared.value[0], titles)
+        slots = np.full((len(titles), TITLE_SLOTS), padding, np.int32)
+        slots[np.arange(TITLE_SLOTS) < known[:, None]] = indices
+        return [to_lists(slots)]
+
+    as_words = df.withColumn("title", title_words("title"))
+    return tasks.derive_columns(as_words, ["title"], encode, "tokenized_title array<int>")
 
 
 class PooledTitles(NamedTuple):
@@ -113,23 +137,21 @@ class PooledTitles(NamedTuple):
 Pool = Callable[[pa.Array], PooledTitles]
 
 
-def _mean_over_slots(matrix: np.ndarray, rows: np.ndarray, rows_per_title: np.ndarray) -> PooledTitles:
-    starts = np.cumsum(rows_per_title) - rows_per_title
-    known = np.minimum(rows_per_title, TITLE_SLOTS).astype(np.int32)
-    means = np.zeros((len(known), matrix.shape[1]))
-    for length in np.unique(known[known > 0]):
-        titles = np.flatnonzero(known == length)
-        slots = rows[starts[titles] + np.arange(length)[:, None]]
-        means[titles] = matrix[slots].sum(axis=0, dtype=np.float64) / TITLE_SLOTS
-    return PooledTitles(known, means)
+def _mean_over_slots(matrix: np.ndarray, rows: np.ndarray, known: np.ndarray) -> PooledTitles:
+    """With the longest titles first, those that fill a given slot are a prefix, and the slot is added in one step."""
+    longest_first = np.argsort(-known, kind="stable")
+    starts = (np.cumsum(known) - known)[longest_first]
+    sums = np.zeros((len(known), matrix.shape[1]))
+    for slot in range(known.max(initial=0)):
+        filled = np.count_nonzero(known > slot)
+        sums[:filled] += matrix[rows[starts[:filled] + slot]]
+    sums /= TITLE_SLOTS
+    return PooledTitles(known.astype(np.int32), sums[np.argsort(longest_first)])
 
 
 def _pool_words(shared: Broadcast, titles: pa.Array) -> PooledTitles:
     words, matrix = shared.value
-    rows = pc.index_in(titles.flatten(), value_set=words).fill_null(-1).to_numpy()
-    title_of_word = np.repeat(np.arange(len(titles)), titles.value_lengths().fill_null(0).to_numpy())
-    known = rows >= 0
-    return _mean_over_slots(matrix, rows[known], np.bincount(title_of_word[known], minlength=len(titles)))
+    return _mean_over_slots(matrix, *_look_up(words, titles))
 
 
 def _pool_joined_vectors(width: int, titles: pa.Array) -> PooledTitles:

@@ -13,6 +13,7 @@ from linktally.operators.dictionaries import value_counts
 from linktally.operators.domains import DomainMethod
 from linktally.operators.encoding import ENTITY_KINDS, clean_posts
 from linktally.operators.sampling import TRAIN_VALIDATION_TEST, random_split
+from linktally.session import for_each
 from linktally.sources import files
 from linktally.sources.csv_files import csv_path, export_csv, read_csv
 from linktally.sources.tables import read_parquet, save_parquet, table_path
@@ -31,7 +32,11 @@ class Dataset(NamedTuple):
 
 def export_entity_counts(posts: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write ``author,count`` and ``domain,count``, most frequent first, and return them as read back."""
-    return {kind: export_csv(value_counts(posts, kind), folder, f"{kind}_counts") for kind in ENTITY_KINDS}
+
+    def export(kind: str) -> DataFrame:
+        return export_csv(value_counts(posts, kind), folder, f"{kind}_counts")
+
+    return for_each(posts.sparkSession, export, ENTITY_KINDS)
 
 
 def prepare_dataset(spark: SparkSession, archive_path: str, domains: DomainMethod, folder: str) -> Dataset:

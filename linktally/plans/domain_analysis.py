@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from linktally.operators.domains import DomainMethod, DomainTally
+from linktally.session import side_by_side
 from linktally.sources import domain_reports, files
 from linktally.sources.csv_files import read_url_csv
 
@@ -20,8 +21,11 @@ def analyse_domains(
     """
     tally = DomainTally.of(read_url_csv(spark, csv_path, multiline), method)
     folder = output_folder or files.parent(spark, csv_path)
-    domain_reports.write_frequencies(tally, folder)
-    domain_reports.write_summary(tally, csv_path, folder)
-    domain_reports.write_report(tally, csv_path, folder)
+    side_by_side(
+        spark,
+        lambda: domain_reports.write_frequencies(tally, folder),
+        lambda: domain_reports.write_summary(tally, csv_path, folder),
+        lambda: domain_reports.write_report(tally, csv_path, folder),
+    )
     log.info("%s: %s", csv_path, tally.summary)
     return tally

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from linktally import workspace
 from linktally.operators import dictionaries, encoding, profiling, sampling
-from linktally.operators.dictionaries import MIN_POSTS
+from linktally.operators.dictionaries import MIN_POSTS, build_id_map
 from linktally.operators.encoding import ENTITY_KINDS, PostEncoder
 from linktally.operators.records import filter_map
 from linktally.plans.dataset import export_entity_counts, prepare_dataset, save_splits
 from linktally.queries import inputs
 from linktally.queries.inputs import CLEAN_POSTS_SQL, TITLE_WORDS_SQL, clean_posts
+from linktally.session import for_each
 from linktally.sources.model_files import load_word_vectors
 from linktally.sources.tables import read_table, table_path
 from linktally.workspace import new_folder
@@ -81,7 +82,7 @@ FROM (SELECT *, list_filter(counts, lambda c: c >= cut_off) AS kept
 def build_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the exported counts: dense ids for the authors and domains that get a vector of their own."""
     counts = _exported_counts(spark, data_dir)
-    return _stacked({kind: dictionaries.build_id_map(df, kind, MIN_POSTS[kind]).rows for kind, df in counts.items()})
+    return _stacked(for_each(spark, lambda kind: build_id_map(counts[kind], kind, MIN_POSTS[kind]).rows, counts))
 
 
 ID_MAPS_SQL = f"""

@@ -1,12 +1,16 @@
 """The Spark session: settings that suit these jobs, and running independent jobs at the same time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
 # No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +35,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def for_each(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """The result of ``action`` for each of a few keys; see :func:`side_by_side`."""
+    keys = list(keys)
+    return dict(zip(keys, side_by_side(spark, *(partial(action, key) for key in keys))))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Run independent actions from threads, so that their jobs share the cluster, and return their results in order.
 

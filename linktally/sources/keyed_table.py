@@ -7,14 +7,13 @@ and a failed upsert changes nothing. Of two simultaneous writers, the second fai
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType, TimestampType
 
@@ -26,7 +25,7 @@ from linktally.session import shuffle_partitions
 from linktally.sources import files
 from linktally.sources.ledger import LEDGER_SUFFIX, ParquetLog, ProgressLedger
 
-_LEAST_TASKS_PER_BUCKET = 8
+_LEAST_TASKS_PER_BUCKET = 32
 
 Snapshot = dict[str, Any]
 
@@ -89,9 +88,9 @@ class KeyedTable:
         return self._required_snapshot()["tag"]
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = (), tag: str | None = None) -> int:
-        """Insert new keys and replace the whole row of existing ones. Returns the number of keys in ``updates``.
+        """Insert new keys and replace the whole row of existing ones. Returns the number of updates that won.
 
-        Without ``version``, updates must have unique keys and always win. With it, the row whose version columns sort
+        Without ``version``, an update always wins over the stored row. With it, the row whose version columns sort
         highest wins, among the updates and against the stored row. Only rows that win get a new ``processed_at``.
         ``tag`` is published together with the rows, so a caller can tell whether a change has been applied.
         """
@@ -101,36 +100,42 @@ class KeyedTable:
         if found != expected:
             raise ValueError(f"Rows of {found} do not fit the table {self.path} of {expected}")
 
-        winners = latest_per_key(updates, [self.key], version) if version else updates
-        incoming, measures = workspace.materialize_measuring(
-            stamped(winners), rows=F.count("*"), touched=F.collect_set(self._bucket(snapshot))
+        incoming = stamped(latest_per_key(updates, [self.key], version) if version else updates)
+        touched = []
+        if snapshot["folders"]:
+            incoming, measures = workspace.materialize_measuring(incoming, touched=F.collect_set(self._bucket(snapshot)))
+            touched = measures["touched"]
+        # One shuffle serves both to find each key's winner and to gather the files of a bucket in a few tasks.
+        slices = max(_LEAST_TASKS_PER_BUCKET, shuffle_partitions(self.spark) // (len(touched) or snapshot["buckets"]))
+        candidates = (
+            incoming.withColumn("_incoming", F.lit(True))
+            .unionByName(self._read(snapshot, touched), allowMissingColumns=True)
+            .withColumns({"_bucket": self._bucket(snapshot), "_slice": F.pmod(F.xxhash64(self.key), slices)})
+            .repartition("_bucket", "_slice")
         )
-        touched = measures["touched"]
-        folder = f"data/{uuid.uuid4().hex}"
-        if touched:
-            slices = max(_LEAST_TASKS_PER_BUCKET, math.ceil(shuffle_partitions(self.spark) / len(touched)))
-            candidates = (
-                incoming.withColumn("_incoming", F.lit(True))
-                .unionByName(self._read(snapshot, touched), allowMissingColumns=True)
-                .withColumns({"_bucket": self._bucket(snapshot), "_slice": F.pmod(F.xxhash64(self.key), slices)})
-                .repartition("_bucket", "_slice")
-            )
-            merged = latest_per_key(candidates, ["_bucket", "_slice", self.key], [*version, "_incoming"])
-            merged.select(*schema.names, "_bucket").write.partitionBy("_bucket").parquet(files.join(self.path, folder))
-        self._publish({**snapshot, "tag": tag, "folders": snapshot["folders"] | dict.fromkeys(map(str, touched), folder)})
-        return measures["rows"]
+        winners = latest_per_key(candidates, [self.key, "_bucket", "_slice"], [*version, "_incoming"])
+        written, folder = Observation(), f"data/{uuid.uuid4().hex}"
+        winners = winners.observe(written, F.count("_incoming").alias("rows")).drop("_incoming", "_slice")
+        winners.write.partitionBy("_bucket").parquet(files.join(self.path, folder))
+
+        renewed = dict.fromkeys(self._buckets_in(folder), folder)
+        self._publish({**snapshot, "tag": tag, "folders": snapshot["folders"] | renewed})
+        return written.get["rows"] if renewed else 0
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that the current snapshot does not use. Retention may remove them once no job is running."""
-        current = {self._bucket_path(folder, bucket) for bucket, folder in self._required_snapshot()["folders"].items()}
-        data = files.join(self.path, "data")
-        stored = (
-            files.join(data, folder, name)
-            for folder in files.list_names(self.spark, data)
-            for name in files.list_names(self.spark, files.join(data, folder))
-            if name.startswith("_bucket=")
-        )
-        return [path for path in stored if path not in current]
+        current = self._required_snapshot()["folders"]
+        folders = [f"data/{name}" for name in files.list_names(self.spark, files.join(self.path, "data"))]
+        return [
+            self._bucket_path(folder, bucket)
+            for folder in folders
+            for bucket in self._buckets_in(folder)
+            if current.get(bucket) != folder
+        ]
+
+    def _buckets_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, files.join(self.path, folder))
+        return [name.removeprefix("_bucket=") for name in names if name.startswith("_bucket=")]
 
     def _first_snapshot(self, schema: StructType) -> Snapshot:
         layout = {"key": self.key, "buckets": self.buckets, "keys_per_bucket": self.keys_per_bucket}

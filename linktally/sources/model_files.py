@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linktally.models.scoring import ScoreModel
 from linktally.operators.titles import WordVectors
+from linktally.session import for_each
 from linktally.sources import files
 from linktally.sources.tables import read_table, save_parquet, table_path
 
@@ -33,10 +34,9 @@ def load_word_vectors(spark: SparkSession, folder: str) -> WordVectors:
     return WordVectors.checked(_read_saved(spark, folder, "word_vectors"))
 
 
-def save_score_model(tables: Mapping[str, DataFrame], folder: str) -> None:
+def save_score_model(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Save a model's three tables."""
-    for name in MODEL_TABLES:
-        save_parquet(tables[name], folder, name)
+    for_each(spark, lambda name: save_parquet(tables[name], folder, name), MODEL_TABLES)
 
 
 def load_score_model(spark: SparkSession, folder: str) -> ScoreModel:
