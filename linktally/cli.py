@@ -1,0 +1,345 @@
+"""The command line: one subcommand per job."""
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linktally import schemas
+from linktally.functions.calendar import as_utc
+from linktally.functions.literals import small_frame
+from linktally.models.cbow import CbowSettings
+from linktally.models.score_network import Architecture, TrainingSettings
+from linktally.models.scoring import FEATURE_GROUPS
+from linktally.models.similarity import PROBE_WORDS, nearest_words
+from linktally.models.word2vec import Word2Vec
+from linktally.operators.batches import Cursor
+from linktally.operators.domains import DomainMethod, Heuristic, SuffixRules
+from linktally.operators.features import ScoreScale
+from linktally.plans import corpus, dataset, domain_analysis, embeddings, load, prediction, reports, sweep, training
+from linktally.session import build_session
+from linktally.sources.jdbc import Database, JdbcTable
+from linktally.sources.keyed_table import KeyedTable
+from linktally.sources.model_files import load_score_model, load_word_vectors
+from linktally.sources.monthly import MonthlyItems
+from linktally.sources.suffix_list import read_suffix_rules
+from linktally.sources.tables import read_parquet, save_parquet
+from linktally.streaming import items, predictions, summaries
+from linktally.streaming.increments import FileFeed
+
+Job = Callable[[SparkSession, Namespace], None]
+Argument = tuple[str, dict[str, Any]]
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Argument]]] = {}
+
+
+def _argument(name: str, description: str, **options: Any) -> Argument:
+    return name, {"help": description + (" (default: %(default)s)" if "default" in options else ""), **options}
+
+
+def _switch(name: str, description: str) -> Argument:
+    return _argument(name, description, action="store_true")
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, arguments
+        return job
+
+    return register
+
+
+_ITEMS = _argument("items", "Parquet item table")
+_OUTPUT = _argument("output", "folder for the results")
+_TARGET = _argument("target", "keyed table to write")
+_MODEL = _argument("model", "folder of a saved model")
+_DATASET = _argument("dataset", "folder that the dataset job wrote")
+_VECTORS = _argument("vectors", "folder with saved word vectors")
+_RULES = _argument("--suffix-rules", "Parquet rule table or Public Suffix List file; without it, domains are guessed")
+_CORPUS = (_argument("corpus", "Parquet table of doc_id and text"), _switch("--text", "the corpus is a plain text file"))
+_REUSE = _switch("--reuse", "keep the word counts and vocabulary that are already in the output folder")
+_FEED = (
+    _argument("arrivals", "folder that files arrive in"),
+    _argument("checkpoint", "folder in which the stream remembers its place"),
+    _argument("--interval", "keep running and look for files this often, such as '1 minute'"),
+)
+
+
+def _domains(spark: SparkSession, args: Namespace) -> DomainMethod:
+    return SuffixRules.of(read_suffix_rules(spark, args.suffix_rules)) if args.suffix_rules else Heuristic()
+
+
+def _items(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.items, schemas.SITE_ITEMS)
+
+
+def _docs(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.text:
+        return corpus.text_as_documents(spark, args.corpus)
+    return read_parquet(spark, args.corpus, schemas.CORPUS_DOCS, spread=True)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> FileFeed:
+    return FileFeed(spark, args.arrivals, args.checkpoint, args.interval)
+
+
+def _database(path: str) -> Database:
+    return Database(**json.loads(Path(path).read_text()))
+
+
+@_command(
+    "reports",
+    _ITEMS,
+    _OUTPUT,
+    _argument("--clock", "hours on the clock of the weekday summary", type=int, choices=(12, 24), default=12),
+    _argument("--authors", "also export the score counts of these authors", nargs="+"),
+)
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """Export data quality, score distributions, and summaries by author and calendar."""
+    reports.export_all_reports(_items(spark, args), args.output, args.clock, args.authors or ())
+
+
+@_command("store-by-month", _ITEMS, _OUTPUT, _argument("--month", "rewrite only this month, such as 2024-03"))
+def _store_by_month(spark: SparkSession, args: Namespace) -> None:
+    """Keep a copy of the item table with one folder per month."""
+    copy = MonthlyItems(spark, args.output)
+    if args.month:
+        copy.rewrite_month(_items(spark, args), args.month)
+    else:
+        copy.store(_items(spark, args))
+
+
+@_command(
+    "domains",
+    _argument("csv", "CSV file or folder with a url column"),
+    _argument("--output", "folder for the results; by default the input's"),
+    _RULES,
+)
+def _analyse_domains(spark: SparkSession, args: Namespace) -> None:
+    """Count the linked domains, and write frequencies, a summary and a text report."""
+    domain_analysis.analyse_domains(spark, args.csv, _domains(spark, args), args.output).top().show(truncate=False)
+
+
+@_command(
+    "load",
+    _argument("items", "Parquet item table, or a table of the source database"),
+    _argument("target", "keyed table to write, or a table of the target database"),
+    _argument("--source-database", "JSON file with the JDBC url and options of the source", type=_database),
+    _argument("--target-database", "the same for the target", type=_database),
+    _argument("--columns", "source columns to carry over", nargs="+", default=load.STORY_COLUMNS),
+    _argument("--where", "SQL condition on the source rows; by default the valid stories"),
+    _argument("--batch-size", "source rows per batch", type=int, default=load.LoadOptions.batch_size),
+    _argument("--resume-time", "start after this time and --resume-id, whatever the ledger says", type=as_utc),
+    _argument("--resume-id", "see --resume-time", type=int),
+    _switch("--no-auto-resume", "do not continue an unfinished run"),
+    _argument("--limit", "stop after this many source rows", type=int),
+)
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load stories with their features into a keyed table, resuming an unfinished run."""
+    if (args.resume_time is None) != (args.resume_id is None):
+        raise ValueError("--resume-time and --resume-id go together")
+    cursor = None if args.resume_time is None else Cursor(args.resume_time, args.resume_id)
+    source = JdbcTable(spark, args.source_database, args.items).read() if args.source_database else _items(spark, args)
+    database = args.target_database
+    target = JdbcTable(spark, database, args.target) if database else KeyedTable(spark, args.target)
+    options = load.LoadOptions(args.columns, args.where, args.batch_size, cursor, not args.no_auto_resume, args.limit)
+    load.run_load(source, args.items, target, options)
+
+
+@_command("merge-refreshes", _ITEMS, _argument("refreshes", "Parquet table of later fetches"), _TARGET)
+def _merge_refreshes(spark: SparkSession, args: Namespace) -> None:
+    """Merge later fetches into a stored copy of the item table."""
+    refreshes = read_parquet(spark, args.refreshes, schemas.ITEM_REFRESHES)
+    load.merge_refreshes(_items(spark, args), refreshes, KeyedTable(spark, args.target))
+
+
+@_command("history", _argument("folder", "folder with keyed tables and their ledgers"))
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Show the five latest load runs of each target."""
+    load.progress_history(spark, args.folder).orderBy("target_table", "recency").show(1000, truncate=False)
+
+
+@_command("corpus", *_CORPUS, _OUTPUT, _REUSE)
+def _corpus(spark: SparkSession, args: Namespace) -> None:
+    """Count words, build the vocabulary, thin the corpus and save its context windows."""
+    examples = corpus.prepare_examples(_docs(spark, args), args.output, args.reuse)
+    save_parquet(examples.windows, args.output, "cbow_examples")
+
+
+@_command(
+    "word-vectors",
+    *_CORPUS,
+    _OUTPUT,
+    _argument("--width", "values per vector", type=int, default=Word2Vec.width),
+    _argument("--window", "places to either side that count as context", type=int, default=Word2Vec.window),
+    _argument("--min-count", "occurrences that a word needs", type=int, default=Word2Vec.min_count),
+    _argument("--epochs", "passes over the corpus", type=int, default=Word2Vec.epochs),
+)
+def _word_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Learn word vectors for the score model."""
+    model = Word2Vec(args.width, args.window, args.min_count, args.epochs)
+    embeddings.learn_word_vectors(_docs(spark, args), args.output, model)
+
+
+@_command(
+    "cbow",
+    *_CORPUS,
+    _OUTPUT,
+    _REUSE,
+    _argument("--epochs", "passes over the examples", type=int, default=CbowSettings.epochs),
+)
+def _cbow(spark: SparkSession, args: Namespace) -> None:
+    """Train the softmax network that predicts a word from its neighbours."""
+    embeddings.learn_cbow_network(_docs(spark, args), args.output, CbowSettings(epochs=args.epochs), args.reuse)
+
+
+@_command("nearest", _VECTORS, _argument("words", "words to look up", nargs="*", default=PROBE_WORDS))
+def _nearest(spark: SparkSession, args: Namespace) -> None:
+    """Show the three words most like each given one."""
+    nearest = nearest_words(load_word_vectors(spark, args.vectors), args.words)
+    nearest.orderBy("probe", "rank").show(3 * len(args.words), truncate=False)
+
+
+@_command(
+    "dataset",
+    _argument("archive", "Parquet post archive"),
+    _OUTPUT,
+    _RULES,
+    _switch("--split", "also save an 80/10/10 split"),
+)
+def _dataset(spark: SparkSession, args: Namespace) -> None:
+    """Save the usable posts with their author and domain counts."""
+    prepared = dataset.prepare_dataset(spark, args.archive, _domains(spark, args), args.output)
+    if args.split:
+        dataset.save_splits(prepared.posts, args.output)
+
+
+@_command(
+    "train",
+    _DATASET,
+    _VECTORS,
+    _OUTPUT,
+    _argument("--hidden", "sizes of the hidden layers", type=int, nargs="+", default=Architecture.hidden_dimensions),
+    _argument("--epochs", "passes over the training posts", type=int, default=TrainingSettings.epochs),
+    _argument("--batch-size", "posts per step", type=int, default=TrainingSettings.batch_size),
+    _argument("--learning-rate", "Adam's rate", type=float, default=TrainingSettings.learning_rate),
+    _argument("--dropout", "share of hidden values dropped", type=float, default=TrainingSettings.dropout),
+    _switch("--batch-norms", "normalise each hidden layer"),
+    _switch("--freeze-embeddings", "leave the word vectors as they are"),
+    _argument("--half-life-days", "halve a post's weight with every such span of its age", type=float),
+    _switch("--resume", "continue from the latest checkpoint in the output folder"),
+)
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train the score network."""
+    settings = TrainingSettings(args.epochs, args.batch_size, args.learning_rate, args.dropout, args.freeze_embeddings)
+    data = training.TrainingData.load(spark, args.dataset, args.vectors, half_life_days=args.half_life_days)
+    training.train_network(data, args.output, Architecture(tuple(args.hidden), args.batch_norms), settings, args.resume)
+
+
+@_command(
+    "sweep",
+    _DATASET,
+    _VECTORS,
+    _argument("output", "folder of the sweep; an earlier one there is extended"),
+    _argument("--trials", "number of trials to reach", type=int, default=20),
+    _switch("--dry-run", "show the search space and train nothing"),
+)
+def _sweep(spark: SparkSession, args: Namespace) -> None:
+    """Search the score network's settings at random."""
+    if args.dry_run:
+        print(json.dumps(sweep.SearchSpace().describe(args.trials), indent=2))
+        return
+    trials = sweep.run_sweep(training.TrainingData.load(spark, args.dataset, args.vectors), args.output, args.trials)
+    trials.show(args.trials, truncate=False)
+
+
+@_command(
+    "evaluate",
+    _MODEL,
+    _DATASET,
+    _argument("--disable", "feature groups to set to zero", nargs="+", choices=FEATURE_GROUPS),
+    _switch("--held-out", "use only the tenth of the posts that training holds out"),
+)
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Show a saved model's loss and the spread of its predictions."""
+    posts = dataset.load_dataset(spark, args.dataset).posts
+    prediction.evaluate_saved_model(args.model, posts, args.disable or (), args.held_out).show(vertical=True)
+
+
+@_command("predict", _MODEL, _argument("requests", "Parquet table of draft submissions"), _OUTPUT, _RULES)
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Score a table of draft submissions."""
+    scored = prediction.predict_requests(spark, args.model, args.requests, _domains(spark, args))
+    save_parquet(scored, args.output, "predictions")
+
+
+@_command(
+    "predict-one",
+    _MODEL,
+    *(_argument(f"--{name}", f"the draft's {name}", required=True) for name in ("title", "author", "url")),
+    _argument("--time", "when it is to be posted, in ISO 8601; by default now", type=as_utc),
+    _RULES,
+)
+def _predict_one(spark: SparkSession, args: Namespace) -> None:
+    """Show the predicted score of a single draft."""
+    request = (0, args.title, args.author, args.url, args.time, datetime.now(UTC))
+    requests = small_frame(spark, [request], schemas.PREDICTION_REQUESTS)
+    scored = load_score_model(spark, args.model).score_requests(requests, _domains(spark, args))
+    scored.select("domain", "log_score", "score").show(truncate=False)
+
+
+@_command("stream-items", *_FEED, _TARGET, _argument("items", "Parquet item table that fixes the scale of z-scores"))
+def _stream_items(spark: SparkSession, args: Namespace) -> None:
+    """Keep the processed story table current from arriving fetches."""
+    scale = ScoreScale.of(items.loadable_stories(_items(spark, args)))
+    items.start_item_load(_feed(spark, args), KeyedTable(spark, args.target), scale).awaitTermination()
+
+
+@_command("stream-predictions", *_FEED, _TARGET, _MODEL, _RULES)
+def _stream_predictions(spark: SparkSession, args: Namespace) -> None:
+    """Score draft submissions as they arrive."""
+    model, target = load_score_model(spark, args.model), KeyedTable(spark, args.target, "request_id")
+    predictions.start_predictions(_feed(spark, args), model, _domains(spark, args), target).awaitTermination()
+
+
+@_command("stream-domains", *_FEED, _OUTPUT, _RULES)
+def _stream_domains(spark: SparkSession, args: Namespace) -> None:
+    """Keep domain frequencies current from arriving link exports."""
+    live = summaries.LiveDomainFrequencies(spark, args.output)
+    live.start(_feed(spark, args), _domains(spark, args)).awaitTermination()
+
+
+@_command("stream-day-hours", *_FEED, _OUTPUT)
+def _stream_day_hours(spark: SparkSession, args: Namespace) -> None:
+    """Keep the weekday and hour summary current from arriving items."""
+    summaries.LiveDayHourSummary(spark, args.output).start(_feed(spark, args)).awaitTermination()
+
+
+@_command("stream-authors", *_FEED, _OUTPUT)
+def _stream_authors(spark: SparkSession, args: Namespace) -> None:
+    """Keep the author summary current from arriving fetches."""
+    summaries.LiveAuthorSummary(spark, args.output).start(_feed(spark, args)).awaitTermination()
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in ``spark`` or in a session of its own."""
+    parser = ArgumentParser(prog="linktally", description="Spark jobs for link-sharing and voting data.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (job, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument, options in arguments:
+            command.add_argument(argument, **options)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.job(spark or build_session(f"linktally {args.command}"), args)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"linktally {args.command}: {error}\n")

@@ -48,13 +48,15 @@ def month_label(time: Column | str) -> Column:
     return F.substring_index(utc_date(time).cast("string"), "-", 2)
 
 
-def cyclic_time_features(time: Column | str) -> Column:
+def cyclic_time_features(time: Column | str, truncate: bool = False) -> Column:
     """The model's five time values: years since 2000, then cosine and sine of the weekday and of the hour.
 
-    Monday is weekday 0. The array is null where the time is.
+    Monday is weekday 0. The array is null where the time is. ``truncate`` drops the fractions, for a model that was
+    trained on integer inputs.
     """
     date = utc_date(time)
     weekday = F.weekday(date) * (2 * math.pi) / 7
     hour = utc_hour(time) * (2 * math.pi) / 24
     years = (F.year(date) - BASE_YEAR).cast("double")
-    return F.when(date.isNotNull(), F.array(years, F.cos(weekday), F.sin(weekday), F.cos(hour), F.sin(hour)))
+    values = F.when(date.isNotNull(), F.array(years, F.cos(weekday), F.sin(weekday), F.cos(hour), F.sin(hour)))
+    return values.cast("array<int>").cast("array<double>") if truncate else values

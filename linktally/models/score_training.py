@@ -82,9 +82,11 @@ class TrainingSet:
         cls, posts: DataFrame, encoder: PostEncoder, settings: TrainingSettings, workers: int | None = None
     ) -> TrainingSet:
         """Prepare the posts of :func:`hold_out`, with shards sized for the batches of ``settings``."""
+        # A saved model keeps the name [UNK] for all unknown entities, so an author of that name trains as one of them.
+        posts = posts.withColumns({kind: F.nullif(kind, F.lit(UNKNOWN)) for kind in ENTITY_KINDS})
         weight = F.when(F.col("split") == "train", F.col("weight"))
         encoded, measures = workspace.materialize_measuring(
-            encoder.encode(posts).drop("title", "author", "domain", "time", "score"),
+            encoder.encode(posts).drop(*ENTITY_KINDS, "time", "score"),
             train=F.count(weight),
             test=F.count_if(weight.isNull()),
             mean_target=F.try_divide(F.sum(weight * F.col("log_score")), F.sum(weight)),

@@ -6,7 +6,7 @@ With dictionaries small enough to broadcast, scoring is a single pass without a
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -78,6 +78,7 @@ class ModelInputs:
 
     words: WordVectors
     entities: Mapping[str, EntityVectors]
+    truncate_time: bool = False
 
     @classmethod
     def checked(cls, word_vectors: DataFrame, entity_vectors: DataFrame) -> ModelInputs:
@@ -111,9 +112,8 @@ class ModelInputs:
         located = df
         for vectors in self.entities.values():
             located = vectors.attach(located)
-        context = F.concat(
-            *(F.col(f"{kind}_vector").cast("array<double>") for kind in ENTITY_KINDS), cyclic_time_features("time")
-        )
+        entity_values = [F.col(f"{kind}_vector").cast("array<double>") for kind in ENTITY_KINDS]
+        context = F.concat(*entity_values, cyclic_time_features("time", self.truncate_time))
         prepared, pool = prepare_pooling(located.withColumn("_context", context), self.words, key)
         context_width = self.width - self.words.width
 
@@ -190,6 +190,10 @@ class ScoreModel:
         )
         return cls(inputs, spark.sparkContext.broadcast(_checked_layers(layers, inputs.width)))
 
+    def with_truncated_time(self) -> ScoreModel:
+        """This model fed with time values that are cut to integers, for weights that were trained on such values."""
+        return replace(self, inputs=replace(self.inputs, truncate_time=True))
+
     def _log_scores(
         self, df: DataFrame, key: str, keep: Sequence[str], ablations: Sequence[Collection[str]]
     ) -> DataFrame:

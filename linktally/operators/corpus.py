@@ -123,11 +123,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("unknown_count", F.array_size("token_ids") - F.array_size(known))
 
 
-def context_windows(encoded: DataFrame, before: int = 2, after: int = 2, place: str = "pos") -> DataFrame:
+def context_windows(
+    encoded: DataFrame, before: int = 2, after: int = 2, place: str = "pos", drop_last: bool = False
+) -> DataFrame:
     """One example per token that has ``before`` and ``after`` neighbours in its own document.
 
     ``target`` is its token index, ``context`` holds those of the neighbours in order, and ``context_pos`` their
     ``pos``. The column ``place`` must number each document's tokens without gaps; after thinning, ``pos`` does not.
+    ``drop_last`` leaves out the last example of each document.
     """
     stretch = Window.partitionBy("doc_id", "stretch").orderBy(place)
     offsets = [*range(-before, 0), *range(1, after + 1)]
@@ -135,9 +138,12 @@ def context_windows(encoded: DataFrame, before: int = 2, after: int = 2, place:
     def neighbours(name: str) -> Column:
         return F.array(*(F.lead(name, offset).over(stretch) for offset in offsets))
 
-    windows = _in_stretches(encoded, place, before, after).withColumns(
-        {"context_pos": neighbours("pos"), "context": neighbours("token_index")}
+    first, last = (F.lead("token_index", offset).over(stretch) for offset in (-before, after + drop_last))
+    windows = _in_stretches(encoded, place, before, after + drop_last).select(
+        "*",
+        neighbours("pos").alias("context_pos"),
+        neighbours("token_index").alias("context"),
+        (first.isNotNull() & last.isNotNull()).alias("is_whole"),
     )
-    is_whole = "element_at(context, 1) IS NOT NULL AND element_at(context, -1) IS NOT NULL"
-    own = windows.where(f"{place} div {STRETCH_LENGTH} = stretch AND {is_whole}")
+    own = windows.where(f"is_whole AND {place} div {STRETCH_LENGTH} = stretch")
     return own.select("doc_id", "pos", F.col("token_index").alias("target"), "context_pos", "context")

@@ -25,10 +25,16 @@ def in_period(start: Instant, end: Instant) -> Column:
     return (F.col("time") >= instant_literal(start)) & (F.col("time") < instant_literal(end))
 
 
-def stories_in_period(items: DataFrame, start: Instant, end: Instant) -> DataFrame:
-    """The live stories of a period that have a title, a link and any score at all, oldest first."""
-    complete = items.where(_is_live_link() & F.col("score").isNotNull() & in_period(start, end))
-    return complete.select("id", "title", "author", "url", "time", "score").orderBy("time", "id")
+def stories_in_period(items: DataFrame, start: Instant, end: Instant, literal_precedence: bool = False) -> DataFrame:
+    """The live stories of a period that have a title, a link and any score at all, oldest first.
+
+    ``literal_precedence`` reproduces extracts whose SQL left ``dead IS NULL OR dead = false`` without parentheses:
+    the complete stories of any time whose ``dead`` is null, and all items of the period whose ``dead`` is false.
+    """
+    complete, dead = _is_live_link() & F.col("score").isNotNull(), F.col("dead")
+    dated = in_period(start, end)
+    chosen = (complete & dead.isNull()) | (~dead & dated) if literal_precedence else complete & dated
+    return items.where(chosen).select("id", "title", "author", "url", "time", "score").orderBy("time", "id")
 
 
 def stories_missing_content(items: DataFrame, n: int = 10) -> DataFrame:

@@ -87,12 +87,12 @@ def _salted_join(facts: DataFrame, entries: DataFrame, how: str) -> DataFrame:
     hot, measures = workspace.materialize_measuring(hot_keys(facts, "_key"), top=F.max("count"))
     most_salts = min(shuffle_partitions(facts.sparkSession), _MAX_SALTS)
     share = F.col("count") / (measures["top"] or 1)
-    plan = F.broadcast(hot.select(F.col("_key").alias("_hot"), F.ceil(share * most_salts).cast("int").alias("_salts")))
-    is_hot = F.col("_key").eqNullSafe(F.col("_hot"))
+    plan = F.broadcast(hot.select(F.col("_key").alias("_hot_key"), F.ceil(share * most_salts).cast("int").alias("_salts")))
+    is_hot = F.col("_key").eqNullSafe(F.col("_hot_key"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(plan, is_hot, "left").withColumn("_salt", salt).drop("_hot", "_salts")
+        return df.join(plan, is_hot, "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     dealt_facts = salted(facts, F.spark_partition_id() % salts)
     copied_entries = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally import schemas
+from linktally.models.score_training import hold_out
 from linktally.operators.domains import DomainMethod
 from linktally.operators.encoding import with_known_time
 from linktally.sources import files
@@ -27,6 +28,12 @@ def predict_requests(spark: SparkSession, model_folder: str, requests_path: str,
     return load_score_model(spark, model_folder).score_requests(requests, domains).drop("received_at")
 
 
-def evaluate_saved_model(model_folder: str, clean_posts: DataFrame, disabled: Collection[str] = ()) -> DataFrame:
-    """One row with the model's loss and the spread of scores, with the ``disabled`` feature groups set to zero."""
-    return load_score_model(clean_posts.sparkSession, model_folder).evaluate(with_known_time(clean_posts), disabled)
+def evaluate_saved_model(
+    model_folder: str, clean_posts: DataFrame, disabled: Collection[str] = (), held_out_only: bool = False
+) -> DataFrame:
+    """One row with the model's loss and the spread of scores, with the ``disabled`` feature groups set to zero.
+
+    For a model that was trained on these posts with the default seed, ``held_out_only`` takes just its test posts.
+    """
+    posts = hold_out(clean_posts).where("split = 'test'") if held_out_only else with_known_time(clean_posts)
+    return load_score_model(clean_posts.sparkSession, model_folder).evaluate(posts, disabled)

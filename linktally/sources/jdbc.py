@@ -37,6 +37,8 @@ class Database:
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[Any]:
         """A ``java.sql.Connection`` whose statements are committed together, or not at all."""
+        if jdbc_class := self.options.get("driver"):
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)

@@ -1,0 +1,26 @@
+"""Public suffix rules, from a rule table or from a file in the format of the Public Suffix List."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linktally import schemas
+from linktally.sources import files, text_files
+from linktally.sources.tables import read_parquet
+
+# The comment after which the list holds the rules of hosting firms.
+_PRIVATE_SECTION = "===BEGIN PRIVATE DOMAINS==="
+
+
+def read_suffix_rules(spark: SparkSession, path: str) -> DataFrame:
+    """``(suffix, kind, is_private)``, from the list's own format if ``path`` ends in ``.dat`` or ``.txt``."""
+    files.require(spark, path, "suffix rules")
+    if not path.endswith((".dat", ".txt")):
+        return read_parquet(spark, path, schemas.SUFFIX_RULES)
+    lines, total = text_files.read_pieces(spark, path, "\n")
+    (private_from,) = lines.where(F.col("value").contains(_PRIVATE_SECTION)).agg(F.min("place")).first()
+    rule = F.lower(F.regexp_extract("value", r"\S+", 0))
+    return lines.where((rule != "") & ~rule.startswith("//")).select(
+        F.regexp_replace(rule, r"^(\*\.|!)", "").alias("suffix"),
+        F.when(rule.startswith("!"), "exception").when(rule.startswith("*."), "wildcard").otherwise("plain").alias("kind"),
+        (F.col("place") > (total if private_from is None else private_from)).alias("is_private"),
+    )

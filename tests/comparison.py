@@ -58,3 +58,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """``df`` holds what the statement gives over the tables in ``data_dir``."""
     with connect(data_dir) as connection:
         assert_same_rows(df.toArrow(), connection.sql(sql).to_arrow_table())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """What the statement gives over the tables in ``data_dir``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()

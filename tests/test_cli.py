@@ -1,0 +1,91 @@
+"""Each job runs from the command line."""
+
+import json
+from pathlib import Path
+
+import pytest
+
+from linktally.cli import main
+from linktally.sources.keyed_table import KeyedTable
+from linktally.sources.tables import table_path
+from tests.helpers import csv_records, part_files
+
+
+@pytest.fixture
+def run(spark, small_dir, folder, capsys):
+    """Runs a command line in which ``@name`` is a sample table and ``~`` the test's folder, and returns its output."""
+
+    def expand(word: str) -> str:
+        if word.startswith("@"):
+            return table_path(small_dir, word[1:]) if word[1:] else small_dir
+        return word.replace("~", folder)
+
+    def run_command(line: str) -> str:
+        main([expand(word) for word in line.split()], spark)
+        return capsys.readouterr().out
+
+    return run_command
+
+
+def test_reports(run, tmp_path):
+    run("reports @site_items ~ --clock 24 --authors nobody")
+    assert len(list(tmp_path.glob("*.csv"))) == 12
+    assert len(csv_records(tmp_path / "score_histograms.csv")) == 201
+
+
+def test_domains(run, tmp_path):
+    (tmp_path / "links.csv").write_text("id,url\n1,https://www.a.example/x\n")
+    assert "a.example" in run("domains ~/links.csv --suffix-rules @suffix_rules --output ~/new/folder")
+    assert part_files(tmp_path / "new/folder/domain_report.txt")
+
+
+@pytest.mark.parametrize("line", ["domains ~/missing.csv", "load @site_items ~/stories --resume-id 3"])
+def test_bad_input_ends_with_a_message(run, capsys, line):
+    with pytest.raises(SystemExit, match="1"):
+        run(line)
+    assert capsys.readouterr().err.startswith("linktally ")
+
+
+def test_load_and_history(spark, run, folder):
+    run("load @site_items ~/stories --columns id author score --resume-time 2020-01-01T00:00 --resume-id 0 --limit 7")
+    assert KeyedTable(spark, f"{folder}/stories").read().where("year >= 2020").count() == 7
+    assert "running" in run("history ~")
+
+
+def test_from_raw_tables_to_predictions(run, folder):
+    run("word-vectors @corpus_docs ~/vectors --width 8 --epochs 1")
+    run("dataset @posts ~/dataset --suffix-rules @suffix_rules --split")
+    run("train ~/dataset ~/vectors ~/model --hidden 4 --epochs 1 --batch-norms --half-life-days 365")
+    assert "test_loss" in run("evaluate ~/model ~/dataset --held-out --disable title year")
+    assert "a.example" in run("predict-one ~/model --title Data --author ann --url a.example")
+    run("predict ~/model @prediction_requests ~ --suffix-rules @suffix_rules")
+    assert part_files(Path(folder, "predictions.parquet"))
+
+
+def test_nearest_words(run):
+    assert run("nearest @ data no-such-word").count("|data ") == 3
+
+
+def test_dry_run_of_a_sweep_trains_nothing(run, tmp_path):
+    assert len(json.loads(run("sweep ~/dataset ~/vectors ~/sweep --trials 3 --dry-run"))["trials"]) == 3
+    assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(
+    ("arriving", "line"),
+    [
+        ("site_items", "store-by-month ~/in ~/out --month 2024-03"),
+        ("site_items", "merge-refreshes ~/in @item_refreshes ~/out"),
+        ("corpus_docs", "corpus ~/in ~/out"),
+        ("corpus_docs", "cbow ~/in ~/out --epochs 1"),
+        ("item_refreshes", "stream-items ~/in ~/place ~/out @site_items"),
+        ("item_refreshes", "stream-authors ~/in ~/place ~/out"),
+        ("site_items", "stream-day-hours ~/in ~/place ~/out"),
+        ("prediction_requests", "stream-predictions ~/in ~/place ~/out @"),
+    ],
+)
+def test_job_writes_its_output(run, small_dir, tmp_path, arriving, line):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/rows.parquet").write_bytes(Path(table_path(small_dir, arriving)).read_bytes())
+    run(line)
+    assert part_files(tmp_path / "out")

@@ -1,0 +1,85 @@
+"""Cleaning, features and batches, on cases worked out by hand."""
+
+import math
+import sys
+
+import pytest
+from pyspark.sql import functions as F
+
+from linktally import schemas
+from linktally.functions.calendar import as_utc, cyclic_time_features
+from linktally.functions.text import WHITESPACE, collapse_whitespace, title_words, trim_whitespace
+from linktally.operators import features
+from linktally.operators.batches import Cursor, assign_batches, earliest_items
+from linktally.operators.features import ScoreScale, preprocess_items
+from tests.helpers import column, story, tuples
+
+
+def test_white_space_is_what_python_takes_it_to_be(frame):
+    assert set(WHITESPACE) == {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
+    texts = [f"{c}a{c}{c}b{c}" for c in map(chr, range(0x3100))]
+    cleaned = frame([(text,) for text in texts], "text string").select(trim_whitespace("text"), collapse_whitespace("text"))
+    assert tuples(cleaned) == [(text.strip(), " ".join(text.split())) for text in texts]
+
+
+def test_title_words_join_across_deleted_characters(frame):
+    titles = frame([("State-of-the-art C++ caf\N{LATIN SMALL LETTER E WITH ACUTE}",), ("a\tb  !",), ("",)], "title string")
+    assert tuples(titles.select(title_words("title"))) == [(["stateoftheart", "c", "caf"],), (["ab"],), ([],)]
+
+
+def test_empty_titles_are_dropped_and_blank_ones_stay(frame):
+    processed = preprocess_items(frame([(None,), ("",), ("   ",)], "title string"))
+    assert tuples(processed.select("title", "title_length", "title_word_count")) == [("", 0, 0)]
+
+
+def test_keywords_match_inside_words(frame):
+    row = preprocess_items(frame([(" She  said HTML5?! ",)], "title string")).first().asDict()
+    assert (row["title"], row["title_length"], row["title_word_count"]) == ("She said HTML5?!", 16, 3)
+    raised = {name for name in features.FLAGS if row.get(name)}
+    assert raised == {"has_question", "has_exclamation", "has_numbers", "has_ai", "has_ml"}
+
+
+def test_business_hours_are_weekdays_from_nine_until_six(frame):
+    times = ["2024-01-05 08:59", "2024-01-05 09:00", "2024-01-05 17:59", "2024-01-05 18:00", "2024-01-06 12:00"]
+    featured = features.time_features(frame([(as_utc(time),) for time in times], "time timestamp"))
+    assert column(featured, "is_business_hours") == [0, 1, 1, 0, 0]
+    assert column(featured, "day_of_week") == [4, 4, 4, 4, 5]
+
+
+def test_score_bands_include_their_upper_bound(frame):
+    scores = frame([(score,) for score in (1, 5, 6, 15, 16, 50, 51, 150, 151)], "score int")
+    bands = [band for band in ("low", "medium", "high", "very_high") for _ in range(2)]
+    assert column(features.score_features(scores), "score_category") == [*bands, "viral"]
+
+
+def test_batches_are_cut_before_cleaning_and_measured_after(frame):
+    scored = [(1, "a"), (100, ""), (3, "a"), (7, "a"), (7, "a"), (7, "a"), (9, "a")]
+    items = frame([story(i, score=score, title=title) for i, (score, title) in enumerate(scored)], schemas.SITE_ITEMS)
+    processed = preprocess_items(assign_batches(items, batch_size=3).rows).orderBy("id")
+    assert column(processed, "score_zscore") == pytest.approx([-math.sqrt(0.5), math.sqrt(0.5), None, None, None, None])
+    assert len(processed.columns) == len(items.columns) + 1 + 24
+
+
+@pytest.mark.parametrize(("scale", "expected"), [(ScoreScale(3, 2), 3.0), (ScoreScale(3, 0), None), (ScoreScale(None, None), None)])
+def test_fixed_scale_needs_no_batches(frame, scale, expected):
+    assert column(preprocess_items(frame([(9,)], "score int"), scale), "score_zscore") == [expected]
+
+
+def test_cursor_with_id_zero_skips_only_its_own_row(frame):
+    rows = [story(0), story(1), story(2), story(3, "2024-01-01"), story(4, None), story(-1, "2024-02-01")]
+    later = earliest_items(frame(rows, schemas.SITE_ITEMS), 10, Cursor("2024-01-05 12:00", 0))
+    assert column(later, "id") == [1, 2, -1]
+
+
+def test_large_limit_takes_the_earliest_rows(spark):
+    items = spark.range(150_000).select("id", F.timestamp_seconds(-F.col("id")).alias("time"))
+    rows, total = assign_batches(items, batch_size=50_000, limit=100_001)
+    assert total == 100_001
+    assert sorted(tuples(rows.groupBy("batch_number").agg(F.min("id")))) == [(1, 100_000), (2, 50_000), (3, 49_999)]
+
+
+def test_time_values_keep_their_fractions_unless_truncated(frame):
+    tuesday = frame([(as_utc("2024-01-02 06:59"),)], "time timestamp")
+    ((exact, truncated),) = tuples(tuesday.select(cyclic_time_features("time"), cyclic_time_features("time", True)))
+    assert exact == pytest.approx([24, math.cos(2 * math.pi / 7), math.sin(2 * math.pi / 7), 0, 1])
+    assert truncated == [24, 0, 0, 0, 1]

@@ -1,0 +1,75 @@
+"""Upserts into Parquet."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from linktally.sources.keyed_table import KeyedTable
+from tests.helpers import tuples
+
+PAIRS = "id bigint, value string"
+
+
+def contents(table: KeyedTable) -> set[tuple]:
+    rows = tuples(table.read().drop("processed_at"))
+    assert len(rows) == len({row[0] for row in rows})
+    return set(rows)
+
+
+def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, frame, folder):
+    table = KeyedTable(spark, folder)
+    table.upsert(frame([(1, "a"), (2, "b")], PAIRS))
+    before = dict(tuples(table.read().select("id", "processed_at")))
+    for updates, written in (([(2, None), (3, "c"), (3, "c")], 2), ([(2, None), (3, "c")], 2), ([], 0)):
+        assert table.upsert(frame(updates, PAIRS)) == written
+        assert contents(table) == {(1, "a"), (2, None), (3, "c")}
+    after = dict(tuples(table.read().select("id", "processed_at")))
+    assert after[1] == before[1] and after[2] > before[2]
+
+
+def test_older_version_never_overwrites_a_newer(spark, frame, folder):
+    table, schema = KeyedTable(spark, folder), f"{PAIRS}, version int"
+    table.upsert(frame([(1, "unversioned", None), (2, "new", 5)], schema))
+    assert table.upsert(frame([(1, "old", 1), (1, "new", 2), (2, "old", 4)], schema), ["version"]) == 1
+    assert contents(table) == {(1, "new", 2), (2, "new", 5)}
+
+
+def test_only_touched_buckets_are_rewritten(spark, frame, folder):
+    KeyedTable(spark, folder, keys_per_bucket=10).upsert(frame([(i, "old") for i in (-15, 5, 15, 2**62)], PAIRS))
+    reopened = KeyedTable(spark, folder)
+    before = set(reopened.read().inputFiles())
+
+    reopened.upsert(frame([(15, "new"), (16, "new")], PAIRS))
+
+    (replaced,) = before - set(reopened.read().inputFiles())
+    (superseded,) = reopened.superseded_folders()
+    assert len(before) == 4 and superseded in replaced
+    assert contents(reopened) == {(-15, "old"), (5, "old"), (15, "new"), (16, "new"), (2**62, "old")}
+
+
+def test_null_is_a_key_like_any_other(spark, frame, folder):
+    table, schema = KeyedTable(spark, folder, "name", buckets=3), "name string, count int"
+    table.upsert(frame([(None, 1), ("", 1), ("null", 1)], schema))
+    table.upsert(frame([(None, 2)], schema), tag="second")
+    assert contents(table) == {(None, 2), ("", 1), ("null", 1)}
+    assert table.last_tag() == "second"
+
+
+def test_failed_upsert_leaves_the_table_as_it_was(spark, frame, folder, monkeypatch):
+    table = KeyedTable(spark, folder)
+    table.upsert(frame([(1, "a")], PAIRS))
+    with pytest.raises(Exception, match="bad row"):
+        table.upsert(spark.range(3).withColumn("value", F.raise_error("bad row").cast("string")))
+    with pytest.raises(ValueError, match="do not fit"):
+        table.upsert(frame([(1, 2)], "id bigint, value int"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr("linktally.sources.files.publish", lambda *_: 1 / 0)
+        table.upsert(frame([(1, "written but never published")], PAIRS))
+    assert contents(table) == {(1, "a")}
+
+
+def test_missing_table_and_wrong_key_are_reported(spark, frame, folder):
+    with pytest.raises(FileNotFoundError):
+        KeyedTable(spark, folder).read()
+    KeyedTable(spark, folder).upsert(frame([], PAIRS))
+    with pytest.raises(ValueError, match="keyed by id"):
+        KeyedTable(spark, folder, "value").read()

@@ -1,0 +1,132 @@
+"""The resumable load, into Parquet and into an embedded SQL database."""
+
+import uuid
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
+from linktally import schemas
+from linktally.functions.calendar import as_utc
+from linktally.operators.batches import Cursor
+from linktally.plans.load import LoadOptions, progress_history, run_load
+from linktally.sources.jdbc import Database, JdbcTable
+from linktally.sources.keyed_table import KeyedTable
+from linktally.sources.ledger import ProgressLedger
+from tests.helpers import column, fail_on_call, plan, story, tuples
+
+SMALL_COMMITS = LoadOptions(batch_size=3, batches_per_commit=1)
+
+
+@pytest.fixture
+def items(frame):
+    """Eight stories at one instant, so that the first batch of three ends at id 0. That one's title is empty."""
+    stories = [story(i, score=i * i + 1, title=f"Story {i}" if i else "") for i in range(-2, 6)]
+    return frame([*stories, story(50, None), story(51, dead=True)], schemas.SITE_ITEMS)
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory Derby database inside the session's own JVM."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+
+
+@pytest.fixture
+def table(spark, folder):
+    return KeyedTable(spark, f"{folder}/stories")
+
+
+@pytest.fixture(params=["parquet", "database"])
+def target(request, spark, table, database):
+    return table if request.param == "parquet" else JdbcTable(spark, database, "processed.stories")
+
+
+def stored(target) -> list[tuple]:
+    return sorted(tuples(target.read().drop("processed_at")))
+
+
+def run_states(target) -> list[tuple]:
+    return tuples(target.ledger().runs().orderBy("id").select("status", "total_processed", "last_processed_id"))
+
+
+def test_crash_between_rows_and_cursor_is_repaired_by_a_restart(spark, items, target, folder, monkeypatch):
+    uninterrupted = KeyedTable(spark, f"{folder}/uninterrupted")
+    run_load(items, "items", uninterrupted, LoadOptions(batch_size=3))
+
+    fail_on_call(monkeypatch, ProgressLedger, "record_batches", 2)
+    with pytest.raises(OSError, match="staged failure"):
+        run_load(items, "items", target, SMALL_COMMITS)
+    assert run_states(target) == [("failed", 2, 0)]
+    assert len(stored(target)) == 5
+
+    result = run_load(items, "items", target, SMALL_COMMITS)
+
+    assert result.input_bounds["row_count"] == 5
+    assert stored(target) == stored(uninterrupted)
+    assert run_states(target) == [("completed", 7, 5)]
+    batches = target.ledger().batches().select("batch_number", "source_rows", "written_rows", "total_processed", "status")
+    assert sorted(tuples(batches)) == [(1, 3, 2, 2, "running"), (2, 3, 3, 5, "running"), (3, 2, 2, 7, "completed")]
+
+
+def test_limited_run_is_continued_by_the_next(items, table):
+    options = LoadOptions(batch_size=3, limit=4)
+    first, second = (run_load(items, "items", table, options) for _ in range(2))
+    assert (first.status, first.run.cursor, first.run.total_processed) == ("running", (as_utc("2024-01-05 12:00"), 1), 3)
+    assert (second.status, second.run.id, second.run.total_processed) == ("completed", first.run.id, 7)
+
+
+@pytest.mark.parametrize(
+    ("changes", "source_name", "pending"),
+    [({"cursor": Cursor("2024-01-05 12:00", 3)}, "items", 2), ({"auto_resume": False}, "items", 8), ({}, "Items", 8)],
+)
+def test_unfinished_run_is_passed_over(items, table, changes, source_name, pending):
+    unfinished = run_load(items, "items", table, LoadOptions(limit=2))
+    result = run_load(items, source_name, table, replace(LoadOptions(), **changes))
+    assert result.input_bounds["row_count"] == pending
+    assert result.run.id != unfinished.run.id
+
+
+def test_load_after_a_completed_one_starts_over_and_deletes_nothing(frame, table):
+    run_load(frame([story(1), story(2)], schemas.SITE_ITEMS), "items", table)
+    changed = frame([story(1, score=9, dead=True), story(2, score=7), story(3, "2020-01-01")], schemas.SITE_ITEMS)
+    second = run_load(changed, "items", table)
+    rows = table.read().select("id", "score", F.col("processed_at") >= second.began_at)
+    assert sorted(tuples(rows)) == [(1, 1, False), (2, 7, True), (3, 1, True)]
+    assert run_states(table) == [("completed", 2, 2)] * 2
+
+
+def test_empty_source_creates_an_empty_target(frame, target):
+    run_load(frame([], schemas.SITE_ITEMS), "items", target)
+    assert stored(target) == [] and len(target.read().columns) == 7 + 24 + 1
+    assert run_states(target) == [("completed", 0, None)]
+
+
+def test_columns_and_filter_reach_the_source_database(spark, items, database, table):
+    source = JdbcTable(spark, database, "items")
+    source.append(items)
+    scan = plan(source.read().where("score >= 10").select("id", "score"))
+    assert "*GreaterThanOrEqual(score,10)" in scan and "struct<id:bigint,score:int>" in scan and "numPartitions=2" in scan
+
+    run_load(source.read(), source.name, table, LoadOptions(columns=["score"], where="score >= 10"))
+
+    assert sorted(column(table.read(), "id")) == [3, 4, 5]
+    assert "title_length" not in table.read().columns
+
+
+def test_database_upsert_survives_rows_staged_twice(spark, frame, database):
+    target, schema = JdbcTable(spark, database, "pairs"), "id bigint, value string"
+    for rows in ([(1, "a"), (2, "b")], [(2, None), (3, "c")] * 2, []):
+        target.create_if_absent(frame(rows, schema).schema)
+        target.upsert(frame(rows, schema))
+    assert stored(target) == [(1, "a"), (2, None), (3, "c")]
+    with pytest.raises(Exception, match="duplicate key"):
+        target.append(frame([(1, "again")], schema))
+
+
+def test_history_lists_the_ledgers_of_a_folder(spark, items, folder):
+    assert tuples(progress_history(spark, f"{folder}/nothing-here")) == []
+    for name, limit in (("a", None), ("a", 1), ("b", None)):
+        run_load(items, "items", KeyedTable(spark, f"{folder}/{name}"), LoadOptions(batch_size=3, limit=limit))
+    history = progress_history(spark, folder).select("target_table", "recency", "status", "total_processed")
+    assert sorted(tuples(history)) == [("a", 1, "running", 1), ("a", 2, "completed", 7), ("b", 1, "completed", 7)]

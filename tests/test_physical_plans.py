@@ -1,0 +1,45 @@
+"""Filters and column choices reach the scan, and relational work stays in the JVM and spread over tasks."""
+
+import re
+
+import pytest
+
+from linktally.operators.batches import Cursor, after_cursor
+from linktally.queries import corpus, dataset, distributions, domains, items, loads, training
+from linktally.sources.tables import read_table
+from tests.helpers import plan
+
+
+def test_summary_reads_only_its_columns_and_pushes_its_filter(spark, small_dir):
+    text = plan(items.author_summary(spark, small_dir))
+    assert "EqualTo(type,story)" in text and "GreaterThanOrEqual(score,1)" in text
+    assert "text:string" not in text and "time:timestamp" not in text
+    assert "partial_avg" in text
+
+
+def test_cursor_reaches_the_scan(spark, small_dir):
+    text = plan(read_table(spark, small_dir, "site_items").where(after_cursor(Cursor("2024-01-01", 0))))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time,", text)
+
+
+@pytest.mark.parametrize("query", [loads.resume_cursors, training.epoch_losses])
+def test_latest_row_per_key_is_cut_down_before_the_shuffle(spark, small_dir, query):
+    assert re.search(r"row_number\(\), 1, Partial", plan(query(spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus.context_windows,
+        corpus.encode_corpus,
+        dataset.frequency_coverage,
+        dataset.shuffle_minibatches,
+        distributions.describe_numeric_columns,
+        distributions.score_histograms,
+        domains.domain_score_summary,
+        items.author_domain_history,
+        training.training_run_summary,
+    ],
+)
+def test_no_python_no_cross_join_and_no_single_partition(spark, small_dir, query):
+    assert not re.search("Python|InArrow|CartesianProduct|NestedLoop|Arguments: SinglePartition", plan(query(spark, small_dir)))

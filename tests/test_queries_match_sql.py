@@ -1,0 +1,85 @@
+"""Every query that SQL can state gives what DuckDB gives: on sample data, on edge cases and on empty tables."""
+
+import pytest
+
+from linktally.queries import corpus, dataset, distributions, domains, items, loads, scoring, training, vectors
+from tests.comparison import assert_matches_sql
+
+SQL_OF = {
+    corpus.word_counts: corpus.WORD_COUNTS_SQL,
+    corpus.build_vocabulary: corpus.VOCABULARY_SQL,
+    corpus.encode_corpus: corpus.ENCODE_CORPUS_SQL,
+    corpus.context_windows: corpus.CONTEXT_WINDOWS_SQL,
+    dataset.field_completeness: dataset.FIELD_COMPLETENESS_SQL,
+    dataset.prepare_training_posts: dataset.TRAINING_POSTS_SQL,
+    dataset.author_domain_counts: dataset.AUTHOR_DOMAIN_COUNTS_SQL,
+    dataset.frequency_coverage: dataset.FREQUENCY_COVERAGE_SQL,
+    dataset.build_id_maps: dataset.ID_MAPS_SQL,
+    dataset.encode_posts: dataset.ENCODE_POSTS_SQL,
+    dataset.feature_cardinalities: dataset.FEATURE_CARDINALITIES_SQL,
+    dataset.filter_map_posts: dataset.FILTER_MAP_POSTS_SQL,
+    distributions.score_distribution_report: distributions.SCORE_DISTRIBUTION_REPORT_SQL,
+    distributions.score_histograms: distributions.SCORE_HISTOGRAMS_SQL,
+    distributions.log_score_distribution: distributions.LOG_SCORE_DISTRIBUTION_SQL,
+    distributions.describe_numeric_columns: distributions.DESCRIBE_NUMERIC_COLUMNS_SQL,
+    domains.resolve_domains: domains.RESOLVE_DOMAINS_SQL,
+    domains.top_domains: domains.TOP_DOMAINS_SQL,
+    domains.domain_method_differences: domains.DOMAIN_METHOD_DIFFERENCES_SQL,
+    domains.domain_score_summary: domains.DOMAIN_SCORE_SUMMARY_SQL,
+    domains.site_owner_summary: domains.SITE_OWNER_SUMMARY_SQL,
+    domains.file_type_summary: domains.FILE_TYPE_SUMMARY_SQL,
+    items.data_quality_matrix: items.DATA_QUALITY_MATRIX_SQL,
+    items.source_bounds: items.SOURCE_BOUNDS_SQL,
+    items.stories_missing_content: items.STORIES_MISSING_CONTENT_SQL,
+    items.stories_in_period: items.STORIES_IN_PERIOD_SQL,
+    items.score_distribution: items.SCORE_DISTRIBUTION_SQL,
+    items.author_score_distribution: items.AUTHOR_SCORE_DISTRIBUTION_SQL,
+    items.author_summary: items.AUTHOR_SUMMARY_SQL,
+    items.day_hour_summary: items.DAY_HOUR_SUMMARY_SQL,
+    items.monthly_summary: items.MONTHLY_SUMMARY_SQL,
+    items.store_items_by_month: items.ITEMS_BY_MONTH_SQL,
+    items.author_domain_history: items.AUTHOR_DOMAIN_HISTORY_SQL,
+    items.author_karma_and_age: items.AUTHOR_KARMA_AND_AGE_SQL,
+    items.scores_by_feature_flag: items.SCORES_BY_FEATURE_FLAG_SQL,
+    loads.load_processed_items: loads.LOAD_PROCESSED_ITEMS_SQL,
+    loads.load_from_manual_cursor: loads.LOAD_FROM_MANUAL_CURSOR_SQL,
+    loads.load_with_row_limit: loads.LOAD_WITH_ROW_LIMIT_SQL,
+    loads.load_leading_id_range: loads.LOAD_LEADING_ID_RANGE_SQL,
+    loads.load_progress_ledger: loads.LOAD_PROGRESS_LEDGER_SQL,
+    loads.upsert_refreshed_items: loads.UPSERT_REFRESHED_ITEMS_SQL,
+    loads.resume_cursors: loads.RESUME_CURSORS_SQL,
+    scoring.assemble_model_inputs: scoring.MODEL_INPUTS_SQL,
+    scoring.predict_scores: scoring.PREDICT_SCORES_SQL,
+    scoring.evaluate_score_model: scoring.EVALUATE_SCORE_MODEL_SQL,
+    scoring.ablate_features: scoring.ABLATE_FEATURES_SQL,
+    scoring.prediction_error_breakdown: scoring.PREDICTION_ERROR_BREAKDOWN_SQL,
+    training.epoch_losses: training.EPOCH_LOSSES_SQL,
+    training.training_run_summary: training.TRAINING_RUN_SUMMARY_SQL,
+    vectors.store_word_vectors: vectors.PADDED_WORD_VECTORS_SQL,
+    vectors.nearest_words: vectors.NEAREST_WORDS_SQL,
+    vectors.title_vocabulary_coverage: vectors.TITLE_VOCABULARY_COVERAGE_SQL,
+    vectors.pool_title_vectors: vectors.POOL_TITLE_VECTORS_SQL,
+}
+
+WITH_GROWING_DICTIONARIES = [
+    corpus.encode_corpus,
+    dataset.encode_posts,
+    items.author_domain_history,
+    items.author_karma_and_age,
+    scoring.predict_scores,
+    scoring.prediction_error_breakdown,
+    vectors.pool_title_vectors,
+    vectors.title_vocabulary_coverage,
+]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("query", SQL_OF)
+def test_query_matches_sql(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+
+@pytest.mark.parametrize("query", WITH_GROWING_DICTIONARIES)
+def test_query_matches_sql_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, query):
+    assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)

@@ -1,0 +1,72 @@
+"""Global numbering, running totals and lookups, against plain Python."""
+
+import random
+from collections import Counter
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from linktally.operators.lookups import LookupTable
+from linktally.operators.ranking import latest_per_key, number_by_draw, number_rows, with_running_total
+from tests.helpers import column, plan, tuples
+
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+ROWS = [(i, random.Random(i).choice([0, 0, 0, i % 37, -i])) for i in range(3000)]
+
+
+def test_numbers_follow_the_order_across_partitions_and_ties(frame):
+    rows, total = number_rows(frame(ROWS, "id bigint, value bigint").repartition(5), [F.desc("value"), "id"], "place")
+    expected = sorted(ROWS, key=lambda row: (-row[1], row[0]))
+    assert total == len(ROWS)
+    assert tuples(rows) == [(*row, place) for place, row in enumerate(expected)]
+    assert max(column(rows.groupBy(F.spark_partition_id()).count(), "count")) < total / 4
+
+
+def test_numbering_by_draw_covers_the_whole_range_of_draws(frame):
+    draws = [(i, random.Random(i).getrandbits(63)) for i in range(2000)] + [(-1, 0), (-2, 2**63 - 1), (-3, 0)]
+    rows, total = number_by_draw(frame(draws, "id bigint, draw bigint"), F.col("draw"), "id", "place")
+    assert total == len(draws)
+    assert tuples(rows.orderBy("place")) == [(*row, i) for i, row in enumerate(sorted(draws, key=lambda r: r[::-1]))]
+
+
+def test_running_total_carries_over_partitions(frame):
+    totals = with_running_total(frame(ROWS, "id bigint, value bigint"), ["id"], "value", "total")
+    assert column(totals.orderBy("id"), "total") == list(accumulate(value for _, value in ROWS))
+
+
+def test_no_rows_get_no_numbers(frame):
+    rows, total = number_rows(frame([], "id bigint"), ["id"], "place")
+    assert (tuples(rows), total) == ([], 0)
+
+
+def test_null_versions_count_as_oldest(frame):
+    rows = frame([("a", None, 9), ("a", 1, 1), ("a", 1, 2), (None, None, 3)], "key string, day int, serial int")
+    assert set(tuples(latest_per_key(rows, ["key"], ["day", "serial"]))) == {("a", 1, 2), (None, None, 3)}
+
+
+def skewed_facts(spark):
+    """A third of the rows share a key, a third have none, and the rest are spread thinly."""
+    return spark.range(0, 9000, 1, 16).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+
+
+def test_small_dictionary_is_broadcast(spark):
+    table = LookupTable.of(spark.range(100).selectExpr("id AS key", "-id AS value"), "key")
+    joined = plan(table.attach(skewed_facts(spark)))
+    assert "BroadcastHashJoin" in joined and "hashpartitioning" not in joined
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
+    entries = spark.range(6000).selectExpr("id AS key", "-id AS value")
+    salted = LookupTable.of(entries, "key").attach(skewed_facts(spark), how=how)
+    assert Counter(tuples(salted)) == Counter(tuples(skewed_facts(spark).join(entries, "key", how)))
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, no_broadcast, hot_key):
+    table = LookupTable.of(spark.range(6000).selectExpr("id AS key", "-id AS value"), "key")
+    placed = tuples(table.attach(skewed_facts(spark)).select("key", F.spark_partition_id()))
+    tasks = Counter(task for key, task in placed if key == hot_key)
+    assert len(tasks) >= 4 and max(tasks.values()) <= tasks.total() / 2

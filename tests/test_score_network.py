@@ -1,0 +1,73 @@
+"""The network's arithmetic, checked numerically and without Spark."""
+
+import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import array_shapes, arrays
+
+from linktally.functions.matrices import pack_rows, to_lists, to_matrix, unpack_rows
+from linktally.models.score_network import Architecture, ScoreNetwork, TrainingSettings
+from linktally.models.trainer import bag_matrix, minibatches
+
+BATCH = 12
+MATRIX_SHAPES = array_shapes(min_dims=2, max_dims=2)
+
+
+def small_problem(batch_norms: bool, dropout: float, mean_year: float = 0.0):
+    settings = TrainingSettings(batch_size=BATCH, dropout=dropout)
+    network = ScoreNetwork(Architecture((6, 4), batch_norms, 2, 2), settings, title_width=3, mean_year=mean_year)
+    random = np.random.default_rng(1)
+    chunks = network.initial_layers(1.0).astype(float)
+    chunks += random.normal(0, 0.1, chunks.shape)
+    return network, chunks, random.normal(size=(BATCH, 12)), random.normal(size=BATCH), random.random(BATCH)
+
+
+@pytest.mark.parametrize("batch_norms", [False, True])
+def test_gradients_match_finite_differences(batch_norms):
+    network, chunks, inputs, targets, weights = small_problem(batch_norms, dropout=0.25)
+
+    def run():
+        return network.gradients(chunks.copy(), inputs, targets, weights, np.random.default_rng(2), step=1)
+
+    _, of_chunks, of_inputs = run()
+    for values, gradient in ((chunks, of_chunks), (inputs, of_inputs)):
+        for i in range(min(values.size, 200)):
+            values.flat[i] += 1e-6
+            above = run()[0]
+            values.flat[i] -= 2e-6
+            below = run()[0]
+            values.flat[i] += 1e-6
+            assert gradient.flat[i] == pytest.approx((above - below) / 2e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("batch_norms", [False, True])
+def test_plain_layers_predict_what_the_trained_network_does(batch_norms):
+    network, chunks, inputs, targets, weights = small_problem(batch_norms, dropout=0, mean_year=21.5)
+    loss, _, _ = network.gradients(chunks, inputs, targets, weights, np.random.default_rng(2), step=1)
+
+    values = inputs.copy()
+    values[:, -5] += 21.5
+    for number, (matrix, bias) in enumerate(network.plain_layers(chunks)):
+        values = (np.maximum(values, 0) if number else values) @ matrix + bias
+    assert np.mean(weights * np.square(values[:, 0] - targets)) == pytest.approx(loss)
+
+
+@given(arrays(np.int64, MATRIX_SHAPES, elements=st.integers(0, 9)))
+def test_bag_matrix_pools_repeated_rows(bags):
+    vectors = np.arange(20.0).reshape(10, 2)
+    rows, amounts = bag_matrix(bags)
+    assert np.array_equal(amounts @ vectors[rows], vectors[bags].sum(axis=1))
+
+
+@given(arrays(np.float32, MATRIX_SHAPES))
+def test_matrices_survive_arrow_also_when_sliced(values):
+    width = values.shape[1]
+    assert np.array_equal(unpack_rows(pack_rows(values)[1:], width), values[1:], equal_nan=True)
+    assert np.array_equal(to_matrix(to_lists(values)[1:], width), values[1:], equal_nan=True)
+
+
+def test_minibatches_keep_the_short_last_one():
+    batches = list(minibatches(10, 4, np.random.default_rng(0)))
+    assert [len(batch) for batch in batches] == [4, 4, 2]
+    assert sorted(np.concatenate(batches)) == list(range(10))

@@ -1,0 +1,61 @@
+"""Approximate results stay within their stated errors of the exact ones."""
+
+import random
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from linktally import schemas
+from linktally.operators.sketches import SCORE_QUANTILES, frequent_words
+from linktally.queries import corpus, distributions
+from linktally.queries.inputs import STORIES_WITH_DOMAIN_SQL, VALID_STORIES_SQL, utc_sql
+from tests.comparison import sql_rows
+from tests.helpers import tuples
+
+
+@pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_monthly_quantiles(spark, data_dir):
+    scores = dict(sql_rows(f"SELECT strftime({utc_sql()}, '%Y-%m'), list(score) FROM {VALID_STORIES_SQL} GROUP BY 1", data_dir))
+    months = tuples(distributions.approx_monthly_score_quantiles(spark, data_dir))
+    assert {month: count for month, count, *_ in months} == {month: len(values) for month, values in scores.items()}
+    for month, count, *quantiles in months:
+        values = np.array(scores[month])
+        for value, share in zip(quantiles, SCORE_QUANTILES.values()):
+            assert value in values
+            assert (values < value).sum() <= (share + 0.001) * count + 1
+            assert (values <= value).sum() >= (share - 0.001) * count - 1
+
+
+def test_distinct_authors_and_domains(spark, data_dir):
+    counts = f"count(*), count(DISTINCT author), count(DISTINCT domain) FROM {STORIES_WITH_DOMAIN_SQL}"
+    sql = f"SELECT 'all', {counts} UNION ALL SELECT year({utc_sql()})::TEXT, {counts} WHERE time IS NOT NULL GROUP BY 1"
+    estimated = sorted(tuples(distributions.approx_distinct_authors_domains(spark, data_dir)))
+    for estimate, exact in zip(estimated, sorted(sql_rows(sql, data_dir)), strict=True):
+        assert estimate[:2] == exact[:2]
+        assert estimate[2:] == pytest.approx(exact[2:], rel=0.03)
+
+
+def assert_frequent_words(reported: list[tuple], counts: Counter, share: float, error: float) -> None:
+    total = counts.total()
+    assert {word for word, _, _ in reported} >= {word for word, count in counts.items() if count >= share * total}
+    for word, estimate, tokens in reported:
+        assert tokens == total
+        assert counts[word] >= (share - error) * total
+        assert 0 <= counts[word] - estimate <= error * total
+
+
+def test_frequent_words(spark, data_dir):
+    counts = Counter(dict(sql_rows(corpus.WORD_COUNTS_SQL, data_dir)))
+    assert_frequent_words(tuples(corpus.approx_frequent_words(spark, data_dir)), counts, 1e-3, 1e-4)
+
+
+def test_frequent_words_with_far_fewer_counters_than_words(frame):
+    rng = random.Random(3)
+    texts = [f"w{int(rng.paretovariate(0.4))} w{rng.randrange(5000)}" for _ in range(45_000)]
+    docs = frame(enumerate(texts), schemas.CORPUS_DOCS).repartition(2)
+    assert_frequent_words(tuples(frequent_words(docs, 0.02, 0.01)), Counter(" ".join(texts).split()), 0.02, 0.01)

@@ -1,0 +1,51 @@
+"""Routing and merging in the data-parallel trainer, against the same steps done in plain Python."""
+
+from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+import numpy as np
+import pytest
+
+from linktally.models import trainer
+from linktally.models.trainer import Loss, Matrix, Shards, ShardSize
+from tests.helpers import tuples
+
+WORDS = 60
+MATRICES = [Matrix("uses", 1, 2, "array(word)"), Matrix("seen", 1), Matrix("fixed", 1, 1, "array(word)", frozen=True)]
+
+
+def counting_learner() -> SimpleNamespace:
+    """Adds 1 to a word's weight for each of its examples, and reports the word as the loss."""
+
+    def evaluate(parameters, examples):
+        return Loss(examples["word"].to_numpy().sum(), len(examples))
+
+    def fit(parameters, examples, random):
+        for name in ("uses", "fixed"):
+            np.add.at(parameters[name].weights, parameters[name].locate(examples["word"].to_numpy()), 1)
+        parameters["seen"].weights[:] += len(examples)
+        return evaluate(parameters, examples)
+
+    return SimpleNamespace(matrices=MATRICES, fit=fit, evaluate=evaluate)
+
+
+@pytest.mark.parametrize(("most", "waves", "epochs_per_merge"), [(1000, 1, 1), (1000, 1, 2), (40, 3, 2)])
+def test_rows_are_averaged_over_the_shards_that_use_them(spark, most, waves, epochs_per_merge):
+    examples = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, id * id % 53) AS word")
+    shards = Shards.deal(examples, ["id"], 300, MATRICES, ShardSize(10, most), seed=1, workers=3)
+    zeros = spark.range(WORDS).selectExpr("id", "array(0D) AS zero")
+    start = trainer.parameter_table(*(matrix.starting_from(zeros, "id", "zero") for matrix in MATRICES))
+
+    parameters, losses = trainer.train(start, shards, counting_learner(), [1, 2], 1, epochs_per_merge)
+
+    dealt = tuples(shards.examples.select("wave", "shard", "word"))
+    assert (shards.waves, shards.per_wave, len(dealt)) == (waves, 3, 300)
+    per_shard = defaultdict(list)
+    for (wave, _, word), count in Counter(dealt).items():
+        per_shard[wave, word].append(count)
+    uses = [sum(np.mean(per_shard.get((wave, word), [0])) for wave in range(waves)) for word in range(WORDS)]
+    for matrix, per_epoch in zip(MATRICES, (uses, [100] * WORDS, [0] * WORDS)):
+        weights = [weight for _, (weight,) in sorted(tuples(matrix.weights_in(parameters)))]
+        assert weights == pytest.approx(2 * np.array(per_epoch), rel=1e-5)
+    mean_word = np.mean([word for *_, word in dealt])
+    assert [*losses, trainer.evaluate(parameters, shards, counting_learner())] == pytest.approx([mean_word] * 3, rel=1e-5)

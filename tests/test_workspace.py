@@ -1,0 +1,50 @@
+"""Intermediate results go to the shared folder, and independent jobs can run at the same time."""
+
+from unittest.mock import Mock
+
+import pytest
+
+from linktally import workspace
+from linktally.session import for_each, side_by_side
+from linktally.sources import files
+
+
+def unconfigured_session(master: str, setting: str | None) -> Mock:
+    session = Mock()
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.conf.get.return_value = setting
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(unconfigured_session(master, None))
+
+
+def test_shared_folder_comes_from_the_session():
+    session = unconfigured_session("yarn", "hdfs:///shared")
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_materialized_rows_lie_in_the_shared_folder(spark):
+    before = set(files.list_names(spark, workspace.shared_folder(spark)))
+    stored = workspace.materialize(spark.range(5))
+    assert set(files.list_names(spark, workspace.shared_folder(spark))) - before
+    assert stored.count() == 5
+
+
+def test_published_file_is_never_replaced(spark, folder):
+    path = files.join(folder, "record.json")
+    files.publish_json(spark, path, {"writer": 1})
+    with pytest.raises(FileExistsError):
+        files.publish_json(spark, path, {"writer": 2})
+    assert files.read_last_json(spark, folder) == {"writer": 1}
+
+
+def test_concurrent_actions_return_in_order_and_pass_errors_on(spark):
+    assert for_each(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == {3: 3, 1: 1, 2: 2}
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
