@@ -61,7 +61,7 @@ _MODEL = _argument("model", "folder of a saved model")
 _DATASET = _argument("dataset", "folder that the dataset job wrote")
 _VECTORS = _argument("vectors", "folder with saved word vectors")
 _RULES = _argument("--suffix-rules", "Parquet rule table or Public Suffix List file; without it, domains are guessed")
-_CORPUS = (_argument("corpus", "Parquet table of doc_id and text"), _switch("--text", "the corpus is a plain text file"))
+_CORPUS = (_argument("corpus", "Parquet table of doc_id and text"), _switch("--text", "the corpus is a text file"))
 _REUSE = _switch("--reuse", "keep the word counts and vocabulary that are already in the output folder")
 _FEED = (
     _argument("arrivals", "folder that files arrive in"),

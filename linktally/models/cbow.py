@@ -136,19 +136,22 @@ def train_cbow(
     settings: CbowSettings = CbowSettings(),
     workers: int | None = None,
 ) -> TrainedCbow:
-    """Train on about ``count`` examples. The output layer starts out predicting each word by its share of the targets."""
+    """Train on about ``count`` examples. The output layer starts out predicting each word by its share of targets."""
     network = CbowNetwork(settings, exact=vocabulary.size <= settings.exact_softmax_words)
     inputs, outputs = network.matrices
     needed = examples.select("doc_id", "pos", "target", "context")
-    shards = Shards.deal(needed, ["doc_id", "pos"], count, network.matrices, _EXAMPLES_PER_SHARD, settings.seed, workers)
+    shards = Shards.deal(
+        needed, ["doc_id", "pos"], count, network.matrices, _EXAMPLES_PER_SHARD, settings.seed, workers
+    )
 
     words = vocabulary.table.rows.select("token_index", "word")
     # Every word is counted once more, so that one which is never a target still has a finite bias.
     target_counts = shards.examples.select("target").union(words.select("token_index")).groupBy("target").count()
     bias = F.ln(F.col("count") / (count + vocabulary.size))
+    only_bias = F.array_append(F.array_repeat(F.lit(0.0), settings.width), bias)
     start = trainer.parameter_table(
         inputs.starting_at_random(examples.sparkSession, vocabulary.size, 1.0, settings.seed),
-        outputs.starting_from(target_counts, "target", F.array_append(F.array_repeat(F.lit(0.0), settings.width), bias)),
+        outputs.starting_from(target_counts, "target", only_bias),
     )
     steps_per_epoch = count // (shards.per_wave * settings.batch_size) + 1
     epochs_per_merge = max(1, _STEPS_BETWEEN_MERGES // steps_per_epoch)

@@ -9,7 +9,6 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +35,8 @@ def hold_out(dataset: DataFrame, seed: int = DEFAULT_SEED, half_life_days: float
 
     The weight is 1, or with ``half_life_days`` halves with every such span between a post and the latest one.
     """
-    posts = random_split(with_known_time(dataset).select("id", "title", "author", "domain", "time", "score"), TRAIN_TEST, seed)
+    dated = with_known_time(dataset).select("id", "title", "author", "domain", "time", "score")
+    posts = random_split(dated, TRAIN_TEST, seed)
     if half_life_days is None:
         return posts.withColumn("weight", F.lit(1.0))
     (latest,) = posts.agg(F.max(F.unix_seconds("time"))).first()
@@ -93,7 +93,7 @@ class TrainingSet:
             mean_year=F.try_divide(F.sum(weight * F.col("time_features")[0]), F.sum(weight)),
         )
         matrices = ScoreNetwork(Architecture(), settings, encoder.vectors.width).matrices
-        size = _POSTS_PER_SHARD._replace(least=max(_POSTS_PER_SHARD.least, _LEAST_STEPS_PER_SHARD * settings.batch_size))
+        size = ShardSize(*(max(bound, _LEAST_STEPS_PER_SHARD * settings.batch_size) for bound in _POSTS_PER_SHARD))
 
         def deal(split: str) -> Shards:
             examples = encoded.where(F.col("split") == split)
@@ -170,7 +170,7 @@ def model_tables(parameters: DataFrame, network: ScoreNetwork, encoder: PostEnco
         matrix.weights_in(parameters)
         .join(encoder.id_maps[kind].rows, F.col("row_id") == F.col("value_id"), "left")
         .where(~F.col(kind).eqNullSafe(UNKNOWN))
-        .select(F.lit(kind).alias("kind"), F.coalesce(kind, F.lit(UNKNOWN)).alias("name"), F.col("weights").alias("vector"))
+        .selectExpr(f"'{kind}' AS kind", f"coalesce({kind}, '{UNKNOWN}') AS name", "weights AS vector")
         for kind, matrix in zip(ENTITY_KINDS, entities)
     ]
     return {

@@ -165,7 +165,7 @@ def _forward(layers: Layers, inputs: np.ndarray, masks: Sequence[np.ndarray]) ->
 
 
 def error_statistics() -> list[Column]:
-    """Aggregates over ``predicted`` and ``actual`` log scores: the loss, and their spread on the log and vote scales."""
+    """Aggregates over ``predicted`` and ``actual`` log scores: the loss, and their spread as logs and as votes."""
     statistics = [F.count("*").alias("post_count"), F.expr("avg(pow(predicted - actual, 2)) AS test_loss")]
     for scale, convert in (("log", F.col), ("raw", score_from_target)):
         for side in ("predicted", "actual"):

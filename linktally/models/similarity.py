@@ -90,7 +90,9 @@ def _cells_to_search(vectors: WordVectors, centres: np.ndarray, k: int, recall:
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def approximate_neighbours(vectors: WordVectors, k: int = 3, recall: float = 0.97, seed: int = DEFAULT_SEED) -> DataFrame:
+def approximate_neighbours(
+    vectors: WordVectors, k: int = 3, recall: float = 0.97, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """``(word, rank, neighbour, similarity)``: up to ``k`` close words for every word, with their true cosines.
 
     Words are filed in k-means cells and search only their nearest cells (an inverted file; Jegou et al., *Product
@@ -162,7 +164,7 @@ def _top_titles(posts: DataFrame, vectors: WordVectors, n: int) -> pa.Table:
 def similarity_to_top_titles(
     drafts: DataFrame, posts: DataFrame, vectors: WordVectors, n: int = 100, key: str = "request_id"
 ) -> DataFrame:
-    """For each draft, the ``best_similarity`` of its title to those of the ``n`` best posts, and ``nearest_post_id``."""
+    """Each draft's ``best_similarity`` to the titles of the ``n`` best posts, and that ``nearest_post_id``."""
     top = _top_titles(posts, vectors, n)
     ids, top_points = top["id"].to_numpy(), unit_rows(to_matrix(top["title_vector"], vectors.width))
     prepared, pool = prepare_pooling(drafts.select(key, "title"), vectors, key)

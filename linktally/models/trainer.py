@@ -142,7 +142,7 @@ class Evaluator(Learner, Protocol):
 
 
 class ShardSize(NamedTuple):
-    """Shards get at least ``least`` examples, so that each learns something between merges, and about ``most`` at most."""
+    """Bounds on a shard's examples: the ``least`` to learn from between merges, and the ``most`` to hold at once."""
 
     least: int
     most: int
@@ -150,7 +150,7 @@ class ShardSize(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """Examples dealt into ``waves`` of ``per_wave`` shards, and for each wave the shards that use each parameter row."""
+    """Examples dealt into ``waves`` of ``per_wave`` shards, and the ``routes``: which shard uses which row."""
 
     examples: DataFrame
     routes: DataFrame

@@ -89,7 +89,8 @@ class Word2Vec:
             usable = seen.any(axis=1)
             if usable.any():
                 noise = np.searchsorted(noise_levels, random.random(_SHARED_NOISE_WORDS) * noise_levels[-1])
-                total += self._step(contexts, targets, words[around[usable]], seen[usable], words[centre[usable]], noise)
+                bags, truth = words[around[usable]], words[centre[usable]]
+                total += self._step(contexts, targets, bags, seen[usable], truth, noise)
                 predicted += usable.sum()
         return Loss(total, predicted)
 

@@ -24,7 +24,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def weighted_score_stats(score_counts: DataFrame, threshold: int = 100) -> DataFrame:
-    """One row: the number of posts, their range, mean and exact median score, and how many reach at most ``threshold``."""
+    """One row: the posts' number, range, mean and exact median score, and how many reach at most ``threshold``."""
     score, count = F.col("score"), F.col("count")
     total = F.zeroifnull(F.sum(count))
     at_most = F.zeroifnull(F.sum(F.when(score <= threshold, count)))

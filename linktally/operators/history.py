@@ -74,7 +74,8 @@ def _add_history(stories: DataFrame, source: DataFrame, hot: LookupTable, period
 
     # Stories of a single instant, or without a key, need nothing from each other and are windowed one by one.
     alone = F.when(F.col(key).isNull() | (F.col("_period") % 2 == 1), F.col("id"))
-    earlier = Window.partitionBy(key, "_period", "_alone").orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
+    own_period = Window.partitionBy(key, "_period", "_alone").orderBy("_micros")
+    earlier = own_period.rangeBetween(Window.unboundedPreceding, -1)
     count = F.zeroifnull("_count") + F.count("score").over(earlier)
     total = F.zeroifnull("_sum") + F.zeroifnull(F.sum("score").over(earlier))
     return placed.withColumn("_alone", alone).select(

@@ -87,7 +87,7 @@ def _salted_join(facts: DataFrame, entries: DataFrame, how: str) -> DataFrame:
     hot, measures = workspace.materialize_measuring(hot_keys(facts, "_key"), top=F.max("count"))
     most_salts = min(shuffle_partitions(facts.sparkSession), _MAX_SALTS)
     share = F.col("count") / (measures["top"] or 1)
-    plan = F.broadcast(hot.select(F.col("_key").alias("_hot_key"), F.ceil(share * most_salts).cast("int").alias("_salts")))
+    plan = F.broadcast(hot.select("_key", F.ceil(share * most_salts).cast("int")).toDF("_hot_key", "_salts"))
     is_hot = F.col("_key").eqNullSafe(F.col("_hot_key"))
     salts = F.coalesce("_salts", F.lit(1))
 

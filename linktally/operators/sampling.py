@@ -40,7 +40,8 @@ def shuffle_minibatches(df: DataFrame, batch_size: int, epochs: int, seed: int =
         raise ValueError("batch_size and epochs must be positive")
     repeated = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     draws_per_epoch = (2**63 - 1) // epochs
-    draw = (F.col("epoch") - 1) * draws_per_epoch + F.pmod(random_key("minibatch", seed, "epoch", "id"), draws_per_epoch)
+    within_epoch = F.pmod(random_key("minibatch", seed, "epoch", "id"), draws_per_epoch)
+    draw = (F.col("epoch") - 1) * draws_per_epoch + within_epoch
     rows, total = number_by_draw(repeated, draw, "id", "_place")
     place = f"(_place - (epoch - 1) * {total // epochs}L)"
     cut = {"batch": F.expr(f"{place} div {batch_size}"), "slot": F.expr(f"int({place} % {batch_size})")}

@@ -175,7 +175,7 @@ def prepare_pooling(df: DataFrame, vectors: WordVectors, key: str = "id") -> tup
 
 
 def pool_title_vectors(df: DataFrame, vectors: WordVectors, key: str = "id") -> DataFrame:
-    """Replace ``title`` by ``known_words`` and ``title_vector``, the mean over 20 slots of which unused ones are zero."""
+    """Replace ``title`` by ``known_words`` and ``title_vector``: the mean over 20 slots, unused ones being zero."""
     prepared, pool = prepare_pooling(df, vectors, key)
 
     def compute(titles: pa.Array) -> list[pa.Array]:
@@ -189,7 +189,8 @@ def vocabulary_coverage(titles: DataFrame, vocabulary: DataFrame, by: str) -> Da
     """Per value of ``by``: how many title words are in ``vocabulary``, and how many titles lose all or some of them."""
     known = LookupTable.of(vocabulary.select("word", F.lit(1).alias("known")), "word")
     words = titles.select("id", by, F.explode_outer(title_words("title")).alias("word"))
-    per_title = known.attach(words).groupBy("id", by).agg(F.count("word").alias("words"), F.count("known").alias("known"))
+    marked = known.attach(words)
+    per_title = marked.groupBy("id", by).agg(F.count("word").alias("words"), F.count("known").alias("known"))
     return per_title.groupBy(by).agg(
         F.count("*").alias("title_count"),
         F.sum("words").alias("word_count"),

@@ -53,7 +53,8 @@ def load_dataset(spark: SparkSession, folder: str) -> Dataset:
     path = table_path(folder, CLEAN_POSTS)
     files.require(spark, path, "prepared dataset")
     counts = {
-        kind: read_csv(spark, csv_path(folder, f"{kind}_counts"), f"{kind} string, count bigint") for kind in ENTITY_KINDS
+        kind: read_csv(spark, csv_path(folder, f"{kind}_counts"), f"{kind} string, count bigint")
+        for kind in ENTITY_KINDS
     }
     return Dataset(read_parquet(spark, path, schemas.CLEAN_POSTS), counts)
 

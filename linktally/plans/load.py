@@ -134,7 +134,7 @@ def _commits(batched: DataFrame, batch_count: int, batches_per_commit: int) -> l
 
 
 def merge_refreshes(items: DataFrame, refreshes: DataFrame, target: KeyedTable) -> None:
-    """Merge later fetches into a stored item table, which starts as ``items`` if it is absent. The newest fetch wins."""
+    """Merge later fetches into a stored item table, which starts as ``items`` if absent. The newest fetch wins."""
     if not target.exists():
         target.upsert(items.selectExpr("*", "bigint(NULL) AS fetch_id", "timestamp(NULL) AS fetched_at"))
     target.upsert(refreshes, FETCH_ORDER)

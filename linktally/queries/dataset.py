@@ -76,7 +76,7 @@ SELECT kind, len(counts) AS original_keys, list_sum(counts)::BIGINT AS original_
        len(kept) AS kept_keys, list_sum(kept)::BIGINT AS kept_count, kept_count / original_count AS kept_share
 FROM (SELECT *, list_filter(counts, lambda c: c >= cut_off) AS kept
       FROM (SELECT *, counts[(len(counts) + 3) // 5 + 1] AS cut_off
-            FROM (SELECT kind, list(count ORDER BY count) AS counts FROM ({AUTHOR_DOMAIN_COUNTS_SQL}) GROUP BY kind)))"""
+            FROM (SELECT kind, list(count ORDER BY count) AS counts FROM ({AUTHOR_DOMAIN_COUNTS_SQL}) GROUP BY 1)))"""
 
 
 def build_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,8 @@ FROM ({ID_MAPS_SQL})"""
 
 def split_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean posts split 80/10/10 at random, saved by split and read back."""
-    return save_splits(clean_posts(spark, data_dir), new_folder(spark, "dataset")).select("id", "domain", "score", "split")
+    splits = save_splits(clean_posts(spark, data_dir), new_folder(spark, "dataset"))
+    return splits.select("id", "domain", "score", "split")
 
 
 def shuffle_minibatches(spark: SparkSession, data_dir: str) -> DataFrame:

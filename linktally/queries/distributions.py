@@ -7,7 +7,7 @@ from linktally.operators import distributions, sketches, summaries
 from linktally.queries import inputs
 from linktally.queries.inputs import VALID_STORIES_SQL
 from linktally.queries.items import SCORE_DISTRIBUTION_SQL, score_distribution
-from linktally.session import side_by_side
+from linktally.session import for_each
 from linktally.sources.tables import read_table
 
 
@@ -56,19 +56,20 @@ LOG_SCORE_DISTRIBUTION_SQL = f"SELECT score, log10(score) AS log_score, count FR
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and quartiles of the score count table and of the post archive."""
-    score_counts = summaries.score_distribution(inputs.valid_stories(spark, data_dir))
-    posts = read_table(spark, data_dir, "posts").select("score", "time", "comments")
+    sources = {
+        "score_counts": summaries.score_distribution(inputs.valid_stories(spark, data_dir)),
+        "posts": read_table(spark, data_dir, "posts").select("score", "time", "comments"),
+    }
 
-    def describe(source: str, df: DataFrame) -> DataFrame:
-        return distributions.describe_numeric(df).select(F.lit(source).alias("source"), "*")
+    def describe(source: str) -> DataFrame:
+        return distributions.describe_numeric(sources[source]).select(F.lit(source).alias("source"), "*")
 
-    first, second = side_by_side(spark, lambda: describe("score_counts", score_counts), lambda: describe("posts", posts))
-    return first.unionByName(second)
+    return DataFrame.unionByName(*for_each(spark, describe, sources).values())
 
 
 DESCRIBE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
-    f"""SELECT '{source}' AS source, '{column}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std,
-               min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+    f"""SELECT '{source}' AS source, '{column}' AS column_name, count(x) AS count, avg(x) AS mean,
+               stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
                quantile_cont(x, 0.75) AS p75, max(x) AS max
         FROM (SELECT "{column}"::DOUBLE AS x FROM {rows})"""
     for source, rows, columns in (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linktally.functions.urls import REGISTRY_LABELS
 from linktally.operators import summaries
 from linktally.operators.domains import DomainTally, method_differences
 from linktally.queries import inputs
@@ -12,8 +13,8 @@ _TRIMMED_LINKS_SQL = f"(SELECT {inputs.trimmed_sql('url')} AS url FROM url_expor
 
 LINK_DOMAINS_SQL = rf"""(
 SELECT domain AS rule_domain,
-       nullif(array_to_string(CASE WHEN len(labels) >= 3 AND labels[-2] IN ('co', 'com', 'net', 'org', 'gov', 'edu', 'ac')
-                                   THEN labels[-3:] ELSE labels[-2:] END, '.'), '') AS heuristic_domain
+       nullif(array_to_string(if(len(labels) >= 3 AND labels[-2] IN {REGISTRY_LABELS}, labels[-3:], labels[-2:]), '.'),
+              '') AS heuristic_domain
 FROM (SELECT domain, string_split(regexp_replace(lower(regexp_extract(
                  regexp_replace(url, '^https?://', ''), '^[^/?#]*')), '^www\.', ''), '.') AS labels
       FROM {with_domain_sql(_TRIMMED_LINKS_SQL)}))"""
@@ -50,7 +51,8 @@ def domain_method_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOMAIN_METHOD_DIFFERENCES_SQL = f"""
-SELECT *, count(*) AS url_count FROM {LINK_DOMAINS_SQL} WHERE rule_domain IS DISTINCT FROM heuristic_domain GROUP BY ALL"""
+SELECT *, count(*) AS url_count FROM {LINK_DOMAINS_SQL}
+WHERE rule_domain IS DISTINCT FROM heuristic_domain GROUP BY ALL"""
 
 
 def domain_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

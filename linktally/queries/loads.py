@@ -102,7 +102,8 @@ def load_progress_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_PROGRESS_LEDGER_SQL = f"""
-SELECT batch_number, source_rows, written_rows, sum(written_rows) OVER (ORDER BY batch_number)::BIGINT AS total_processed,
+SELECT batch_number, source_rows, written_rows,
+       sum(written_rows) OVER (ORDER BY batch_number)::BIGINT AS total_processed,
        last_processed_time, last_processed_id,
        CASE WHEN batch_number = max(batch_number) OVER () THEN 'completed' ELSE 'running' END AS status
 FROM (SELECT batch_number, count(*) AS source_rows, count(*) FILTER (title <> '') AS written_rows,

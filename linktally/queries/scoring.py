@@ -15,9 +15,10 @@ _DATED_POSTS_SQL = f"""(
     FROM {CLEAN_POSTS_SQL} WHERE time IS NOT NULL)"""
 
 _ERROR_STATISTICS_SQL = "count(actual) AS post_count, avg((predicted - actual) ^ 2) AS test_loss, " + ", ".join(
-    f"avg({value.format(side)}) AS {side}_{scale}_score_mean, stddev_samp({value.format(side)}) AS {side}_{scale}_score_std"
+    f"{aggregate}({value.format(side)}) AS {side}_{scale}_score_{statistic}"
     for scale, value in (("log", "{}"), ("raw", "exp({}) - 1"))
     for side in ("predicted", "actual")
+    for statistic, aggregate in (("mean", "avg"), ("std", "stddev_samp"))
 )
 
 
@@ -41,7 +42,8 @@ def _forward_sql(rows: str, key: str, layers: int = 4) -> str:
         value = "bias + list_inner_product(weights, features)"
         rows = f"""(
     SELECT {key}, list({value if layer == layers else f"greatest({value}, 0)"} ORDER BY unit) AS features
-    FROM {rows}, (SELECT unit, bias, weights::DOUBLE[] AS weights FROM model_layers WHERE layer = {layer}) GROUP BY ALL)"""
+    FROM {rows}, (SELECT unit, bias, weights::DOUBLE[] AS weights FROM model_layers WHERE layer = {layer})
+    GROUP BY ALL)"""
     return f"(SELECT {key}, features[1] AS predicted FROM {rows})"
 
 
@@ -65,7 +67,8 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _REQUESTS_SQL = f"""(
-    SELECT DISTINCT *, request_id AS id, coalesce(time, received_at) AS scored_time, {utc_sql("scored_time")} AS utc_time
+    SELECT DISTINCT *, request_id AS id, coalesce(time, received_at) AS scored_time,
+           {utc_sql("scored_time")} AS utc_time
     FROM {inputs.with_domain_sql("prediction_requests")})"""
 
 PREDICT_SCORES_SQL = f"""

@@ -1,6 +1,8 @@
 """Declared schemas of the standard tables and of the files that jobs hand to each other."""
 
-_ITEM_FIELDS = "type string, author string, time timestamp, title string, text string, url string, score int, dead boolean"
+_ITEM_FIELDS = (
+    "type string, author string, time timestamp, title string, text string, url string, score int, dead boolean"
+)
 
 SITE_ITEMS = f"id bigint, {_ITEM_FIELDS}"
 ITEM_REFRESHES = f"fetch_id bigint, id bigint, {_ITEM_FIELDS}, fetched_at timestamp"

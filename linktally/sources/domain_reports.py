@@ -32,7 +32,8 @@ def _percentage(tally: DomainTally, decimals: int) -> Column:
 
 def write_frequencies(tally: DomainTally, folder: str) -> None:
     """``domain,frequency,percentage``, most frequent first, with four decimals."""
-    export_csv(tally.most_frequent_first().withColumn("percentage", _percentage(tally, 4)), folder, "domain_frequencies")
+    frequencies = tally.most_frequent_first().withColumn("percentage", _percentage(tally, 4))
+    export_csv(frequencies, folder, "domain_frequencies")
 
 
 def write_summary(tally: DomainTally, input_name: str, folder: str) -> DataFrame:

@@ -143,10 +143,12 @@ class JdbcTable:
 
     def _merge_from(self, staging: JdbcTable, columns: list[str]) -> None:
         key, names = _quoted(self.key), [_quoted(column) for column in columns]
+        assignments = ", ".join(f"{name} = staged.{name}" for name in names if name != key)
+        values = ", ".join(f"staged.{name}" for name in names)
         self._execute(
             f"MERGE INTO {self.name} stored USING {staging.name} staged ON stored.{key} = staged.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = staged.{name}' for name in names if name != key)} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({', '.join(f'staged.{name}' for name in names)})"
+            f"WHEN MATCHED THEN UPDATE SET {assignments} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})"
         )
 
     def _execute(self, *statements: str) -> None:

@@ -103,8 +103,8 @@ class KeyedTable:
         incoming = stamped(latest_per_key(updates, [self.key], version) if version else updates)
         touched = []
         if snapshot["folders"]:
-            incoming, measures = workspace.materialize_measuring(incoming, touched=F.collect_set(self._bucket(snapshot)))
-            touched = measures["touched"]
+            incoming, found = workspace.materialize_measuring(incoming, buckets=F.collect_set(self._bucket(snapshot)))
+            touched = found["buckets"]
         # One shuffle serves both to find each key's winner and to gather the files of a bucket in a few tasks.
         slices = max(_LEAST_TASKS_PER_BUCKET, shuffle_partitions(self.spark) // (len(touched) or snapshot["buckets"]))
         candidates = (

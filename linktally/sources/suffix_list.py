@@ -19,8 +19,9 @@ def read_suffix_rules(spark: SparkSession, path: str) -> DataFrame:
     lines, total = text_files.read_pieces(spark, path, "\n")
     (private_from,) = lines.where(F.col("value").contains(_PRIVATE_SECTION)).agg(F.min("place")).first()
     rule = F.lower(F.regexp_extract("value", r"\S+", 0))
+    kind = F.when(rule.startswith("!"), "exception").when(rule.startswith("*."), "wildcard").otherwise("plain")
     return lines.where((rule != "") & ~rule.startswith("//")).select(
         F.regexp_replace(rule, r"^(\*\.|!)", "").alias("suffix"),
-        F.when(rule.startswith("!"), "exception").when(rule.startswith("*."), "wildcard").otherwise("plain").alias("kind"),
+        kind.alias("kind"),
         (F.col("place") > (total if private_from is None else private_from)).alias("is_private"),
     )

@@ -9,7 +9,9 @@ from linktally.operators.domains import DomainMethod
 from linktally.sources.keyed_table import KeyedTable
 from linktally.streaming.increments import FileFeed, Increment
 
-PREDICTIONS = "request_id bigint, received_at timestamp, scored_time timestamp, domain string, log_score double, score double"
+PREDICTIONS = (
+    "request_id bigint, received_at timestamp, scored_time timestamp, domain string, log_score double, score double"
+)
 
 
 def start_predictions(feed: FileFeed, model: ScoreModel, domains: DomainMethod, target: KeyedTable) -> StreamingQuery:

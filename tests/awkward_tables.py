@@ -34,15 +34,18 @@ AUTHORS = [
 WORDS = ["data", "ai", "computer", "null", "nan", "uptodate", "c", "html5", "said", "zero", "k"]
 TITLE_PIECES = [
     *WORDS,
-    *("", " ", "\t", "\n", "\x1f", NO_BREAK, WIDE_SPACE, "\N{ZERO WIDTH SPACE}", "Up-to-date", "C++", "HTML5?!", "DATA"),
-    *("Open  Source", "GitHub", "Python", "\N{ARABIC-INDIC DIGIT THREE}", "x\N{SUPERSCRIPT TWO}", "\N{ROCKET}"),
+    *("", " ", "\t", "\n", "\x1f", NO_BREAK, WIDE_SPACE, "\N{ZERO WIDTH SPACE}"),
+    *("Up-to-date", "C++", "HTML5?!", "DATA", "Open  Source", "GitHub", "Python"),
+    *("\N{ARABIC-INDIC DIGIT THREE}", "x\N{SUPERSCRIPT TWO}", "\N{ROCKET}"),
     *("caf\N{LATIN SMALL LETTER E WITH ACUTE}", "\N{KELVIN SIGN}"),
 ]
 CORPUS_WORDS = [
     *["the"] * 12,
-    *("", "", "The", "null", "nan", "NA", "[UNK]", "a,b", '"so"', '"', "a\\", "tab\tbed", "two\nlines", "\r", "#1", NO_BREAK),
-    *("\N{ROCKET}", "\N{FULLWIDTH DIGIT TWO}"),
+    *("", "", "The", "null", "nan", "NA", "[UNK]", "a,b", '"so"', '"', "a\\", "tab\tbed", "two\nlines", "\r", "#1"),
+    *(NO_BREAK, "\N{ROCKET}", "\N{FULLWIDTH DIGIT TWO}"),
 ]
+HOST_LABELS = ["a", "b", "www", "co", "City", "A_b", "", "x\ny", "\N{ROCKET}", "long" * 12]
+PATHS = ["", "/", "/a.PDF", "/Own er/x.tar.gz?q=1", "?to=a@b.xa/c.d", "#/x.y", '/a,"b"\\', "/x.toolong", "/a.b\n"]
 INSTANTS = [
     datetime(2024, 1, 1, tzinfo=UTC),
     datetime(2025, 1, 1, tzinfo=UTC),
@@ -68,17 +71,17 @@ _ARROW_TYPES = {
 def awkward_url(rng: random.Random) -> str | None:
     """A link put together from odd schemes, user info, hosts, ports and paths."""
     if rng.random() < 0.08:
-        return rng.choice([None, "", " ", "https://", "localhost", "http://192.0.2.1/", "https://[::1]/a.b", "see text"])
+        return rng.choice([None, "", " ", "https://", "localhost", "http://192.0.2.1/", "https://[::1]/a.b", "no link"])
     if rng.random() < 0.3:
         return "https://www.hot.example/owner/page"
-    labels = rng.choices(["a", "b", "www", "co", "City", "A_b", "", "x\ny", "\N{ROCKET}", "long" * 12], k=rng.randrange(4))
+    labels = rng.choices(HOST_LABELS, k=rng.randrange(4))
     parts = [
         rng.choice(["", "", "", "", " ", NO_BREAK]),
         rng.choice(["https://", "https://", "https://", "http://", "http://", "", "HTTP://", "ftp://", "//"]),
         rng.choice(["", "", "", "guest@", "a:b@c@", " "]),
         ".".join([*labels, rng.choice([*(suffix for suffix, _, _ in SUFFIX_RULES), "EXAMPLE", "unknown"])]),
         rng.choice(["", "", "", ".", "..", ":8080", "\x1f", ". "]),
-        rng.choice(["", "/", "/a.PDF", "/Own er/x.tar.gz?q=1", "?to=a@b.xa/c.d", "#/x.y", '/a,"b"\\', "/x.toolong", "/a.b\n"]),
+        rng.choice(PATHS),
     ]
     return "".join(parts)
 
@@ -158,7 +161,10 @@ def write_awkward_tables(folder: Path, scale: int, seed: int = 7) -> str:
     tables = {
         "site_items": [_item(rng, 5 * i) for i in range(4500 * scale)],
         "item_refreshes": delivered_twice(
-            [(i, *_item(rng, rng.choice([0, rng.randrange(300), 2**40])), rng.choice(INSTANTS)) for i in range(700 * scale)]
+            [
+                (i, *_item(rng, rng.choice([0, rng.randrange(300), 2**40])), rng.choice(INSTANTS))
+                for i in range(700 * scale)
+            ]
         ),
         "url_export": delivered_twice([(i, awkward_url(rng)) for i in range(2500 * scale)]),
         "load_runs": [_load_run(rng, i) for i in range(150 * scale)],

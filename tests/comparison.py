@@ -38,7 +38,7 @@ def _sorted_rows(table: pa.Table) -> list[dict[str, Any]]:
 
 def _close(actual: Any, expected: Any) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(actual, list) and isinstance(expected, list) and actual and isinstance(actual[0], float):
         return len(actual) == len(expected) and np.allclose(actual, expected, rtol=1e-9, atol=1e-9)
     return actual == expected

@@ -37,7 +37,8 @@ def test_preparing_again_replaces_the_dataset(spark, small_dir, folder):
 def test_splits_hold_every_clean_post_in_the_right_shares(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     posts = sorted(tuples(dataset.split_posts(spark, data_dir)))
-    assert [post[:3] for post in posts] == sql_rows(f"SELECT id, domain, score FROM {inputs.CLEAN_POSTS_SQL} ORDER BY id", data_dir)
+    clean = sql_rows(f"SELECT id, domain, score FROM {inputs.CLEAN_POSTS_SQL} ORDER BY id", data_dir)
+    assert [post[:3] for post in posts] == clean
     older = posts[: len(posts) // 2]
     for name, share in sampling.TRAIN_VALIDATION_TEST.items():
         assert abs(sum(post[3] == name for post in posts) - share * len(posts)) <= 1
@@ -53,7 +54,8 @@ def test_split_sizes_are_within_one_row(spark, rows):
 
 def test_split_depends_on_the_seed_and_not_on_the_layout(spark, many_partitions):
     def split(partitions, seed):
-        return sorted(tuples(sampling.random_split(spark.range(500).repartition(partitions), sampling.TRAIN_TEST, seed)))
+        rows = spark.range(500).repartition(partitions)
+        return sorted(tuples(sampling.random_split(rows, sampling.TRAIN_TEST, seed)))
 
     assert split(1, 42) == split(7, 42) != split(1, 43)
 
@@ -77,8 +79,9 @@ def test_each_epoch_is_a_new_permutation(spark, medium_dir):
 def test_unknown_words_are_dropped_and_unused_slots_count_as_zero(frame):
     vectors = WordVectors.checked(frame([("b", 1, [0.0, 4.0]), ("a", 0, [2.0, 0.0])], schemas.WORD_VECTORS))
     posts = frame([(1, "B zzz a"), (2, "zzz a " * 25 + "b"), (3, None)], "id bigint, title string")
-    assert sorted(tuples(titles.encode_titles(posts, vectors))) == [(1, [1, 0] + [2] * 18), (2, [0] * 20), (3, [2] * 20)]
-    assert sorted(tuples(titles.pool_title_vectors(posts, vectors))) == [(1, 2, [0.1, 0.2]), (2, 20, [2, 0]), (3, 0, [0, 0])]
+    encoded, pooled = titles.encode_titles(posts, vectors), titles.pool_title_vectors(posts, vectors)
+    assert sorted(tuples(encoded)) == [(1, [1, 0] + [2] * 18), (2, [0] * 20), (3, [2] * 20)]
+    assert sorted(tuples(pooled)) == [(1, 2, [0.1, 0.2]), (2, 20, [2, 0]), (3, 0, [0, 0])]
 
 
 def test_record_function_sees_nulls_and_exact_integers(frame):

@@ -18,12 +18,12 @@ from tests.helpers import column, story, tuples
 def test_white_space_is_what_python_takes_it_to_be(frame):
     assert set(WHITESPACE) == {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
     texts = [f"{c}a{c}{c}b{c}" for c in map(chr, range(0x3100))]
-    cleaned = frame([(text,) for text in texts], "text string").select(trim_whitespace("text"), collapse_whitespace("text"))
+    cleaned = frame(zip(texts), "text string").select(trim_whitespace("text"), collapse_whitespace("text"))
     assert tuples(cleaned) == [(text.strip(), " ".join(text.split())) for text in texts]
 
 
 def test_title_words_join_across_deleted_characters(frame):
-    titles = frame([("State-of-the-art C++ caf\N{LATIN SMALL LETTER E WITH ACUTE}",), ("a\tb  !",), ("",)], "title string")
+    titles = frame(zip(["State-of-the-art C++ caf\N{LATIN SMALL LETTER E WITH ACUTE}", "a\tb  !", ""]), "title string")
     assert tuples(titles.select(title_words("title"))) == [(["stateoftheart", "c", "caf"],), (["ab"],), ([],)]
 
 
@@ -60,7 +60,9 @@ def test_batches_are_cut_before_cleaning_and_measured_after(frame):
     assert len(processed.columns) == len(items.columns) + 1 + 24
 
 
-@pytest.mark.parametrize(("scale", "expected"), [(ScoreScale(3, 2), 3.0), (ScoreScale(3, 0), None), (ScoreScale(None, None), None)])
+@pytest.mark.parametrize(
+    ("scale", "expected"), [(ScoreScale(3, 2), 3.0), (ScoreScale(3, 0), None), (ScoreScale(None, None), None)]
+)
 def test_fixed_scale_needs_no_batches(frame, scale, expected):
     assert column(preprocess_items(frame([(9,)], "score int"), scale), "score_zscore") == [expected]
 

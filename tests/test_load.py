@@ -65,14 +65,16 @@ def test_crash_between_rows_and_cursor_is_repaired_by_a_restart(spark, items, ta
     assert result.input_bounds["row_count"] == 5
     assert stored(target) == stored(uninterrupted)
     assert run_states(target) == [("completed", 7, 5)]
-    batches = target.ledger().batches().select("batch_number", "source_rows", "written_rows", "total_processed", "status")
+    counts = ("source_rows", "written_rows", "total_processed")
+    batches = target.ledger().batches().select("batch_number", *counts, "status")
     assert sorted(tuples(batches)) == [(1, 3, 2, 2, "running"), (2, 3, 3, 5, "running"), (3, 2, 2, 7, "completed")]
 
 
 def test_limited_run_is_continued_by_the_next(items, table):
     options = LoadOptions(batch_size=3, limit=4)
     first, second = (run_load(items, "items", table, options) for _ in range(2))
-    assert (first.status, first.run.cursor, first.run.total_processed) == ("running", (as_utc("2024-01-05 12:00"), 1), 3)
+    assert (first.status, first.run.total_processed) == ("running", 3)
+    assert first.run.cursor == (as_utc("2024-01-05 12:00"), 1)
     assert (second.status, second.run.id, second.run.total_processed) == ("completed", first.run.id, 7)
 
 
@@ -106,7 +108,8 @@ def test_columns_and_filter_reach_the_source_database(spark, items, database, ta
     source = JdbcTable(spark, database, "items")
     source.append(items)
     scan = plan(source.read().where("score >= 10").select("id", "score"))
-    assert "*GreaterThanOrEqual(score,10)" in scan and "struct<id:bigint,score:int>" in scan and "numPartitions=2" in scan
+    for pushed in ("*GreaterThanOrEqual(score,10)", "struct<id:bigint,score:int>", "numPartitions=2"):
+        assert pushed in scan
 
     run_load(source.read(), source.name, table, LoadOptions(columns=["score"], where="score >= 10"))
 

@@ -42,4 +42,5 @@ def test_latest_row_per_key_is_cut_down_before_the_shuffle(spark, small_dir, que
     ],
 )
 def test_no_python_no_cross_join_and_no_single_partition(spark, small_dir, query):
-    assert not re.search("Python|InArrow|CartesianProduct|NestedLoop|Arguments: SinglePartition", plan(query(spark, small_dir)))
+    unwanted = "Python|InArrow|CartesianProduct|NestedLoop|Arguments: SinglePartition"
+    assert not re.search(unwanted, plan(query(spark, small_dir)))

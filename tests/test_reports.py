@@ -16,7 +16,8 @@ from tests.helpers import column, csv_records, part_files, plan, story, tuples
 
 
 def test_twelve_hour_clock_merges_night_and_noon_and_starts_on_sunday(frame, folder):
-    rows = [story(1, "2024-01-07 00:30"), story(2, "2024-01-07 12:30", score=100), story(3, "2024-01-05 13:00"), story(4, None)]
+    on_sunday = [story(1, "2024-01-07 00:30"), story(2, "2024-01-07 12:30", score=100)]
+    rows = [story(3, "2024-01-05 13:00"), story(4, None), *on_sunday]
     items = frame(rows, schemas.SITE_ITEMS)
     reports.export_day_hour_summary(items, folder)
     assert csv_records(Path(folder, "day_hour_summary.csv"))[1:] == [
@@ -38,16 +39,18 @@ def test_period_is_half_open_and_in_time_order(frame):
     ]
     items = frame(rows, schemas.SITE_ITEMS)
     assert column(filters.stories_in_period(items, "2024-01-01", "2025-01-01"), "id") == [2, 1]
-    assert column(filters.stories_in_period(items, "2024-01-01", "2025-01-01", literal_precedence=True), "id") == [4, 2, 1, 5]
+    loosely = filters.stories_in_period(items, "2024-01-01", "2025-01-01", literal_precedence=True)
+    assert column(loosely, "id") == [4, 2, 1, 5]
 
 
 def test_authors_are_exported_by_rank_and_by_name(frame, folder):
     posted = [("ann", 3), ("ann", 1), ("ann", 1), ("Ann", 2), ("../b", 5), *[(None, 1)] * 5]
-    items = frame([story(i, author=author, score=score) for i, (author, score) in enumerate(posted)], schemas.SITE_ITEMS)
+    items = frame([story(i, author=name, score=score) for i, (name, score) in enumerate(posted)], schemas.SITE_ITEMS)
     counts = reports.export_author_score_counts(items, folder, ranks=[1, 2, 99], names=["Ann"])
     assert set(tuples(counts)) == {("ann", 1, 1, 2), ("ann", 1, 3, 1), ("../b", 2, 5, 1), ("Ann", None, 2, 1)}
     assert len(list(Path(folder).iterdir())) == 3
-    assert csv_records(Path(folder, reports.author_export_name("ann") + ".csv")) == [["score", "count"], ["1", "2"], ["3", "1"]]
+    export = Path(folder, reports.author_export_name("ann") + ".csv")
+    assert csv_records(export) == [["score", "count"], ["1", "2"], ["3", "1"]]
     assert column(summaries.author_summary(items), "total_count") == [5, 3, 1, 1]
 
 
@@ -95,7 +98,7 @@ def test_history_of_a_hot_author_who_posts_mostly_at_one_instant(spark):
     assert len(found) == len(rows)
     for _, author, time, _, *history in found:
         earlier = [score for _, other, then, score in rows if author and other == author and then < time]
-        assert history == ([len(earlier), pytest.approx(np.mean(earlier)), max(earlier)] if earlier else [0, None, None])
+        assert history == pytest.approx([len(earlier), np.mean(earlier), max(earlier)] if earlier else [0, None, None])
 
 
 def test_monthly_copy_rewrites_and_reads_single_months(spark, frame, folder):

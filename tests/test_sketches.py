@@ -20,7 +20,8 @@ def data_dir(request):
 
 
 def test_monthly_quantiles(spark, data_dir):
-    scores = dict(sql_rows(f"SELECT strftime({utc_sql()}, '%Y-%m'), list(score) FROM {VALID_STORIES_SQL} GROUP BY 1", data_dir))
+    by_month = f"SELECT strftime({utc_sql()}, '%Y-%m'), list(score) FROM {VALID_STORIES_SQL} GROUP BY 1"
+    scores = dict(sql_rows(by_month, data_dir))
     months = tuples(distributions.approx_monthly_score_quantiles(spark, data_dir))
     assert {month: count for month, count, *_ in months} == {month: len(values) for month, values in scores.items()}
     for month, count, *quantiles in months:

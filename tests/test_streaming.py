@@ -93,7 +93,8 @@ def test_domain_frequencies_count_each_file_once(spark, feed, folder):
 
 def test_day_hour_summary_takes_stories_of_any_age(spark, frame, feed, folder):
     live = LiveDayHourSummary(spark, folder)
-    for rows in ([story(1, "2024-01-07 13:00"), story(2, None)], [story(3, "2018-01-07 13:59", score=100), story(4, None)]):
+    recent, ancient = story(1, "2024-01-07 13:00"), story(3, "2018-01-07 13:59", score=100)
+    for rows in ([recent, story(2, None)], [ancient, story(4, None)]):
         deliver(frame(rows, schemas.SITE_ITEMS), feed)
         live.start(feed).awaitTermination()
     assert set(tuples(live.read())) == {("Sun", "13", 2, 50.5, 1.0), (None, None, 2, 1.0, 0.0)}

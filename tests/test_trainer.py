@@ -48,4 +48,5 @@ def test_rows_are_averaged_over_the_shards_that_use_them(spark, most, waves, epo
         weights = [weight for _, (weight,) in sorted(tuples(matrix.weights_in(parameters)))]
         assert weights == pytest.approx(2 * np.array(per_epoch), rel=1e-5)
     mean_word = np.mean([word for *_, word in dealt])
-    assert [*losses, trainer.evaluate(parameters, shards, counting_learner())] == pytest.approx([mean_word] * 3, rel=1e-5)
+    assert losses == pytest.approx([mean_word] * 2, rel=1e-5)
+    assert trainer.evaluate(parameters, shards, counting_learner()) == pytest.approx(mean_word)
