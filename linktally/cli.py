@@ -81,7 +81,7 @@ def _items(spark: SparkSession, args: Namespace) -> DataFrame:
 def _docs(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.text:
         return corpus.text_as_documents(spark, args.corpus)
-    return read_parquet(spark, args.corpus, schemas.CORPUS_DOCS, spread=True)
+    return read_parquet(spark, args.corpus, schemas.CORPUS_DOCS)
 
 
 def _feed(spark: SparkSession, args: Namespace) -> FileFeed:

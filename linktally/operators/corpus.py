@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linktally import tasks
 from linktally.functions.draws import DEFAULT_SEED, uniform
 from linktally.functions.text import space_separated
 from linktally.operators.dictionaries import build_id_map
@@ -22,9 +23,18 @@ THINNING_THRESHOLD = 1e-5
 STRETCH_LENGTH = 1024
 
 
+def word_lists(docs: DataFrame) -> DataFrame:
+    """The space-separated ``words`` of each stretch of ``text``, and the position at which they ``start``."""
+    split = docs.select("doc_id", space_separated("text").alias("words"))
+    starts = f"explode(sequence(0, greatest(array_size(words) - 1, 0), {STRETCH_LENGTH})) AS start"
+    own_words = f"slice(words, start + 1, {STRETCH_LENGTH}) AS words"
+    return tasks.spread(split.selectExpr("*", starts).selectExpr("doc_id", "start", own_words))
+
+
 def corpus_tokens(docs: DataFrame) -> DataFrame:
     """One row per space-separated word of ``text``, with its zero-based ``pos`` in the document. Case is kept."""
-    return docs.select("doc_id", F.posexplode(space_separated("text")).alias("pos", "word"))
+    tokens = word_lists(docs).select("doc_id", "start", F.posexplode("words").alias("offset", "word"))
+    return tokens.selectExpr("doc_id", "start + offset AS pos", "word")
 
 
 def build_vocabulary(word_counts: DataFrame, min_count: int = MIN_WORD_COUNT) -> DataFrame:

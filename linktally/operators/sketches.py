@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linktally import tasks, workspace
 from linktally.functions.calendar import month_label, utc_date
 from linktally.functions.literals import small_frame
-from linktally.functions.text import space_separated
+from linktally.operators.corpus import word_lists
 
 SCORE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -76,7 +76,7 @@ def frequent_words(docs: DataFrame, share: float = 1e-3, error: float = 1e-4) ->
     """
     tasks.ship_package(docs.sparkSession)
     counters = math.ceil(1 / error)
-    summaries = docs.select(space_separated("text").alias("words")).mapInArrow(
+    summaries = word_lists(docs).mapInArrow(
         lambda batches: _heavy_hitters(batches, counters), "word string, count bigint"
     )
     estimates, measures = workspace.materialize_measuring(

@@ -4,16 +4,15 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from linktally import schemas
+from linktally import schemas, tasks
 from linktally.functions.draws import DEFAULT_SEED
 from linktally.operators.dictionaries import value_counts
 from linktally.operators.domains import DomainMethod
 from linktally.operators.encoding import ENTITY_KINDS, clean_posts
 from linktally.operators.sampling import TRAIN_VALIDATION_TEST, random_split
-from linktally.session import for_each
+from linktally.session import for_each, side_by_side
 from linktally.sources import files
 from linktally.sources.csv_files import csv_path, export_csv, read_csv
 from linktally.sources.tables import read_parquet, save_parquet, table_path
@@ -41,11 +40,11 @@ def export_entity_counts(posts: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 def prepare_dataset(spark: SparkSession, archive_path: str, domains: DomainMethod, folder: str) -> Dataset:
     """Clean the Parquet archive and save the result in ``folder``, in place of an earlier one."""
-    archive = read_parquet(spark, archive_path, schemas.POSTS, spread=True)
-    kept = Observation()
-    posts = save_parquet(clean_posts(archive, domains).observe(kept, F.count("*").alias("n")), folder, CLEAN_POSTS)
-    log.info("Kept %d of %d posts", kept.get["n"], read_parquet(spark, archive_path, schemas.POSTS).count())
-    return Dataset(posts, export_entity_counts(posts, folder))
+    archive = read_parquet(spark, archive_path, schemas.POSTS)
+    posts = save_parquet(clean_posts(tasks.spread(archive), domains), folder, CLEAN_POSTS)
+    counts, kept, read = side_by_side(spark, lambda: export_entity_counts(posts, folder), posts.count, archive.count)
+    log.info("Kept %d of %d posts", kept, read)
+    return Dataset(posts, counts)
 
 
 def load_dataset(spark: SparkSession, folder: str) -> Dataset:

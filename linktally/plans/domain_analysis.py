@@ -13,13 +13,13 @@ log = logging.getLogger(__name__)
 
 
 def analyse_domains(
-    spark: SparkSession, csv_path: str, method: DomainMethod, output_folder: str | None = None, multiline: bool = True
+    spark: SparkSession, csv_path: str, method: DomainMethod, output_folder: str | None = None
 ) -> DomainTally:
     """Count the domains of the CSV's ``url`` column and write all three results, by default beside the input.
 
     The links are read once. A missing file or a header without ``url`` is refused before anything is written.
     """
-    tally = DomainTally.of(read_url_csv(spark, csv_path, multiline), method)
+    tally = DomainTally.of(read_url_csv(spark, csv_path), method)
     folder = output_folder or files.parent(spark, csv_path)
     side_by_side(
         spark,

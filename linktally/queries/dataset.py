@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktally import workspace
+from linktally import tasks, workspace
 from linktally.operators import dictionaries, encoding, profiling, sampling
 from linktally.operators.dictionaries import MIN_POSTS, build_id_map
 from linktally.operators.encoding import ENTITY_KINDS, PostEncoder
@@ -150,7 +150,7 @@ def _as_word_list(post: dict[str, Any]) -> dict[str, Any] | None:
 
 def filter_map_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's own Python function at work: usable posts with their label and title words."""
-    posts = read_table(spark, data_dir, "posts", spread=True).drop("time", "comments")
+    posts = tasks.spread(read_table(spark, data_dir, "posts")).drop("time", "comments")
     return filter_map(posts, _as_word_list, "id bigint, author string, log_score double, title_words array<string>")
 
 

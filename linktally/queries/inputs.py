@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linktally import tasks
 from linktally.operators import encoding, filters
 from linktally.operators.domains import SuffixRules
 from linktally.sources.tables import read_table
@@ -98,8 +99,9 @@ STORIES_WITH_DOMAIN_SQL = with_domain_sql(VALID_STORIES_SQL)
 
 
 def clean_posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The archived posts that can be trained on, with their ``domain``."""
-    return encoding.clean_posts(read_table(spark, data_dir, "posts", spread), suffix_rules(spark, data_dir))
+    """The archived posts that can be trained on, with their ``domain``. Pass ``spread`` ahead of costly work."""
+    posts = read_table(spark, data_dir, "posts")
+    return encoding.clean_posts(tasks.spread(posts) if spread else posts, suffix_rules(spark, data_dir))
 
 
 CLEAN_POSTS_SQL = f"""(SELECT * FROM {with_domain_sql("posts")}
@@ -108,4 +110,4 @@ CLEAN_POSTS_SQL = f"""(SELECT * FROM {with_domain_sql("posts")}
 
 def corpus_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents for learning word vectors."""
-    return read_table(spark, data_dir, "corpus_docs", spread=True)
+    return read_table(spark, data_dir, "corpus_docs")

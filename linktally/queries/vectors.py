@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linktally import tasks
 from linktally.functions.calendar import utc_date
 from linktally.models import clusters, similarity
 from linktally.operators import titles
@@ -14,7 +15,7 @@ from linktally.workspace import new_folder
 
 
 def _titled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "posts", spread=True).where(F.col("title").isNotNull())
+    return tasks.spread(read_table(spark, data_dir, "posts")).where(F.col("title").isNotNull())
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

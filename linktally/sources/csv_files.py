@@ -5,16 +5,28 @@ Strings survive unchanged: padding, quotes, backslashes, line breaks, and words
 field is null and ``""`` is the empty string.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from linktally.sources import files
+from linktally.operators.lookups import LookupTable
+from linktally.operators.ranking import number_rows
+from linktally.sources import files, text_files
 from linktally.sources.tables import require_columns
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads "" as null unless nullValue is something else, so it is set to a run of Unicode noncharacters.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0\ufdd1\ufdd2"}
+_RECORD_OPTIONS = {name: READ_OPTIONS[name] for name in ("escape", "nullValue")}
+
+_BYTES_FOR_ONE_TASK = 32 << 20
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTED_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|[^",]*+),)*+{_QUOTED_TEXT}\z'
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -35,15 +47,56 @@ def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def read_url_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_url_csv(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
     """The ``url`` column of a CSV file or folder, wherever it stands in the header.
 
-    A missing file or a header without ``url`` is refused at once. Quoted line breaks tie a file to a single task;
-    where there are none, ``multiline=False`` lets Spark split large files.
+    A missing file or a header without ``url`` is refused at once. Spark gives a CSV that may hold quoted line breaks
+    to a single task, so a file that would hold the job up is ``split`` by lines instead.
     """
     files.require(spark, path, "CSV file")
-    options = {**READ_OPTIONS, "multiLine": multiline}
     header = spark.read.options(**_DIALECT).csv(path).columns
     require_columns(header, ["url"], f"The CSV at {path}")
     schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**options).schema(schema).csv(path).select("url")
+    if _has_outsize_file(spark, path) if split is None else split:
+        return _read_split(spark, path, schema).select("url")
+    return _read_whole_files(spark, path, schema).select("url")
+
+
+def _has_outsize_file(spark: SparkSession, path: str) -> bool:
+    total = files.size_in_bytes(spark, path)
+    if total <= _BYTES_FOR_ONE_TASK:
+        return False
+    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    return largest > max(_BYTES_FOR_ONE_TASK, 2 * total / spark.sparkContext.defaultParallelism)
+
+
+def _read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One task per file. Where lines end in CR LF, Spark reads a CR LF inside a field as LF."""
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
+def _read_split(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read lines in parallel, and join those that belong to one record.
+
+    A line with an odd number of quotes opens a record that the next such line closes. A stray quote outside a quoted
+    field defeats that rule, and then only Spark's own reader can tell the records apart.
+    """
+    is_odd = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    if spark.read.text(path).where(is_odd).isEmpty():
+        return spark.read.options(**READ_OPTIONS).schema(schema).csv(path, multiLine=False)
+
+    lines = text_files.read_pieces(spark, path, "\n", keep_empty=True).rows
+    odd_lines, count = number_rows(lines.where(is_odd), ["place"], "number")
+    strays = odd_lines.where((F.col("number") % 2 == 0) & ~F.col("value").rlike(_ENDS_INSIDE_QUOTED_FIELD))
+    if count % 2 or not strays.isEmpty():
+        log.warning("%s has quotes outside quoted fields, so each of its files is read by one task", path)
+        return _read_whole_files(spark, path, schema)
+
+    spans = odd_lines.groupBy(F.expr("number div 2").alias("span")).agg(F.min("place"), F.max("place"))
+    covered = spans.toDF("span", "first", "last").select("span", F.explode(F.sequence("first", "last")).alias("place"))
+    body = LookupTable.of(covered, "place").attach(lines.where(~F.col("starts_file")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    joined = body.where("span IS NOT NULL").groupBy("span").agg(F.array_join(in_order, "\n").alias("value"))
+    records = body.where("span IS NULL").select("value").union(joined.select("value"))
+    record = F.rtrim("value", F.lit("\r"))
+    return records.where(record != "").select(F.from_csv(record, schema.toDDL(), _RECORD_OPTIONS)["url"].alias("url"))

@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def size_of_input(spark: SparkSession, uri: str) -> int:
+    """The size of a file that ``DataFrame.inputFiles`` names, which it does in percent-encoded form."""
+    return size_in_bytes(spark, unquote(uri))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if absent."""
     system, location = _locate(spark, path)

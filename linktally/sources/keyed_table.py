@@ -79,8 +79,10 @@ class KeyedTable:
         return self._read(snapshot, snapshot["folders"])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of those buckets in which the keys of ``rows`` fall."""
+        """The current rows of at least those buckets in which the keys of ``rows`` fall."""
         snapshot = self._required_snapshot()
+        if len(snapshot["folders"]) <= 1:
+            return self._read(snapshot, snapshot["folders"])
         return self._read(snapshot, rows.agg(F.collect_set(self._bucket(snapshot))).first()[0])
 
     def last_tag(self) -> str | None:

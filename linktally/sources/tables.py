@@ -7,33 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally import schemas
 from linktally.sources import files
 
-_BYTES_WORTH_A_TASK = 96 << 10
-_BYTES_PER_SCAN_TASK = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the standard table ``name`` lies in ``data_dir``."""
     return files.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one of the standard tables; see :func:`read_parquet`."""
-    return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], spread)
-
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the standard tables."""
+    return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
-def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    """Read Parquet files with the given schema.
 
-    Pass ``spread`` ahead of costly per-row work: an input with too few files and bytes to occupy every core is then
-    dealt out over them. Larger inputs are never shuffled for this.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if not spread or len(df.inputFiles()) >= cores or not files.exists(spark, path):
-        return df
-    size = files.size_in_bytes(spark, path)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else df
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet files with the given schema."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def save_parquet(df: DataFrame, folder: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:

@@ -26,8 +26,8 @@ def write_pieces(pieces: DataFrame, folder: str, name: str, separator: str) -> s
     return path
 
 
-def read_pieces(spark: SparkSession, path: str, separator: str) -> Numbered:
-    """The non-empty pieces between separators as ``value``, each with its zero-based ``place`` in reading order.
+def read_pieces(spark: SparkSession, path: str, separator: str, keep_empty: bool = False) -> Numbered:
+    """``(place, value, starts_file)`` for the pieces between separators, placed from 0 in reading order.
 
     Spark cuts the files into byte ranges at separators, so no task sees more than its own range, however long a line
     is. Pieces are numbered within their range and shifted by the sizes of the ranges before, without a shuffle.
@@ -37,7 +37,7 @@ def read_pieces(spark: SparkSession, path: str, separator: str) -> Numbered:
     pieces = workspace.materialize(
         spark.read.text(path, lineSep=separator)
         .select("value", *(f"_metadata.{name}" for name in byte_range))
-        .where(F.col("value") != "")
+        .where((F.col("value") != "") | keep_empty)
         .withColumn("serial", F.monotonically_increasing_id())
     )
     # One row per input split, which is a list that Spark already holds in order to plan the scan.
@@ -45,17 +45,21 @@ def read_pieces(spark: SparkSession, path: str, separator: str) -> Numbered:
     starts = [0, *accumulate(size for *_, size in ranges)]
     shifts = small_frame(
         spark,
-        [(name, block, start - first_serial) for (name, block, first_serial, _), start in zip(ranges, starts)],
-        "file_name string, file_block_start bigint, shift bigint",
+        [(name, block, first_serial, start) for (name, block, first_serial, _), start in zip(ranges, starts)],
+        "file_name string, file_block_start bigint, first_serial bigint, start bigint",
     )
-    placed = pieces.join(F.broadcast(shifts), byte_range)
-    return Numbered(placed.select((F.col("serial") + F.col("shift")).alias("place"), "value"), starts[-1])
+    placed = pieces.join(F.broadcast(shifts), byte_range).selectExpr(
+        "start + serial - first_serial AS place",
+        "value",
+        "file_block_start = 0 AND serial = first_serial AS starts_file",
+    )
+    return Numbered(placed, starts[-1])
 
 
 def read_corpus(spark: SparkSession, path: str) -> Numbered:
     """The space-separated words of a text as ``(token_number, word)``."""
     words, total = read_pieces(spark, path, " ")
-    return Numbered(words.toDF("token_number", "word"), total)
+    return Numbered(words.selectExpr("place AS token_number", "value AS word"), total)
 
 
 def write_corpus(sorted_tokens: DataFrame, folder: str, name: str) -> str:

@@ -133,7 +133,7 @@ class LiveAuthorSummary:
             "true AS changed",
         )
         return (
-            differences.unionByName(self._totals.read(), allowMissingColumns=True)
+            differences.unionByName(self._totals.read_near(differences), allowMissingColumns=True)
             .groupBy("author")
             .agg(*(F.sum(name).alias(name) for name in schema.names[1:]), F.bool_or("changed").alias("changed"))
             .where("changed")

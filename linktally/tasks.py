@@ -1,4 +1,4 @@
-"""Running NumPy code inside Spark tasks, on Arrow batches."""
+"""Getting costly work into tasks: spreading small inputs over the cores, and running NumPy on Arrow batches."""
 
 import io
 import threading
@@ -15,10 +15,27 @@ from pyspark.sql.types import StructType
 from linktally import workspace
 from linktally.sources import files
 
+_BYTES_WORTH_A_TASK = 96 << 10
+_BYTES_PER_SCAN_TASK = 128 << 20
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out over the cores if they come from too few files and bytes to occupy them all.
+
+    Use it ahead of costly per-row work. Larger inputs are left as they are, and never shuffled for this.
+    """
+    spark, paths = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return df
+    size = sum(files.size_of_input(spark, path) for path in paths)
+    partitions = min(cores, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(partitions) if partitions > 1 and size < cores * _BYTES_PER_SCAN_TASK else df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, whether or not it is installed there."""
     context = spark.sparkContext
