@@ -131,6 +131,7 @@ def _analyse_domains(spark: SparkSession, args: Namespace) -> None:
     _argument("target", "keyed table to write, or a table of the target database"),
     _argument("--source-database", "JSON file with the JDBC url and options of the source", type=_database),
     _argument("--target-database", "the same for the target", type=_database),
+    _switch("--no-create-database", "do not create a missing target database"),
     _argument("--columns", "source columns to carry over", nargs="+", default=load.STORY_COLUMNS),
     _argument("--where", "SQL condition on the source rows; by default the valid stories"),
     _argument("--batch-size", "source rows per batch", type=int, default=load.LoadOptions.batch_size),
@@ -146,6 +147,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     cursor = None if args.resume_time is None else Cursor(args.resume_time, args.resume_id)
     source = JdbcTable(spark, args.source_database, args.items).read() if args.source_database else _items(spark, args)
     database = args.target_database
+    if database and not args.no_create_database:
+        database.create_if_absent(spark)
     target = JdbcTable(spark, database, args.target) if database else KeyedTable(spark, args.target)
     options = load.LoadOptions(args.columns, args.where, args.batch_size, cursor, not args.no_auto_resume, args.limit)
     load.run_load(source, args.items, target, options)
@@ -341,5 +344,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.job(spark or build_session(f"linktally {args.command}"), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"linktally {args.command}: {error}\n")

@@ -7,7 +7,8 @@ lower-case ``http://`` and ``https://`` count as a scheme before a host; a link
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linktally.functions.text import trim_whitespace
+from linktally.functions.literals import sql_string
+from linktally.functions.text import WHITESPACE
 
 # Labels under which country registries commonly hand out names, as in bbc.co.uk.
 REGISTRY_LABELS = ("co", "com", "net", "org", "gov", "edu", "ac")
@@ -19,9 +20,10 @@ _FIRST_SEGMENT = _SCHEME + r"[^/?#]*+/([^/?#]*)"
 _FILE_TYPE = r"\A(?://|[A-Za-z]+://)?+[^/?#]*+/[^?#]*\.([A-Za-z0-9]{1,5})(?:[?#]|\z)"
 
 
-def host(url: Column | str) -> Column:
+def host(url: str) -> Column:
     """The lower-case host, without user info, port, padding and trailing dots."""
-    return F.lower(F.rtrim(trim_whitespace(F.regexp_extract(url, _HOST, 1)), F.lit(".")))
+    unpadded = f"btrim(regexp_extract(`{url}`, r'{_HOST}'), {sql_string(WHITESPACE)})"
+    return F.expr(f"lower(trim(TRAILING '.' FROM {unpadded}))")
 
 
 def last_labels(name: Column, count: int) -> Column:

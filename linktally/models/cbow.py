@@ -20,7 +20,8 @@ from linktally.operators.corpus import Vocabulary
 log = logging.getLogger(__name__)
 
 _EXAMPLES_PER_SHARD = ShardSize(least=2048, most=262_144)
-_STEPS_BETWEEN_MERGES = 1024
+_STEPS_BETWEEN_MERGES = 16_384
+_MOST_EPOCHS_BETWEEN_MERGES = 10
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ def train_cbow(
         outputs.starting_from(target_counts, "target", only_bias),
     )
     steps_per_epoch = count // (shards.per_wave * settings.batch_size) + 1
-    epochs_per_merge = max(1, _STEPS_BETWEEN_MERGES // steps_per_epoch)
+    epochs_per_merge = min(max(1, _STEPS_BETWEEN_MERGES // steps_per_epoch), _MOST_EPOCHS_BETWEEN_MERGES)
     epochs = range(1, settings.epochs + 1)
     parameters, losses = trainer.train(start, shards, network, epochs, settings.seed, epochs_per_merge)
     for epoch, loss in zip(epochs, losses):

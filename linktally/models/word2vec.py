@@ -30,13 +30,16 @@ _TOKENS_PER_SHARD = ShardSize(least=32_000, most=1_000_000)
 _RUN_LENGTH, _RUNS_PER_BATCH = 16, 8
 # All words of a minibatch share their noise words, which turns the update into matrix products (Ji et al., 2016).
 _SHARED_NOISE_WORDS = 32
+_ADAGRAD_EPSILON = 1e-4
 
 
 def _adagrad_step(table: LocalRows, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    weights, squares = table.state
-    seen = squares[rows] + np.square(gradient)
-    squares[rows] = seen
-    weights[rows] -= rate * gradient / np.sqrt(seen + 1e-4)
+    """Adagrad with one scale per row, kept in the row's last column. That halves what shards have to exchange."""
+    state = table.weights[rows]
+    squares = np.square(state[:, -1]) + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+    state[:, :-1] -= (rate / np.sqrt(squares + _ADAGRAD_EPSILON))[:, None] * gradient
+    state[:, -1] = np.sqrt(squares)
+    table.weights[rows] = state
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -57,9 +60,9 @@ class Word2Vec:
 
     @property
     def matrices(self) -> list[Matrix]:
-        """A word's vector as context, which is the result, and its vector as target. Both carry Adagrad's sums."""
+        """A word's vector as context, which is the result, and its vector as target. Both end in Adagrad's scale."""
         used = "array_remove(array_distinct(token_ids), -1)"
-        return [Matrix("context", self.width, 2, used), Matrix("target", self.width, 2, used)]
+        return [Matrix(name, self.width + 1, rows_used=used) for name in ("context", "target")]
 
     def fit(self, parameters: LocalParameters, examples: pa.Table, random: np.random.Generator) -> Loss:
         """One pass over passages in which rare words are -1: they keep their place but take no part."""
@@ -104,15 +107,17 @@ class Word2Vec:
         noise: np.ndarray,
     ) -> float:
         context_rows, amounts = bag_matrix(bags, seen / seen.sum(axis=1, keepdims=True))
-        hidden = amounts @ contexts.weights[context_rows]
-        true_odds = _sigmoid(np.einsum("ij,ij->i", hidden, targets.weights[truth]))
-        noise_odds = _sigmoid(hidden @ targets.weights[noise].T) * (noise != truth[:, None])
+        hidden = amounts @ contexts.weights[context_rows, :-1]
+        true_vectors, noise_vectors = targets.weights[truth, :-1], targets.weights[noise, :-1]
+        true_odds = _sigmoid(np.einsum("ij,ij->i", hidden, true_vectors))
+        noise_odds = _sigmoid(hidden @ noise_vectors.T) * (noise != truth[:, None])
         noise_weight = self.negatives / len(noise)
 
-        candidates = np.column_stack([truth, np.broadcast_to(noise, noise_odds.shape)])
-        target_rows, errors = bag_matrix(candidates, np.column_stack([true_odds - 1, noise_weight * noise_odds]))
-        of_hidden = errors @ targets.weights[target_rows]
-        _adagrad_step(targets, target_rows, errors.T @ hidden, self.learning_rate)
+        true_errors, noise_errors = (true_odds - 1)[:, None], noise_weight * noise_odds
+        of_hidden = true_errors * true_vectors + noise_errors @ noise_vectors
+        of_targets = np.vstack([true_errors * hidden, noise_errors.T @ hidden])
+        target_rows, owners = bag_matrix(np.concatenate([truth, noise])[:, None])
+        _adagrad_step(targets, target_rows, owners.T @ of_targets, self.learning_rate)
         _adagrad_step(contexts, context_rows, amounts.T @ of_hidden, self.learning_rate)
         return -float(np.log(true_odds + 1e-7).sum() + noise_weight * np.log(1 - noise_odds + 1e-7).sum())
 
@@ -140,5 +145,7 @@ def train_word_vectors(docs: DataFrame, model: Word2Vec = Word2Vec(), workers: i
     )
     parameters, losses = trainer.train(start, shards, model, range(1, model.epochs + 1), model.seed)
     log.info("Mean word2vec loss per epoch: %s", losses)
-    vectors = contexts.weights_in(parameters).selectExpr("int(row_id) AS token_index", "weights AS vector")
+    vectors = contexts.weights_in(parameters).selectExpr(
+        "int(row_id) AS token_index", f"slice(weights, 1, {model.width}) AS vector"
+    )
     return vocabulary.rows.join(vectors, "token_index").select("word", "count", "token_index", "vector")

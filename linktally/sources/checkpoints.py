@@ -37,21 +37,19 @@ class Checkpoints:
         table = f"epoch-{epoch}-{uuid.uuid4().hex}"
         # Packed floats do not compress.
         parameters.write.parquet(files.join(self.folder, table), compression="none")
-        previous = files.read_last_json(self.spark, self.folder)
-        number = previous["number"] + 1 if previous else 1
+        previous = files.latest_record(self.spark, self.folder)
         record = {
-            "number": number,
             "epoch": epoch,
             "shape": self.shape,
             "workers": workers,
             "parameters": table,
             "history": [losses._asdict() for losses in history],
         }
-        files.publish_json(self.spark, files.join(self.folder, f"{number:06d}.json"), record)
+        files.publish_record(self.spark, self.folder, record, after=previous["number"] if previous else 0)
 
     def latest(self) -> Checkpoint | None:
         """The latest checkpoint, if there is one. That of a model with another shape is refused."""
-        record = files.read_last_json(self.spark, self.folder)
+        record = files.latest_record(self.spark, self.folder)
         if record is None:
             return None
         if record["shape"] != json.loads(json.dumps(self.shape)):

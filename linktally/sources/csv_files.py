@@ -43,6 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the export ``name`` in ``folder``, in place of an earlier one, and return it as read back."""
     path = csv_path(folder, name)
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_DIALECT).csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
@@ -98,5 +99,5 @@ def _read_split(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
     joined = body.where("span IS NOT NULL").groupBy("span").agg(F.array_join(in_order, "\n").alias("value"))
     records = body.where("span IS NULL").select("value").union(joined.select("value"))
-    record = F.rtrim("value", F.lit("\r"))
+    record = F.expr(r"trim(TRAILING '\r' FROM value)")
     return records.where(record != "").select(F.from_csv(record, schema.toDDL(), _RECORD_OPTIONS)["url"].alias("url"))

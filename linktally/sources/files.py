@@ -1,11 +1,15 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Part files, markers, staging folders and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
 
 
 def join(folder: str, *names: str) -> str:
@@ -14,7 +18,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,9 +46,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def size_of_input(spark: SparkSession, uri: str) -> int:
-    """The size of a file that ``DataFrame.inputFiles`` names, which it does in percent-encoded form."""
-    return size_in_bytes(spark, unquote(uri))
+def size_of_few_inputs(df: DataFrame, fewer_than: int) -> int | None:
+    """The bytes in the files that ``df`` reads; None, without fetching their names, if there are that many or more."""
+    uris = df._jdf.inputFiles()
+    return sum(size_in_bytes(df.sparkSession, unquote(uri)) for uri in uris) if len(uris) < fewer_than else None
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free or holds nothing but the output of an earlier Spark job."""
+    system, location = _locate(spark, path)
+    if system.isFile(location) or not all(map(_SPARK_OUTPUT.match, list_names(spark, path))):
+        raise FileExistsError(f"{path} is not the output of an earlier job and will not be replaced")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -89,7 +101,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def read_last_json(spark: SparkSession, folder: str) -> Any | None:
-    """The JSON document whose name sorts last in ``folder``; None if there is none."""
-    names = [name for name in list_names(spark, folder) if name.endswith(".json")]
-    return read_json(spark, join(folder, names[-1])) if names else None
+def _record_path(folder: str, number: int) -> str:
+    return join(folder, f"{number:09d}.json")
+
+
+def latest_record(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The last of the numbered JSON records in ``folder``, found by bisection since there may be very many."""
+    present, absent = 0, 1
+    while exists(spark, _record_path(folder, absent)):
+        present, absent = absent, 2 * absent
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        present, absent = (middle, absent) if exists(spark, _record_path(folder, middle)) else (present, middle)
+    return read_json(spark, _record_path(folder, present)) if present else None
+
+
+def publish_record(spark: SparkSession, folder: str, record: dict[str, Any], after: int) -> None:
+    """Add the record that follows the one whose ``number`` is ``after``, or 0 for the first."""
+    publish_json(spark, _record_path(folder, after + 1), {**record, "number": after + 1})

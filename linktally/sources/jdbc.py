@@ -5,11 +5,13 @@ Table names go into SQL as they are given, as in Spark's own JDBC source, so the
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from linktally.sources.keyed_table import stamped, stored_schema
 from linktally.sources.ledger import LEDGER_SUFFIX, ProgressLedger
 
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+_POSTGRESQL_URL = re.compile(r"(jdbc:postgresql://[^/]*/)([^?]+)(.*)")
 
 
 @dataclass(frozen=True)
@@ -34,15 +37,30 @@ class Database:
         """The options with which Spark reads or writes ``table``."""
         return {**_TRANSFER_OPTIONS, **self.options, "url": self.url, "dbtable": table}
 
-    @contextmanager
-    def connect(self, spark: SparkSession) -> Iterator[Any]:
-        """A ``java.sql.Connection`` whose statements are committed together, or not at all."""
+    def create_if_absent(self, spark: SparkSession) -> None:
+        """Create a missing PostgreSQL database through the server's maintenance one. Other systems are left alone."""
+        address = _POSTGRESQL_URL.fullmatch(self.url)
+        if address is None:
+            return
+        server, name, parameters = address.groups()
+        with closing(replace(self, url=f"{server}postgres{parameters}")._open(spark)) as connection:
+            lookup = connection.prepareStatement("SELECT oid FROM pg_database WHERE datname = ?")
+            lookup.setString(1, unquote(name))
+            if not lookup.executeQuery().next():
+                connection.createStatement().execute(f"CREATE DATABASE {_quoted(unquote(name))}")
+
+    def _open(self, spark: SparkSession) -> Any:
         if jdbc_class := self.options.get("driver"):
             spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+    @contextmanager
+    def connect(self, spark: SparkSession) -> Iterator[Any]:
+        """A ``java.sql.Connection`` whose statements are committed together, or not at all."""
+        connection = self._open(spark)
         try:
             connection.setAutoCommit(False)
             yield connection

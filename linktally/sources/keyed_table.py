@@ -144,7 +144,7 @@ class KeyedTable:
         return {"number": 0, **layout, "tag": None, "folders": {}, "schema": stored_schema(schema).jsonValue()}
 
     def _snapshot(self) -> Snapshot | None:
-        snapshot = files.read_last_json(self.spark, files.join(self.path, "snapshots"))
+        snapshot = files.latest_record(self.spark, files.join(self.path, "snapshots"))
         if snapshot is not None and snapshot["key"] != self.key:
             raise ValueError(f"The table {self.path} is keyed by {snapshot['key']}, not by {self.key}")
         return snapshot
@@ -156,9 +156,7 @@ class KeyedTable:
         return snapshot
 
     def _publish(self, snapshot: Snapshot) -> None:
-        number = snapshot["number"] + 1
-        path = files.join(self.path, "snapshots", f"{number:012d}.json")
-        files.publish_json(self.spark, path, {**snapshot, "number": number})
+        files.publish_record(self.spark, files.join(self.path, "snapshots"), snapshot, after=snapshot["number"])
 
     def _bucket(self, snapshot: Snapshot) -> Column:
         is_integer = isinstance(StructType.fromJson(snapshot["schema"])[self.key].dataType, IntegralType)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linktally import schemas
 from linktally.functions.calendar import Instant, as_utc, instant_literal, month_label
 from linktally.operators.filters import in_period
+from linktally.sources import files
 from linktally.sources.tables import read_parquet, table_path
 
 
@@ -42,6 +43,7 @@ class MonthlyItems:
         return self.read().where(F.col("month").between(first, last) & in_period(start, end))
 
     def _write(self, items: DataFrame, scope: str) -> None:
+        files.require_replaceable(self.spark, self.path)
         # Rebalancing gives small months one file each and splits a large month over many tasks.
         dated = items.withColumn("month", month_label("time")).hint("rebalance", "month")
         dated.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy("month").parquet(self.path)

@@ -26,6 +26,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def save_parquet(df: DataFrame, folder: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Save ``df`` as the table ``name`` in ``folder``, in place of an earlier one, and return it as read back."""
     path = table_path(folder, name)
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

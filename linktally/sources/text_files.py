@@ -22,6 +22,7 @@ def write_pieces(pieces: DataFrame, folder: str, name: str, separator: str) -> s
     The text is a folder of part files that, joined in name order, hold the values in order.
     """
     path = text_path(folder, name)
+    files.require_replaceable(pieces.sparkSession, path)
     pieces.write.mode("overwrite").text(path, lineSep=separator)
     return path
 

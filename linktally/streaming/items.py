@@ -39,10 +39,12 @@ def start_item_load(feed: FileFeed, target: KeyedTable, scale: ScoreScale) -> St
     ledger = target.ledger()
     ledger.create_if_absent()
     target.create_if_absent(preprocess_items(stories, scale).schema)
+    run: Run | None = None
 
     def load(increment: Increment) -> None:
-        run_id = uuid.UUID(increment.stream_id).int >> 65
-        run = ledger.find_run(run_id) or Run(run_id, feed.folder, target.name, datetime.now(UTC))
+        nonlocal run
+        run_id = uuid.UUID(increment.stream_id).int % 2**63
+        run = run or ledger.find_run(run_id) or Run(run_id, feed.folder, target.name, datetime.now(UTC))
         if run.batch_number >= increment.number:
             return
         rows, seen = workspace.materialize_measuring(
@@ -51,6 +53,6 @@ def start_item_load(feed: FileFeed, target: KeyedTable, scale: ScoreScale) -> St
         written = target.upsert(preprocess_items(rows, scale), FETCH_ORDER)
         cursor = Cursor(from_micros(seen["last"].micros), seen["last"].id) if seen["last"] else run.cursor
         entry = (increment.number, seen["rows"], written, *(cursor or (None, None)))
-        ledger.record_batches(run, small_frame(feed.spark, [entry], _BATCH), increment.number)
+        run = ledger.record_batches(run, small_frame(feed.spark, [entry], _BATCH), increment.number)
 
     return feed.start(stories, load)

@@ -27,11 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Use it ahead of costly per-row work. Larger inputs are left as they are, and never shuffled for this.
     """
-    spark, paths = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores:
-        return df
-    size = sum(files.size_of_input(spark, path) for path in paths)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = files.size_of_few_inputs(df, fewer_than=cores) or 0
     partitions = min(cores, size // _BYTES_WORTH_A_TASK)
     return df.repartition(partitions) if partitions > 1 and size < cores * _BYTES_PER_SCAN_TASK else df
 

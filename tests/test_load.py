@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,13 @@ def test_history_lists_the_ledgers_of_a_folder(spark, items, folder):
         run_load(items, "items", KeyedTable(spark, f"{folder}/{name}"), LoadOptions(batch_size=3, limit=limit))
     history = progress_history(spark, folder).select("target_table", "recency", "status", "total_processed")
     assert sorted(tuples(history)) == [("a", 1, "running", 1), ("a", 2, "completed", 7), ("b", 1, "completed", 7)]
+
+
+@pytest.mark.parametrize("present", [False, True])
+def test_missing_postgresql_database_is_created(spark, monkeypatch, present):
+    connection, opened = Mock(), []
+    connection.prepareStatement().executeQuery().next.return_value = present
+    monkeypatch.setattr(Database, "_open", lambda self, _: opened.append(self.url) or connection)
+    Database("jdbc:postgresql://db.example/story%20features?ssl=true").create_if_absent(spark)
+    assert opened == ["jdbc:postgresql://db.example/postgres?ssl=true"]
+    assert connection.createStatement().execute.mock_calls == [call('CREATE DATABASE "story features"')] * (not present)

@@ -4,9 +4,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from linktally import workspace
+from linktally import tasks, workspace
 from linktally.session import for_each, side_by_side
 from linktally.sources import files
+from linktally.sources.csv_files import export_csv
+from tests.helpers import plan
 
 
 def unconfigured_session(master: str, setting: str | None) -> Mock:
@@ -41,10 +43,33 @@ def test_published_file_is_never_replaced(spark, folder):
     files.publish_json(spark, path, {"writer": 1})
     with pytest.raises(FileExistsError):
         files.publish_json(spark, path, {"writer": 2})
-    assert files.read_last_json(spark, folder) == {"writer": 1}
+    assert files.read_json(spark, path) == {"writer": 1}
 
 
 def test_concurrent_actions_return_in_order_and_pass_errors_on(spark):
     assert for_each(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == {3: 3, 1: 1, 2: 2}
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_latest_record_is_found_among_many(spark, folder):
+    assert files.latest_record(spark, folder) is None
+    for number in range(1, 13):
+        files.publish_record(spark, folder, {}, after=number - 1)
+        assert files.latest_record(spark, folder) == {"number": number}
+
+
+@pytest.mark.parametrize("foreign", ["counts.csv", "counts.csv/notes.txt"])
+def test_export_replaces_only_earlier_exports(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path), "counts")
+    assert (tmp_path / foreign).read_text() == "mine"
+
+
+def test_only_inputs_of_few_files_are_spread(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("xxhash64(id) AS noise")
+    for name, count in (("one file 100%", 1), ("many", spark.sparkContext.defaultParallelism)):
+        rows.repartition(count).write.parquet(str(tmp_path / name))
+        assert ("RoundRobin" in plan(tasks.spread(spark.read.parquet(str(tmp_path / name))))) == (count == 1)
