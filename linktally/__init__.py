@@ -1 +1,8 @@
-"""Spark jobs for link-sharing and voting data: reports, loads, word vectors and score models."""
+"""Spark jobs for the data of a link-sharing and voting site: reports, loads, word vectors and score models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions that they need with them, so executors do not have to have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

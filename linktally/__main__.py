@@ -1,6 +1,148 @@
-"""``python -m linktally``, and the script to give to ``spark-submit``."""
+"""The command line. Every job function is a command, and its parameters are the command's arguments."""
+
+import argparse
+import dataclasses
+import inspect
+import json
+import logging
+import types
+import typing
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from linktally.plans import (
+    baselines,
+    corpus,
+    database_load,
+    dataset,
+    distributions,
+    domains,
+    embeddings,
+    loads,
+    reports,
+    scoring,
+    similarity,
+    training,
+    training_logs,
+)
+from linktally.sources.schemas import CSV_WRITE
+from linktally.streaming import jobs as streams
+
+JOB_MODULES = (
+    *(reports, distributions, domains, loads, database_load, streams),
+    *(corpus, embeddings, similarity, dataset, training, baselines, scoring, training_logs),
+)
+
+# No result depends on these.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs write one checkpoint per step; let Spark remove those that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # Recording the Python call site of every column expression dominates the planning of wide projections.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def instant(text: str) -> datetime:
+    """An ISO 8601 time. One that names no zone is in UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def add_argument(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    """Offer a job's parameter on the command line: by position if it has no default, otherwise as an option."""
+    if isinstance(annotation, types.UnionType):
+        annotation = typing.get_args(annotation)[0]
+    container = typing.get_origin(annotation)
+    if container is Callable:
+        return
+    if container is Mapping:
+        # A file keeps passwords out of the process list.
+        kind = {"type": lambda path: json.loads(Path(path).read_text()), "help": "a JSON file"}
+    elif container is Sequence:
+        kind = {"type": typing.get_args(annotation)[0], "nargs": "*"}
+    elif annotation is bool:
+        kind = {"action": argparse.BooleanOptionalAction}
+    else:
+        kind = {"type": instant if annotation is datetime else annotation}
+
+    if default is inspect.Parameter.empty:
+        command.add_argument(name, **kind)
+    else:
+        command.add_argument("--" + name.replace("_", "-"), default=default, **{"help": "default: %(default)s", **kind})
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """One command for each public function that takes a session first and returns a DataFrame or a running stream."""
+    parser = argparse.ArgumentParser(prog="linktally", description="Spark jobs for link-sharing and voting data.")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for module in JOB_MODULES:
+        for name, job in vars(module).items():
+            if not inspect.isfunction(job) or job.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            signature = inspect.signature(job)
+            first, *parameters = signature.parameters.values()
+            if first.name != "spark" or signature.return_annotation not in (DataFrame, StreamingQuery):
+                continue
+
+            description = inspect.getdoc(job).replace("``", "")
+            command = commands.add_parser(
+                name.replace("_", "-"),
+                help=description.splitlines()[0].replace("%", "%%"),
+                description=description,
+                formatter_class=argparse.RawDescriptionHelpFormatter,
+            )
+            command.set_defaults(job=job)
+            for parameter in parameters:
+                if dataclasses.is_dataclass(parameter.default):
+                    for field in dataclasses.fields(parameter.default):
+                        add_argument(command, field.name, field.type, getattr(parameter.default, field.name))
+                else:
+                    add_argument(command, parameter.name, parameter.annotation, parameter.default)
+            if signature.return_annotation is not StreamingQuery:
+                command.add_argument("--save", help="a new folder for the result: Parquet, or CSV if it ends in .csv")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name."""
+    parser = build_parser()
+    given = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("linktally").setLevel(logging.INFO)
+    job = given["job"]
+    spark = spark or SparkSession.builder.appName(job.__name__).config(map=SESSION_SETTINGS).getOrCreate()
+
+    try:
+        arguments = {}
+        for name, parameter in inspect.signature(job).parameters.items():
+            if dataclasses.is_dataclass(parameter.default):
+                fields = {field.name: given[field.name] for field in dataclasses.fields(parameter.default)}
+                arguments[name] = dataclasses.replace(parameter.default, **fields)
+            elif name in given:
+                arguments[name] = given[name]
+        result = job(spark, **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"linktally {job.__name__}: {error}\n")
+
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif not given["save"]:
+        result.show(truncate=60)
+    elif given["save"].endswith(".csv"):
+        result.write.options(**CSV_WRITE).csv(given["save"])
+    else:
+        result.write.parquet(given["save"])
 
-from linktally.cli import main
 
 if __name__ == "__main__":
     main()

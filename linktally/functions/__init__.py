@@ -1 +1 @@
-"""Column expressions, and the small array helpers that run inside tasks."""
+"""Column expressions, and the array conversions that run inside tasks."""

@@ -1,20 +1,18 @@
-"""Conversions between Arrow columns and NumPy matrices, for use inside tasks."""
+"""NumPy inside tasks: Arrow columns as matrices and back, and adding up what the tasks compute."""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def flat_values(lists: ArrowColumn) -> np.ndarray:
-    """The elements of all lists, one list after the other."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
-
-
 def to_matrix(lists: ArrowColumn, width: int) -> np.ndarray:
-    """Lists of ``width`` numbers each, as the rows of a matrix."""
-    return flat_values(lists).reshape(len(lists), width)
+    """The numbers in a list column, as rows of ``width`` values."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
@@ -38,6 +36,24 @@ def unpack_rows(packed: ArrowColumn, width: int) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1, in double precision. All-zero rows stay as they are."""
-    values = matrix.astype(np.float64)
-    lengths = np.linalg.norm(values, axis=1, keepdims=True)
-    return values / np.where(lengths > 0, lengths, 1)
+    values = matrix.astype(np.float64, copy=False)
+    lengths = np.sqrt(np.einsum("ij,ij->i", values, values))
+    return values / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def sum_over_batches(df: DataFrame, compute: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the arrays of fixed ``shape`` that ``compute`` makes of the columns of each batch of rows.
+
+    Each task adds up its own batches and a shuffle by element adds up the tasks, so only the total is collected.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = sum((compute(*batch.columns) for batch in batches), np.zeros(shape)).ravel()
+        elements = np.flatnonzero(partial)
+        yield pa.record_batch({"element": elements, "amount": partial[elements]})
+
+    partials = df.mapInArrow(add_up, "element bigint, amount double")
+    elements, amounts = partials.groupBy("element").sum("amount").toArrow().columns
+    total = np.zeros(shape)
+    total.flat[elements.to_numpy()] = amounts.to_numpy()
+    return total

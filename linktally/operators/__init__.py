@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is stored."""
+"""Transformations that several jobs share."""

@@ -1,201 +1,152 @@
-"""Titles as token ids and as vectors.
-
-Word vectors that fit the broadcast limit are sent to the executors as one matrix, and titles are handled where they
-lie. Larger ones stay a table and are joined to the titles' words.
-"""
-
-from __future__ import annotations
+"""Titles as token ids and as mean word vectors, the form in which every model sees them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linktally import tasks
-from linktally.functions.matrices import flat_values, to_lists, to_matrix
-from linktally.functions.text import title_words
-from linktally.operators.lookups import LookupTable, fits_broadcast
+from linktally.functions.columns import TITLE_WORDS_SQL, title_words
+from linktally.functions.matrices import to_lists, to_matrix
+from linktally.operators.partitioning import fits_broadcast, lookup
 
 TITLE_SLOTS = 20
-TITLE_INPUT = "_title_input"
-
-
-@dataclass(frozen=True)
-class WordVectors:
-    """A table ``(word, token_index, vector)`` of ``size`` words, numbered from 0, with ``width`` values each.
-
-    ``digest`` identifies which word has which index.
-    """
-
-    rows: DataFrame
-    size: int
-    width: int
-    byte_count: int
-    digest: int
-
-    @classmethod
-    def checked(cls, rows: DataFrame, width_if_empty: int = 300) -> WordVectors:
-        """Measure the table. Repeated words, missing vectors, unequal widths and gaps in the numbering are refused."""
-        width = F.array_size("vector")
-        per_word = rows.groupBy("word").agg(
-            F.count("*").alias("copies"), F.max("token_index").alias("index"), F.max(width).alias("width")
-        )
-        found = per_word.selectExpr(
-            "count(*) AS size",
-            "count_if(copies > 1 OR word IS NULL) AS repeated",
-            "count_if(coalesce(width, 0) = 0) AS missing",
-            "min(width) AS narrowest",
-            "max(width) AS widest",
-            "min(index) AS first_index",
-            "max(index) AS last_index",
-            "sum(index) AS index_sum",
-            "sum(octet_length(word) + 4L * width) AS byte_count",
-            "bit_xor(xxhash64(word, bigint(index))) AS digest",
-        ).first()
-        size = found.size
-        if found.repeated:
-            raise ValueError(f"{found.repeated} words are repeated or null")
-        if found.missing:
-            raise ValueError(f"{found.missing} words have no vector")
-        if found.narrowest != found.widest:
-            raise ValueError(f"Vector widths are unequal: from {found.narrowest} to {found.widest}")
-        if size and (found.first_index, found.last_index, found.index_sum) != (0, size - 1, size * (size - 1) // 2):
-            raise ValueError("token_index must run from 0 without gaps")
-        typed = rows.selectExpr("word", "bigint(token_index) AS token_index", "CAST(vector AS array<float>) AS vector")
-        return cls(typed, size, found.widest or width_if_empty, found.byte_count or 0, found.digest or 0)
-
-    def with_padding(self) -> DataFrame:
-        """The rows and one more for unused title slots: no word, the next token index and a zero vector."""
-        padding = self.rows.sparkSession.range(self.size, self.size + 1, numPartitions=1).selectExpr(
-            "string(NULL) AS word", "id AS token_index", f"array_repeat(float(0), {self.width}) AS vector"
-        )
-        return self.rows.unionByName(padding)
-
-    @cached_property
-    def index_table(self) -> LookupTable:
-        """From word to token index."""
-        return LookupTable.of(self.rows.selectExpr("word", "int(token_index) AS token_index"), "word")
-
-    @cached_property
-    def broadcast(self) -> Broadcast | None:
-        """The words and their matrix on every executor, or None if they exceed the broadcast limit."""
-        spark = self.rows.sparkSession
-        if not fits_broadcast(spark, self.byte_count):
-            return None
-        table = self.rows.toArrow().sort_by("token_index")
-        return spark.sparkContext.broadcast((table["word"].combine_chunks(), to_matrix(table["vector"], self.width)))
+DEFAULT_WIDTH = 300
 
+# From a batch of titles to how many known words each has, and to their mean vectors.
+Pool = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-def _known_tokens(df: DataFrame, vectors: WordVectors, key: str) -> DataFrame:
-    words = df.select(key, F.posexplode(title_words("title")).alias("pos", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "token_index")))["token_index"]
-    known = vectors.index_table.attach(words, how="inner")
-    return known.groupBy(key).agg(F.slice(in_order, 1, TITLE_SLOTS).alias("tokenized_title"))
 
+def measure_word_vectors(vectors: DataFrame) -> tuple[int, int, int]:
+    """The number of words, the width of their vectors, and the table's size in bytes.
 
-def _look_up(words: pa.Array, titles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For a batch of word lists: the indices of each one's first known words, run together, and their numbers."""
+    Words without a vector, unequal widths and gaps in the numbering are refused.
+    """
+    width = F.zeroifnull(F.array_size("vector"))
+    word_count, narrowest, widest, first_index, last_index, word_bytes = vectors.agg(
+        F.count("*"),
+        F.min(width),
+        F.max(width),
+        F.min("token_index"),
+        F.max("token_index"),
+        F.sum(F.octet_length("word")),
+    ).first()
+    if word_count == 0:
+        return 0, DEFAULT_WIDTH, 0
+    if narrowest == 0:
+        raise ValueError("Some words have no vector")
+    if narrowest != widest:
+        raise ValueError(f"Vector widths are unequal: from {narrowest} to {widest}")
+    if (first_index, last_index) != (0, word_count - 1):
+        raise ValueError("token_index must run from 0 without gaps")
+    return word_count, widest, word_bytes + 4 * widest * word_count
+
+
+def _first_known_words(titles: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For a batch of word lists: how many slots each fills, and the indices of the words in them, run together."""
     indices = pc.index_in(titles.flatten(), value_set=words).fill_null(-1).to_numpy()
     title = np.repeat(np.arange(len(titles)), titles.value_lengths().fill_null(0).to_numpy())[indices >= 0]
     known = np.bincount(title, minlength=len(titles))
     slot = np.arange(len(title)) - (np.cumsum(known) - known)[title]
-    return indices[indices >= 0][slot < TITLE_SLOTS], np.minimum(known, TITLE_SLOTS)
-
-
-def encode_titles(df: DataFrame, vectors: WordVectors, key: str = "id") -> DataFrame:
-    """Replace ``title`` by ``tokenized_title``: its first 20 known words, padded with the index after the last word."""
-    shared, padding = vectors.broadcast, vectors.size
-    if shared is None:
-        padded = F.concat(F.coalesce("tokenized_title", F.array()), F.array_repeat(F.lit(padding), TITLE_SLOTS))
-        joined = df.drop("title").join(_known_tokens(df, vectors, key), key, "left")
-        return joined.withColumn("tokenized_title", F.slice(padded, 1, TITLE_SLOTS))
+    return np.minimum(known, TITLE_SLOTS), indices[indices >= 0][slot < TITLE_SLOTS]
 
-    def encode(titles: pa.Array) -> list[pa.Array]:
-        indices, known = _look_up(shared.value[0], titles)
-        slots = np.full((len(titles), TITLE_SLOTS), padding, np.int32)
-        slots[np.arange(TITLE_SLOTS) < known[:, None]] = indices
-        return [to_lists(slots)]
 
-    as_words = df.withColumn("title", title_words("title"))
-    return tasks.derive_columns(as_words, ["title"], encode, "tokenized_title array<int>")
-
-
-class PooledTitles(NamedTuple):
-    """For a batch of titles: how many slots hold a known word, and the mean vector over all slots."""
-
-    known_words: np.ndarray
-    vectors: np.ndarray
-
-
-Pool = Callable[[pa.Array], PooledTitles]
-
-
-def _mean_over_slots(matrix: np.ndarray, rows: np.ndarray, known: np.ndarray) -> PooledTitles:
-    """With the longest titles first, those that fill a given slot are a prefix, and the slot is added in one step."""
-    longest_first = np.argsort(-known, kind="stable")
-    starts = (np.cumsum(known) - known)[longest_first]
+def _mean_over_slots(matrix: np.ndarray, known: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Add up each title's rows of the matrix. Titles with equally many words are added in one step."""
+    starts = np.cumsum(known) - known
     sums = np.zeros((len(known), matrix.shape[1]))
-    for slot in range(known.max(initial=0)):
-        filled = np.count_nonzero(known > slot)
-        sums[:filled] += matrix[rows[starts[:filled] + slot]]
+    for length in np.unique(known[known > 0]):
+        titles = np.flatnonzero(known == length)
+        sums[titles] = matrix[indices[np.arange(length)[:, None] + starts[titles]]].sum(axis=0, dtype=np.float64)
     sums /= TITLE_SLOTS
-    return PooledTitles(known.astype(np.int32), sums[np.argsort(longest_first)])
+    return sums
 
 
-def _pool_words(shared: Broadcast, titles: pa.Array) -> PooledTitles:
-    words, matrix = shared.value
-    return _mean_over_slots(matrix, *_look_up(words, titles))
+class TitleEncoder:
+    """Looks up the first 20 known words of titles in a table ``(word, token_index, vector)``.
 
-
-def _pool_joined_vectors(width: int, titles: pa.Array) -> PooledTitles:
-    matrix = flat_values(titles).reshape(-1, width)
-    return _mean_over_slots(matrix, np.arange(len(matrix)), titles.value_lengths().fill_null(0).to_numpy() // width)
-
-
-def prepare_pooling(df: DataFrame, vectors: WordVectors, key: str = "id") -> tuple[DataFrame, Pool]:
-    """Replace ``title`` by the column :data:`TITLE_INPUT`, and give the function that pools batches of it in a task.
-
-    Callers pool and use the vectors in one step, so that 300 numbers per title never travel between the JVM and
-    Python. ``key`` must be unique.
+    Vectors that fit the broadcast limit go to the executors as one matrix, and titles are handled where they lie.
+    Larger ones stay a table and are joined to the titles' words; that needs ``key``, a unique column of the titles.
     """
-    if vectors.broadcast is not None:
-        return df.withColumn(TITLE_INPUT, title_words("title")).drop("title"), partial(_pool_words, vectors.broadcast)
-    slots = _known_tokens(df, vectors, key).select(key, F.posexplode("tokenized_title").alias("pos", "token_index"))
-    filled = LookupTable.of(vectors.rows.drop("word"), "token_index").attach(slots)
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("pos", "vector")))["vector"])
-    joined = df.drop("title").join(filled.groupBy(key).agg(in_order.alias(TITLE_INPUT)), key, "left")
-    return joined, partial(_pool_joined_vectors, vectors.width)
-
-
-def pool_title_vectors(df: DataFrame, vectors: WordVectors, key: str = "id") -> DataFrame:
-    """Replace ``title`` by ``known_words`` and ``title_vector``: the mean over 20 slots, unused ones being zero."""
-    prepared, pool = prepare_pooling(df, vectors, key)
-
-    def compute(titles: pa.Array) -> list[pa.Array]:
-        pooled = pool(titles)
-        return [pa.array(pooled.known_words), to_lists(pooled.vectors)]
-
-    return tasks.derive_columns(prepared, [TITLE_INPUT], compute, "known_words int, title_vector array<double>")
-
-
-def vocabulary_coverage(titles: DataFrame, vocabulary: DataFrame, by: str) -> DataFrame:
-    """Per value of ``by``: how many title words are in ``vocabulary``, and how many titles lose all or some of them."""
-    known = LookupTable.of(vocabulary.select("word", F.lit(1).alias("known")), "word")
-    words = titles.select("id", by, F.explode_outer(title_words("title")).alias("word"))
-    marked = known.attach(words)
-    per_title = marked.groupBy("id", by).agg(F.count("word").alias("words"), F.count("known").alias("known"))
-    return per_title.groupBy(by).agg(
-        F.count("*").alias("title_count"),
-        F.sum("words").alias("word_count"),
-        F.sum("known").alias("known_word_count"),
-        F.try_divide(F.sum("known"), F.sum("words")).alias("known_share"),
-        F.count_if(F.col("known") == 0).alias("titles_without_known_words"),
-        F.count_if(F.col("known") > TITLE_SLOTS).alias("truncated_titles"),
-    )
+
+    def __init__(self, vectors: DataFrame):
+        self.vectors = vectors
+        self.word_count, self.width, size_in_bytes = measure_word_vectors(vectors)
+        self._shared = None
+        if fits_broadcast(vectors.sparkSession, size_in_bytes):
+            table = vectors.toArrow().sort_by("token_index")
+            words_and_matrix = table["word"].combine_chunks(), to_matrix(table["vector"], self.width)
+            self._shared = vectors.sparkSession.sparkContext.broadcast(words_and_matrix)
+
+    def with_token_ids(self, titled: DataFrame, key: str = "id") -> DataFrame:
+        """Add ``tokenized_title``: the words' indices, padded to 20 with the index after the last word's."""
+        shared, padding = self._shared, self.word_count
+        if shared is None:
+            padded = F.concat(F.coalesce("slots", F.array()), F.array_repeat(F.lit(padding), TITLE_SLOTS))
+            token_ids = F.slice(padded, 1, TITLE_SLOTS).cast("array<int>")
+            return self._join_slots(titled, key, "token_index").withColumn("tokenized_title", token_ids).drop("slots")
+
+        @F.arrow_udf("array<int>")
+        def tokenize(titles: pa.Array) -> pa.Array:
+            known, indices = _first_known_words(titles, shared.value[0])
+            slots = np.full((len(titles), TITLE_SLOTS), padding, np.int32)
+            slots[np.arange(TITLE_SLOTS) < known[:, None]] = indices
+            return to_lists(slots)
+
+        return titled.withColumn("tokenized_title", tokenize(title_words("title")))
+
+    def prepare_pooling(self, titled: DataFrame, key: str = "id") -> tuple[DataFrame, Pool]:
+        """Add the column ``title_input``, and give the function that pools batches of it inside a UDF.
+
+        The mean is taken over all 20 slots, unused ones being zero. Callers pool and use the vectors in one UDF, so
+        that 300 numbers per title never travel between Python and the JVM.
+        """
+        shared, width = self._shared, self.width
+
+        def pool_words(titles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            words, matrix = shared.value
+            known, indices = _first_known_words(titles, words)
+            return known, _mean_over_slots(matrix, known, indices)
+
+        def pool_joined_vectors(titles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            matrix = to_matrix(titles, width)
+            known = titles.value_lengths().fill_null(0).to_numpy() // width
+            return known, _mean_over_slots(matrix, known, np.arange(len(matrix)))
+
+        if shared is not None:
+            return titled.withColumn("title_input", title_words("title")), pool_words
+        joined = self._join_slots(titled, key, "vector")
+        return joined.withColumn("title_input", F.flatten("slots")).drop("slots"), pool_joined_vectors
+
+    def _join_slots(self, titled: DataFrame, key: str, value: str) -> DataFrame:
+        """Add ``slots``: the column ``value`` of each title's first known words, in order, or null without any."""
+        words = titled.select(key, F.posexplode(title_words("title")).alias("pos", "word"))
+        slots = (
+            lookup(words, self.vectors.select("word", value), "word")
+            .where(F.isnotnull(value))
+            .withColumn("slot", F.row_number().over(Window.partitionBy(key).orderBy("pos")))
+            .where(F.col("slot") <= TITLE_SLOTS)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct("slot", value)))[value].alias("slots"))
+        )
+        return titled.join(slots, key, "left")
+
+
+# The first 20 known words of each title in the relation {titles}, in DuckDB's SQL.
+TITLE_SLOTS_SQL = f"""(
+    SELECT id, pos, token_index, vector
+    FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS pos
+          FROM (SELECT id, {TITLE_WORDS_SQL} AS words FROM {{titles}})) JOIN word_vectors USING (word)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY pos) <= 20)"""
+
+WITH_TITLE_VECTOR_SQL = f"""(
+    SELECT t.*, coalesce(known, 0)::INT AS known_words,
+           coalesce(pooled, list_transform(range(300), lambda i: 0::DOUBLE)) AS title_vector
+    FROM {{titles}} t LEFT JOIN (
+        SELECT id, max(known) AS known, list(total / 20 ORDER BY dimension) AS pooled
+        FROM (SELECT id, dimension, count(*) AS known, sum(value::DOUBLE) AS total
+              FROM (SELECT id, unnest(vector) AS value, generate_subscripts(vector, 1) AS dimension
+                    FROM {TITLE_SLOTS_SQL}) GROUP BY ALL)
+        GROUP BY id) USING (id))"""

@@ -1 +1,7 @@
-"""Batch jobs: each takes input locations and an output folder, and wires sources to operators."""
+"""Batch jobs.
+
+Most take a session and ``data_dir``, the folder that holds the input tables, and return their result. A job that also
+writes files takes an ``output_dir``; without one it writes to a new folder under ``spark.checkpoint.dir``.
+
+Each module ends with DuckDB statements that state the same results independently. The tests hold the jobs to them.
+"""

@@ -1,66 +1,352 @@
-"""The dataset job: keep the usable posts of the archive and save them with their author and domain counts."""
+"""From the post archive to what the score model trains on: clean posts, their dictionaries, splits and minibatches.
+
+A *clean* post has a score of at least 0, a title, and a link with a domain. Its author and time may be missing.
+"""
 
 import logging
-from collections.abc import Mapping
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-
-from linktally import schemas, tasks
-from linktally.functions.draws import DEFAULT_SEED
-from linktally.operators.dictionaries import value_counts
-from linktally.operators.domains import DomainMethod
-from linktally.operators.encoding import ENTITY_KINDS, clean_posts
-from linktally.operators.sampling import TRAIN_VALIDATION_TEST, random_split
-from linktally.session import for_each, side_by_side
-from linktally.sources import files
-from linktally.sources.csv_files import csv_path, export_csv, read_csv
-from linktally.sources.tables import read_parquet, save_parquet, table_path
+import math
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import accumulate
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from linktally.functions.columns import TIME_FEATURE_COUNT, TIME_FEATURES_SQL, TITLE_WORDS_SQL, time_features
+from linktally.operators.links import WITH_DOMAIN_SQL, with_domain
+from linktally.operators.partitioning import lookup, number_rows, spread
+from linktally.operators.titles import TITLE_SLOTS, TITLE_SLOTS_SQL, TitleEncoder, measure_word_vectors
+from linktally.sources import schemas
+from linktally.sources.schemas import CSV_READ, CSV_WRITE
+from linktally.sources.storage import ensure_checkpoint_dir, scratch_dir
 
 log = logging.getLogger(__name__)
 
-CLEAN_POSTS = "clean_posts"
+# How many clean posts an author or a domain needs in order to get an id, and so a vector, of its own.
+MIN_POSTS = {"author": 3, "domain": 4}
+SPLIT_NAMES = ("train", "validation", "test")
+
+
+def clean_posts(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The clean posts, with their ``domain``."""
+    scored = posts.where((F.col("score") >= 0) & F.isnotnull("title") & F.isnotnull("url"))
+    return with_domain(scored, rules).where(F.isnotnull("domain"))
+
+
+def count_entities(posts: DataFrame) -> DataFrame:
+    """``(kind, value, count)``: the posts of each author and of each domain, from one pass. Null is a value too."""
+    return posts.unpivot([], list(MIN_POSTS), "kind", "value").groupBy("kind", "value").count()
+
 
+def number_entities(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Give the frequent values of each kind a ``value_id`` from 0, most frequent first and ties by name.
 
-class Dataset(NamedTuple):
-    """The clean posts, and their ``(author, count)`` and ``(domain, count)`` tables by kind."""
+    Also returns how many ids each kind has. That number is the id which its rare and missing values share.
+    """
+    is_author = F.col("kind") == "author"
+    min_posts = F.when(is_author, MIN_POSTS["author"]).otherwise(MIN_POSTS["domain"])
+    frequent = counts.where(F.isnotnull("value") & (F.col("count") >= min_posts))
 
-    posts: DataFrame
-    counts: dict[str, DataFrame]
+    # One sort numbers both kinds, authors first.
+    numbered, total = number_rows(frequent, ["kind", F.desc("count"), "value"], "place")
+    authors = numbered.where(is_author).count()
+    value_id = F.col("place") - F.when(is_author, 0).otherwise(authors)
+    id_maps = numbered.select("kind", "value", "count", value_id.cast("int").alias("value_id"))
+    return id_maps, {"author": authors, "domain": total - authors}
 
 
-def export_entity_counts(posts: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write ``author,count`` and ``domain,count``, most frequent first, and return them as read back."""
+def with_entity_ids(posts: DataFrame, id_maps: DataFrame, id_counts: Mapping[str, int]) -> DataFrame:
+    """Add ``author_id`` and ``domain_id`` from the result of :func:`number_entities`."""
+    for kind, unknown_id in id_counts.items():
+        ids = id_maps.where(F.col("kind") == kind).select("value", "value_id").toDF(kind, f"{kind}_id")
+        posts = lookup(posts, ids, kind).fillna({f"{kind}_id": unknown_id})
+    return posts
 
-    def export(kind: str) -> DataFrame:
-        return export_csv(value_counts(posts, kind), folder, f"{kind}_counts")
 
-    return for_each(posts.sparkSession, export, ENTITY_KINDS)
+def with_random_split(posts: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
+    """Add ``split``, a name from ``shares``. Each split's size is within one row of its share.
 
+    Posts are ordered by a hash of the seed and their id, so the result does not depend on how they are stored.
+    """
+    if any(share < 0 for share in shares.values()) or not math.isclose(sum(shares.values()), 1):
+        raise ValueError(f"Shares must not be negative and must sum to 1: {dict(shares)}")
+    shuffled, total = number_rows(posts, [F.xxhash64(F.lit(f"split:{seed}"), "id"), "id"], "place")
+    reached = list(accumulate(Fraction(str(share)) for share in shares.values()))
+    ends = [round(total * share / reached[-1]) for share in reached]
+    split = F.coalesce(*(F.when(F.col("place") < end, name) for name, end in zip(shares, ends)))
+    return shuffled.withColumn("split", split).drop("place")
 
-def prepare_dataset(spark: SparkSession, archive_path: str, domains: DomainMethod, folder: str) -> Dataset:
-    """Clean the Parquet archive and save the result in ``folder``, in place of an earlier one."""
-    archive = read_parquet(spark, archive_path, schemas.POSTS)
-    posts = save_parquet(clean_posts(tasks.spread(archive), domains), folder, CLEAN_POSTS)
-    counts, kept, read = side_by_side(spark, lambda: export_entity_counts(posts, folder), posts.count, archive.count)
-    log.info("Kept %d of %d posts", kept, read)
-    return Dataset(posts, counts)
 
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the raw archive in one pass: how many scores, titles and links are missing, empty or present."""
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    score, title, url = F.col("score"), F.col("title"), F.col("url")
+    return posts.agg(
+        F.count_if(score.isNull()).alias("missing_score"),
+        F.count_if(score < 0).alias("negative_score"),
+        F.count_if(score == 0).alias("zero_score"),
+        F.count_if(score > 0).alias("positive_score"),
+        F.count_if(title.isNull()).alias("null_title"),
+        F.count_if(title == "").alias("empty_title"),
+        F.count_if(title != "").alias("has_title"),
+        F.count_if(url.isNull()).alias("null_url"),
+        F.count_if(url == "").alias("empty_url"),
+        F.count_if(url != "").alias("has_url"),
+    )
 
-def load_dataset(spark: SparkSession, folder: str) -> Dataset:
-    """The dataset that :func:`prepare_dataset` saved."""
-    path = table_path(folder, CLEAN_POSTS)
-    files.require(spark, path, "prepared dataset")
-    counts = {
-        kind: read_csv(spark, csv_path(folder, f"{kind}_counts"), f"{kind} string, count bigint")
-        for kind in ENTITY_KINDS
-    }
-    return Dataset(read_parquet(spark, path, schemas.CLEAN_POSTS), counts)
 
+def resolve_domains(spark: SparkSession, data_dir: str, include_private: bool = False) -> DataFrame:
+    """Add the registrable domain of its link to every archived post; it is null where the link has none."""
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    return with_domain(posts.select("id", "url"), rules, include_private)
 
-def save_splits(
-    posts: DataFrame, folder: str, shares: Mapping[str, float] = TRAIN_VALIDATION_TEST, seed: int = DEFAULT_SEED
+
+def prepare_training_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_path: str | None = None
 ) -> DataFrame:
-    """Split clean posts at random, save one folder per split and return them as read back."""
-    split = random_split(posts.select("id", "author", "title", "domain", "time", "score"), shares, seed)
-    return save_parquet(split, folder, "post_splits", partition_by=["split"])
+    """Save the clean posts and their author and domain counts: the dataset that training reads.
+
+    The archive is the table ``posts`` unless ``archive_path`` names another. Running again replaces the dataset.
+    """
+    output_dir = output_dir or scratch_dir(spark, "dataset")
+    posts = spark.read.schema(schemas.POSTS).parquet(archive_path or f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    clean_posts(posts, rules).write.mode("overwrite").parquet(f"{output_dir}/clean_posts.parquet")
+    dataset = spark.read.schema(schemas.CLEAN_POSTS).parquet(f"{output_dir}/clean_posts.parquet")
+    log.info("Cleaning kept %d of %d posts", dataset.count(), posts.count())
+
+    for kind in MIN_POSTS:
+        counts = dataset.groupBy(kind).count().orderBy(F.desc("count"), kind)
+        counts.write.mode("overwrite").options(**CSV_WRITE).csv(f"{output_dir}/{kind}_counts.csv")
+    return dataset
+
+
+def author_domain_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count clean posts per author and per domain, and export both frequency tables, most frequent first."""
+    output_dir = output_dir or scratch_dir(spark, "dataset")
+    ensure_checkpoint_dir(spark)
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    # One scan and one sort serve both files.
+    counts = count_entities(clean_posts(posts, rules)).orderBy("kind", F.desc("count"), "value").checkpoint()
+
+    saved = {}
+    for kind in MIN_POSTS:
+        path = f"{output_dir}/{kind}_counts.csv"
+        of_kind = counts.where(F.col("kind") == kind).select(F.col("value").alias(kind), "count")
+        of_kind.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+        saved[kind] = spark.read.schema(of_kind.schema).options(**CSV_READ).csv(path).select(F.lit(kind), kind, "count")
+    return saved["author"].union(saved["domain"]).toDF("kind", "value", "count")
+
+
+def frequency_coverage(spark: SparkSession, data_dir: str, keep: float = 0.8) -> DataFrame:
+    """Report what keeping the most frequent share ``keep`` of authors and of domains would cover.
+
+    The cut-off is the count at place ``ceil((1 - keep) * (n - 1))`` of the ``n`` counts in ascending order, and all
+    values that reach it are kept. The windows run over distinct counts, of which N posts give at most ``sqrt(2N)``.
+    """
+    if not 0 <= keep <= 1:
+        raise ValueError(f"keep must lie between 0 and 1, not {keep}")
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    levels = count_entities(clean_posts(posts, rules)).groupBy("kind", "count").agg(F.count("*").alias("keys"))
+
+    kind = Window.partitionBy("kind")
+    dropped = 1 - Fraction(str(keep))
+    last_place_of_level = F.sum("keys").over(kind.orderBy("count")) - 1
+    last_place = F.sum("keys").over(kind) - 1
+    levels = levels.withColumn("kept", last_place_of_level * dropped.denominator >= last_place * dropped.numerator)
+
+    keys, count, kept = F.col("keys"), F.col("count"), F.col("kept")
+    coverage = levels.groupBy("kind").agg(
+        F.sum(keys).alias("original_keys"),
+        F.sum(keys * count).alias("original_count"),
+        F.min(F.when(kept, count)).alias("cut_off"),
+        F.sum(F.when(kept, keys)).alias("kept_keys"),
+        F.sum(F.when(kept, keys * count)).alias("kept_count"),
+    )
+    return coverage.withColumn("kept_share", F.try_divide("kept_count", "original_count"))
+
+
+def build_id_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the author and domain counts, and from those files give dense ids to the frequent names."""
+    id_maps, _ = number_entities(author_domain_counts(spark, data_dir, output_dir))
+    return id_maps
+
+
+def feature_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the sizes that fix the score model's shape. Each dictionary has one more id, for padding or the unknown."""
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    vectors = spark.read.schema(schemas.WORD_VECTORS).parquet(f"{data_dir}/word_vectors.parquet")
+
+    word_count, width, _ = measure_word_vectors(vectors)
+    counts = count_entities(clean_posts(posts, rules)).where(F.isnotnull("value"))
+    return counts.agg(
+        F.lit(word_count + 1).cast("bigint").alias("title_token_ids"),
+        F.lit(width).alias("title_embedding_size"),
+        F.lit(TITLE_SLOTS).alias("title_token_length"),
+        *(
+            (F.count_if((F.col("kind") == kind) & (F.col("count") >= min_posts)) + 1).alias(f"{kind}_token_ids")
+            for kind, min_posts in MIN_POSTS.items()
+        ),
+        F.lit(TIME_FEATURE_COUNT).alias("time_features"),
+    )
+
+
+def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every clean post into the model's token ids, author id, domain id, time values and label."""
+    ensure_checkpoint_dir(spark)
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    vectors = spark.read.schema(schemas.WORD_VECTORS).parquet(f"{data_dir}/word_vectors.parquet")
+
+    clean = clean_posts(posts, rules).drop("url", "comments").checkpoint()
+    id_maps, id_counts = number_entities(count_entities(clean))
+
+    return with_entity_ids(TitleEncoder(vectors).with_token_ids(clean), id_maps, id_counts).select(
+        "id",
+        F.log1p("score").alias("log_score"),
+        "tokenized_title",
+        "author_id",
+        "domain_id",
+        time_features(F.timestamp_seconds("time")).alias("time_features"),
+    )
+
+
+def split_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shares: Sequence[float] = (0.8, 0.1, 0.1),
+    seed: int = 42,
+) -> DataFrame:
+    """Split the clean posts at random into training, validation and test sets, and save each in its own folder."""
+    path = f"{output_dir or scratch_dir(spark, 'dataset')}/post_splits.parquet"
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    clean = clean_posts(posts, rules).select("id", "author", "title", "domain", "time", "score")
+    splits = with_random_split(clean, dict(zip(SPLIT_NAMES, shares, strict=True)), seed)
+
+    splits.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
+    return spark.read.schema(splits.schema).parquet(path).select("id", "domain", "score", "split")
+
+
+def shuffle_minibatches(
+    spark: SparkSession, data_dir: str, batch_size: int = 128, epochs: int = 4, seed: int = 42
+) -> DataFrame:
+    """Put the clean posts in a new random order for each epoch and cut it into minibatches. A short last one is kept.
+
+    All epochs share one distributed sort, by a hash of the seed, the epoch and the post's id.
+    """
+    if batch_size < 1 or epochs < 1:
+        raise ValueError("batch_size and epochs must be positive")
+    ensure_checkpoint_dir(spark)
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    ids = clean_posts(posts, rules).select("id").checkpoint()
+    drawn = ids.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "id").withColumn(
+        "draw", F.xxhash64(F.lit(f"minibatch:{seed}"), "epoch", "id")
+    )
+    shuffled, total = number_rows(drawn, ["epoch", "draw", "id"], "place")
+
+    place = F.pmod("place", max(total // epochs, 1))
+    batch, slot = F.floor(place / batch_size), F.pmod(place, batch_size).cast("int")
+    return shuffled.select("epoch", "id", batch.alias("batch"), slot.alias("slot"))
+
+
+def label_and_words(post: dict[str, Any]) -> dict[str, Any] | None:
+    """An example of a record function: a usable post's label and title words, and nothing for any other post."""
+    if None in (post["score"], post["title"], post["url"]) or post["score"] < 0:
+        return None
+    words = re.sub("[^a-z0-9 ]", "", post["title"].lower()).split()
+    return {"id": post["id"], "author": post["author"], "log_score": math.log1p(post["score"]), "title_words": words}
+
+
+def filter_map_posts(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[dict[str, Any]], Mapping[str, Any] | None] = label_and_words,
+    schema: str = "id bigint, author string, log_score double, title_words array<string>",
+) -> DataFrame:
+    """Call a Python function on every post, as a dict, and keep the results that are not None. They fit ``schema``.
+
+    Posts travel as Arrow batches and bypass pandas, so nulls arrive as None and large integers stay exact. Prefer
+    column expressions for whatever they can say.
+    """
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [result for result in map(function, batch.to_pylist()) if result is not None]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return spread(posts).mapInArrow(apply, schema)
+
+
+# The same results in DuckDB's SQL.
+
+FIELD_COMPLETENESS_SQL = """
+SELECT count(*) - count(score) AS missing_score, count(*) FILTER (score < 0) AS negative_score,
+       count(*) FILTER (score = 0) AS zero_score, count(*) FILTER (score > 0) AS positive_score,
+       count(*) - count(title) AS null_title, count(*) FILTER (title = '') AS empty_title,
+       count(nullif(title, '')) AS has_title, count(*) - count(url) AS null_url,
+       count(*) FILTER (url = '') AS empty_url, count(nullif(url, '')) AS has_url
+FROM posts"""
+
+POST_DOMAINS_SQL = f"SELECT id, url, domain FROM {WITH_DOMAIN_SQL.format(links='posts')}"
+
+CLEAN_POSTS_SQL = f"""
+SELECT * FROM {WITH_DOMAIN_SQL.format(links="posts")} WHERE score >= 0 AND title IS NOT NULL AND domain IS NOT NULL"""
+
+AUTHOR_DOMAIN_COUNTS_SQL = f"""
+SELECT kind, value, count(*) AS count
+FROM (SELECT unnest(['author', 'domain']) AS kind, unnest([author, domain]) AS value FROM ({CLEAN_POSTS_SQL}))
+GROUP BY ALL"""
+
+FREQUENCY_COVERAGE_SQL = f"""
+SELECT kind, len(counts) AS original_keys, list_sum(counts)::BIGINT AS original_count, cut_off,
+       len(kept) AS kept_keys, list_sum(kept)::BIGINT AS kept_count, kept_count / original_count AS kept_share
+FROM (SELECT *, list_filter(counts, lambda c: c >= cut_off) AS kept
+      FROM (SELECT *, counts[(len(counts) + 3) // 5 + 1] AS cut_off
+            FROM (SELECT kind, list(count ORDER BY count) AS counts FROM ({AUTHOR_DOMAIN_COUNTS_SQL}) GROUP BY 1)))"""
+
+ID_MAPS_SQL = f"""
+SELECT *, (row_number() OVER (PARTITION BY kind ORDER BY count DESC, value) - 1)::INT AS value_id
+FROM ({AUTHOR_DOMAIN_COUNTS_SQL}) WHERE value IS NOT NULL AND count >= CASE kind WHEN 'author' THEN 3 ELSE 4 END"""
+
+FEATURE_CARDINALITIES_SQL = f"""
+SELECT (SELECT count(*) + 1 FROM word_vectors) AS title_token_ids,
+       (SELECT max(len(vector))::INT FROM word_vectors) AS title_embedding_size, 20 AS title_token_length,
+       count(*) FILTER (kind = 'author') + 1 AS author_token_ids,
+       count(*) FILTER (kind = 'domain') + 1 AS domain_token_ids, 5 AS time_features
+FROM ({ID_MAPS_SQL})"""
+
+ENCODED_POSTS_SQL = f"""
+WITH clean AS (SELECT *, make_timestamp(time * 1000000::BIGINT) AS utc_time FROM ({CLEAN_POSTS_SQL})),
+ids AS ({ID_MAPS_SQL}),
+titles AS (
+    SELECT id, list(token_index ORDER BY pos) AS tokens FROM {TITLE_SLOTS_SQL.format(titles="clean")} GROUP BY id)
+SELECT id, ln(score + 1::DOUBLE) AS log_score,
+       list_resize(coalesce(tokens, []), 20, (SELECT count(*) FROM word_vectors))::INT[] AS tokenized_title,
+       coalesce(a.value_id, (SELECT count(*) FROM ids WHERE kind = 'author'))::INT AS author_id,
+       coalesce(d.value_id, (SELECT count(*) FROM ids WHERE kind = 'domain'))::INT AS domain_id,
+       CASE WHEN time IS NOT NULL THEN {TIME_FEATURES_SQL.format(time="utc_time")} END AS time_features
+FROM clean LEFT JOIN titles USING (id)
+LEFT JOIN ids a ON a.kind = 'author' AND a.value = author LEFT JOIN ids d ON d.kind = 'domain' AND d.value = domain"""
+
+LABELS_AND_WORDS_SQL = f"""
+SELECT id, author, ln(score + 1::DOUBLE) AS log_score, {TITLE_WORDS_SQL} AS title_words
+FROM posts WHERE score >= 0 AND title IS NOT NULL AND url IS NOT NULL"""

@@ -1,80 +1,381 @@
-"""Reports on the item table, exported as CSV. Each export returns its rows as read back."""
+"""Reports on the item table: what gets posted, by whom and when, and how it scores.
+
+Scores have a long tail, so every summary gives the mean base-10 logarithm beside the mean. Calendar fields are in UTC.
+"""
 
 import hashlib
+import math
 import re
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linktally import schemas, workspace
-from linktally.functions.literals import small_frame
-from linktally.operators import distributions, profiling, summaries
-from linktally.operators.filters import valid_stories
-from linktally.sources.csv_files import export_csv, read_csv
+from linktally.functions.columns import SCORE_MEANS_SQL, UTC_TIME_SQL, VALID_STORIES_SQL, is_valid_story, utc_clock
+from linktally.operators.links import WITH_DOMAIN_SQL, with_domain
+from linktally.operators.partitioning import lookup
+from linktally.sources import schemas
+from linktally.sources.schemas import CSV_READ, CSV_WRITE
+from linktally.sources.storage import ensure_checkpoint_dir, scratch_dir
+
+START_OF_2024 = datetime(2024, 1, 1, tzinfo=UTC)
+START_OF_2025 = datetime(2025, 1, 1, tzinfo=UTC)
+
+MAX_HISTORY_PERIODS = 1024
+MICROSECONDS_PER_DAY = 86_400_000_000
+
+
+def data_quality_matrix(spark: SparkSession, data_dir: str, since: datetime = START_OF_2024) -> DataFrame:
+    """Count recent items by type and by which fields they have, to see what a filter on those fields would lose."""
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    return (
+        items.where(F.col("time") > since)
+        .groupBy(
+            "type",
+            (F.zeroifnull("score") > 0).alias("has_score"),
+            *(F.isnotnull(field).alias(f"has_{field}") for field in ("title", "url", "text", "author")),
+            F.col("dead").alias("is_dead"),
+        )
+        .count()
+    )
+
+
+def source_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size a load before it runs: the row count and the time and id ranges of all items and of the valid stories."""
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    place = F.struct("time", "id")
+    scopes = items.select(place.alias("all"), F.when(is_valid_story(), place).alias("valid"))
+
+    # One aggregation without groups covers both scopes, and gives each its row even if it is empty.
+    bounds = [
+        F.struct(
+            F.lit(scope).alias("scope"),
+            F.count(scope).alias("row_count"),
+            F.min(f"{scope}.time").alias("min_time"),
+            F.max(f"{scope}.time").alias("max_time"),
+            F.min(f"{scope}.id").alias("min_id"),
+            F.max(f"{scope}.id").alias("max_id"),
+        )
+        for scope in scopes.columns
+    ]
+    return scopes.agg(F.array(*bounds).alias("bounds")).select(F.inline("bounds"))
+
+
+def stories_missing_content(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Show the first ``n`` stories, by id, that have neither title nor text; most of them were deleted."""
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    return items.where((F.col("type") == "story") & F.isnull("title") & F.isnull("text")).orderBy("id").limit(n)
+
+
+def stories_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = START_OF_2024,
+    end: datetime = START_OF_2025,
+    literal_precedence: bool = False,
+) -> DataFrame:
+    """Extract the live stories from ``start`` up to ``end`` that have a title, a link and any score, oldest first.
+
+    ``literal_precedence`` reproduces extracts whose SQL left ``dead IS NULL OR dead = false`` without parentheses:
+    the complete stories of any time whose ``dead`` is null, and all items of the period whose ``dead`` is false.
+    """
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    is_complete = (F.col("type") == "story") & F.isnotnull("title") & F.isnotnull("url") & F.isnotnull("score")
+    in_period = (F.col("time") >= start) & (F.col("time") < end)
+    if literal_precedence:
+        chosen = (is_complete & F.isnull("dead")) | (~F.col("dead") & in_period)
+    else:
+        chosen = is_complete & (F.isnull("dead") | ~F.col("dead")) & in_period
+    return items.where(chosen).select("id", "title", "author", "url", "time", "score").orderBy("time", "id")
+
+
+def score_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count valid stories per score and export ``score_counts.csv``, which the distribution reports read."""
+    path = f"{output_dir or scratch_dir(spark, 'reports')}/score_counts.csv"
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+
+    counts = items.where(is_valid_story()).groupBy("score").count()
+
+    # There are no more rows than the best story has votes, so they make one small file.
+    counts.coalesce(1).sortWithinPartitions("score").write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    return spark.read.schema(schemas.SCORE_COUNTS).options(**CSV_READ).csv(path)
 
-# Two of the most prolific authors, and a more ordinary one to compare them with.
-AUTHOR_RANKS = (1, 2, 1212)
 
+def author_score_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ranks: Sequence[int] = (1, 2, 1212),
+    authors: Sequence[str] = (),
+) -> DataFrame:
+    """Count single authors' valid stories per score, to set the most prolific beside an ordinary one.
+
+    Authors are chosen by their ``ranks`` in number of stories, or by name. Each gets a CSV in a folder of their own
+    under ``author_score_counts``. ``author_rank`` is null for an author who was chosen only by name.
+    """
+    output_dir = output_dir or scratch_dir(spark, "reports")
+    ensure_checkpoint_dir(spark)
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    stories = items.where(is_valid_story() & F.isnotnull("author"))
 
-def export_score_counts(items: DataFrame, folder: str) -> DataFrame:
-    """``score,count`` of the valid stories by ascending score: the input of the distribution reports."""
-    return export_csv(summaries.score_distribution(valid_stories(items)).orderBy("score"), folder, "score_counts")
+    leaders = stories.groupBy("author").count().orderBy(F.desc("count"), "author").take(max(ranks, default=0))
+    chosen = dict.fromkeys(authors) | {row.author: rank for rank, row in enumerate(leaders, 1) if rank in ranks}
 
+    rank, folder = F.lit(None).cast("int"), F.lit("")
+    for author, author_rank in chosen.items():
+        # A handle may hold any character, and handles may differ only in case; the digest keeps their folders apart.
+        safe_name = f"{re.sub('[^A-Za-z0-9]', '_', author)[:40]}-{hashlib.sha256(author.encode()).hexdigest()[:8]}"
+        is_author = F.col("author") == author
+        rank = F.when(is_author, author_rank).otherwise(rank)
+        folder = F.when(is_author, safe_name).otherwise(folder)
 
-def read_score_counts(spark: SparkSession, path: str) -> DataFrame:
-    """A ``score,count`` CSV from any tool; its header and values may be quoted."""
-    return read_csv(spark, path, schemas.SCORE_COUNTS)
+    counts = stories.where(F.col("author").isin(list(chosen))).groupBy("author", "score").count().checkpoint()
 
+    files = counts.select(folder.alias("author"), "score", "count").repartition("author")
+    writer = files.sortWithinPartitions("author", "score").write.mode("overwrite").partitionBy("author")
+    writer.options(**CSV_WRITE).csv(f"{output_dir}/author_score_counts")
+    return counts.select("author", rank.alias("author_rank"), "score", "count")
 
-def export_day_hour_summary(items: DataFrame, folder: str, clock: int = 12) -> DataFrame:
-    """The valid stories by weekday and hour, Sunday first."""
-    summary = summaries.day_hour_summary(valid_stories(items), clock)
-    return export_csv(summaries.in_week_order(summary), folder, "day_hour_summary")
 
+def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story count and mean scores per author, most prolific first. Stories without an author form one group."""
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    return (
+        items.where(is_valid_story())
+        .groupBy("author")
+        .agg(
+            F.count("*").alias("total_count"),
+            F.avg("score").alias("avg_score"),
+            F.avg(F.log10("score")).alias("avg_log_10_score"),
+        )
+        .orderBy(F.desc("total_count"), "author")
+    )
 
-def export_monthly_summary(items: DataFrame, folder: str) -> DataFrame:
-    """The valid stories by month."""
-    return export_csv(summaries.monthly_summary(valid_stories(items)), folder, "monthly_summary")
 
+def day_hour_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: int = 12) -> DataFrame:
+    """When do stories score best? Export story count and mean scores by weekday and hour, Sunday first.
 
-def author_export_name(author: str) -> str:
-    """The name of an author's export. A digest tells apart handles that differ in case or in odd characters."""
-    readable = re.sub(r"[^A-Za-z0-9_-]", "_", author)[:64]
-    return f"scores_of_{readable}_{hashlib.sha256(author.encode()).hexdigest()[:8]}"
+    On the 12-hour ``clock``, morning and afternoon share their rows; pass 24 to keep them apart.
+    """
+    if clock not in (12, 24):
+        raise ValueError(f"The clock has 12 or 24 hours, not {clock}")
+    path = f"{output_dir or scratch_dir(spark, 'reports')}/day_hour_summary.csv"
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
 
+    hour = F.hour("posted") if clock == 24 else (F.hour("posted") + 11) % 12 + 1
+    summary = (
+        items.where(is_valid_story())
+        .withColumn("posted", utc_clock("time"))
+        .groupBy(F.dayofweek("posted").alias("day"), hour.alias("hour"))
+        .agg(
+            F.dayname(F.min("posted")).alias("day_of_week"),
+            F.count("*").alias("total_count"),
+            F.avg("score").alias("avg_score"),
+            F.avg(F.log10("score")).alias("avg_log_10_score"),
+        )
+        .withColumn("hour_of_day", F.lpad(F.col("hour").cast("string"), 2, "0"))
+    )
 
-def export_author_score_counts(
-    items: DataFrame, folder: str, ranks: Sequence[int] = AUTHOR_RANKS, names: Sequence[str] = ()
+    # The week has only 168 hours, so they make one small file.
+    report = (
+        summary.coalesce(1)
+        .sortWithinPartitions(F.asc_nulls_last("day"), "hour")
+        .select("day_of_week", "hour_of_day", "total_count", "avg_score", "avg_log_10_score")
+    )
+    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+
+
+def monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export story count and mean scores per calendar month, which show how the site has grown."""
+    path = f"{output_dir or scratch_dir(spark, 'reports')}/monthly_summary.csv"
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+
+    summary = (
+        items.where(is_valid_story())
+        .groupBy(F.trunc(utc_clock("time"), "month").alias("month"))
+        .agg(
+            F.count("*").alias("count"),
+            F.avg("score").alias("avg_score"),
+            F.avg(F.log10("score")).alias("avg_log_10_score"),
+        )
+        .withColumn("month", F.date_format("month", "yyyy-MM"))
+    )
+
+    summary.coalesce(1).sortWithinPartitions("month").write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    return spark.read.schema(summary.schema).options(**CSV_READ).csv(path)
+
+
+def store_items_by_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, only_month: str | None = None
 ) -> DataFrame:
-    """Export ``score,count`` for each author chosen by rank or by name.
+    """Keep a copy of the item table with one folder per month, so that a report on a period reads only its months.
 
-    Returns ``(author, author_rank, score, count)``, where the rank is null for authors chosen only by name.
+    ``only_month``, written like ``2024-03``, rewrites that month and leaves the others untouched.
     """
-    stories = valid_stories(items)
-    ranked = {author: rank for rank, author in summaries.authors_at_ranks(stories, ranks).items()}
-    chosen = dict.fromkeys(names) | ranked
-    listed = small_frame(items.sparkSession, chosen.items(), "author string, author_rank int")
-    theirs = stories.where(F.col("author").isin(list(chosen)))
-    counts = workspace.materialize(summaries.score_distribution(theirs, "author").orderBy("author", "score"))
-    for author in chosen:
-        export_csv(counts.where(F.col("author") == author).drop("author"), folder, author_export_name(author))
-    return F.broadcast(listed).join(counts, "author")
-
-
-def export_all_reports(items: DataFrame, folder: str, clock: int = 12, authors: Sequence[str] = ()) -> None:
-    """The standard set of reports: data quality, score distributions, and summaries by author and calendar."""
-    export_csv(profiling.data_quality_matrix(items), folder, "data_quality")
-    export_csv(summaries.author_summary(valid_stories(items)), folder, "author_summary")
-    export_day_hour_summary(items, folder, clock)
-    export_monthly_summary(items, folder)
-    export_author_score_counts(items, folder, names=authors)
-    export_distribution_reports(export_score_counts(items, folder), folder)
-
-
-def export_distribution_reports(score_counts: DataFrame, folder: str) -> None:
-    """The statistics and the plotting data of a ``(score, count)`` table."""
-    export_csv(distributions.weighted_score_stats(score_counts), folder, "score_statistics")
-    export_csv(distributions.weighted_histograms(score_counts).orderBy("histogram", "bin"), folder, "score_histograms")
-    export_csv(distributions.log_score_distribution(score_counts).orderBy("score"), folder, "log_score_counts")
-    export_csv(distributions.describe_numeric(score_counts), folder, "score_counts_described")
+    path = f"{output_dir or scratch_dir(spark, 'monthly')}/items_by_month.parquet"
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+
+    dated = items.withColumn("month", F.date_format(utc_clock("time"), "yyyy-MM"))
+    if only_month:
+        dated = dated.where(F.col("month") == only_month)
+
+    # Rebalancing gives small months one file each and splits a large month over many tasks.
+    writer = dated.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+    writer.option("partitionOverwriteMode", "dynamic" if only_month else "static").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)
+
+
+def read_stored_period(spark: SparkSession, store_dir: str, start: datetime, end: datetime) -> DataFrame:
+    """Read the items from ``start`` up to ``end`` out of the monthly copy, touching only the months of that period."""
+    items = spark.read.schema(f"{schemas.SITE_ITEMS}, month string").parquet(f"{store_dir}/items_by_month.parquet")
+    first, last = start.astimezone(UTC), end.astimezone(UTC) - timedelta(microseconds=1)
+    return items.where(F.col("month").between(f"{first:%Y-%m}", f"{last:%Y-%m}") & F.col("time").between(first, last))
+
+
+def author_domain_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each story, how its author's and its domain's earlier stories scored: features that do not look ahead.
+
+    Stories with equal times do not see each other, and a null author or domain has no history.
+
+    A plain window would sort all stories of a prolific author in one task. Time is therefore cut into periods of
+    equally many stories, and such an author gets a window per period, on top of the totals of the periods before it.
+    """
+    ensure_checkpoint_dir(spark)
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    stories = (
+        with_domain(items.where(is_valid_story() & F.isnotnull("time")), rules)
+        .select("id", "author", "domain", "score", F.unix_micros("time").alias("micros"))
+        .checkpoint()
+    )
+
+    # Each cut is also a period of its own. An instant that very many stories share is sure to be a cut, so it never
+    # swells a longer period.
+    period_count = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_HISTORY_PERIODS)
+    shares = [number / period_count for number in range(1, period_count)]
+    total, quantiles = stories.agg(F.count("*"), F.percentile_approx("micros", shares, 10 * period_count)).first()
+    cuts = {float(micros) for micros in quantiles or [0]}
+    splits = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
+    stories = Bucketizer(splits=splits, inputCol="micros", outputCol="period").transform(stories)
+    is_at_cut = F.col("micros").cast("double").isin(cuts)
+
+    totals = {"count": F.count("score"), "sum": F.sum("score"), "max": F.max("score")}
+    result = stories
+    for key in ("author", "domain"):
+        # Fewer than period_count keys can each hold more than that fraction of the stories.
+        hot_keys = stories.groupBy(key).count().where(F.col("count") > total / period_count)
+        earlier_periods = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            stories.join(F.broadcast(hot_keys), key, "left_semi")
+            .groupBy(key, "period")
+            .agg(*(total_of_period.alias(name) for name, total_of_period in totals.items()))
+            .select(
+                key,
+                "period",
+                F.col("period").alias("hot_period"),
+                F.sum("count").over(earlier_periods).alias("carried_count"),
+                F.sum("sum").over(earlier_periods).alias("carried_sum"),
+                F.max("max").over(earlier_periods).alias("carried_max"),
+            )
+        )
+
+        # Stories without a key, or in a period of a single instant, need nothing from each other.
+        alone = F.when(F.isnull(key) | (F.isnotnull("hot_period") & is_at_cut), F.col("id"))
+        earlier = (
+            Window.partitionBy(key, "hot_period", "alone").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+        )
+        prior_count = F.zeroifnull("carried_count") + totals["count"].over(earlier)
+        prior_sum = F.zeroifnull("carried_sum") + F.zeroifnull(totals["sum"].over(earlier))
+        result = (
+            result.join(F.broadcast(carried), [key, "period"], "left")
+            .withColumn("alone", alone)
+            .select(
+                *result.columns,
+                prior_count.alias(f"{key}_prior_count"),
+                F.try_divide(prior_sum, prior_count).alias(f"{key}_prior_avg_score"),
+                F.greatest("carried_max", totals["max"].over(earlier)).alias(f"{key}_prior_max_score"),
+            )
+        )
+    return result.drop("score", "micros", "period")
+
+
+def author_karma_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the author's karma and account age to every valid story.
+
+    The site exports no user table, so karma is the sum of the scores of everything that the author posted, and the
+    account is taken to date from their first item.
+    """
+    ensure_checkpoint_dir(spark)
+    items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    users = (
+        items.where(F.isnotnull("author"))
+        .groupBy("author")
+        .agg(F.zeroifnull(F.sum("score")).alias("karma"), F.min("time").alias("created"))
+        .checkpoint()
+    )
+    age = (F.unix_micros("time") - F.unix_micros("created")) / MICROSECONDS_PER_DAY
+    stories = lookup(items.where(is_valid_story()), users, "author")
+    return stories.select("id", "author", "karma", "created", age.cast("int").alias("account_age_days"))
+
+
+# The same results in DuckDB's SQL.
+
+DATA_QUALITY_MATRIX_SQL = f"""
+SELECT type, (score > 0) IS TRUE AS has_score, title IS NOT NULL AS has_title, url IS NOT NULL AS has_url,
+       text IS NOT NULL AS has_text, author IS NOT NULL AS has_author, dead AS is_dead, count(*) AS count
+FROM site_items WHERE {UTC_TIME_SQL} > TIMESTAMP '2024-01-01' GROUP BY ALL"""
+
+SOURCE_BOUNDS_SQL = f"""
+SELECT 'all' AS scope, count(*) AS row_count, min(time) AS min_time, max(time) AS max_time,
+       min(id) AS min_id, max(id) AS max_id FROM site_items
+UNION ALL SELECT 'valid', count(*), min(time), max(time), min(id), max(id) FROM {VALID_STORIES_SQL}"""
+
+STORIES_MISSING_CONTENT_SQL = """
+SELECT * FROM site_items WHERE type = 'story' AND coalesce(title, text) IS NULL ORDER BY id LIMIT 10"""
+
+STORIES_IN_PERIOD_SQL = f"""
+SELECT id, title, author, url, time, score FROM site_items
+WHERE type = 'story' AND title IS NOT NULL AND url IS NOT NULL AND score IS NOT NULL AND dead IS NOT TRUE
+  AND year({UTC_TIME_SQL}) = 2024"""
+
+SCORE_DISTRIBUTION_SQL = f"SELECT score, count(*) AS count FROM {VALID_STORIES_SQL} GROUP BY score"
+
+AUTHOR_SCORE_DISTRIBUTION_SQL = f"""
+WITH ranks AS (
+    SELECT author, row_number() OVER (ORDER BY count(*) DESC, author)::INT AS author_rank
+    FROM {VALID_STORIES_SQL} WHERE author IS NOT NULL GROUP BY author)
+SELECT author, author_rank, score, count(*) AS count
+FROM {VALID_STORIES_SQL} JOIN ranks USING (author) WHERE author_rank IN (1, 2, 1212) GROUP BY ALL"""
+
+AUTHOR_SUMMARY_SQL = f"SELECT author, count(*) AS total_count, {SCORE_MEANS_SQL} FROM {VALID_STORIES_SQL} GROUP BY ALL"
+
+DAY_HOUR_SUMMARY_SQL = f"""
+SELECT strftime({UTC_TIME_SQL}, '%a') AS day_of_week, strftime({UTC_TIME_SQL}, '%I') AS hour_of_day,
+       count(*) AS total_count, {SCORE_MEANS_SQL}
+FROM {VALID_STORIES_SQL} GROUP BY ALL"""
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT strftime({UTC_TIME_SQL}, '%Y-%m') AS month, count(*) AS count, {SCORE_MEANS_SQL}
+FROM {VALID_STORIES_SQL} GROUP BY ALL"""
+
+ITEMS_BY_MONTH_SQL = f"SELECT *, strftime({UTC_TIME_SQL}, '%Y-%m') AS month FROM site_items"
+
+AUTHOR_DOMAIN_HISTORY_SQL = f"""
+SELECT id, author, domain,
+       count(by_author) OVER authors AS author_prior_count, avg(by_author) OVER authors AS author_prior_avg_score,
+       max(by_author) OVER authors AS author_prior_max_score,
+       count(on_domain) OVER domains AS domain_prior_count, avg(on_domain) OVER domains AS domain_prior_avg_score,
+       max(on_domain) OVER domains AS domain_prior_max_score
+FROM (SELECT *, if(author IS NULL, NULL, score) AS by_author, if(domain IS NULL, NULL, score) AS on_domain
+      FROM {WITH_DOMAIN_SQL.format(links=VALID_STORIES_SQL)} WHERE time IS NOT NULL)
+WINDOW authors AS (PARTITION BY author ORDER BY time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+       domains AS (PARTITION BY domain ORDER BY time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)"""
+
+AUTHOR_KARMA_AND_AGE_SQL = f"""
+SELECT id, author, karma, created, ((epoch_us(time) - epoch_us(created)) // 86400000000)::INT AS account_age_days
+FROM {VALID_STORIES_SQL} LEFT JOIN (
+    SELECT author, coalesce(sum(score), 0)::BIGINT AS karma, min(time) AS created FROM site_items GROUP BY author
+) USING (author)"""

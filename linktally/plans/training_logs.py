@@ -1,0 +1,75 @@
+"""Learning curves and a ranking of runs, from the losses that training runs have logged per minibatch."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from linktally.operators.partitioning import number_rows
+from linktally.sources import schemas
+
+
+def epoch_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean train and test loss per epoch of every logged run.
+
+    A batch that was logged again after a restart counts by its latest entry. Batches weigh by their examples, so a
+    short last one weighs less. Those without examples or without a finite loss are counted as bad and left out.
+    """
+    entries = spark.read.schema(schemas.TRAINING_LOG).parquet(f"{data_dir}/training_log.parquet")
+    batch = Window.partitionBy("run_id", "epoch", "phase", "batch").orderBy(F.desc("logged_at"), F.desc("log_id"))
+    latest = entries.withColumn("recency", F.row_number().over(batch)).where(F.col("recency") == 1)
+
+    # Spark sorts NaN above infinity, so the one comparison rules out both.
+    good_examples = F.when((F.abs("loss") < math.inf) & (F.col("examples") > 0), F.col("examples"))
+    return latest.groupBy("run_id", "epoch", "phase").agg(
+        F.count("*").alias("batches"),
+        F.count_if(F.isnull(good_examples)).alias("bad_batches"),
+        (F.sum(good_examples * F.col("loss")) / F.sum(good_examples)).alias("mean_loss"),
+    )
+
+
+def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the logged runs by their final test loss. Only epochs with both a train and a test entry count."""
+    is_train, is_test = F.col("phase") == "train", F.col("phase") == "test"
+    epochs = (
+        epoch_losses(spark, data_dir)
+        .groupBy("run_id", "epoch")
+        .agg(
+            (F.bool_or(is_train) & F.bool_or(is_test)).alias("is_complete"),
+            F.max(F.when(is_train, F.col("mean_loss"))).alias("train_loss"),
+            F.max(F.when(is_test, F.col("mean_loss"))).alias("test_loss"),
+        )
+    )
+
+    complete_epoch = F.when(F.col("is_complete"), F.col("epoch"))
+    runs = epochs.groupBy("run_id").agg(
+        F.zeroifnull(F.max(complete_epoch)).alias("epochs_completed"),
+        F.max_by("train_loss", complete_epoch).alias("final_train_loss"),
+        F.max_by("test_loss", complete_epoch).alias("final_test_loss"),
+        F.min(F.when(F.col("is_complete"), F.col("test_loss"))).alias("best_test_loss"),
+    )
+
+    # Rounding lets losses that differ only by the order of summation tie.
+    ranked, _ = number_rows(runs, [F.round("final_test_loss", 9).asc_nulls_last(), "run_id"], "rank")
+    return ranked.withColumn("rank", F.when(F.isnotnull("final_test_loss"), F.col("rank") + 1))
+
+
+# The same results in DuckDB's SQL.
+
+EPOCH_LOSSES_SQL = """
+SELECT run_id, epoch, phase, count(*) AS batches, count(*) FILTER (NOT good) AS bad_batches,
+       sum(loss * examples) FILTER (good) / sum(examples) FILTER (good) AS mean_loss
+FROM (SELECT *, (isfinite(loss) AND examples > 0) IS TRUE AS good FROM training_log
+      QUALIFY row_number() OVER (PARTITION BY run_id, epoch, phase, batch ORDER BY logged_at DESC, log_id DESC) = 1)
+GROUP BY ALL"""
+
+TRAINING_RUN_SUMMARY_SQL = f"""
+WITH losses AS ({EPOCH_LOSSES_SQL}),
+finished AS (
+    SELECT run_id, max(epoch) AS epochs, last(a.mean_loss ORDER BY epoch) AS final_train_loss,
+           last(b.mean_loss ORDER BY epoch) AS final_test_loss, min(b.mean_loss) AS best_test_loss
+    FROM losses a JOIN losses b USING (run_id, epoch) WHERE a.phase = 'train' AND b.phase = 'test' GROUP BY run_id)
+SELECT run_id, coalesce(epochs, 0) AS epochs_completed, final_train_loss, final_test_loss, best_test_loss,
+       CASE WHEN final_test_loss IS NOT NULL
+            THEN row_number() OVER (ORDER BY round(final_test_loss, 9) NULLS LAST, run_id) END AS rank
+FROM (SELECT DISTINCT run_id FROM losses) LEFT JOIN finished USING (run_id)"""

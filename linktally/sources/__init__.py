@@ -1 +1 @@
-"""Readers and writers for files, keyed tables and SQL databases."""
+"""Schemas, keyed tables, and text files that Spark cannot split or keep in order by itself."""

@@ -1,4 +1,4 @@
-"""Declared schemas of the standard tables and of the files that jobs hand to each other."""
+"""Declared schemas of the input tables and of the files that jobs hand to each other."""
 
 _ITEM_FIELDS = (
     "type string, author string, time timestamp, title string, text string, url string, score int, dead boolean"
@@ -20,27 +20,20 @@ TRAINING_LOG = (
     "log_id bigint, run_id bigint, epoch int, phase string, batch int, examples int, loss double, logged_at timestamp"
 )
 SUFFIX_RULES = "suffix string, kind string, is_private boolean"
+
+# Together, a saved score model.
 WORD_VECTORS = "word string, token_index bigint, vector array<float>"
 ENTITY_VECTORS = "kind string, name string, vector array<float>"
 MODEL_LAYERS = "layer int, unit int, weights array<float>, bias float"
 
-TABLES = {
-    "site_items": SITE_ITEMS,
-    "item_refreshes": ITEM_REFRESHES,
-    "url_export": URL_EXPORT,
-    "load_runs": LOAD_RUNS,
-    "posts": POSTS,
-    "prediction_requests": PREDICTION_REQUESTS,
-    "corpus_docs": CORPUS_DOCS,
-    "training_log": TRAINING_LOG,
-    "suffix_rules": SUFFIX_RULES,
-    "word_vectors": WORD_VECTORS,
-    "entity_vectors": ENTITY_VECTORS,
-    "model_layers": MODEL_LAYERS,
-}
-
 CLEAN_POSTS = f"{POSTS}, domain string"
 LEDGER_ENTRIES = f"{LOAD_RUNS}, batch_number bigint, source_rows bigint, written_rows bigint"
 SCORE_COUNTS = "score int, count bigint"
 WORD_COUNTS = "word string, count bigint"
 VOCABULARY = f"{WORD_COUNTS}, token_index int"
+
+# CSV as in RFC 4180. With these options strings survive a round trip: padding, quotes, backslashes, line breaks, and
+# words such as "null". An empty field is null and "" is the empty string; Spark reads both as null unless nullValue
+# is something else, so it is set to a run of Unicode noncharacters.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = {**CSV_WRITE, "multiLine": True, "nullValue": "\ufdd0\ufdd1\ufdd2", "enforceSchema": False}

@@ -1,68 +1,114 @@
-"""Plain text whose order matters: reports, and a corpus stored as one long line of words."""
+"""Reading text in parallel where order or quoting would otherwise force a whole file through one task."""
 
+import logging
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from linktally import workspace
-from linktally.functions.literals import small_frame
-from linktally.operators.ranking import Numbered
-from linktally.sources import files
+from linktally.operators.partitioning import lookup, number_rows
+from linktally.sources.schemas import CSV_READ
+from linktally.sources.storage import path_exists, scratch_dir
 
+log = logging.getLogger(__name__)
 
-def text_path(folder: str, name: str) -> str:
-    """Where the text ``name`` lies in ``folder``."""
-    return files.join(folder, f"{name}.txt")
+# A CSV file of up to this size is not worth splitting.
+BYTES_FOR_ONE_TASK = 32 << 20
 
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTED_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|[^",]*+),)*+{_QUOTED_TEXT}\z'
 
-def write_pieces(pieces: DataFrame, folder: str, name: str, separator: str) -> str:
-    """Write a sorted, one-column frame as text with ``separator`` after each value, and return the path.
-
-    The text is a folder of part files that, joined in name order, hold the values in order.
-    """
-    path = text_path(folder, name)
-    files.require_replaceable(pieces.sparkSession, path)
-    pieces.write.mode("overwrite").text(path, lineSep=separator)
-    return path
 
+def read_in_order(spark: SparkSession, path: str, separator: str, keep_empty: bool = False) -> tuple[DataFrame, int]:
+    """The pieces between separators as ``(place, value, starts_file)``, placed from 0, and their number.
 
-def read_pieces(spark: SparkSession, path: str, separator: str, keep_empty: bool = False) -> Numbered:
-    """``(place, value, starts_file)`` for the pieces between separators, placed from 0 in reading order.
-
-    Spark cuts the files into byte ranges at separators, so no task sees more than its own range, however long a line
-    is. Pieces are numbered within their range and shifted by the sizes of the ranges before, without a shuffle.
+    Spark cuts the files into blocks at separators, so no task sees more than its own block however long a line is.
+    Pieces are numbered within their block and then shifted by the sizes of the blocks before it, without a shuffle.
+    The files of a folder are taken in name order.
     """
-    files.require(spark, path, "text file")
-    byte_range = ["file_name", "file_block_start"]
-    pieces = workspace.materialize(
-        spark.read.text(path, lineSep=separator)
-        .select("value", *(f"_metadata.{name}" for name in byte_range))
-        .where((F.col("value") != "") | keep_empty)
-        .withColumn("serial", F.monotonically_increasing_id())
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"No text file at {path}")
+    pieces = spark.read.text(path, lineSep=separator).select(
+        "value", "_metadata.file_name", "_metadata.file_block_start"
     )
-    # One row per input split, which is a list that Spark already holds in order to plan the scan.
-    ranges = sorted(pieces.groupBy(*byte_range).agg(F.min("serial"), F.count("*")).collect())
-    starts = [0, *accumulate(size for *_, size in ranges)]
-    shifts = small_frame(
-        spark,
-        [(name, block, first_serial, start) for (name, block, first_serial, _), start in zip(ranges, starts)],
-        "file_name string, file_block_start bigint, first_serial bigint, start bigint",
+    if not keep_empty:
+        pieces = pieces.where(F.col("value") != "")
+    pieces = pieces.withColumn("serial", F.monotonically_increasing_id())
+
+    # Another scan might cut the files elsewhere, so the serial numbers are stored before anything relies on them.
+    stored_path = scratch_dir(spark, "pieces")
+    pieces.write.parquet(stored_path)
+    pieces = spark.read.schema(pieces.schema).parquet(stored_path)
+
+    # One row per input split: a list that Spark's driver already holds in order to plan the scan.
+    blocks = (
+        pieces.groupBy("file_name", "file_block_start")
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
+        .toArrow()
+        .sort_by([("file_name", "ascending"), ("file_block_start", "ascending")])
     )
-    placed = pieces.join(F.broadcast(shifts), byte_range).selectExpr(
-        "start + serial - first_serial AS place",
+    *first_places, total = accumulate(blocks["size"].to_pylist(), initial=0)
+    shifts = spark.createDataFrame(blocks.append_column("first_place", pa.array(first_places, pa.int64())))
+
+    place_in_block = F.col("serial") - F.col("first_serial")
+    placed = pieces.join(F.broadcast(shifts), ["file_name", "file_block_start"]).select(
+        (F.col("first_place") + place_in_block).alias("place"),
         "value",
-        "file_block_start = 0 AND serial = first_serial AS starts_file",
+        (F.col("file_block_start") + place_in_block == 0).alias("starts_file"),
     )
-    return Numbered(placed, starts[-1])
+    return placed, total
 
 
-def read_corpus(spark: SparkSession, path: str) -> Numbered:
-    """The space-separated words of a text as ``(token_number, word)``."""
-    words, total = read_pieces(spark, path, " ")
-    return Numbered(words.selectExpr("place AS token_number", "value AS word"), total)
+def read_url_csv(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
+    """The ``url`` column of a CSV file or folder. A missing file or a header without ``url`` is refused at once.
+
+    Links may hold quoted line breaks, and Spark gives each such file to a single task. A file that is large enough to
+    hold the job up is therefore read by lines instead; ``split`` forces that choice either way.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"No CSV file at {path}")
+    header = spark.read.csv(path, header=True).columns
+    if "url" not in header:
+        raise ValueError(f"The CSV at {path} has no url column, only {header}")
+    schema = StructType([StructField(name, StringType()) for name in header])
 
+    if split is None:
+        largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+        split = largest > max(BYTES_FOR_ONE_TASK, 2 * total / spark.sparkContext.defaultParallelism)
+    if split:
+        return _read_csv_by_lines(spark, path, schema).select("url")
+    return spark.read.options(**CSV_READ).schema(schema).csv(path).select("url")
+
+
+def _read_csv_by_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read lines in parallel, and join those that belong to one record.
+
+    A line with an odd number of quotes opens a record that the next such line closes. A stray quote outside a quoted
+    field defeats that rule, and then only Spark's own reader can tell the records apart.
+    """
+    is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    if spark.read.text(path).where(is_odd).isEmpty():
+        return spark.read.options(**CSV_READ).schema(schema).csv(path, multiLine=False)
+
+    lines, _ = read_in_order(spark, path, "\n", keep_empty=True)
+    odd_lines, odd_count = number_rows(lines.where(is_odd), ["place"], "number")
+    openers = odd_lines.where(F.col("number") % 2 == 0)
+    if odd_count % 2 or not openers.where(~F.col("value").rlike(_ENDS_INSIDE_QUOTED_FIELD)).isEmpty():
+        log.warning("%s has quotes outside quoted fields, so each of its files is read by one task", path)
+        return spark.read.options(**CSV_READ).schema(schema).csv(path)
+
+    broken_records = (
+        odd_lines.groupBy(F.shiftright("number", 1).alias("record"))
+        .agg(F.sequence(F.min("place"), F.max("place")).alias("places"))
+        .select("record", F.explode("places").alias("place"))
+    )
+    body = lookup(lines.where(~F.col("starts_file")), broken_records, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    rejoined = body.where(F.isnotnull("record")).groupBy("record").agg(F.array_join(in_order, "\n").alias("value"))
+    records = body.where(F.isnull("record")).select("value").union(rejoined.select("value"))
 
-def write_corpus(sorted_tokens: DataFrame, folder: str, name: str) -> str:
-    """Write the ``word`` column in its present order, separated by single spaces, for :func:`read_corpus`."""
-    return write_pieces(sorted_tokens.select("word"), folder, name, " ")
+    text = F.rtrim("value", F.lit("\r"))
+    dialect = {name: CSV_READ[name] for name in ("escape", "nullValue")}
+    return records.where(text != "").select(F.from_csv(text, schema.toDDL(), dialect).alias("row")).select("row.*")

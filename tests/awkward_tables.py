@@ -1,6 +1,7 @@
 """The standard tables, filled with edge cases. All content, corrupted text and user info included, is made up."""
 
 import random
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -68,6 +69,17 @@ _ARROW_TYPES = {
 }
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write rows as the standard tables of those names, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        fields = (field.split() for field in getattr(schemas, name.upper()).split(", "))
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
+        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def awkward_url(rng: random.Random) -> str | None:
     """A link put together from odd schemes, user info, hosts, ports and paths."""
     if rng.random() < 0.08:
@@ -182,8 +194,4 @@ def write_awkward_tables(folder: Path, scale: int, seed: int = 7) -> str:
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
-        fields = (field.split() for field in schemas.TABLES[name].split(", "))
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
-        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
+    return write_tables(folder, **tables)

@@ -9,15 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linktally import schemas
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection with a view for each standard table in the folder."""
+    """A connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

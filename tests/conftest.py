@@ -6,54 +6,45 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from linktally.functions.literals import small_frame
-from linktally.operators.lookups import BROADCAST_LIMIT_SETTING
-from linktally.session import build_session
-from tests.awkward_tables import write_awkward_tables
+from linktally.operators.partitioning import BROADCAST_LIMIT_SETTING
+from tests.awkward_tables import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session in a zone with summer time and a half-hour offset, which no result may depend on."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session("linktally tests", "local[*]", settings)
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("linktally tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def frame(spark: SparkSession) -> Callable[..., DataFrame]:
-    """Builds a DataFrame from rows and a schema."""
-    return partial(small_frame, spark)
-
-
-def _scale_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
-
-
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return _scale_dir("sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return _scale_dir("sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough posts and words for models to learn from."""
-    return _scale_dir("sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -68,9 +59,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), scale=0)
 
 
+@pytest.fixture
+def tables(tmp_path: Path) -> Callable[..., str]:
+    """Writes a test's own rows as input tables, given by name, and returns their folder."""
+    return partial(write_tables, tmp_path / "tables")
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> str:
-    return str(tmp_path)
+    """A place for outputs that does not exist yet."""
+    return str(tmp_path / "output")
 
 
 @pytest.fixture

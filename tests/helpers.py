@@ -4,7 +4,7 @@ import contextlib
 import csv
 import io
 import itertools
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from linktally.functions.calendar import as_utc
+
+def utc(text: str) -> datetime:
+    """An ISO 8601 time without a zone, taken to be in UTC."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def tuples(df: DataFrame) -> list[tuple]:
@@ -53,24 +56,24 @@ def csv_records(path: str | Path) -> list[list[str]]:
     return [parts[0][0], *(record for part in parts for record in part[1:])]
 
 
-def fail_on_call(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, number: int) -> None:
-    """Make one call of a method fail, counted from 1. All other calls go through."""
-    original, calls = getattr(owner, method), itertools.count(1)
+def fail_on_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, number: int) -> None:
+    """Make one call of a function fail, counted from 1. All other calls go through."""
+    original, calls = getattr(owner, name), itertools.count(1)
 
     def flaky(*args, **kwargs):
         if next(calls) == number:
             raise OSError("staged failure")
         return original(*args, **kwargs)
 
-    monkeypatch.setattr(owner, method, flaky)
+    monkeypatch.setattr(owner, name, flaky)
 
 
-def story(item_id: int, time: str | datetime | None = "2024-01-05 12:00", **changes) -> tuple:
+def story(item_id: int, time: str | None = "2024-01-05 12:00", **changes) -> tuple:
     """A row of the item table that is a valid story, but for the given changes."""
-    fields = {"id": item_id, "type": "story", "author": "ann", "time": time and as_utc(time), "title": "A title"}
+    fields = {"id": item_id, "type": "story", "author": "ann", "time": time and utc(time), "title": "A title"}
     return tuple((fields | {"text": None, "url": "https://a.example/", "score": 1, "dead": None} | changes).values())
 
 
 def fetch(fetch_id: int, item_id: int, fetched_at: str = "2025-07-01", **changes) -> tuple:
     """A row of the refresh table; see :func:`story`."""
-    return fetch_id, *story(item_id, **changes), as_utc(fetched_at)
+    return fetch_id, *story(item_id, **changes), utc(fetched_at)

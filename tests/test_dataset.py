@@ -8,65 +8,63 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from linktally import schemas
-from linktally.operators import sampling, titles
-from linktally.operators.records import filter_map
-from linktally.operators.titles import WordVectors
-from linktally.plans.dataset import load_dataset, prepare_dataset, save_splits
-from linktally.queries import dataset, inputs
-from linktally.sources.tables import table_path
+from linktally.functions.columns import time_features, title_words
+from linktally.operators.titles import TitleEncoder
+from linktally.plans import dataset
+from linktally.plans.dataset import CLEAN_POSTS_SQL, with_random_split
+from linktally.plans.similarity import with_title_vector
+from linktally.sources import schemas
 from tests.comparison import assert_matches_sql, sql_rows
-from tests.helpers import column, csv_records, tuples
+from tests.helpers import column, csv_records, tuples, utc
+
+SHARES = {"train": 0.8, "validation": 0.1, "test": 0.1}
 
 
 def test_preparing_again_replaces_the_dataset(spark, small_dir, folder):
     for _ in range(2):
-        prepare_dataset(spark, table_path(small_dir, "posts"), inputs.suffix_rules(spark, small_dir), folder)
-    saved = load_dataset(spark, folder)
-    assert_matches_sql(saved.posts, dataset.TRAINING_POSTS_SQL, small_dir)
+        saved = dataset.prepare_training_posts(spark, small_dir, folder)
+    assert_matches_sql(saved, CLEAN_POSTS_SQL, small_dir)
     for kind in ("author", "domain"):
         header, *records = csv_records(Path(folder, f"{kind}_counts.csv"))
         counts = [int(count) for _, count in records]
         assert header == [kind, "count"]
-        assert counts == sorted(counts, reverse=True) and sum(counts) == saved.posts.count()
-    save_splits(saved.posts, folder)
-    assert len(list(Path(folder, "post_splits.parquet").glob("split=*"))) == 3
+        assert counts == sorted(counts, reverse=True) and sum(counts) == saved.count()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_splits_hold_every_clean_post_in_the_right_shares(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    posts = sorted(tuples(dataset.split_posts(spark, data_dir)))
-    clean = sql_rows(f"SELECT id, domain, score FROM {inputs.CLEAN_POSTS_SQL} ORDER BY id", data_dir)
+@pytest.mark.parametrize("sample", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_splits_hold_every_clean_post_in_the_right_shares(spark, request, folder, sample):
+    data_dir = request.getfixturevalue(sample)
+    posts = sorted(tuples(dataset.split_posts(spark, data_dir, folder)))
+    clean = sql_rows(f"SELECT id, domain, score FROM ({CLEAN_POSTS_SQL}) ORDER BY id", data_dir)
     assert [post[:3] for post in posts] == clean
+    assert len(list(Path(folder, "post_splits.parquet").glob("split=*"))) == (3 if clean else 0)
     older = posts[: len(posts) // 2]
-    for name, share in sampling.TRAIN_VALIDATION_TEST.items():
+    for name, share in SHARES.items():
         assert abs(sum(post[3] == name for post in posts) - share * len(posts)) <= 1
         assert abs(sum(post[3] == name for post in older) - share * len(older)) <= 2 * math.sqrt(len(older))
 
 
 @pytest.mark.parametrize("rows", [1, 5, 15, 999])
 def test_split_sizes_are_within_one_row(spark, rows):
-    sizes = Counter(column(sampling.random_split(spark.range(rows), sampling.TRAIN_VALIDATION_TEST), "split"))
+    sizes = Counter(column(with_random_split(spark.range(rows), SHARES, 42), "split"))
     assert None not in sizes
-    assert all(abs(sizes[name] - share * rows) <= 1 for name, share in sampling.TRAIN_VALIDATION_TEST.items())
+    assert all(abs(sizes[name] - share * rows) <= 1 for name, share in SHARES.items())
 
 
 def test_split_depends_on_the_seed_and_not_on_the_layout(spark, many_partitions):
     def split(partitions, seed):
-        rows = spark.range(500).repartition(partitions)
-        return sorted(tuples(sampling.random_split(rows, sampling.TRAIN_TEST, seed)))
+        return sorted(tuples(with_random_split(spark.range(500).repartition(partitions), SHARES, seed)))
 
     assert split(1, 42) == split(7, 42) != split(1, 43)
 
 
 def test_shares_must_sum_to_one(spark):
     with pytest.raises(ValueError, match="sum to 1"):
-        sampling.random_split(spark.range(5), {"train": 0.8, "test": 0.1})
+        with_random_split(spark.range(5), {"train": 0.8, "test": 0.1}, 42)
 
 
 def test_each_epoch_is_a_new_permutation(spark, medium_dir):
-    ids = [post_id for (post_id,) in sql_rows(f"SELECT id FROM {inputs.CLEAN_POSTS_SQL} ORDER BY id", medium_dir)]
+    ids = [post_id for (post_id,) in sql_rows(f"SELECT id FROM ({CLEAN_POSTS_SQL}) ORDER BY id", medium_dir)]
     rows = sorted(tuples(dataset.shuffle_minibatches(spark, medium_dir)))
     assert [row[:2] for row in rows] == [(epoch, post_id) for epoch in (1, 2, 3, 4) for post_id in ids]
     assert all(0 <= slot < 128 for *_, slot in rows)
@@ -76,17 +74,32 @@ def test_each_epoch_is_a_new_permutation(spark, medium_dir):
         assert abs(np.corrcoef(first, second)[0, 1]) <= 5 / math.sqrt(len(ids))
 
 
-def test_unknown_words_are_dropped_and_unused_slots_count_as_zero(frame):
-    vectors = WordVectors.checked(frame([("b", 1, [0.0, 4.0]), ("a", 0, [2.0, 0.0])], schemas.WORD_VECTORS))
-    posts = frame([(1, "B zzz a"), (2, "zzz a " * 25 + "b"), (3, None)], "id bigint, title string")
-    encoded, pooled = titles.encode_titles(posts, vectors), titles.pool_title_vectors(posts, vectors)
-    assert sorted(tuples(encoded)) == [(1, [1, 0] + [2] * 18), (2, [0] * 20), (3, [2] * 20)]
-    assert sorted(tuples(pooled)) == [(1, 2, [0.1, 0.2]), (2, 20, [2, 0]), (3, 0, [0, 0])]
+def test_title_words_join_across_deleted_characters(spark):
+    texts = ["State-of-the-art C++ caf\N{LATIN SMALL LETTER E WITH ACUTE}", "a\tb  !", ""]
+    words = spark.createDataFrame(zip(texts), "title string").select(title_words("title"))
+    assert tuples(words) == [(["stateoftheart", "c", "caf"],), (["ab"],), ([],)]
+
+
+def test_unknown_words_are_dropped_and_unused_slots_count_as_zero(spark):
+    titles = TitleEncoder(spark.createDataFrame([("b", 1, [0.0, 4.0]), ("a", 0, [2.0, 0.0])], schemas.WORD_VECTORS))
+    posts = spark.createDataFrame([(1, "B zzz a"), (2, "zzz a " * 25 + "b"), (3, None)], "id bigint, title string")
+    encoded, pooled = titles.with_token_ids(posts), with_title_vector(posts, titles)
+    assert sorted(tuples(encoded.drop("title"))) == [(1, [1, 0] + [2] * 18), (2, [0] * 20), (3, [2] * 20)]
+    assert sorted(tuples(pooled.drop("title"))) == [(1, 2, [0.1, 0.2]), (2, 20, [2, 0]), (3, 0, [0, 0])]
+
+
+def test_time_values_keep_their_fractions_unless_truncated(spark):
+    tuesday = spark.createDataFrame([(utc("2024-01-02 06:59"),)], "time timestamp")
+    ((exact, truncated),) = tuples(tuesday.select(time_features("time"), time_features("time", truncate=True)))
+    assert exact == pytest.approx([24, math.cos(2 * math.pi / 7), math.sin(2 * math.pi / 7), 0, 1])
+    assert truncated == [24, 0, 0, 0, 1]
 
 
-def test_record_function_sees_nulls_and_exact_integers(frame):
-    def successor(row):
-        return None if row["name"] == "drop" else {"next": row["number"] and row["number"] + 1}
+def test_record_function_sees_nulls_and_exact_integers(spark, tables):
+    def successor(post):
+        return None if post["title"] == "drop" else {"next": post["score"] and post["id"] + 1}
 
-    rows = frame([("a", 2**62), ("b", None), ("drop", 1)], "name string, number bigint").coalesce(1)
-    assert column(filter_map(rows, successor, "next bigint"), "next") == [2**62 + 1, None]
+    scores = {"a": 1, "b": None, "drop": 1}
+    posts = [(2**62 + i, title, "", score, 0, 0, "") for i, (title, score) in enumerate(scores.items())]
+    results = dataset.filter_map_posts(spark, tables(posts=posts), successor, "next bigint")
+    assert Counter(column(results, "next")) == Counter([2**62 + 1, None])

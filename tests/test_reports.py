@@ -1,34 +1,31 @@
-"""Summaries, distributions and their exports, on cases worked out by hand."""
+"""Reports, distributions and sketches, on cases worked out by hand or with NumPy."""
 
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from linktally import schemas
-from linktally.operators import distributions, filters, summaries
-from linktally.operators.dictionaries import frequency_coverage
-from linktally.operators.distributions import Histogram
-from linktally.operators.history import with_score_history
-from linktally.plans import reports
-from linktally.sources.monthly import MonthlyItems
-from tests.helpers import column, csv_records, part_files, plan, story, tuples
+from linktally.functions.columns import UTC_TIME_SQL, VALID_STORIES_SQL
+from linktally.plans import distributions, reports
+from linktally.plans.domains import STORIES_WITH_DOMAIN_SQL
+from tests.awkward_tables import SUFFIX_RULES
+from tests.comparison import sql_rows
+from tests.helpers import column, csv_records, part_files, plan, story, tuples, utc
 
 
-def test_twelve_hour_clock_merges_night_and_noon_and_starts_on_sunday(frame, folder):
+def test_twelve_hour_clock_merges_night_and_noon_and_starts_on_sunday(spark, tables, folder):
     on_sunday = [story(1, "2024-01-07 00:30"), story(2, "2024-01-07 12:30", score=100)]
-    rows = [story(3, "2024-01-05 13:00"), story(4, None), *on_sunday]
-    items = frame(rows, schemas.SITE_ITEMS)
-    reports.export_day_hour_summary(items, folder)
+    data_dir = tables(site_items=[story(3, "2024-01-05 13:00"), story(4, None), *on_sunday])
+    reports.day_hour_summary(spark, data_dir, folder)
     assert csv_records(Path(folder, "day_hour_summary.csv"))[1:] == [
         ["Sun", "12", "2", "50.5", "1.0"],
         ["Fri", "01", "1", "1.0", "0.0"],
         ["", "", "1", "1.0", "0.0"],
     ]
-    assert set(column(summaries.day_hour_summary(items, clock=24), "hour_of_day")) == {"00", "12", "13", None}
+    assert set(column(reports.day_hour_summary(spark, data_dir, clock=24), "hour_of_day")) == {"00", "12", "13", None}
 
 
-def test_period_is_half_open_and_in_time_order(frame):
+def test_period_is_half_open_and_in_time_order(spark, tables):
     rows = [
         story(1, "2024-06-01", score=-1),
         story(2, "2024-01-01"),
@@ -37,83 +34,115 @@ def test_period_is_half_open_and_in_time_order(frame):
         story(5, "2024-07-01", type="comment", dead=False),
         story(6, "2024-07-01", dead=True),
     ]
-    items = frame(rows, schemas.SITE_ITEMS)
-    assert column(filters.stories_in_period(items, "2024-01-01", "2025-01-01"), "id") == [2, 1]
-    loosely = filters.stories_in_period(items, "2024-01-01", "2025-01-01", literal_precedence=True)
-    assert column(loosely, "id") == [4, 2, 1, 5]
+    data_dir = tables(site_items=rows)
+    assert column(reports.stories_in_period(spark, data_dir), "id") == [2, 1]
+    assert column(reports.stories_in_period(spark, data_dir, literal_precedence=True), "id") == [4, 2, 1, 5]
 
 
-def test_authors_are_exported_by_rank_and_by_name(frame, folder):
+def test_authors_are_exported_by_rank_and_by_name(spark, tables, folder):
     posted = [("ann", 3), ("ann", 1), ("ann", 1), ("Ann", 2), ("../b", 5), *[(None, 1)] * 5]
-    items = frame([story(i, author=name, score=score) for i, (name, score) in enumerate(posted)], schemas.SITE_ITEMS)
-    counts = reports.export_author_score_counts(items, folder, ranks=[1, 2, 99], names=["Ann"])
+    data_dir = tables(site_items=[story(i, author=name, score=score) for i, (name, score) in enumerate(posted)])
+
+    counts = reports.author_score_distribution(spark, data_dir, folder, ranks=[1, 2, 99], authors=["Ann"])
+
     assert set(tuples(counts)) == {("ann", 1, 1, 2), ("ann", 1, 3, 1), ("../b", 2, 5, 1), ("Ann", None, 2, 1)}
-    assert len(list(Path(folder).iterdir())) == 3
-    export = Path(folder, reports.author_export_name("ann") + ".csv")
+    assert len(list(Path(folder).glob("*/author=*"))) == 3
+    (export,) = Path(folder).glob("*/author=ann-*")
     assert csv_records(export) == [["score", "count"], ["1", "2"], ["3", "1"]]
-    assert column(summaries.author_summary(items), "total_count") == [5, 3, 1, 1]
+    assert column(reports.author_summary(spark, data_dir), "total_count") == [5, 3, 1, 1]
+
+
+def test_history_of_a_hot_author_who_posts_mostly_at_one_instant(spark, tables):
+    def posted(i: int) -> tuple[str | None, int, int]:
+        author = "hot" if i % 10 < 7 else str(i % 97) if i % 10 < 9 else None
+        return author, 250 if i % 2 == 0 else i * 7 % 500, i * 13 % 101 + 1
+
+    rows = [posted(i) for i in range(900)]
+    stories = [
+        story(i, f"2024-01-01 00:00:00.{micros:06d}", author=author, score=score)
+        for i, (author, micros, score) in enumerate(rows)
+    ]
+    found = sorted(tuples(reports.author_domain_history(spark, tables(site_items=stories, suffix_rules=SUFFIX_RULES))))
+    for (author, time, _), history in zip(rows, found, strict=True):
+        earlier = [score for other, then, score in rows if author and other == author and then < time]
+        expected = (len(earlier), np.mean(earlier), max(earlier)) if earlier else (0, None, None)
+        assert history[3:6] == pytest.approx(expected)
+
+
+def test_monthly_copy_rewrites_and_reads_single_months(spark, tables, folder):
+    rows = [story(1, "2024-01-31 23:59"), story(2, "2024-02-01"), story(3, "2024-03-01", title=""), story(4, None)]
+    for _ in range(2):
+        reports.store_items_by_month(spark, tables(site_items=rows), folder)
+    others = [path for path in part_files(folder) if "2024-02" not in str(path)]
+
+    changed_dir = tables(site_items=[story(1, "2024-01-01", score=7), story(2, "2024-02-01", score=8)])
+    copy = reports.store_items_by_month(spark, changed_dir, folder, only_month="2024-02")
+
+    assert len(others) == 3 and all(path.exists() for path in others)
+    stored = sorted(tuples(copy.select("id", "score", "month")))
+    assert stored == [(1, 1, "2024-01"), (2, 8, "2024-02"), (3, 1, "2024-03"), (4, 1, None)]
+    february = reports.read_stored_period(spark, folder, utc("2024-02-01"), utc("2024-03-01"))
+    (pruning,) = (line for line in plan(february).splitlines() if line.startswith("PartitionFilters"))
+    assert ">= 2024-02" in pruning and "<= 2024-02" in pruning
+    assert column(february, "id") == [2]
 
 
 def test_statistics_of_a_quoted_count_file_describe_the_stories(spark, tmp_path):
     path = tmp_path / "counts.csv"
     path.write_text('"score","count"\n1,"3"\n4,"2"\n200,"1"\n')
-    stats = distributions.weighted_score_stats(reports.read_score_counts(spark, str(path)))
+    stats = distributions.score_distribution_report(spark, str(tmp_path), str(path))
     assert tuples(stats) == [pytest.approx((6, 1, 200, 211 / 6, 2.5, 5, 500 / 6))]
+    assert tuples(distributions.log_score_distribution(spark, str(tmp_path), str(path)))[0] == (1, 0.0, 3)
 
 
 @pytest.mark.parametrize("counts", [{1: 9, 2: 4, 5: 2, 9: 1, 17: 3}, {7: 5}])
 @pytest.mark.parametrize("bins", [4, 5])
-def test_histogram_equals_numpy(frame, counts, bins):
-    histogram = distributions.weighted_histograms(frame(counts.items(), schemas.SCORE_COUNTS), [Histogram("all", bins)])
-    _, _, lower, upper, found = zip(*sorted(tuples(histogram)))
+def test_histogram_equals_numpy(spark, tmp_path, counts, bins):
+    path = tmp_path / "counts.csv"
+    path.write_text("score,count\n" + "".join(f"{score},{count}\n" for score, count in counts.items()))
+    bars = sorted(tuples(distributions.score_histograms(spark, str(tmp_path), str(path), bins)))
+    _, _, lower, upper, found = zip(*(bar for bar in bars if bar[0] == f"all_{bins}"))
     expected, edges = np.histogram(list(counts), bins, weights=list(counts.values()))
     assert list(found) == expected.tolist()
     assert [*lower, upper[-1]] == pytest.approx(edges)
 
 
-def test_description_equals_numpy_across_partitions(frame, many_partitions):
-    values = np.random.default_rng(1).geometric(0.01, 2002).astype(float)
-    rows = [(value, None, "text") for value in [*values, None, float("nan")]]
-    blank, filled = sorted(tuples(distributions.describe_numeric(frame(rows, "value double, blank int, name string"))))
-    assert blank == ("blank", 0, *[None] * 7)
-    quantiles = np.percentile(values, [0, 25, 50, 75, 100])
-    assert filled[1:] == pytest.approx([len(values), values.mean(), values.std(ddof=1), *quantiles])
-
-
-@pytest.mark.parametrize(("keep", "expected"), [(0.8, (3, 2, 7, 7 / 8)), (1.0, (1, 3, 8, 1.0)), (0.0, (4, 1, 4, 0.5))])
-def test_coverage_cut_off_is_the_next_higher_count(frame, keep, expected):
-    counts = frame([("word", 4), ("word", 3), ("word", 1)], "kind string, count bigint")
-    assert tuples(frequency_coverage(counts, keep)) == [("word", 3, 8, *expected)]
-
-
-def test_history_of_a_hot_author_who_posts_mostly_at_one_instant(spark):
-    stories = spark.range(900).selectExpr(
-        "id",
-        "CASE WHEN id % 10 < 7 THEN 'hot' WHEN id % 10 < 9 THEN string(id % 97) END AS author",
-        "timestamp_seconds(if(id % 2 = 0, 250, id * 7 % 500)) AS time",
-        "int(id * 13 % 101) AS score",
-    )
-    rows = tuples(stories)
-    found = tuples(with_score_history(stories, ["author"]))
-    assert len(found) == len(rows)
-    for _, author, time, _, *history in found:
-        earlier = [score for _, other, then, score in rows if author and other == author and then < time]
-        assert history == pytest.approx([len(earlier), np.mean(earlier), max(earlier)] if earlier else [0, None, None])
-
-
-def test_monthly_copy_rewrites_and_reads_single_months(spark, frame, folder):
-    copy = MonthlyItems(spark, folder)
-    rows = [story(1, "2024-01-31 23:59"), story(2, "2024-02-01"), story(3, "2024-03-01", title=""), story(4, None)]
-    for _ in range(2):
-        copy.store(frame(rows, schemas.SITE_ITEMS))
-    others = [path for path in part_files(copy.path) if "2024-02" not in str(path)]
-
-    copy.rewrite_month(frame([story(1, "2024-01-01"), story(2, "2024-02-01", score=8)], schemas.SITE_ITEMS), "2024-02")
-
-    assert len(others) == 3 and all(path.exists() for path in others)
-    stored = sorted(tuples(copy.read().select("id", "score", "month")))
-    assert stored == [(1, 1, "2024-01"), (2, 8, "2024-02"), (3, 1, "2024-03"), (4, 1, None)]
-    february = copy.read_period("2024-02-01", "2024-03-01")
-    (pruning,) = (line for line in plan(february).splitlines() if line.startswith("PartitionFilters"))
-    assert ">= 2024-02" in pruning and "<= 2024-02" in pruning
-    assert column(february, "id") == [2]
+def test_description_equals_numpy_within_and_across_bands(spark, tables, many_partitions):
+    rng = np.random.default_rng(1)
+    scores, times = rng.geometric(0.01, 2002), rng.integers(-(2**31), 2**31, 2002)
+    posts = [(i, "", "", int(score), int(time), None, "") for i, (score, time) in enumerate(zip(scores, times))]
+
+    described = distributions.describe_numeric_columns(spark, tables(site_items=[], posts=posts))
+
+    blank, of_scores, of_times, _, _ = sorted(tuples(described))
+    assert blank == ("posts", "comments", 0, *[None] * 7)
+    for row, values in ((of_scores, scores), (of_times, times)):
+        quantiles = np.percentile(values, [0, 25, 50, 75, 100])
+        assert row[2:] == pytest.approx([len(values), values.mean(), values.std(ddof=1), *quantiles], rel=1e-9)
+
+
+@pytest.mark.parametrize("sample", ["large_dir", "awkward_dir", "empty_dir"])
+def test_monthly_quantiles_stay_within_their_error(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    by_month = f"SELECT strftime({UTC_TIME_SQL}, '%Y-%m'), list(score) FROM {VALID_STORIES_SQL} GROUP BY 1"
+    scores = dict(sql_rows(by_month, data_dir))
+    months = tuples(distributions.approx_monthly_score_quantiles(spark, data_dir))
+    assert {month: count for month, count, *_ in months} == {month: len(values) for month, values in scores.items()}
+    for month, count, *quantiles in months:
+        values = np.array(scores[month])
+        for value, share in zip(quantiles, (0.5, 0.9, 0.99), strict=True):
+            assert value in values
+            assert (values < value).sum() <= (share + 0.001) * count + 1
+            assert (values <= value).sum() >= (share - 0.001) * count - 1
+
+
+@pytest.mark.parametrize("sample", ["large_dir", "awkward_dir", "empty_dir"])
+def test_distinct_authors_and_domains_stay_within_their_error(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    counts = f"count(*), count(DISTINCT author), count(DISTINCT domain) FROM {STORIES_WITH_DOMAIN_SQL}"
+    by_year = f"SELECT year({UTC_TIME_SQL})::TEXT, {counts} WHERE time IS NOT NULL GROUP BY 1"
+    exact = sorted(sql_rows(f"SELECT 'all', {counts} UNION ALL {by_year}", data_dir))
+    estimated = sorted(tuples(distributions.approx_distinct_authors_domains(spark, data_dir)))
+    for estimate, truth in zip(estimated, exact, strict=True):
+        assert estimate[:2] == truth[:2]
+        assert estimate[2:] == pytest.approx(truth[2:], rel=0.03)

@@ -2,14 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linktally import schemas
-from linktally.models import similarity
-from linktally.operators.titles import WordVectors, pool_title_vectors
-from linktally.queries import vectors as queries
-from linktally.sources.model_files import load_word_vectors
-from linktally.sources.tables import read_table
-from tests.helpers import tuples
+from linktally.operators.titles import TitleEncoder
+from linktally.plans import similarity
+from tests.helpers import tuples, utc
 
 
 def directions(rows: list[tuple]) -> dict:
@@ -17,15 +14,15 @@ def directions(rows: list[tuple]) -> dict:
     return {key: np.array(vector) / np.linalg.norm(vector) for key, *_, vector in rows if any(vector)}
 
 
-def checked_recall(vectors: WordVectors) -> float:
-    points = directions(tuples(vectors.rows))
+def checked_recall(spark, data_dir: str) -> float:
+    points = directions(tuples(spark.read.parquet(f"{data_dir}/word_vectors.parquet").select("word", "vector")))
     place = {word: i for i, word in enumerate(points)}
     matrix = np.stack(list(points.values()))
     cosines = matrix @ matrix.T
     np.fill_diagonal(cosines, -np.inf)
     third_best = np.partition(cosines, -3, axis=1)[:, -3]
 
-    pairs = sorted(tuples(similarity.approximate_neighbours(vectors)))
+    pairs = sorted(tuples(similarity.approx_word_neighbours(spark, data_dir)))
     assert len({(word, neighbour) for word, _, neighbour, _ in pairs}) == len(pairs)
     assert pairs == sorted(pairs, key=lambda pair: (pair[0], -pair[3], pair[2]))
     true_cosines = np.array([cosines[place[word], place[neighbour]] for word, _, neighbour, _ in pairs])
@@ -34,39 +31,42 @@ def checked_recall(vectors: WordVectors) -> float:
 
 
 def test_neighbours_of_clustered_words(spark, small_dir):
-    assert checked_recall(load_word_vectors(spark, small_dir)) >= 0.93
+    assert checked_recall(spark, small_dir) >= 0.93
 
 
-def test_neighbours_without_clusters_and_with_a_third_of_the_words_alike(frame, monkeypatch):
-    monkeypatch.setattr(similarity, "_TILE_ROWS", 40)
+def test_neighbours_without_clusters_and_with_a_third_of_the_words_alike(spark, tables, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 40)
     values = np.random.default_rng(5).normal(size=(600, 24))
     values[:200], values[-1] = values[0], 0
     rows = [(f"w{i}", i, vector.tolist()) for i, vector in enumerate(values)]
-    assert checked_recall(WordVectors.checked(frame(rows, schemas.WORD_VECTORS))) >= 0.93
+    assert checked_recall(spark, tables(word_vectors=rows)) >= 0.93
 
 
 @pytest.mark.parametrize(("words", "pairs"), [(0, 0), (1, 0), (2, 2)])
-def test_tiny_vocabularies(frame, words, pairs):
-    vectors = WordVectors.checked(frame([("ai", 0, [1.0, 0.0]), ("data", 1, [1.0, 1.0])][:words], schemas.WORD_VECTORS))
-    assert similarity.approximate_neighbours(vectors).count() == similarity.nearest_words(vectors).count() == pairs
+def test_tiny_vocabularies(spark, tables, words, pairs):
+    data_dir = tables(word_vectors=[("ai", 0, [1.0, 0.0]), ("data", 1, [1.0, 1.0])][:words])
+    assert similarity.approx_word_neighbours(spark, data_dir).count() == pairs
+    assert similarity.nearest_words(spark, data_dir).count() == pairs
+    assert similarity.nearest_words(spark, data_dir, ["unknown"]).count() == 0
 
 
 def title_directions(spark, data_dir: str, table: str, key: str) -> dict:
-    titles = read_table(spark, data_dir, table).select(key, "title")
-    return directions(tuples(pool_title_vectors(titles, load_word_vectors(spark, data_dir), key)))
+    titled = spark.read.parquet(f"{data_dir}/{table}.parquet").select(key, "title")
+    titles = TitleEncoder(spark.read.parquet(f"{data_dir}/word_vectors.parquet"))
+    return directions(tuples(similarity.with_title_vector(titled, titles, key)))
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_similarity_to_top_titles(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("sample", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_similarity_to_top_titles(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
     posts = title_directions(spark, data_dir, "posts", "id")
     drafts = title_directions(spark, data_dir, "prediction_requests", "request_id")
-    by_score = sorted(tuples(read_table(spark, data_dir, "posts").selectExpr("-score", "id").dropna()))
+    by_score = sorted(tuples(spark.read.parquet(f"{data_dir}/posts.parquet").select(-F.col("score"), "id").dropna()))
     top = [post_id for _, post_id in by_score if post_id in posts][:100]
 
-    rated = sorted(tuples(queries.similarity_to_top_titles(spark, data_dir)))
+    rated = sorted(tuples(similarity.similarity_to_top_titles(spark, data_dir)))
 
-    requests = read_table(spark, data_dir, "prediction_requests").select("request_id").distinct()
+    requests = spark.read.parquet(f"{data_dir}/prediction_requests.parquet").select("request_id").distinct()
     assert [row[:1] for row in rated] == sorted(tuples(requests))
     for request_id, best, nearest in rated:
         if request_id in drafts:
@@ -77,18 +77,20 @@ def test_similarity_to_top_titles(spark, request, tables):
 
 
 @pytest.mark.parametrize(("last_title", "expected"), [("data", (1, 1.0, 29)), ("zzz", (1, None, None))])
-def test_top_titles_are_found_however_far_down_they_lie(frame, last_title, expected):
-    vectors = WordVectors.checked(frame([("data", 0, [1.0])], schemas.WORD_VECTORS))
-    posts = frame([(i, -i, "zzz" if i < 29 else last_title) for i in range(30)], "id bigint, score int, title string")
-    drafts = frame([(1, "Data")], "request_id bigint, title string")
-    assert tuples(similarity.similarity_to_top_titles(drafts, posts, vectors, n=2)) == [expected]
-
-
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_topics_are_a_settled_clustering(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_top_titles_are_found_however_far_down_they_lie(spark, tables, last_title, expected):
+    data_dir = tables(
+        word_vectors=[("data", 0, [1.0])],
+        posts=[(i, "zzz" if i < 29 else last_title, None, -i, None, None, None) for i in range(30)],
+        prediction_requests=[(1, "Data", "", "", None, utc("2025-01-01"))],
+    )
+    assert tuples(similarity.similarity_to_top_titles(spark, data_dir, n=2)) == [expected]
+
+
+@pytest.mark.parametrize("sample", ["medium_dir", "awkward_dir"])
+def test_topics_are_a_settled_clustering(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
     titles = title_directions(spark, data_dir, "posts", "id")
-    ids, topics, distances = map(np.array, zip(*tuples(queries.title_topics(spark, data_dir))))
+    ids, topics, distances = map(np.array, zip(*tuples(similarity.title_topics(spark, data_dir))))
     assert sorted(ids) == sorted(titles)
     points = np.stack([titles[post_id] for post_id in ids])
     used, member_of = np.unique(topics, return_inverse=True)
@@ -101,4 +103,4 @@ def test_topics_are_a_settled_clustering(spark, request, tables):
 
 
 def test_no_posts_have_no_topics(spark, empty_dir):
-    assert tuples(queries.title_topics(spark, empty_dir)) == []
+    assert tuples(similarity.title_topics(spark, empty_dir)) == []

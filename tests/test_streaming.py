@@ -4,109 +4,106 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from linktally import schemas
-from linktally.operators.domains import Heuristic
-from linktally.operators.features import ScoreScale
-from linktally.queries.inputs import suffix_rules
-from linktally.queries.scoring import PREDICT_SCORES_SQL
-from linktally.sources.keyed_table import KeyedTable
-from linktally.sources.ledger import ProgressLedger
-from linktally.sources.model_files import load_score_model
-from linktally.sources.tables import read_table
-from linktally.streaming.increments import FileFeed
-from linktally.streaming.items import start_item_load
-from linktally.streaming.predictions import start_predictions
-from linktally.streaming.summaries import LiveAuthorSummary, LiveDayHourSummary, LiveDomainFrequencies
+from linktally.plans.scoring import PREDICTED_SCORES_SQL
+from linktally.streaming import jobs
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql
 from tests.helpers import fail_on_call, fetch, story, tuples
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def arrivals(tmp_path) -> Path:
     (tmp_path / "arrivals").mkdir()
-    return FileFeed(spark, str(tmp_path / "arrivals"), str(tmp_path / "checkpoint"))
+    return tmp_path / "arrivals"
 
 
-def deliver(rows, feed: FileFeed) -> None:
-    rows.coalesce(1).write.mode("append").parquet(feed.folder)
-
-
-def forget_last_commit(feed: FileFeed) -> None:
-    """Leave the checkpoint as a crash just after the handler would: the next start repeats the last increment."""
-    commits = Path(feed.checkpoint, "commits")
+def forget_last_commit(folder: str) -> None:
+    """Leave the checkpoint as a crash just after the writes would: the next start repeats the last increment."""
+    (commits,) = Path(folder).glob("*_checkpoint/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
 
 
-def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark, frame, feed, folder, monkeypatch):
-    target = KeyedTable(spark, f"{folder}/stories")
+def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark, tables, arrivals, folder, monkeypatch):
+    def catch_up(baseline_scores):
+        data_dir = tables(site_items=[story(i, score=score) for i, score in enumerate(baseline_scores)])
+        baseline_path = f"{data_dir}/site_items.parquet"
+        jobs.start_item_load(spark, str(arrivals), baseline_path, f"{folder}/stories").awaitTermination()
 
-    def catch_up():
-        start_item_load(feed, target, ScoreScale(1.0, 2.0)).awaitTermination()
+    write_tables(arrivals / "first", item_refreshes=[fetch(5, 1, score=5), fetch(4, 1, score=4), fetch(6, 2, score=3)])
+    catch_up([1, 3, 5])
 
-    deliver(frame([fetch(5, 1, score=5), fetch(4, 1, score=4), fetch(6, 2, score=3)], schemas.ITEM_REFRESHES), feed)
-    catch_up()
+    # The scale of the first start stays, although the baseline changes. The second start crashes before its entry.
     late = [fetch(9, 1, "2025-06-01", score=9), fetch(7, 2, "2025-08-01", dead=True), fetch(8, 3), fetch(8, 3)]
-    deliver(frame(late, schemas.ITEM_REFRESHES), feed)
-    fail_on_call(monkeypatch, ProgressLedger, "record_batches", 1)
+    write_tables(arrivals / "second", item_refreshes=late)
+    fail_on_call(monkeypatch, F, "count_distinct", 1)
     with pytest.raises(StreamingQueryException, match="staged failure"):
-        catch_up()
-    catch_up()
-    forget_last_commit(feed)
-    catch_up()
-
-    assert sorted(tuples(target.read().select("id", "fetch_id", "score_zscore"))) == [(1, 5, 2), (2, 6, 1), (3, 8, 0)]
-    entries = target.ledger().log.read().select("batch_number", "source_rows", "written_rows", "total_processed")
+        catch_up([9])
+    catch_up([9])
+    forget_last_commit(folder)
+    catch_up([9])
+
+    stored = spark.read.parquet(f"{folder}/stories").select("id", "fetch_id", "score_zscore")
+    assert sorted(tuples(stored)) == [(1, 5, 1), (2, 6, 0), (3, 8, -1)]
+    ledger = spark.read.parquet(f"{folder}/stories_progress")
+    entries = ledger.select("batch_number", "source_rows", "written_rows", "total_processed")
     assert sorted(tuples(entries)) == [(1, 3, 2, 2), (2, 3, 1, 3)]
 
 
-def test_author_summary_withdraws_what_older_fetches_added(spark, frame, feed, folder, monkeypatch):
-    live = LiveAuthorSummary(spark, folder)
+def test_author_summary_withdraws_what_older_fetches_added(spark, arrivals, folder, monkeypatch):
+    def catch_up() -> set[tuple]:
+        jobs.start_author_summary(spark, str(arrivals), folder).awaitTermination()
+        summary = spark.read.parquet(f"{folder}/author_summary").where(F.col("total_count") > 0)
+        return set(tuples(summary.select("author", "total_count", "avg_score", "avg_log_10_score")))
+
     first = [fetch(1, 1, score=7), fetch(2, 2, score=3), fetch(3, 3, author="bob"), fetch(4, 4), fetch(9, 5, dead=True)]
-    deliver(frame(first, schemas.ITEM_REFRESHES), feed)
-    live.start(feed).awaitTermination()
-    assert sorted(tuples(live.read().select("author", "total_count"))) == [("ann", 3), ("bob", 1)]
+    write_tables(arrivals / "first", item_refreshes=first)
+    assert {row[:2] for row in catch_up()} == {("ann", 3), ("bob", 1)}
 
     moved, taken_down = fetch(5, 1, author=None, score=100), [fetch(6, 2, dead=True), fetch(7, 3, title=None)]
     outdated = [fetch(10, 4, "2025-06-01", score=50), fetch(8, 5, score=50)]
-    deliver(frame([moved, moved, *taken_down, *outdated, *first], schemas.ITEM_REFRESHES), feed)
-    fail_on_call(monkeypatch, KeyedTable, "upsert", 2)
+    write_tables(arrivals / "second", item_refreshes=[moved, moved, *taken_down, *outdated, *first])
+    fail_on_call(monkeypatch, jobs, "upsert", 2)
     with pytest.raises(StreamingQueryException, match="staged failure"):
-        live.start(feed).awaitTermination()
+        catch_up()
     for _ in range(2):
-        live.start(feed).awaitTermination()
-        assert set(tuples(live.read())) == {("ann", 1, 1.0, 0.0), (None, 1, 100.0, 2.0)}
-        forget_last_commit(feed)
-
-
-def test_domain_frequencies_count_each_file_once(spark, feed, folder):
-    live = LiveDomainFrequencies(spark, folder)
-    Path(feed.folder, "first.csv").write_text('id,url\n1,a.example\n1,a.example\n2,"b.example/x\n3,c.example"\n4,\n')
-    live.start(feed, Heuristic()).awaitTermination()
-    forget_last_commit(feed)
-    Path(feed.folder, "second.csv").write_text("id,url\n5, www.a.example \n6, \n")
-    live.start(feed, Heuristic()).awaitTermination()
-    assert set(tuples(live.read())) == {("a.example", 3), ("b.example", 1), (None, 2)}
-
-
-def test_day_hour_summary_takes_stories_of_any_age(spark, frame, feed, folder):
-    live = LiveDayHourSummary(spark, folder)
-    recent, ancient = story(1, "2024-01-07 13:00"), story(3, "2018-01-07 13:59", score=100)
-    for rows in ([recent, story(2, None)], [ancient, story(4, None)]):
-        deliver(frame(rows, schemas.SITE_ITEMS), feed)
-        live.start(feed).awaitTermination()
-    assert set(tuples(live.read())) == {("Sun", "13", 2, 50.5, 1.0), (None, None, 2, 1.0, 0.0)}
-
-
-def test_each_request_is_scored_once(spark, awkward_dir, feed, folder):
-    model, rules = load_score_model(spark, awkward_dir), suffix_rules(spark, awkward_dir)
-    requests = read_table(spark, awkward_dir, "prediction_requests")
-    target, stamps = KeyedTable(spark, f"{folder}/predictions", "request_id"), []
-    for delivery in (requests.where("request_id > 70"), requests):
-        deliver(delivery, feed)
-        start_predictions(feed, model, rules, target).awaitTermination()
-        stamps.append(set(tuples(target.read().select("request_id", "processed_at"))))
+        assert catch_up() == {("ann", 1, 1.0, 0.0), (None, 1, 100.0, 2.0)}
+        forget_last_commit(folder)
+
+
+def test_domain_frequencies_count_each_file_once(spark, arrivals, folder):
+    (arrivals / "first.csv").write_text('id,url\n1,a.example\n1,a.example\n2,"b.example/x\n3,c.example"\n4,\n')
+    jobs.start_domain_frequencies(spark, str(arrivals), f"{folder}/domains").awaitTermination()
+    forget_last_commit(folder)
+    (arrivals / "second.csv").write_text("id,url\n5, www.a.example \n6, \n")
+    jobs.start_domain_frequencies(spark, str(arrivals), f"{folder}/domains").awaitTermination()
+    frequencies = spark.read.parquet(f"{folder}/domains").select("domain", "frequency")
+    assert set(tuples(frequencies)) == {("a.example", 3), ("b.example", 1), (None, 2)}
+
+
+def test_day_hour_summary_takes_stories_of_any_age(spark, arrivals, folder):
+    write_tables(arrivals / "first", site_items=[story(1, "2024-01-07 13:00"), story(2, None)])
+    jobs.start_day_hour_summary(spark, str(arrivals), folder).awaitTermination()
+
+    write_tables(arrivals / "second", site_items=[story(3, "2018-01-07 13:59", score=100), story(4, None)])
+    running = jobs.start_day_hour_summary(spark, str(arrivals), folder, every="1 second")
+    running.processAllAvailable()
+    running.stop()
+
+    summary = spark.read.parquet(f"{folder}/day_hour_summary")
+    assert set(tuples(summary)) == {("Sun", "13", 2, 50.5, 1.0), (None, None, 2, 1.0, 0.0)}
+
+
+def test_each_request_is_scored_once(spark, awkward_dir, arrivals, folder):
+    requests = spark.read.parquet(f"{awkward_dir}/prediction_requests.parquet")
+    rules_path, stamps = f"{awkward_dir}/suffix_rules.parquet", []
+    for delivery in (requests.where(F.col("request_id") > 70), requests):
+        delivery.write.mode("append").parquet(str(arrivals))
+        jobs.start_predictions(spark, str(arrivals), awkward_dir, rules_path, folder).awaitTermination()
+        stamps.append(set(tuples(spark.read.parquet(folder).select("request_id", "processed_at"))))
     assert stamps[0] < stamps[1]
-    assert_matches_sql(target.read().drop("received_at", "processed_at"), PREDICT_SCORES_SQL, awkward_dir)
+    predictions = spark.read.parquet(folder).drop("received_at", "processed_at", "bucket")
+    assert_matches_sql(predictions, PREDICTED_SCORES_SQL, awkward_dir)
