@@ -4,11 +4,12 @@ Links are free text, so hosts are found by pattern: ``parse_url`` rejects spaces
 Only the lower-case ``http://`` and ``https://`` count as a scheme; a link without one starts with its host.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linktally.functions.columns import TRIMMED_SQL, WHITESPACE
 from linktally.operators.partitioning import BYTES_PER_FIELD, lookup
+from linktally.sources.storage import ensure_checkpoint_dir
 
 SCHEME = r"\A(?:https?://)?+"
 
@@ -32,13 +33,19 @@ def with_domain(links: DataFrame, rules: DataFrame, include_private: bool = Fals
     if not include_private:
         rules = rules.where(~F.col("is_private"))
     suffix_labels = F.size(F.split("suffix", r"\."))
-    depth, size = rules.agg(F.max(suffix_labels), F.sum(F.octet_length("suffix") + 4 * BYTES_PER_FIELD)).first()
-    domain_lengths = rules.groupBy("suffix").agg(
-        *(
-            F.max(F.when(F.col("kind") == kind, suffix_labels + extra_labels)).alias(kind)
-            for kind, extra_labels in EXTRA_LABELS.items()
-        )
+    lengths = [
+        F.max(F.when(F.col("kind") == kind, suffix_labels + extra_labels)).alias(kind)
+        for kind, extra_labels in EXTRA_LABELS.items()
+    ]
+    row_bytes, measured = F.octet_length("suffix") + 4 * BYTES_PER_FIELD, Observation()
+    ensure_checkpoint_dir(rules.sparkSession)
+    domain_lengths = (
+        rules.groupBy("suffix")
+        .agg(*lengths)
+        .observe(measured, F.max(suffix_labels).alias("depth"), F.sum(row_bytes).alias("size"))
+        .checkpoint()
     )
+    depth, size = measured.get["depth"] or 1, measured.get["size"] or 0
 
     padded_host = F.regexp_extract("url", SCHEME + r"(?:[^/?#@]*+@)*+([^/?#:]*)", 1)
     host = F.lower(F.rtrim(F.btrim(padded_host, F.lit(WHITESPACE)), F.lit(".")))
@@ -46,7 +53,7 @@ def with_domain(links: DataFrame, rules: DataFrame, include_private: bool = Fals
 
     wildcard = F.when(F.col("host") != F.col("suffix"), F.col("wildcard"))
     best_so_far = {"longest": F.greatest("longest", "plain", wildcard), "excepted": F.coalesce("excepted", "exception")}
-    for labels in range(1, (depth or 1) + 1):
+    for labels in range(1, depth + 1):
         hosts = hosts.withColumn("suffix", F.substring_index("host", ".", -labels))
         hosts = lookup(hosts, domain_lengths, "suffix", size).withColumns(best_so_far).drop("suffix", *EXTRA_LABELS)
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -49,11 +49,11 @@ def bucket_of(rows: DataFrame, key: str) -> Column:
     return F.pmod(F.hash(key), NAME_BUCKETS)
 
 
-def upsert(updates: DataFrame, table_path: str, key: str = "id", version: Sequence[str] = ()) -> None:
+def upsert(updates: DataFrame, table_path: str, key: str = "id", version: Sequence[str] = ()) -> int:
     """Insert new keys into a Parquet table and replace the whole row of existing ones. The table is created if absent.
 
     Without ``version`` an update always wins. With it, the row whose version columns sort highest wins, among the
-    updates and against the stored row. Only rows that win get a new ``processed_at``.
+    updates and against the stored row. Only updates that win get a new ``processed_at``; their number is returned.
 
     Only the buckets that the updates touch are read and rewritten. Spark stages them and swaps them in once every task
     has succeeded, so a merge that fails leaves the earlier table as it was. A table has one writer at a time.
@@ -74,14 +74,18 @@ def upsert(updates: DataFrame, table_path: str, key: str = "id", version: Sequen
         if sorted(stored.dtypes) != sorted(incoming.dtypes):
             raise ValueError(f"Rows of {incoming.dtypes} do not fit the table {table_path} of {stored.dtypes}")
         (touched,) = incoming.agg(F.collect_set("bucket")).first()
+        if not touched:
+            return 0
         candidates = candidates.unionByName(stored.where(F.col("bucket").isin(touched)), allowMissingColumns=True)
 
     # One range shuffle brings each key's candidates together and gives evenly sized files that are sorted by key.
     best_first = Window.partitionBy("bucket", key).orderBy(*newest_first, F.desc_nulls_last("is_update"))
+    winners = Observation()
     merged = (
         candidates.repartitionByRange("bucket", key)
         .withColumn("recency", F.row_number().over(best_first))
         .where(F.col("recency") == 1)
+        .observe(winners, F.count("is_update").alias("updates"))
         .drop("recency", "is_update")
     )
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
@@ -89,3 +93,5 @@ def upsert(updates: DataFrame, table_path: str, key: str = "id", version: Sequen
     if not path_exists(spark, f"{table_path}/bucket=*"):
         # A table without rows still needs one file, from which readers learn its schema.
         merged.drop("bucket").limit(0).write.parquet(f"{table_path}/bucket=0")
+        return 0
+    return winners.get["updates"]

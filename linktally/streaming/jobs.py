@@ -58,22 +58,21 @@ def start_item_load(
             (latest,) = ledger.orderBy(F.desc("batch_number")).limit(1).toArrow().to_pylist() or [latest]
 
         stories = stories.checkpoint()
-        upsert(stories, target_path, version=FETCH_ORDER)
+        written_rows = upsert(stories, target_path, version=FETCH_ORDER)
 
         # An increment that is handed over again has its entry already. The stream's cursor is its checkpoint.
         if latest["batch_number"] <= increment:
-            written_rows = F.count_distinct("id")
             entry = stories.agg(
                 F.lit(STREAM_RUN_ID).cast("bigint").alias("id"),
                 F.lit(arrivals_dir).alias("source_table"),
                 F.lit(posixpath.basename(target_path)).alias("target_table"),
-                (written_rows + latest["total_processed"]).alias("total_processed"),
+                F.lit(latest["total_processed"] + written_rows).cast("bigint").alias("total_processed"),
                 F.lit(latest["started_at"]).alias("started_at"),
                 F.current_timestamp().alias("updated_at"),
                 F.lit(RUNNING).alias("status"),
                 F.lit(increment + 1).cast("bigint").alias("batch_number"),
                 F.count("*").alias("source_rows"),
-                written_rows.alias("written_rows"),
+                F.lit(written_rows).cast("bigint").alias("written_rows"),
             )
             entry.write.mode("append").parquet(ledger_path)
 

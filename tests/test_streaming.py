@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linktally.plans.scoring import PREDICTED_SCORES_SQL
+from linktally.sources.storage import upsert
 from linktally.streaming import jobs
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql
@@ -27,6 +28,11 @@ def forget_last_commit(folder: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def upsert_and_crash(*args, **kwargs) -> int:
+    upsert(*args, **kwargs)
+    raise OSError("staged failure")
+
+
 def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark, tables, arrivals, folder, monkeypatch):
     def catch_up(baseline_scores):
         data_dir = tables(site_items=[story(i, score=score) for i, score in enumerate(baseline_scores)])
@@ -39,8 +45,8 @@ def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark,
     # The scale of the first start stays, although the baseline changes. The second start crashes before its entry.
     late = [fetch(9, 1, "2025-06-01", score=9), fetch(7, 2, "2025-08-01", dead=True), fetch(8, 3), fetch(8, 3)]
     write_tables(arrivals / "second", item_refreshes=late)
-    fail_on_call(monkeypatch, F, "count_distinct", 1)
-    with pytest.raises(StreamingQueryException, match="staged failure"):
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="staged failure"):
+        patched.setattr(jobs, "upsert", upsert_and_crash)
         catch_up([9])
     catch_up([9])
     forget_last_commit(folder)
