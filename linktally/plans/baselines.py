@@ -21,10 +21,6 @@ from linktally.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-# Trial changes of the lasso's bias, dense near zero. The best change is interpolated between two of them.
-_STRIDES = 4.0 ** np.arange(-11, 2)
-BIAS_CHANGES = [*(-_STRIDES[::-1]).tolist(), 0.0, *_STRIDES.tolist()]
-
 
 def train_linear_baseline(
     spark: SparkSession, data_dir: str, penalty: float = 10.0, passes: int = 3, seed: int = 42
@@ -98,13 +94,6 @@ def train_linear_baseline(
     return fitted.select("id", "split", actual, (dense_term(weights) + id_terms).alias("predicted_log_score"))
 
 
-def _balancing_change(pulls: list[float]) -> float:
-    """The change of the bias at which the entities' pulls, taken at each of ``BIAS_CHANGES``, add up to zero."""
-    if not pulls[BIAS_CHANGES.index(0.0)]:
-        return 0.0
-    return float(np.interp(0, -np.array(pulls), BIAS_CHANGES))
-
-
 def shrunk_author_domain_effects(
     spark: SparkSession, data_dir: str, penalty: float = 2.0, tolerance: float = 2e-3, max_steps: int = 500
 ) -> DataFrame:
@@ -114,81 +103,94 @@ def shrunk_author_domain_effects(
     effects. The null author has no effect. Given one factor's effects, the other's have a closed form, so a half step
     is one aggregation over the (author, domain) cells.
 
-    Two things keep the steps few. The bias is solved together with each factor, and the domain effects are extrapolated
+    Two things keep the steps few. The bias moves together with each factor, and the domain effects are extrapolated
     (Chambolle and Pock, *A remark on accelerated block coordinate descent*, 2015). The search ends when no domain moves
     the fitted values of its posts by more than ``tolerance`` in Euclidean norm.
     """
+    if penalty <= 0:
+        raise ValueError(f"The penalty must be positive, not {penalty}")
     ensure_checkpoint_dir(spark)
     posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
     rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     labelled = clean_posts(posts, rules).select("id", "author", "domain", F.log1p("score").alias("target")).checkpoint()
-    cells = labelled.groupBy("author", "domain").agg(F.count("*").alias("posts"), F.sum("target").alias("total"))
-    cells = cells.checkpoint()
+    cells = (
+        labelled.groupBy("author", "domain")
+        .agg(F.count("*").alias("posts"), F.sum("target").alias("total"))
+        .checkpoint()
+    )
     (bias,) = cells.agg(F.zeroifnull(F.sum("total") / F.sum("posts"))).first()
-
-    # An entity's "excess" is the summed residual of its posts. Up to the penalty it only pulls at the bias, and what
-    # lies beyond becomes its effect.
-    post_count, excess = F.col("posts"), F.col("excess")
+    post_count, total, excess = F.col("posts"), F.col("total"), F.col("excess")
 
     def pull(kind: str, amount: Column) -> Column:
+        """The part of an entity's summed residual that only pulls at the bias. What lies beyond becomes its effect."""
         return F.nvl2(kind, F.greatest(F.least(amount, F.lit(penalty)), F.lit(-penalty)), amount)
 
     def effect(kind: str, bias_change: float) -> Column:
         amount = excess - post_count * bias_change
         return (amount - pull(kind, amount)) / post_count
 
-    trial_amounts = [excess - post_count * change for change in BIAS_CHANGES]
-    measures = {
-        kind: [
-            F.array(*(F.sum(pull(kind, amount)) for amount in trial_amounts)).alias("pulls"),
+    # What is measured while a half step's sums are stored. The bias follows the pulls by one step of reweighted least
+    # squares, in which an entity resists by the share of its residual that its effect does not absorb.
+    measures = {}
+    for kind in ("author", "domain"):
+        resistance = post_count * F.coalesce(F.try_divide(pull(kind, excess), excess), F.lit(1.0))
+        measures[kind] = [
+            F.zeroifnull(F.sum(pull(kind, excess)) / F.sum(resistance)).alias("bias_change"),
             F.zeroifnull(F.sum(F.octet_length(kind) + 3 * BYTES_PER_FIELD)).alias("size_in_bytes"),
         ]
-        for kind in ("author", "domain")
-    }
     # "settled" is a domain's effect after the last step, and "ahead" the extrapolated one that the authors then saw.
     fresh, ahead, settled = effect("domain", 0.0), F.col("ahead"), F.col("settled")
     measures["domain"] += [
         F.zeroifnull(F.max(F.sqrt(post_count) * F.abs(fresh - ahead))).alias("movement"),
         (F.sum(post_count * (ahead - fresh) * (fresh - settled)) > 0).alias("overshot"),
     ]
-    of_author = F.sum(F.col("total") - post_count * ahead)
-    of_domain = F.sum(F.col("total") - post_count * F.zeroifnull("author_effect"))
 
-    domains = cells.select("domain", F.lit(0.0).alias("ahead"), F.lit(0.0).alias("settled"))
-    known, streak = cells.withColumn("ahead", F.lit(0.0)), 0
+    cells_with_domains = cells.withColumns({"ahead": F.lit(0.0), "settled": F.lit(0.0)})
+    domains, streak = cells_with_domains.select("domain", "ahead", "settled"), 0
     for _ in range(max_steps):
-        by_author = Observation()
-        sums = known.groupBy("author").agg(F.sum("posts").alias("posts"), of_author.alias("excess"))
-        sums = sums.withColumn("excess", excess - post_count * bias)
-        sums = sums.observe(by_author, *measures["author"]).checkpoint()
-        change = _balancing_change(by_author.get["pulls"])
-        authors, bias = sums.select("author", effect("author", change).alias("author_effect")), bias + change
-
-        by_domain = Observation()
-        sums = (
-            lookup(cells, authors, "author", by_author.get["size_in_bytes"])
+        observed = Observation()
+        author_sums = (
+            cells_with_domains.groupBy("author")
+            .agg(F.sum(post_count).alias("posts"), F.sum(total - post_count * ahead).alias("total"))
+            .withColumn("excess", total - post_count * bias)
+            .observe(observed, *measures["author"])
+            .checkpoint()
+        )
+        author_step = observed.get
+        bias += author_step["bias_change"]
+        authors = author_sums.select("author", effect("author", author_step["bias_change"]).alias("author_effect"))
+
+        observed = Observation()
+        domain_sums = (
+            lookup(cells, authors, "author", author_step["size_in_bytes"])
             .unionByName(domains, allowMissingColumns=True)
             .groupBy("domain")
-            .agg(F.sum("posts"), of_domain - F.sum("posts") * bias, F.max("ahead"), F.max("settled"))
-            .toDF("domain", "posts", "excess", "ahead", "settled")
-            .observe(by_domain, *measures["domain"])
+            .agg(
+                F.sum(post_count).alias("posts"),
+                F.sum(total - post_count * F.zeroifnull("author_effect")).alias("total"),
+                F.max(ahead).alias("ahead"),
+                F.max(settled).alias("settled"),
+            )
+            .withColumn("excess", total - post_count * bias)
+            .observe(observed, *measures["domain"])
             .checkpoint()
         )
-        found = by_domain.get
-        change = _balancing_change(found["pulls"])
-        bias, streak = bias + change, 0 if found["overshot"] else streak + 1
-        solved, momentum = effect("domain", change), max(streak - 1, 0) / (streak + 2)
-        extrapolated = solved + momentum * (solved - settled)
-        domains = sums.select("domain", extrapolated.alias("ahead"), solved.alias("settled"))
-        known = lookup(cells, domains, "domain", found["size_in_bytes"])
-        if found["movement"] + abs(change) < tolerance:
+        domain_step = observed.get
+        bias += domain_step["bias_change"]
+
+        streak = 0 if domain_step["overshot"] else streak + 1
+        solved = effect("domain", domain_step["bias_change"])
+        extrapolated = solved + max(streak - 1, 0) / (streak + 2) * (solved - settled)
+        domains = domain_sums.select("domain", extrapolated.alias("ahead"), solved.alias("settled"))
+        cells_with_domains = lookup(cells, domains, "domain", domain_step["size_in_bytes"])
+        if domain_step["movement"] + abs(domain_step["bias_change"]) < tolerance:
             break
     else:
-        log.warning("Effects still move by %g after %d steps", found["movement"], max_steps)
+        log.warning("Effects still move by %g after %d steps", domain_step["movement"], max_steps)
 
-    explained = lookup(labelled, authors, "author", by_author.get["size_in_bytes"]).fillna({"author_effect": 0.0})
-    return lookup(explained, domains, "domain", found["size_in_bytes"]).select(
+    explained = lookup(labelled, authors, "author", author_step["size_in_bytes"]).fillna({"author_effect": 0.0})
+    return lookup(explained, domains, "domain", domain_step["size_in_bytes"]).select(
         "id",
         "author",
         "domain",

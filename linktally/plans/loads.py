@@ -340,7 +340,10 @@ def load_with_fixed_scale(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def load_progress_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the main load and show what its run recorded after each batch. A batch recorded twice counts once."""
+    """Run the main load and show what its run recorded after each batch. A batch recorded twice counts once.
+
+    :func:`list_recent_runs` gives the run's latest state as one row.
+    """
     target_path = f"{output_dir or scratch_dir(spark, 'processed')}/stories"
     load_items(spark, f"{data_dir}/site_items.parquet", target_path)
 
@@ -410,11 +413,7 @@ def upsert_refreshed_items(spark: SparkSession, data_dir: str, output_dir: str |
     refreshes = spark.read.schema(schemas.ITEM_REFRESHES).parquet(f"{data_dir}/item_refreshes.parquet")
     items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
 
-    # Items have no fetch time and so lose to any fetch, which lets a new table be created and merged in one write.
-    if path_exists(spark, f"{target_path}/bucket=*"):
-        upsert(refreshes, target_path, version=FETCH_ORDER)
-    else:
-        upsert(items.unionByName(refreshes, allowMissingColumns=True), target_path, version=FETCH_ORDER)
+    upsert(refreshes, target_path, version=FETCH_ORDER, initial_rows=items)
     return spark.read.parquet(target_path).select(*items.columns, "fetch_id")
 
 

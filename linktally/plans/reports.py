@@ -96,10 +96,9 @@ def score_distribution(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = f"{output_dir or scratch_dir(spark, 'reports')}/score_counts.csv"
     items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
 
-    counts = items.where(is_valid_story()).groupBy("score").count()
+    counts = items.where(is_valid_story()).groupBy("score").count().orderBy("score")
 
-    # There are no more rows than the best story has votes, so they make one small file.
-    counts.coalesce(1).sortWithinPartitions("score").write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    counts.write.mode("overwrite").options(**CSV_WRITE).csv(path)
     return spark.read.schema(schemas.SCORE_COUNTS).options(**CSV_READ).csv(path)
 
 

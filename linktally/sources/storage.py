@@ -49,8 +49,16 @@ def bucket_of(rows: DataFrame, key: str) -> Column:
     return F.pmod(F.hash(key), NAME_BUCKETS)
 
 
-def upsert(updates: DataFrame, table_path: str, key: str = "id", version: Sequence[str] = ()) -> int:
-    """Insert new keys into a Parquet table and replace the whole row of existing ones. The table is created if absent.
+def upsert(
+    updates: DataFrame,
+    table_path: str,
+    key: str = "id",
+    version: Sequence[str] = (),
+    initial_rows: DataFrame | None = None,
+) -> int:
+    """Insert new keys into a Parquet table and replace the whole row of existing ones.
+
+    A table that is absent is created, and starts out with ``initial_rows`` if there are any.
 
     Without ``version`` an update always wins. With it, the row whose version columns sort highest wins, among the
     updates and against the stored row. Only updates that win get a new ``processed_at``; their number is returned.
@@ -77,6 +85,9 @@ def upsert(updates: DataFrame, table_path: str, key: str = "id", version: Sequen
         if not touched:
             return 0
         candidates = candidates.unionByName(stored.where(F.col("bucket").isin(touched)), allowMissingColumns=True)
+    elif initial_rows is not None:
+        stored = initial_rows.withColumn("bucket", bucket_of(initial_rows, key))
+        candidates = candidates.unionByName(stored, allowMissingColumns=True)
 
     # One range shuffle brings each key's candidates together and gives evenly sized files that are sorted by key.
     best_first = Window.partitionBy("bucket", key).orderBy(*newest_first, F.desc_nulls_last("is_update"))
