@@ -47,8 +47,10 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 LEDGER_SUFFIX = "_progress"
 RUNNING, COMPLETED, FAILED = "running", "completed", "failed"
 
-# A top-k gathers its k rows in one task, so larger limits are applied after the distributed sort instead.
-MAX_TOP_K = 100_000
+# A top-k gathers k rows of every partition in one task, so larger limits are applied after the full sort instead.
+MAX_TOP_K = 1000
+# A commit's batches are broadcast, and their running total is taken in one task.
+MAX_BATCHES_PER_COMMIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,15 @@ class LoadOptions:
     limit: int | None = None
     score_mean: float | None = None
     score_deviation: float | None = None
-    batches_per_commit: int = 1_000_000
+    batches_per_commit: int = MAX_BATCHES_PER_COMMIT
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1 or not 1 <= self.batches_per_commit <= 1_000_000:
-            raise ValueError("batch_size must be positive, and batches_per_commit between 1 and a million")
+        if self.batch_size < 1 or not 1 <= self.batches_per_commit <= MAX_BATCHES_PER_COMMIT:
+            raise ValueError(f"batch_size must be positive, and batches_per_commit from 1 to {MAX_BATCHES_PER_COMMIT}")
         if (self.resume_time is None) != (self.resume_id is None):
             raise ValueError("A cursor needs both resume_time and resume_id")
+        if self.resume_time is not None and self.resume_time.tzinfo is None:
+            raise ValueError("resume_time must name its time zone")
         if (self.score_mean is None) != (self.score_deviation is None):
             raise ValueError("A fixed scale needs both score_mean and score_deviation")
 
@@ -158,12 +162,11 @@ def status_entry(recorded: DataFrame, status: str) -> DataFrame:
     return recorded.orderBy(F.desc("batch_number")).limit(1).withColumns(changes)
 
 
-def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each commit that is left of a run, yield the rows to store and the ledger entries to append after them.
+def cut_into_batches(source: DataFrame, run: dict[str, Any], options: LoadOptions) -> tuple[DataFrame, int, bool]:
+    """Select what a run has left to load, and add each row's ``place`` in load order and its ``batch_number``.
 
-    There is always at least one, so that an empty load still creates its target and completes its run.
+    Also returns the number of batches, and whether they reach the end of the source or the limit cuts them short.
     """
-    spark = source.sparkSession
     time = F.col("time")
     pending = source.where(is_valid_story() if options.where is None else options.where).where(time.isNotNull())
     cursor_time, cursor_id = run["last_processed_time"], run["last_processed_id"]
@@ -173,72 +176,87 @@ def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -
 
     available, *bounds = pending.agg(F.count("*"), F.min(time), F.max(time), F.min("id"), F.max("id")).first()
     log.info("%d rows to load, with times from %s to %s and ids from %s to %s", available, *bounds)
-    taken = available if options.limit is None else min(options.limit, available)
-    final_status = COMPLETED if taken == available else RUNNING
+    reaches_end = options.limit is None or options.limit >= available
 
-    if taken < available and taken <= MAX_TOP_K:
-        pending = pending.orderBy("time", "id").limit(taken)
+    if not reaches_end and options.limit <= MAX_TOP_K:
+        pending = pending.orderBy("time", "id").limit(options.limit)
     numbered, row_count = number_rows(pending, ["time", "id"], "place")
-    if taken < available:
-        numbered, row_count = numbered.where(F.col("place") < taken), taken
-    batch_count = math.ceil(row_count / options.batch_size)
-    first_batch = run["batch_number"] + 1
-    batched = numbered.withColumn("batch_number", first_batch + F.floor(F.col("place") / options.batch_size))
+    if not reaches_end:
+        numbered, row_count = numbered.where(F.col("place") < options.limit), options.limit
+
+    batch_number = F.floor(F.col("place") / options.batch_size) + (run["batch_number"] + 1)
+    return numbered.withColumn("batch_number", batch_number), math.ceil(row_count / options.batch_size), reaches_end
+
+
+def process_batches(batched: DataFrame, options: LoadOptions) -> tuple[DataFrame, DataFrame]:
+    """Clean one commit's rows and add their features. Also returns one row per batch, with its counts and cursor.
+
+    Batches are cut before cleaning and measured after it, and the cursor advances past the rows that cleaning drops.
+    """
+    has_score = "score" in batched.columns
+    is_kept = F.col("score") >= 1 if has_score else F.lit(True)
+    if "title" in batched.columns:
+        is_kept &= F.col("title") != ""
+
+    measures = [
+        F.count("*").alias("source_rows"),
+        F.count_if(is_kept).alias("written_rows"),
+        F.max("time").alias("last_processed_time"),
+        F.max_by("id", "place").alias("last_processed_id"),
+    ]
+    if has_score:
+        kept_score = F.when(is_kept, F.col("score"))
+        measures += [
+            F.coalesce(F.lit(options.score_mean), F.avg(kept_score)).alias("mean"),
+            F.coalesce(F.lit(options.score_deviation), F.stddev_samp(kept_score)).alias("deviation"),
+        ]
+    batches = batched.groupBy("batch_number").agg(*measures).checkpoint()
+
+    processed = add_features(batched.where(is_kept))
+    if has_score:
+        # A commit has at most MAX_BATCHES_PER_COMMIT batches, so their scales can be broadcast.
+        scales = F.broadcast(batches.select("batch_number", "mean", "deviation"))
+        zscore = F.try_divide(F.col("score") - F.col("mean"), "deviation")
+        processed = processed.join(scales, "batch_number").withColumn("score_zscore", zscore)
+    return processed.drop("place", "batch_number", "mean", "deviation"), batches
+
+
+def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each commit that is left of a run, yield the rows to store and the ledger entries to append after them.
+
+    There is always at least one, so that an empty load still creates its target and completes its run.
+    """
+    spark = source.sparkSession
+    batched, batch_count, reaches_end = cut_into_batches(source, run, options)
+    final_status = COMPLETED if reaches_end else RUNNING
+    if batch_count == 0:
+        unchanged = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
+        yield process_batches(batched, options)[0], status_entry(unchanged, final_status)
+        return
 
     commits = [batched]
     if batch_count > options.batches_per_commit:
         # With a folder for each commit, a commit reads only its own rows.
         folder = scratch_dir(spark, "commits")
-        commit = F.floor(F.col("place") / (options.batch_size * options.batches_per_commit))
-        batched.withColumn("commit", commit).write.partitionBy("commit").parquet(folder)
+        commit_number = F.floor(F.col("place") / (options.batch_size * options.batches_per_commit))
+        batched.withColumn("commit", commit_number).write.partitionBy("commit").parquet(folder)
         commits = [
             spark.read.schema(batched.schema).parquet(f"{folder}/commit={number}")
             for number in range(math.ceil(batch_count / options.batches_per_commit))
         ]
 
-    # Batches are cut before cleaning and measured after it. The cursor advances past rows that cleaning drops.
-    is_kept = F.lit(True)
-    if "title" in pending.columns:
-        is_kept &= F.col("title") != ""
-    if "score" in pending.columns:
-        is_kept &= F.col("score") >= 1
-    kept_score = F.when(is_kept, F.col("score") if "score" in pending.columns else 0)
-
-    total_processed = run["total_processed"]
-    for rows in commits:
-        batches = rows.groupBy("batch_number").agg(
-            F.count("*").alias("source_rows"),
-            F.count_if(is_kept).alias("written_rows"),
-            F.max("time").alias("last_processed_time"),
-            F.max_by("id", "place").alias("last_processed_id"),
-            F.coalesce(F.lit(options.score_mean), F.avg(kept_score)).alias("mean"),
-            F.coalesce(F.lit(options.score_deviation), F.stddev_samp(kept_score)).alias("deviation"),
-        )
-        # A commit has at most a million batches, which bounds both this window and the broadcast below.
-        so_far = Window.partitionBy("id").orderBy("batch_number")
-        batches = (
-            batches.withColumns({name: F.lit(run[name]) for name in ("id", "source_table", "target_table", "started_at")})
-            .withColumn("total_processed", F.sum("written_rows").over(so_far) + total_processed)
-            .checkpoint()
-        )
-
-        processed = add_features(rows.where(is_kept))
-        if "score" in pending.columns:
-            scales = F.broadcast(batches.select("batch_number", "mean", "deviation"))
-            zscore = F.try_divide(F.col("score") - F.col("mean"), "deviation")
-            processed = processed.join(scales, "batch_number").withColumn("score_zscore", zscore)
+    is_last = F.col("batch_number") == run["batch_number"] + batch_count
+    run_state = {name: F.lit(run[name]) for name in ("id", "source_table", "target_table", "started_at")}
+    run_state |= {"updated_at": F.now(), "status": F.when(is_last, final_status).otherwise(RUNNING)}
+    written_in_commit = F.sum("written_rows").over(Window.partitionBy("id").orderBy("batch_number"))
 
-        if batch_count:
-            is_last = F.col("batch_number") == run["batch_number"] + batch_count
-            stamps = {"updated_at": F.now(), "status": F.when(is_last, final_status).otherwise(RUNNING)}
-            entries = batches.withColumns(stamps).to(StructType.fromDDL(schemas.LEDGER_ENTRIES))
-        else:
-            unchanged = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
-            entries = status_entry(unchanged, final_status)
-
-        yield processed.drop("place", "batch_number", "mean", "deviation"), entries
-        if rows is not commits[-1]:
-            (total_processed,) = batches.agg(F.max("total_processed")).first()
+    written_before = run["total_processed"]
+    for commit in commits:
+        rows, batches = process_batches(commit, options)
+        entries = batches.withColumns(run_state).withColumn("total_processed", written_in_commit + written_before)
+        yield rows, entries.to(StructType.fromDDL(schemas.LEDGER_ENTRIES))
+        if commit is not commits[-1]:
+            written_before += batches.agg(F.sum("written_rows")).first()[0]
 
 
 def load_items(
@@ -359,14 +377,8 @@ def load_progress_ledger(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def list_recent_runs(spark: SparkSession, database_dir: str, n: int = 5) -> DataFrame:
-    """Report the latest state of the ``n`` most recently updated runs of each target with a ledger in a folder."""
-    ledgers = f"{database_dir}/*{LEDGER_SUFFIX}"
-    if path_exists(spark, ledgers):
-        entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(ledgers)
-    else:
-        entries = spark.createDataFrame([], schemas.LEDGER_ENTRIES)
-
+def recent_runs(entries: DataFrame, n: int) -> DataFrame:
+    """From ledger entries, the latest state of each target's ``n`` most recently updated runs."""
     # Spark applies both limits ahead of the shuffles too, so a target with very many runs crowds no task.
     within_run = Window.partitionBy("target_table", "id").orderBy(F.desc("updated_at"), F.desc("batch_number"))
     within_target = Window.partitionBy("target_table").orderBy(F.desc_nulls_last("updated_at"), F.desc("id"))
@@ -380,6 +392,16 @@ def list_recent_runs(spark: SparkSession, database_dir: str, n: int = 5) -> Data
     )
 
 
+def list_recent_runs(spark: SparkSession, database_dir: str, n: int = 5) -> DataFrame:
+    """Report the latest runs of every target that has a ledger in a folder. Without ledgers the report is empty."""
+    ledgers = f"{database_dir}/*{LEDGER_SUFFIX}"
+    if path_exists(spark, ledgers):
+        entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(ledgers)
+    else:
+        entries = spark.createDataFrame([], schemas.LEDGER_ENTRIES)
+    return recent_runs(entries, n)
+
+
 def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide, from a table of earlier runs, where the next load of each pair of source and target starts.
 

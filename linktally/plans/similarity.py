@@ -262,8 +262,8 @@ def title_topics(
     def direction(title_inputs: pa.Array) -> pa.Array:
         return to_lists(unit_rows(pool(title_inputs)[1]))
 
-    sample = titled.orderBy(F.xxhash64(F.lit(seed), "id")).limit(topics * SEED_TITLES_PER_TOPIC)
-    sample = sample.select(direction("title_input").alias("point"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), max(titled.count(), 1))
+    sample = titled.where(draw < topics * SEED_TITLES_PER_TOPIC).select(direction("title_input").alias("point"))
     means = _seed_centres(sample, titles.width, topics, seed, "k-means||")
 
     # Posts belong to the nearest of "centres", and "means" are the means of those groups.

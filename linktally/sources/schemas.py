@@ -32,8 +32,14 @@ SCORE_COUNTS = "score int, count bigint"
 WORD_COUNTS = "word string, count bigint"
 VOCABULARY = f"{WORD_COUNTS}, token_index int"
 
-# CSV as in RFC 4180. With these options strings survive a round trip: padding, quotes, backslashes, line breaks, and
-# words such as "null". An empty field is null and "" is the empty string; Spark reads both as null unless nullValue
-# is something else, so it is set to a run of Unicode noncharacters.
-CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# CSV as in RFC 4180. With these options strings survive a round trip: padding, quotes, backslashes, control
+# characters, and words such as "null". An empty field is null and "" is the empty string; Spark reads both as null
+# unless nullValue is something else, so it is set to a run of Unicode noncharacters.
+CSV_WRITE = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 CSV_READ = {**CSV_WRITE, "multiLine": True, "nullValue": "\ufdd0\ufdd1\ufdd2", "enforceSchema": False}

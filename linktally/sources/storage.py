@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 # The layout of keyed tables. Tables that were written under other values have to be rebuilt.
-ID_BUCKETS = 4096
+ID_BUCKETS = 512
 ID_BITS_PER_BUCKET = 21
 NAME_BUCKETS = 8
 

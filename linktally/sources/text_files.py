@@ -93,7 +93,7 @@ def _read_csv_by_lines(spark: SparkSession, path: str, schema: StructType) -> Da
         return spark.read.options(**CSV_READ).schema(schema).csv(path, multiLine=False)
 
     lines, _ = read_in_order(spark, path, "\n", keep_empty=True)
-    odd_lines, odd_count = number_rows(lines.where(is_odd), ["place"], "number")
+    odd_lines, odd_count = number_rows(lines.where(is_odd).checkpoint(), ["place"], "number")
     openers = odd_lines.where(F.col("number") % 2 == 0)
     if odd_count % 2 or not openers.where(~F.col("value").rlike(_ENDS_INSIDE_QUOTED_FIELD)).isEmpty():
         log.warning("%s has quotes outside quoted fields, so each of its files is read by one task", path)
@@ -109,6 +109,7 @@ def _read_csv_by_lines(spark: SparkSession, path: str, schema: StructType) -> Da
     rejoined = body.where(F.isnotnull("record")).groupBy("record").agg(F.array_join(in_order, "\n").alias("value"))
     records = body.where(F.isnull("record")).select("value").union(rejoined.select("value"))
 
-    text = F.rtrim("value", F.lit("\r"))
-    dialect = {name: CSV_READ[name] for name in ("escape", "nullValue")}
+    value = F.col("value")
+    text = F.when(value.endswith("\r"), F.rtrim(value, F.lit("\r"))).otherwise(value)
+    dialect = {name: CSV_READ[name] for name in ("escape", "charToEscapeQuoteEscaping", "nullValue")}
     return records.where(text != "").select(F.from_csv(text, schema.toDDL(), dialect).alias("row")).select("row.*")

@@ -11,7 +11,6 @@ There are no watermarks, because no row is too late to count.
 import posixpath
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

@@ -185,6 +185,14 @@ def test_database_load_resumes_and_equals_the_parquet_load(spark, source, source
     entries = spark.read.jdbc(target["url"], "processed.stories_progress").orderBy("updated_at")
     history = [("running", 2), ("failed", 2), ("running", 5), ("completed", 7)]
     assert tuples(entries.select("status", "total_processed")) == history
+    runs = database_load.list_database_runs(spark, {"url": target["url"]})
+    assert tuples(runs.select("target_table", "recency", "status")) == [("processed.stories", 1, "completed")]
+
+
+def test_items_are_copied_out_of_a_database(spark, source, database_url, folder):
+    items = spark.read.parquet(source)
+    items.withColumnRenamed("author", "by").withColumn("replies", F.lit(0)).write.jdbc(database_url, "site")
+    assert stored(database_load.import_items(spark, {"url": database_url, "dbtable": "site"}, folder)) == stored(items)
 
 
 def test_columns_and_filter_reach_the_source_database(spark, source_table, monkeypatch):
