@@ -28,14 +28,13 @@ from linktally.plans import (
     scoring,
     similarity,
     training,
-    training_logs,
 )
 from linktally.sources.schemas import CSV_WRITE
 from linktally.streaming import jobs as streams
 
 JOB_MODULES = (
     *(reports, distributions, domains, loads, database_load, streams),
-    *(corpus, embeddings, similarity, dataset, training, baselines, scoring, training_logs),
+    *(corpus, embeddings, similarity, dataset, training, baselines, scoring),
 )
 
 # No result depends on these.
@@ -104,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.set_defaults(job=job)
             for parameter in parameters:
                 if dataclasses.is_dataclass(parameter.default):
+                    command.epilog = inspect.getdoc(parameter.default).replace("``", "")
                     for field in dataclasses.fields(parameter.default):
                         add_argument(command, field.name, field.type, getattr(parameter.default, field.name))
                 else:

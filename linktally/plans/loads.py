@@ -14,6 +14,7 @@ import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ from linktally.functions.columns import (
 )
 from linktally.operators.partitioning import number_rows
 from linktally.sources import schemas
-from linktally.sources.storage import path_exists, scratch_dir, upsert
+from linktally.sources.storage import find_paths, path_exists, scratch_dir, upsert
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ RUNNING, COMPLETED, FAILED = "running", "completed", "failed"
 
 # A top-k gathers k rows of every partition in one task, so larger limits are applied after the full sort instead.
 MAX_TOP_K = 1000
-# A commit's batches are broadcast, and their running total is taken in one task.
+# One row for each batch of a commit is broadcast.
 MAX_BATCHES_PER_COMMIT = 1_000_000
 
 
@@ -248,15 +249,18 @@ def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -
     is_last = F.col("batch_number") == run["batch_number"] + batch_count
     run_state = {name: F.lit(run[name]) for name in ("id", "source_table", "target_table", "started_at")}
     run_state |= {"updated_at": F.now(), "status": F.when(is_last, final_status).otherwise(RUNNING)}
-    written_in_commit = F.sum("written_rows").over(Window.partitionBy("id").orderBy("batch_number"))
 
-    written_before = run["total_processed"]
+    # The running total is taken within blocks of a thousand batches, on top of what was written before each block.
+    block = F.floor(F.col("batch_number") / 1000)
+    written_in_block = F.sum("written_rows").over(Window.partitionBy(block).orderBy("batch_number"))
+    written = run["total_processed"]
     for commit in commits:
         rows, batches = process_batches(commit, options)
-        entries = batches.withColumns(run_state).withColumn("total_processed", written_in_commit + written_before)
+        blocks, sizes = zip(*sorted(batches.groupBy(block).sum("written_rows").collect()))
+        *written_before, written = accumulate(sizes, initial=written)
+        total_processed = F.lit(written_before)[block - blocks[0]] + written_in_block
+        entries = batches.withColumns({**run_state, "total_processed": total_processed})
         yield rows, entries.to(StructType.fromDDL(schemas.LEDGER_ENTRIES))
-        if commit is not commits[-1]:
-            written_before += batches.agg(F.sum("written_rows")).first()[0]
 
 
 def load_items(
@@ -394,9 +398,8 @@ def recent_runs(entries: DataFrame, n: int) -> DataFrame:
 
 def list_recent_runs(spark: SparkSession, database_dir: str, n: int = 5) -> DataFrame:
     """Report the latest runs of every target that has a ledger in a folder. Without ledgers the report is empty."""
-    ledgers = f"{database_dir}/*{LEDGER_SUFFIX}"
-    if path_exists(spark, ledgers):
-        entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(ledgers)
+    if ledgers := list(find_paths(spark, f"{database_dir}/*{LEDGER_SUFFIX}")):
+        entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(*ledgers)
     else:
         entries = spark.createDataFrame([], schemas.LEDGER_ENTRIES)
     return recent_runs(entries, n)

@@ -217,9 +217,11 @@ def store_items_by_month(
     path = f"{output_dir or scratch_dir(spark, 'monthly')}/items_by_month.parquet"
     items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
 
-    dated = items.withColumn("month", F.date_format(utc_clock("time"), "yyyy-MM"))
     if only_month:
-        dated = dated.where(F.col("month") == only_month)
+        start = datetime.strptime(only_month, "%Y-%m").replace(tzinfo=UTC)
+        end = (start + timedelta(days=31)).replace(day=1)
+        items = items.where((F.col("time") >= start) & (F.col("time") < end))
+    dated = items.withColumn("month", F.date_format(utc_clock("time"), "yyyy-MM"))
 
     # Rebalancing gives small months one file each and splits a large month over many tasks.
     writer = dated.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")

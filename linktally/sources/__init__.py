@@ -1 +1 @@
-"""Schemas, keyed tables, and text files that Spark cannot split or keep in order by itself."""
+"""Schemas, and the storage operations that several jobs share."""

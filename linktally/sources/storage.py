@@ -1,9 +1,12 @@
-"""Where jobs keep things: the cluster's shared folder for intermediate results, and Parquet tables with a key."""
+"""What Spark's readers and writers lack: a place for intermediate results, upserts, and text in its file order."""
 
+import math
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -33,10 +36,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path or glob, on any file system that Spark can reach."""
+def find_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that match a path or glob, on any file system that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+    for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []:
+        yield status.getPath().toString()
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or glob."""
+    return any(find_paths(spark, pattern))
 
 
 def bucket_of(rows: DataFrame, key: str) -> Column:
@@ -68,41 +77,84 @@ def upsert(
     ``updates`` is read more than once; checkpoint it first if it is costly.
     """
     spark = updates.sparkSession
-    newest_first = [F.desc_nulls_last(name) for name in version]
     incoming = updates.withColumns({"processed_at": F.current_timestamp(), "bucket": bucket_of(updates, key)})
+    is_new_table = not path_exists(spark, f"{table_path}/bucket=*")
+    if is_new_table:
+        stored = updates.limit(0) if initial_rows is None else initial_rows
+        stored = stored.withColumn("bucket", bucket_of(stored, key))
+        (touched,) = incoming.select("bucket").union(stored.select("bucket")).agg(F.collect_set("bucket")).first()
+    else:
+        (touched,) = incoming.agg(F.collect_set("bucket")).first()
+        stored = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+        if sorted(stored.dtypes) != sorted(incoming.dtypes):
+            raise ValueError(f"Rows of {incoming.dtypes} do not fit the table {table_path} of {stored.dtypes}")
+
+    if not touched:
+        if is_new_table:
+            # A table without rows still needs one file, from which readers learn its schema.
+            incoming.drop("bucket").limit(0).write.parquet(f"{table_path}/bucket=0")
+        return 0
 
-    candidates = incoming.withColumn("is_update", F.lit(True))
+    newest_first = [F.desc_nulls_last(name) for name in version]
     if version:
         # Spark applies this limit ahead of the shuffle too, so a key that arrives very often crowds no task.
         recency = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
-        candidates = candidates.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+        incoming = incoming.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
-    if path_exists(spark, f"{table_path}/bucket=*"):
-        stored = spark.read.parquet(table_path)
-        if sorted(stored.dtypes) != sorted(incoming.dtypes):
-            raise ValueError(f"Rows of {incoming.dtypes} do not fit the table {table_path} of {stored.dtypes}")
-        (touched,) = incoming.agg(F.collect_set("bucket")).first()
-        if not touched:
-            return 0
-        candidates = candidates.unionByName(stored.where(F.col("bucket").isin(touched)), allowMissingColumns=True)
-    elif initial_rows is not None:
-        stored = initial_rows.withColumn("bucket", bucket_of(initial_rows, key))
-        candidates = candidates.unionByName(stored, allowMissingColumns=True)
-
-    # One range shuffle brings each key's candidates together and gives evenly sized files that are sorted by key.
-    best_first = Window.partitionBy("bucket", key).orderBy(*newest_first, F.desc_nulls_last("is_update"))
+    # One shuffle brings each key's candidates together. Each bucket is cut into enough slices to occupy every task,
+    # but no more, since a slice may become a file.
+    slices = math.ceil(8 * int(spark.conf.get("spark.sql.shuffle.partitions")) / len(touched))
+    best_first = Window.partitionBy("bucket", key, "slice").orderBy(*newest_first, F.desc_nulls_last("is_update"))
     winners = Observation()
     merged = (
-        candidates.repartitionByRange("bucket", key)
+        incoming.withColumn("is_update", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("slice", F.pmod(F.xxhash64(key), slices))
+        .repartition("bucket", "slice")
         .withColumn("recency", F.row_number().over(best_first))
         .where(F.col("recency") == 1)
         .observe(winners, F.count("is_update").alias("updates"))
-        .drop("recency", "is_update")
+        .drop("is_update", "slice", "recency")
     )
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
-
-    if not path_exists(spark, f"{table_path}/bucket=*"):
-        # A table without rows still needs one file, from which readers learn its schema.
-        merged.drop("bucket").limit(0).write.parquet(f"{table_path}/bucket=0")
-        return 0
     return winners.get["updates"]
+
+
+def read_in_order(spark: SparkSession, path: str, separator: str, keep_empty: bool = False) -> tuple[DataFrame, int]:
+    """The pieces between separators as ``(place, value, starts_file)``, placed from 0, and their number.
+
+    Spark cuts the files into blocks at separators, so no task sees more than its own block however long a line is.
+    Pieces are numbered within their block and then shifted by the sizes of the blocks before it, without a shuffle.
+    The files of a folder are taken in name order.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"No text file at {path}")
+    pieces = spark.read.text(path, lineSep=separator).select(
+        "value", "_metadata.file_name", "_metadata.file_block_start"
+    )
+    if not keep_empty:
+        pieces = pieces.where(F.col("value") != "")
+    pieces = pieces.withColumn("serial", F.monotonically_increasing_id())
+
+    # Another scan might cut the files elsewhere, so the serial numbers are stored before anything relies on them.
+    stored_path = scratch_dir(spark, "pieces")
+    pieces.write.parquet(stored_path)
+    pieces = spark.read.schema(pieces.schema).parquet(stored_path)
+
+    # One row per input split: a list that Spark's driver already holds in order to plan the scan.
+    blocks = (
+        pieces.groupBy("file_name", "file_block_start")
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
+        .toArrow()
+        .sort_by([("file_name", "ascending"), ("file_block_start", "ascending")])
+    )
+    *first_places, total = accumulate(blocks["size"].to_pylist(), initial=0)
+    shifts = spark.createDataFrame(blocks.append_column("first_place", pa.array(first_places, pa.int64())))
+
+    place_in_block = F.col("serial") - F.col("first_serial")
+    placed = pieces.join(F.broadcast(shifts), ["file_name", "file_block_start"]).select(
+        (F.col("first_place") + place_in_block).alias("place"),
+        "value",
+        (F.col("file_block_start") + place_in_block == 0).alias("starts_file"),
+    )
+    return placed, total

@@ -6,6 +6,7 @@ import uuid
 from contextlib import closing
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 from unittest.mock import Mock, call
 
 import pytest
@@ -131,6 +132,14 @@ def test_crash_between_rows_and_cursor_is_repaired_by_a_restart(spark, source, t
     assert sorted(tuples(batches)) == [(1, 3, 2, 2, "running"), (2, 3, 3, 5, "running"), (3, 2, 2, 7, "completed")]
 
 
+def test_ledger_total_runs_on_over_thousands_of_batches(spark, tables, folder, many_partitions):
+    titles = ["" if i % 7 == 0 else "a" for i in range(2600)]
+    data_dir = tables(site_items=[story(i, title=title) for i, title in enumerate(titles)])
+    load_items(spark, f"{data_dir}/site_items.parquet", folder, LoadOptions(batch_size=1, batches_per_commit=1500))
+    ledger = spark.read.parquet(f"{folder}_progress").orderBy("batch_number")
+    assert column(ledger, "total_processed") == list(accumulate(map(len, titles)))
+
+
 def test_limited_run_is_continued_by_the_next(spark, source, folder):
     for state in (("running", 3, 1), ("completed", 7, 5)):
         load_items(spark, source, f"{folder}/stories", LoadOptions(batch_size=3, limit=4))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linktally.operators.partitioning import lookup, number_rows, spread
-from linktally.plans import corpus, dataset, distributions, domains, loads, reports, scoring, training_logs
+from linktally.plans import corpus, dataset, distributions, domains, loads, reports, scoring, training
 from tests.helpers import column, plan, tuples
 
 ROWS = [(i, random.Random(i).choice([0, 0, 0, i % 37, -i])) for i in range(3000)]
@@ -79,7 +79,7 @@ def test_cursor_reaches_the_scan(spark, small_dir, monkeypatch):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time,", plan(sort.call_args.args[0]))
 
 
-@pytest.mark.parametrize("job", [loads.resume_cursors, training_logs.epoch_losses])
+@pytest.mark.parametrize("job", [loads.resume_cursors, training.epoch_losses])
 def test_latest_row_per_key_is_cut_down_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"row_number\(\), 1, Partial", plan(job(spark, small_dir)))
 
@@ -108,7 +108,7 @@ def test_scoring_takes_one_python_step_and_no_shuffle(spark, small_dir):
         distributions.score_histograms,
         domains.domain_score_summary,
         reports.author_domain_history,
-        training_logs.training_run_summary,
+        training.training_run_summary,
     ],
 )
 def test_no_python_no_cross_join_and_no_single_partition(spark, small_dir, job):

@@ -37,6 +37,13 @@ def test_older_version_never_overwrites_a_newer(spark, folder):
     assert contents(spark, folder) == {(1, "new", 2), (2, "new", 5)}
 
 
+def test_initial_rows_seed_only_a_new_table_and_get_no_stamp(spark, folder):
+    for initial in ([(1, "first"), (2, "first")], [(1, "again"), (3, "again")]):
+        upsert(spark.createDataFrame([(2, "new")], PAIRS), folder, initial_rows=spark.createDataFrame(initial, PAIRS))
+    stored = spark.read.parquet(folder).select("id", "value", F.isnotnull("processed_at"))
+    assert sorted(tuples(stored)) == [(1, "first", False), (2, "new", True)]
+
+
 def test_only_touched_buckets_are_rewritten(spark, folder):
     second_bucket = 2**ID_BITS_PER_BUCKET
     old_ids = (-15, 5, second_bucket, 2**62 + 2 * second_bucket)
