@@ -69,8 +69,9 @@ def upsert(
 
     A table that is absent is created, and starts out with ``initial_rows`` if there are any.
 
-    Without ``version`` an update always wins. With it, the row whose version columns sort highest wins, among the
-    updates and against the stored row. Only updates that win get a new ``processed_at``; their number is returned.
+    Without ``version`` an update always wins, and updates that share a key must be copies. With it, the row whose
+    version columns sort highest wins, among the updates and against the stored row. Only updates that win get a new
+    ``processed_at``; their number is returned.
 
     Only the buckets that the updates touch are read and rewritten. Spark stages them and swaps them in once every task
     has succeeded, so a merge that fails leaves the earlier table as it was. A table has one writer at a time.
