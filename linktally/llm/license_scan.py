@@ -188,7 +188,7 @@ class LicenseIndex:
         # Each text starts on a stride and is followed by blanks, so its windows do not depend on its neighbours.
         offsets = offsets_of((counts + STRIDE - 1) // STRIDE * STRIDE + STRIDE)
         starts = words.window_starts(SHINGLE_WORDS)
-        hashes = np.zeros(offsets[-1], np.uint32)
+        hashes = np.full(offsets[-1], xxh32_intdigest(b""), np.uint32)
         shingles = words.phrases(starts, starts + SHINGLE_WORDS)
         hashes[ranges(offsets[:-1], counts)] = np.fromiter(map(xxh32_intdigest, shingles), np.uint32, len(starts))
 
