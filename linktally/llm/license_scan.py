@@ -1,8 +1,8 @@
 """Find license statements and notices anywhere in a text.
 
-Templates are cut into short pieces, and each piece is indexed by the bands of its MinHash signature. Overlapping windows
-of the text, wide enough that every piece falls wholly into one, look their own bands up. Each hit is then checked
-exactly: the passage around it must contain enough of the template's shingles.
+Templates are cut into short pieces, and each piece is indexed by the bands of its MinHash signature. Overlapping
+windows of the text, wide enough that every piece falls wholly into one, look their own bands up. Each hit is then
+checked exactly: the passage around it must contain enough of the template's shingles.
 
 The index is as small as the list of templates and goes to every task, so the corpus is scanned once and not shuffled.
 """
@@ -247,8 +247,8 @@ def find_licenses(
 
     ``templates`` gives the wordings of each license, of three words or more. A match is a passage with at least
     ``min_containment`` of a wording's three-word shingles, whatever its case, punctuation and line breaks. One that
-    barely qualifies is retrieved with at least ``probability``, and closer ones more surely. Where matches overlap, that
-    with the most shared shingles less missing ones wins, and the first license by name on a tie.
+    barely qualifies is retrieved with at least ``probability``, and closer ones more surely. Where matches overlap,
+    that with the most shared shingles less missing ones wins, and the first license by name on a tie.
 
     Null and empty texts have no matches, and long ones are read to the end. Null ids and repeated rows pass through,
     other columns are ignored, and no rows give no rows.

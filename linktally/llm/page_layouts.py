@@ -87,7 +87,8 @@ class _PageWriter:
                 content = f"{heading}{prose}<label>{self.text(2)}<input></label><button>{self.text(1)}</button>"
                 content = f"<form>{content}</form>"
             case "comments":
-                layout = self.draw.choice(["<div>{0}</div><p>{1}</p>", "{0} {1}", "<p>{1}</p>"][: 1 + 2 * self.is_named])
+                layouts = ["<div>{0}</div><p>{1}</p>", "{0} {1}", "<p>{1}</p>"]
+                layout = self.draw.choice(layouts if self.is_named else layouts[:1])
                 remarks = (layout.format(self.link(), self.text(words)) for _ in range(self.draw.randint(1, 8)))
                 content = heading + "".join(self.part("comment", remark) for remark in remarks)
             case _:

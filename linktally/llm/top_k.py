@@ -69,7 +69,7 @@ def read_sorted_lists(candidates: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
 def find_winners(
     queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, vec_ids: np.ndarray, k: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each query's row, as soon as it stops, and the rows of its best ``k`` candidates and of all that tie with them."""
+    """Each query's row, as soon as it stops, with the rows of its best ``k`` candidates and all that tie with them."""
     waiting = np.arange(len(queries))
     kth = max(len(candidates) - k, 0)
     for low, high in read_sorted_lists(candidates):
@@ -104,8 +104,8 @@ def search_top_k(
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. A component ``x`` counts as ``floor(scale * x)``, and the score is the
-    exact inner product, held at the limits of a bigint. Ties go to the smaller id, and no query finds its own id.
+    Both inputs have ``vec_id`` and ``embedding``. A component ``x`` counts as ``floor(scale * x)``, and the score is
+    the exact inner product, held at the limits of a bigint. Ties go to the smaller id, and no query finds its own id.
 
     A row takes no part if its id or vector is null, or if a component is null or not finite. Vectors of unequal length
     are compared on the components that both have. A repeated candidate fills several ranks. Queries that share an id

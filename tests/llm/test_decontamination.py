@@ -30,7 +30,8 @@ def test_copies_of_any_length_are_found_at_any_offset(spark, index_rows):
             expected.add((len(rows) - 1, length, offset, length, 1.0))
     rows += [(-number, prose(5000 + number, 200)) for number in range(1, 40)]
     benchmark = spark.createDataFrame(list(items.items()), BENCHMARK)
-    assert set(decontamination.find_leaks(documents(spark, rows), benchmark, index_rows=index_rows).collect()) == expected
+    found = decontamination.find_leaks(documents(spark, rows), benchmark, index_rows=index_rows)
+    assert set(found.collect()) == expected
 
 
 def test_odd_rows_edits_and_look_alikes(spark, folder):

@@ -32,7 +32,7 @@ def test_edited_notices_match_exactly_when_enough_is_contained():
     wanted = set(zip(template, template[1:], template[2:]))
     expected = [len(wanted.intersection(zip(text, text[1:], text[2:]))) >= 0.8 * len(wanted) for text in texts]
     index = LicenseIndex({"made-up": [" ".join(template)]}, 0.8, 0.999)
-    found = names(index, [f"{prose(number, number % 9, 'north')} {' '.join(text)}" for number, text in enumerate(texts)])
+    found = names(index, [f"{prose(seed, seed % 9, 'north')} {' '.join(text)}" for seed, text in enumerate(texts)])
     assert list(map(bool, found)) == expected and 100 < sum(expected) < 400
 
 
