@@ -29,11 +29,12 @@ from linktally.plans import (
     similarity,
     training,
 )
+from linktally.sources import storage
 from linktally.sources.schemas import CSV_WRITE
 from linktally.streaming import jobs as streams
 
 JOB_MODULES = (
-    *(reports, distributions, domains, loads, database_load, streams),
+    *(reports, distributions, domains, loads, database_load, streams, storage),
     *(corpus, embeddings, similarity, dataset, training, baselines, scoring),
 )
 

@@ -49,7 +49,9 @@ def with_domain(links: DataFrame, rules: DataFrame, include_private: bool = Fals
 
     padded_host = F.regexp_extract("url", SCHEME + r"(?:[^/?#@]*+@)*+([^/?#:]*)", 1)
     host = F.lower(F.rtrim(F.btrim(padded_host, F.lit(WHITESPACE)), F.lit(".")))
-    hosts = links.withColumns({"host": host, "longest": F.lit(None), "excepted": F.lit(None)})
+    # The caller's columns travel in a struct, out of the way of the working columns.
+    hosts = links.select(F.struct(*links.drop("domain").columns).alias("link"), host.alias("host"))
+    hosts = hosts.withColumns({"longest": F.lit(None), "excepted": F.lit(None)})
 
     wildcard = F.when(F.col("host") != F.col("suffix"), F.col("wildcard"))
     best_so_far = {"longest": F.greatest("longest", "plain", wildcard), "excepted": F.coalesce("excepted", "exception")}
@@ -61,7 +63,7 @@ def with_domain(links: DataFrame, rules: DataFrame, include_private: bool = Fals
     dot = F.lit(".")
     name = F.call_function("substring_index", F.concat(dot, "host"), dot, -F.coalesce("excepted", "longest"))
     domain = F.when(~F.contains(F.concat(dot, "name"), F.lit("..")), F.col("name"))
-    return hosts.withColumn("name", name).select(*links.columns, domain.alias("domain"))
+    return hosts.withColumn("name", name).select("link.*", domain.alias("domain"))
 
 
 def guessed_domain(url: Column | str) -> Column:

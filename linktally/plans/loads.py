@@ -1,7 +1,7 @@
 """The resumable load: select stories, clean them, add 24 features and upsert them, recording progress on the way.
 
 Stories are taken in ``(time, id)`` order and cut into batches. Batches are a matter of meaning, not of execution: they
-fix the z-scores and the ledger's entries, while Spark processes up to ``batches_per_commit`` of them at once.
+fix the z-scores and the ledger's entries, while Spark processes a whole commit of them at once.
 
 The ledger is an append-only table beside the target, named like it with the ending ``_progress``. Every entry holds
 its run's whole state and is appended only after its rows are stored. Storing is an upsert, so a run that stops
@@ -14,11 +14,10 @@ import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +34,15 @@ from linktally.functions.columns import (
 )
 from linktally.operators.partitioning import number_rows
 from linktally.sources import schemas
-from linktally.sources.storage import find_paths, path_exists, scratch_dir, upsert
+from linktally.sources.storage import (
+    ensure_checkpoint_dir,
+    escape_glob,
+    find_paths,
+    path_exists,
+    read_table,
+    scratch_dir,
+    upsert,
+)
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +57,9 @@ RUNNING, COMPLETED, FAILED = "running", "completed", "failed"
 
 # A top-k gathers k rows of every partition in one task, so larger limits are applied after the full sort instead.
 MAX_TOP_K = 1000
-# One row for each batch of a commit is broadcast.
-MAX_BATCHES_PER_COMMIT = 1_000_000
+# One row for each batch of a commit is collected and broadcast.
+MAX_BATCHES_PER_COMMIT = 100_000
+COMMITS_OF_A_SMALL_LOAD = 4
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,7 @@ class LoadOptions:
         limit: Stop after this many source rows, leaving the run to be resumed.
         score_mean: With ``score_deviation``, a fixed scale for the z-scores in place of each batch's own.
         batches_per_commit: How many batches are stored and recorded together. A failure loses at most that much work.
+            By default it is a quarter of the load, and never more than 100,000 batches.
     """
 
     columns: Sequence[str] = STORY_COLUMNS
@@ -78,10 +87,10 @@ class LoadOptions:
     limit: int | None = None
     score_mean: float | None = None
     score_deviation: float | None = None
-    batches_per_commit: int = MAX_BATCHES_PER_COMMIT
+    batches_per_commit: int | None = None
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1 or not 1 <= self.batches_per_commit <= MAX_BATCHES_PER_COMMIT:
+        if self.batch_size < 1 or not 1 <= (self.batches_per_commit or 1) <= MAX_BATCHES_PER_COMMIT:
             raise ValueError(f"batch_size must be positive, and batches_per_commit from 1 to {MAX_BATCHES_PER_COMMIT}")
         if (self.resume_time is None) != (self.resume_id is None):
             raise ValueError("A cursor needs both resume_time and resume_id")
@@ -163,24 +172,33 @@ def status_entry(recorded: DataFrame, status: str) -> DataFrame:
     return recorded.orderBy(F.desc("batch_number")).limit(1).withColumns(changes)
 
 
-def cut_into_batches(source: DataFrame, run: dict[str, Any], options: LoadOptions) -> tuple[DataFrame, int, bool]:
-    """Select what a run has left to load, and add each row's ``place`` in load order and its ``batch_number``.
-
-    Also returns the number of batches, and whether they reach the end of the source or the limit cuts them short.
-    """
+def pending_rows(source: DataFrame, run: dict[str, Any], options: LoadOptions) -> DataFrame:
+    """What a run has left to load. The filter, the cursor and the choice of columns all reach the source's scan."""
     time = F.col("time")
     pending = source.where(is_valid_story() if options.where is None else options.where).where(time.isNotNull())
     cursor_time, cursor_id = run["last_processed_time"], run["last_processed_id"]
     if cursor_time is not None:
         pending = pending.where((time >= cursor_time) & ((time > cursor_time) | (F.col("id") > cursor_id)))
-    pending = pending.select(*dict.fromkeys([*options.columns, "id", "time"]))
+    return pending.select(*dict.fromkeys([*options.columns, "id", "time"]))
+
+
+def cut_into_batches(pending: DataFrame, run: dict[str, Any], options: LoadOptions) -> tuple[DataFrame, int, bool]:
+    """Add each row's ``place`` in load order and its ``batch_number``, reading the source just once.
 
-    available, *bounds = pending.agg(F.count("*"), F.min(time), F.max(time), F.min("id"), F.max("id")).first()
+    Also returns the number of batches, and whether they reach the end of the source or the limit cuts them short.
+    """
+    ensure_checkpoint_dir(pending.sparkSession)
+    seen = Observation()
+    extremes = [bound(name).alias(f"{bound.__name__}_{name}") for name in ("time", "id") for bound in (F.min, F.max)]
+    pending = pending.observe(seen, F.count("*").alias("rows"), *extremes)
+    if options.limit and options.limit <= MAX_TOP_K:
+        pending = pending.orderBy("time", "id").limit(options.limit)
+    pending = pending.checkpoint()
+
+    available, *bounds = seen.get.values()
     log.info("%d rows to load, with times from %s to %s and ids from %s to %s", available, *bounds)
     reaches_end = options.limit is None or options.limit >= available
 
-    if not reaches_end and options.limit <= MAX_TOP_K:
-        pending = pending.orderBy("time", "id").limit(options.limit)
     numbered, row_count = number_rows(pending, ["time", "id"], "place")
     if not reaches_end:
         numbered, row_count = numbered.where(F.col("place") < options.limit), options.limit
@@ -189,16 +207,18 @@ def cut_into_batches(source: DataFrame, run: dict[str, Any], options: LoadOption
     return numbered.withColumn("batch_number", batch_number), math.ceil(row_count / options.batch_size), reaches_end
 
 
-def process_batches(batched: DataFrame, options: LoadOptions) -> tuple[DataFrame, DataFrame]:
-    """Clean one commit's rows and add their features. Also returns one row per batch, with its counts and cursor.
+def survives_cleaning(columns: Sequence[str]) -> Column:
+    """Whether a row has a vote and a title, as far as it has those columns. A blank title counts, an empty one not."""
+    has_vote = F.col("score") >= 1 if "score" in columns else F.lit(True)
+    return has_vote & (F.col("title") != "") if "title" in columns else has_vote
+
+
+def process_batches(batched: DataFrame, options: LoadOptions) -> tuple[DataFrame, pa.Table]:
+    """Clean one commit's rows and add their features. Also returns its batches in order, with counts and cursor.
 
     Batches are cut before cleaning and measured after it, and the cursor advances past the rows that cleaning drops.
     """
-    has_score = "score" in batched.columns
-    is_kept = F.col("score") >= 1 if has_score else F.lit(True)
-    if "title" in batched.columns:
-        is_kept &= F.col("title") != ""
-
+    has_score, is_kept = "score" in batched.columns, survives_cleaning(batched.columns)
     measures = [
         F.count("*").alias("source_rows"),
         F.count_if(is_kept).alias("written_rows"),
@@ -211,14 +231,14 @@ def process_batches(batched: DataFrame, options: LoadOptions) -> tuple[DataFrame
             F.coalesce(F.lit(options.score_mean), F.avg(kept_score)).alias("mean"),
             F.coalesce(F.lit(options.score_deviation), F.stddev_samp(kept_score)).alias("deviation"),
         ]
-    batches = batched.groupBy("batch_number").agg(*measures).checkpoint()
+    batches = batched.groupBy("batch_number").agg(*measures).toArrow().sort_by("batch_number")
 
     processed = add_features(batched.where(is_kept))
     if has_score:
         # A commit has at most MAX_BATCHES_PER_COMMIT batches, so their scales can be broadcast.
-        scales = F.broadcast(batches.select("batch_number", "mean", "deviation"))
+        scales = batched.sparkSession.createDataFrame(batches.select(["batch_number", "mean", "deviation"]))
         zscore = F.try_divide(F.col("score") - F.col("mean"), "deviation")
-        processed = processed.join(scales, "batch_number").withColumn("score_zscore", zscore)
+        processed = processed.join(F.broadcast(scales), "batch_number").withColumn("score_zscore", zscore)
     return processed.drop("place", "batch_number", "mean", "deviation"), batches
 
 
@@ -228,7 +248,7 @@ def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -
     There is always at least one, so that an empty load still creates its target and completes its run.
     """
     spark = source.sparkSession
-    batched, batch_count, reaches_end = cut_into_batches(source, run, options)
+    batched, batch_count, reaches_end = cut_into_batches(pending_rows(source, run, options), run, options)
     final_status = COMPLETED if reaches_end else RUNNING
     if batch_count == 0:
         unchanged = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
@@ -236,31 +256,28 @@ def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -
         return
 
     commits = [batched]
-    if batch_count > options.batches_per_commit:
+    per_commit = options.batches_per_commit or min(batch_count // COMMITS_OF_A_SMALL_LOAD + 1, MAX_BATCHES_PER_COMMIT)
+    if batch_count > per_commit:
         # With a folder for each commit, a commit reads only its own rows.
         folder = scratch_dir(spark, "commits")
-        commit_number = F.floor(F.col("place") / (options.batch_size * options.batches_per_commit))
+        commit_number = F.floor(F.col("place") / (options.batch_size * per_commit))
         batched.withColumn("commit", commit_number).write.partitionBy("commit").parquet(folder)
         commits = [
             spark.read.schema(batched.schema).parquet(f"{folder}/commit={number}")
-            for number in range(math.ceil(batch_count / options.batches_per_commit))
+            for number in range(math.ceil(batch_count / per_commit))
         ]
 
     is_last = F.col("batch_number") == run["batch_number"] + batch_count
     run_state = {name: F.lit(run[name]) for name in ("id", "source_table", "target_table", "started_at")}
     run_state |= {"updated_at": F.now(), "status": F.when(is_last, final_status).otherwise(RUNNING)}
 
-    # The running total is taken within blocks of a thousand batches, on top of what was written before each block.
-    block = F.floor(F.col("batch_number") / 1000)
-    written_in_block = F.sum("written_rows").over(Window.partitionBy(block).orderBy("batch_number"))
     written = run["total_processed"]
     for commit in commits:
         rows, batches = process_batches(commit, options)
-        blocks, sizes = zip(*sorted(batches.groupBy(block).sum("written_rows").collect()))
-        *written_before, written = accumulate(sizes, initial=written)
-        total_processed = F.lit(written_before)[block - blocks[0]] + written_in_block
-        entries = batches.withColumns({**run_state, "total_processed": total_processed})
-        yield rows, entries.to(StructType.fromDDL(schemas.LEDGER_ENTRIES))
+        totals = written + batches["written_rows"].to_numpy().cumsum()
+        written = totals[-1]
+        entries = spark.createDataFrame(batches.append_column("total_processed", [totals])).withColumns(run_state)
+        yield rows, entries.to(StructType.fromDDL(schemas.LEDGER_ENTRIES)).coalesce(1)
 
 
 def load_items(
@@ -269,22 +286,28 @@ def load_items(
     target_path: str,
     options: LoadOptions = LoadOptions(),
     audit: Callable[[DataFrame], None] | None = None,
+    announce: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Load an item table into a keyed Parquet table with features, resuming an unfinished run. Returns the target.
 
-    The target, the folder that holds it and its ledger are created if absent. A load never deletes. ``audit`` is called
-    with each commit's rows once they are stored; if it raises, the run fails and a restart loads that commit again.
+    The target, the folder that holds it and its ledger are created if absent. A load never deletes. ``announce`` is
+    called with each commit's ledger entries before anything of it is written, and ``audit`` with its rows once they are
+    stored. An error marks the run as failed, an interrupt leaves it running, and a restart loads that commit again.
     """
     target_path = target_path.rstrip("/")
     ledger_path = target_path + LEDGER_SUFFIX
     source = spark.read.schema(schemas.SITE_ITEMS).parquet(source_path)
-    ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(ledger_path) if path_exists(spark, ledger_path) else None
+    ledger = None
+    if path_exists(spark, ledger_path):
+        ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(escape_glob(ledger_path))
 
     run = open_run(ledger, source_path, posixpath.basename(target_path), options)
     recorded = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
     try:
         for rows, entries in plan_commits(source, run, options):
-            upsert(rows, target_path)
+            if announce:
+                announce(entries)
+            upsert(rows, target_path, has_unique_keys=True)
             if audit:
                 audit(rows)
             entries.write.mode("append").parquet(ledger_path)
@@ -292,7 +315,30 @@ def load_items(
     except Exception:
         status_entry(recorded, FAILED).write.mode("append").parquet(ledger_path)
         raise
-    return spark.read.parquet(target_path).drop("bucket")
+    return read_table(spark, target_path)
+
+
+def dry_run_load(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """Show which stories a load from the start would keep or drop and the features it would add. Nothing is stored.
+
+    ``limit`` looks at the earliest stories only. Dropped stories keep their ``source_title`` and have no features.
+    """
+    source_path = f"{data_dir}/site_items.parquet"
+    source = spark.read.schema(schemas.SITE_ITEMS).parquet(source_path)
+    options = LoadOptions(columns=[*STORY_COLUMNS, "author"], limit=limit)
+    run = open_run(None, source_path, "", options)
+    batched, _, _ = cut_into_batches(pending_rows(source, run, options), run, options)
+
+    marked = batched.withColumns({"would_write": survives_cleaning(batched.columns), "source_title": F.col("title")})
+    kept_score, batch = F.when(F.col("would_write"), F.col("score")), Window.partitionBy("batch_number")
+    zscore = F.try_divide(kept_score - F.avg(kept_score).over(batch), F.stddev_samp(kept_score).over(batch))
+    featured = add_features(marked).withColumn("score_zscore", zscore)
+
+    added = [name for name in featured.columns if name not in marked.columns]
+    log.info("%d rows before cleaning and %d after", *marked.agg(F.count("*"), F.count_if("would_write")).first())
+    log.info("Added columns: %s", ", ".join(added))
+    shown = featured.withColumns({name: F.when(F.col("would_write"), F.col(name)) for name in ["title", *added]})
+    return shown.select("id", "batch_number", "would_write", "author", "source_title", *STORY_COLUMNS[1:], *added)
 
 
 def load_processed_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -369,7 +415,7 @@ def load_progress_ledger(spark: SparkSession, data_dir: str, output_dir: str | N
     target_path = f"{output_dir or scratch_dir(spark, 'processed')}/stories"
     load_items(spark, f"{data_dir}/site_items.parquet", target_path)
 
-    ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(target_path + LEDGER_SUFFIX)
+    ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(escape_glob(target_path + LEDGER_SUFFIX))
     of_this_run = F.col("id") == ledger.agg(F.max_by("id", "updated_at")).scalar()
     latest_first = Window.partitionBy("batch_number").orderBy(F.desc("updated_at"))
     counts = ["source_rows", "written_rows", "total_processed"]
@@ -398,8 +444,8 @@ def recent_runs(entries: DataFrame, n: int) -> DataFrame:
 
 def list_recent_runs(spark: SparkSession, database_dir: str, n: int = 5) -> DataFrame:
     """Report the latest runs of every target that has a ledger in a folder. Without ledgers the report is empty."""
-    if ledgers := list(find_paths(spark, f"{database_dir}/*{LEDGER_SUFFIX}")):
-        entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(*ledgers)
+    if ledgers := list(find_paths(spark, f"{escape_glob(database_dir)}/*{LEDGER_SUFFIX}")):
+        entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(*map(escape_glob, ledgers))
     else:
         entries = spark.createDataFrame([], schemas.LEDGER_ENTRIES)
     return recent_runs(entries, n)
@@ -439,7 +485,7 @@ def upsert_refreshed_items(spark: SparkSession, data_dir: str, output_dir: str |
     items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
 
     upsert(refreshes, target_path, version=FETCH_ORDER, initial_rows=items)
-    return spark.read.parquet(target_path).select(*items.columns, "fetch_id")
+    return read_table(spark, target_path).select(*items.columns, "fetch_id")
 
 
 def scores_by_feature_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,6 +542,11 @@ PROCESSED_ITEMS_SQL = f"""
 SELECT id, title, score, time, type, url, dead, {TITLE_FEATURES_SQL}, {TIME_AND_SCORE_FEATURES_SQL}, score_zscore
 FROM {LOADED_STORIES_SQL.format(condition="true", size=1000)}"""
 
+LOAD_PREVIEW_SQL = f"""
+SELECT s.id, s.batch_number, s.title <> '' AS would_write, s.author, s.title AS source_title, p.title, s.score, s.time,
+       s.type, s.url, s.dead, p.* EXCLUDE ({", ".join(STORY_COLUMNS)})
+FROM {BATCHED_STORIES_SQL.format(condition="true", size=1000)} s LEFT JOIN ({PROCESSED_ITEMS_SQL}) p ON s.id = p.id"""
+
 _AFTER_CURSOR_SQL = f"({UTC_TIME_SQL}, id) > (TIMESTAMP '2023-01-15 10:30:00', 12345)"
 STORIES_AFTER_CURSOR_SQL = f"""
 SELECT id, time, score, title, score_zscore FROM {LOADED_STORIES_SQL.format(condition=_AFTER_CURSOR_SQL, size=1000)}"""

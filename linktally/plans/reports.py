@@ -216,16 +216,18 @@ def store_items_by_month(
     """
     path = f"{output_dir or scratch_dir(spark, 'monthly')}/items_by_month.parquet"
     items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
+    dated = items.withColumn("month", F.date_format(utc_clock("time"), "yyyy-MM"))
 
+    # Rebalancing gives small months one file each and splits a large month over many tasks.
     if only_month:
         start = datetime.strptime(only_month, "%Y-%m").replace(tzinfo=UTC)
         end = (start + timedelta(days=31)).replace(day=1)
-        items = items.where((F.col("time") >= start) & (F.col("time") < end))
-    dated = items.withColumn("month", F.date_format(utc_clock("time"), "yyyy-MM"))
-
-    # Rebalancing gives small months one file each and splits a large month over many tasks.
-    writer = dated.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
-    writer.option("partitionOverwriteMode", "dynamic" if only_month else "static").parquet(path)
+        # The month's own folder is overwritten, so it also loses its old rows when no item is left in it.
+        of_month = items.where((F.col("time") >= start) & (F.col("time") < end))
+        of_month.hint("rebalance").write.mode("overwrite").parquet(f"{path}/month={start:%Y-%m}")
+    else:
+        writer = dated.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+        writer.option("partitionOverwriteMode", "static").parquet(path)
     return spark.read.schema(dated.schema).parquet(path)
 
 

@@ -1,20 +1,24 @@
-"""What Spark's readers and writers lack: a place for intermediate results, upserts, and text in its file order."""
+"""What Spark's readers and writers lack: a place for intermediate results, upserts, and text in its file order.
 
-import math
+A keyed table is a folder of numbered Parquet parts. A part holds either the whole table or the rows that one upsert
+changed, and it counts from the moment that Spark marks it as complete. No part is ever altered or removed, so a write
+costs what it changes, and one that fails at any point leaves the table as it was. A table has one writer at a time.
+"""
+
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-# The layout of keyed tables. Tables that were written under other values have to be rebuilt.
-ID_BUCKETS = 512
-ID_BITS_PER_BUCKET = 21
-NAME_BUCKETS = 8
+WHOLE, CHANGES_BY = "whole", "changes-by-"
+# An upserted row in which this column is true takes its key out of the table.
+IS_DELETED = "is_deleted"
+MAX_BROADCAST_KEY_BYTES = 64 << 20
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -36,26 +40,62 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def escape_glob(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path for a glob, whereas its writers do not."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The files and folders that match a path or glob, on any file system that Spark can reach."""
+    """The files and folders that match a glob, on any file system that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []:
         yield status.getPath().toString()
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path or glob."""
-    return any(find_paths(spark, pattern))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    return any(find_paths(spark, escape_glob(path)))
 
 
-def bucket_of(rows: DataFrame, key: str) -> Column:
-    """The folder of a keyed table in which a row lies.
+def current_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """The names of a keyed table's last whole part and of the changes since then. An absent table has none."""
+    markers = find_paths(spark, f"{escape_glob(table_path)}/[0-9]*-*-*/_SUCCESS")
+    names = sorted(marker.split("/")[-2] for marker in markers)
+    return names[max((place for place, name in enumerate(names) if CHANGES_BY not in name), default=0) :]
 
-    Neighbouring ids share a bucket, so a load of recent items touches few of them. Other keys are hashed.
-    """
-    if isinstance(rows.schema[key].dataType, IntegralType):
-        return F.pmod(F.shiftright(key, ID_BITS_PER_BUCKET), ID_BUCKETS).cast("int")
-    return F.pmod(F.hash(key), NAME_BUCKETS)
+
+def add_part(rows: DataFrame, table_path: str, kind: str = WHOLE) -> int:
+    """Write a keyed table's next part, by default one that replaces all its content. Returns the number of rows."""
+    parts = current_parts(rows.sparkSession, table_path)
+    number = int(parts[-1].partition("-")[0]) + 1 if parts else 0
+    written = Observation()
+    # The random piece of the name keeps this part apart from what a failed attempt left under the same number.
+    (
+        rows.observe(written, F.count("*").alias("rows"))
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .parquet(f"{table_path}/{number:09d}-{uuid.uuid4().hex[:8]}-{kind}")
+    )
+    return written.get["rows"]
+
+
+def read_table(spark: SparkSession, table_path: str, with_deleted: bool = False) -> DataFrame:
+    """Show the present rows of a keyed table: for each key, the one that was written last."""
+    names = current_parts(spark, table_path)
+    if not names:
+        raise FileNotFoundError(f"No keyed table at {table_path}")
+    whole, *changes = (escape_glob(f"{table_path}/{name}") for name in names)
+
+    table = spark.read.parquet(whole)
+    if changes:
+        key = names[-1].partition(CHANGES_BY)[2]
+        changed = spark.read.schema(table.schema).parquet(*changes)
+        last_written_first = Window.partitionBy(key).orderBy(F.desc("_metadata.file_path"))
+        latest = changed.withColumn("recency", F.row_number().over(last_written_first)).where(F.col("recency") == 1)
+        changed_keys = changed.select(F.col(key).alias("changed_key"))
+        table = table.join(changed_keys, F.equal_null(key, "changed_key"), "left_anti").union(latest.drop("recency"))
+    if IS_DELETED in table.columns and not with_deleted:
+        table = table.where(~F.col(IS_DELETED)).drop(IS_DELETED)
+    return table
 
 
 def upsert(
@@ -64,65 +104,58 @@ def upsert(
     key: str = "id",
     version: Sequence[str] = (),
     initial_rows: DataFrame | None = None,
+    has_unique_keys: bool = False,
 ) -> int:
-    """Insert new keys into a Parquet table and replace the whole row of existing ones.
+    """Insert new keys into a keyed table and replace the whole row of existing ones. Only those rows are written.
 
     A table that is absent is created, and starts out with ``initial_rows`` if there are any.
 
     Without ``version`` an update always wins, and updates that share a key must be copies. With it, the row whose
-    version columns sort highest wins, among the updates and against the stored row. Only updates that win get a new
-    ``processed_at``; their number is returned.
-
-    Only the buckets that the updates touch are read and rewritten. Spark stages them and swaps them in once every task
-    has succeeded, so a merge that fails leaves the earlier table as it was. A table has one writer at a time.
-    ``updates`` is read more than once; checkpoint it first if it is costly.
+    version columns sort highest wins, and the stored row wins a tie. Updates that win get a new ``processed_at``, and
+    their number is returned. ``has_unique_keys`` spares the shuffle that picks one update per key.
     """
     spark = updates.sparkSession
-    incoming = updates.withColumns({"processed_at": F.current_timestamp(), "bucket": bucket_of(updates, key)})
-    is_new_table = not path_exists(spark, f"{table_path}/bucket=*")
-    if is_new_table:
-        stored = updates.limit(0) if initial_rows is None else initial_rows
-        stored = stored.withColumn("bucket", bucket_of(stored, key))
-        (touched,) = incoming.select("bucket").union(stored.select("bucket")).agg(F.collect_set("bucket")).first()
-    else:
-        (touched,) = incoming.agg(F.collect_set("bucket")).first()
-        stored = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-        if sorted(stored.dtypes) != sorted(incoming.dtypes):
-            raise ValueError(f"Rows of {incoming.dtypes} do not fit the table {table_path} of {stored.dtypes}")
-
-    if not touched:
-        if is_new_table:
-            # A table without rows still needs one file, from which readers learn its schema.
-            incoming.drop("bucket").limit(0).write.parquet(f"{table_path}/bucket=0")
-        return 0
-
-    newest_first = [F.desc_nulls_last(name) for name in version]
-    if version:
+    incoming = updates.withColumn("processed_at", F.current_timestamp())
+    if not has_unique_keys:
         # Spark applies this limit ahead of the shuffle too, so a key that arrives very often crowds no task.
-        recency = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first))
+        recency = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, [*version, key])))
         incoming = incoming.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
-    # One shuffle brings each key's candidates together. Each bucket is cut into enough slices to occupy every task,
-    # but no more, since a slice may become a file.
-    slices = math.ceil(8 * int(spark.conf.get("spark.sql.shuffle.partitions")) / len(touched))
-    best_first = Window.partitionBy("bucket", key, "slice").orderBy(*newest_first, F.desc_nulls_last("is_update"))
-    winners = Observation()
-    merged = (
-        incoming.withColumn("is_update", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .withColumn("slice", F.pmod(F.xxhash64(key), slices))
-        .repartition("bucket", "slice")
-        .withColumn("recency", F.row_number().over(best_first))
-        .where(F.col("recency") == 1)
-        .observe(winners, F.count("is_update").alias("updates"))
-        .drop("is_update", "slice", "recency")
-    )
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
-    return winners.get["updates"]
+    if not current_parts(spark, table_path):
+        if initial_rows is None:
+            return add_part(incoming, table_path)
+        add_part(incoming.limit(0).unionByName(initial_rows, allowMissingColumns=True), table_path)
+
+    stored = read_table(spark, table_path, with_deleted=True)
+    if sorted(stored.dtypes) != sorted(incoming.dtypes):
+        raise ValueError(f"Rows of {incoming.dtypes} do not fit the table {table_path} of {stored.dtypes}")
 
+    if version:
+        # Of the stored rows, only keys and versions are read, and only from files that overlap the updates' keys.
+        key_bytes = F.zeroifnull(F.sum(F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + 32))
+        lowest, highest, size = updates.agg(F.min(key), F.max(key), key_bytes).first()
+        rivals = stored.where(F.col(key).between(lowest, highest) | F.col(key).isNull()).select(
+            F.col(key).alias("stored_key"), F.struct(*version).alias("stored_version")
+        )
+        is_same_key = F.equal_null(key, "stored_key")
+        if size <= MAX_BROADCAST_KEY_BYTES:
+            rivals = rivals.join(F.broadcast(updates.select(key)), is_same_key, "left_semi")
+        incoming = incoming.join(rivals, is_same_key & (F.struct(*version) <= F.col("stored_version")), "left_anti")
+    return add_part(incoming, table_path, CHANGES_BY + key)
+
+
+def compact_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Merge a keyed table's changes into one whole part, which is faster to read and is plain Parquet to other tools.
+
+    The parts before it are no longer needed, and may be removed once their readers have finished.
+    """
+    if len(current_parts(spark, table_path)) != 1:
+        add_part(read_table(spark, table_path, with_deleted=True), table_path)
+    return read_table(spark, table_path)
 
-def read_in_order(spark: SparkSession, path: str, separator: str, keep_empty: bool = False) -> tuple[DataFrame, int]:
-    """The pieces between separators as ``(place, value, starts_file)``, placed from 0, and their number.
+
+def read_in_order(spark: SparkSession, path: str, separator: str) -> tuple[DataFrame, int]:
+    """The non-empty pieces between separators as ``(place, value)``, placed from 0, and their number.
 
     Spark cuts the files into blocks at separators, so no task sees more than its own block however long a line is.
     Pieces are numbered within their block and then shifted by the sizes of the blocks before it, without a shuffle.
@@ -130,12 +163,10 @@ def read_in_order(spark: SparkSession, path: str, separator: str, keep_empty: bo
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"No text file at {path}")
-    pieces = spark.read.text(path, lineSep=separator).select(
+    pieces = spark.read.text(escape_glob(path), lineSep=separator).select(
         "value", "_metadata.file_name", "_metadata.file_block_start"
     )
-    if not keep_empty:
-        pieces = pieces.where(F.col("value") != "")
-    pieces = pieces.withColumn("serial", F.monotonically_increasing_id())
+    pieces = pieces.where(F.col("value") != "").withColumn("serial", F.monotonically_increasing_id())
 
     # Another scan might cut the files elsewhere, so the serial numbers are stored before anything relies on them.
     stored_path = scratch_dir(spark, "pieces")
@@ -152,10 +183,6 @@ def read_in_order(spark: SparkSession, path: str, separator: str, keep_empty: bo
     *first_places, total = accumulate(blocks["size"].to_pylist(), initial=0)
     shifts = spark.createDataFrame(blocks.append_column("first_place", pa.array(first_places, pa.int64())))
 
-    place_in_block = F.col("serial") - F.col("first_serial")
-    placed = pieces.join(F.broadcast(shifts), ["file_name", "file_block_start"]).select(
-        (F.col("first_place") + place_in_block).alias("place"),
-        "value",
-        (F.col("file_block_start") + place_in_block == 0).alias("starts_file"),
-    )
-    return placed, total
+    place = F.col("first_place") + F.col("serial") - F.col("first_serial")
+    placed = pieces.join(F.broadcast(shifts), ["file_name", "file_block_start"])
+    return placed.select(place.alias("place"), "value"), total

@@ -2,7 +2,7 @@
 
 Each returns its running query. By default it works off the files that are there and stops; with ``every``, an interval
 such as ``"1 minute"``, it keeps running. Its checkpoint lies beside its target, so starting it again with the same
-target picks up where it stopped.
+target picks up where it stopped. Targets are keyed tables; see :func:`linktally.sources.storage.read_table`.
 
 Spark may hand an increment over twice after a crash, so every write here can be repeated without changing the result.
 There are no watermarks, because no row is too late to count.
@@ -17,17 +17,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linktally.functions.columns import WHITESPACE, is_valid_story, utc_clock
 from linktally.operators.links import guessed_domain, with_domain
+from linktally.plans.domains import read_url_csv
 from linktally.plans.loads import FETCH_ORDER, LEDGER_SUFFIX, RUNNING, STORY_COLUMNS, add_features
 from linktally.plans.scoring import ScoreModel, score_requests
 from linktally.sources import schemas
-from linktally.sources.schemas import CSV_READ
-from linktally.sources.storage import bucket_of, ensure_checkpoint_dir, path_exists, upsert
+from linktally.sources.storage import (
+    IS_DELETED,
+    add_part,
+    current_parts,
+    ensure_checkpoint_dir,
+    escape_glob,
+    path_exists,
+    read_table,
+    upsert,
+)
 
 CHECKPOINT_SUFFIX = "_checkpoint"
 # Files may arrive in subfolders. A large backlog is worked off in increments, so that a failure loses little.
 ARRIVALS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 << 30}
 # A stream is one endless run in its ledger.
 STREAM_RUN_ID = 0
+ARRIVING_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_item_load(
@@ -47,20 +57,23 @@ def start_item_load(
         baseline = spark.read.schema(schemas.SITE_ITEMS).parquet(baseline_path).where(qualifies)
         scale = baseline.agg(F.avg("score").alias("mean"), F.stddev_samp("score").alias("deviation"))
         scale.write.mode("overwrite").parquet(scale_path)
-    mean, deviation = spark.read.schema("mean double, deviation double").parquet(scale_path).first()
+    mean, deviation = spark.read.schema("mean double, deviation double").parquet(escape_glob(scale_path)).first()
     zscore = F.try_divide(F.col("score") - F.lit(mean).cast("double"), F.lit(deviation).cast("double"))
 
     def load_increment(stories: DataFrame, increment: int) -> None:
         latest = {"batch_number": 0, "total_processed": 0, "started_at": datetime.now(UTC)}
         if path_exists(spark, ledger_path):
-            ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(ledger_path).where(F.col("id") == STREAM_RUN_ID)
+            ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(escape_glob(ledger_path))
+            ledger = ledger.where(F.col("id") == STREAM_RUN_ID)
             (latest,) = ledger.orderBy(F.desc("batch_number")).limit(1).toArrow().to_pylist() or [latest]
 
         stories = stories.checkpoint()
-        written_rows = upsert(stories, target_path, version=FETCH_ORDER)
+        upsert(stories.withColumn("increment", F.lit(increment).cast("bigint")), target_path, version=FETCH_ORDER)
 
         # An increment that is handed over again has its entry already. The stream's cursor is its checkpoint.
         if latest["batch_number"] <= increment:
+            # Rows are counted in the table, since an attempt that crashed before its entry may have written them.
+            written_rows = read_table(spark, target_path).where(F.col("increment") == increment).count()
             entry = stories.agg(
                 F.lit(STREAM_RUN_ID).cast("bigint").alias("id"),
                 F.lit(arrivals_dir).alias("source_table"),
@@ -100,11 +113,11 @@ def start_predictions(
     rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(rules_path)
 
     def score_increment(requests: DataFrame, _: int) -> None:
-        if path_exists(spark, f"{target_path}/bucket=*"):
-            (buckets,) = requests.agg(F.collect_set(bucket_of(requests, "request_id"))).first()
-            seen = spark.read.parquet(target_path).where(F.col("bucket").isin(buckets))
+        if current_parts(spark, target_path):
+            id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
+            seen = read_table(spark, target_path).where(F.col("request_id").between(*id_range))
             requests = requests.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-        upsert(score_requests(requests, rules, model).checkpoint(), target_path, "request_id")
+        upsert(score_requests(requests, rules, model), target_path, "request_id")
 
     requests = spark.readStream.schema(schemas.PREDICTION_REQUESTS).options(**ARRIVALS).parquet(arrivals_dir)
     return (
@@ -124,18 +137,34 @@ def start_domain_frequencies(
     """
     ensure_checkpoint_dir(spark)
     target_path = target_path.rstrip("/")
-    links = spark.readStream.schema(schemas.URL_EXPORT).options(**ARRIVALS, **CSV_READ).csv(arrivals_dir)
-    links = links.select(F.btrim("url", F.lit(WHITESPACE)).alias("url"))
-    if rules_path:
-        links = with_domain(links, spark.read.schema(schemas.SUFFIX_RULES).parquet(rules_path))
-    else:
-        links = links.withColumn("domain", guessed_domain("url"))
-
-    # Spark's state holds the running counts and emits the changed ones whole, so a replay writes the same rows.
-    frequencies = links.groupBy("domain").agg(F.count("*").alias("frequency"))
+
+    def count_increment(files: DataFrame, increment: int) -> None:
+        # The stream only names the new files. They are read as the batch job reads them, by many tasks each.
+        paths = [path for path, length in files.collect() if length]
+        if not paths:
+            return
+        links = read_url_csv(spark, paths).select(F.btrim("url", F.lit(WHITESPACE)).alias("url"))
+        if rules_path:
+            links = with_domain(links, spark.read.schema(schemas.SUFFIX_RULES).parquet(rules_path))
+        else:
+            links = links.withColumn("domain", guessed_domain("url"))
+
+        counts = links.groupBy("domain").agg(F.count("*").alias("frequency"))
+        if current_parts(spark, target_path):
+            # Each row names the increment that changed it last, so a replay adds nothing twice.
+            stored = read_table(spark, target_path).select(F.struct("domain", "frequency", "increment").alias("stored"))
+            counts = (
+                counts.join(stored, F.equal_null("domain", "stored.domain"), "left")
+                .where(~F.equal_null("stored.increment", F.lit(increment)))
+                .select("domain", (F.col("frequency") + F.zeroifnull("stored.frequency")).alias("frequency"))
+            )
+        counts = counts.withColumn("increment", F.lit(increment).cast("bigint"))
+        upsert(counts, target_path, "domain", has_unique_keys=True)
+
+    files = spark.readStream.format("binaryFile").schema(ARRIVING_FILES).options(**ARRIVALS).load(arrivals_dir)
     return (
-        frequencies.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: upsert(changed.checkpoint(), target_path, "domain"))
+        files.select("path", "length")
+        .writeStream.foreachBatch(count_increment)
         .option("checkpointLocation", target_path + CHECKPOINT_SUFFIX)
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
@@ -147,7 +176,7 @@ def start_day_hour_summary(
 ) -> StreamingQuery:
     """Keep story counts and mean scores by weekday and hour current, on a 24-hour clock, as items arrive.
 
-    The week has only 168 hours, so each increment rewrites the table ``day_hour_summary`` in ``output_dir`` whole.
+    The week has only 168 hours, so each increment writes ``day_hour_summary`` in ``output_dir`` as a new whole part.
     """
     target_path = f"{output_dir}/day_hour_summary"
     items = spark.readStream.schema(schemas.SITE_ITEMS).options(**ARRIVALS).parquet(arrivals_dir)
@@ -164,7 +193,7 @@ def start_day_hour_summary(
     )
     return (
         summary.writeStream.outputMode("complete")
-        .foreachBatch(lambda whole, _: whole.repartition(1).write.mode("overwrite").parquet(target_path))
+        .foreachBatch(lambda whole, _: add_part(whole.repartition(1), target_path))
         .option("checkpointLocation", target_path + CHECKPOINT_SUFFIX)
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
@@ -178,7 +207,7 @@ def start_author_summary(
 
     The table ``item_states`` holds what each item contributes at present, and ``author_summary`` the totals and means.
     An increment withdraws the old contributions of its items and adds the new ones, so it never adds up an author's
-    whole history. An author whose stories are all withdrawn keeps a row with a ``total_count`` of 0.
+    whole history. An author whose stories are all withdrawn leaves the summary.
     """
     ensure_checkpoint_dir(spark)
     states_path, summary_path = f"{output_dir}/item_states", f"{output_dir}/author_summary"
@@ -188,9 +217,9 @@ def start_author_summary(
         newest_first = Window.partitionBy("id").orderBy(*map(F.desc, FETCH_ORDER))
         newest = fetches.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") == 1)
         states = fetches.limit(0)
-        if path_exists(spark, f"{states_path}/bucket=*"):
-            (buckets,) = fetches.agg(F.collect_set(bucket_of(fetches, "id"))).first()
-            states = spark.read.parquet(states_path).where(F.col("bucket").isin(buckets))
+        if current_parts(spark, states_path):
+            id_range = fetches.agg(F.min("id"), F.max("id")).first()
+            states = read_table(spark, states_path).where(F.col("id").between(*id_range))
         before = states.select("id", F.struct(*FETCH_ORDER).alias("version"), F.struct("author", "score").alias("old"))
         is_newer = F.isnull("version") | (F.struct(*FETCH_ORDER) > F.col("version"))
         changes = newest.join(before, "id", "left").where(is_newer).checkpoint()
@@ -204,9 +233,10 @@ def start_author_summary(
             .agg(F.sum(sign), F.sum(sign * F.col("score")), F.sum((sign * F.log10("score")).cast("decimal(18, 15)")))
             .toDF("author", *sums)
         )
-        if path_exists(spark, f"{summary_path}/bucket=*"):
-            # Each row names the increment that changed it last, so a replay skips the authors that it has reached.
-            stored = spark.read.parquet(summary_path).select(F.struct("author", "increment", *sums).alias("stored"))
+        if current_parts(spark, summary_path):
+            # Each row, even a deleted one, names the increment that changed it last, so a replay adds nothing twice.
+            stored = read_table(spark, summary_path, with_deleted=True)
+            stored = stored.select(F.struct("author", "increment", *sums).alias("stored"))
             totals = (
                 totals.join(stored, F.equal_null("author", "stored.author"), "left")
                 .where(~F.equal_null("stored.increment", F.lit(increment)))
@@ -220,11 +250,12 @@ def start_author_summary(
             "score_sum",
             F.col("log_score_sum").cast("decimal(32, 15)"),
             F.lit(increment).cast("bigint").alias("increment"),
+            (F.col("total_count") == 0).alias(IS_DELETED),
         )
 
         # The summary goes first: until the states follow, a replay finds the same changes again.
-        upsert(summary.checkpoint(), summary_path, "author")
-        upsert(changes.select(*fetches.columns), states_path)
+        upsert(summary, summary_path, "author", has_unique_keys=True)
+        upsert(changes.select(*fetches.columns), states_path, has_unique_keys=True)
 
     fetches = spark.readStream.schema(schemas.ITEM_REFRESHES).options(**ARRIVALS).parquet(arrivals_dir)
     counted_score = F.when(is_valid_story(), F.col("score")).alias("score")

@@ -16,6 +16,7 @@ from linktally.functions.columns import WHITESPACE
 from linktally.plans import database_load, loads
 from linktally.plans.database_load import load_database_table, upsert_into_database
 from linktally.plans.loads import LoadOptions, add_features, list_recent_runs, load_items
+from linktally.sources.storage import read_table
 from tests.helpers import column, fail_on_call, plan, story, tuples, utc
 
 SMALL_COMMITS = LoadOptions(batch_size=3, batches_per_commit=1)
@@ -119,7 +120,7 @@ def test_crash_between_rows_and_cursor_is_repaired_by_a_restart(spark, source, t
     with pytest.raises(OSError, match="staged failure"):
         load_items(spark, source, target_path, SMALL_COMMITS, Mock(side_effect=[None, OSError("staged failure")]))
     assert run_states(spark, folder) == [("failed", 2, 0)]
-    assert spark.read.parquet(target_path).count() == 5
+    assert read_table(spark, target_path).count() == 5
 
     with caplog.at_level("INFO", "linktally"):
         target = load_items(spark, source, target_path, SMALL_COMMITS)
@@ -132,6 +133,47 @@ def test_crash_between_rows_and_cursor_is_repaired_by_a_restart(spark, source, t
     assert sorted(tuples(batches)) == [(1, 3, 2, 2, "running"), (2, 3, 3, 5, "running"), (3, 2, 2, 7, "completed")]
 
 
+def test_interrupted_default_load_keeps_its_earlier_commits(spark, tables, folder):
+    source = tables(site_items=[story(i, score=i % 7 + 1) for i in range(2500)]) + "/site_items.parquet"
+    folder = f"{folder}/g[1]"
+    with pytest.raises(KeyboardInterrupt):
+        load_items(spark, source, f"{folder}/stories", announce=Mock(side_effect=[None, None, KeyboardInterrupt]))
+    assert run_states(spark, folder) == [("running", 2000, 1999)]
+
+    is_new = F.col("processed_at") >= datetime.now(UTC)
+    target = load_items(spark, source, f"{folder}/stories")
+    assert dict(tuples(target.groupBy(is_new).count())) == {False: 2000, True: 500}
+    assert run_states(spark, folder) == [("completed", 2500, 2499)]
+
+
+@pytest.mark.parametrize("limit", [None, 4])
+def test_source_is_read_once(spark, source, limit):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items, options = spark.read.parquet(source), LoadOptions(batch_size=3, limit=limit)
+    run = loads.open_run(None, "source", "target", options)
+    for rows, _ in loads.plan_commits(items.mapInArrow(counted, items.schema), run, options):
+        rows.collect()
+    assert rows_read.value == 10
+
+
+def test_dry_run_shows_dropped_rows_without_features(spark, tables, caplog):
+    stories = [story(1, title=" Why  AI? "), story(2, title="", score=50), story(3, score=3), story(4)]
+    with caplog.at_level("INFO", "linktally"):
+        preview = loads.dry_run_load(spark, tables(site_items=stories), limit=3).orderBy("id")
+    assert tuples(preview.select("would_write", "source_title", "title", "has_ai", F.round("score_zscore", 3))) == [
+        (True, " Why  AI? ", "Why AI?", 1, -0.707),
+        (False, "", None, None, None),
+        (True, "A title", "A title", 0, 0.707),
+    ]
+    assert "3 rows before cleaning and 2 after" in caplog.text and "score_zscore" in caplog.text
+
+
 def test_ledger_total_runs_on_over_thousands_of_batches(spark, tables, folder, many_partitions):
     titles = ["" if i % 7 == 0 else "a" for i in range(2600)]
     data_dir = tables(site_items=[story(i, title=title) for i, title in enumerate(titles)])
@@ -205,8 +247,8 @@ def test_items_are_copied_out_of_a_database(spark, source, database_url, folder)
 
 
 def test_columns_and_filter_reach_the_source_database(spark, source_table, monkeypatch):
-    sort = Mock(wraps=loads.number_rows)
-    monkeypatch.setattr(loads, "number_rows", sort)
+    sort = Mock(wraps=loads.cut_into_batches)
+    monkeypatch.setattr(loads, "cut_into_batches", sort)
     options = LoadOptions(columns=["score"], where=F.col("score") >= 10)
 
     loaded = load_database_table(spark, source_table, {"url": source_table["url"], "dbtable": "stories"}, options)

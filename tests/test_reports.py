@@ -87,6 +87,14 @@ def test_monthly_copy_rewrites_and_reads_single_months(spark, tables, folder):
     assert column(february, "id") == [2]
 
 
+def test_rewriting_an_emptied_month_removes_its_rows(spark, tables, folder):
+    reports.store_items_by_month(spark, tables(site_items=[story(1, "2024-03-05"), story(2, "2024-04-05")]), folder)
+    moved_dir = tables(site_items=[story(1, "2024-04-01"), story(2, "2024-04-05")])
+    for month in ("2024-03", "2024-04"):
+        copy = reports.store_items_by_month(spark, moved_dir, folder, only_month=month)
+    assert sorted(tuples(copy.select("id", "month"))) == [(1, "2024-04"), (2, "2024-04")]
+
+
 def test_statistics_of_a_quoted_count_file_describe_the_stories(spark, tmp_path):
     path = tmp_path / "counts.csv"
     path.write_text('"score","count"\n1,"3"\n4,"2"\n200,"1"\n')

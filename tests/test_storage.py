@@ -1,19 +1,21 @@
 """Upserts into Parquet, and where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linktally.operators.partitioning import number_rows
-from linktally.sources.storage import ID_BITS_PER_BUCKET, ensure_checkpoint_dir, upsert
+from linktally.sources.storage import compact_table, current_parts, ensure_checkpoint_dir, read_table, upsert
 from tests.helpers import part_files, tuples
 
 PAIRS = "id bigint, value string"
 
 
 def contents(spark, path: str) -> set[tuple]:
-    rows = tuples(spark.read.parquet(path).drop("processed_at", "bucket"))
+    rows = tuples(read_table(spark, path).drop("processed_at"))
     assert len(rows) == len({row[0] for row in rows})
     return set(rows)
 
@@ -22,11 +24,11 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, folder):
     upsert(spark.createDataFrame([], PAIRS), folder)
     assert contents(spark, folder) == set()
     upsert(spark.createDataFrame([(1, "a"), (2, "b")], PAIRS), folder)
-    before = dict(tuples(spark.read.parquet(folder).select("id", "processed_at")))
+    before = dict(tuples(read_table(spark, folder).select("id", "processed_at")))
     for updates in ([(2, None), (3, "c"), (3, "c")], [(2, None), (3, "c")], []):
         upsert(spark.createDataFrame(updates, PAIRS), folder)
         assert contents(spark, folder) == {(1, "a"), (2, None), (3, "c")}
-    after = dict(tuples(spark.read.parquet(folder).select("id", "processed_at")))
+    after = dict(tuples(read_table(spark, folder).select("id", "processed_at")))
     assert after[1] == before[1] and after[2] > before[2]
 
 
@@ -40,22 +42,55 @@ def test_older_version_never_overwrites_a_newer(spark, folder):
 def test_initial_rows_seed_only_a_new_table_and_get_no_stamp(spark, folder):
     for initial in ([(1, "first"), (2, "first")], [(1, "again"), (3, "again")]):
         upsert(spark.createDataFrame([(2, "new")], PAIRS), folder, initial_rows=spark.createDataFrame(initial, PAIRS))
-    stored = spark.read.parquet(folder).select("id", "value", F.isnotnull("processed_at"))
+    stored = read_table(spark, folder).select("id", "value", F.isnotnull("processed_at"))
     assert sorted(tuples(stored)) == [(1, "first", False), (2, "new", True)]
 
 
-def test_only_touched_buckets_are_rewritten(spark, folder):
-    second_bucket = 2**ID_BITS_PER_BUCKET
-    old_ids = (-15, 5, second_bucket, 2**62 + 2 * second_bucket)
-    upsert(spark.createDataFrame([(i, "old") for i in old_ids], PAIRS), folder)
+def test_small_update_writes_only_its_own_rows(spark, folder):
+    upsert(spark.range(50_000).withColumn("value", F.lit("old")), folder)
     before = set(part_files(folder))
 
-    updates = {second_bucket: "new", second_bucket + 1: "new"}
-    upsert(spark.createDataFrame(updates.items(), PAIRS), folder)
+    upsert(spark.createDataFrame([(7, "new"), (-1, "new")], PAIRS), folder)
 
-    (replaced,) = before - set(part_files(folder))
-    assert len(before) == 4 and replaced.parent.name == "bucket=1"
-    assert contents(spark, folder) == set((dict.fromkeys(old_ids, "old") | updates).items())
+    assert before < set(part_files(folder))
+    assert sum(pq.read_metadata(file).num_rows for file in set(part_files(folder)) - before) == 2
+    assert dict(tuples(read_table(spark, folder).groupBy("value").count())) == {"old": 49_999, "new": 2}
+
+
+def test_compaction_leaves_one_plain_part_with_the_same_rows(spark, folder):
+    for rows in ([(1, "a"), (2, "a")], [(2, "b")], [(2, "c"), (3, "c")]):
+        upsert(spark.createDataFrame(rows, PAIRS), folder)
+    before = sorted(tuples(read_table(spark, folder)))
+    assert sorted(tuples(compact_table(spark, folder))) == before
+    (whole,) = current_parts(spark, folder)
+    assert sorted(tuples(spark.read.parquet(f"{folder}/{whole}"))) == before
+
+
+def test_redelivered_row_is_neither_counted_nor_stamped_again(spark, folder):
+    rows = spark.createDataFrame([(1, "a", 1), (None, "b", 1)], f"{PAIRS}, version int")
+    assert upsert(rows, folder, version=["version"]) == 2
+    before = set(tuples(read_table(spark, folder)))
+    assert upsert(rows, folder, version=["version"]) == 0
+    assert set(tuples(read_table(spark, folder))) == before
+
+
+def test_path_with_glob_characters_loses_nothing(spark, folder):
+    for number in range(3):
+        upsert(spark.createDataFrame([(number, "a")], PAIRS), f"{folder}/g[1]{{x}}*/table")
+    assert contents(spark, f"{folder}/g[1]{{x}}*/table") == {(0, "a"), (1, "a"), (2, "a")}
+
+
+def test_failure_during_the_commit_leaves_the_earlier_table(spark, folder):
+    upsert(spark.createDataFrame([(1, "old"), (2, "old")], PAIRS), folder)
+    upsert(spark.range(8).withColumn("value", F.lit("lost")), folder, has_unique_keys=True)
+    # This is what a crash leaves when only some files have been moved into place.
+    unfinished = Path(folder, current_parts(spark, folder)[-1])
+    for file in (unfinished / "_SUCCESS", part_files(unfinished)[-1]):
+        file.unlink()
+
+    assert contents(spark, folder) == {(1, "old"), (2, "old")}
+    upsert(spark.createDataFrame([(2, "new")], PAIRS), folder)
+    assert contents(spark, folder) == {(1, "old"), (2, "new")}
 
 
 def test_null_is_a_key_like_any_other(spark, folder):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linktally.plans.scoring import PREDICTED_SCORES_SQL
-from linktally.sources.storage import upsert
+from linktally.sources.storage import read_table, upsert
 from linktally.streaming import jobs
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql
@@ -52,7 +52,7 @@ def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark,
     forget_last_commit(folder)
     catch_up([9])
 
-    stored = spark.read.parquet(f"{folder}/stories").select("id", "fetch_id", "score_zscore")
+    stored = read_table(spark, f"{folder}/stories").select("id", "fetch_id", "score_zscore")
     assert sorted(tuples(stored)) == [(1, 5, 1), (2, 6, 0), (3, 8, -1)]
     ledger = spark.read.parquet(f"{folder}/stories_progress")
     entries = ledger.select("batch_number", "source_rows", "written_rows", "total_processed")
@@ -62,7 +62,7 @@ def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark,
 def test_author_summary_withdraws_what_older_fetches_added(spark, arrivals, folder, monkeypatch):
     def catch_up() -> set[tuple]:
         jobs.start_author_summary(spark, str(arrivals), folder).awaitTermination()
-        summary = spark.read.parquet(f"{folder}/author_summary").where(F.col("total_count") > 0)
+        summary = read_table(spark, f"{folder}/author_summary")
         return set(tuples(summary.select("author", "total_count", "avg_score", "avg_log_10_score")))
 
     first = [fetch(1, 1, score=7), fetch(2, 2, score=3), fetch(3, 3, author="bob"), fetch(4, 4), fetch(9, 5, dead=True)]
@@ -84,9 +84,9 @@ def test_domain_frequencies_count_each_file_once(spark, arrivals, folder):
     (arrivals / "first.csv").write_text('id,url\n1,a.example\n1,a.example\n2,"b.example/x\n3,c.example"\n4,\n')
     jobs.start_domain_frequencies(spark, str(arrivals), f"{folder}/domains").awaitTermination()
     forget_last_commit(folder)
-    (arrivals / "second.csv").write_text("id,url\n5, www.a.example \n6, \n")
+    (arrivals / "second [2].csv").write_bytes(b"id,url\r5, www.a.example \r6, \r")
     jobs.start_domain_frequencies(spark, str(arrivals), f"{folder}/domains").awaitTermination()
-    frequencies = spark.read.parquet(f"{folder}/domains").select("domain", "frequency")
+    frequencies = read_table(spark, f"{folder}/domains").select("domain", "frequency")
     assert set(tuples(frequencies)) == {("a.example", 3), ("b.example", 1), (None, 2)}
 
 
@@ -99,7 +99,7 @@ def test_day_hour_summary_takes_stories_of_any_age(spark, arrivals, folder):
     running.processAllAvailable()
     running.stop()
 
-    summary = spark.read.parquet(f"{folder}/day_hour_summary")
+    summary = read_table(spark, f"{folder}/day_hour_summary")
     assert set(tuples(summary)) == {("Sun", "13", 2, 50.5, 1.0), (None, None, 2, 1.0, 0.0)}
 
 
@@ -109,7 +109,7 @@ def test_each_request_is_scored_once(spark, awkward_dir, arrivals, folder):
     for delivery in (requests.where(F.col("request_id") > 70), requests):
         delivery.write.mode("append").parquet(str(arrivals))
         jobs.start_predictions(spark, str(arrivals), awkward_dir, rules_path, folder).awaitTermination()
-        stamps.append(set(tuples(spark.read.parquet(folder).select("request_id", "processed_at"))))
+        stamps.append(set(tuples(read_table(spark, folder).select("request_id", "processed_at"))))
     assert stamps[0] < stamps[1]
-    predictions = spark.read.parquet(folder).drop("received_at", "processed_at", "bucket")
+    predictions = read_table(spark, folder).drop("received_at", "processed_at")
     assert_matches_sql(predictions, PREDICTED_SCORES_SQL, awkward_dir)
