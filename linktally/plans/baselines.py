@@ -4,7 +4,7 @@ Both have a term per author and per domain. Those terms grow with the data, and
 broadcast them as one vector. Here they stay in tables and are solved in turn, each by one aggregation.
 """
 
-import logging
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,20 @@ from linktally.plans.dataset import clean_posts, count_entities, number_entities
 from linktally.sources import schemas
 from linktally.sources.storage import ensure_checkpoint_dir
 
-log = logging.getLogger(__name__)
-
 
 def train_linear_baseline(
-    spark: SparkSession, data_dir: str, penalty: float = 10.0, passes: int = 3, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    penalty: float = 10.0,
+    tolerance: float = 1e-6,
+    max_passes: int = 200,
+    seed: int = 42,
 ) -> DataFrame:
     """Fit a linear score model on the network's inputs and on its split, and predict for every post.
 
     It is ridge regression, fitted by backfitting: the weights of the title vector and the time values, the author terms
-    and the domain terms are each solved exactly in turn, with the other two held fixed.
+    and the domain terms are each solved exactly in turn, together with the constant and with the other two held fixed.
+    The fit ends when a pass lowers the penalised loss per post by less than ``tolerance``, and fails if none does.
     """
     ensure_checkpoint_dir(spark)
     posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
@@ -75,23 +79,42 @@ def train_linear_baseline(
     sizes = {kind: 2 * BYTES_PER_FIELD * (count + 1) for kind, count in id_counts.items()}
     id_terms = F.zeroifnull("author_term") + F.zeroifnull("domain_term")
     fitted, terms = examples.withColumns({"author_term": F.lit(0.0), "domain_term": F.lit(0.0)}), {}
-    for _ in range(passes):
+    size, total = F.col("posts"), F.col("total")
+    post_count, loss = max(normal[-1, -1], 1), math.inf
+    for _ in range(max_passes):
         unexplained = fitted.where(is_train).select("title_input", "time_features", actual - id_terms)
         weights = np.linalg.solve(normal, sum_over_batches(unexplained, correlations, (width,)))
 
         residual = (actual - dense_term(weights)).alias("residual")
         residuals = examples.where(is_train).select("author_id", "domain_id", residual).checkpoint()
-        fitted = examples
+        fitted, squared_weights = examples, weights[:-1] @ weights[:-1]
         for kind, other in (("author", "domain"), ("domain", "author")):
             rows, left_over = residuals, F.col("residual")
             if other in terms:
                 rows = lookup(residuals, terms[other], f"{other}_id", sizes[other])
                 left_over -= F.col(f"{other}_term")
-            term = (F.sum(left_over) / (F.count("*") + penalty)).alias(f"{kind}_term")
-            terms[kind] = rows.groupBy(f"{kind}_id").agg(term).checkpoint()
+            observed = Observation()
+            best_shift = F.zeroifnull(F.sum(total / (size + penalty)) / F.sum(size / (size + penalty)))
+            sums = (
+                rows.groupBy(f"{kind}_id")
+                .agg(F.count("*").alias("posts"), F.sum(left_over).alias("total"), F.sum(left_over**2).alias("squares"))
+                .observe(observed, best_shift.alias("shift"))
+                .checkpoint()
+            )
+            shift = observed.get["shift"]
+            term = (total - size * shift) / (size + penalty)
+            terms[kind] = sums.select(f"{kind}_id", term.alias(f"{kind}_term"))
             fitted = lookup(fitted, terms[kind], f"{kind}_id", sizes[kind])
 
-    return fitted.select("id", "split", actual, (dense_term(weights) + id_terms).alias("predicted_log_score"))
+            remaining = F.col("squares") - (term + shift) * (2 * total - size * (term + shift))
+            error, squared_terms = sums.agg(F.zeroifnull(F.sum(remaining)), F.zeroifnull(F.sum(term**2))).first()
+            squared_weights += squared_terms
+
+        earlier_loss, loss = loss, (error + penalty * squared_weights) / post_count
+        if earlier_loss - loss < tolerance:
+            predicted = dense_term(weights) + id_terms + shift
+            return fitted.select("id", "split", actual, predicted.alias("predicted_log_score"))
+    raise ArithmeticError(f"The linear model has not converged after {max_passes} passes")
 
 
 def shrunk_author_domain_effects(
@@ -105,7 +128,7 @@ def shrunk_author_domain_effects(
 
     Two things keep the steps few. The bias moves together with each factor, and the domain effects are extrapolated
     (Chambolle and Pock, *A remark on accelerated block coordinate descent*, 2015). The search ends when no domain moves
-    the fitted values of its posts by more than ``tolerance`` in Euclidean norm.
+    the fitted values of its posts by more than ``tolerance`` in Euclidean norm, and fails after ``max_steps``.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
@@ -187,7 +210,7 @@ def shrunk_author_domain_effects(
         if domain_step["movement"] + abs(domain_step["bias_change"]) < tolerance:
             break
     else:
-        log.warning("Effects still move by %g after %d steps", domain_step["movement"], max_steps)
+        raise ArithmeticError(f"The effects have not converged after {max_steps} steps")
 
     explained = lookup(labelled, authors, "author", author_step["size_in_bytes"]).fillna({"author_effect": 0.0})
     return lookup(explained, domains, "domain", domain_step["size_in_bytes"]).select(

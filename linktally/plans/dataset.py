@@ -68,10 +68,11 @@ def with_entity_ids(posts: DataFrame, id_maps: DataFrame, id_counts: Mapping[str
     return posts
 
 
-def with_random_split(posts: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
+def with_random_split(posts: DataFrame, shares: Mapping[str, float], seed: int, with_place: bool = False) -> DataFrame:
     """Add ``split``, a name from ``shares``. Each split's size is within one row of its share.
 
     Posts are ordered by a hash of the seed and their id, so the result does not depend on how they are stored.
+    ``with_place`` also adds each post's ``place`` in that order, in which the splits follow one another.
     """
     if any(share < 0 for share in shares.values()) or not math.isclose(sum(shares.values()), 1):
         raise ValueError(f"Shares must not be negative and must sum to 1: {dict(shares)}")
@@ -79,7 +80,7 @@ def with_random_split(posts: DataFrame, shares: Mapping[str, float], seed: int)
     reached = list(accumulate(Fraction(str(share)) for share in shares.values()))
     ends = [round(total * share / reached[-1]) for share in reached]
     split = F.coalesce(*(F.when(F.col("place") < end, name) for name, end in zip(shares, ends)))
-    return shuffled.withColumn("split", split).drop("place")
+    return shuffled.select(*(shuffled if with_place else posts).columns, split.alias("split"))
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,10 @@ PAIRS = "word string, neighbour string, similarity double"
 # Similarities are cut to this many decimals, so that equal directions tie exactly and are ordered by word.
 SIMILARITY_DECIMALS = 12
 
-MAX_CELLS = 4096
 SEED_WORDS_PER_CELL, SEED_TITLES_PER_TOPIC = 40, 256
 CALIBRATION_WORDS = 512
-TILE_ROWS = 4096
+# A task holds at most about this many candidates and as many searchers, and compares a step's worth at a time.
+TILE_ROWS, WORDS_PER_STEP = 32_768, 256
 
 
 def _has_direction(vector: str) -> Column:
@@ -102,6 +102,9 @@ def approx_word_neighbours(
     Words are filed in k-means cells and search only their nearest cells (an inverted file; Jegou et al., *Product
     Quantization for Nearest Neighbor Search*, 2011). How many cells that takes is measured on random words, so that
     about ``recall`` of the exact pairs are found however the vectors lie.
+
+    Cells are shipped in blocks of many thousand words, and a searcher travels once to each block that holds any of its
+    cells. Vectors without clusters have to search most cells, but are still shuffled only once per block.
     """
     ensure_checkpoint_dir(spark)
     vectors = spark.read.schema(schemas.WORD_VECTORS).parquet(f"{data_dir}/word_vectors.parquet")
@@ -113,8 +116,8 @@ def approx_word_neighbours(
     def direction(batch: pa.Array) -> pa.Array:
         return to_lists(unit_rows(to_matrix(batch, width)))
 
-    # The cells are laid out from a sample of bounded size. Every word is then filed in them and searches them.
-    cell_count = min(math.isqrt(word_count), MAX_CELLS)
+    # The cells are laid out from 40 sampled words each. Every word is then filed in them and searches them.
+    cell_count = math.isqrt(word_count)
     sample = vectors.where(F.pmod(draw, max(word_count, 1)) < cell_count * SEED_WORDS_PER_CELL)
     centres = _seed_centres(sample.select(direction("vector").alias("point")), width, cell_count, seed, "random")
 
@@ -128,27 +131,46 @@ def approx_word_neighbours(
     cells_searched = int(np.quantile(cells_needed, recall, method="higher")) if len(exact) else 1
     log.info("Each word searches %d of %d cells", cells_searched, len(centres))
 
+    blocks = math.ceil(2 * word_count / TILE_ROWS)
+
     def file_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each word its own cell, a bitmap of the cells that it searches, and the blocks in which those lie."""
         for batch in batches:
-            matrix = to_matrix(batch["vector"], width)
-            nearest = np.argsort(-_closeness(unit_rows(matrix), centres), axis=1, kind="stable")[:, :cells_searched]
-            yield pa.record_batch({"word": batch["word"], "vector": pack_rows(matrix), "cells": to_lists(nearest)})
-
-    filed = spread(vectors).mapInArrow(file_words, "word string, vector binary, cells array<bigint>").checkpoint()
+            for step in pa.table(batch).to_batches(WORDS_PER_STEP):
+                matrix = to_matrix(step["vector"], width)
+                nearest = np.argsort(-_closeness(unit_rows(matrix), centres), axis=1, kind="stable")[:, :cells_searched]
+                is_searched = np.zeros((len(step), len(centres)), bool)
+                np.put_along_axis(is_searched, nearest, True, axis=1)
+                yield pa.record_batch(
+                    {
+                        "word": step["word"],
+                        "vector": pack_rows(matrix),
+                        "cell": nearest[:, 0],
+                        "searched": list(map(bytes, np.packbits(is_searched, axis=1))),
+                        "blocks": list(map(np.unique, nearest % blocks)),
+                    }
+                )
+
+    schema = "word string, vector binary, cell bigint, searched binary, blocks array<bigint>"
+    filed = spread(vectors).mapInArrow(file_words, schema).checkpoint()
 
     # Among words with one and the same vector, only the first k + 1 can ever be anyone's neighbour.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("word"))
     members = filed.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    visits = members.select("word", "vector", F.get("cells", 0).alias("cell"), F.lit("member").alias("side")).union(
-        filed.select("word", "vector", F.explode("cells"), F.lit("searcher"))
+    carried = ["word", "vector", "cell", "searched"]
+    visits = members.select(*carried, F.pmod("cell", blocks or 1).alias("block"), F.lit("member").alias("side")).union(
+        filed.select(*carried, F.explode("blocks"), F.lit("searcher"))
     )
 
-    # A cell's members and its searchers are cut into parts of bounded size, and every two parts meet in one tile.
+    # A block's members and its searchers are cut into parts of bounded size, and every two parts meet in one tile.
     sides = ("member", "searcher")
-    part_counts = visits.groupBy("cell").agg(
-        *((F.floor(F.count_if(F.col("side") == side) / TILE_ROWS) + 1).alias(f"{side}_parts") for side in sides)
-    )
-    tiled = visits.join(F.broadcast(part_counts), "cell")
+    block_sizes = visits.groupBy("block").agg(*(F.count_if(F.col("side") == side).alias(f"{side}s") for side in sides))
+    part_counts = block_sizes.withColumns(
+        {f"{side}_parts": F.floor(F.col(f"{side}s") / TILE_ROWS) + 1 for side in sides}
+    ).checkpoint()
+    copies = F.col("members") * F.col("searcher_parts") + F.col("searchers") * F.col("member_parts")
+    log.info("Shuffling %d copies of %d vectors", *part_counts.agg(F.zeroifnull(F.sum(copies))).first(), word_count)
+    tiled = visits.join(F.broadcast(part_counts.drop("members", "searchers")), "block")
     for side in sides:
         own_part = F.array(F.pmod(F.xxhash64("word"), f"{side}_parts"))
         all_parts = F.sequence(F.lit(0), F.col(f"{side}_parts") - 1)
@@ -157,12 +179,18 @@ def approx_word_neighbours(
 
     def search_tile(tile: pa.Table) -> pa.Table:
         members, searchers = (tile.filter(pc.equal(tile["side"], side)).sort_by("word") for side in sides)
-        if not len(members):
-            members, searchers = searchers, members
-        points, member_points = (unit_rows(unpack_rows(side["vector"], width)) for side in (searchers, members))
-        return _best_pairs(searchers["word"], points, members["word"], member_points, k)
-
-    pairs = tiled.groupBy("cell", "member_part", "searcher_part").applyInArrow(search_tile, PAIRS)
+        member_points, member_cells = unit_rows(unpack_rows(members["vector"], width)), members["cell"].to_numpy()
+        found = [pa.schema({"word": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()}).empty_table()]
+        # Words of one cell search much the same cells, so a step takes such words and all the cells that they want.
+        for step in searchers.sort_by("cell").to_batches(WORDS_PER_STEP):
+            bitmaps = np.frombuffer(b"".join(step["searched"].to_pylist()), np.uint8).reshape(len(step), -1)
+            wanted = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bitmaps))[member_cells])
+            if len(wanted):
+                points = unit_rows(unpack_rows(step["vector"], width))
+                found.append(_best_pairs(step["word"], points, members["word"].take(wanted), member_points[wanted], k))
+        return pa.concat_tables(found)
+
+    pairs = tiled.groupBy("block", "member_part", "searcher_part").applyInArrow(search_tile, PAIRS)
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbour"))
     return pairs.select("word", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= k)
 
@@ -250,7 +278,8 @@ def title_topics(
 
     MLlib picks starting centres from a sample of bounded size. Lloyd's passes over all posts then go on until at most
     ``misplaced_share`` of them are nearer to another topic's mean than to their own. Each pass pools the titles afresh
-    rather than caching the vectors as MLlib would, since those take forty times the room of the words.
+    rather than caching the vectors as MLlib would, since those take forty times the room of the words. A
+    clustering that has not settled after ``max_passes`` is an error.
     """
     ensure_checkpoint_dir(spark)
     posts = spark.read.schema(schemas.POSTS).parquet(f"{data_dir}/posts.parquet")
@@ -284,7 +313,7 @@ def title_topics(
             break
         centres, means = means, np.where(sizes > 0, sums / np.maximum(sizes, 1), means)
     else:
-        log.warning("Topics have not settled after %d passes", max_passes)
+        raise ArithmeticError(f"The topics have not converged after {max_passes} passes")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

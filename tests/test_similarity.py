@@ -42,6 +42,16 @@ def test_neighbours_without_clusters_and_with_a_third_of_the_words_alike(spark,
     assert checked_recall(spark, tables(word_vectors=rows)) >= 0.93
 
 
+def test_unclustered_vectors_are_shuffled_per_block_and_not_per_cell(spark, tables, monkeypatch, caplog):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 4000)
+    values = np.random.default_rng(6).normal(size=(3000, 100))
+    data_dir = tables(word_vectors=[(f"w{i}", i, vector.tolist()) for i, vector in enumerate(values)])
+    with caplog.at_level("INFO", "linktally"):
+        assert checked_recall(spark, data_dir) >= 0.93
+    (cells_searched, _), (copies, _) = (record.args for record in caplog.records if record.name == similarity.__name__)
+    assert cells_searched > 30 and copies <= 3 * len(values)
+
+
 @pytest.mark.parametrize(("words", "pairs"), [(0, 0), (1, 0), (2, 2)])
 def test_tiny_vocabularies(spark, tables, words, pairs):
     data_dir = tables(word_vectors=[("ai", 0, [1.0, 0.0]), ("data", 1, [1.0, 1.0])][:words])
