@@ -32,19 +32,27 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples() -> Path:
+    """The folder of the sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(samples: Path) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
+def medium_dir(samples: Path) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples: Path) -> str:
     """Enough posts and words for models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
