@@ -81,17 +81,19 @@ def add_argument(command: argparse.ArgumentParser, name: str, annotation: Any, d
         command.add_argument("--" + name.replace("_", "-"), default=default, **{"help": "default: %(default)s", **kind})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType]) -> argparse.ArgumentParser:
     """One command for each public function that takes a session first and returns a DataFrame or a running stream."""
     parser = argparse.ArgumentParser(prog="linktally", description="Spark jobs for link-sharing and voting data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for module in JOB_MODULES:
+    for module in modules:
         for name, job in vars(module).items():
             if not inspect.isfunction(job) or job.__module__ != module.__name__ or name.startswith("_"):
                 continue
             signature = inspect.signature(job)
+            if signature.return_annotation not in (DataFrame, StreamingQuery):
+                continue
             first, *parameters = signature.parameters.values()
-            if first.name != "spark" or signature.return_annotation not in (DataFrame, StreamingQuery):
+            if first.name != "spark":
                 continue
 
             description = inspect.getdoc(job).replace("``", "")
@@ -114,9 +116,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[types.ModuleType] = JOB_MODULES,
+) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(modules)
     given = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linktally").setLevel(logging.INFO)
@@ -132,7 +138,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             elif name in given:
                 arguments[name] = given[name]
         result = job(spark, **arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, ArithmeticError) as error:
         parser.exit(1, f"linktally {job.__name__}: {error}\n")
 
     if isinstance(result, StreamingQuery):
