@@ -9,6 +9,7 @@ fingerprints, and the shards overlap in such a way that every close pair meets i
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from itertools import combinations, count, repeat
 
@@ -32,6 +33,9 @@ PIVOTS = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(24)], np.ui
 SHARD_ROWS = 1024
 ROWS_PER_STEP = 256
 
+# Links and components are never broadcast. Given this size, a lookup always shuffles, and salts its hot keys.
+UNBOUNDED = sys.maxsize
+
 
 def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """Each text's fingerprint: the bits that are set in the hashes of more than half of its shingles."""
@@ -152,14 +156,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         # Large star: every node hands its higher neighbours over to its lowest one.
         handed_over = (
-            lookup(links, nodes.select(F.col("node").alias("low"), "lowest"), "low")
+            lookup(links, nodes.select(F.col("node").alias("low"), "lowest"), "low", UNBOUNDED)
             .select("high", F.coalesce("lowest", "low").alias("low"))
             .checkpoint()
         )
         # Small star: every node and its lower neighbours link to the lowest of them.
-        lowest = handed_over.groupBy("high").agg(F.min("low").alias("lowest")).checkpoint()
+        lowest = handed_over.groupBy("high").agg(F.min("low").alias("lowest"))
         links = (
-            lookup(handed_over, lowest, "high")
+            lookup(handed_over, lowest, "high", UNBOUNDED)
             .select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
             .where(F.col("high") != F.col("low"))
             .distinct()
@@ -201,14 +205,12 @@ def group_near_duplicates(
     roots = stars.select(F.col("high").alias("fingerprint"), F.col("low").alias("root"))
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = rooted.checkpoint()
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).checkpoint()
-    groups = (
-        lookup(rooted.drop("first"), firsts, "root")
-        .select("fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("kept_hash"))
-        .checkpoint()
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    groups = lookup(rooted.drop("first"), firsts, "root", UNBOUNDED).select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("kept_hash")
     )
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    return lookup(members, groups, "fingerprint").select(
+    return lookup(members, groups, "fingerprint", UNBOUNDED).select(
         "doc_id", "text_hash", "fingerprint", "component_id", is_first.alias("is_first")
     )
 
