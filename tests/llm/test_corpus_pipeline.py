@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from linktally.llm.__main__ import JOB_MODULES, main
 from tests.llm.corpus import documents, prose
 
 ITEM = prose(99, 30)
@@ -35,3 +36,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
 
 def test_no_documents(spark, folder):
     assert run_on(spark, folder, []) == []
+
+
+def test_single_jobs_run_from_the_command_line(spark, folder):
+    documents(spark, [(1, "All rights reserved.")]).write.parquet(f"{folder}/documents.parquet")
+    main(["scan-licenses", folder, "--save", f"{folder}/licenses"], spark, JOB_MODULES)
+    assert pq.read_table(f"{folder}/licenses")["n_licenses"].to_pylist() == [1]
