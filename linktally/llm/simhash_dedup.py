@@ -32,6 +32,11 @@ HASH_SEED = 42
 PIVOTS = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(24)], np.uint64)
 SHARD_ROWS = 1024
 ROWS_PER_STEP = 256
+LINKS_PER_TASK = 500_000
+
+# A node stands for one fingerprint and is that fingerprint's first row. Nodes sort as the rows do: by id, null last.
+NODE = "struct<has_no_id:boolean,doc_id:bigint,text_hash:bigint,fingerprint:bigint>"
+LINKS = f"high {NODE}, low {NODE}"
 
 # Links and components are never broadcast. Given this size, a lookup always shuffles, and salts its hot keys.
 UNBOUNDED = sys.maxsize
@@ -94,17 +99,23 @@ def shard_masks(shard_count: int, max_distance: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(stripes, agreeing)], np.uint64).view(np.int64).tolist()
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Links ``(high, low)`` that connect exactly what the close pairs among distinct ``fingerprint`` values connect.
+def _star_links(nodes: pa.StructArray, roots: np.ndarray) -> pa.Table:
+    """A link from every node that is not a root to its root."""
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"high": nodes.take(leaves), "low": nodes.take(roots[leaves])})
+
+
+def link_fingerprints(nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Links ``(high, low)`` that connect exactly what the close pairs among the values of ``node`` connect.
 
     Each shard reports a spanning forest, so a crowd of near copies gives as many links as it has members. A shard that
     such a crowd overfills is cut into parts, and every two parts share one table.
     """
-    shard_count = max(math.ceil(fingerprints.count() / shard_rows), 1)
+    shard_count = max(math.ceil(nodes.count() / shard_rows), 1)
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in shard_masks(shard_count, max_distance)))
-    place = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), shard_count)
-    sharded = fingerprints.select("fingerprint", F.posexplode(masks).alias("layer", "mask")).select(
-        "fingerprint", (F.col("layer").cast("bigint") * shard_count + place).alias("shard")
+    place = F.pmod(F.xxhash64(F.col("node.fingerprint").bitwiseAND(F.col("mask"))), shard_count)
+    sharded = nodes.select("node", F.posexplode(masks).alias("layer", "mask")).select(
+        "node", (F.col("layer").cast("bigint") * shard_count + place).alias("shard")
     )
 
     crowded = (
@@ -116,11 +127,11 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: in
     parts = F.coalesce("parts", F.lit(1))
     tiled = (
         lookup(sharded, crowded, "shard")
-        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts))
+        .withColumn("part", F.pmod(F.xxhash64("node.fingerprint"), parts))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
         .where((F.col("part") != F.col("partner")) | F.col("parts").isNull())
         .select(
-            "fingerprint",
+            "node",
             "shard",
             F.least("part", "partner").alias("first_part"),
             F.greatest("part", "partner").alias("second_part"),
@@ -128,47 +139,44 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: in
     )
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
-        values = np.sort(tile["fingerprint"].to_numpy())
-        lowest = values[link_by_pivots(values.view(np.uint64), max_distance)]
-        return pa.table({"high": values[lowest < values], "low": lowest[lowest < values]})
+        ordered = tile["node"].combine_chunks().sort()
+        fingerprints = ordered.field("fingerprint").to_numpy().view(np.uint64)
+        return _star_links(ordered, link_by_pivots(fingerprints, max_distance))
 
-    tiles = tiled.groupBy("shard", "first_part", "second_part")
-    return tiles.applyInArrow(spanning_forest, "high bigint, low bigint").distinct()
+    return tiled.groupBy("shard", "first_part", "second_part").applyInArrow(spanning_forest, LINKS)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Rewire links ``(high, low)`` until each ``high`` has just one, to the smallest node of its component.
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) flatten even a long chain in a logarithmic number
-    of steps and never add links. Neighbours are aggregated and joined, never gathered in a list.
+    Small-star and large-star steps alternate (Kiveris et al., 2014), which flattens even long chains in a few rounds
+    and never adds links. The centre of a huge component is no hot key: links are dealt to tasks by their other end.
     """
+
+    def small_stars(dealt: pa.Table) -> pa.Table:
+        """Link every node to the lowest one that this task's links lead to."""
+        ends = pa.concat_arrays([*dealt["high"].chunks, *dealt["low"].chunks])
+        _, firsts, numbers = np.unique(ends.field("fingerprint").to_numpy(), return_index=True, return_inverse=True)
+        order = pc.sort_indices(ends.take(firsts), [(field.name, "ascending") for field in ends.type]).to_numpy()
+        high, low = np.argsort(order)[numbers].reshape(2, -1)
+        return _star_links(ends.take(firsts[order]), _join_sets(np.arange(len(order)), high, low))
+
     links = links.checkpoint()
+    task = F.pmod(F.xxhash64("high.fingerprint"), max(math.ceil(links.count() / links_per_task), 1))
     while True:
-        nodes = (
+        links = links.withColumn("task", task).groupBy("task").applyInArrow(small_stars, LINKS).checkpoint()
+        unsettled = (
             links.select(F.explode(F.array("high", "low")).alias("node"), "low")
             .groupBy("node")
             .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
-            .where(F.col("lowest") < F.col("node"))
+            .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
+            .select(F.col("node").alias("low"), "lowest")
             .checkpoint()
         )
-        if not nodes.where(F.col("degree") > 1).count():
+        if not unsettled.count():
             return links
-
         # Large star: every node hands its higher neighbours over to its lowest one.
-        handed_over = (
-            lookup(links, nodes.select(F.col("node").alias("low"), "lowest"), "low", UNBOUNDED)
-            .select("high", F.coalesce("lowest", "low").alias("low"))
-            .checkpoint()
-        )
-        # Small star: every node and its lower neighbours link to the lowest of them.
-        lowest = handed_over.groupBy("high").agg(F.min("low").alias("lowest"))
-        links = (
-            lookup(handed_over, lowest, "high", UNBOUNDED)
-            .select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
-            .where(F.col("high") != F.col("low"))
-            .distinct()
-            .checkpoint()
-        )
+        links = lookup(links, unsettled, "low", UNBOUNDED).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def group_near_duplicates(
@@ -198,20 +206,14 @@ def group_near_duplicates(
     )
 
     # Exact copies, however many, enter the search as one fingerprint.
-    seniority = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash")
-    distinct = members.groupBy("fingerprint").agg(F.min(seniority).alias("first")).checkpoint()
-    stars = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance, shard_rows))
-
-    roots = stars.select(F.col("high").alias("fingerprint"), F.col("low").alias("root"))
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = rooted.checkpoint()
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = lookup(rooted.drop("first"), firsts, "root", UNBOUNDED).select(
-        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("kept_hash")
-    )
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    return lookup(members, groups, "fingerprint", UNBOUNDED).select(
-        "doc_id", "text_hash", "fingerprint", "component_id", is_first.alias("is_first")
+    row = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash", "fingerprint").cast(NODE)
+    nodes = members.groupBy("fingerprint").agg(F.min(row).alias("node")).checkpoint()
+    stars = connected_components(link_fingerprints(nodes, max_distance, shard_rows))
+
+    reached = nodes.union(stars.select("high.fingerprint", "low"))
+    firsts = reached.groupBy("fingerprint").agg(F.min("node").alias("first"))
+    return lookup(members, firsts, "fingerprint", UNBOUNDED).select(
+        *members.columns, F.col("first.doc_id").alias("component_id"), (row == F.col("first")).alias("is_first")
     )
 
 
@@ -220,14 +222,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that :func:`group_near_duplicates` finds: the first."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("is_first")).select(F.struct("doc_id", "text_hash").alias("key")).distinct()
+    kept = groups.where(F.col("is_first")).select(F.struct("doc_id", "text_hash").alias("key"))
 
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     return (
         docs.select(key.alias("key"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row"))))
         .where(F.col("copy") == 1)
-        .join(kept, "key")
+        .join(kept.hint("merge"), "key", "left_semi")
         .select("row.*")
     )
 

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -54,12 +53,13 @@ def test_close_fingerprints_agree_under_some_mask(shard_count):
         assert any(not mask & difference for mask in masks)
 
 
-def test_chains_and_crowds_connect_across_shards(spark):
+def test_chains_and_crowds_connect_across_shards_and_tasks(spark):
     ensure_checkpoint_dir(spark)
-    values = chains_and_a_crowd()
-    links = simhash_dedup.link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": values})), 4, shard_rows=3)
-    expected = {value: min(group) for value, group in components(values.tolist()).items() if value != min(group)}
-    assert sorted(simhash_dedup.connected_components(links).collect()) == sorted(expected.items())
+    values = chains_and_a_crowd().tolist()
+    nodes = spark.createDataFrame([((False, value, 0, value),) for value in values], f"node {simhash_dedup.NODE}")
+    stars = simhash_dedup.connected_components(simhash_dedup.link_fingerprints(nodes, 4, shard_rows=3), 40)
+    expected = {value: min(group) for value, group in components(values).items() if value != min(group)}
+    assert sorted(stars.select("high.doc_id", "low.doc_id").collect()) == sorted(expected.items())
 
 
 LONG = prose(1, 20_000)
