@@ -236,9 +236,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.ascontiguousarray(weights, np.float32), is_written_in, script_of)
 
 
-def language_labeller(
-    spark: SparkSession, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
-) -> Callable[[Column | str], Column]:
+def language_labeller(model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> Callable[[Column | str], Column]:
     """A function from a text column to a struct ``(lang_pred, score, spans)``. It reads whole texts and nothing else.
 
     ``spans`` are the stretches in one language, in code points, end exclusive. ``lang_pred`` is the language with the
@@ -246,13 +244,12 @@ def language_labeller(
     probability on them. A text that is null or has no letter is undetermined and scores 0. One that is all in scripts
     unknown to the model gets the first language, also with score 0.
     """
-    shared = spark.sparkContext.broadcast(model)
     slice_bytes = (24 << 20) // max(len(model.languages), 4)
 
     @F.arrow_udf(LABEL)
     def label_languages(texts: pa.Array) -> pa.Array:
         batches = in_slices([pa.record_batch({"text": texts})], max_bytes=slice_bytes)
-        return pa.concat_arrays([shared.value.label(batch["text"], switch_penalty) for batch in batches])
+        return pa.concat_arrays([model.label(batch["text"], switch_penalty) for batch in batches])
 
     return lambda text: label_languages(F.make_valid_utf8(text))
 
@@ -262,14 +259,14 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
     The default keeps short and mixed texts, and rejects those without letters or mostly in an unknown script.
     """
-    return docs.where(language_labeller(docs.sparkSession, model)("text")["score"] >= min_score)
+    return docs.where(language_labeller(model)("text")["score"] >= min_score)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from four fifths of the documents and predict the language of all. A row without an id is held out."""
     docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
-    label = language_labeller(spark, fit_languages(docs.where(~held_out)))
+    label = language_labeller(fit_languages(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), label("text").alias("label")).select(
         "doc_id", "held_out", "label.lang_pred", "label.score", F.size("label.spans").alias("n_spans")
     )

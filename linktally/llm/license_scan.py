@@ -253,11 +253,11 @@ def find_licenses(
     Null and empty texts have no matches, and long ones are read to the end. Null ids and repeated rows pass through,
     other columns are ignored, and no rows give no rows.
     """
-    index = docs.sparkSession.sparkContext.broadcast(LicenseIndex(templates, min_containment, probability))
+    index = LicenseIndex(templates, min_containment, probability)
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, max_bytes=1 << 20):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "matches": index.value.scan(batch["text"])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "matches": index.scan(batch["text"])})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(scan_batches, f"doc_id bigint, matches {MATCHES}")

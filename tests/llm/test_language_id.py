@@ -34,7 +34,7 @@ def test_mixed_and_odd_texts(spark, model):
     south, north, east = prose(90, 40), prose(91, 15, "north"), prose(92, 1, "east")
     texts = [f"{south}. 🙂 {north.upper()} {east}", None, "", "12 \u0301 ?!", "語語", "ri\u0301a"]
     texts += [f"{north} {prose(93, 30_000)}", f"{south} en {south}"]
-    label = language_id.language_labeller(spark, model)
+    label = language_id.language_labeller(model)
     found = dict(documents(spark, list(enumerate(texts))).select("doc_id", label("text")).collect())
 
     spans = [(texts[0][start:end].lower(), lang) for start, end, lang in found[0].spans]
