@@ -96,7 +96,8 @@ class PageForest(HTMLParser):
             self.open = [_OpenElement("", root, 0, 0, False, False)]
             self.places = defaultdict(list)
             self.run, self.run_cues, self.link_characters, self.in_link = [], -1, 0, False
-            self.feed(LONG_REFERENCE.sub(r"&#\1", page or ""))
+            # The empty comment ends any tag or comment left open, over which the parser would take quadratic time.
+            self.feed(LONG_REFERENCE.sub(r"&#\1", page or "") + "<!---->")
             self.close()
             self._end_run()
             self.reset()

@@ -53,7 +53,7 @@ MIN_SCRIPT_SHARE = 0.01
 
 # The model is one weight per language and hashed n-gram: 0.5 MB a language, whatever the size of the corpus.
 FEATURE_BITS = 17
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 100
 NGRAM_REACH = 2
 SMOOTHING = 0.02
 
@@ -202,16 +202,16 @@ class LanguageModel:
         )
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Count n-grams and scripts over the whole ``text`` of every row whose ``lang`` is not null.
 
+    The model learns the ``max_languages`` most frequent labels, which bounds its size however dirty the column is.
     Repeated rows count again. Without any labelled row, the model calls everything undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.make_valid_utf8("text").alias("text"), "lang")
-    languages = sorted(lang for (lang,) in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
-    languages = languages or [UNDETERMINED]
+    most_frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    languages = sorted(row.lang for row in most_frequent.collect()) or [UNDETERMINED]
+    labelled = labelled.where(F.col("lang").isin(languages))
     script_of = script_table()
     shape = (len(languages), 2**FEATURE_BITS + SCRIPT_CODES)
 

@@ -13,7 +13,8 @@ from tests.llm.corpus import SYLLABLES, documents, prose
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(number, 200, language), language) for number in range(10) for language in SYLLABLES]
-    return language_id.fit_languages(documents(spark, [*rows, (None, None, "north"), (1, "no label", None)]))
+    rows += [(None, None, "north"), (1, "no label", None), (2, "語", "a stray label")]
+    return language_id.fit_languages(documents(spark, rows), max_languages=3)
 
 
 def test_viterbi_finds_the_best_labelling():
