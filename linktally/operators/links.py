@@ -21,7 +21,7 @@ EXTRA_LABELS = {"exception": 0, "plain": 1, "wildcard": 2}
 
 
 def with_domain(links: DataFrame, rules: DataFrame, include_private: bool = False) -> DataFrame:
-    """Add ``domain``: the public suffix of the host in ``url``, with the one label before it. Works on streams too.
+    """Add ``domain``: the public suffix of the host in ``url``, with the one label before it.
 
     A ``plain`` rule makes its suffix public, a ``wildcard`` does so for any one label more, and an ``exception`` says
     that its suffix is a domain in spite of a wildcard. An exception wins; otherwise the longest match does. The domain

@@ -73,9 +73,6 @@ def lookup(rows: DataFrame, dictionary: DataFrame, key: str, size_in_bytes: int
         size_in_bytes = sum(size or 0 for size in dictionary.agg(*sizes).first())
     if fits_broadcast(spark, size_in_bytes):
         return rows.join(F.broadcast(dictionary), key, "left")
-    if rows.isStreaming:
-        # A stream cannot be counted ahead. Its trigger bounds the rows that one key brings to a task.
-        return rows.join(dictionary.hint("merge"), key, "left")
 
     ensure_checkpoint_dir(spark)
     salt_count = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
