@@ -1,9 +1,10 @@
 """Find benchmark items that leaked into a corpus, with Spark's built-in functions alone.
 
-1. Windows of about an item's size slide over each document, and each gets a SimHash of its words.
-2. The items' own windows are indexed by the four 16-bit blocks of their SimHash. Two fingerprints within ``radius``
-   bits differ by at most ``radius // 4`` bits in one of the blocks, and the index lists every such variant, so an
-   equi-join finds all fingerprints within the radius.
+1. Windows of about an item's size slide over each document, and each gets a SimHash of its pairs of adjacent words.
+   Single words would not do: function words make the windows of unrelated prose look alike.
+2. The items' own windows are indexed by five blocks of their SimHash. Two fingerprints within ``radius`` bits differ
+   by at most ``radius // 5`` bits in one of the blocks, and the index lists every such variant, so an equi-join finds
+   all fingerprints within the radius.
 3. A hit tells where the item would start. The passage of the item's length from there is compared with the item by its
    weighted shingles.
 
@@ -22,18 +23,18 @@ from linktally.sources.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 7
+RADIUS = 9
 
 # Case and punctuation do not hide a leak: words are runs of letters, marks and digits, in lower case.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
-# Items of similar length share a window size, and a window advances by a quarter of its size. An item takes the largest
-# size that is sure to fall wholly inside a copy of it. All sizes are even and below VOTERS.
-WINDOW_SIZES = (4, 8, 12, 16, 24, 32, 48, 60)
+# Items of similar length share a window size, in pairs, and a window advances by a quarter of it. An item takes the
+# largest size that is sure to fall wholly inside a copy of it. All sizes are even and below VOTERS.
+WINDOW_SIZES = (4, 8, 10, 16, 24, 32, 48, 60)
 STEPS_PER_WINDOW = 4
 VOTERS = 63
 
-BLOCKS, BLOCK_BITS = 4, 16
+BLOCKS, BLOCK_BITS = 5, 13
 INDEX_ROWS = 1_000_000
 
 
@@ -90,7 +91,8 @@ def find_leaks(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM_PATTERN), 0).alias("words")
-    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
+    pair_hashes = F.transform("words", lambda word, place: F.xxhash64(word, F.get("words", place + 1)))
+    last_start = F.size("words") - 1 - F.col("size")
     window_hashes = F.slice("hashes", F.col("start") + 1, F.col("size"))
     shingles = F.array_distinct(
         F.transform(
@@ -101,12 +103,12 @@ def find_leaks(
     block_keys = F.array(
         *(
             F.shiftleft(F.col("size") * BLOCKS + block, BLOCK_BITS)
-            + F.shiftright("fingerprint", block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
+            + F.shiftrightunsigned("fingerprint", block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
             for block in range(BLOCKS)
         )
     )
 
-    fitting_sizes = [F.when(F.col("n_words") >= size + size // STEPS_PER_WINDOW - 1, size) for size in WINDOW_SIZES]
+    fitting_sizes = [F.when(F.col("n_words") >= size + size // STEPS_PER_WINDOW, size) for size in WINDOW_SIZES]
     items = (
         benchmark.select("item_id", terms)
         .distinct()
@@ -116,7 +118,7 @@ def find_leaks(
         .checkpoint()
     )
     item_count, window_count, sizes = items.agg(
-        F.count("*"), F.sum(F.col("n_words") - F.col("size") + 1), F.sort_array(F.collect_set("size"))
+        F.count("*"), F.sum(last_start + 1), F.sort_array(F.collect_set("size"))
     ).first()
 
     flips = [
@@ -127,8 +129,8 @@ def find_leaks(
     parts = max(math.ceil((window_count or 0) * BLOCKS * len(flips) / index_rows), 1)
     layers = majority_layers()
     item_windows = (
-        items.withColumn("hashes", word_hashes)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_words") - F.col("size"))))
+        items.withColumn("hashes", pair_hashes)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .select("item", "n_words", "size", "start", window_hashes.alias("hashes"))
     )
     index = (
@@ -148,10 +150,10 @@ def find_leaks(
     stride = (F.col("size") / STEPS_PER_WINDOW).cast("int")
     doc_windows = (
         docs.select("doc_id", terms)
-        .withColumn("hashes", word_hashes)
+        .withColumn("hashes", pair_hashes)
         .withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
-        .where(F.col("size") <= F.size("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"), stride)))
+        .where(last_start >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, stride)))
         .withColumn("hashes", window_hashes)
     )
     probes = with_simhash(doc_windows, layers).withColumn("key", F.explode(block_keys))
@@ -168,7 +170,7 @@ def find_leaks(
         )
         for part in range(parts)
     ]
-    candidates = reduce(DataFrame.union, (found.distinct().checkpoint() for found in passages)).distinct()
+    candidates = reduce(DataFrame.union, (found.checkpoint() for found in passages)).distinct()
 
     # Weights are whole numbers, so that sums do not depend on the order of adding.
     item_shingles = items.select("item", "item_id", "n_words", F.explode(shingles).alias("shingle"))
