@@ -12,8 +12,9 @@ A token folder holds two Parquet tables, so that Spark commits them safely on an
 
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,8 @@ TOKENS = f"{CODED}, start_in_file bigint"
 # The tokens of the most frequent pieces of text are broadcast: at most this many pieces, of at most this length.
 LEXICON_PIECES = 2_000_000
 LEXICON_PIECE_BYTES = 24
-PIECES_PER_CALL = 20_000
+PIECES_PER_TEXT = 128
+TOKENS_PER_FILE = 200_000_000
 SAMPLED_IDS_PER_FILE = 64
 
 # For each control byte, which of the 16 bytes of four little-endian 32-bit values are stored.
@@ -65,47 +67,66 @@ def decode_values(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.n
     return np.delete(padded.view("<u4"), ranges(4 * groups[:-1] + counts, -counts % 4))
 
 
-def _ends_tokens_at_words(definition: dict) -> bool:
-    """Whether no token of this tokenizer runs from a word into the white space after it, whatever the context."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each word with the white space before it, and the number of each text's first piece."""
-    data, offsets = flat_bytes(texts)
-    between = is_separator(data)
-    ends = np.flatnonzero(between[2:] & ~between[1:-1]) + 2
-    ends = ends[~np.isin(data[ends - 2].astype(np.uint16) << 8 | data[ends - 1], WIDE_SPACE_ENDINGS, kind="table")]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[ends] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_column(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _leave_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return texts.cast(pa.binary()).fill_null(b""), np.arange(len(texts) + 1)
+class PieceTokenizer:
+    """A tokenizer, and the places at which its input can be cut or joined without changing any token.
 
+    Byte-level BPE starts a new token where white space follows a word or punctuation follows a letter, whatever the
+    context. Other tokenizers have no such places, and their pieces are whole texts.
+    """
 
-def _tokenize(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
-    """Each piece's ids, as the bytes of 32-bit numbers."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    columns = [pa.array([], pa.binary())]
-    for first in range(0, len(pieces), PIECES_PER_CALL):
-        texts = pieces.slice(first, PIECES_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        columns.append(binary_column(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))))
-    return pa.concat_arrays(columns)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        definition = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        # As a broadcast, it is loaded once per worker and not once per task.
+        self.tokenizer = spark.sparkContext.broadcast(tokenizer)
+        splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+        self.is_separable = (
+            definition["normalizer"] is None
+            and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and all(re.fullmatch(r"<\|\w+\|>", token["content"], re.ASCII) for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        )
+        # A byte-level token is spelled with one character per byte.
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _safe_places(self, data: np.ndarray) -> np.ndarray:
+        """For the place before each byte and after the last, whether a token is sure to start there."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        if self.is_separable:
+            between = is_separator(data)
+            ends = np.flatnonzero(between[2:] & ~between[1:-1]) + 2
+            endings = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
+            is_safe[ends] = ~np.isin(endings, WIDE_SPACE_ENDINGS, kind="table")
+            marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in b",.!?:;"])) + 1
+            is_safe[marks] = np.isin(data[marks - 1], list(string.ascii_letters.encode()), kind="table")
+        return is_safe
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and the number of each text's first piece."""
+        data, offsets = flat_bytes(texts)
+        is_cut = self._safe_places(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_column(data, cuts), np.searchsorted(cuts, offsets)
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """Each piece's ids. Neighbours are tokenized as one text where that is safe, which is much faster."""
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        data, offsets = flat_bytes(pieces)
+        starts_text = ~self._safe_places(data)[offsets]
+        starts_text[::PIECES_PER_TEXT] = True
+        texts = binary_column(data, offsets[starts_text]).cast(pa.string()).to_pylist()
+        encodings = (self.tokenizer.value.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        of_texts = [np.array(encoding.ids, np.int32) for encoding in encodings]
+        ids = np.concatenate([np.zeros(0, np.int32), *of_texts])
+        if self.is_separable:
+            return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets), ids)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, of_texts))), ids)
 
 
 def write_token_files(
@@ -121,25 +142,23 @@ def write_token_files(
     The ids are those that the tokenizer gives the whole text without special tokens. It is slow, though, and a corpus
     repeats its words, so where the tokenizer allows it each distinct word is tokenized once for the frequencies, and
     the frequent ones are then looked up. Only coded bytes are shuffled, into ``files`` files, by default one for each
-    shuffle partition.
+    shuffle partition and more if they would exceed about 200 million tokens.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id, repeated ones too, are all
     written, in the order of their texts' checksums. Other columns are ignored, and no rows give an empty table.
     """
     spark = docs.sparkSession
-    definition = json.loads(Path(tokenizer_path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_str(json.dumps(definition)))
-    cut = _cut_after_words if _ends_tokens_at_words(definition) else _leave_whole
+    tokenizer = PieceTokenizer(spark, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, max_bytes=16 << 20):
-            yield pa.record_batch(pc.value_counts(cut(batch["text"])[0]).flatten(), names=["piece", "count"])
+            found, _ = tokenizer.cut(batch["text"])
+            yield pa.record_batch(pc.value_counts(found).flatten(), names=["piece", "count"])
 
     def tokenize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "piece"):
-            ids, offsets = flat_bytes(_tokenize(tokenizer.value, batch["piece"]))
-            yield batch.append_column("ids", pa.ListArray.from_arrays(offsets // 4, ids.view("<i4")))
+            yield batch.append_column("ids", tokenizer.encode(batch["piece"]))
 
     pieces_path = scratch_dir(spark, "pieces")
     (
@@ -155,7 +174,7 @@ def write_token_files(
     # One row per id of the vocabulary.
     seen = pieces.select(F.explode("ids").alias("token_id"), "count").groupBy("token_id").sum("count").toArrow()
     doc_count = docs.count()
-    counts = np.zeros(max(*tokenizer.value.get_vocab().values(), end_id) + 1, np.int64)
+    counts = np.zeros(max(len(tokenizer.token_bytes), end_id + 1), np.int64)
     counts[seen[0].to_numpy()] = seen[1].to_numpy()
     counts[end_id] += doc_count
     by_frequency = np.argsort(-counts, kind="stable").astype(np.int32)
@@ -169,33 +188,27 @@ def write_token_files(
     histogram = sorted(short_pieces.groupBy(frequency).agg(F.count("*")).collect(), reverse=True)
     reached = np.cumsum([size for _, size in histogram])
     too_rare = next((level for (level, _), size in zip(histogram, reached) if size > lexicon_pieces), 0)
-    frequent = short_pieces.where(frequency > too_rare).select("piece", "ids").toArrow()
-    frequent_ids = frequent["ids"].combine_chunks()
-    lexicon = spark.sparkContext.broadcast(
-        (
-            frequent["piece"].combine_chunks(),
-            binary_column(frequent_ids.flatten().to_numpy(), offsets_of(frequent_ids.value_lengths().to_numpy())),
-        )
-    )
+    lexicon = spark.sparkContext.broadcast(short_pieces.where(frequency > too_rare).select("piece", "ids").toArrow())
 
     # A range partitioner would tokenize everything once more just to sample, so the sample is taken from the ids.
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // TOKENS_PER_FILE)
     fraction = min(1.0, files * SAMPLED_IDS_PER_FILE / max(doc_count, 1))
     smallest = np.iinfo(np.int64).min
     sampled = np.sort(texts.select("doc_id").sample(fraction, seed=0).toArrow()[0].fill_null(smallest).to_numpy())
     bounds = sampled[np.arange(1, files) * len(sampled) // files] if len(sampled) else sampled
 
     def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_pieces, known_ids = lexicon.value
+        known_pieces, known_ids = (column.combine_chunks() for column in lexicon.value.columns)
         for batch in in_slices(batches, max_bytes=8 << 20):
-            all_pieces, firsts = cut(batch["text"])
+            all_pieces, firsts = tokenizer.cut(batch["text"])
             distinct = all_pieces.dictionary_encode()
             # Probing the slice's pieces with the lexicon spares building a hash table of the lexicon.
             places = pc.index_in(known_pieces, distinct.dictionary)
             known = places.drop_null().to_numpy()
             unknown = np.delete(np.arange(len(distinct.dictionary)), known)
-            new_ids = _tokenize(tokenizer.value, distinct.dictionary.take(unknown))
-            piece_ids = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+            new_ids = tokenizer.encode(distinct.dictionary.take(unknown))
+            id_lists = pa.concat_arrays([known_ids.filter(places.is_valid()).cast(new_ids.type), new_ids])
+            piece_ids = binary_column(id_lists.values.to_numpy(), id_lists.offsets.to_numpy())
             ids, offsets = flat_bytes(piece_ids.take(np.argsort(np.append(known, unknown))).take(distinct.indices))
 
             doc_offsets = offsets[firsts] // 4
