@@ -244,7 +244,7 @@ def language_labeller(model: LanguageModel, switch_penalty: float = SWITCH_PENAL
     probability on them. A text that is null or has no letter is undetermined and scores 0. One that is all in scripts
     unknown to the model gets the first language, also with score 0.
     """
-    slice_bytes = (24 << 20) // max(len(model.languages), 4)
+    slice_bytes = (16 << 20) // max(len(model.languages), 4)
 
     @F.arrow_udf(LABEL)
     def label_languages(texts: pa.Array) -> pa.Array:
