@@ -213,7 +213,7 @@ def take_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     key = F.struct("doc_id", F.xxhash64("source", F.lit(0), "text").alias("doc_hash"))
     distinct_docs = (
         docs.select(key.alias("key"), F.struct("*").alias("row"))
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row"))))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))))
         .where(F.col("copy") == 1)
     )
 

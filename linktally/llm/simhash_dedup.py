@@ -227,7 +227,7 @@ def drop_near_duplicates(
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     return (
         docs.select(key.alias("key"), F.struct("*").alias("row"))
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row"))))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))))
         .where(F.col("copy") == 1)
         .join(kept.hint("merge"), "key", "left_semi")
         .select("row.*")
