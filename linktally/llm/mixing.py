@@ -163,7 +163,7 @@ def plan_mix(
     )
     slot_count, row_count = (total or 0 for total in sources.agg(F.sum("blocks"), F.sum("source_rows")).first())
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stretch_rows = min(STRETCH_ROWS, row_count // (8 * tasks) + 1)
+    stretch_rows = min(STRETCH_ROWS, row_count // (2 * tasks) + 1)
     documents = lookup(measured, sources, "source_key")
 
     # Every epoch of a source has its own shuffle. The leading bits of a document's draw choose its stretch.
