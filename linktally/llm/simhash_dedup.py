@@ -222,9 +222,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that :func:`group_near_duplicates` finds: the first."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("is_first")).select(F.struct("doc_id", "text_hash").alias("key"))
-
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With one type for both keys, the join can use the window's shuffle and the texts move only once.
+    key_type = "struct<doc_id:bigint,text_hash:bigint>"
+    kept = groups.where(F.col("is_first")).select(F.struct("doc_id", "text_hash").cast(key_type).alias("key"))
+    key = F.struct("doc_id", F.xxhash64("text")).cast(key_type)
     return (
         docs.select(key.alias("key"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))))

@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from linktally.llm import simhash_dedup
 from linktally.sources.storage import ensure_checkpoint_dir
+from tests.helpers import plan
 from tests.llm.corpus import documents, prose, words_of
 
 
@@ -83,6 +84,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = simhash_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"Exchange\nInput .*\brow#", plan(kept))) == 1
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 5, 7, None, 10, 11, 11])
 
 
