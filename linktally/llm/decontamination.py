@@ -3,7 +3,7 @@
 1. Windows of about an item's size slide over each document, and each gets a SimHash of its pairs of adjacent words.
    Single words would not do: function words make the windows of unrelated prose look alike.
 2. The items' own windows are indexed by five blocks of their SimHash. Two fingerprints within ``radius`` bits differ
-   by at most ``radius // 5`` bits in one of the blocks, and the index lists every such variant, so an equi-join finds
+   by at most ``radius // 5`` bits in one of the blocks, so an equi-join over every such variant of the blocks finds
    all fingerprints within the radius.
 3. A hit tells where the item would start. The passage of the item's length from there is compared with the item by its
    weighted shingles.
@@ -88,6 +88,7 @@ def find_leaks(
     Null and blank texts match nothing, and neither do items shorter than a shingle, which ordinary prose would match.
     Null ids are reported as null, repeated rows count once, other columns are ignored, and empty tables give no rows.
     The index is broadcast in parts of about ``index_rows`` rows of 64 bytes, and the corpus is scanned once per part.
+    By default, one part holds some 25,000 items of up to 60 words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM_PATTERN), 0).alias("words")
@@ -121,12 +122,6 @@ def find_leaks(
         F.count("*"), F.sum(last_start + 1), F.sort_array(F.collect_set("size"))
     ).first()
 
-    flips = [
-        sum(1 << bit for bit in bits)
-        for flipped in range(radius // BLOCKS + 1)
-        for bits in combinations(range(BLOCK_BITS), flipped)
-    ]
-    parts = max(math.ceil((window_count or 0) * BLOCKS * len(flips) / index_rows), 1)
     layers = majority_layers()
     item_windows = (
         items.withColumn("hashes", pair_hashes)
@@ -136,10 +131,8 @@ def find_leaks(
     index = (
         with_simhash(item_windows, layers)
         .checkpoint()
-        .withColumn("key", F.explode(block_keys))
-        .withColumn("flip", F.explode(F.lit(flips)))
         .select(
-            F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
+            F.explode(block_keys).alias("key"),
             F.col("fingerprint").alias("item_fingerprint"),
             F.col("start").alias("item_start"),
             "item",
@@ -158,6 +151,21 @@ def find_leaks(
     )
     probes = with_simhash(doc_windows, layers).withColumn("key", F.explode(block_keys))
 
+    # Either side of the join can list the variants, with the same hits. The index does it once for all documents, but
+    # where that would overfill a broadcast, more lookups cost less than more scans of the corpus.
+    flips = [
+        sum(1 << bit for bit in bits)
+        for flipped in range(radius // BLOCKS + 1)
+        for bits in combinations(range(BLOCK_BITS), flipped)
+    ]
+    variant = F.col("key").bitwiseXOR(F.col("flip"))
+    key_count = (window_count or 0) * BLOCKS
+    if key_count * len(flips) <= index_rows:
+        index = index.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", variant).drop("flip")
+    else:
+        probes = probes.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", variant).drop("flip")
+    parts = max(math.ceil(key_count / index_rows), 1)
+
     first_word = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
     passages = [
         probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "item_start"), parts) == part)), "key")

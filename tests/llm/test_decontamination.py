@@ -19,7 +19,7 @@ def test_adder_tree_takes_the_majority_of_each_bit(spark):
         assert found % 2**64 == sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(windows[number]))
 
 
-@pytest.mark.parametrize("index_rows", [1_000_000, 15_000])
+@pytest.mark.parametrize("index_rows", [1_000_000, 15_000, 1_000])
 def test_copies_of_any_length_are_found_at_any_offset(spark, index_rows):
     items = {length: prose(length, length) for length in [5, 8, 9, 13, 14, 19, 28, 29, 39, 59, 74, 300]}
     rows, expected = [], set()
@@ -50,6 +50,24 @@ def test_odd_rows_edits_and_look_alikes(spark, folder):
     assert flagged == {4: (1, 1, 0.9), 7: (1, 1, 1.0), 8: (1, None, 1.0), None: (1, 1, 1.0)}
 
 
+def test_edited_copies_are_found_alike_whichever_side_lists_the_variants(spark):
+    draw = random.Random(0)
+    items = [(number, prose(number, draw.randint(35, 90))) for number in range(200)]
+    rows = []
+    for number, item in items:
+        words = item.split()
+        place, (dropped, added) = draw.randrange(len(words)), draw.choice([(1, 1), (1, 0), (0, 1)])
+        words[place : place + dropped] = ["other"] * added
+        rows.append((number, " ".join([prose(number, 10 + number % 20, "north"), *words, prose(number, 9, "east")])))
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
+
+    found, found_by_probes = (
+        sorted(decontamination.find_leaks(docs, benchmark, index_rows=limit).collect()) for limit in (1_000_000, 50_000)
+    )
+    assert found == found_by_probes
+    assert all(row.doc_id == row.item_id for row in found) and len(found) >= 0.95 * len(rows)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, prose(1, 30)), (None, None)])
     kept = decontamination.drop_contaminated(docs, spark.createDataFrame([], BENCHMARK))
