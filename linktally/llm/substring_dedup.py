@@ -76,13 +76,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
     ``n_removed``, and ``repeats``, the maximal removed ranges of word numbers, end exclusive.
 
     A null text has no words and stays null. A null ``doc_id`` counts as the largest. Rows that share an id are read in
-    the order of their texts, so a repeated row repeats its twin. Other columns are ignored, and no rows give no rows.
-    A task holds about ``shard_bytes`` of text at a time, or one document if that is longer.
+    the order of their checksums, so a repeated row repeats its twin. Other columns are ignored, and no rows give no
+    rows. A task holds about ``shard_bytes`` of text at a time, or one document and its twins if that is more.
     """
     block = (window + 1) // 2
     (size,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_ROW)).first()
     shard_count = max(math.ceil((size or 0) / shard_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    reading_order = [("doc_id", "ascending"), ("text", "ascending")]
+    reading_order = [("doc_id", "ascending"), ("checksum", "ascending"), ("text", "ascending")]
 
     def rolling_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each rolling window's first word, and its bucket and anchor as the halves of one number."""
@@ -143,7 +143,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
         if bucket < 0:
             return _send(*_receive(messages, "<u4"), bucket)
         records, senders = _receive(messages, EXTENSION)
-        order = np.argsort(records["doc_id"])
+        order = np.lexsort((senders, records["doc_id"]))
         later = np.sort(order[~_first_of_its_kind(records["digest"][order])])
         return _send(records["start"][later], senders[later], bucket)
 
@@ -172,12 +172,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
             }
         )
 
+    # A shard is a range of checksums, so rows with one id, or none, spread over all shards and still keep their order.
     # All three passes over the shards read the files of the same shuffle.
     doc_id = F.col("doc_id").cast("bigint")
+    checksum = F.crc32(F.concat_ws(" ", doc_id, "text"))
     shards = docs.select(
         doc_id,
         F.col("text").cast("binary"),
-        F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(LAST_ID))), shard_count).cast("int").alias("shard"),
+        checksum.alias("checksum"),
+        F.shiftright(checksum * shard_count, 32).cast("int").alias("shard"),
     ).groupBy("shard")
 
     hits = shards.applyInArrow(send_anchors, MESSAGES).groupBy("address").applyInArrow(probe_index, MESSAGES)

@@ -145,7 +145,7 @@ def search_top_k(
     candidate_tiles = candidates.withColumns(
         {
             "visiting_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))),
-            "own_shard": F.pmod(F.hash("vec_id"), shards),
+            "own_shard": F.pmod(F.hash("vec_id", "embedding"), shards),
         }
     ).groupBy("visiting_block", "own_shard")
     winners = query_tiles.cogroup(candidate_tiles).applyInArrow(

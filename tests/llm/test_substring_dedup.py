@@ -2,18 +2,24 @@
 
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linktally.llm.substring_dedup import deduplicate_substrings, remove_repeats
 from tests.llm.corpus import documents, prose, words_of
 
 
+def reading_order(row):
+    return row[0] is None, row[0], zlib.crc32(" ".join(str(value) for value in row if value is not None).encode())
+
+
 def kept_words(rows, window):
     seen = set()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=reading_order):
         words, removed = words_of(text), set()
         for start in range(len(words) - window + 1):
             if (run := tuple(words[start : start + window])) in seen:
@@ -48,6 +54,14 @@ def test_odd_rows_and_repeats_of_exactly_one_window(spark):
     assert found[7].n_removed == 0 and all(found[300 + shift].text == "x y" for shift in range(11))
 
 
+def test_rows_with_one_id_or_none_spread_over_tasks(spark, many_partitions):
+    rows = [([None, 7, number][number % 3], f"{prose(number, 5)} {prose(number % 50, 30)}") for number in range(300)]
+    assert_matches_brute_force(spark, rows, 20)
+    cleaned = remove_repeats(documents(spark, rows)).withColumn("task", F.spark_partition_id())
+    per_task = cleaned.groupBy("doc_id", "task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 50
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
