@@ -11,10 +11,11 @@ A token folder holds two Parquet tables, so that Spark commits them safely on an
 """
 
 import json
+import operator
 import os
 import re
-import string
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -98,11 +99,15 @@ class PieceTokenizer:
         is_safe = np.zeros(len(data) + 1, bool)
         if self.is_separable:
             between = is_separator(data)
-            ends = np.flatnonzero(between[2:] & ~between[1:-1]) + 2
+            is_safe[2:-1] = between[2:] & ~between[1:-1]
+            # The last byte but one of a wide space lies in this range, which that of few words does.
+            ends = np.flatnonzero(is_safe[2:-1] & (data[:-2] >= 0x80) & (data[:-2] <= 0xC2)) + 2
             endings = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
             is_safe[ends] = ~np.isin(endings, WIDE_SPACE_ENDINGS, kind="table")
-            marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in b",.!?:;"])) + 1
-            is_safe[marks] = np.isin(data[marks - 1], list(string.ascii_letters.encode()), kind="table")
+
+            is_mark = reduce(operator.ior, (data[1:] == mark for mark in b",.!?:;"))
+            lowered = data[:-1] | 0x20
+            is_safe[1:-1] |= is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
         return is_safe
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
