@@ -88,7 +88,7 @@ def find_leaks(
     Null and blank texts match nothing, and neither do items shorter than a shingle, which ordinary prose would match.
     Null ids are reported as null, repeated rows count once, other columns are ignored, and empty tables give no rows.
     The index is broadcast in parts of about ``index_rows`` rows of 64 bytes, and the corpus is scanned once per part.
-    By default, one part holds some 25,000 items of up to 60 words.
+    By default, one part holds some 15,000 items of 15 to 60 words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM_PATTERN), 0).alias("words")
