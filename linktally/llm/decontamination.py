@@ -1,21 +1,18 @@
 """Find benchmark items that leaked into a corpus, with Spark's built-in functions alone.
 
-1. Windows of about an item's size slide over each document, and each gets a SimHash of its pairs of adjacent words.
-   Single words would not do: function words make the windows of unrelated prose look alike.
-2. The items' own windows are indexed by five blocks of their SimHash. Two fingerprints within ``radius`` bits differ
-   by at most ``radius // 5`` bits in one of the blocks, so an equi-join over every such variant of the blocks finds
-   all fingerprints within the radius.
-3. A hit tells where the item would start. The passage of the item's length from there is compared with the item by its
-   weighted shingles.
-
-The corpus is scanned and never shuffled.
+1. Items are cut into weighted shingles of five words. The shingle at every offset of every document is looked up
+   among them.
+2. An item's anchors are its rarest shingles, so many that the others alone weigh too little to make a leak. A document
+   is therefore compared only with the items of which it holds an anchor, and no leak is lost by that.
+3. A passage slides over the shingles that the two share, and a running total finds where it holds the most weight.
+
+The search scans the corpus, and shuffles only the shingles that it shares with the benchmark.
 """
 
 import math
 from functools import reduce
-from itertools import chain, combinations, count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linktally.operators.partitioning import lookup
@@ -23,189 +20,109 @@ from linktally.sources.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 9
 
 # Case and punctuation do not hide a leak: words are runs of letters, marks and digits, in lower case.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
-# Items of similar length share a window size, in pairs, and a window advances by a quarter of it. An item takes the
-# largest size that is sure to fall wholly inside a copy of it. All sizes are even and below VOTERS.
-WINDOW_SIZES = (4, 8, 10, 16, 24, 32, 48, 60)
-STEPS_PER_WINDOW = 4
-VOTERS = 63
-
-BLOCKS, BLOCK_BITS = 5, 13
 INDEX_ROWS = 1_000_000
 
 
-def majority_layers() -> list[list[Column]]:
-    """Successive projections that turn the array ``hashes`` into ``fingerprint``: the bits set in over half of them.
-
-    Votes are counted for all 64 bits at once, by a tree of full adders made of bitwise operations, which Spark compiles
-    to straight-line code. Voters that cancel out fill the window up, so that the count's top digit is the majority.
-    Naming the outputs of each layer keeps the expressions from doubling with every layer.
-    """
-    hashes, fillers = F.col("hashes"), [F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")]
-    digits = [[F.coalesce(F.get(hashes, place), fillers[place % 2]) for place in range(VOTERS)]]
-    digits += [[] for _ in range(VOTERS.bit_length() - 1)]
-    layers, names = [], (f"digit_{number}" for number in count())
-    while not digits[-1]:
-        reduced = [addends[len(addends) // 3 * 3 :] for addends in digits]
-        layers.append(list(chain.from_iterable(reduced)))
-        for power, addends in enumerate(digits):
-            for a, b, c in zip(addends[::3], addends[1::3], addends[2::3]):
-                either = a.bitwiseXOR(b)
-                total, carry = either.bitwiseXOR(c), a.bitwiseAND(b).bitwiseOR(either.bitwiseAND(c))
-                for output, results, name in zip((total, carry), reduced[power:], names):
-                    layers[-1].append(output.alias(name))
-                    results.append(F.col(name))
-        digits = reduced
-    return [*layers, [digits[-1][0].alias("fingerprint")]]
-
-
-def with_simhash(windows: DataFrame, layers: list[list[Column]]) -> DataFrame:
-    """Replace the column ``hashes`` by ``fingerprint``, through the projections of :func:`majority_layers`."""
-    inputs = [F.col(name) for name in windows.columns]
-    for layer in layers:
-        windows = windows.select(*inputs, *layer)
-    return windows.drop("hashes")
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
     index_rows: int = INDEX_ROWS,
 ) -> DataFrame:
     """The items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
     Returns one row per document id and item id, for the best passage: ``doc_id``, ``item_id``, ``first_word`` (from 0),
     ``n_words`` and ``similarity``, the share of the weight of the item's five-word shingles that the passage has too.
-    A shingle weighs the less, the more items use it, so a shared instruction counts for little. Word-for-word copies
-    are always found, and edited ones if one of their windows stays within ``radius`` bits.
+    A shingle weighs the less, the more items use it, so a shared instruction counts for little. Every copy that reaches
+    ``min_similarity`` is found, however it was edited. A passage runs from its first shared shingle to its last, and
+    is at most as long as the item.
 
     Null and blank texts match nothing, and neither do items shorter than a shingle, which ordinary prose would match.
     Null ids are reported as null, repeated rows count once, other columns are ignored, and empty tables give no rows.
-    The index is broadcast in parts of about ``index_rows`` rows of 64 bytes, and the corpus is scanned once per part.
-    By default, one part holds some 15,000 items of 15 to 60 words.
+    The benchmark's shingles are broadcast in parts of about ``index_rows`` hashes, and the corpus is scanned once per
+    part. By default, one part holds some 30,000 items of 15 to 60 words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    place, weight = F.col("place"), F.col("weight")
     terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM_PATTERN), 0).alias("words")
-    pair_hashes = F.transform("words", lambda word, place: F.xxhash64(word, F.get("words", place + 1)))
-    last_start = F.size("words") - 1 - F.col("size")
-    window_hashes = F.slice("hashes", F.col("start") + 1, F.col("size"))
-    shingles = F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1),
-            lambda first: F.array_join(F.slice("words", first, SHINGLE_WORDS), " "),
-        )
-    )
-    block_keys = F.array(
-        *(
-            F.shiftleft(F.col("size") * BLOCKS + block, BLOCK_BITS)
-            + F.shiftrightunsigned("fingerprint", block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
-            for block in range(BLOCKS)
-        )
-    )
+    places = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))
+    shingle_words = [F.get("words", place + offset) for offset in range(SHINGLE_WORDS)]
+    shingle, shingle_hash = F.concat_ws(" ", *shingle_words).alias("shingle"), F.xxhash64(*shingle_words)
 
-    fitting_sizes = [F.when(F.col("n_words") >= size + size // STEPS_PER_WINDOW, size) for size in WINDOW_SIZES]
     items = (
         benchmark.select("item_id", terms)
         .distinct()
-        .withColumns({"item": F.monotonically_increasing_id(), "n_words": F.size("words")})
-        .where(F.col("n_words") >= SHINGLE_WORDS)
-        .withColumn("size", F.greatest(*fitting_sizes))
+        .where(F.size("words") >= SHINGLE_WORDS)
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("max_words", F.size("words"))
         .checkpoint()
     )
-    item_count, window_count, sizes = items.agg(
-        F.count("*"), F.sum(last_start + 1), F.sort_array(F.collect_set("size"))
-    ).first()
-
-    layers = majority_layers()
-    item_windows = (
-        items.withColumn("hashes", pair_hashes)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .select("item", "n_words", "size", "start", window_hashes.alias("hashes"))
+    item_shingles = (
+        items.withColumn("place", F.explode(places))
+        .select("item", "item_id", "max_words", shingle, shingle_hash.alias("hash"))
+        .distinct()
     )
-    index = (
-        with_simhash(item_windows, layers)
+
+    # Weights are whole numbers, so that sums do not depend on the order of adding.
+    rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("bigint")
+    index = item_shingles.groupBy("shingle", "hash").agg(rarity.alias("weight")).checkpoint()
+    whole_item = Window.partitionBy("item")
+    weights = (
+        lookup(item_shingles.drop("hash"), index.drop("hash"), "shingle")
+        .withColumn("item_weight", F.sum(weight).over(whole_item))
+        .withColumn("weight_so_far", F.sum(weight).over(whole_item.orderBy("weight", "shingle")))
         .checkpoint()
-        .select(
-            F.explode(block_keys).alias("key"),
-            F.col("fingerprint").alias("item_fingerprint"),
-            F.col("start").alias("item_start"),
-            "item",
-            "n_words",
-        )
+    )
+    anchors = (
+        weights.where(F.col("weight_so_far") / F.col("item_weight") >= min_similarity)
+        .groupBy("shingle")
+        .agg(F.collect_list("item").alias("items"))
     )
 
-    stride = (F.col("size") / STEPS_PER_WINDOW).cast("int")
-    doc_windows = (
-        docs.select("doc_id", terms)
-        .withColumn("hashes", pair_hashes)
-        .withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
-        .where(last_start >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, stride)))
-        .withColumn("hashes", window_hashes)
+    # The hash of the text keeps different texts under one id apart.
+    doc_shingles = (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), terms)
+        .withColumn("place", F.explode(places))
+        .withColumn("hash", shingle_hash)
     )
-    probes = with_simhash(doc_windows, layers).withColumn("key", F.explode(block_keys))
-
-    # Either side of the join can list the variants, with the same hits. The index does it once for all documents, but
-    # where that would overfill a broadcast, more lookups cost less than more scans of the corpus.
-    flips = [
-        sum(1 << bit for bit in bits)
-        for flipped in range(radius // BLOCKS + 1)
-        for bits in combinations(range(BLOCK_BITS), flipped)
-    ]
-    variant = F.col("key").bitwiseXOR(F.col("flip"))
-    key_count = (window_count or 0) * BLOCKS
-    if key_count * len(flips) <= index_rows:
-        index = index.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", variant).drop("flip")
-    else:
-        probes = probes.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", variant).drop("flip")
-    parts = max(math.ceil(key_count / index_rows), 1)
-
-    first_word = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
-    passages = [
-        probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "item_start"), parts) == part)), "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .select(
-            "doc_id",
-            "item",
-            first_word.alias("first_word"),
-            F.slice("words", first_word + 1, F.col("n_words")).alias("words"),
-        )
+    parts = max(math.ceil(index.count() / index_rows), 1)
+    hits_by_part = [
+        doc_shingles.join(F.broadcast(index.where(F.pmod("hash", parts) == part).select("hash")), "hash")
+        .select(F.struct("doc_id", "text_hash").alias("doc"), "place", shingle)
+        .checkpoint()
         for part in range(parts)
     ]
-    candidates = reduce(DataFrame.union, (found.checkpoint() for found in passages)).distinct()
-
-    # Weights are whole numbers, so that sums do not depend on the order of adding.
-    item_shingles = items.select("item", "item_id", "n_words", F.explode(shingles).alias("shingle"))
-    rarity = F.round(1000 * F.log1p(item_count / F.count("*"))).cast("bigint")
-    weights = lookup(item_shingles, item_shingles.groupBy("shingle").agg(rarity.alias("weight")), "shingle")
-    weights = weights.checkpoint()
-    totals = weights.groupBy("item", "item_id", "n_words").agg(F.sum("weight").alias("item_weight"))
-
-    item_and_shingle = F.concat_ws(" ", "item", "shingle").alias("key")
-    shared = (
-        lookup(
-            candidates.where(F.size("words") >= SHINGLE_WORDS)
-            .withColumn("shingle", F.explode(shingles))
-            .select("doc_id", "item", "first_word", F.xxhash64("words").alias("passage"), item_and_shingle),
-            weights.select(item_and_shingle, "weight"),
-            "key",
-        )
-        .where(F.col("weight").isNotNull())
-        .groupBy("doc_id", "item", "first_word", "passage")
-        .agg(F.sum("weight").alias("shared_weight"))
+    hits = reduce(DataFrame.union, hits_by_part)
+    candidates = lookup(hits, anchors, "shingle").select("doc", F.explode("items").alias("item")).distinct()
+
+    # Going through the candidates keeps a hit on a shared instruction from meeting every item that uses it.
+    matches = candidates.join(weights, "item").join(hits.distinct(), ["doc", "shingle"])
+
+    # As the start of the passage advances, a match enters once it is within reach and no earlier occurrence of its
+    # shingle is left, so that a shingle counts once. It leaves when the start moves past it.
+    pair = Window.partitionBy("doc", "item")
+    by_shingle = pair.orderBy("shingle", "place")
+    earlier = F.when(F.lag("shingle").over(by_shingle) == F.col("shingle"), F.lag(place).over(by_shingle))
+    enters = F.struct(F.col("entry").alias("first_word"), weight.alias("change"))
+    leaves = F.struct(place.alias("first_word"), (-weight).alias("change"))
+    before = pair.orderBy("first_word", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    passages = (
+        matches.withColumn("entry", F.greatest(place + SHINGLE_WORDS - F.col("max_words"), earlier + 1))
+        .select("doc", "item", "item_id", "item_weight", "place", F.inline(F.array(enters, leaves)))
+        .withColumn("similarity", F.sum("change").over(before) / F.col("item_weight"))
+        .withColumn("n_words", F.max(place).over(before) + SHINGLE_WORDS - F.col("first_word"))
+        .where(F.col("change") < 0)
     )
-    similarity = F.col("shared_weight") / F.col("item_weight")
-    best = F.min(F.struct(-similarity, "first_word", "n_words", similarity.alias("similarity")))
+
+    similarity = F.col("similarity")
+    best = F.min(F.struct(-similarity, "n_words", "first_word", similarity))
     return (
-        lookup(shared, totals, "item")
-        .where(similarity >= min_similarity)
-        .groupBy("doc_id", "item_id")
+        passages.where(similarity >= min_similarity)
+        .groupBy(F.col("doc.doc_id").alias("doc_id"), "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.similarity")
     )

@@ -1,6 +1,8 @@
 """Planted benchmark items are found, and clean documents are left alone."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -10,13 +12,26 @@ from tests.llm.corpus import documents, prose
 BENCHMARK = "item_id bigint, text string"
 
 
-def test_adder_tree_takes_the_majority_of_each_bit(spark):
-    draw = random.Random(0)
-    windows = [[draw.getrandbits(64) - 2**63 for _ in range(size)] for size in decontamination.WINDOW_SIZES * 5]
-    rows = spark.createDataFrame(list(enumerate(windows)), "number int, hashes array<bigint>")
-    for number, found in decontamination.with_simhash(rows, decontamination.majority_layers()).collect():
-        votes = [sum(value >> bit & 1 for value in windows[number]) for bit in range(64)]
-        assert found % 2**64 == sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(windows[number]))
+def brute_force(rows, items):
+    """The similarity of every leak, by trying each item at each offset of each document."""
+
+    def shingles(words):
+        return {tuple(words[first : first + 5]) for first in range(len(words) - 4)}
+
+    uses = Counter(shingle for _, item in items for shingle in shingles(item.split()))
+    texts = [(doc_id, text.split(), shingles(text.split())) for doc_id, text in rows]
+    leaks = {}
+    for item_id, item in items:
+        weights = {shingle: round(1000 * math.log1p(len(items) / uses[shingle])) for shingle in shingles(item.split())}
+        length = len(item.split())
+        for doc_id, words, held in texts:
+            if held.isdisjoint(weights):
+                continue
+            passages = (shingles(words[first : first + length]) for first in range(len(words)))
+            shared = max(sum(weights.get(shingle, 0) for shingle in passage) for passage in passages)
+            if (similarity := shared / sum(weights.values())) >= 0.8:
+                leaks[doc_id, item_id] = similarity
+    return leaks
 
 
 @pytest.mark.parametrize("index_rows", [1_000_000, 15_000, 1_000])
@@ -50,7 +65,7 @@ def test_odd_rows_edits_and_look_alikes(spark, folder):
     assert flagged == {4: (1, 1, 0.9), 7: (1, 1, 1.0), 8: (1, None, 1.0), None: (1, 1, 1.0)}
 
 
-def test_edited_copies_are_found_alike_whichever_side_lists_the_variants(spark):
+def test_edited_copies_are_found_alike_in_however_many_parts_the_index_is_sent(spark):
     draw = random.Random(0)
     items = [(number, prose(number, draw.randint(35, 90))) for number in range(200)]
     rows = []
@@ -61,11 +76,35 @@ def test_edited_copies_are_found_alike_whichever_side_lists_the_variants(spark):
         rows.append((number, " ".join([prose(number, 10 + number % 20, "north"), *words, prose(number, 9, "east")])))
     docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
 
-    found, found_by_probes = (
-        sorted(decontamination.find_leaks(docs, benchmark, index_rows=limit).collect()) for limit in (1_000_000, 50_000)
+    found, *found_again = (
+        sorted(decontamination.find_leaks(docs, benchmark, index_rows=limit).collect())
+        for limit in (1_000_000, 50_000, 5_000)
     )
-    assert found == found_by_probes
-    assert all(row.doc_id == row.item_id for row in found) and len(found) >= 0.95 * len(rows)
+    assert found_again == [found, found]
+    assert all(row.doc_id == row.item_id for row in found) and len(found) == len(rows)
+
+
+def test_every_copy_with_a_word_changed_midway_is_found(spark):
+    items = [(number, prose(number, 29 + number % 17)) for number in range(340)]
+    rows = []
+    for number, item in items:
+        # The edits are made up for the test.
+        words = item.split()
+        words[len(words) // 2] = "other"
+        rows.append((number, " ".join([prose(number, number % 20, "north"), *words, prose(number, 9, "east")])))
+
+    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
+    assert len(found) == len(rows)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
+
+
+def test_copies_without_most_of_a_shared_instruction_are_found(spark):
+    items = [(number, f"{prose(0, 40, 'east')} {prose(number, 20)}") for number in range(200)]
+    rows = [(number, " ".join([prose(number, 50, "north"), *item.split()[35:]])) for number, item in items]
+
+    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
+    assert len(found) == len(rows)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
