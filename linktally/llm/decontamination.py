@@ -39,7 +39,7 @@ def find_leaks(
     ``n_words`` and ``similarity``, the share of the weight of the item's five-word shingles that the passage has too.
     A shingle weighs the less, the more items use it, so a shared instruction counts for little. Every copy that reaches
     ``min_similarity`` is found, however it was edited. A passage runs from its first shared shingle to its last, and
-    is at most as long as the item.
+    may outgrow the item by a quarter of its length on both sides, which leaves room for words that were put in.
 
     Null and blank texts match nothing, and neither do items shorter than a shingle, which ordinary prose would match.
     Null ids are reported as null, repeated rows count once, other columns are ignored, and empty tables give no rows.
@@ -58,7 +58,7 @@ def find_leaks(
         .distinct()
         .where(F.size("words") >= SHINGLE_WORDS)
         .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("max_words", F.size("words"))
+        .withColumn("max_words", F.size("words") + 2 * F.ceil(F.size("words") / 4).cast("int"))
         .checkpoint()
     )
     item_shingles = (

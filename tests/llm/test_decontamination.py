@@ -23,7 +23,7 @@ def brute_force(rows, items):
     leaks = {}
     for item_id, item in items:
         weights = {shingle: round(1000 * math.log1p(len(items) / uses[shingle])) for shingle in shingles(item.split())}
-        length = len(item.split())
+        length = len(item.split()) + 2 * math.ceil(len(item.split()) / 4)
         for doc_id, words, held in texts:
             if held.isdisjoint(weights):
                 continue
@@ -107,6 +107,36 @@ def test_copies_without_most_of_a_shared_instruction_are_found(spark):
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
 
 
+def test_inserted_words_do_not_push_the_item_out_of_its_passage(spark):
+    items, rows = [(length, prose(length, length)) for length in (29, 40)], []
+    for (length, item), added in zip(items, (2, 4)):
+        # The edits are made up for the test.
+        words = item.split()
+        words[length // 2 : length // 2] = ["other"] * added
+        rows.append((length, " ".join([prose(1, 30, "north"), *words, prose(2, 30, "north")])))
+
+    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK))
+    assert sorted(found.collect()) == [(29, 29, 30, 31, 21 / 25), (40, 40, 30, 44, 32 / 36)]
+
+
+def test_copies_with_cut_added_and_repeated_words_score_as_by_brute_force(spark):
+    draw = random.Random(1)
+    items = [(number, prose(number, draw.randint(10, 90))) for number in range(100)]
+    items += [(100, f"{prose(100, 8)} " * 4), (101, f"{items[0][1]} {prose(101, 5)}")]
+    rows = []
+    for _, item in items * 5:
+        # The edits are made up for the test.
+        words = item.split()
+        for _ in range(draw.randint(1, 3)):
+            place, count = draw.randrange(len(words)), draw.randint(0, 25)
+            words[place : place + draw.randint(0, 2)] = draw.choice([["other"] * count, words[:count]])
+        rows.append((len(rows), " ".join(words)))
+
+    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
+    assert 0 < len(found) < len(rows)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, prose(1, 30)), (None, None)])
     kept = decontamination.drop_contaminated(docs, spark.createDataFrame([], BENCHMARK))
