@@ -4,6 +4,7 @@ A word's script rules out the languages that are not written in it. Naive Bayes
 the rest. Viterbi then finds the best labelling of the text's words, given that each change of language has a price.
 """
 
+import logging
 import sys
 import unicodedata
 from collections.abc import Callable
@@ -21,6 +22,8 @@ from linktally.functions.matrices import sum_over_batches
 from linktally.llm.text_arrays import binary_column, flat_bytes, in_slices, offsets_of, ranges
 from linktally.operators.partitioning import spread
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 LABEL = "struct<lang_pred:string,score:double,spans:array<struct<start:bigint,end:bigint,lang:string>>>"
 
@@ -53,7 +56,8 @@ MIN_SCRIPT_SHARE = 0.01
 
 # The model is one weight per language and hashed n-gram: 0.5 MB a language, whatever the size of the corpus.
 FEATURE_BITS = 17
-MAX_LANGUAGES = 100
+MAX_LANGUAGES = 256
+MIN_TRAINING_CHARACTERS = 100
 NGRAM_REACH = 2
 SMOOTHING = 0.02
 
@@ -205,12 +209,19 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Count n-grams and scripts over the whole ``text`` of every row whose ``lang`` is not null.
 
-    The model learns the ``max_languages`` most frequent labels, which bounds its size however dirty the column is.
+    The model learns every label. If there are more than ``max_languages``, the stray ones, whose texts add up to fewer
+    than :data:`MIN_TRAINING_CHARACTERS`, are left out with a warning. If there are still too many, the fit is refused.
     Repeated rows count again. Without any labelled row, the model calls everything undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.make_valid_utf8("text").alias("text"), "lang")
-    most_frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = sorted(row.lang for row in most_frequent.collect()) or [UNDETERMINED]
+    learnable = labelled.select("lang").distinct().limit(max_languages + 1).collect()
+    if len(learnable) > max_languages:
+        amounts = labelled.groupBy("lang").agg(F.sum(F.char_length("text")).alias("characters"))
+        learnable = amounts.where(F.col("characters") >= MIN_TRAINING_CHARACTERS).limit(max_languages + 1).collect()
+        if len(learnable) > max_languages:
+            raise ValueError(f"A model holds at most {max_languages} languages, but more labels have text to learn")
+        log.warning("Left out %d labels that have too little text to learn", amounts.count() - len(learnable))
+    languages = sorted(row.lang for row in learnable) or [UNDETERMINED]
     labelled = labelled.where(F.col("lang").isin(languages))
     script_of = script_table()
     shape = (len(languages), 2**FEATURE_BITS + SCRIPT_CODES)

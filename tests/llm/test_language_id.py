@@ -55,6 +55,23 @@ def test_only_texts_in_no_known_language_are_dropped(spark, model):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2, 2]
 
 
+def test_the_rarest_of_many_languages_is_learned_and_kept(spark):
+    rows = [(number, prose(number, 20), f"south {number % 100}") for number in range(200)]
+    docs = documents(spark, [*rows, (200, prose(200, 5, "east"), "east")])
+    model = language_id.fit_languages(docs)
+    assert len(model.languages) == 101
+    assert language_id.drop_unidentified(docs, model).count() == 201
+
+
+def test_too_many_labels_never_go_unnoticed(spark, caplog):
+    rows = [(number, prose(number, 50, language), language) for number, language in enumerate(SYLLABLES)]
+    docs = documents(spark, [*rows, (3, "la", "a stray label")])
+    assert language_id.fit_languages(docs, max_languages=3).languages == sorted(SYLLABLES)
+    assert "Left out 1 labels" in caplog.text
+    with pytest.raises(ValueError, match="at most 2 languages"):
+        language_id.fit_languages(docs, max_languages=2)
+
+
 def test_without_labels_everything_is_undetermined(spark, folder):
     documents(spark, [(1, "some text"), (None, "more", "north")]).write.parquet(f"{folder}/documents.parquet")
     assert [row.lang_pred for row in language_id.identify_languages(spark, folder).collect()] == ["und", "und"]
