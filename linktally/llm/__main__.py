@@ -3,10 +3,13 @@
 from linktally.__main__ import main
 from linktally.llm import (
     decontamination,
+    fill_in_middle,
     html_extraction,
     language_id,
+    lexical_search,
     license_scan,
     mixing,
+    packing,
     secret_scan,
     simhash_dedup,
     substring_dedup,
@@ -16,7 +19,8 @@ from linktally.llm import (
 
 JOB_MODULES = (
     *(html_extraction, language_id, license_scan, secret_scan),
-    *(substring_dedup, simhash_dedup, decontamination, mixing, token_files, top_k),
+    *(substring_dedup, simhash_dedup, decontamination, mixing),
+    *(fill_in_middle, token_files, packing, top_k, lexical_search),
 )
 
 if __name__ == "__main__":

@@ -10,22 +10,17 @@ A token folder holds two Parquet tables, so that Spark commits them safely on an
 - ``tokens``: ``(doc_id, n_tokens, control, data, file, start_in_file)``, by ``doc_id`` within and across the files.
 """
 
-import json
-import operator
 import os
-import re
 from collections.abc import Iterator
-from functools import reduce
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from linktally.llm.text_arrays import binary_column, flat_bytes, in_slices, is_separator, offsets_of, ranges
+from linktally.llm.text_arrays import binary_column, flat_bytes, in_slices, offsets_of, ranges
+from linktally.llm.tokenizing import PieceTokenizer
 from linktally.operators.partitioning import spread
 from linktally.sources.storage import scratch_dir
 
@@ -37,7 +32,6 @@ TOKENS = f"{CODED}, start_in_file bigint"
 # The tokens of the most frequent pieces of text are broadcast: at most this many pieces, of at most this length.
 LEXICON_PIECES = 2_000_000
 LEXICON_PIECE_BYTES = 24
-PIECES_PER_TEXT = 128
 TOKENS_PER_FILE = 200_000_000
 SAMPLED_IDS_PER_FILE = 64
 
@@ -46,9 +40,6 @@ _STORED_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 STORED_BYTES = (np.arange(4) < _STORED_LENGTHS[:, :, None]).reshape(256, 16)
 GROUP_BYTES = _STORED_LENGTHS.sum(axis=1)
 
-# The last two bytes of each white space character beyond ASCII.
-WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-
 
 def encode_values(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Control and data bytes of consecutive documents of ``counts`` values. Zeros fill each one's last group of 4."""
@@ -68,72 +59,6 @@ def decode_values(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.n
     return np.delete(padded.view("<u4"), ranges(4 * groups[:-1] + counts, -counts % 4))
 
 
-class PieceTokenizer:
-    """A tokenizer, and the places at which its input can be cut or joined without changing any token.
-
-    Byte-level BPE starts a new token where white space follows a word or punctuation follows a letter, whatever the
-    context. Other tokenizers have no such places, and their pieces are whole texts.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        definition = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-        tokenizer = Tokenizer.from_str(json.dumps(definition))
-        # As a broadcast, it is loaded once per worker and not once per task.
-        self.tokenizer = spark.sparkContext.broadcast(tokenizer)
-        splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-        self.is_separable = (
-            definition["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and all(re.fullmatch(r"<\|\w+\|>", token["content"], re.ASCII) for token in added)
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        )
-        # A byte-level token is spelled with one character per byte.
-        vocabulary = tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def _safe_places(self, data: np.ndarray) -> np.ndarray:
-        """For the place before each byte and after the last, whether a token is sure to start there."""
-        is_safe = np.zeros(len(data) + 1, bool)
-        if self.is_separable:
-            between = is_separator(data)
-            is_safe[2:-1] = between[2:] & ~between[1:-1]
-            # The last byte but one of a wide space lies in this range, which that of few words does.
-            ends = np.flatnonzero(is_safe[2:-1] & (data[:-2] >= 0x80) & (data[:-2] <= 0xC2)) + 2
-            endings = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
-            is_safe[ends] = ~np.isin(endings, WIDE_SPACE_ENDINGS, kind="table")
-
-            is_mark = reduce(operator.ior, (data[1:] == mark for mark in b",.!?:;"))
-            lowered = data[:-1] | 0x20
-            is_safe[1:-1] |= is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
-        return is_safe
-
-    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pieces of all texts, and the number of each text's first piece."""
-        data, offsets = flat_bytes(texts)
-        is_cut = self._safe_places(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return binary_column(data, cuts), np.searchsorted(cuts, offsets)
-
-    def encode(self, pieces: pa.Array) -> pa.ListArray:
-        """Each piece's ids. Neighbours are tokenized as one text where that is safe, which is much faster."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        data, offsets = flat_bytes(pieces)
-        starts_text = ~self._safe_places(data)[offsets]
-        starts_text[::PIECES_PER_TEXT] = True
-        texts = binary_column(data, offsets[starts_text]).cast(pa.string()).to_pylist()
-        encodings = (self.tokenizer.value.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        of_texts = [np.array(encoding.ids, np.int32) for encoding in encodings]
-        ids = np.concatenate([np.zeros(0, np.int32), *of_texts])
-        if self.is_separable:
-            return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets), ids)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, of_texts))), ids)
-
-
 def write_token_files(
     docs: DataFrame,
     path: str,
