@@ -37,6 +37,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 IS_TERM_BYTE = bytes(byte not in SEPARATORS for byte in range(256))
 
 QUERY_BLOCK_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # A list is short if it holds at most this share of its segment's documents.
 SHORT_LIST_SHARE = 0.05
 # So many documents are visited between two updates of the threshold, which lets NumPy do the seeking.
@@ -119,7 +120,7 @@ def invert(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarra
     Returns each term's number of postings, each posting's text and frequency, and each text's number of terms.
     """
     keys, frequencies, lengths, first = [], [], [], 0
-    for batch in in_slices([pa.record_batch({"text": texts})], max_bytes=2 << 20):
+    for batch in in_slices([pa.record_batch({"text": texts})], max_bytes=SLICE_BYTES):
         terms, counts = split_terms(batch["text"])
         known = pc.index_in(terms, vocabulary)
         owners = np.repeat(np.arange(first, first + len(batch)), counts)[np.asarray(known.is_valid())]
@@ -128,8 +129,10 @@ def invert(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarra
         frequencies.append(uses)
         lengths.append(counts)
         first += len(batch)
-    term_of, docs = np.divmod(np.concatenate(keys), len(texts))
-    return np.bincount(term_of, minlength=len(vocabulary)), docs, np.concatenate(frequencies), np.concatenate(lengths)
+    keys, frequencies, lengths = map(np.concatenate, (keys, frequencies, lengths))
+    order = np.argsort(keys, kind="stable")
+    term_of, docs = np.divmod(keys[order], len(texts))
+    return np.bincount(term_of, minlength=len(vocabulary)), docs, frequencies[order], lengths
 
 
 class Segment:

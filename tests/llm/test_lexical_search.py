@@ -48,8 +48,9 @@ def skewed_text(draw, words):
 @pytest.mark.parametrize(
     ("short_share", "bm25", "block_bytes"), [(0.05, Bm25(), 2500), (0, Bm25(20, 100), 10**6), (1, Bm25(0, 0), 10**6)]
 )
-def test_ties_and_odd_rows_across_segments_and_blocks(spark, setting, monkeypatch, short_share, bm25, block_bytes):
+def test_ties_and_odd_rows_across_slices_and_blocks(spark, setting, monkeypatch, short_share, bm25, block_bytes):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(lexical_search, "SLICE_BYTES", 1000)
     monkeypatch.setattr(lexical_search, "STRIDE", 7)
     monkeypatch.setattr(lexical_search, "TASKS_PER_MERGE", 2)
     draw = random.Random(0)
