@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from linktally.sources.storage import ensure_checkpoint_dir
 
@@ -55,6 +55,21 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a broadcast, with all that is nested in it."""
+    if isinstance(kind, StructType):
+        return sum((value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value).cast("bigint")
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("bigint")
+        content = F.aggregate(value, nothing, lambda total, element: total + value_bytes(element, kind.elementType))
+    return F.zeroifnull(content).cast("bigint") + BYTES_PER_FIELD
+
+
 def lookup(rows: DataFrame, dictionary: DataFrame, key: str, size_in_bytes: int | None = None) -> DataFrame:
     """Left-join skewed rows to a dictionary that grows with the data, such as one of words, authors or domains.
 
@@ -64,13 +79,7 @@ def lookup(rows: DataFrame, dictionary: DataFrame, key: str, size_in_bytes: int
     """
     spark = rows.sparkSession
     if size_in_bytes is None:
-        sizes = [F.count("*") * (BYTES_PER_FIELD * len(dictionary.columns))]
-        for field in dictionary.schema:
-            if isinstance(field.dataType, StringType):
-                sizes.append(F.sum(F.octet_length(field.name)))
-            elif isinstance(field.dataType, ArrayType):
-                sizes.append(F.sum(F.array_size(field.name)) * 8)
-        size_in_bytes = sum(size or 0 for size in dictionary.agg(*sizes).first())
+        (size_in_bytes,) = dictionary.agg(F.zeroifnull(F.sum(value_bytes(F.struct("*"), dictionary.schema)))).first()
     if fits_broadcast(spark, size_in_bytes):
         return rows.join(F.broadcast(dictionary), key, "left")
 
