@@ -1,22 +1,25 @@
 """The resumable load: select stories, clean them, add 24 features and upsert them, recording progress on the way.
 
 Stories are taken in ``(time, id)`` order and cut into batches. Batches are a matter of meaning, not of execution: they
-fix the z-scores and the ledger's entries, while Spark processes a whole commit of them at once.
+fix the z-scores and the ledger's entries, while Spark processes a whole commit of them at once. The source is copied
+once, and only its keys are sorted. Whole rows are shuffled just one time, into the buckets of the target.
 
 The ledger is an append-only table beside the target, named like it with the ending ``_progress``. Every entry holds
 its run's whole state and is appended only after its rows are stored. Storing is an upsert, so a run that stops
 anywhere can be restarted from its latest entry and ends with the same table.
 """
 
+import hashlib
 import logging
 import math
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,15 +37,9 @@ from linktally.functions.columns import (
 )
 from linktally.operators.partitioning import number_rows
 from linktally.sources import schemas
-from linktally.sources.storage import (
-    ensure_checkpoint_dir,
-    escape_glob,
-    find_paths,
-    path_exists,
-    read_table,
-    scratch_dir,
-    upsert,
-)
+from linktally.sources.catalog import LEDGER_SUFFIX, NAME, Ledger, find_ledgers, named_table
+from linktally.sources.keyed_tables import KeyedTable, buckets_for
+from linktally.sources.storage import Location, escape_glob, find_paths, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +49,8 @@ KEYWORDS = ("ai", "ml", "python", "javascript", "react", "api", "github", "open
 # Of two fetches of one item, the one that sorts higher by these columns is the newer.
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
-LEDGER_SUFFIX = "_progress"
+WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+
 RUNNING, COMPLETED, FAILED = "running", "completed", "failed"
 
 # A top-k gathers k rows of every partition in one task, so larger limits are applied after the full sort instead.
@@ -60,6 +58,25 @@ MAX_TOP_K = 1000
 # One row for each batch of a commit is collected and broadcast.
 MAX_BATCHES_PER_COMMIT = 100_000
 COMMITS_OF_A_SMALL_LOAD = 4
+# With its features, a story takes about this many times the room.
+FEATURE_GROWTH = 2
+
+# How a target stands to its source. It knows the three tables by name alone.
+AUDIT_SQL = """
+WITH wanted AS (
+    SELECT id, struct(score, time, url, dead, trim(regexp_replace(title, :white_space, ' ')) AS title) AS source_row
+    FROM IDENTIFIER(:source)
+    WHERE type = 'story' AND url IS NOT NULL AND time IS NOT NULL AND title <> '' AND score >= 1 AND dead IS NOT TRUE
+), stored AS (
+    SELECT id, struct(score, time, url, dead, title) AS stored_row FROM IDENTIFIER(:target)
+)
+SELECT id,
+       CASE WHEN stored_row IS NULL THEN 'missing' WHEN source_row IS NULL THEN 'leftover'
+            WHEN stored_row = source_row THEN 'current' ELSE 'outdated' END AS state,
+       stored_row.score AS stored_score, source_row.score AS source_score,
+       (SELECT max_by(total_processed, struct(updated_at, batch_number)) FROM IDENTIFIER(:ledger)) AS total_processed
+FROM wanted FULL JOIN stored USING (id)
+"""
 
 
 @dataclass(frozen=True)
@@ -106,7 +123,7 @@ def add_features(items: DataFrame) -> DataFrame:
     Features of a column that is absent are left out. Flags are 0 or 1, and calendar fields are in UTC.
     """
     if "title" in items.columns:
-        items = items.withColumn("title", F.trim(F.regexp_replace("title", r"[\p{IsWhite_Space}\x1c-\x1f]+", " ")))
+        items = items.withColumn("title", F.trim(F.regexp_replace("title", WHITE_SPACE_RUN, " ")))
         items = items.withColumn("title_normalized", F.lower("title"))
         title, normalized = F.col("title"), F.col("title_normalized")
         items = items.withColumns(
@@ -182,140 +199,206 @@ def pending_rows(source: DataFrame, run: dict[str, Any], options: LoadOptions) -
     return pending.select(*dict.fromkeys([*options.columns, "id", "time"]))
 
 
-def cut_into_batches(pending: DataFrame, run: dict[str, Any], options: LoadOptions) -> tuple[DataFrame, int, bool]:
-    """Add each row's ``place`` in load order and its ``batch_number``, reading the source just once.
+def survives_cleaning(columns: Sequence[str]) -> Column:
+    """Whether a row has a vote and a title, as far as it has those columns. A blank title counts, an empty one not."""
+    has_vote = F.col("score") >= 1 if "score" in columns else F.lit(True)
+    return has_vote & (F.col("title") != "") if "title" in columns else has_vote
 
-    Also returns the number of batches, and whether they reach the end of the source or the limit cuts them short.
-    """
-    ensure_checkpoint_dir(pending.sparkSession)
+
+class Batches(NamedTuple):
+    """A copy of the rows that a run has left to load, and the batch of each."""
+
+    rows: DataFrame  # Each with its time in ``micros`` and the ``slice`` of the copy in which it lies.
+    keys: DataFrame  # id, micros, slice, is_kept, kept_score, place, batch_number.
+    count: int
+    reaches_end: bool  # False if a limit cuts the batches short.
+    size_in_bytes: int
+
+
+def cut_into_batches(pending: DataFrame, run: dict[str, Any], options: LoadOptions) -> Batches:
+    """Read the source once, and find the batches by sorting the keys of its rows."""
+    spark, folder = pending.sparkSession, scratch_dir(pending.sparkSession, "pending")
     seen = Observation()
     extremes = [bound(name).alias(f"{bound.__name__}_{name}") for name in ("time", "id") for bound in (F.min, F.max)]
-    pending = pending.observe(seen, F.count("*").alias("rows"), *extremes)
+    rows = pending.observe(seen, F.count("*").alias("rows"), *extremes)
     if options.limit and options.limit <= MAX_TOP_K:
-        pending = pending.orderBy("time", "id").limit(options.limit)
-    pending = pending.checkpoint()
+        rows = rows.orderBy("time", "id").limit(options.limit)
+
+    # Each task stores its own rows in time order, so that a commit can skip the pages of the others.
+    rows = rows.withColumns({"micros": F.unix_micros("time"), "slice": F.spark_partition_id()})
+    rows.sortWithinPartitions("slice", "micros").write.partitionBy("slice").parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
 
     available, *bounds = seen.get.values()
     log.info("%d rows to load, with times from %s to %s and ids from %s to %s", available, *bounds)
     reaches_end = options.limit is None or options.limit >= available
 
-    numbered, row_count = number_rows(pending, ["time", "id"], "place")
+    is_kept = survives_cleaning(rows.columns)
+    kept_score = F.when(is_kept, F.col("score") if "score" in rows.columns else 0).alias("kept_score")
+    keys = rows.select("id", "micros", "slice", is_kept.alias("is_kept"), kept_score)
+    keys, row_count = number_rows(keys, ["micros", "id"], "place")
     if not reaches_end:
-        numbered, row_count = numbered.where(F.col("place") < options.limit), options.limit
-
-    batch_number = F.floor(F.col("place") / options.batch_size) + (run["batch_number"] + 1)
-    return numbered.withColumn("batch_number", batch_number), math.ceil(row_count / options.batch_size), reaches_end
+        keys, row_count = keys.where(F.col("place") < options.limit), options.limit
 
+    keys = keys.withColumn("batch_number", F.floor(F.col("place") / options.batch_size) + (run["batch_number"] + 1))
+    return Batches(rows, keys, math.ceil(row_count / options.batch_size), reaches_end, Location(spark, folder).size())
 
-def survives_cleaning(columns: Sequence[str]) -> Column:
-    """Whether a row has a vote and a title, as far as it has those columns. A blank title counts, an empty one not."""
-    has_vote = F.col("score") >= 1 if "score" in columns else F.lit(True)
-    return has_vote & (F.col("title") != "") if "title" in columns else has_vote
 
-
-def process_batches(batched: DataFrame, options: LoadOptions) -> tuple[DataFrame, pa.Table]:
-    """Clean one commit's rows and add their features. Also returns its batches in order, with counts and cursor.
+def measure_batches(keys: DataFrame, options: LoadOptions) -> pa.Table:
+    """The batches of some keys in order, each with its counts, its cursor and the scale of its z-scores.
 
     Batches are cut before cleaning and measured after it, and the cursor advances past the rows that cleaning drops.
     """
-    has_score, is_kept = "score" in batched.columns, survives_cleaning(batched.columns)
-    measures = [
+    batches = keys.groupBy("commit", "batch_number").agg(
         F.count("*").alias("source_rows"),
-        F.count_if(is_kept).alias("written_rows"),
-        F.max("time").alias("last_processed_time"),
+        F.count_if("is_kept").alias("written_rows"),
+        F.min("micros").alias("first_micros"),
+        F.max("micros").alias("last_micros"),
         F.max_by("id", "place").alias("last_processed_id"),
-    ]
-    if has_score:
-        kept_score = F.when(is_kept, F.col("score"))
-        measures += [
-            F.coalesce(F.lit(options.score_mean), F.avg(kept_score)).alias("mean"),
-            F.coalesce(F.lit(options.score_deviation), F.stddev_samp(kept_score)).alias("deviation"),
-        ]
-    batches = batched.groupBy("batch_number").agg(*measures).toArrow().sort_by("batch_number")
-
-    processed = add_features(batched.where(is_kept))
-    if has_score:
-        # A commit has at most MAX_BATCHES_PER_COMMIT batches, so their scales can be broadcast.
-        scales = batched.sparkSession.createDataFrame(batches.select(["batch_number", "mean", "deviation"]))
-        zscore = F.try_divide(F.col("score") - F.col("mean"), "deviation")
-        processed = processed.join(F.broadcast(scales), "batch_number").withColumn("score_zscore", zscore)
-    return processed.drop("place", "batch_number", "mean", "deviation"), batches
-
-
-def plan_commits(source: DataFrame, run: dict[str, Any], options: LoadOptions) -> Iterator[tuple[DataFrame, DataFrame]]:
+        F.coalesce(F.lit(options.score_mean), F.avg("kept_score")).alias("mean"),
+        F.coalesce(F.lit(options.score_deviation), F.stddev_samp("kept_score")).alias("deviation"),
+    )
+    return batches.toArrow().sort_by("batch_number")
+
+
+def cut_into_commits(batches: Batches, options: LoadOptions) -> Iterator[tuple[Column, DataFrame, pa.Table]]:
+    """For each commit, a filter that narrows the copy down to about its rows, its keys, and its measured batches."""
+    spark = batches.keys.sparkSession
+    by_default = min(batches.count // COMMITS_OF_A_SMALL_LOAD + 1, MAX_BATCHES_PER_COMMIT)
+    per_commit = options.batches_per_commit or by_default
+    commit_count, measured_together = math.ceil(batches.count / per_commit), MAX_BATCHES_PER_COMMIT // per_commit
+    keys = batches.keys.withColumn("commit", F.floor(F.col("place") / (options.batch_size * per_commit)))
+    if commit_count > COMMITS_OF_A_SMALL_LOAD:
+        # With a folder for each commit, a commit reads only its own keys.
+        keys.write.partitionBy("commit").parquet(folder := scratch_dir(spark, "commits"))
+        keys = spark.read.schema(keys.schema).parquet(folder)
+
+    for commit in range(commit_count):
+        if commit % measured_together == 0:
+            ahead = keys.where(F.col("commit").between(commit, commit + measured_together - 1))
+            measured, slices = measure_batches(ahead, options), ahead.select("commit", "slice").distinct().toArrow()
+        own, own_slices = (table.filter(pc.field("commit") == commit) for table in (measured, slices))
+        in_period = F.col("micros").between(own["first_micros"][0].as_py(), own["last_micros"][-1].as_py())
+        in_slices = F.col("slice").isin(own_slices["slice"].to_pylist())
+        yield in_period & in_slices, keys.where(F.col("commit") == commit), own
+
+
+def plan_commits(
+    source: DataFrame, run: dict[str, Any], options: LoadOptions, target: KeyedTable | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each commit that is left of a run, yield the rows to store and the ledger entries to append after them.
 
-    There is always at least one, so that an empty load still creates its target and completes its run.
+    There is always at least one, so that an empty load still creates its target and completes its run. The rows come
+    dealt into the buckets of ``target``, of which a new one gets as many as suit the whole load.
     """
     spark = source.sparkSession
-    batched, batch_count, reaches_end = cut_into_batches(pending_rows(source, run, options), run, options)
-    final_status = COMPLETED if reaches_end else RUNNING
-    if batch_count == 0:
+    batches = cut_into_batches(pending_rows(source, run, options), run, options)
+    final_status = COMPLETED if batches.reaches_end else RUNNING
+    buckets = buckets_for(FEATURE_GROWTH * batches.size_in_bytes)
+    if target:
+        layout = target.snapshot().layout
+        buckets = target.buckets = layout.buckets if layout else target.buckets or buckets
+
+    featured = add_features(batches.rows.where(survives_cleaning(batches.rows.columns)))
+    columns = featured.drop("micros", "slice").columns + ["score_zscore"] * ("score" in featured.columns)
+    if batches.count == 0:
+        no_rows = featured.limit(0).withColumn("score_zscore", F.lit(None).cast("double")).select(columns)
         unchanged = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
-        yield process_batches(batched, options)[0], status_entry(unchanged, final_status)
-        return
-
-    commits = [batched]
-    per_commit = options.batches_per_commit or min(batch_count // COMMITS_OF_A_SMALL_LOAD + 1, MAX_BATCHES_PER_COMMIT)
-    if batch_count > per_commit:
-        # With a folder for each commit, a commit reads only its own rows.
-        folder = scratch_dir(spark, "commits")
-        commit_number = F.floor(F.col("place") / (options.batch_size * per_commit))
-        batched.withColumn("commit", commit_number).write.partitionBy("commit").parquet(folder)
-        commits = [
-            spark.read.schema(batched.schema).parquet(f"{folder}/commit={number}")
-            for number in range(math.ceil(batch_count / per_commit))
-        ]
-
-    is_last = F.col("batch_number") == run["batch_number"] + batch_count
+        yield no_rows, status_entry(unchanged, final_status)
+
+    is_last = F.col("batch_number") == run["batch_number"] + batches.count
     run_state = {name: F.lit(run[name]) for name in ("id", "source_table", "target_table", "started_at")}
     run_state |= {"updated_at": F.now(), "status": F.when(is_last, final_status).otherwise(RUNNING)}
+    run_state |= {"last_processed_time": F.timestamp_micros("last_micros")}
+    zscore = F.try_divide(F.col("kept_score") - F.col("mean"), "deviation").alias("score_zscore")
 
     written = run["total_processed"]
-    for commit in commits:
-        rows, batches = process_batches(commit, options)
-        totals = written + batches["written_rows"].to_numpy().cumsum()
+    for is_near, keys, measured in cut_into_commits(batches, options):
+        totals = written + measured["written_rows"].to_numpy().cumsum()
         written = totals[-1]
-        entries = spark.createDataFrame(batches.append_column("total_processed", [totals])).withColumns(run_state)
-        yield rows, entries.to(StructType.fromDDL(schemas.LEDGER_ENTRIES)).coalesce(1)
+        measured = spark.createDataFrame(measured.append_column("total_processed", [totals]))
+        # A commit has at most MAX_BATCHES_PER_COMMIT batches, so their scales can be broadcast.
+        zscores = keys.join(F.broadcast(measured), "batch_number").select("id", zscore)
+        rows = featured.where(is_near).repartition(buckets, "id").join(zscores, "id").select(columns)
+        yield rows, measured.withColumns(run_state).to(StructType.fromDDL(schemas.LEDGER_ENTRIES)).coalesce(1)
 
 
-def load_items(
-    spark: SparkSession,
+def run_load(
     source_path: str,
-    target_path: str,
+    target: KeyedTable,
     options: LoadOptions = LoadOptions(),
     audit: Callable[[DataFrame], None] | None = None,
     announce: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Load an item table into a keyed Parquet table with features, resuming an unfinished run. Returns the target.
+    """Load an item table with distinct ids into a keyed table, resuming an unfinished run. Returns the target.
 
-    The target, the folder that holds it and its ledger are created if absent. A load never deletes. ``announce`` is
-    called with each commit's ledger entries before anything of it is written, and ``audit`` with its rows once they are
-    stored. An error marks the run as failed, an interrupt leaves it running, and a restart loads that commit again.
+    The target and its ledger are created if absent. A load never deletes. ``announce`` is called with each commit's
+    ledger entries before anything of it is written, and ``audit`` with its rows once they are stored. An error marks
+    the run as failed, an interrupt leaves it running, and a restart loads that commit again.
     """
-    target_path = target_path.rstrip("/")
-    ledger_path = target_path + LEDGER_SUFFIX
+    spark, ledger = target.spark, Ledger(target)
     source = spark.read.schema(schemas.SITE_ITEMS).parquet(source_path)
-    ledger = None
-    if path_exists(spark, ledger_path):
-        ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(escape_glob(ledger_path))
-
-    run = open_run(ledger, source_path, posixpath.basename(target_path), options)
+    run = open_run(ledger.read(), source_path, posixpath.basename(target.location.path), options)
+    is_first_load = not target.exists()
     recorded = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
     try:
-        for rows, entries in plan_commits(source, run, options):
+        for rows, entries in plan_commits(source, run, options, target):
             if announce:
                 announce(entries)
-            upsert(rows, target_path, has_unique_keys=True)
+            target.upsert(rows, has_unique_keys=True, has_new_keys=is_first_load)
             if audit:
                 audit(rows)
-            entries.write.mode("append").parquet(ledger_path)
+            ledger.append(entries)
             recorded = entries
     except Exception:
-        status_entry(recorded, FAILED).write.mode("append").parquet(ledger_path)
+        ledger.append(status_entry(recorded, FAILED))
         raise
-    return read_table(spark, target_path)
+    target.compact_if_due()
+    return target.read()
+
+
+def load_items(
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    options: LoadOptions = LoadOptions(),
+    audit: Callable[[DataFrame], None] | None = None,
+    announce: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Load the valid stories with their features into the keyed table at a path. Run it again to resume.
+
+    The table, the folder that holds it and its ledger are created if absent; see :func:`run_load`.
+    """
+    return run_load(source_path, KeyedTable(spark, target_path), options, audit, announce)
+
+
+def load_named_table(
+    spark: SparkSession,
+    source_path: str,
+    target_name: str,
+    database_dir: str | None = None,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """Load the valid stories with their features into ``database.table``. Run it again to resume.
+
+    The database is created if absent, in ``database_dir`` or else in Spark's warehouse, and so are the table and its
+    ledger ``database.table_progress``. After every commit, plain SQL reads both by name.
+    """
+    run_load(source_path, named_table(spark, target_name, database_dir), options)
+    return spark.table(target_name)
+
+
+def audit_target(spark: SparkSession, source_name: str, target_name: str) -> DataFrame:
+    """Say of each story whether a load's target holds it as ``current``, ``outdated``, ``missing`` or ``leftover``.
+
+    A leftover is stored but no longer qualifies in the source. ``total_processed`` is what the latest run has written.
+    Source and target are names in the catalog, and nothing is changed.
+    """
+    ledger_name = target_name.lower() + LEDGER_SUFFIX
+    if ledger_name not in find_ledgers(spark, target_name.rpartition(".")[0]):
+        raise FileNotFoundError(f"No load has recorded anything for {target_name}")
+    names = {"source": source_name, "target": target_name, "ledger": ledger_name}
+    return spark.sql(AUDIT_SQL, {**names, "white_space": WHITE_SPACE_RUN})
 
 
 def dry_run_load(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
@@ -327,7 +410,8 @@ def dry_run_load(spark: SparkSession, data_dir: str, limit: int | None = None) -
     source = spark.read.schema(schemas.SITE_ITEMS).parquet(source_path)
     options = LoadOptions(columns=[*STORY_COLUMNS, "author"], limit=limit)
     run = open_run(None, source_path, "", options)
-    batched, _, _ = cut_into_batches(pending_rows(source, run, options), run, options)
+    rows, keys, *_ = cut_into_batches(pending_rows(source, run, options), run, options)
+    batched = rows.join(keys.select("id", "batch_number"), "id")
 
     marked = batched.withColumns({"would_write": survives_cleaning(batched.columns), "source_title": F.col("title")})
     kept_score, batch = F.when(F.col("would_write"), F.col("score")), Window.partitionBy("batch_number")
@@ -341,10 +425,17 @@ def dry_run_load(spark: SparkSession, data_dir: str, limit: int | None = None) -
     return shown.select("id", "batch_number", "would_write", "author", "source_title", *STORY_COLUMNS[1:], *added)
 
 
-def load_processed_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the main load: all valid stories with their 24 features, into the table ``stories`` in ``output_dir``."""
-    target_path = f"{output_dir or scratch_dir(spark, 'processed')}/stories"
-    return load_items(spark, f"{data_dir}/site_items.parquet", target_path).drop("processed_at")
+def load_processed_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run the main load: all valid stories with their 24 features, into the table ``stories`` in ``output_dir``.
+
+    That folder is entered in the catalog as ``database``, by default under a name of its own.
+    """
+    output_dir = output_dir or scratch_dir(spark, "processed")
+    database = database or f"processed_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}"
+    target = load_named_table(spark, f"{data_dir}/site_items.parquet", f"{database}.stories", output_dir)
+    return target.drop("processed_at")
 
 
 def load_from_manual_cursor(
@@ -442,12 +533,17 @@ def recent_runs(entries: DataFrame, n: int) -> DataFrame:
     )
 
 
-def list_recent_runs(spark: SparkSession, database_dir: str, n: int = 5) -> DataFrame:
-    """Report the latest runs of every target that has a ledger in a folder. Without ledgers the report is empty."""
-    if ledgers := list(find_paths(spark, f"{escape_glob(database_dir)}/*{LEDGER_SUFFIX}")):
+def list_recent_runs(spark: SparkSession, database: str, n: int = 5) -> DataFrame:
+    """Report the latest runs of every target that has a ledger in a database of the catalog, or else in a folder.
+
+    Without ledgers the report is empty.
+    """
+    entries = spark.createDataFrame([], schemas.LEDGER_ENTRIES).limit(0)
+    if NAME.fullmatch(database) and spark.catalog.databaseExists(f"`{database}`"):
+        for name in find_ledgers(spark, database):
+            entries = entries.unionByName(spark.table(name), allowMissingColumns=True)
+    elif ledgers := find_paths(spark, f"{escape_glob(database)}/*{LEDGER_SUFFIX}"):
         entries = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(*map(escape_glob, ledgers))
-    else:
-        entries = spark.createDataFrame([], schemas.LEDGER_ENTRIES)
     return recent_runs(entries, n)
 
 
@@ -480,12 +576,13 @@ def upsert_refreshed_items(spark: SparkSession, data_dir: str, output_dir: str |
 
     The table ``items`` in ``output_dir`` starts as a copy of the item table. ``fetch_id`` is null in untouched rows.
     """
-    target_path = f"{output_dir or scratch_dir(spark, 'refreshed')}/items"
+    target = KeyedTable(spark, f"{output_dir or scratch_dir(spark, 'refreshed')}/items")
     refreshes = spark.read.schema(schemas.ITEM_REFRESHES).parquet(f"{data_dir}/item_refreshes.parquet")
     items = spark.read.schema(schemas.SITE_ITEMS).parquet(f"{data_dir}/site_items.parquet")
 
-    upsert(refreshes, target_path, version=FETCH_ORDER, initial_rows=items)
-    return read_table(spark, target_path).select(*items.columns, "fetch_id")
+    target.create(refreshes.limit(0).unionByName(items, allowMissingColumns=True))
+    target.upsert(refreshes, version=FETCH_ORDER)
+    return target.read().select(*items.columns, "fetch_id")
 
 
 def scores_by_feature_flag(spark: SparkSession, data_dir: str) -> DataFrame:

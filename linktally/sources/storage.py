@@ -1,24 +1,65 @@
-"""What Spark's readers and writers lack: a place for intermediate results, upserts, and text in its file order.
-
-A keyed table is a folder of numbered Parquet parts. A part holds either the whole table or the rows that one upsert
-changed, and it counts from the moment that Spark marks it as complete. No part is ever altered or removed, so a write
-costs what it changes, and one that fails at any point leaves the table as it was. A table has one writer at a time.
-"""
+"""What Spark's readers and writers lack: a place for intermediate results, folders, and text in its file order."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WHOLE, CHANGES_BY = "whole", "changes-by-"
-# An upserted row in which this column is true takes its key out of the table.
-IS_DELETED = "is_deleted"
-MAX_BROADCAST_KEY_BYTES = 64 << 20
+
+class Location:
+    """A file or folder on any file system that Spark can reach. Its ``path`` is absolute and names that system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark, self._files = spark, given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.path = self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def rename(self, target: "Location") -> bool:
+        return self._files.rename(self._path, target._path)
+
+    def remove(self) -> None:
+        """Remove it with all that it holds. This is only for what the same job has made under a name of its own."""
+        self._files.delete(self._path, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -45,113 +86,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []:
-        yield status.getPath().toString()
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().toString() for match in matches or []]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of exactly this name."""
-    return any(find_paths(spark, escape_glob(path)))
-
-
-def current_parts(spark: SparkSession, table_path: str) -> list[str]:
-    """The names of a keyed table's last whole part and of the changes since then. An absent table has none."""
-    markers = find_paths(spark, f"{escape_glob(table_path)}/[0-9]*-*-*/_SUCCESS")
-    names = sorted(marker.split("/")[-2] for marker in markers)
-    return names[max((place for place, name in enumerate(names) if CHANGES_BY not in name), default=0) :]
-
-
-def add_part(rows: DataFrame, table_path: str, kind: str = WHOLE) -> int:
-    """Write a keyed table's next part, by default one that replaces all its content. Returns the number of rows."""
-    parts = current_parts(rows.sparkSession, table_path)
-    number = int(parts[-1].partition("-")[0]) + 1 if parts else 0
-    written = Observation()
-    # The random piece of the name keeps this part apart from what a failed attempt left under the same number.
-    (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .parquet(f"{table_path}/{number:09d}-{uuid.uuid4().hex[:8]}-{kind}")
-    )
-    return written.get["rows"]
-
-
-def read_table(spark: SparkSession, table_path: str, with_deleted: bool = False) -> DataFrame:
-    """Show the present rows of a keyed table: for each key, the one that was written last."""
-    names = current_parts(spark, table_path)
-    if not names:
-        raise FileNotFoundError(f"No keyed table at {table_path}")
-    whole, *changes = (escape_glob(f"{table_path}/{name}") for name in names)
-
-    table = spark.read.parquet(whole)
-    if changes:
-        key = names[-1].partition(CHANGES_BY)[2]
-        changed = spark.read.schema(table.schema).parquet(*changes)
-        last_written_first = Window.partitionBy(key).orderBy(F.desc("_metadata.file_path"))
-        latest = changed.withColumn("recency", F.row_number().over(last_written_first)).where(F.col("recency") == 1)
-        changed_keys = changed.select(F.col(key).alias("changed_key"))
-        table = table.join(changed_keys, F.equal_null(key, "changed_key"), "left_anti").union(latest.drop("recency"))
-    if IS_DELETED in table.columns and not with_deleted:
-        table = table.where(~F.col(IS_DELETED)).drop(IS_DELETED)
-    return table
-
-
-def upsert(
-    updates: DataFrame,
-    table_path: str,
-    key: str = "id",
-    version: Sequence[str] = (),
-    initial_rows: DataFrame | None = None,
-    has_unique_keys: bool = False,
-) -> int:
-    """Insert new keys into a keyed table and replace the whole row of existing ones. Only those rows are written.
-
-    A table that is absent is created, and starts out with ``initial_rows`` if there are any.
-
-    Without ``version`` an update always wins, and updates that share a key must be copies. With it, the row whose
-    version columns sort highest wins, and the stored row wins a tie. Updates that win get a new ``processed_at``, and
-    their number is returned. ``has_unique_keys`` spares the shuffle that picks one update per key.
-    """
-    spark = updates.sparkSession
-    incoming = updates.withColumn("processed_at", F.current_timestamp())
-    if not has_unique_keys:
-        # Spark applies this limit ahead of the shuffle too, so a key that arrives very often crowds no task.
-        recency = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, [*version, key])))
-        incoming = incoming.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
-
-    if not current_parts(spark, table_path):
-        if initial_rows is None:
-            return add_part(incoming, table_path)
-        add_part(incoming.limit(0).unionByName(initial_rows, allowMissingColumns=True), table_path)
-
-    stored = read_table(spark, table_path, with_deleted=True)
-    if sorted(stored.dtypes) != sorted(incoming.dtypes):
-        raise ValueError(f"Rows of {incoming.dtypes} do not fit the table {table_path} of {stored.dtypes}")
-
-    if version:
-        # Of the stored rows, only keys and versions are read, and only from files that overlap the updates' keys.
-        key_bytes = F.zeroifnull(F.sum(F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + 32))
-        lowest, highest, size = updates.agg(F.min(key), F.max(key), key_bytes).first()
-        rivals = stored.where(F.col(key).between(lowest, highest) | F.col(key).isNull()).select(
-            F.col(key).alias("stored_key"), F.struct(*version).alias("stored_version")
-        )
-        is_same_key = F.equal_null(key, "stored_key")
-        if size <= MAX_BROADCAST_KEY_BYTES:
-            rivals = rivals.join(F.broadcast(updates.select(key)), is_same_key, "left_semi")
-        incoming = incoming.join(rivals, is_same_key & (F.struct(*version) <= F.col("stored_version")), "left_anti")
-    return add_part(incoming, table_path, CHANGES_BY + key)
-
-
-def compact_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Merge a keyed table's changes into one whole part, which is faster to read and is plain Parquet to other tools.
-
-    The parts before it are no longer needed, and may be removed once their readers have finished.
-    """
-    if len(current_parts(spark, table_path)) != 1:
-        add_part(read_table(spark, table_path, with_deleted=True), table_path)
-    return read_table(spark, table_path)
+    return Location(spark, path).exists()
 
 
 def read_in_order(spark: SparkSession, path: str, separator: str) -> tuple[DataFrame, int]:

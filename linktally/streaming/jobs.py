@@ -1,56 +1,105 @@
 """Jobs that keep tables current as files arrive in a folder.
 
 Each returns its running query. By default it works off the files that are there and stops; with ``every``, an interval
-such as ``"1 minute"``, it keeps running. Its checkpoint lies beside its target, so starting it again with the same
-target picks up where it stopped. Targets are keyed tables; see :func:`linktally.sources.storage.read_table`.
+such as ``"1 minute"``, it keeps running. Its checkpoint lies beside its target and belongs to it, so starting it again
+with the same target picks up where it stopped. Targets are keyed tables (:mod:`linktally.sources.keyed_tables`), whose
+changes a job merges whenever there are ``max_changes`` of them, so an increment costs no more as time goes on.
 
 Spark may hand an increment over twice after a crash, so every write here can be repeated without changing the result.
 There are no watermarks, because no row is too late to count.
 """
 
 import posixpath
+from collections.abc import Callable
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linktally.functions.columns import WHITESPACE, is_valid_story, utc_clock
 from linktally.operators.links import guessed_domain, with_domain
-from linktally.plans.domains import read_url_csv
-from linktally.plans.loads import FETCH_ORDER, LEDGER_SUFFIX, RUNNING, STORY_COLUMNS, add_features
+from linktally.plans.loads import FETCH_ORDER, RUNNING, STORY_COLUMNS, add_features
 from linktally.plans.scoring import ScoreModel, score_requests
 from linktally.sources import schemas
-from linktally.sources.storage import (
-    IS_DELETED,
-    add_part,
-    current_parts,
-    ensure_checkpoint_dir,
-    escape_glob,
-    path_exists,
-    read_table,
-    upsert,
-)
+from linktally.sources.catalog import Ledger
+from linktally.sources.keyed_tables import IS_DELETED, MAX_CHANGES, KeyedTable
+from linktally.sources.schemas import CSV_READ
+from linktally.sources.storage import ensure_checkpoint_dir, escape_glob, path_exists, session_settings
 
 CHECKPOINT_SUFFIX = "_checkpoint"
 # Files may arrive in subfolders. A large backlog is worked off in increments, so that a failure loses little.
 ARRIVALS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 << 30}
 # A stream is one endless run in its ledger.
 STREAM_RUN_ID = 0
-ARRIVING_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# State that grows with the data lies on the executors' disks, and an increment saves only what it changed of it.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _start(
+    updates: DataFrame, store: Callable[[DataFrame, int], None], target: KeyedTable, every: str | None, max_changes: int
+) -> StreamingQuery:
+    """Start a stream that hands each increment's updates to ``store`` and keeps its target compact."""
+
+    def store_and_compact(rows: DataFrame, increment: int) -> None:
+        store(rows, increment)
+        target.compact_if_due(max_changes)
+
+    ensure_checkpoint_dir(updates.sparkSession)
+    return (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(store_and_compact)
+        .option("checkpointLocation", target.location.path + CHECKPOINT_SUFFIX)
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start()
+    )
+
+
+def newest_fetches(fetches: DataFrame) -> DataFrame:
+    """A stream of the fetches that beat all earlier ones of their item, as the struct ``newest``.
+
+    The aggregation's state holds each item's newest fetch and the time of the increment that brought it, which Spark
+    keeps the same in a replay. One further row per increment has no fetch, and counts all of them in ``fetches``.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    # Of two deliveries of one fetch, the earlier stays.
+    precedence = F.struct(*FETCH_ORDER, (-F.col("arrived")).alias("earliness"))
+    return (
+        fetches.withColumns({"arrived": now, "increment_time": now})
+        .groupingSets([["id"], ["increment_time"]], "id", "increment_time")
+        .agg(F.max_by(F.struct(*fetches.columns, "arrived"), precedence).alias("newest"), F.count("*").alias("fetches"))
+        .where(F.col("newest.arrived") == now)
+        .select(
+            F.when(F.isnull("increment_time"), F.col("newest").dropFields("arrived")).alias("newest"),
+            F.when(F.isnotnull("increment_time"), F.col("fetches")).alias("fetches"),
+        )
+    )
 
 
 def start_item_load(
-    spark: SparkSession, arrivals_dir: str, baseline_path: str, target_path: str, every: str | None = None
+    spark: SparkSession,
+    arrivals_dir: str,
+    baseline_path: str,
+    target_path: str,
+    every: str | None = None,
+    max_changes: int = MAX_CHANGES,
 ) -> StreamingQuery:
     """Keep the processed story table current from arriving item fetches. An older fetch never replaces a newer one.
 
+    The stream's own state knows each story's newest fetch, so an increment reads neither the target nor the ledger.
+
     Z-scores within a batch would depend on how the files happen to arrive. They are therefore taken on one scale, which
     the first start measures on the item table at ``baseline_path`` and stores beside the target.
     """
-    ensure_checkpoint_dir(spark)
-    target_path = target_path.rstrip("/")
-    ledger_path, scale_path = target_path + LEDGER_SUFFIX, f"{target_path}_scale"
+    target = KeyedTable(spark, target_path)
+    ledger, scale_path = Ledger(target), f"{target.location.path}_scale"
     qualifies = is_valid_story() & F.isnotnull("time") & (F.col("title") != "")
 
     if not path_exists(spark, f"{scale_path}/_SUCCESS"):
@@ -60,148 +109,134 @@ def start_item_load(
     mean, deviation = spark.read.schema("mean double, deviation double").parquet(escape_glob(scale_path)).first()
     zscore = F.try_divide(F.col("score") - F.lit(mean).cast("double"), F.lit(deviation).cast("double"))
 
-    def load_increment(stories: DataFrame, increment: int) -> None:
-        latest = {"batch_number": 0, "total_processed": 0, "started_at": datetime.now(UTC)}
-        if path_exists(spark, ledger_path):
-            ledger = spark.read.schema(schemas.LEDGER_ENTRIES).parquet(escape_glob(ledger_path))
-            ledger = ledger.where(F.col("id") == STREAM_RUN_ID)
-            (latest,) = ledger.orderBy(F.desc("batch_number")).limit(1).toArrow().to_pylist() or [latest]
-
-        stories = stories.checkpoint()
-        upsert(stories.withColumn("increment", F.lit(increment).cast("bigint")), target_path, version=FETCH_ORDER)
-
-        # An increment that is handed over again has its entry already. The stream's cursor is its checkpoint.
+    # The stream's cursor is its checkpoint, so its entries have none.
+    latest = {
+        "id": STREAM_RUN_ID,
+        "source_table": arrivals_dir,
+        "target_table": posixpath.basename(target.location.path),
+        "last_processed_time": None,
+        "last_processed_id": None,
+        "total_processed": 0,
+        "started_at": datetime.now(UTC),
+        "updated_at": None,
+        "status": RUNNING,
+        "batch_number": 0,
+    }
+    if (entries := ledger.read()) is not None:
+        last_entry = entries.where(F.col("id") == STREAM_RUN_ID).orderBy(F.desc("batch_number")).limit(1)
+        latest.update(*last_entry.toArrow().to_pylist())
+
+    def load_increment(updates: DataFrame, increment: int) -> None:
+        updates = updates.checkpoint()
+        stories = add_features(updates.where(F.isnotnull("newest")).select("newest.*"))
+        written_rows = target.upsert(stories.withColumn("score_zscore", zscore), has_unique_keys=True)
+
+        # An increment that is handed over again may have its entry already.
         if latest["batch_number"] <= increment:
-            # Rows are counted in the table, since an attempt that crashed before its entry may have written them.
-            written_rows = read_table(spark, target_path).where(F.col("increment") == increment).count()
-            entry = stories.agg(
-                F.lit(STREAM_RUN_ID).cast("bigint").alias("id"),
-                F.lit(arrivals_dir).alias("source_table"),
-                F.lit(posixpath.basename(target_path)).alias("target_table"),
-                F.lit(latest["total_processed"] + written_rows).cast("bigint").alias("total_processed"),
-                F.lit(latest["started_at"]).alias("started_at"),
-                F.current_timestamp().alias("updated_at"),
-                F.lit(RUNNING).alias("status"),
-                F.lit(increment + 1).cast("bigint").alias("batch_number"),
-                F.count("*").alias("source_rows"),
-                F.lit(written_rows).cast("bigint").alias("written_rows"),
-            )
-            entry.write.mode("append").parquet(ledger_path)
+            (source_rows,) = updates.agg(F.zeroifnull(F.max("fetches"))).first()
+            latest.update(batch_number=increment + 1, source_rows=source_rows, written_rows=written_rows)
+            latest.update(total_processed=latest["total_processed"] + written_rows, updated_at=datetime.now(UTC))
+            ledger.append(spark.createDataFrame(pa.Table.from_pylist([latest]), schemas.LEDGER_ENTRIES))
 
     fetches = spark.readStream.schema(schemas.ITEM_REFRESHES).options(**ARRIVALS).parquet(arrivals_dir)
-    stories = add_features(fetches.where(qualifies).select(*STORY_COLUMNS, *FETCH_ORDER))
-    return (
-        stories.withColumn("score_zscore", zscore)
-        .writeStream.foreachBatch(load_increment)
-        .option("checkpointLocation", target_path + CHECKPOINT_SUFFIX)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    newest = newest_fetches(fetches.where(qualifies).select(*STORY_COLUMNS, *FETCH_ORDER))
+    with session_settings(spark, LARGE_STATE):
+        return _start(newest, load_increment, target, every, max_changes)
 
 
 def start_predictions(
-    spark: SparkSession, arrivals_dir: str, model_dir: str, rules_path: str, target_path: str, every: str | None = None
+    spark: SparkSession,
+    arrivals_dir: str,
+    model_dir: str,
+    rules_path: str,
+    target_path: str,
+    every: str | None = None,
+    max_changes: int = MAX_CHANGES,
 ) -> StreamingQuery:
     """Score draft submissions with a saved model as they arrive, each exactly once.
 
     The stored predictions themselves tell which requests have been seen, so one that is delivered again adds no row
     however much later it comes, and the stream keeps no state that grows.
     """
-    ensure_checkpoint_dir(spark)
-    target_path = target_path.rstrip("/")
-    model = ScoreModel(spark, model_dir)
+    target, model = KeyedTable(spark, target_path, "request_id"), ScoreModel(spark, model_dir)
     rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(rules_path)
 
     def score_increment(requests: DataFrame, _: int) -> None:
-        if current_parts(spark, target_path):
-            id_range = requests.agg(F.min("request_id"), F.max("request_id")).first()
-            seen = read_table(spark, target_path).where(F.col("request_id").between(*id_range))
-            requests = requests.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-        upsert(score_requests(requests, rules, model), target_path, "request_id")
+        if target.exists():
+            requests = target.with_stored(requests.dropDuplicates(["request_id"]))
+            requests = requests.where(F.isnull("stored.request_id")).drop("stored")
+        target.upsert(score_requests(requests, rules, model))
 
     requests = spark.readStream.schema(schemas.PREDICTION_REQUESTS).options(**ARRIVALS).parquet(arrivals_dir)
-    return (
-        requests.writeStream.foreachBatch(score_increment)
-        .option("checkpointLocation", target_path + CHECKPOINT_SUFFIX)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    return _start(requests, score_increment, target, every, max_changes)
 
 
 def start_domain_frequencies(
-    spark: SparkSession, arrivals_dir: str, target_path: str, rules_path: str | None = None, every: str | None = None
+    spark: SparkSession,
+    arrivals_dir: str,
+    target_path: str,
+    rules_path: str | None = None,
+    every: str | None = None,
+    max_changes: int = MAX_CHANGES,
+    quoted_line_breaks: bool = True,
 ) -> StreamingQuery:
     """Keep domain frequencies current as ``id,url`` CSV files arrive. Invalid links count under the null domain.
 
-    Domains come from the suffix rules at ``rules_path``, or from the heuristic without them.
+    Domains come from the suffix rules at ``rules_path``, or from the heuristic without them. Each file is read by one
+    task, unless its links are known to hold no ``quoted_line_breaks``.
     """
-    ensure_checkpoint_dir(spark)
-    target_path = target_path.rstrip("/")
-
-    def count_increment(files: DataFrame, increment: int) -> None:
-        # The stream only names the new files. They are read as the batch job reads them, by many tasks each.
-        paths = [path for path, length in files.collect() if length]
-        if not paths:
-            return
-        links = read_url_csv(spark, paths).select(F.btrim("url", F.lit(WHITESPACE)).alias("url"))
+    target = KeyedTable(spark, target_path, "domain")
+
+    def count_increment(links: DataFrame, increment: int) -> None:
         if rules_path:
             links = with_domain(links, spark.read.schema(schemas.SUFFIX_RULES).parquet(rules_path))
         else:
             links = links.withColumn("domain", guessed_domain("url"))
 
         counts = links.groupBy("domain").agg(F.count("*").alias("frequency"))
-        if current_parts(spark, target_path):
+        if target.exists():
             # Each row names the increment that changed it last, so a replay adds nothing twice.
-            stored = read_table(spark, target_path).select(F.struct("domain", "frequency", "increment").alias("stored"))
             counts = (
-                counts.join(stored, F.equal_null("domain", "stored.domain"), "left")
+                target.with_stored(counts.checkpoint())
                 .where(~F.equal_null("stored.increment", F.lit(increment)))
                 .select("domain", (F.col("frequency") + F.zeroifnull("stored.frequency")).alias("frequency"))
             )
-        counts = counts.withColumn("increment", F.lit(increment).cast("bigint"))
-        upsert(counts, target_path, "domain", has_unique_keys=True)
+        target.upsert(counts.withColumn("increment", F.lit(increment).cast("bigint")), has_unique_keys=True)
 
-    files = spark.readStream.format("binaryFile").schema(ARRIVING_FILES).options(**ARRIVALS).load(arrivals_dir)
-    return (
-        files.select("path", "length")
-        .writeStream.foreachBatch(count_increment)
-        .option("checkpointLocation", target_path + CHECKPOINT_SUFFIX)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    reader = spark.readStream.schema(schemas.URL_EXPORT).options(**ARRIVALS, **CSV_READ)
+    links = reader.csv(arrivals_dir, multiLine=quoted_line_breaks)
+    links = links.select(F.btrim("url", F.lit(WHITESPACE)).alias("url"))
+    return _start(links, count_increment, target, every, max_changes)
 
 
 def start_day_hour_summary(
-    spark: SparkSession, arrivals_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, arrivals_dir: str, output_dir: str, every: str | None = None, max_changes: int = MAX_CHANGES
 ) -> StreamingQuery:
     """Keep story counts and mean scores by weekday and hour current, on a 24-hour clock, as items arrive.
 
-    The week has only 168 hours, so each increment writes ``day_hour_summary`` in ``output_dir`` as a new whole part.
+    The table ``day_hour_summary`` in ``output_dir`` has the key ``hour_of_week``, which is null for undated stories.
     """
-    target_path = f"{output_dir}/day_hour_summary"
+    target = KeyedTable(spark, f"{output_dir}/day_hour_summary", "hour_of_week", buckets=1)
     items = spark.readStream.schema(schemas.SITE_ITEMS).options(**ARRIVALS).parquet(arrivals_dir)
     posted = utc_clock("time")
     summary = (
         items.where(is_valid_story())
-        .withColumns({"day_of_week": F.dayname(posted), "hour_of_day": F.lpad(F.hour(posted).cast("string"), 2, "0")})
-        .groupBy("day_of_week", "hour_of_day")
+        .groupBy(
+            (24 * F.weekday(posted) + F.hour(posted)).alias("hour_of_week"),
+            F.dayname(posted).alias("day_of_week"),
+            F.lpad(F.hour(posted).cast("string"), 2, "0").alias("hour_of_day"),
+        )
         .agg(
             F.count("*").alias("total_count"),
             F.avg("score").alias("avg_score"),
             F.avg(F.log10("score")).alias("avg_log_10_score"),
         )
     )
-    return (
-        summary.writeStream.outputMode("complete")
-        .foreachBatch(lambda whole, _: add_part(whole.repartition(1), target_path))
-        .option("checkpointLocation", target_path + CHECKPOINT_SUFFIX)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    return _start(summary, lambda changed, _: target.upsert(changed, has_unique_keys=True), target, every, max_changes)
 
 
 def start_author_summary(
-    spark: SparkSession, arrivals_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession, arrivals_dir: str, output_dir: str, every: str | None = None, max_changes: int = MAX_CHANGES
 ) -> StreamingQuery:
     """Keep story counts and mean scores per author current while scores change and stories are taken down.
 
@@ -209,40 +244,36 @@ def start_author_summary(
     An increment withdraws the old contributions of its items and adds the new ones, so it never adds up an author's
     whole history. An author whose stories are all withdrawn leaves the summary.
     """
-    ensure_checkpoint_dir(spark)
-    states_path, summary_path = f"{output_dir}/item_states", f"{output_dir}/author_summary"
+    states = KeyedTable(spark, f"{output_dir}/item_states")
+    summary = KeyedTable(spark, f"{output_dir}/author_summary", "author")
     sums = ["total_count", "score_sum", "log_score_sum"]
 
     def apply_increment(fetches: DataFrame, increment: int) -> None:
         newest_first = Window.partitionBy("id").orderBy(*map(F.desc, FETCH_ORDER))
         newest = fetches.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") == 1)
-        states = fetches.limit(0)
-        if current_parts(spark, states_path):
-            id_range = fetches.agg(F.min("id"), F.max("id")).first()
-            states = read_table(spark, states_path).where(F.col("id").between(*id_range))
-        before = states.select("id", F.struct(*FETCH_ORDER).alias("version"), F.struct("author", "score").alias("old"))
-        is_newer = F.isnull("version") | (F.struct(*FETCH_ORDER) > F.col("version"))
-        changes = newest.join(before, "id", "left").where(is_newer).checkpoint()
+        no_state = F.lit(None).cast(fetches.schema)
+        newest = states.with_stored(newest) if states.exists() else newest.withColumn("stored", no_state)
+        is_newer = F.struct(*FETCH_ORDER) > F.struct(*(f"stored.{name}" for name in FETCH_ORDER))
+        changes = newest.where(F.isnull("stored") | is_newer).checkpoint()
 
         # Logarithms are summed as decimals, so that withdrawing a story takes off exactly what it once added.
         sign = F.col("sign")
-        signed = changes.select("author", "score", F.lit(1).alias("sign")).union(changes.select("old.*", F.lit(-1)))
         totals = (
-            signed.where(F.isnotnull("score"))
+            changes.select("author", "score", F.lit(1).alias("sign"))
+            .union(changes.select("stored.author", "stored.score", F.lit(-1)))
+            .where(F.isnotnull("score"))
             .groupBy("author")
             .agg(F.sum(sign), F.sum(sign * F.col("score")), F.sum((sign * F.log10("score")).cast("decimal(18, 15)")))
             .toDF("author", *sums)
         )
-        if current_parts(spark, summary_path):
+        if summary.exists():
             # Each row, even a deleted one, names the increment that changed it last, so a replay adds nothing twice.
-            stored = read_table(spark, summary_path, with_deleted=True)
-            stored = stored.select(F.struct("author", "increment", *sums).alias("stored"))
             totals = (
-                totals.join(stored, F.equal_null("author", "stored.author"), "left")
+                summary.with_stored(totals)
                 .where(~F.equal_null("stored.increment", F.lit(increment)))
                 .withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in sums})
             )
-        summary = totals.select(
+        authors = totals.select(
             "author",
             "total_count",
             F.try_divide("score_sum", "total_count").alias("avg_score"),
@@ -254,15 +285,10 @@ def start_author_summary(
         )
 
         # The summary goes first: until the states follow, a replay finds the same changes again.
-        upsert(summary, summary_path, "author", has_unique_keys=True)
-        upsert(changes.select(*fetches.columns), states_path, has_unique_keys=True)
+        summary.upsert(authors, has_unique_keys=True)
+        states.upsert(changes.select(*fetches.columns), has_unique_keys=True)
+        states.compact_if_due(max_changes)
 
     fetches = spark.readStream.schema(schemas.ITEM_REFRESHES).options(**ARRIVALS).parquet(arrivals_dir)
-    counted_score = F.when(is_valid_story(), F.col("score")).alias("score")
-    return (
-        fetches.select("id", "author", counted_score, *FETCH_ORDER)
-        .writeStream.foreachBatch(apply_increment)
-        .option("checkpointLocation", summary_path + CHECKPOINT_SUFFIX)
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    counted = fetches.select("id", "author", F.when(is_valid_story(), F.col("score")).alias("score"), *FETCH_ORDER)
+    return _start(counted, apply_increment, summary, every, max_changes)

@@ -4,13 +4,15 @@ import contextlib
 import csv
 import io
 import itertools
+import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def utc(text: str) -> datetime:
@@ -40,6 +42,36 @@ def plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block is over, the number of rows that each of its Spark jobs read from files."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        rows.append(sum(store.lastStageAttempt(stage).inputRecords() for stage in tracker.getJobInfo(job).stageIds))
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the Parquet scans in a plan deliver when it runs."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan()
+    return below(executed.executedPlan() if executed.nodeName() == "AdaptiveSparkPlan" else executed)
+
+
 def part_files(path: str | Path) -> list[Path]:
     """The data files below a folder, in name order."""
     return sorted(Path(str(path).removeprefix("file:")).rglob("part-*"))

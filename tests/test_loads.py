@@ -16,8 +16,8 @@ from linktally.functions.columns import WHITESPACE
 from linktally.plans import database_load, loads
 from linktally.plans.database_load import load_database_table, upsert_into_database
 from linktally.plans.loads import LoadOptions, add_features, list_recent_runs, load_items
-from linktally.sources.storage import read_table
-from tests.helpers import column, fail_on_call, plan, story, tuples, utc
+from linktally.sources.keyed_tables import read_table
+from tests.helpers import column, fail_on_call, plan, rows_scanned, story, tuples, utc
 
 SMALL_COMMITS = LoadOptions(batch_size=3, batches_per_commit=1)
 NOON = utc("2024-01-05 12:00")
@@ -162,6 +162,20 @@ def test_source_is_read_once(spark, source, limit):
     assert rows_read.value == 10
 
 
+def test_only_keys_are_sorted_and_a_commit_reads_just_its_own_rows_and_keys(spark, monkeypatch):
+    sort = Mock(wraps=loads.number_rows)
+    monkeypatch.setattr(loads, "number_rows", sort)
+    time = F.timestamp_seconds(F.floor(F.col("id") / 7)).alias("time")
+    items = spark.range(0, 6000, numPartitions=12).select("id", time, F.lit("A title").alias("title"))
+    options = LoadOptions(columns=["title"], where="true", batch_size=100, batches_per_commit=10)
+
+    commits = [rows for rows, _ in loads.plan_commits(items, loads.open_run(None, "", "", options), options)]
+
+    assert {kind for _, kind in sort.call_args.args[0].dtypes} <= {"bigint", "int", "boolean"}
+    assert [sorted(column(rows, "id")) for rows in commits] == [list(range(n, n + 1000)) for n in range(0, 6000, 1000)]
+    assert [rows_scanned(rows) for rows in commits] == [2 * 1000] * 6
+
+
 def test_dry_run_shows_dropped_rows_without_features(spark, tables, caplog):
     stories = [story(1, title=" Why  AI? "), story(2, title="", score=50), story(3, score=3), story(4)]
     with caplog.at_level("INFO", "linktally"):

@@ -1,13 +1,15 @@
 """Streams give the same result across restarts, late rows, repeated deliveries and crashes between commits."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linktally.plans.scoring import PREDICTED_SCORES_SQL
-from linktally.sources.storage import read_table, upsert
+from linktally.sources.catalog import Ledger
+from linktally.sources.keyed_tables import KeyedTable, read_table
 from linktally.streaming import jobs
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql
@@ -28,11 +30,6 @@ def forget_last_commit(folder: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def upsert_and_crash(*args, **kwargs) -> int:
-    upsert(*args, **kwargs)
-    raise OSError("staged failure")
-
-
 def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark, tables, arrivals, folder, monkeypatch):
     def catch_up(baseline_scores):
         data_dir = tables(site_items=[story(i, score=score) for i, score in enumerate(baseline_scores)])
@@ -46,7 +43,7 @@ def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark,
     late = [fetch(9, 1, "2025-06-01", score=9), fetch(7, 2, "2025-08-01", dead=True), fetch(8, 3), fetch(8, 3)]
     write_tables(arrivals / "second", item_refreshes=late)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="staged failure"):
-        patched.setattr(jobs, "upsert", upsert_and_crash)
+        fail_on_call(patched, Ledger, "append", 1)
         catch_up([9])
     catch_up([9])
     forget_last_commit(folder)
@@ -59,6 +56,37 @@ def test_item_load_keeps_the_newest_fetch_and_records_each_increment_once(spark,
     assert sorted(tuples(entries)) == [(1, 3, 2, 2), (2, 3, 1, 3)]
 
 
+def test_item_load_decides_by_its_own_state_and_reads_no_target(spark, tables, arrivals, folder, monkeypatch):
+    baseline_path = tables(site_items=[]) + "/site_items.parquet"
+    deliveries = [[fetch(5, 1), fetch(6, 2)], [fetch(4, 1), fetch(6, 2), fetch(7, 3)], [fetch(8, 1, dead=True)]]
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_query", Mock(side_effect=AssertionError("the target was read")))
+        for number, delivery in enumerate(deliveries):
+            write_tables(arrivals / str(number), item_refreshes=delivery)
+            stream = jobs.start_item_load(spark, str(arrivals), baseline_path, f"{folder}/stories")
+            stream.awaitTermination()
+
+    assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    versions = KeyedTable(spark, f"{folder}/stories").versions()
+    assert sorted(tuples(versions.select("id", "fetch_id"))) == [(1, 5), (2, 6), (3, 7)]
+    entries = spark.read.parquet(f"{folder}/stories_progress").select("batch_number", "source_rows", "written_rows")
+    assert sorted(tuples(entries)) == [(1, 2, 2), (2, 3, 1), (3, 0, 0)]
+
+
+def test_running_stream_keeps_few_commits_however_many_increments(spark, tables, arrivals, folder, monkeypatch):
+    monkeypatch.setattr(jobs, "ARRIVALS", {"recursiveFileLookup": True, "maxFilesPerTrigger": 1})
+    for number in range(10):
+        write_tables(arrivals / str(number), item_refreshes=[fetch(number, number % 4)])
+    baseline_path, target_path = tables(site_items=[]) + "/site_items.parquet", f"{folder}/stories"
+
+    jobs.start_item_load(spark, str(arrivals), baseline_path, target_path, max_changes=3).awaitTermination()
+
+    snapshot = KeyedTable(spark, target_path).snapshot()
+    assert snapshot.next_number > 10 and len(snapshot.commits) <= 3 and len(list(Path(target_path).iterdir())) <= 7
+    assert sorted(tuples(read_table(spark, target_path).select("id", "fetch_id"))) == [(0, 8), (1, 9), (2, 6), (3, 7)]
+
+
 def test_author_summary_withdraws_what_older_fetches_added(spark, arrivals, folder, monkeypatch):
     def catch_up() -> set[tuple]:
         jobs.start_author_summary(spark, str(arrivals), folder).awaitTermination()
@@ -72,7 +100,7 @@ def test_author_summary_withdraws_what_older_fetches_added(spark, arrivals, fold
     moved, taken_down = fetch(5, 1, author=None, score=100), [fetch(6, 2, dead=True), fetch(7, 3, title=None)]
     outdated = [fetch(10, 4, "2025-06-01", score=50), fetch(8, 5, score=50)]
     write_tables(arrivals / "second", item_refreshes=[moved, moved, *taken_down, *outdated, *first])
-    fail_on_call(monkeypatch, jobs, "upsert", 2)
+    fail_on_call(monkeypatch, KeyedTable, "upsert", 2)
     with pytest.raises(StreamingQueryException, match="staged failure"):
         catch_up()
     for _ in range(2):
@@ -99,7 +127,7 @@ def test_day_hour_summary_takes_stories_of_any_age(spark, arrivals, folder):
     running.processAllAvailable()
     running.stop()
 
-    summary = read_table(spark, f"{folder}/day_hour_summary")
+    summary = read_table(spark, f"{folder}/day_hour_summary").drop("hour_of_week", "processed_at")
     assert set(tuples(summary)) == {("Sun", "13", 2, 50.5, 1.0), (None, None, 2, 1.0, 0.0)}
 
 
