@@ -1,38 +1,23 @@
 """Which sites are linked, and how their stories score."""
 
-import csv
-import io
 import logging
 import posixpath
-import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
-from itertools import chain, groupby, islice, pairwise
-from operator import itemgetter
-
-import numpy as np
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linktally.functions.columns import SCORE_MEANS_SQL, TRIMMED_SQL, VALID_STORIES_SQL, WHITESPACE, is_valid_story
 from linktally.operators.links import GUESSED_DOMAIN_SQL, SCHEME, WITH_DOMAIN_SQL, guessed_domain, with_domain
+from linktally.operators.partitioning import spread
 from linktally.sources import schemas
-from linktally.sources.schemas import CSV_WRITE
+from linktally.sources.schemas import CSV_READ, CSV_WRITE
 from linktally.sources.storage import ensure_checkpoint_dir, escape_glob, path_exists, read_in_order
 
 log = logging.getLogger(__name__)
 
-# Whether a line of CSV ends inside a quoted field, by whether it starts inside one. A quote opens a field only as its
-# first character, so a stray one further on is ordinary text.
-_QUOTED, _FIELD_END = r'(?:[^"]++|"")*+', r"[^,\r\n]*+[,\r\n]"
-_LEFT_OPEN = rf'(?:(?:"{_QUOTED}"|(?!")){_FIELD_END})*+"{_QUOTED}'
-ENDS_IN_QUOTES = {False: re.compile(_LEFT_OPEN), True: re.compile(rf'{_QUOTED}(?:"{_FIELD_END}{_LEFT_OPEN})?')}
-# A longer record is taken for a quote that was never closed, and stops the job.
-MAX_RECORD_CHARACTERS = 2_000_000
-LINKS_PER_BATCH = 10_000
-
 REPORT_HEADING = (
     "Linked domains, most frequent first",
     "Input:          {input_file}",
@@ -48,124 +33,23 @@ REPORT_NAME_WIDTH = 40
 REPORT_ESCAPES = {"\n": "?n", "\r": "?r"}
 
 
-def _lines_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[str]]]:
-    """From rows ``(file, start, value)``, each block of a file with its lines."""
-
-    def runs() -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-        for batch in batches:
-            files, starts, lines = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            cuts = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
-            for first, end in pairwise([0, *cuts, len(lines)]):
-                yield (int(files[first]), int(starts[first])), lines[first:end]
-
-    for block, parts in groupby(runs(), key=itemgetter(0)):
-        yield block, chain.from_iterable(lines for _, lines in parts)
-
-
-def _whole_records(lines: Iterable[str], line_end: str, in_quotes: bool, cut_off: list[str]) -> Iterator[str]:
-    """The lines of the records that lie wholly in a block. What the block's edges cut is added to ``cut_off``."""
-    held, size, is_cut = [], 0, in_quotes
-    for piece in lines:
-        if not in_quotes and '"' not in piece and "\r" not in piece and "\n" not in piece:
-            yield piece
-            continue
-        for line in io.StringIO(piece + line_end, newline=""):
-            held.append(line)
-            size += len(line)
-            in_quotes = bool(ENDS_IN_QUOTES[in_quotes].fullmatch(line)) if '"' in line else in_quotes
-            if not in_quotes:
-                if is_cut:
-                    cut_off += held
-                else:
-                    yield from held
-                held, size, is_cut = [], 0, False
-            elif size > MAX_RECORD_CHARACTERS:
-                raise ValueError(f"A quoted field is not closed near {held[0][:200]!r}")
-    cut_off += held
-
-
-def _parse_links(lines: Iterable[str], place: int, has_header: bool) -> Iterator[pa.RecordBatch]:
-    """The field at ``place`` of every record. Empty lines are no records, and a record that is too short gives null."""
-    csv.field_size_limit(MAX_RECORD_CHARACTERS)
-    links = (record[place] if place < len(record) else None for record in csv.reader(lines) if record)
-    if has_header and next(links, "url") != "url":
-        raise ValueError("The CSV files do not all have their url column in the same place")
-    while batch := list(islice(links, LINKS_PER_BATCH)):
-        yield pa.record_batch({"url": pa.array(batch, pa.string())})
-
-
-def read_url_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``url`` column of CSV files or folders. A missing file or a header without ``url`` is refused at once.
-
-    Links may hold quoted line breaks, and Spark's CSV reader would give each such file to a single task. Here every
-    task parses its own block, with Python's ``csv`` module. A first pass over the lines that hold quotes tells which
-    blocks start inside a field, and the few records that straddle two blocks are put together afterwards.
+def read_url_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+    """The links of an ``id,url`` CSV file or folder. A missing file or a header without ``url`` is refused at once.
+
+    A link may hold line breaks, and only a reader that starts at the top can tell those from the ends of records, so
+    each file is one task. Say that there are no ``quoted_line_breaks`` to have a large file read by many.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if not path_exists(spark, paths[0]):
-        raise FileNotFoundError(f"No CSV file at {paths[0]}")
-    patterns = list(map(escape_glob, paths))
-    table = spark.read.csv(patterns, header=True)
-    if "url" not in table.columns:
-        raise ValueError(f"The CSV at {paths[0]} has no url column, only {table.columns}")
-    place = table.columns.index("url")
-
-    # Blocks are cut at the kind of line end that comes first. Records end at either kind in any case.
-    first_file = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(min(table.inputFiles())))
-    with closing(first_file.getFileSystem(spark._jsc.hadoopConfiguration()).open(first_file)) as stream:
-        opening = stream.readNBytes(8192)
-    line_end = "\r" if re.match(rb"[^\r\n]*\r[^\n]", opening) else "\n"
-    lines = spark.read.text(patterns, lineSep=line_end).select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.make_valid_utf8("value").alias("value"),
-    )
-    # All passes must cut the files alike. Left unset, this would follow the number of executors, which may change.
-    splits = "spark.sql.files.minPartitionNum"
-    spark.conf.set(splits, spark.conf.get(splits, None) or spark.sparkContext.defaultParallelism)
-
-    def follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), quoting_lines in _lines_by_block(batches):
-            exits = [False, True]
-            for line in quoting_lines:
-                exits = [bool(ENDS_IN_QUOTES[in_quotes].fullmatch(line)) for in_quotes in exits]
-            yield pa.record_batch({"file": [file], "start": [start], "exits": [exits]})
-
-    # At most one row per input split: a list that Spark's driver already holds in order to plan the scan.
-    quoting = lines.where(F.col("value").contains('"'))
-    blocks = sorted(quoting.mapInArrow(follow_quotes, "file bigint, start bigint, exits array<boolean>").collect())
-    turns = {}
-    for file, start, exits in blocks:
-        in_quotes = len(turns.get(file, ())) % 2
-        if exits[in_quotes] != in_quotes:
-            turns.setdefault(file, []).append(start)
-
-    def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), block in _lines_by_block(batches):
-            in_quotes = bisect_left(turns.get(file, ()), start) % 2 == 1
-            yield from _parse_links(_whole_records(block, line_end, in_quotes, []), place, has_header=start == 0)
-
-    def gather_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), block in _lines_by_block(batches):
-            cut_off = []
-            for _ in _whole_records(block, line_end, bisect_left(turns[file], start) % 2 == 1, cut_off):
-                pass
-            yield pa.record_batch({"file": [file], "start": [start], "text": ["".join(cut_off)]})
-
-    def parse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in chain.from_iterable(batch["text"].to_pylist() for batch in batches):
-            yield from _parse_links(io.StringIO(text, newline=""), place, has_header=False)
-
-    links = lines.mapInArrow(parse_blocks, "url string")
-    if not turns:
-        return links
-    straddling = (
-        lines.where(F.col("file").isin(*turns))
-        .mapInArrow(gather_edges, "file bigint, start bigint, text string")
-        .groupBy("file")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "").alias("text"))
-    )
-    return links.union(straddling.mapInArrow(parse_edges, "url string"))
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"No CSV file at {path}")
+    header = spark.read.csv(escape_glob(path), header=True).columns
+    if "url" not in header:
+        raise ValueError(f"The CSV at {path} has no url column, only {header}")
+
+    # Spark matches a schema by position, so the declared columns take the header's order, and any others are text.
+    declared = {field.name: field for field in StructType.fromDDL(schemas.URL_EXPORT)}
+    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    reader = spark.read.schema(schema).options(**CSV_READ).option("multiLine", quoted_line_breaks)
+    return reader.csv(escape_glob(path)).select("url")
 
 
 def analyse_links(
@@ -175,12 +59,15 @@ def analyse_links(
     rules_path: str | None = None,
     output_dir: str | None = None,
     outputs: Sequence[str] = ("frequencies", "summary", "report"),
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Count the domains in a CSV of links, and export their frequencies, a summary and a text report.
 
     ``method`` is ``suffix_rules``, which needs the rule table at ``rules_path``, or ``heuristic``. The results go
     beside the input unless ``output_dir`` is given. Blank and unresolved links are invalid, and percentages are of
     the valid ones. Returns ``(domain, frequency, percentage)``.
+
+    Each file is read by one task, unless its links are known to hold no ``quoted_line_breaks``.
     """
     if method not in ("suffix_rules", "heuristic"):
         raise ValueError(f"The method is suffix_rules or heuristic, not {method}")
@@ -189,7 +76,8 @@ def analyse_links(
     output_dir = output_dir or posixpath.dirname(csv_path.rstrip("/")) or "."
     ensure_checkpoint_dir(spark)
 
-    links = read_url_csv(spark, csv_path).select(F.btrim("url", F.lit(WHITESPACE)).alias("url"))
+    links = spread(read_url_csv(spark, csv_path, quoted_line_breaks))
+    links = links.select(F.btrim("url", F.lit(WHITESPACE)).alias("url"))
     if method == "suffix_rules":
         links = with_domain(links, spark.read.schema(schemas.SUFFIX_RULES).parquet(rules_path))
     else:
