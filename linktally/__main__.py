@@ -27,15 +27,16 @@ from linktally.plans import (
     reports,
     scoring,
     similarity,
+    sweeps,
     training,
 )
-from linktally.sources import storage
+from linktally.sources import catalog, keyed_tables
 from linktally.sources.schemas import CSV_WRITE
 from linktally.streaming import jobs as streams
 
 JOB_MODULES = (
-    *(reports, distributions, domains, loads, database_load, streams, storage),
-    *(corpus, embeddings, similarity, dataset, training, baselines, scoring),
+    *(reports, distributions, domains, loads, database_load, streams, keyed_tables, catalog),
+    *(corpus, embeddings, similarity, dataset, training, sweeps, baselines, scoring),
 )
 
 # No result depends on these.

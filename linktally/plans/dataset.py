@@ -108,6 +108,16 @@ def resolve_domains(spark: SparkSession, data_dir: str, include_private: bool =
     return with_domain(posts.select("id", "url"), rules, include_private)
 
 
+def save_dataset(clean: DataFrame, output_dir: str) -> DataFrame:
+    """Save clean posts with their author and domain counts, and return them as read back."""
+    clean.write.mode("overwrite").parquet(f"{output_dir}/clean_posts.parquet")
+    dataset = clean.sparkSession.read.schema(schemas.CLEAN_POSTS).parquet(f"{output_dir}/clean_posts.parquet")
+    for kind in MIN_POSTS:
+        counts = dataset.groupBy(kind).count().orderBy(F.desc("count"), kind)
+        counts.write.mode("overwrite").options(**CSV_WRITE).csv(f"{output_dir}/{kind}_counts.csv")
+    return dataset
+
+
 def prepare_training_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_path: str | None = None
 ) -> DataFrame:
@@ -119,13 +129,8 @@ def prepare_training_posts(
     posts = spark.read.schema(schemas.POSTS).parquet(archive_path or f"{data_dir}/posts.parquet")
     rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
-    clean_posts(posts, rules).write.mode("overwrite").parquet(f"{output_dir}/clean_posts.parquet")
-    dataset = spark.read.schema(schemas.CLEAN_POSTS).parquet(f"{output_dir}/clean_posts.parquet")
+    dataset = save_dataset(clean_posts(posts, rules), output_dir)
     log.info("Cleaning kept %d of %d posts", dataset.count(), posts.count())
-
-    for kind in MIN_POSTS:
-        counts = dataset.groupBy(kind).count().orderBy(F.desc("count"), kind)
-        counts.write.mode("overwrite").options(**CSV_WRITE).csv(f"{output_dir}/{kind}_counts.csv")
     return dataset
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linktally.operators.partitioning import BROADCAST_LIMIT_SETTING
-from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.awkward_tables import SUFFIX_RULES, write_awkward_tables, write_tables
+from tests.planted_posts import WORD_VECTORS, planted_post
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with summer time and a half-hour offset, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -21,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -67,6 +69,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), scale=0)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Posts whose scores follow a simple rule, with the suffix rules and word vectors to train on them."""
+    folder, posts = tmp_path_factory.mktemp("planted"), map(planted_post, range(7000))
+    return write_tables(folder, posts=posts, suffix_rules=SUFFIX_RULES, word_vectors=WORD_VECTORS)
+
+
 @pytest.fixture
 def tables(tmp_path: Path) -> Callable[..., str]:
     """Writes a test's own rows as input tables, given by name, and returns their folder."""
