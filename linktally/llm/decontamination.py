@@ -1,133 +1,277 @@
 """Find benchmark items that leaked into a corpus, with Spark's built-in functions alone.
 
-1. Items are cut into weighted shingles of five words. The shingle at every offset of every document is looked up
-   among them.
-2. An item's anchors are its rarest shingles, so many that the others alone weigh too little to make a leak. A document
-   is therefore compared only with the items of which it holds an anchor, and no leak is lost by that.
-3. A passage slides over the shingles that the two share, and a running total finds where it holds the most weight.
+1. An item's window is about as long as the shortest passage that could count as a copy of it. Some such windows of
+   each item, some of half that length, and the windows at every offset of every document get a SimHash fingerprint.
+2. Fingerprints are cut into one block more than the Hamming radius. Any two within the radius then agree on a whole
+   block, so an equi-join on the blocks finds them all (multi-index hashing).
+3. The words around each hit are compared exactly with the item's weighted shingles: a passage slides over them, and a
+   running total finds where it holds the most weight.
 
-The search scans the corpus, and shuffles only the shingles that it shares with the benchmark.
+The search scans the corpus, and shuffles only the words around its hits.
 """
 
+import logging
 import math
+from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linktally.operators.partitioning import lookup
+from linktally.operators.partitioning import lookup, spread
 from linktally.sources.storage import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# Case and punctuation do not hide a leak: words are runs of letters, marks and digits, in lower case.
-TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# The letters of the scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, Kana and Han.
+UNSPACED = r"\x{E01}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3041}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{323AF}"
+# Case and punctuation do not hide a leak: words are runs of letters, marks and digits, or single unspaced letters.
+TERM_PATTERN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
+
+# Windows this short leave no room for an edit, so their one feature is the whole run of words.
+VERBATIM_SIZES = (1, 2, 3, 4, 5, 7)
+SIMHASH_SIZES = (11, 15, 23, 31, 47, 63)
+WINDOWS_PER_SIZE = 8
+# Words this short count together with the next. Alone, they are so frequent that they would make all windows alike.
+SHORT_WORD_BYTES = 3
+RADIUS = 4
+# The blocks bring up many fingerprints beyond the radius too, and up to this distance those are worth verifying.
+VERIFIED_DISTANCE = 12
 
 INDEX_ROWS = 1_000_000
+# The JVM only interprets a method of over 8,000 bytes, so Spark is made to start a new one after so many features.
+_FEATURES_PER_METHOD = 12
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    index_rows: int = INDEX_ROWS,
-) -> DataFrame:
-    """The items of ``benchmark`` (``item_id``, ``text``) that each document holds.
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM_PATTERN), 0).alias("words")
 
-    Returns one row per document id and item id, for the best passage: ``doc_id``, ``item_id``, ``first_word`` (from 0),
-    ``n_words`` and ``similarity``, the share of the weight of the item's five-word shingles that the passage has too.
-    A shingle weighs the less, the more items use it, so a shared instruction counts for little. Every copy that reaches
-    ``min_similarity`` is found, however it was edited. A passage runs from its first shared shingle to its last, and
-    may outgrow the item by a quarter of its length on both sides, which leaves room for words that were put in.
 
-    Null and blank texts match nothing, and neither do items shorter than a shingle, which ordinary prose would match.
-    Null ids are reported as null, repeated rows count once, other columns are ignored, and empty tables give no rows.
-    The benchmark's shingles are broadcast in parts of about ``index_rows`` hashes, and the corpus is scanned once per
-    part. By default, one part holds some 30,000 items of 15 to 60 words.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    place, weight = F.col("place"), F.col("weight")
-    terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM_PATTERN), 0).alias("words")
-    places = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))
-    shingle_words = [F.get("words", place + offset) for offset in range(SHINGLE_WORDS)]
-    shingle, shingle_hash = F.concat_ws(" ", *shingle_words).alias("shingle"), F.xxhash64(*shingle_words)
+def _places(width: Column | int) -> Column:
+    """Every offset in ``words`` at which so many of them follow."""
+    return F.explode(F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)))
 
-    items = (
-        benchmark.select("item_id", terms)
-        .distinct()
-        .where(F.size("words") >= SHINGLE_WORDS)
-        .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("max_words", F.size("words") + 2 * F.ceil(F.size("words") / 4).cast("int"))
-        .checkpoint()
-    )
-    item_shingles = (
-        items.withColumn("place", F.explode(places))
-        .select("item", "item_id", "max_words", shingle, shingle_hash.alias("hash"))
-        .distinct()
+
+def _shingle() -> Column:
+    return F.array_join(F.slice("words", F.col("place") + 1, F.col("shingle_words")), " ").alias("shingle")
+
+
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark gives an operator that consumes all columns a generated method of its own."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def with_fingerprints(texts: DataFrame, places: Column, sizes: Sequence[int]) -> DataFrame:
+    """One row per ``place`` in the column ``words``, with a ``fingerprint_<size>`` of the window of each size there.
+
+    The features are counted for all 64 bits at once: ``digit_<n>`` holds the n-th binary digit of each bit's count,
+    and a step adds two features to the counts with a full adder. A longer window goes on from a shorter one's counts.
+    """
+    features = F.expr(
+        f"""zip_with(words, slice(words, 2, size(words)),
+            (word, next) -> if(octet_length(word) <= {SHORT_WORD_BYTES}, xxhash64(word, next), xxhash64(word)))"""
     )
+    kept = [*texts.columns, "features", "place"]
+    windows = texts.withColumn("features", features).withColumn("place", places)
+    windows, digits = windows.selectExpr(*kept, "zeroifnull(get(features, place)) AS digit_0"), ["digit_0"]
+
+    for size in range(3, max((size for size in sizes if size in SIMHASH_SIZES), default=0) + 1, 2):
+        added = (f"zeroifnull(get(features, place + {size - back})) AS added_{back}" for back in (1, 2))
+        carry, sums = "(added_1 & added_2 | (added_1 ^ added_2) & digit_0)", ["added_1 ^ added_2 ^ digit_0"]
+        for digit in digits[1:]:
+            sums.append(f"{digit} ^ {carry}")
+            carry = f"({digit} & {carry})"
+        digits = [f"digit_{number}" for number in range(size.bit_length())]
+        counts = (f"{value} AS {digit}" for value, digit in zip([*sums, carry], digits))
+        windows = windows.selectExpr("*", *added).selectExpr(*kept, *counts)
+        if size in sizes:
+            # From the lowest digit up, this compares every count with the majority.
+            has_majority = "-1L"
+            for number, digit in enumerate(digits):
+                has_majority = f"({digit} {'&' if (size // 2 + 1) >> number & 1 else '|'} {has_majority})"
+            kept.append(f"fingerprint_{size}")
+            windows = windows.selectExpr("*", f"{has_majority} AS {kept[-1]}")
+        if (size + 1) % _FEATURES_PER_METHOD == 0:
+            windows = _in_new_method(windows)
+
+    for size in (size for size in sizes if size in VERBATIM_SIZES):
+        whole_run = F.xxhash64(F.slice("words", F.col("place") + 1, size))
+        windows = windows.withColumn(f"fingerprint_{size}", whole_run)
+    return windows.drop("features", *digits)
 
+
+def _block_keys(fingerprint: Column, size: Column, radius: int) -> list[Column]:
+    """A key for each of ``radius + 1`` blocks of bits. It also holds the block's number and the window's size."""
+    edges = [64 * number // (radius + 1) for number in range(radius + 2)]
+    return [
+        F.shiftleft(F.shiftrightunsigned(F.shiftleft(fingerprint, 64 - end), 64 - end + start), 12)
+        .bitwiseOR(F.shiftleft(size, 6).bitwiseOR(number))
+        for number, (start, end) in enumerate(pairwise(edges))
+    ]
+
+
+def _weigh_shingles(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles with their ``places``, their ``weight``, and the weight of the item's lighter ones."""
+    shingles = items.withColumn("place", _places(F.col("shingle_words"))).select("item", "place", _shingle())
+    shingles = shingles.groupBy("item", "shingle").agg(F.collect_list("place").alias("places"))
     # Weights are whole numbers, so that sums do not depend on the order of adding.
     rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("bigint")
-    index = item_shingles.groupBy("shingle", "hash").agg(rarity.alias("weight")).checkpoint()
     whole_item = Window.partitionBy("item")
-    weights = (
-        lookup(item_shingles.drop("hash"), index.drop("hash"), "shingle")
-        .withColumn("item_weight", F.sum(weight).over(whole_item))
-        .withColumn("weight_so_far", F.sum(weight).over(whole_item.orderBy("weight", "shingle")))
+    return (
+        lookup(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")).checkpoint(), "shingle")
+        .withColumn("item_weight", F.sum("weight").over(whole_item))
+        .withColumn("lighter_weight", F.sum("weight").over(whole_item.orderBy("weight", "shingle")) - F.col("weight"))
         .checkpoint()
     )
-    anchors = (
-        weights.where(F.col("weight_so_far") / F.col("item_weight") >= min_similarity)
-        .groupBy("shingle")
-        .agg(F.collect_list("item").alias("items"))
+
+
+def _heaviest_windows(items: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """The items, once for each ``size`` of their windows, with the ``places`` of those that hold the most weight."""
+    is_needed = 1 - (F.col("lighter_weight") + F.col("weight")) / F.col("item_weight") < min_similarity
+    placed_weights = F.transform("places", lambda place: F.struct(place, "weight"))
+    measured = shingles.groupBy("item").agg(
+        F.count_if(is_needed).alias("needed_shingles"),
+        F.sort_array(F.flatten(F.collect_list(placed_weights)))["weight"].alias("weights"),
     )
+    # An item's last feature may depend on the word after it, so some window has to end before that.
+    shortest_copy = F.col("needed_shingles") + F.col("shingle_words") - 1
+    fits = [(size <= shortest_copy, size) for size in VERBATIM_SIZES]
+    fits += [(size <= F.least(shortest_copy, F.size("words") - 1), size) for size in SIMHASH_SIZES]
+    # Many words put in at one place spoil every long window, but leave one half of the copy as it was.
+    half = F.greatest(*(F.when(2 * size <= shortest_copy, size) for size in SIMHASH_SIZES))
+    sizes = F.array_compact(F.array(F.greatest(*(F.when(*fit) for fit in fits)), half))
+    sized = items.join(measured, "item").withColumn("size", F.explode(sizes))
 
-    # The hash of the text keeps different texts under one id apart.
-    doc_shingles = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), terms)
-        .withColumn("place", F.explode(places))
-        .withColumn("hash", shingle_hash)
+    ranked = F.expr(
+        f"""slice(sort_array(transform(sequence(0, size(words) - size), place -> struct(
+                aggregate(slice(weights, place + 1, size - shingle_words + 1), 0L, (a, b) -> a + b) AS weight,
+                xxhash64(place) AS draw, place)), false), 1, {WINDOWS_PER_SIZE})"""
     )
-    parts = max(math.ceil(index.count() / index_rows), 1)
-    hits_by_part = [
-        doc_shingles.join(F.broadcast(index.where(F.pmod("hash", parts) == part).select("hash")), "hash")
-        .select(F.struct("doc_id", "text_hash").alias("doc"), "place", shingle)
+    # Windows that hold little but a shared instruction would bring up every item that uses it.
+    heavy = F.expr("filter(ranked, window -> 2 * window.weight >= ranked[0].weight).place")
+    return sized.withColumn("ranked", ranked).select(*items.columns, "size", heavy.alias("places"))
+
+
+def _anchor_windows(items: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """The items with the places of their rarest shingles: so many that the others weigh too little to make a leak."""
+    is_anchor = (F.col("lighter_weight") + F.col("weight")) / F.col("item_weight") >= min_similarity
+    anchors = shingles.where(is_anchor).groupBy("item").agg(F.collect_list(F.array_min("places")).alias("places"))
+    return items.withColumn("size", F.col("shingle_words")).join(anchors, "item")
+
+
+def _passages_around_hits(docs: DataFrame, windows: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """``(doc, item, start, words)``: the stretches of documents in which a window is close to one of the item."""
+    windows = windows.checkpoint()
+    # One row per size.
+    counts = dict(windows.groupBy("size").agg(F.sum(F.size("places"))).collect())
+    sizes = sorted(counts) or [SHINGLE_WORDS]
+    own = F.coalesce(*(F.when(F.col("size") == size, F.col(f"fingerprint_{size}")) for size in sizes))
+    index = (
+        with_fingerprints(windows, F.explode("places"), sizes)
+        .select("item", "max_words", "shingle_words", "size", own.alias("wanted"))
+        .withColumn("key", F.explode(F.array(_block_keys(F.col("wanted"), F.col("size"), radius))))
+        .checkpoint()
+    )
+
+    # The hash of the text keeps different texts under one id apart.
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), _words())
+    keys = [key for size in sizes for key in _block_keys(F.col(f"fingerprint_{size}"), F.lit(size), radius)]
+    probes = _in_new_method(with_fingerprints(texts, _places(sizes[0]), sizes)).withColumn("keys", F.array(keys))
+    probes = _in_new_method(probes).withColumn("key", F.explode_outer("keys"))
+
+    # A hit's stretch reaches a passage's length to both sides. It lies on a grid, so neighbouring hits share one.
+    start = F.greatest(F.col("place") - F.col("place") % F.col("max_words") - F.col("max_words"), F.lit(0))
+    stretch = F.slice("words", start + 1, 3 * F.col("max_words")).alias("words")
+    parts = max(math.ceil(sum(counts.values()) * (radius + 1) / index_rows), 1)
+    by_part = [
+        probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "wanted"), parts) == part)), "key")
+        .where(F.bit_count(own.bitwiseXOR(F.col("wanted"))) <= max(VERIFIED_DISTANCE, radius))
+        .select("doc", "item", "shingle_words", start.alias("start"), stretch)
+        .distinct()
         .checkpoint()
         for part in range(parts)
     ]
-    hits = reduce(DataFrame.union, hits_by_part)
-    candidates = lookup(hits, anchors, "shingle").select("doc", F.explode("items").alias("item")).distinct()
+    return reduce(DataFrame.union, by_part)
 
-    # Going through the candidates keeps a hit on a shared instruction from meeting every item that uses it.
-    matches = candidates.join(weights, "item").join(hits.distinct(), ["doc", "shingle"])
 
+def _best_passages(matches: DataFrame, min_similarity: float) -> DataFrame:
+    """From the places at which a document holds an item's shingles, the passage with the most weight."""
     # As the start of the passage advances, a match enters once it is within reach and no earlier occurrence of its
     # shingle is left, so that a shingle counts once. It leaves when the start moves past it.
+    place, weight, similarity = F.col("place"), F.col("weight"), F.col("similarity")
     pair = Window.partitionBy("doc", "item")
     by_shingle = pair.orderBy("shingle", "place")
     earlier = F.when(F.lag("shingle").over(by_shingle) == F.col("shingle"), F.lag(place).over(by_shingle))
     enters = F.struct(F.col("entry").alias("first_word"), weight.alias("change"))
     leaves = F.struct(place.alias("first_word"), (-weight).alias("change"))
     before = pair.orderBy("first_word", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
-    passages = (
-        matches.withColumn("entry", F.greatest(place + SHINGLE_WORDS - F.col("max_words"), earlier + 1))
-        .select("doc", "item", "item_id", "item_weight", "place", F.inline(F.array(enters, leaves)))
-        .withColumn("similarity", F.sum("change").over(before) / F.col("item_weight"))
-        .withColumn("n_words", F.max(place).over(before) + SHINGLE_WORDS - F.col("first_word"))
-        .where(F.col("change") < 0)
-    )
-
-    similarity = F.col("similarity")
-    best = F.min(F.struct(-similarity, "n_words", "first_word", similarity))
     return (
-        passages.where(similarity >= min_similarity)
+        matches.withColumn("end", place + F.col("shingle_words"))
+        .withColumn("entry", F.greatest(F.col("end") - F.col("max_words"), earlier + 1))
+        .select("doc", "item", "item_id", "item_weight", "end", F.inline(F.array(enters, leaves)))
+        .withColumn("similarity", F.sum("change").over(before) / F.col("item_weight"))
+        .withColumn("n_words", F.max("end").over(before) - F.col("first_word"))
+        .where((F.col("change") < 0) & (similarity >= min_similarity))
         .groupBy(F.col("doc.doc_id").alias("doc_id"), "item_id")
-        .agg(best.alias("best"))
+        .agg(F.min(F.struct(-similarity, "n_words", "first_word", similarity)).alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.similarity")
     )
 
 
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    radius: int = RADIUS,
+    exact: bool = False,
+    index_rows: int = INDEX_ROWS,
+) -> DataFrame:
+    """The items of ``benchmark`` (``item_id``, ``text``) that each document holds.
+
+    Returns one row per document id and item id: ``doc_id``, ``item_id``, and of the best passage ``first_word`` (from
+    0), ``n_words`` and ``similarity``, the share of the weight of the item's five-word shingles that it has too. Of
+    passages that tie, the shortest and then the first counts. A shingle weighs the less, the more items use it, so a
+    shared instruction counts for little. A passage may outgrow the item by a quarter of its length on both sides.
+
+    Every whole copy is found, and so is every edited one that has a window within ``radius`` bits of an indexed one.
+    Other edited copies are found with high probability. ``exact`` finds them all, by looking up each item's rarest
+    shingles in place of fingerprints.
+
+    An item of fewer than five words must occur whole, so leave out items that ordinary prose holds. Items without a
+    word cannot be searched for, and a warning counts them. Null and blank texts match nothing, and long ones are read
+    to the end. Null ids are reported as null, repeated rows count once, other columns are ignored, and empty tables
+    give no rows. The index is broadcast in parts of about ``index_rows`` rows, with one scan of the corpus for each.
+    By default, one part holds at least 12,000 items.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    items = (
+        benchmark.select("item_id", _words())
+        .distinct()
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("shingle_words", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+        .withColumn("max_words", F.size("words") + 2 * F.ceil(F.size("words") / 4).cast("int"))
+        .checkpoint()
+    )
+    if wordless := items.where(F.size("words") == 0).count():
+        log.warning("%d benchmark items have no word, and are not searched for", wordless)
+    items = items.where(F.size("words") > 0)
+
+    shingles = _weigh_shingles(items)
+    windows = (_anchor_windows if exact else _heaviest_windows)(items, shingles, min_similarity)
+    stretches = _passages_around_hits(docs, windows, 0 if exact else radius, index_rows)
+
+    key = F.struct("item", "shingle").alias("key")
+    held = stretches.withColumn("place", _places(F.col("shingle_words"))).withColumn("shingle", _shingle())
+    held = held.select("doc", key, (F.col("start") + F.col("place")).alias("place"))
+    weights = shingles.join(items, "item").select(key, "item_id", "shingle_words", "max_words", "weight", "item_weight")
+    matches = lookup(held, weights, "key").where(F.isnotnull("weight")).select("*", "key.*").drop("key")
+    return _best_passages(matches.repartition("doc", "item").distinct(), min_similarity)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, under whose id :func:`find_leaks` finds nothing."""
     key = F.struct("doc_id").alias("key")
@@ -136,10 +280,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return marked.where(F.col("has_leak").isNull()).select("row.*")
 
 
-def flag_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and the one that it is closest to."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+def flag_contaminated(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """For each document, whether it holds benchmark items, how many, and the closest, which on a tie has the least id."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    leaks = find_leaks(spread(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), exact=exact)
     per_document = leaks.groupBy(F.col("doc_id").alias("leaked_id")).agg(
         F.count("*").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),

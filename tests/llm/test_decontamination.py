@@ -2,9 +2,11 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linktally.llm import decontamination
 from tests.llm.corpus import documents, prose
@@ -34,7 +36,7 @@ def brute_force(rows, items):
     return leaks
 
 
-@pytest.mark.parametrize("index_rows", [1_000_000, 15_000, 1_000])
+@pytest.mark.parametrize("index_rows", [1_000_000, 300])
 def test_copies_of_any_length_are_found_at_any_offset(spark, index_rows):
     items = {length: prose(length, length) for length in [5, 8, 9, 13, 14, 19, 28, 29, 39, 59, 74, 300]}
     rows, expected = [], set()
@@ -62,7 +64,7 @@ def test_odd_rows_edits_and_look_alikes(spark, folder):
     found = decontamination.flag_contaminated(spark, folder).collect()
     assert len(found) == len(rows)
     flagged = {row.doc_id: (row.n_items, row.item_id, row.similarity) for row in found if row.contaminated}
-    assert flagged == {4: (1, 1, 0.9), 7: (1, 1, 1.0), 8: (1, None, 1.0), None: (1, 1, 1.0)}
+    assert flagged == {3: (1, 4, 1.0), 4: (1, 1, 0.9), 7: (1, 1, 1.0), 8: (1, None, 1.0), None: (1, 1, 1.0)}
 
 
 def test_edited_copies_are_found_alike_in_however_many_parts_the_index_is_sent(spark):
@@ -78,13 +80,26 @@ def test_edited_copies_are_found_alike_in_however_many_parts_the_index_is_sent(s
 
     found, *found_again = (
         sorted(decontamination.find_leaks(docs, benchmark, index_rows=limit).collect())
-        for limit in (1_000_000, 50_000, 5_000)
+        for limit in (1_000_000, 8_000, 5_000)
     )
     assert found_again == [found, found]
     assert all(row.doc_id == row.item_id for row in found) and len(found) == len(rows)
 
 
-def test_every_copy_with_a_word_changed_midway_is_found(spark):
+def assert_as_brute_force(spark, rows, items):
+    """The exact search gives the leaks of brute force, and fingerprints nearly all of them and no others."""
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
+    exact, by_fingerprints = (
+        {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+        for leaks in (decontamination.find_leaks(docs, benchmark, exact=exact) for exact in (True, False))
+    )
+    print(f"Fingerprints found {len(by_fingerprints)} of {len(exact)} leaks")
+    assert exact == brute_force(rows, items)
+    assert by_fingerprints.items() <= exact.items() and len(by_fingerprints) >= 0.95 * len(exact)
+    return exact
+
+
+def test_copies_with_a_word_changed_midway_are_found(spark):
     items = [(number, prose(number, 29 + number % 17)) for number in range(340)]
     rows = []
     for number, item in items:
@@ -93,18 +108,14 @@ def test_every_copy_with_a_word_changed_midway_is_found(spark):
         words[len(words) // 2] = "other"
         rows.append((number, " ".join([prose(number, number % 20, "north"), *words, prose(number, 9, "east")])))
 
-    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
-    assert len(found) == len(rows)
-    assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
+    assert len(assert_as_brute_force(spark, rows, items)) == len(rows)
 
 
 def test_copies_without_most_of_a_shared_instruction_are_found(spark):
     items = [(number, f"{prose(0, 40, 'east')} {prose(number, 20)}") for number in range(200)]
     rows = [(number, " ".join([prose(number, 50, "north"), *item.split()[35:]])) for number, item in items]
 
-    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
-    assert len(found) == len(rows)
-    assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
+    assert len(assert_as_brute_force(spark, rows, items)) == len(rows)
 
 
 def test_inserted_words_do_not_push_the_item_out_of_its_passage(spark):
@@ -132,9 +143,41 @@ def test_copies_with_cut_added_and_repeated_words_score_as_by_brute_force(spark)
             words[place : place + draw.randint(0, 2)] = draw.choice([["other"] * count, words[:count]])
         rows.append((len(rows), " ".join(words)))
 
-    found = decontamination.find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
-    assert 0 < len(found) < len(rows)
-    assert {(row.doc_id, row.item_id): row.similarity for row in found} == brute_force(rows, items)
+    assert 0 < len(assert_as_brute_force(spark, rows, items)) < len(rows)
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_short_unspaced_and_tied_items(spark, folder, caplog, exact):
+    question = "一辆火车每小时行驶六十公里，三个小时以后它一共行驶了多少公里？"
+    items = [(1, question), (2, "Name the largest moon"), (3, "Xylophone"), (5, prose(1, 20)), (4, prose(1, 20))]
+    rows = [(1, f"请看下面的题目{question}答案如下"), (2, "So, name the LARGEST moon!"), (3, "a xylophone"), (4, prose(1, 20))]
+    rows += [(5, "name the largest planet, the moon"), (6, "xylophones"), (7, "火车每小时都有，一共三个小时。")]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([*items, (6, "?!")], BENCHMARK).write.parquet(f"{folder}/benchmark.parquet")
+
+    found = decontamination.flag_contaminated(spark, folder, exact).where("contaminated").drop("contaminated")
+    assert sorted(found.collect()) == [(1, 1, 1, 1.0), (2, 1, 2, 1.0), (3, 1, 3, 1.0), (4, 2, 4, 1.0)]
+    assert "1 benchmark items have no word" in caplog.text
+
+
+def test_fingerprints_are_the_majority_of_their_features_and_stay_compilable(spark, capsys):
+    words, sizes = prose(1, 80).split(), decontamination.SIMHASH_SIZES
+    hashes = [row[0] for row in spark.createDataFrame(zip(words), "word string").select(F.xxhash64("word")).collect()]
+    texts = spark.createDataFrame([(words,)], "words array<string>")
+    places = F.explode(F.sequence(F.lit(0), F.lit(17)))
+    windows = decontamination.with_fingerprints(texts, places, [*decontamination.VERBATIM_SIZES, *sizes])
+
+    for row in windows.collect():
+        for size in sizes:
+            votes = [sum(value >> bit & 1 for value in hashes[row.place : row.place + size]) for bit in range(64)]
+            assert row[f"fingerprint_{size}"] % 2**64 == sum((2 * count > size) << bit for bit, count in enumerate(votes))
+    windows.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_no_documents_have_no_leaks(spark):
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], BENCHMARK)
+    assert decontamination.find_leaks(documents(spark, []), benchmark).collect() == []
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
