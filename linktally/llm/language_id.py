@@ -4,10 +4,9 @@ A word's script rules out the languages that are not written in it. Naive Bayes
 the rest. Viterbi then finds the best labelling of the text's words, given that each change of language has a price.
 """
 
-import logging
 import sys
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,8 +21,6 @@ from linktally.functions.matrices import sum_over_batches
 from linktally.llm.text_arrays import binary_column, flat_bytes, in_slices, offsets_of, ranges
 from linktally.operators.partitioning import spread
 
-log = logging.getLogger(__name__)
-
 UNDETERMINED = "und"
 LABEL = "struct<lang_pred:string,score:double,spans:array<struct<start:bigint,end:bigint,lang:string>>>"
 
@@ -57,12 +54,13 @@ MIN_SCRIPT_SHARE = 0.01
 # The model is one weight per language and hashed n-gram: 0.5 MB a language, whatever the size of the corpus.
 FEATURE_BITS = 17
 MAX_LANGUAGES = 256
-MIN_TRAINING_CHARACTERS = 100
 NGRAM_REACH = 2
 SMOOTHING = 0.02
 
 SWITCH_PENALTY = 12.0
 RULED_OUT = -1e4
+# Characters times languages that are scored at once. A longer text is worked through in stretches.
+SCORED_CELLS = 8 << 20
 MIN_SCORE = 0.25
 FOLDS = 5
 
@@ -124,8 +122,20 @@ def _ngram_features(words: _SplitTexts) -> list[np.ndarray]:
     return features
 
 
-def viterbi(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndarray:
-    """The language of each word on its text's best path. ``scores`` has a row per word and a column per language.
+def _stretches(text: str, script_of: np.ndarray, length: int) -> Iterator[tuple[int, pa.Array]]:
+    """A text in parts of at most ``length`` characters, each with its start. Only a word longer than that is cut."""
+    start = 0
+    while start < len(text):
+        part = text[start : start + length]
+        gaps = np.flatnonzero(script_of[np.frombuffer(part.encode("utf-32-le"), "<u4")] == NO_LETTER)
+        if len(gaps) and start + length < len(text):
+            part = part[: gaps[-1] + 1]
+        yield start, pa.array([part])
+        start += len(part)
+
+
+def _best_paths(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, list]:
+    """By language, the score of the best path that ends at each word; each word's column; and each step's columns.
 
     All texts advance together, longest first, so there are as many steps as the longest text has words.
     """
@@ -145,7 +155,12 @@ def viterbi(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndarra
         current += np.maximum(previous[:, : end - start], -penalty)
         current -= np.maximum.reduce(current)
         previous = current
+    return paths, slots, steps
+
 
+def viterbi(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndarray:
+    """The language of each word on its text's best path. ``scores`` has a row per word and a column per language."""
+    paths, slots, steps = _best_paths(scores, firsts, penalty)
     labels = paths.argmax(axis=0)
     numbers = np.arange(len(labels))
     for (start, end), (earlier_start, _) in pairwise(reversed(steps)):
@@ -154,6 +169,16 @@ def viterbi(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.ndarra
     return labels[slots]
 
 
+class _Spans(NamedTuple):
+    """Stretches in one language, in text order."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    language: np.ndarray
+    letters: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """What :func:`fit_languages` learns."""
@@ -163,79 +188,128 @@ class LanguageModel:
     is_written_in: np.ndarray  # Script by language.
     script_of: np.ndarray
 
-    def label(self, texts: pa.Array, penalty: float) -> pa.StructArray:
-        """The :data:`LABEL` of each text."""
+    def _score(self, texts: pa.Array) -> tuple[_SplitTexts, np.ndarray, np.ndarray]:
+        """The texts' words, each one's score by language, and whether some language uses its script."""
         words = _split(texts, self.script_of)
-        names, width = pa.array([*self.languages, UNDETERMINED]), len(self.languages)
-
         letter_scores = sum(self.weights.take(features, axis=0) for features in _ngram_features(words))
         candidates = self.is_written_in[self.script_of[words.letters[words.offsets[:-1]]]]
         is_familiar = candidates.any(axis=1)
         spelling_scores = np.where(candidates, np.add.reduceat(letter_scores, words.offsets[:-1]), -np.inf)
         spelling_scores[~is_familiar] = 0
         spelling_scores = np.maximum(spelling_scores - spelling_scores.max(axis=1, keepdims=True), RULED_OUT)
-        scores = spelling_scores.take(words.spelling_of, axis=0)
-        labels = viterbi(scores, words.firsts, penalty)
+        return words, spelling_scores.take(words.spelling_of, axis=0), is_familiar[words.spelling_of]
 
+    def _spans(
+        self, words: _SplitTexts, scores: np.ndarray, is_familiar: np.ndarray, labels: np.ndarray
+    ) -> tuple[_Spans, np.ndarray]:
+        """The spans of labelled words, and the summed scores of each."""
         # Words in a script that no language uses leave the path as it is, and make spans of their own.
-        labels[~is_familiar[words.spelling_of]] = width
+        labels = np.where(is_familiar, labels, len(self.languages))
         lengths = np.diff(words.offsets)[words.spelling_of]
         span_firsts = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.firsts)
         heads, tails = span_firsts[:-1], span_firsts[1:] - 1
-        spans = pa.StructArray.from_arrays(
-            [words.starts[heads], words.starts[tails] + lengths[tails], names.take(labels[heads])],
-            ["start", "end", "lang"],
-        )
-
-        rows, text_of = np.arange(len(texts)), np.searchsorted(words.firsts, heads, side="right") - 1
-        letters = np.zeros((len(texts), width + 1))
-        np.add.at(letters, (text_of, labels[heads]), np.add.reduceat(lengths, heads))
-        main = letters[:, :width].argmax(axis=1)
-        in_main = labels[heads] == main[text_of]
-        evidence = np.zeros((len(texts), width))
-        np.add.at(evidence, text_of[in_main], np.add.reduceat(scores, heads)[in_main])
+        text_of, ends = np.searchsorted(words.firsts, heads, side="right") - 1, words.starts[tails] + lengths[tails]
+        spans = _Spans(text_of, words.starts[heads], ends, labels[heads], np.add.reduceat(lengths, heads))
+        return spans, np.add.reduceat(scores, heads)
+
+    def _sum_up(self, count: int, spans: _Spans, evidence_for: Callable[[np.ndarray], np.ndarray]) -> pa.StructArray:
+        """The labels of ``count`` texts. ``evidence_for`` sums each text's scores within a given language's spans."""
+        names, rows = pa.array([*self.languages, UNDETERMINED]), np.arange(count)
+        letters = np.zeros((count, len(names)))
+        np.add.at(letters, (spans.text, spans.language), spans.letters)
+        main = letters[:, :-1].argmax(axis=1)
+        evidence = evidence_for(main)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         score = letters[rows, main] / np.maximum(letters.sum(axis=1), 1) * odds[rows, main] / odds.sum(axis=1)
+        listed = pa.StructArray.from_arrays([spans.start, spans.end, names.take(spans.language)], ["start", "end", "lang"])
         return pa.StructArray.from_arrays(
             [
-                names.take(np.where(np.diff(words.firsts) > 0, main, width)),
+                names.take(np.where(letters.any(axis=1), main, len(self.languages))),
                 score,
-                pa.ListArray.from_arrays(np.searchsorted(heads, words.firsts), spans),
+                pa.ListArray.from_arrays(np.searchsorted(spans.text, np.arange(count + 1)), listed),
             ],
             ["lang_pred", "score", "spans"],
         )
 
+    def label(self, texts: pa.Array, penalty: float) -> pa.StructArray:
+        """The :data:`LABEL` of each text."""
+        words, scores, is_familiar = self._score(texts)
+        spans, sums = self._spans(words, scores, is_familiar, viterbi(scores, words.firsts, penalty))
+
+        def evidence_for(main: np.ndarray) -> np.ndarray:
+            evidence, in_main = np.zeros((len(texts), len(self.languages))), spans.language == main[spans.text]
+            np.add.at(evidence, spans.text[in_main], sums[in_main])
+            return evidence
+
+        return self._sum_up(len(texts), spans, evidence_for)
+
+    def label_in_stretches(self, text: str, penalty: float, length: int) -> pa.StructArray:
+        """The same for one text, holding the scores of only ``length`` characters at a time.
+
+        A first pass notes how the paths stand where each stretch begins. A second goes backwards and labels each
+        stretch, given those and the language of the word after it.
+        """
+        stretches, standings = list(_stretches(text, self.script_of, length)), [0]
+        for _, stretch in stretches[:-1]:
+            words, scores, _ = self._score(stretch)
+            scores[:1] += standings[-1]
+            paths, *_ = _best_paths(scores, words.firsts, penalty)
+            standings.append(np.maximum(paths[:, -1], -penalty) if len(scores) else standings[-1])
+
+        width = len(self.languages)
+        found, evidence, cost_of_going_on = [], np.zeros((width + 1, width)), 0
+        for (start, stretch), standing in zip(reversed(stretches), reversed(standings)):
+            words, scores, is_familiar = self._score(stretch)
+            in_context = scores.copy()
+            in_context[:1] += standing
+            in_context[-1:] -= cost_of_going_on
+            labels = viterbi(in_context, words.firsts, penalty)
+            cost_of_going_on = penalty * (np.arange(width) != labels[0]) if len(labels) else cost_of_going_on
+            spans, sums = self._spans(words, scores, is_familiar, labels)
+            np.add.at(evidence, spans.language, sums)
+            found.append(spans._replace(start=spans.start + start, end=spans.end + start))
+
+        texts, starts, ends, languages, letters = map(np.concatenate, zip(*reversed(found)))
+        heads, tails = (np.flatnonzero(np.diff(languages, **{side: -1})) for side in ("prepend", "append"))
+        spans = _Spans(texts[heads], starts[heads], ends[tails], languages[heads], np.add.reduceat(letters, heads))
+        return self._sum_up(1, spans, lambda main: evidence[main])
+
+
+def _short_runs_and_long_texts(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array | str]:
+    """The texts in order: those of over ``max_bytes`` one by one, and the others in slices of about that size."""
+    for batch in in_slices([pa.record_batch({"text": texts})], max_bytes=max_bytes):
+        is_first_long = (pc.binary_length(batch["text"][0]).as_py() or 0) > max_bytes
+        if is_first_long:
+            yield batch["text"][0].as_py()
+        if len(batch) > is_first_long:
+            yield batch["text"][int(is_first_long) :]
+
 
 def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Count n-grams and scripts over the whole ``text`` of every row whose ``lang`` is not null.
 
-    The model learns every label. If there are more than ``max_languages``, the stray ones, whose texts add up to fewer
-    than :data:`MIN_TRAINING_CHARACTERS`, are left out with a warning. If there are still too many, the fit is refused.
-    Repeated rows count again. Without any labelled row, the model calls everything undetermined.
+    The model learns every label, and more than ``max_languages`` are refused. Repeated rows count again. Without any
+    labelled row, as from an empty table, the model calls everything undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.make_valid_utf8("text").alias("text"), "lang")
-    learnable = labelled.select("lang").distinct().limit(max_languages + 1).collect()
-    if len(learnable) > max_languages:
-        amounts = labelled.groupBy("lang").agg(F.sum(F.char_length("text")).alias("characters"))
-        learnable = amounts.where(F.col("characters") >= MIN_TRAINING_CHARACTERS).limit(max_languages + 1).collect()
-        if len(learnable) > max_languages:
-            raise ValueError(f"A model holds at most {max_languages} languages, but more labels have text to learn")
-        log.warning("Left out %d labels that have too little text to learn", amounts.count() - len(learnable))
-    languages = sorted(row.lang for row in learnable) or [UNDETERMINED]
-    labelled = labelled.where(F.col("lang").isin(languages))
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
+    if len(languages) > max_languages:
+        raise ValueError(f"A model holds at most {max_languages} languages; set the stray labels to null")
+    languages = languages or [UNDETERMINED]
     script_of = script_table()
-    shape = (len(languages), 2**FEATURE_BITS + SCRIPT_CODES)
+    shape, length = (len(languages), 2**FEATURE_BITS + SCRIPT_CODES), SCORED_CELLS // 4
 
     def count_features(texts: pa.Array, labels: pa.Array) -> np.ndarray:
         counts = np.zeros(shape)
         for language in pc.unique(labels):
             own = counts[languages.index(language.as_py())]
-            for batch in in_slices([pa.record_batch({"text": texts.filter(pc.equal(labels, language))})]):
-                words = _split(batch["text"], script_of)
-                uses = np.repeat(np.bincount(words.spelling_of), np.diff(words.offsets)).astype(float)
-                for features in _ngram_features(words):
-                    own[:-SCRIPT_CODES] += np.bincount(features, uses, 2**FEATURE_BITS)
-                own[-SCRIPT_CODES:] += np.bincount(script_of[words.letters], uses, SCRIPT_CODES)
+            for run in _short_runs_and_long_texts(texts.filter(pc.equal(labels, language)), length):
+                for _, part in _stretches(run, script_of, length) if isinstance(run, str) else [(0, run)]:
+                    words = _split(part, script_of)
+                    uses = np.repeat(np.bincount(words.spelling_of), np.diff(words.offsets)).astype(float)
+                    for features in _ngram_features(words):
+                        own[:-SCRIPT_CODES] += np.bincount(features, uses, 2**FEATURE_BITS)
+                    own[-SCRIPT_CODES:] += np.bincount(script_of[words.letters], uses, SCRIPT_CODES)
         return counts
 
     ngrams, scripts = np.split(sum_over_batches(labelled, count_features, shape).T, [2**FEATURE_BITS])
@@ -253,14 +327,20 @@ def language_labeller(model: LanguageModel, switch_penalty: float = SWITCH_PENAL
     ``spans`` are the stretches in one language, in code points, end exclusive. ``lang_pred`` is the language with the
     most letters, the first in alphabetical order on a tie. ``score`` is its share of the letters times its posterior
     probability on them. A text that is null or has no letter is undetermined and scores 0. One that is all in scripts
-    unknown to the model gets the first language, also with score 0.
+    unknown to the model gets the first language, also with score 0. A long text needs no more memory for its scores
+    than a short one, repeated rows get equal labels, and no rows give no rows.
     """
-    slice_bytes = (16 << 20) // max(len(model.languages), 4)
+    length = SCORED_CELLS // max(len(model.languages), 4)
 
     @F.arrow_udf(LABEL)
     def label_languages(texts: pa.Array) -> pa.Array:
-        batches = in_slices([pa.record_batch({"text": texts})], max_bytes=slice_bytes)
-        return pa.concat_arrays([model.label(batch["text"], switch_penalty) for batch in batches])
+        labels = []
+        for run in _short_runs_and_long_texts(texts, length):
+            if isinstance(run, str):
+                labels.append(model.label_in_stretches(run, switch_penalty, length))
+            else:
+                labels.append(model.label(run, switch_penalty))
+        return pa.concat_arrays(labels)
 
     return lambda text: label_languages(F.make_valid_utf8(text))
 
@@ -268,9 +348,14 @@ def language_labeller(model: LanguageModel, switch_penalty: float = SWITCH_PENAL
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns, whose main language scores at least ``min_score``.
 
-    The default keeps short and mixed texts, and rejects those without letters or mostly in an unknown script.
+    The default keeps short and mixed texts, and rejects those without letters or mostly in an unknown script. A null
+    in the column ``lang`` is replaced by the main language.
     """
-    return docs.where(language_labeller(model)("text")["score"] >= min_score)
+    # Behind a generator, the label is computed once for both the filter and the language.
+    label = F.explode(F.array(language_labeller(model)("text"))).alias("label")
+    kept = docs.select(F.struct("*").alias("row"), label).where(F.col("label.score") >= min_score)
+    row = F.col("row").withField("lang", F.coalesce("row.lang", "label.lang_pred"))
+    return kept.select((row if "lang" in docs.columns else F.col("row")).alias("row")).select("row.*")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Viterbi against all labellings, spans of mixed text, and held-out accuracy."""
 
+import random
+import tracemalloc
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +17,7 @@ from tests.llm.corpus import SYLLABLES, documents, prose
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(number, 200, language), language) for number in range(10) for language in SYLLABLES]
-    rows += [(None, None, "north"), (1, "no label", None), (2, "語", "a stray label")]
+    rows += [(None, None, "north"), (1, "no label", None)]
     return language_id.fit_languages(documents(spark, rows), max_languages=3)
 
 
@@ -53,6 +57,7 @@ def test_only_texts_in_no_known_language_are_dropped(spark, model):
     docs = documents(spark, rows)
     kept = language_id.drop_unidentified(docs, model)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2, 2]
+    assert {row.lang for row in kept.collect() if row.doc_id == 2} == {"south"}
 
 
 def test_the_rarest_of_many_languages_is_learned_and_kept(spark):
@@ -63,13 +68,39 @@ def test_the_rarest_of_many_languages_is_learned_and_kept(spark):
     assert language_id.drop_unidentified(docs, model).count() == 201
 
 
-def test_too_many_labels_never_go_unnoticed(spark, caplog):
+def test_every_label_is_learned_or_the_fit_is_refused(spark):
     rows = [(number, prose(number, 50, language), language) for number, language in enumerate(SYLLABLES)]
     docs = documents(spark, [*rows, (3, "la", "a stray label")])
-    assert language_id.fit_languages(docs, max_languages=3).languages == sorted(SYLLABLES)
-    assert "Left out 1 labels" in caplog.text
-    with pytest.raises(ValueError, match="at most 2 languages"):
-        language_id.fit_languages(docs, max_languages=2)
+    assert language_id.fit_languages(docs, max_languages=4).languages == ["a stray label", *sorted(SYLLABLES)]
+    with pytest.raises(ValueError, match="at most 3 languages"):
+        language_id.fit_languages(docs, max_languages=3)
+
+
+@pytest.mark.parametrize("length", [14, 40, 500])
+def test_a_text_gets_the_same_label_in_stretches_as_whole(model, length):
+    draw = random.Random(length)
+    for _ in range(20):
+        parts = [prose(draw.random(), draw.randint(1, 9), draw.choice(list(SYLLABLES))) for _ in range(8)]
+        text = " ".join(draw.sample([*parts, "12 " * 20, "語"], 10))
+        (whole,), (stretched,) = model.label(pa.array([text]), 60), model.label_in_stretches(text, 60, length)
+        assert stretched.as_py() == whole.as_py() | {"score": pytest.approx(whole["score"].as_py())}
+
+
+def test_long_text_in_many_languages_takes_little_memory(model):
+    copies = np.arange(100) % 3
+    weights, is_written_in = (np.ascontiguousarray(table[:, copies]) for table in (model.weights, model.is_written_in))
+    model = replace(model, languages=[model.languages[n] for n in copies], weights=weights, is_written_in=is_written_in)
+    text = prose(1, 40_000)
+    tracemalloc.start()
+    (label,) = model.label_in_stretches(text, 12, 5_000).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert label["spans"] == [{"start": 0, "end": len(text), "lang": "south"}] and peak < 40_000 * 100 * 4 / 2
+
+
+def test_no_documents(spark, folder):
+    documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    assert language_id.identify_languages(spark, folder).collect() == []
 
 
 def test_without_labels_everything_is_undetermined(spark, folder):
