@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from linktally.llm.page_layouts import LABEL_ATTRIBUTE, labelled_pages
 from linktally.llm.text_arrays import in_slices, offsets_of
 from linktally.operators.partitioning import spread
 
-TRAINING_PAGES = 800
+TRAINING_PAGES = 1200
 TREES, TREE_DEPTH, BINS, LEARNING_RATE, LEAF_PENALTY, ROWS_PER_TREE = 120, 6, 32, 0.25, 3.0, 6000
 
 # HTML elements: those that never have content, those whose content is not shown as prose, and those that start a block.
@@ -63,6 +63,20 @@ CUE_BITS = {meaning: 1 << place for place, meaning in enumerate(FURNITURE_CUES |
 BIT_OF_CUE = {cue: CUE_BITS[meaning] for meaning, cues in (FURNITURE_CUES | OTHER_CUES).items() for cue in cues.split()}
 FURNITURE = sum(CUE_BITS[meaning] for meaning in FURNITURE_CUES)
 CONTENT = CUE_BITS["article"] | CUE_BITS["content"]
+# Three more cues: a name that only may mean furniture, the tag "article" itself, and a heading over reader comments.
+HINT, ARTICLE_TAG, COMMENTS_HEADING = (1 << len(CUE_BITS) + place for place in range(3))
+
+# A name with one of these words states a property or a topic of its element, as in "has-comments" or "tag-search".
+PROPERTY_WORDS = frozenset("has no with without is enabled disabled category tag topic format type".split())
+# These words go with a cue without changing its meaning, as in "cookie-bar".
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons col column container content inner item items left links list main outer page "
+    "panel post posts primary right secondary section site slot text thread top unit wrap wrapper".split()
+)
+COMMENTS_TITLE = re.compile(
+    r"(\w+ )?(comments?|repl(y|ies)|responses)( ?\(?\d+\)?)?:?|leave a (comment|reply)|\d+ (thoughts? on|responses? to) .*",
+    re.IGNORECASE,
+)
 
 NAMING_ATTRIBUTES = ("id", "class", "role", "aria-label", "itemprop")
 NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -71,6 +85,17 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+def cues_of_name(name: str) -> tuple[int, int]:
+    """The cues of one class name or id: those that make up the whole name, and those that are only part of it."""
+    words = [word.lower() for word in NAME_TOKEN.findall(name)]
+    cues = 0
+    if PROPERTY_WORDS.isdisjoint(words):
+        for word in words:
+            cues |= BIT_OF_CUE.get(word, 0) & (FURNITURE | CONTENT)
+    is_whole = all(word in BIT_OF_CUE or word in LAYOUT_WORDS for word in words)
+    return (cues, 0) if is_whole else (cues & CONTENT, cues & FURNITURE)
+
+
 class _OpenElement(NamedTuple):
     tag: str
     node: int  # The nearest block at or above this element.
@@ -87,7 +112,9 @@ class PageForest(HTMLParser):
         super().__init__()
         # Per node: parent, cues, characters, characters in links, sentence marks, inline tags, controls, label.
         self.nodes: list[list[int]] = []
-        self.texts: dict[int, str] = {}
+        # Each leaf's text in pieces, with the node that decides on each: the leaf, or a named inline part under it.
+        self.texts: dict[int, list[tuple[int, str]]] = {}
+        self.known_names: dict[str, tuple[int, int]] = {}
         self.roots: list[int] = []
         for page in pages:
             root = len(self.nodes)
@@ -95,7 +122,7 @@ class PageForest(HTMLParser):
             self.nodes.append([root, 0, 0, 0, 0, 0, 0, 0])
             self.open = [_OpenElement("", root, 0, 0, False, False)]
             self.places = defaultdict(list)
-            self.run, self.run_cues, self.link_characters, self.in_link = [], -1, 0, False
+            self.run, self.link_characters, self.in_link = [], 0, False
             # The empty comment ends any tag or comment left open, over which the parser would take quadratic time.
             self.feed(LONG_REFERENCE.sub(r"&#\1", page or "") + "<!---->")
             self.close()
@@ -110,15 +137,45 @@ class PageForest(HTMLParser):
         """Skip ``<![...>`` as a browser does. The base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(start)
 
+    def _add_text(self, parent: int, cues: int, text: str, link_characters: int, is_main: bool) -> int:
+        self.nodes.append([parent, cues, len(text), link_characters, text.count(".") + text.count(","), 0, 0, is_main])
+        return len(self.nodes) - 1
+
     def _end_run(self) -> None:
-        """Turn the text since the last block boundary into a leaf."""
-        if text := " ".join("".join(self.run).split()):
-            block = self.open[self.open[-1].block_place]
-            self.texts[len(self.nodes)] = text
-            marks = text.count(".") + text.count(",")
-            cues = self.run_cues | BIT_OF_CUE.get(block.tag, 0) & ~(FURNITURE | CONTENT)
-            self.nodes.append([block.node, cues, len(text), self.link_characters, marks, 0, 0, block.is_main])
-        self.run, self.run_cues, self.link_characters = [], -1, 0
+        """Turn the text since the last block boundary into a leaf, with a child for each part named as furniture."""
+        if shown := [element for data, element in self.run if data.strip()]:
+            block, cues = self.open[self.open[-1].block_place], -1
+            for element in shown:
+                cues &= element.inline_cues
+            parts = groupby(self.run, lambda piece: (piece[1].inline_cues & ~cues & FURNITURE, piece[1].is_main))
+            parts = [(*key, "".join(data for data, _ in pieces)) for key, pieces in parts]
+            text = " ".join("".join(data for part_cues, _, data in parts if not part_cues).split())
+            cues |= BIT_OF_CUE.get(block.tag, 0) & ~(FURNITURE | CONTENT)
+            if cues & CUE_BITS["heading"] and COMMENTS_TITLE.fullmatch(text):
+                cues |= COMMENTS_HEADING
+            leaf = self._add_text(block.node, cues, text, self.link_characters, block.is_main)
+            self.texts[leaf] = [
+                (self._add_text(leaf, part_cues, data.strip(), 0, is_main) if part_cues else leaf, data)
+                for part_cues, is_main, data in parts
+            ]
+        self.run, self.link_characters = [], 0
+
+    def _cues_of(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
+        """What an element's tag and names say about it."""
+        cues, in_classes, in_any = BIT_OF_CUE.get(tag, 0) if tag in BLOCK_TAGS else 0, 0, 0
+        # In code, names such as "comment" only colour the text. A heading's id repeats its words, to be linked to.
+        if tag not in BLOCK_TAGS and (self.places["pre"] or self.places["code"]):
+            return 0
+        is_heading = cues & (CUE_BITS["headline"] | CUE_BITS["heading"])
+        for attribute, value in attributes:
+            if attribute in NAMING_ATTRIBUTES and value and not (is_heading and attribute == "id"):
+                for name in value.split() if attribute == "class" else [value]:
+                    whole, partial = self.known_names.get(name) or self.known_names.setdefault(name, cues_of_name(name))
+                    cues |= whole
+                    in_classes, in_any = in_classes | partial * (attribute == "class"), in_any | partial
+        # Part of a class name is taken at its word, unless the element is named as content.
+        cues |= in_classes * (not cues & CONTENT)
+        return cues | HINT * bool(in_any) | ARTICLE_TAG * (tag == "article")
 
     def _close_from(self, place: int) -> None:
         if self.run and place <= self.open[-1].block_place:
@@ -129,12 +186,9 @@ class PageForest(HTMLParser):
         self.in_link = self.in_link and bool(self.places["a"])
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        cues, is_hidden, label = BIT_OF_CUE.get(tag, 0) if tag in BLOCK_TAGS else 0, tag in SILENT_TAGS, None
+        cues, is_hidden, label = self._cues_of(tag, attributes), tag in SILENT_TAGS, None
         for name, value in attributes:
-            if name in NAMING_ATTRIBUTES and value:
-                for token in NAME_TOKEN.findall(value):
-                    cues |= BIT_OF_CUE.get(token.lower(), 0) & (FURNITURE | CONTENT)
-            elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
+            if name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
                 is_hidden = True
             elif name == LABEL_ATTRIBUTE:
                 label = value == "yes"
@@ -176,10 +230,9 @@ class PageForest(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
         if not element.is_silent:
-            self.run.append(data)
-            if not data.isspace():
-                self.run_cues &= element.inline_cues
-                self.link_characters += self.in_link * len(data.strip())
+            self.run.append((data, element))
+            if self.in_link:
+                self.link_characters += len(data.strip())
 
     def describe(self) -> tuple[np.ndarray, np.ndarray]:
         """A matrix with a row per feature and a column per node, and which nodes hold text that is labelled as main."""
@@ -242,6 +295,9 @@ class PageForest(HTMLParser):
         furniture, content = nearest(cues & FURNITURE > 0), nearest((cues & CONTENT > 0) & (cues & FURNITURE == 0))
         group = nearest(runs > 1)[parent]
         siblings = among_children(size > 0)
+        hinted, in_article = nearest(cues & HINT > 0), nearest(cues & ARTICLE_TAG > 0)
+        is_title = cues & COMMENTS_HEADING > 0
+        is_under_title = earlier_on_page(is_title) + is_title > 0
         features = [
             *subtree,
             *(values[group] for values in subtree),
@@ -271,6 +327,10 @@ class PageForest(HTMLParser):
             ratio(size * siblings[group], size[group]),
             ratio(direct_prose[group], most_prose),
             group == page,
+            ratio(in_subtree(characters * is_under_title), size) > 0.9,
+            inherited[parent[in_article]] & ARTICLE_TAG > 0,
+            (hinted != page) & (headlines[hinted] + articles[hinted] == 0) & (in_subtree(has("heading"))[hinted] == 0),
+            (hinted != page) & (inherited[hinted] & CONTENT == 0) & (headlines[hinted] + articles[hinted] == 0),
         ]
         return np.array(features, np.float32), in_subtree(is_main) > 0
 
@@ -287,10 +347,13 @@ class PageForest(HTMLParser):
         is_kept = [gain > 0 for gain in gains]
         for node, parent in enumerate(parents):
             is_kept[node] = is_kept[node] and is_kept[parent]
-        return [
-            "\n\n".join(self.texts[node] for node in range(root, end) if is_kept[node] and node in self.texts)
-            for root, end in pairwise([*self.roots, len(parents)])
-        ]
+
+        def text_of(leaf: int) -> str:
+            return " ".join("".join(data if is_kept[node] else " " for node, data in self.texts[leaf]).split())
+
+        pages = (range(root, end) for root, end in pairwise([*self.roots, len(parents)]))
+        blocks = ((text_of(node) for node in nodes if is_kept[node] and node in self.texts) for nodes in pages)
+        return ["\n\n".join(filter(None, of_page)) for of_page in blocks]
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ class names or not at all, so that a model has to learn all three kinds of evide
 """
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ PARTS = {
     "body": ("section", ["entry-content", "article-body", "text", "section"]),
     "frame": ("main", ["main", "container", "wrapper", "page", "row", "content", "layout has-sidebar"]),
 }
+# Names that mention furniture although they belong to the article: classes of the whole, and ids of its sections.
+MISLEADING_CLASSES = ["has-comments", "category-cookies", "social-media-news", "comments-allowed", "ad-free"]
+MISLEADING_IDS = ["related-work", "legal-issues", "side-effects", "search-methods", "market-share"]
 
 
 class _PageWriter:
@@ -61,7 +65,12 @@ class _PageWriter:
         semantic_tag, names = PARTS[role]
         tag = semantic_tag if self.uses_tags and self.chance(0.85) else "div"
         if self.uses_classes or self.uses_tags and tag in ("div", "section"):
-            attributes = f' {self.draw.choice(["class", "id"])}="{self.draw.choice(names)}"'
+            attribute, name = self.draw.choice(["class", "id"]), self.draw.choice(names)
+            if label == "yes" and attribute == "class" and self.chance(0.3):
+                name += f" {self.draw.choice(MISLEADING_CLASSES)}"
+            elif label == "no" and self.chance(0.08):
+                name += "-variant"
+            attributes = f' {attribute}="{name}"'
         else:
             attributes = ""
         if label:
@@ -90,7 +99,14 @@ class _PageWriter:
                 layouts = ["<div>{0}</div><p>{1}</p>", "{0} {1}", "<p>{1}</p>"]
                 layout = self.draw.choice(layouts if self.is_named else layouts[:1])
                 remarks = (layout.format(self.link(), self.text(words)) for _ in range(self.draw.randint(1, 8)))
-                content = heading + "".join(self.part("comment", remark) for remark in remarks)
+                title = self.draw.choice(["<h2>3 Comments</h2>", "<h3>Replies</h3>"])
+                if self.chance(0.3):
+                    outer, inner = self.draw.choice(["section", "div"]), self.draw.choice(["article", "article", "div"])
+                    content = title + "".join(f"<{inner}>{remark}</{inner}>" for remark in remarks)
+                    if self.chance(0.7):
+                        return f'<{outer} {LABEL_ATTRIBUTE}="no">{content}</{outer}>'
+                    return re.sub(rf"<(h\d|{inner})>", rf'<\1 {LABEL_ATTRIBUTE}="no">', content)
+                content = self.draw.choice([heading, title]) + "".join(self.part("comment", text) for text in remarks)
             case _:
                 content = prose + self.draw.choice(["", self.link(2), self.links(), "<button>x</button>", " &copy; x"])
         return self.part(role, content)
@@ -105,6 +121,9 @@ class _PageWriter:
     def passage(self, paragraph_tag: str) -> str:
         """One block, or a small group of blocks, of the article."""
         prose = self.text(self.paragraph_words) + f" {self.link(2)} {self.text(8)}" * self.chance(0.2)
+        if self.is_named and self.chance(0.03):
+            name = self.draw.choice(PARTS[self.draw.choice(["advert", "sharing"])][1])
+            prose += f' <span class="{name}" {LABEL_ATTRIBUTE}="no">{self.text(5)}</span> {self.text(8)}'
         if self.chance(0.75):
             return f"<{paragraph_tag}>{prose}</{paragraph_tag}>"
         items = [self.text(5) for _ in range(self.draw.randint(2, 5))]
@@ -118,6 +137,7 @@ class _PageWriter:
                 f"<pre>{prose}</pre>",
                 f"<figure><img><figcaption>{self.text(8)}</figcaption></figure>",
                 f"<section><h2>{self.text(4)}</h2><p>{prose}</p></section>",
+                f'<section id="{self.draw.choice(MISLEADING_IDS)}"><h2>{self.text(2)}</h2><p>{prose}</p></section>',
                 f"<p>{self.link(5) if self.is_named else prose}</p>",
                 f"<div><p>{prose}</p></div>",
                 f" {prose} ",
