@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,7 @@ MATCH = pa.struct({"license": pa.string(), "start": pa.int64(), "end": pa.int64(
 GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "GPL", "2"),
     "GPL-3.0": ("GNU General Public License", "GPL", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "LGPL", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "LGPL", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "LGPL", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "AGPL", "3"),
@@ -59,13 +61,19 @@ BSD_CONDITIONS = (
     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
+ISC_PERMISSION = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted"
+)
 
 # By SPDX id, how each license is usually named, and the wording of its standard notice.
-LICENSE_TEMPLATES = {
+LICENSE_WORDINGS = {
+    "MIT-0": ["MIT No Attribution", "MIT-0 License"],
+    "0BSD": ["0BSD", "Zero-Clause BSD", f'{ISC_PERMISSION}. THE SOFTWARE IS PROVIDED "AS IS"'],
     "MIT": [
+        "MIT License",
         "under the MIT License",
         "terms of the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
@@ -73,7 +81,6 @@ LICENSE_TEMPLATES = {
         "Apache License, Version 2.0",
         "Apache License 2.0",
         "Apache 2.0 license",
-        "SPDX-License-Identifier: Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ],
@@ -84,10 +91,10 @@ LICENSE_TEMPLATES = {
         "to endorse or promote products derived from this software without specific prior written permission.",
     ],
     "ISC": [
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "ISC License",
+        f"{ISC_PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, Version 1.1"],
     "MPL-2.0": [
         "Mozilla Public License 2.0",
         "Mozilla Public License, Version 2.0",
@@ -106,7 +113,8 @@ LICENSE_TEMPLATES = {
             f"{name}, version {version}",
             f"{name} v{version}",
             f"GNU {short_name} v{version}",
-            f"SPDX-License-Identifier: {short_name}-{version}",
+            f"{short_name}v{version}",
+            spdx_id,
             f"is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
             f"by the Free Software Foundation, either version {version} of the License",
         ]
@@ -118,6 +126,9 @@ LICENSE_TEMPLATES = {
         for version in ("3.0", "4.0")
     },
 }
+LICENSE_TEMPLATES = {
+    spdx_id: [*wordings, f"SPDX-License-Identifier: {spdx_id}"] for spdx_id, wordings in LICENSE_WORDINGS.items()
+}
 
 
 class Banding(NamedTuple):
@@ -156,44 +167,79 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\s]", " ")
 
 
+def _shingles(words: Words, starts: np.ndarray, width: int) -> list[bytes]:
+    return list(words.phrases(starts, starts + width))
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    every_word = np.arange(words.firsts[-1])
+    return np.fromiter(map(xxh32_intdigest, words.phrases(every_word, every_word + 1)), np.uint32, len(every_word))
+
+
+def _shingle_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = word_hashes[starts]
+    for offset in range(1, width):
+        hashes = (hashes ^ hashes >> 15) * np.uint32(0x9E3779B1) + word_hashes[starts + offset]
+    return hashes
+
+
+class Template(NamedTuple):
+    """One wording of a license, as its shingles of ``width`` words in order and as a set."""
+
+    license: str
+    width: int
+    in_order: list[bytes]
+    shingles: frozenset[bytes]
+
+
 class LicenseIndex:
     """The templates' shingles, and the bands of their pieces."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_containment: float, probability: float) -> None:
         self.min_containment = min_containment
-        self.templates: list[tuple[str, int, frozenset[bytes]]] = []
-        # For each banding and band: from a key to the pieces that have it, as (template, first shingle).
-        self.tables: dict[Banding, list[dict[int, list[tuple[int, int]]]]] = {}
+        self.templates: list[Template] = []
+        # For each shingle width, banding and band: from a key to the pieces that have it, as (template, first shingle).
+        self.tables: dict[int, dict[Banding, list[dict[int, list[tuple[int, int]]]]]] = defaultdict(dict)
         for name, wordings in templates.items():
             for wording in wordings:
                 words = Words.of(_plain(pa.array([wording])))
-                starts = words.window_starts(SHINGLE_WORDS)
-                shingles = list(words.phrases(starts, starts + SHINGLE_WORDS))
-                if not shingles:
-                    raise ValueError(f"The template {wording!r} has fewer than {SHINGLE_WORDS} words")
-
-                banding = Banding.for_template(len(shingles), min_containment, probability)
-                firsts = np.minimum(np.arange(0, len(shingles), banding.piece), len(shingles) - banding.piece)
-                hashes = np.fromiter(map(xxh32_intdigest, shingles), np.uint32)
-                pieces = hashes[firsts[:, None] + np.arange(banding.piece)]
-                tables = self.tables.setdefault(banding, [defaultdict(list) for _ in range(banding.bands)])
+                if not (width := min(int(words.counts[0]), SHINGLE_WORDS)):
+                    raise ValueError(f"The template {wording!r} has no word")
+                starts = words.window_starts(width)
+
+                banding = Banding.for_template(len(starts), min_containment, probability)
+                firsts = np.minimum(np.arange(0, len(starts), banding.piece), len(starts) - banding.piece)
+                pieces = _shingle_hashes(_word_hashes(words), firsts[:, None] + np.arange(banding.piece), width)
+                tables = self.tables[width].setdefault(banding, [defaultdict(list) for _ in range(banding.bands)])
                 for table, keys in zip(tables, banding.band_keys(pieces, banding.piece, banding.piece)):
                     for key, first in zip(keys.tolist(), firsts.tolist()):
                         table[key].append((len(self.templates), first))
-                self.templates.append((name, len(shingles), frozenset(shingles)))
+                shingles = _shingles(words, starts, width)
+                self.templates.append(Template(name, width, shingles, frozenset(shingles)))
+
+        # For each template, the stretches in which it differs from wordings of other licenses that would pass for it.
+        self.differences = [
+            [
+                list(stretch)
+                for other in self.templates
+                if other.license != own.license
+                and min_containment <= len(own.shingles & other.shingles) / len(own.shingles)
+                for is_shared, stretch in groupby(own.in_order, other.shingles.__contains__)
+                if not is_shared
+            ]
+            for own in self.templates
+        ]
 
-    def retrieve(self, words: Words) -> set[tuple[int, int, int, int]]:
+    def retrieve(self, words: Words, word_hashes: np.ndarray, width: int) -> set[tuple[int, int, int, int]]:
         """``(row, template, first, end)``: the ranges of a text's shingles in which a template may stand."""
-        counts = np.maximum(words.counts - SHINGLE_WORDS + 1, 0)
+        counts = np.maximum(words.counts - width + 1, 0)
         # Each text starts on a stride and is followed by blanks, so its windows do not depend on its neighbours.
         offsets = offsets_of((counts + STRIDE - 1) // STRIDE * STRIDE + STRIDE)
-        starts = words.window_starts(SHINGLE_WORDS)
         hashes = np.full(offsets[-1], xxh32_intdigest(b""), np.uint32)
-        shingles = words.phrases(starts, starts + SHINGLE_WORDS)
-        hashes[ranges(offsets[:-1], counts)] = np.fromiter(map(xxh32_intdigest, shingles), np.uint32, len(starts))
+        hashes[ranges(offsets[:-1], counts)] = _shingle_hashes(word_hashes, words.window_starts(width), width)
 
         hits = set()
-        for banding, tables in self.tables.items():
+        for banding, tables in self.tables[width].items():
             for table, keys in zip(tables, banding.band_keys(hashes, banding.width, banding.stride)):
                 windows = np.flatnonzero(pc.is_in(keys, pa.array(list(table), pa.uint32())))
                 for place, key in zip((windows * banding.stride).tolist(), keys[windows].tolist()):
@@ -202,7 +248,7 @@ class LicenseIndex:
         candidates = set()
         for place, stride, template, piece_start in hits:
             row = offsets.searchsorted(place, side="right") - 1
-            _, length, _ = self.templates[template]
+            length = len(self.templates[template].in_order)
             # The margin leaves room for words that were put in, such as an owner's name.
             first, margin = place - offsets[row] - piece_start, length // 4
             if first + piece_start < counts[row]:
@@ -214,16 +260,17 @@ class LicenseIndex:
         """Each text's verified matches, in text order."""
         plain = _plain(texts)
         words = Words.of(plain)
-        verified = defaultdict(set)
-        for row, template, first, end in self.retrieve(words):
-            name, _, wanted = self.templates[template]
-            starts = words.firsts[row] + np.arange(first, end)
-            passage = list(words.phrases(starts, starts + SHINGLE_WORDS))
-            shared = len(wanted.intersection(passage))
-            if shared / len(wanted) >= self.min_containment:
-                places = [first + place for place, shingle in enumerate(passage) if shingle in wanted]
-                misfit = len(wanted) - 2 * shared
-                verified[row].add((misfit, name, places[0], places[-1] + SHINGLE_WORDS, shared / len(wanted)))
+        word_hashes, verified = _word_hashes(words), defaultdict(set)
+        for width in self.tables:
+            for row, template, first, end in self.retrieve(words, word_hashes, width):
+                name, _, _, wanted = self.templates[template]
+                passage = _shingles(words, words.firsts[row] + np.arange(first, end), width)
+                shared = wanted.intersection(passage)
+                containment = len(shared) / len(wanted)
+                if containment >= self.min_containment and not any(map(shared.isdisjoint, self.differences[template])):
+                    places = [first + place for place, shingle in enumerate(passage) if shingle in wanted]
+                    misfit = len(wanted) - 2 * len(shared) - width
+                    verified[row].add((misfit, name, places[0], places[-1] + width, containment))
 
         matches = [[] for _ in range(len(texts))]
         for row, found in verified.items():
@@ -245,10 +292,11 @@ def find_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, and ``matches`` as ``(license, start, end, containment)`` in code points.
 
-    ``templates`` gives the wordings of each license, of three words or more. A match is a passage with at least
-    ``min_containment`` of a wording's three-word shingles, whatever its case, punctuation and line breaks. One that
-    barely qualifies is retrieved with at least ``probability``, and closer ones more surely. Where matches overlap,
-    that with the most shared shingles less missing ones wins, and the first license by name on a tie.
+    ``templates`` gives the wordings of each license. A match is a passage with at least ``min_containment`` of a
+    wording's three-word shingles, or with all of a shorter wording, whatever its case, punctuation and line breaks. It
+    must also hold part of every phrase that tells it from similar wordings of other licenses. One that barely qualifies
+    is retrieved with at least ``probability``, and closer ones more surely. Where matches overlap, that with the most
+    shared words less missing shingles wins, and the first license by name on a tie.
 
     Null and empty texts have no matches, and long ones are read to the end. Null ids and repeated rows pass through,
     other columns are ignored, and no rows give no rows.

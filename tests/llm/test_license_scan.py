@@ -1,8 +1,10 @@
 """License statements are found wherever they stand, and told apart."""
 
 import random
+import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from linktally.llm import license_scan
@@ -42,9 +44,40 @@ def test_scattered_phrases_are_no_notice():
     assert names(INDEX, [scattered, "The rights are reserved for all MIT students"]) == [[], []]
 
 
-def test_short_templates_are_refused():
-    with pytest.raises(ValueError, match="fewer than 3 words"):
-        LicenseIndex({"short": ["two words"]}, 0.8, 0.999)
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("MIT License", ["MIT"]),
+        ("Licensed under GPLv3.", ["GPL-3.0"]),
+        ("LGPLv2.1 or LGPLv2", ["LGPL-2.1", "LGPL-2.0"]),
+        *((f"// SPDX-License-Identifier: {name}", [name]) for name in ("ISC", "MPL-2.0", "Unlicense", "MIT-0")),
+        (LICENSE_TEMPLATES["GPL-2.0"][-2].replace("GNU General", "GNU Library General"), ["LGPL-2.0"]),
+        (LICENSE_TEMPLATES["GPL-2.0"][-2].replace("version 2", "version 1"), []),
+    ],
+)
+def test_short_and_easily_confused_statements(statement, expected):
+    assert names(INDEX, [statement]) == [expected]
+
+
+def test_templates_without_a_word_are_refused():
+    with pytest.raises(ValueError, match="no word"):
+        LicenseIndex({"blank": ["--"]}, 0.8, 0.999)
+
+
+def test_sample_documents_match_where_trying_every_template_everywhere_does(spark, medium_dir):
+    def shingles(words, width):
+        return {b" ".join(words[first : first + width]) for first in range(len(words) - width + 1)}
+
+    expected = set()
+    for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():
+        words = [word.encode() for word in re.findall(r"[^\W_]+", doc["text"].lower())]
+        held = {width: shingles(words, width) for width in (1, 2, 3)}
+        for _, width, listed, wanted in (known for known in INDEX.templates if known.shingles & held[known.width]):
+            passages = (shingles(words[first : first + len(listed) + width - 1], width) for first in range(len(words)))
+            if any(len(passage & wanted) >= 0.8 * len(wanted) for passage in passages):
+                expected.add(doc["doc_id"])
+    found = license_scan.scan_licenses(spark, medium_dir).where("n_licenses > 0")
+    assert expected and {row.doc_id for row in found.collect()} == expected
 
 
 def test_odd_rows(spark, folder):
