@@ -199,6 +199,16 @@ def plan_mix(
     return Mix(documents.select("row_id", "doc_id", "doc_hash", "source", "size", "source_size", "target"), pieces)
 
 
+def store_schedule(mix: Mix, path: str) -> Mix:
+    """Write which words of which document fill each slot, and return the mix as read from there.
+
+    Reading the pieces in the order of ``slot`` and ``start`` keeps to the weights all along.
+    """
+    pieces = mix.pieces.join(mix.documents.select("row_id", "doc_id", "source"), "row_id")
+    pieces.write.parquet(path)
+    return mix._replace(pieces=pieces.sparkSession.read.schema(mix.pieces.schema).parquet(path))
+
+
 def take_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` that the mix takes, once for each epoch in which it does, with their ids unchanged.
 

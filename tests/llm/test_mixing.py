@@ -1,6 +1,7 @@
 """Targets, blocks and the evenness of the schedule."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -51,3 +52,30 @@ def test_every_prefix_of_the_mix_keeps_to_the_weights(spark, many_partitions):
 
 def test_golden_step_visits_every_point():
     assert all(math.gcd(mixing.golden_step(count), count) == 1 for count in [*range(1, 200), 30030, 10**12])
+
+
+def test_targets_equal_those_of_resharing_step_by_step(spark, folder):
+    draw = random.Random(0)
+    sources = [*sorted(f"s{number}" for number in range(11)), None]
+    rows = [(n, prose(n, draw.randint(1, 40)), None, sources[int(13 ** draw.random()) - 1]) for n in range(300)]
+    sizes = Counter(source for _, text, _, source in rows for _ in words_of(text))
+    weights, targets = dict(zip(sources, [3, 1, 2] * 4)), {}
+    while True:
+        per_weight = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        if not (full := [source for source in weights if weights[source] * per_weight > 2 * sizes[source]]):
+            break
+        targets |= {source: 2 * sizes[source] for source in full}
+        weights = {source: weight for source, weight in weights.items() if source not in full}
+    targets |= {source: weight * per_weight for source, weight in weights.items()}
+
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    found = mixing.mix_sources(spark, folder).collect()
+    assert {row.source: row.target for row in found} == pytest.approx(targets)
+    for source, target in targets.items():
+        assert abs(sum(row.taken for row in found if row.source == source) - target) <= 0.5
+    assert all(row.size == len(words_of(rows[row.doc_id][1])) and row.taken <= 2 * row.size for row in found)
+
+
+def test_no_documents(spark, folder):
+    documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    assert mixing.mix_sources(spark, folder).collect() == []

@@ -92,3 +92,7 @@ def test_fingerprints_are_sixteen_hex_digits(spark, folder):
     documents(spark, [(1, ""), (2, prose(4, 9))]).write.parquet(f"{folder}/documents.parquet")
     expected = [(1, "0" * 16, 1), (2, f"{fingerprint(prose(4, 9)):016x}", 2)]
     assert sorted(simhash_dedup.near_duplicate_groups(spark, folder).collect()) == expected
+
+
+def test_no_documents(spark):
+    assert simhash_dedup.group_near_duplicates(documents(spark, [])).collect() == []
