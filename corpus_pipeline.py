@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linktally.llm.decontamination import drop_contaminated
 from linktally.llm.language_id import drop_unidentified, fit_languages
-from linktally.llm.mixing import plan_mix, take_mix, weigh_in_turn
+from linktally.llm.mixing import plan_mix, store_schedule, take_mix, weigh_in_turn
 from linktally.llm.simhash_dedup import drop_near_duplicates
 from linktally.llm.token_files import export_tokens
 from linktally.operators.partitioning import spread
@@ -21,30 +21,45 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that are in none of them.
 
-    Null texts and texts without letters go. A document without a label is judged by its text like any other.
+    Null texts and texts without letters go. A document without a label is judged by its text like any other, and gets
+    the predicted language. Repeated rows stay or go together, and long texts are read whole.
     """
     docs = spread(docs.select(DOCUMENT_COLUMNS))
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of exact copies, near copies and repeated rows, keep one row: that with the smallest id."""
+    """Of each group of exact copies, near copies and repeated rows, keep one row: that with the smallest id.
+
+    Null and blank texts form one group, and long texts are fingerprinted whole.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark, and any row that shares their id."""
+    """Drop the documents that hold an item of the benchmark, and any row that shares their id.
+
+    Null and empty texts hold no item and stay. Repeated rows stay or go together, and long texts are searched whole.
+    """
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document twice, once or not at all, so that every source, null too, has its share of the words."""
+def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take each document twice, once or not at all, so that every source, null too, has its share of the words.
+
+    The order in which to train is stored as the table ``schedule`` in ``output_dir``, and the rows are those that it
+    names. Null and blank texts have no words and go. Repeated rows each count as a document.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
-    return take_mix(docs, plan_mix(docs, weigh_in_turn(docs), share=1.5, max_epochs=2))
+    mix = plan_mix(docs, weigh_in_turn(docs), share=1.5, max_epochs=2)
+    return take_mix(docs, store_schedule(mix, f"{output_dir or scratch_dir(spark, 'mix')}/schedule"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row of the mix as token ids, and return its place, length and checksum as read back."""
+    """Write every row of the mix as token ids, and return its place, length and checksum as read back.
+
+    A null or empty text is just the end id. Repeated rows are each written, one after the other.
+    """
     return export_tokens(docs, output_dir)
 
 
@@ -60,12 +75,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
 
-    ``output_dir`` is a new folder. It gets one table for each stage, and the token files under ``token_files``.
+    ``output_dir`` is a new folder. It gets one table for each stage, and under ``token_files`` the token files and
+    the schedule of the mix.
     """
     output_dir = output_dir or scratch_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        options = {"output_dir": f"{output_dir}/token_files"} if stage is write_tokens else {}
+        options = {"output_dir": f"{output_dir}/token_files"} if stage in (mix_to_weights, write_tokens) else {}
         stage(spark, docs, sf_dir, **options).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
