@@ -1,12 +1,16 @@
 """Every stage's decisions reach the token files."""
 
+import os
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linktally.llm.__main__ import JOB_MODULES, main
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words_of
 
 ITEM = prose(99, 30)
 
@@ -31,7 +35,16 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
         assert Counter(table["doc_id"].to_pylist()) == Counter(row[0] for row in expected)
     taken = Counter(mixed["doc_id"].to_pylist())
     assert set(taken) == {row[0] for row in clean} and all(taken[number] == 2 for number in range(6))
-    assert Counter(row.doc_id for row in result) == taken
+    assert mixed["lang"].null_count == 0
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in mixed["text"].to_pylist()]
+    checksums = zip(mixed["doc_id"].to_pylist(), (zlib.crc32(np.array(of_text, "<u4")) for of_text in ids))
+    assert Counter((row.doc_id, row.ids_crc32) for row in result) == Counter(checksums)
+
+    schedule = pq.read_table(f"{folder}/stages/token_files/schedule").to_pylist()
+    scheduled = Counter(piece["doc_id"] for piece in schedule for _ in range(piece["words"]))
+    assert scheduled == Counter(row["doc_id"] for row in mixed.to_pylist() for _ in words_of(row["text"]))
 
 
 def test_no_documents(spark, folder):
