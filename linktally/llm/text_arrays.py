@@ -19,13 +19,15 @@ def in_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds at most ``max_bytes`` of ``column`` besides its first row.
 
-    Working arrays are many times larger than the text, and Spark limits a batch by its rows.
+    Working arrays are many times larger than the text, and Spark limits a batch by its rows. A worker lives on after
+    its task, so the memory that Arrow has freed is given back after each batch.
     """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

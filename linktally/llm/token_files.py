@@ -12,6 +12,7 @@ A token folder holds two Parquet tables, so that Spark commits them safely on an
 
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ CODED = "doc_id bigint, n_tokens bigint, control binary, data binary, file int"
 TOKENS = f"{CODED}, start_in_file bigint"
 
 # The tokens of the most frequent pieces of text are broadcast: at most this many pieces, of at most this length.
-LEXICON_PIECES = 2_000_000
+LEXICON_PIECES = 500_000
 LEXICON_PIECE_BYTES = 24
+# A task adds up the counts of its slices, and hands them to the shuffle once they cover so many pieces.
+COUNTED_PIECES = 300_000
 TOKENS_PER_FILE = 200_000_000
 SAMPLED_IDS_PER_FILE = 64
 
@@ -59,6 +62,23 @@ def decode_values(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.n
     return np.delete(padded.view("<u4"), ranges(4 * groups[:-1] + counts, -counts % 4))
 
 
+def count_pieces(tokenizer: PieceTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts ``(piece, count)`` of the pieces of the batches' texts."""
+    nothing = pa.record_batch({"piece": pa.array([], pa.binary()), "count": np.zeros(0, np.int64)})
+    counted = nothing
+    for batch in in_slices(batches):
+        pieces, counts = pc.value_counts(tokenizer.cut(batch["text"])[0]).flatten()
+        places = pc.index_in(counted["piece"], pieces)
+        is_new = np.ones(len(pieces), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        counted = counted.set_column(1, "count", pc.add(counted["count"], counts.take(places).fill_null(0)))
+        counted = pa.concat_batches([counted, pa.record_batch({"piece": pieces, "count": counts}).filter(is_new)])
+        if len(counted) >= COUNTED_PIECES:
+            yield counted
+            counted = nothing
+    yield counted
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -81,11 +101,6 @@ def write_token_files(
     tokenizer = PieceTokenizer(spark, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
 
-    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, max_bytes=16 << 20):
-            found, _ = tokenizer.cut(batch["text"])
-            yield pa.record_batch(pc.value_counts(found).flatten(), names=["piece", "count"])
-
     def tokenize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "piece"):
             yield batch.append_column("ids", tokenizer.encode(batch["piece"]))
@@ -93,7 +108,7 @@ def write_token_files(
     pieces_path = scratch_dir(spark, "pieces")
     (
         texts.select("text")
-        .mapInArrow(count_pieces, "piece binary, count bigint")
+        .mapInArrow(partial(count_pieces, tokenizer), "piece binary, count bigint")
         .groupBy("piece")
         .agg(F.sum("count").alias("count"))
         .mapInArrow(tokenize_pieces, "piece binary, count bigint, ids array<int>")
@@ -118,7 +133,8 @@ def write_token_files(
     histogram = sorted(short_pieces.groupBy(frequency).agg(F.count("*")).collect(), reverse=True)
     reached = np.cumsum([size for _, size in histogram])
     too_rare = next((level for (level, _), size in zip(histogram, reached) if size > lexicon_pieces), 0)
-    lexicon = spark.sparkContext.broadcast(short_pieces.where(frequency > too_rare).select("piece", "ids").toArrow())
+    frequent = short_pieces.where(frequency > too_rare).select("piece", "ids")
+    lexicon = spark.sparkContext.broadcast([column.combine_chunks() for column in frequent.toArrow().columns])
 
     # A range partitioner would tokenize everything once more just to sample, so the sample is taken from the ids.
     files = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // TOKENS_PER_FILE)
@@ -128,8 +144,8 @@ def write_token_files(
     bounds = sampled[np.arange(1, files) * len(sampled) // files] if len(sampled) else sampled
 
     def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_pieces, known_ids = (column.combine_chunks() for column in lexicon.value.columns)
-        for batch in in_slices(batches, max_bytes=8 << 20):
+        known_pieces, known_ids = lexicon.value
+        for batch in in_slices(batches):
             all_pieces, firsts = tokenizer.cut(batch["text"])
             distinct = all_pieces.dictionary_encode()
             # Probing the slice's pieces with the lexicon spares building a hash table of the lexicon.
@@ -163,6 +179,7 @@ def write_token_files(
         .write.parquet(f"{path}/tokens", compression="zstd")
     )
     lexicon.destroy()
+    tokenizer.tokenizer.destroy()
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
