@@ -5,11 +5,11 @@ at places where no token can change, and only distinct pieces are tokenized.
 """
 
 import json
-import operator
 import os
 import re
+import string
+import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import batched
 from pathlib import Path
 
@@ -28,6 +28,16 @@ REMEMBERED_BYTES = 24 << 20
 # The last two bytes of each white space character beyond ASCII.
 WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
+# Which bytes are punctuation, but for the two marks that may follow a letter inside a special token.
+IS_MARK = bytes(chr(byte) in string.punctuation and chr(byte) not in "|_" for byte in range(256))
+# Which code points below 2**16 are letters in every version of Unicode, also once normalised and put in lower case.
+IS_LETTER = np.array(
+    [
+        unicodedata.ucd_3_2_0.category(char)[0] == "L" and (char + unicodedata.normalize("NFC", char).lower()).isalpha()
+        for char in map(chr, range(2**16))
+    ]
+)
+
 # The steps with which tokenizers that mark word ends prepare a text, as their definitions spell them.
 WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -42,6 +52,13 @@ WORD_SPLITTER = {
 }
 
 
+def _characters_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The code point that ends just before each place in UTF-8 bytes, or 0 if it lies beyond 2**16."""
+    last, second, third = (data.take(places - back, mode="clip").astype(np.int32) for back in (1, 2, 3))
+    of_two = (second & 0x3F) << 6 | last & 0x3F
+    return np.select([last < 0x80, second >= 0xC0, third >= 0xE0], [last, of_two, (third & 0x0F) << 12 | of_two])
+
+
 class PieceTokenizer:
     """A tokenizer, and the places at which its input can be cut or joined without changing any token.
 
@@ -91,9 +108,8 @@ class PieceTokenizer:
             endings = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
             is_safe[ends] = ~np.isin(endings, WIDE_SPACE_ENDINGS, kind="table")
 
-            is_mark = reduce(operator.ior, (data[1:] == mark for mark in b",.!?:;"))
-            lowered = data[:-1] | 0x20
-            is_safe[1:-1] |= is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
+            marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(IS_MARK), bool)) + 1
+            is_safe[marks] = IS_LETTER[_characters_before(data, marks)]
         return is_safe
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

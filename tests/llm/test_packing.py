@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from linktally.llm import packing, tokenizing
 from tests.llm.corpus import documents, prose
 
-PARTS = [*"   \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u0301\u0338!.,;<=éİΣß🙂語", "'s", "'", "The", "word", "42", "e"]
-PARTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "하"]
+PARTS = [*"   \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u0301\u0338!.,;<=>|_*#-éİΣß🙂語", "'s", "'", "The", "word", "42", "e"]
+PARTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "\u1112\u1161", "ж", "\u0958", "\u2014", "\U00020000"]
 
 
 def vocabulary(name=packing.TOKENIZER_FILE):
