@@ -115,7 +115,7 @@ def _block_keys(fingerprint: Column, size: Column, radius: int) -> list[Column]:
 
 
 def _weigh_shingles(items: DataFrame) -> DataFrame:
-    """Each item's distinct shingles with their ``places``, their ``weight``, and the weight of the item's lighter ones."""
+    """Each item's distinct shingles with their ``places``, their ``weight``, and that of all its lighter ones."""
     shingles = items.withColumn("place", _places(F.col("shingle_words"))).select("item", "place", _shingle())
     shingles = shingles.groupBy("item", "shingle").agg(F.collect_list("place").alias("places"))
     # Weights are whole numbers, so that sums do not depend on the order of adding.
@@ -281,7 +281,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def flag_contaminated(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and the closest, which on a tie has the least id."""
+    """For each document, whether it holds benchmark items, how many, and the closest (on a tie, the least id)."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     leaks = find_leaks(spread(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), exact=exact)
     per_document = leaks.groupBy(F.col("doc_id").alias("leaked_id")).agg(

@@ -74,7 +74,8 @@ LAYOUT_WORDS = frozenset(
     "panel post posts primary right secondary section site slot text thread top unit wrap wrapper".split()
 )
 COMMENTS_TITLE = re.compile(
-    r"(\w+ )?(comments?|repl(y|ies)|responses)( ?\(?\d+\)?)?:?|leave a (comment|reply)|\d+ (thoughts? on|responses? to) .*",
+    r"(\w+ )?(comments?|repl(y|ies)|responses)( ?\(?\d+\)?)?:?|leave a (comment|reply)"
+    r"|\d+ (thoughts? on|responses? to) .*",
     re.IGNORECASE,
 )
 

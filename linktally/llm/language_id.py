@@ -221,7 +221,9 @@ class LanguageModel:
         evidence = evidence_for(main)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         score = letters[rows, main] / np.maximum(letters.sum(axis=1), 1) * odds[rows, main] / odds.sum(axis=1)
-        listed = pa.StructArray.from_arrays([spans.start, spans.end, names.take(spans.language)], ["start", "end", "lang"])
+        listed = pa.StructArray.from_arrays(
+            [spans.start, spans.end, names.take(spans.language)], ["start", "end", "lang"]
+        )
         return pa.StructArray.from_arrays(
             [
                 names.take(np.where(letters.any(axis=1), main, len(self.languages))),

@@ -87,19 +87,17 @@ def test_edited_copies_are_found_alike_in_however_many_parts_the_index_is_sent(s
 
 
 def assert_as_brute_force(spark, rows, items):
-    """The exact search gives the leaks of brute force, and fingerprints nearly all of them and no others."""
+    """Both the exact search and the fingerprints give the leaks of brute force."""
     docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
     exact, by_fingerprints = (
         {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
         for leaks in (decontamination.find_leaks(docs, benchmark, exact=exact) for exact in (True, False))
     )
-    print(f"Fingerprints found {len(by_fingerprints)} of {len(exact)} leaks")
-    assert exact == brute_force(rows, items)
-    assert by_fingerprints.items() <= exact.items() and len(by_fingerprints) >= 0.95 * len(exact)
+    assert by_fingerprints == exact == brute_force(rows, items)
     return exact
 
 
-def test_copies_with_a_word_changed_midway_are_found(spark):
+def test_every_copy_with_a_word_changed_midway_is_found(spark):
     items = [(number, prose(number, 29 + number % 17)) for number in range(340)]
     rows = []
     for number, item in items:
@@ -148,6 +146,7 @@ def test_copies_with_cut_added_and_repeated_words_score_as_by_brute_force(spark)
 
 @pytest.mark.parametrize("exact", [False, True])
 def test_short_unspaced_and_tied_items(spark, folder, caplog, exact):
+    # The items and the texts are made up for the test.
     question = "一辆火车每小时行驶六十公里，三个小时以后它一共行驶了多少公里？"
     items = [(1, question), (2, "Name the largest moon"), (3, "Xylophone"), (5, prose(1, 20)), (4, prose(1, 20))]
     rows = [(1, f"请看下面的题目{question}答案如下"), (2, "So, name the LARGEST moon!"), (3, "a xylophone"), (4, prose(1, 20))]
@@ -170,7 +169,8 @@ def test_fingerprints_are_the_majority_of_their_features_and_stay_compilable(spa
     for row in windows.collect():
         for size in sizes:
             votes = [sum(value >> bit & 1 for value in hashes[row.place : row.place + size]) for bit in range(64)]
-            assert row[f"fingerprint_{size}"] % 2**64 == sum((2 * count > size) << bit for bit, count in enumerate(votes))
+            majority = sum((2 * count > size) << bit for bit, count in enumerate(votes))
+            assert row[f"fingerprint_{size}"] % 2**64 == majority
     windows.explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
