@@ -4,7 +4,7 @@ A saved model carries its last checkpoint, so after loading it both predicts and
 """
 
 from dataclasses import asdict, fields
-from typing import Any, Self
+from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params
@@ -103,14 +103,14 @@ class ScoreNetworkModel(_NetworkParams, Model, DefaultParamsReadable, DefaultPar
         return scored.select("given.*", F.col("predicted").alias(self.getPredictionCol()))
 
     def resume(self, dataset: DataFrame, epochs: int) -> "ScoreNetworkModel":
-        """A new model that has gone on training on the same posts up to epoch ``epochs``, as if it had never stopped."""
+        """A new model, trained further on the same posts up to epoch ``epochs`` as if it had never stopped."""
         return self.copy({self.epochs: epochs})._train(dataset, self.model_dir)
 
     def write(self) -> "_ModelWriter":
         return _ModelWriter(self)
 
     @classmethod
-    def read(cls) -> "DefaultParamsReader[Self]":
+    def read(cls) -> "_ModelReader":
         return _ModelReader(cls)
 
 

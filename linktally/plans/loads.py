@@ -295,9 +295,10 @@ def plan_commits(
     batches = cut_into_batches(pending_rows(source, run, options), run, options)
     final_status = COMPLETED if batches.reaches_end else RUNNING
     buckets = buckets_for(FEATURE_GROWTH * batches.size_in_bytes)
-    if target:
-        layout = target.snapshot().layout
-        buckets = target.buckets = layout.buckets if layout else target.buckets or buckets
+    if target and (layout := target.snapshot().layout):
+        buckets = layout.buckets
+    elif target:
+        buckets = target.buckets = target.buckets or buckets
 
     featured = add_features(batches.rows.where(survives_cleaning(batches.rows.columns)))
     columns = featured.drop("micros", "slice").columns + ["score_zscore"] * ("score" in featured.columns)

@@ -102,7 +102,7 @@ def latest_per_key(rows: DataFrame, key: str, version: Sequence[str] = ()) -> Da
 class KeyedTable:
     """One job's access to the keyed table at ``path``.
 
-    ``key`` and ``buckets`` apply if the table has to be created; the default number of buckets suits its first rows.
+    ``buckets`` applies whenever this job writes the whole table; by default their number suits its size then.
     With a ``name`` such as ``database.table``, a view of that name shows the present rows after each of the job's
     commits. Null is a key like any other.
     """
@@ -287,7 +287,7 @@ class KeyedTable:
         return Layout(rows.schema.toNullable().toDDL(), self.key, self.buckets or buckets_for(min(estimate, most)))
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table out with these rows, which have distinct keys and get no ``processed_at``, if it is absent."""
+        """Start an absent table out with these rows, which have distinct keys and get no ``processed_at``."""
         snapshot = self.snapshot()
         if not snapshot.commits:
             rows = rows.withColumn("processed_at", F.lit(None).cast("timestamp"))
@@ -351,10 +351,11 @@ class KeyedTable:
 
     def _rewrite(self, snapshot: Snapshot) -> None:
         rows = self.spark.sql(self._query(snapshot, with_deleted=True))
-        self._commit(rows, WHOLE, snapshot.layout._replace(buckets=buckets_for(self._size(snapshot.commits))), snapshot)
+        buckets = self.buckets or buckets_for(self._size(snapshot.commits))
+        self._commit(rows, WHOLE, snapshot.layout._replace(buckets=buckets), snapshot)
 
     def compact(self) -> None:
-        """Rewrite the present rows, unchanged, as one commit with as many buckets as suit their size.
+        """Rewrite the present rows, unchanged, as one commit.
 
         Replaced commits that this job wrote are removed at once, so earlier reads must have ended. Those of other jobs
         are left alone; :func:`list_commits` shows which of them are no longer needed.

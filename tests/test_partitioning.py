@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from linktally.operators.partitioning import lookup, number_rows, spread
+from linktally.operators.partitioning import BROADCAST_LIMIT_SETTING, lookup, number_rows, spread
 from linktally.plans import corpus, dataset, distributions, domains, loads, reports, scoring, training
 from tests.helpers import column, plan, tuples
 
@@ -114,3 +114,9 @@ def test_scoring_takes_one_python_step_and_no_shuffle(spark, small_dir):
 def test_no_python_no_cross_join_and_no_single_partition(spark, small_dir, job):
     unwanted = "Python|InArrow|CartesianProduct|NestedLoop|Arguments: SinglePartition"
     assert not re.search(unwanted, plan(job(spark, small_dir)))
+
+
+def test_dictionary_is_measured_with_all_that_is_nested_in_it(spark, setting):
+    setting(BROADCAST_LIMIT_SETTING, "100000")
+    nested = F.struct(F.array(F.struct(F.repeat(F.lit("x"), 50_000).alias("text"))).alias("texts"))
+    assert "salt" in plan(lookup(spark.range(9), spark.range(3).withColumn("entry", nested), "id"))
