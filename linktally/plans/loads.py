@@ -117,41 +117,44 @@ class LoadOptions:
             raise ValueError("A fixed scale needs both score_mean and score_deviation")
 
 
-def add_features(items: DataFrame) -> DataFrame:
-    """Clean the titles and add the 23 features that follow from a row alone; the z-score is the 24th.
+def feature_steps(columns: Sequence[str]) -> list[dict[str, Column]]:
+    """The projections that clean the titles and add the 23 features that follow from a row alone.
 
     Features of a column that is absent are left out. Flags are 0 or 1, and calendar fields are in UTC.
     """
-    if "title" in items.columns:
-        items = items.withColumn("title", F.trim(F.regexp_replace("title", WHITE_SPACE_RUN, " ")))
-        items = items.withColumn("title_normalized", F.lower("title"))
+    steps, features = [], {}
+    if "title" in columns:
         title, normalized = F.col("title"), F.col("title_normalized")
-        items = items.withColumns(
-            {
-                "title_length": F.char_length(title),
-                "title_word_count": F.when(title == "", 0).otherwise(F.array_size(F.split(title, " "))),
-                "has_question": title.contains("?").cast("int"),
-                "has_exclamation": title.contains("!").cast("int"),
-                "has_numbers": title.rlike(r"\p{Nd}").cast("int"),
-                **{f"has_{word.replace(' ', '_')}": normalized.contains(word).cast("int") for word in KEYWORDS},
-            }
-        )
-    if "time" in items.columns:
+        steps = [{"title": F.trim(F.regexp_replace(title, WHITE_SPACE_RUN, " "))}, {"title_normalized": F.lower(title)}]
+        features |= {
+            "title_length": F.char_length(title),
+            "title_word_count": F.when(title == "", 0).otherwise(F.array_size(F.split(title, " "))),
+            "has_question": title.contains("?").cast("int"),
+            "has_exclamation": title.contains("!").cast("int"),
+            "has_numbers": title.rlike(r"\p{Nd}").cast("int"),
+            **{f"has_{word.replace(' ', '_')}": normalized.contains(word).cast("int") for word in KEYWORDS},
+        }
+    if "time" in columns:
         posted = utc_clock("time")
         hour, weekday = F.hour(posted), F.weekday(posted)
-        items = items.withColumns(
-            {
-                "hour_of_day": hour,
-                "day_of_week": weekday,
-                "day_of_month": F.dayofmonth(posted),
-                "month": F.month(posted),
-                "year": F.year(posted),
-                "is_weekend": (weekday >= 5).cast("int"),
-                "is_business_hours": ((weekday < 5) & hour.between(9, 17)).cast("int"),
-            }
-        )
-    if "score" in items.columns:
-        items = items.withColumns({"log_score": F.ln("score"), "score_category": score_category(F.col("score"))})
+        features |= {
+            "hour_of_day": hour,
+            "day_of_week": weekday,
+            "day_of_month": F.dayofmonth(posted),
+            "month": F.month(posted),
+            "year": F.year(posted),
+            "is_weekend": (weekday >= 5).cast("int"),
+            "is_business_hours": ((weekday < 5) & hour.between(9, 17)).cast("int"),
+        }
+    if "score" in columns:
+        features |= {"log_score": F.ln("score"), "score_category": score_category(F.col("score"))}
+    return [*steps, features]
+
+
+def add_features(items: DataFrame) -> DataFrame:
+    """Clean the titles and add 23 features; the z-score is the 24th."""
+    for step in feature_steps(items.columns):
+        items = items.withColumns(step)
     return items
 
 
@@ -300,27 +303,34 @@ def plan_commits(
     elif target:
         buckets = target.buckets = target.buckets or buckets
 
-    featured = add_features(batches.rows.where(survives_cleaning(batches.rows.columns)))
-    columns = featured.drop("micros", "slice").columns + ["score_zscore"] * ("score" in featured.columns)
+    columns, steps = batches.rows.drop("micros", "slice").columns, feature_steps(batches.rows.columns)
+    if "score" in columns:
+        steps[-1]["score_zscore"] = F.try_divide(F.col("score") - F.col("mean"), "deviation")
+
+    def featured(rows: DataFrame) -> DataFrame:
+        for step in steps:
+            rows = rows.withColumns(step)
+        return rows.drop("mean", "deviation")
+
     if batches.count == 0:
-        no_rows = featured.limit(0).withColumn("score_zscore", F.lit(None).cast("double")).select(columns)
+        no_rows = batches.rows.limit(0).select(columns).withColumns(dict.fromkeys(["mean", "deviation"], F.lit(0.0)))
         unchanged = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
-        yield no_rows, status_entry(unchanged, final_status)
+        yield featured(no_rows), status_entry(unchanged, final_status)
 
     is_last = F.col("batch_number") == run["batch_number"] + batches.count
     run_state = {name: F.lit(run[name]) for name in ("id", "source_table", "target_table", "started_at")}
     run_state |= {"updated_at": F.now(), "status": F.when(is_last, final_status).otherwise(RUNNING)}
     run_state |= {"last_processed_time": F.timestamp_micros("last_micros")}
-    zscore = F.try_divide(F.col("kept_score") - F.col("mean"), "deviation").alias("score_zscore")
 
     written = run["total_processed"]
     for is_near, keys, measured in cut_into_commits(batches, options):
         totals = written + measured["written_rows"].to_numpy().cumsum()
         written = totals[-1]
         measured = spark.createDataFrame(measured.append_column("total_processed", [totals]))
-        # A commit has at most MAX_BATCHES_PER_COMMIT batches, so their scales can be broadcast.
-        zscores = keys.join(F.broadcast(measured), "batch_number").select("id", zscore)
-        rows = featured.where(is_near).repartition(buckets, "id").join(zscores, "id").select(columns)
+        # Features are added after the shuffle, which so moves half as much. A commit has few enough batches to broadcast.
+        near = batches.rows.where(is_near).select(columns).repartition(buckets, "id")
+        kept = near.join(keys.where(F.col("is_kept")).select("id", "batch_number"), "id")
+        rows = featured(kept.join(F.broadcast(measured), "batch_number").select(*columns, "mean", "deviation"))
         yield rows, measured.withColumns(run_state).to(StructType.fromDDL(schemas.LEDGER_ENTRIES)).coalesce(1)
 
 

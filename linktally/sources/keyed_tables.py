@@ -192,19 +192,22 @@ class KeyedTable:
             view = ".".join(map(quoted, self.name.split(".")))
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._query(self.snapshot(), with_deleted=False)}")
 
-    def with_stored(self, rows: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
+    def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add to rows with distinct keys the struct ``stored``: their key's present or deleted row, or else null.
 
         Only the given rows are shuffled, and they are computed twice. Few keys are looked up by value. Many are joined
         with the part of the table that lies within their range.
         """
-        snapshot = snapshot or self.snapshot()
+        return self._with_stored(rows, rows, self.snapshot())
+
+    def _with_stored(self, rows: DataFrame, probed: DataFrame, snapshot: Snapshot) -> DataFrame:
+        """The same, but taking the keys from ``probed``, which may be cheaper to compute."""
         stored = self.spark.sql(self._query(snapshot, with_deleted=True))
         key = F.col(snapshot.layout.key)
-        keys = rows.select(key).limit(MAX_LISTED_KEYS + 1).toArrow()[0].to_pylist()
+        keys = probed.select(key).limit(MAX_LISTED_KEYS + 1).toArrow()[0].to_pylist()
         is_wanted, has_null = key.isin([value for value in keys if value is not None]), None in keys
         if len(keys) > MAX_LISTED_KEYS:
-            lowest, highest, has_null = rows.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).first()
+            lowest, highest, has_null = probed.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).first()
             is_wanted = key.between(lowest, highest)
 
         rivals = stored.where(is_wanted).select(key.alias("stored_key"), F.struct("*").alias("stored"))
@@ -313,6 +316,7 @@ class KeyedTable:
         of the keys before, which keeps reading a plain scan as long as nobody else has written at all. ``audit`` gets
         the written rows before anyone can see them, and refuses them by raising.
         """
+        keys = updates.select(self.key)
         if not has_unique_keys:
             updates = latest_per_key(updates, self.key, version)
         updates = updates.withColumn("processed_at", F.current_timestamp())
@@ -325,8 +329,8 @@ class KeyedTable:
                 raise ValueError(f"Rows of {updates.dtypes} by {self.key} do not fit {self.location.path}: {layout}")
             if version:
                 is_newer = F.struct(*version) > F.struct(*(F.col("stored")[name].alias(name) for name in version))
-                winners = self.with_stored(updates, snapshot).where(F.isnull("stored") | is_newer).drop("stored")
-                return self._commit(winners, CHANGES, layout, snapshot, audit)
+                winners = self._with_stored(updates, keys, snapshot).where(F.isnull("stored") | is_newer)
+                return self._commit(winners.drop("stored"), CHANGES, layout, snapshot, audit)
             if has_new_keys and self._commits_made == snapshot.next_number:
                 return self._commit(updates, INSERTS, layout, snapshot, audit)
             return self._commit(updates, CHANGES, layout, None, audit)
