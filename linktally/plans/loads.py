@@ -14,8 +14,10 @@ import logging
 import math
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -35,10 +37,11 @@ from linktally.functions.columns import (
     score_category,
     utc_clock,
 )
+from linktally.operators.concurrency import one_ahead, side_by_side
 from linktally.operators.partitioning import number_rows
 from linktally.sources import schemas
 from linktally.sources.catalog import LEDGER_SUFFIX, NAME, Ledger, find_ledgers, named_table
-from linktally.sources.keyed_tables import KeyedTable, buckets_for
+from linktally.sources.keyed_tables import KeyedTable, Staged, buckets_for
 from linktally.sources.storage import Location, escape_glob, find_paths, scratch_dir
 
 log = logging.getLogger(__name__)
@@ -91,8 +94,8 @@ class LoadOptions:
         auto_resume: Without such a cursor, continue the source's last run if that did not finish.
         limit: Stop after this many source rows, leaving the run to be resumed.
         score_mean: With ``score_deviation``, a fixed scale for the z-scores in place of each batch's own.
-        batches_per_commit: How many batches are stored and recorded together. A failure loses at most that much work.
-            By default it is a quarter of the load, and never more than 100,000 batches.
+        batches_per_commit: How many batches are stored and recorded together. A failure loses at most those, and what
+            was written ahead of the next. By default it is a quarter of the load, and never more than 100,000 batches.
     """
 
     columns: Sequence[str] = STORY_COLUMNS
@@ -279,7 +282,8 @@ def cut_into_commits(batches: Batches, options: LoadOptions) -> Iterator[tuple[C
     for commit in range(commit_count):
         if commit % measured_together == 0:
             ahead = keys.where(F.col("commit").between(commit, commit + measured_together - 1))
-            measured, slices = measure_batches(ahead, options), ahead.select("commit", "slice").distinct().toArrow()
+            find_slices = ahead.select("commit", "slice").distinct().toArrow
+            measured, slices = side_by_side(spark, partial(measure_batches, ahead, options), find_slices)
         own, own_slices = (table.filter(pc.field("commit") == commit) for table in (measured, slices))
         in_period = F.col("micros").between(own["first_micros"][0].as_py(), own["last_micros"][-1].as_py())
         in_slices = F.col("slice").isin(own_slices["slice"].to_pylist())
@@ -343,24 +347,27 @@ def run_load(
 ) -> DataFrame:
     """Load an item table with distinct ids into a keyed table, resuming an unfinished run. Returns the target.
 
-    The target and its ledger are created if absent. A load never deletes. ``announce`` is called with each commit's
-    ledger entries before anything of it is written, and ``audit`` with its rows once they are stored. An error marks
-    the run as failed, an interrupt leaves it running, and a restart loads that commit again.
+    The target and its ledger are created if absent. A load never deletes. While one commit is stored and recorded, the
+    next is already being staged. ``announce`` is called with each commit's ledger entries before any of it enters the
+    target, and ``audit`` with its rows once they are stored. An error marks the run as failed, an interrupt leaves it
+    running, and a restart loads that commit again.
     """
     spark, ledger = target.spark, Ledger(target)
     source = spark.read.schema(schemas.SITE_ITEMS).parquet(source_path)
     run = open_run(ledger.read(), source_path, posixpath.basename(target.location.path), options)
     is_first_load = not target.exists()
     recorded = spark.createDataFrame(pa.Table.from_pylist([run]), schemas.LEDGER_ENTRIES)
+    planned = plan_commits(source, run, options, target)
     try:
-        for rows, entries in plan_commits(source, run, options, target):
-            if announce:
-                announce(entries)
-            target.upsert(rows, has_unique_keys=True, has_new_keys=is_first_load)
-            if audit:
-                audit(rows)
-            ledger.append(entries)
-            recorded = entries
+        with closing(one_ahead(spark, planned, lambda commit: target.stage(commit[0]), Staged.discard)) as commits:
+            for (rows, entries), staged in commits:
+                if announce:
+                    announce(entries)
+                target.commit(staged, has_new_keys=is_first_load)
+                if audit:
+                    audit(rows)
+                ledger.append(entries)
+                recorded = entries
     except Exception:
         ledger.append(status_entry(recorded, FAILED))
         raise

@@ -33,6 +33,8 @@ WHOLE, INSERTS, CHANGES, MERGED = "whole", "inserts", "changes", "merged"
 IS_DELETED = "is_deleted"
 # Spark knows buckets only of tables in its catalog, so the folders are entered in this database.
 STORAGE_DATABASE = "linktally_storage"
+# The subfolder in which staged rows wait until the kind of their commit is known.
+STAGED_ROWS = "rows"
 # The option that keeps Spark from taking a table's location for a glob.
 LITERAL_PATH = {"__globPaths__": "false"}
 
@@ -82,6 +84,18 @@ class Snapshot(NamedTuple):
         return [commit for commit in self.commits if commit.kind in (CHANGES, MERGED)]
 
 
+class Staged(NamedTuple):
+    """Rows that are written in a table's layout under a hidden name, where no reader looks."""
+
+    rows: DataFrame
+    layout: Layout
+    location: Location
+    row_count: int
+
+    def discard(self) -> None:
+        self.location.remove()
+
+
 def quoted(name: str) -> str:
     """A name as an identifier in Spark's SQL."""
     return "`" + name.replace("`", "``") + "`"
@@ -115,6 +129,7 @@ class KeyedTable:
         self._commits_made = 0
         # Only what this job wrote itself is ever removed.
         self._own: set[Commit] = set()
+        self._in_catalog: dict[str, set[Commit]] = {}
 
     def snapshot(self) -> Snapshot:
         """Look at what has been committed so far."""
@@ -145,15 +160,17 @@ class KeyedTable:
         if not snapshot.commits:
             raise FileNotFoundError(f"No keyed table at {self.location.path}")
         (columns, key, buckets), table = snapshot.layout, self._catalog_name(snapshot.layout)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STORAGE_DATABASE}")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({columns}, commit_number int, commit_kind string) USING parquet
-                OPTIONS (__globPaths__ false) PARTITIONED BY (commit_number, commit_kind)
-                CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS LOCATION :path""",
-            {"path": self.location.path},
-        )
-        partitions = " ".join(commit.partition for commit in snapshot.commits)
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        if table not in self._in_catalog:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {STORAGE_DATABASE}")
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {table} ({columns}, commit_number int, commit_kind string) USING parquet
+                    OPTIONS (__globPaths__ false) PARTITIONED BY (commit_number, commit_kind)
+                    CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS LOCATION :path""",
+                {"path": self.location.path},
+            )
+        if new := sorted(set(snapshot.commits) - self._in_catalog.get(table, set())):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(commit.partition for commit in new)}")
+        self._in_catalog[table] = set(snapshot.commits)
         numbers = ", ".join(str(commit.number) for commit in snapshot.commits)
         return f"(SELECT * FROM {table} WHERE commit_number IN ({numbers}))"
 
@@ -252,36 +269,39 @@ class KeyedTable:
             raise ConcurrentWriteError(f"A compaction of {self.location.path} may have missed this write")
         return True
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        kind: str,
-        layout: Layout,
-        after: Snapshot | None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> int:
-        """Store rows as the commit that follows ``after`` directly, or without one, that follows whatever is last."""
-        staged = self.location / f"_staged-{uuid.uuid4().hex}"
-        folder = staged / f"commit_kind={kind}"
+    def _stage(self, rows: DataFrame, layout: Layout, audit: Callable[[DataFrame], None] | None = None) -> Staged:
+        """Write rows under a hidden name, which is gone again if the write or the audit fails."""
+        hidden = self.location / f"_staged-{uuid.uuid4().hex}"
         try:
-            count = self._write(rows, layout, folder)
+            count = self._write(rows, layout, hidden / STAGED_ROWS)
             if audit:
-                audit(self.spark.read.schema(layout.columns).parquet(escape_glob(folder.path)))
+                audit(self.spark.read.schema(layout.columns).parquet(escape_glob((hidden / STAGED_ROWS).path)))
+        except BaseException:
+            hidden.remove()
+            raise
+        return Staged(rows, layout, hidden, count)
+
+    def _commit(self, staged: Staged, kind: str, after: Snapshot | None) -> int:
+        """Make staged rows the commit that follows ``after`` directly, or without one, whatever is last."""
+        rows, folder = staged.location / STAGED_ROWS, staged.location / f"commit_kind={kind}"
+        try:
+            if not (rows.exists() and rows.rename(folder)):
+                raise FileNotFoundError(f"Nothing is staged in {staged.location.path}")
             if kind == WHOLE:
-                (folder / "_layout.json").write_text(json.dumps(layout._asdict()))
-            elif not count:
+                (folder / "_layout.json").write_text(json.dumps(staged.layout._asdict()))
+            elif not staged.row_count:
                 return 0
             for _ in range(ATTEMPTS):
                 now = self.snapshot()
-                if now != after if after else now.layout != layout:
+                if now != after if after else now.layout != staged.layout:
                     break
-                if self._claim(staged, Commit(now.next_number, kind)):
+                if self._claim(staged.location, Commit(now.next_number, kind)):
                     self._commits_made += 1
                     self.publish()
-                    return count
+                    return staged.row_count
             raise ConcurrentWriteError(f"Another writer has changed {self.location.path}")
         finally:
-            staged.remove()
+            staged.discard()
 
     def _first_layout(self, rows: DataFrame) -> Layout:
         estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -289,13 +309,29 @@ class KeyedTable:
         most = int(self.spark.conf.get("spark.sql.shuffle.partitions")) * BUCKET_BYTES
         return Layout(rows.schema.toNullable().toDDL(), self.key, self.buckets or buckets_for(min(estimate, most)))
 
+    def _layout_for(self, rows: DataFrame, snapshot: Snapshot) -> Layout:
+        """The layout of a table that these rows must fit, or of the one that they start."""
+        layout = snapshot.layout or self._first_layout(rows)
+        if layout.key != self.key or set(StructType.fromDDL(layout.columns)) != set(rows.schema.toNullable()):
+            raise ValueError(f"Rows of {rows.dtypes} by {self.key} do not fit {self.location.path}: {layout}")
+        return layout
+
+    def _append(self, staged: Staged, has_new_keys: bool) -> int:
+        """Commit rows that depend on nothing stored. Their kind is chosen last, so being overtaken costs no write."""
+        snapshot = self.snapshot()
+        if not snapshot.commits:
+            return self._commit(staged, WHOLE, snapshot)
+        if has_new_keys and self._commits_made == snapshot.next_number and snapshot.layout == staged.layout:
+            return self._commit(staged, INSERTS, snapshot)
+        return self._commit(staged, CHANGES, None)
+
     def create(self, rows: DataFrame) -> None:
         """Start an absent table out with these rows, which have distinct keys and get no ``processed_at``."""
         snapshot = self.snapshot()
         if not snapshot.commits:
             rows = rows.withColumn("processed_at", F.lit(None).cast("timestamp"))
             with suppress(ConcurrentWriteError):
-                self._commit(rows, WHOLE, self._first_layout(rows), snapshot)
+                self._commit(self._stage(rows, self._first_layout(rows)), WHOLE, snapshot)
 
     def upsert(
         self,
@@ -322,24 +358,34 @@ class KeyedTable:
         updates = updates.withColumn("processed_at", F.current_timestamp())
 
         def attempt(snapshot: Snapshot) -> int:
+            layout = self._layout_for(updates, snapshot)
+            if not version:
+                return self._append(self._stage(updates, layout, audit), has_new_keys)
             if not snapshot.commits:
-                return self._commit(updates, WHOLE, self._first_layout(updates), snapshot, audit)
-            layout = snapshot.layout
-            if layout.key != self.key or set(StructType.fromDDL(layout.columns)) != set(updates.schema.toNullable()):
-                raise ValueError(f"Rows of {updates.dtypes} by {self.key} do not fit {self.location.path}: {layout}")
-            if version:
-                is_newer = F.struct(*version) > F.struct(*(F.col("stored")[name].alias(name) for name in version))
-                winners = self._with_stored(updates, keys, snapshot).where(F.isnull("stored") | is_newer)
-                return self._commit(winners.drop("stored"), CHANGES, layout, snapshot, audit)
-            if has_new_keys and self._commits_made == snapshot.next_number:
-                return self._commit(updates, INSERTS, layout, snapshot, audit)
-            return self._commit(updates, CHANGES, layout, None, audit)
+                return self._commit(self._stage(updates, layout, audit), WHOLE, snapshot)
+            is_newer = F.struct(*version) > F.struct(*(F.col("stored")[name].alias(name) for name in version))
+            winners = self._with_stored(updates, keys, snapshot).where(F.isnull("stored") | is_newer)
+            return self._commit(self._stage(winners.drop("stored"), layout, audit), CHANGES, snapshot)
 
         for _ in range(ATTEMPTS - 1):
             with suppress(ConcurrentWriteError):
                 return attempt(self.snapshot())
         return attempt(self.snapshot())
 
+    def stage(self, updates: DataFrame) -> Staged:
+        """Do the writing of an upsert with distinct keys, but show nothing yet. Any number may be staged at once."""
+        updates = updates.withColumn("processed_at", F.current_timestamp())
+        return self._stage(updates, self._layout_for(updates, self.snapshot()))
+
+    def commit(self, staged: Staged, has_new_keys: bool = False) -> int:
+        """Finish a staged upsert by renaming it, and count its rows. The later commit wins, whichever was staged first.
+
+        The rows are written again only if another writer has changed the buckets or commits at the same moment.
+        """
+        with suppress(ConcurrentWriteError):
+            return self._append(staged, has_new_keys)
+        return self.upsert(staged.rows, has_unique_keys=True)
+
     def _size(self, commits: Sequence[Commit]) -> int:
         return sum((self.location / commit.folder).size() for commit in commits)
 
@@ -356,7 +402,7 @@ class KeyedTable:
     def _rewrite(self, snapshot: Snapshot) -> None:
         rows = self.spark.sql(self._query(snapshot, with_deleted=True))
         buckets = self.buckets or buckets_for(self._size(snapshot.commits))
-        self._commit(rows, WHOLE, snapshot.layout._replace(buckets=buckets), snapshot)
+        self._commit(self._stage(rows, snapshot.layout._replace(buckets=buckets)), WHOLE, snapshot)
 
     def compact(self) -> None:
         """Rewrite the present rows, unchanged, as one commit.
@@ -384,7 +430,7 @@ class KeyedTable:
                 self._rewrite(snapshot)
             else:
                 latest = self.spark.sql(self._query(snapshot._replace(commits=snapshot.changes), with_deleted=True))
-                self._commit(latest, MERGED, snapshot.layout, snapshot)
+                self._commit(self._stage(latest, snapshot.layout), MERGED, snapshot)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -220,6 +220,32 @@ def test_writer_that_is_overtaken_commits_after_the_other(table, has_new_keys):
     assert contents(table) == {(0, "old"), (1, "fast"), (2, "slow"), (3, "slow")}
 
 
+def test_staged_upserts_show_only_once_committed_and_in_that_order(spark, table, folder):
+    first, second, dropped = (
+        table.stage(spark.createDataFrame([(1, value), (key, value)], PAIRS))
+        for key, value in ((2, "first"), (3, "second"), (4, "dropped"))
+    )
+    assert not table.exists()
+    assert table.commit(second) == 2 and contents(table) == {(1, "second"), (3, "second")}
+    assert table.commit(first) == 2
+    dropped.discard()
+
+    assert contents(table) == {(1, "first"), (2, "first"), (3, "second")}
+    assert not list(Path(folder).glob("_staged-*"))
+    with pytest.raises(FileNotFoundError):
+        table.commit(dropped)
+
+
+@pytest.mark.parametrize("other_buckets, writes", [(None, 1), (3, 2)])
+def test_overtaken_rows_are_written_again_only_for_other_buckets(spark, table, monkeypatch, other_buckets, writes):
+    monkeypatch.setattr(table, "_write", Mock(wraps=table._write))
+    staged = table.stage(spark.createDataFrame([(1, "slow"), (2, "slow")], PAIRS))
+    put(KeyedTable(spark.newSession(), table.location.path, buckets=other_buckets), [(0, "fast"), (1, "fast")])
+
+    assert table.commit(staged, has_new_keys=True) == 2
+    assert contents(table) == {(0, "fast"), (1, "slow"), (2, "slow")} and table._write.call_count == writes
+
+
 def test_versions_are_compared_again_after_another_writer(table):
     def overtake(_):
         put(other_job(table), [(1, "newest", 9)], VERSIONED, version=["version"])

@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate
+from pathlib import Path
 from unittest.mock import Mock, call
 
 import pytest
@@ -121,6 +122,7 @@ def test_crash_between_rows_and_cursor_is_repaired_by_a_restart(spark, source, t
         load_items(spark, source, target_path, SMALL_COMMITS, Mock(side_effect=[None, OSError("staged failure")]))
     assert run_states(spark, folder) == [("failed", 2, 0)]
     assert read_table(spark, target_path).count() == 5
+    assert not list(Path(target_path).glob("_staged-*"))
 
     with caplog.at_level("INFO", "linktally"):
         target = load_items(spark, source, target_path, SMALL_COMMITS)
@@ -139,6 +141,7 @@ def test_interrupted_default_load_keeps_its_earlier_commits(spark, tables, folde
     with pytest.raises(KeyboardInterrupt):
         load_items(spark, source, f"{folder}/stories", announce=Mock(side_effect=[None, None, KeyboardInterrupt]))
     assert run_states(spark, folder) == [("running", 2000, 1999)]
+    assert not list(Path(folder, "stories").glob("_staged-*"))
 
     is_new = F.col("processed_at") >= datetime.now(UTC)
     target = load_items(spark, source, f"{folder}/stories")
