@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linktally.functions.columns import TIME_FEATURE_COUNT, TIME_FEATURES_SQL, TITLE_WORDS_SQL, time_features
+from linktally.operators.concurrency import JobPool, side_by_side
 from linktally.operators.links import WITH_DOMAIN_SQL, with_domain
 from linktally.operators.partitioning import lookup, number_rows, spread
 from linktally.operators.titles import TITLE_SLOTS, TITLE_SLOTS_SQL, TitleEncoder, measure_word_vectors
@@ -112,9 +113,13 @@ def save_dataset(clean: DataFrame, output_dir: str) -> DataFrame:
     """Save clean posts with their author and domain counts, and return them as read back."""
     clean.write.mode("overwrite").parquet(f"{output_dir}/clean_posts.parquet")
     dataset = clean.sparkSession.read.schema(schemas.CLEAN_POSTS).parquet(f"{output_dir}/clean_posts.parquet")
-    for kind in MIN_POSTS:
+
+    def save_counts(kind: str) -> None:
         counts = dataset.groupBy(kind).count().orderBy(F.desc("count"), kind)
         counts.write.mode("overwrite").options(**CSV_WRITE).csv(f"{output_dir}/{kind}_counts.csv")
+
+    with JobPool(clean.sparkSession, len(MIN_POSTS)) as pool:
+        list(pool.map(save_counts, MIN_POSTS))
     return dataset
 
 
@@ -130,7 +135,7 @@ def prepare_training_posts(
     rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     dataset = save_dataset(clean_posts(posts, rules), output_dir)
-    log.info("Cleaning kept %d of %d posts", dataset.count(), posts.count())
+    log.info("Cleaning kept %d of %d posts", *side_by_side(spark, dataset.count, posts.count))
     return dataset
 
 
