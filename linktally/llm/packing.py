@@ -3,7 +3,8 @@
 A document's tokens are cut as the binary digits of their number say, longest piece first, and each piece is a sequence.
 Sequences of one length form a bucket, and a batch takes a fixed number of tokens from a single bucket.
 
-Tokenizing, cutting and storing the buckets is one pass without a shuffle. Only numbering the sequences needs one.
+Tokenizing, cutting and storing the buckets is one pass without a shuffle. Only numbering the sequences needs one, and
+each epoch's batches can be dealt from the stored buckets under a new seed without tokenizing again.
 """
 
 import os
@@ -68,18 +69,24 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, max_le
     return docs.select(F.col("doc_id").cast("bigint"), text_hash, text).mapInArrow(cut_documents, PIECES)
 
 
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The stored pieces. A filter on ``length`` reads only those buckets."""
+    return spark.read.schema(PIECES).parquet(escape_glob(path))
+
+
 def store_buckets(pieces: DataFrame, path: str) -> DataFrame:
     """Write pieces to a new folder with a subfolder per length, and return them as read back."""
     pieces.write.partitionBy("length").parquet(path, compression="zstd")
-    return pieces.sparkSession.read.schema(PIECES).parquet(escape_glob(path))
+    return read_buckets(pieces.sparkSession, path)
 
 
 def number_sequences(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int = 0) -> DataFrame:
     """Sort pieces by bucket, longest first, shuffle each bucket, and add ``sequence_id`` from 0 and ``batch``.
 
-    Batches are numbered from 0 within their bucket, and all but its last hold ``batch_tokens`` tokens, or one sequence
-    if that is longer. The order depends on the seed and the rows, not on how they are stored; the pieces of repeated
-    rows tie and follow each other. All columns are kept and sorted along, so drop ``ids`` if only the plan is wanted.
+    Batches are numbered from 0 within their bucket, which has ``bucket_batches`` of them. All but its last hold
+    ``batch_tokens`` tokens, or one sequence if that is longer. The order depends on the seed and the rows, not on how
+    they are stored; the pieces of repeated rows tie and follow each other. All columns are kept and sorted along, so
+    drop ``ids`` if only the plan is wanted.
     """
     identity = ["doc_id", "text_hash", "start"]
     # The partition that a piece comes from lets even identical pieces spread over several ranges.
@@ -88,11 +95,62 @@ def number_sequences(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed:
 
     # One row per power of two.
     sizes = dict(sorted(numbered.groupBy("length").count().collect(), reverse=True))
-    firsts = list(accumulate(sizes.values(), initial=0))[:-1]
-    first_of = F.map_from_arrays(F.lit(list(sizes)).cast("array<bigint>"), F.lit(firsts).cast("array<bigint>"))
+    lengths = F.lit(list(sizes)).cast("array<bigint>")
+    first, size = (
+        F.map_from_arrays(lengths, F.lit(values).cast("array<bigint>"))[F.col("length")]
+        for values in (list(accumulate(sizes.values(), initial=0))[:-1], list(sizes.values()))
+    )
     per_batch = F.greatest(F.floor(batch_tokens / F.col("length")), F.lit(1))
-    batch = F.floor((F.col("sequence_id") - first_of[F.col("length")]) / per_batch)
-    return numbered.drop("origin").withColumn("batch", batch)
+    batch = F.floor((F.col("sequence_id") - first) / per_batch)
+    return numbered.drop("origin").withColumns({"batch": batch, "bucket_batches": F.ceil(size / per_batch)})
+
+
+def training_batches(
+    pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int = 0, short_first: float = 0.0
+) -> DataFrame:
+    """Gather pieces into batches, sorted in the order in which to train on them. Every piece is in exactly one.
+
+    Returns ``progress`` (between 0 and 1), ``length``, ``batch``, the ``doc_ids`` and ``starts`` of its sequences, and
+    their ``ids`` end to end, which form a matrix of ``length`` columns. A row holds at most ``batch_tokens`` tokens, or
+    one sequence. Ties in progress go to the shorter length, other columns are ignored, and no rows give no rows.
+
+    Each bucket's batches are spread evenly over the run. A positive ``short_first`` makes that a curriculum: the odds
+    of a batch's progress are multiplied by ``length / MAX_LENGTH`` to that power, so short sequences come early.
+    """
+    sequences = number_sequences(pieces.select("doc_id", "text_hash", "start", "ids", "length"), batch_tokens, seed)
+    before = (F.col("batch") + 0.5) * F.pow(F.col("length") / MAX_LENGTH, short_first)
+    progress = before / (before + F.col("bucket_batches") - F.col("batch") - 0.5)
+    members = F.sort_array(F.collect_list(F.struct("sequence_id", "doc_id", "start")))
+    ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY sequence_id)")
+    # One shuffle both orders the batches and brings each together.
+    order = ["progress", "length", "batch"]
+    return (
+        sequences.withColumn("progress", progress)
+        .repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(members.alias("members"), ids.alias("ids"))
+        .sortWithinPartitions(*order)
+        .select(*order, F.col("members.doc_id").alias("doc_ids"), F.col("members.start").alias("starts"), "ids")
+    )
+
+
+def export_training_batches(
+    spark: SparkSession,
+    buckets_dir: str,
+    output_dir: str,
+    batch_tokens: int = BATCH_TOKENS,
+    seed: int = 0,
+    short_first: float = 0.0,
+) -> DataFrame:
+    """Deal stored buckets into one epoch's batches, in files whose names and rows are in training order.
+
+    ``output_dir`` is a new folder. Returns the batches and tokens of each length, as read back.
+    """
+    batches = training_batches(read_buckets(spark, buckets_dir), batch_tokens, seed, short_first)
+    batches.write.parquet(output_dir, compression="zstd")
+    stored = spark.read.schema(batches.schema).parquet(escape_glob(output_dir))
+    tokens = F.sum(F.array_size("starts") * F.col("length"))
+    return stored.groupBy("length").agg(F.count("*").alias("batches"), tokens.alias("tokens")).orderBy("length")
 
 
 def pack_documents(

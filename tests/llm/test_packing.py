@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linktally.llm import packing, tokenizing
@@ -70,9 +71,37 @@ def test_odd_rows_come_back_whole_from_their_buckets(spark, folder, many_partiti
     assert packing.number_sequences(stored, batch_tokens=128, seed=1).collect() != sequences
 
 
+@pytest.mark.parametrize("short_first", [0.0, 1.0])
+def test_exported_batches_hold_every_piece_once_in_training_order(spark, folder, many_partitions, short_first):
+    rows = [*((number, prose(number, number)) for number in range(150)), (200, None), (None, "no id")]
+    rows += [(201, "a repeated row")] * 20
+    pieces = packing.decompose(documents(spark, rows), vocabulary(), max_length=32)
+    packing.store_buckets(pieces.withColumn("progress", F.lit("clashing")), f"{folder}/buckets")
+    report = packing.export_training_batches(spark, f"{folder}/buckets", f"{folder}/epoch", 64, short_first=short_first)
+    batches = [row for file in sorted(Path(folder, "epoch").glob("part-*")) for row in pq.read_table(file).to_pylist()]
+
+    found = Counter()
+    for batch in batches:
+        matrix = np.frombuffer(batch["ids"], "<u4").reshape(-1, batch["length"])
+        assert matrix.size <= 64
+        found.update(zip(batch["doc_ids"], batch["starts"], map(bytes, matrix), strict=True))
+    assert found == Counter((doc_id, start, ids) for doc_id, _, start, _, ids in one_by_one(rows, 32))
+    assert sum(row.tokens for row in report.collect()) == sum(len(batch["ids"]) // 4 for batch in batches)
+
+    progress = [batch["progress"] for batch in batches]
+    assert progress == sorted(progress) and 0 < progress[0] and progress[-1] < 1
+    centres = []
+    for length in (4, 32):
+        places, numbers = zip(*((at, batch["batch"]) for at, batch in enumerate(batches) if batch["length"] == length))
+        assert list(numbers) == list(range(len(numbers)))
+        centres.append(np.mean(places) / len(batches))
+    assert centres[0] + 0.2 < centres[1] if short_first else np.allclose(centres, 0.5, atol=0.05)
+
+
 def test_no_documents(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert packing.pack_documents(spark, folder).collect() == []
+    assert packing.pack_documents(spark, folder, f"{folder}/buckets").collect() == []
+    assert packing.export_training_batches(spark, f"{folder}/buckets", f"{folder}/epoch").collect() == []
 
 
 def test_other_lengths_than_powers_of_two_are_refused(spark):
