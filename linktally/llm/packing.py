@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.llm.text_arrays import binary_column, offsets_of
-from linktally.llm.tokenizing import PieceTokenizer
+from linktally.llm.tokenizing import PieceMemory, PieceTokenizer
 from linktally.operators.partitioning import number_rows, spread
 from linktally.sources.storage import escape_glob, scratch_dir
 
@@ -49,9 +49,12 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, max_le
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest length must be a power of two")
     tokenizer = PieceTokenizer(docs.sparkSession, tokenizer_path)
+    # Each Python worker loads a broadcast once, so what a task leaves in its copy is there for the worker's next task.
+    of_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, counts in tokenizer.encode_batches(batches, end_id):
+        memory = of_worker.value.setdefault("memory", PieceMemory())
+        for batch, ids, counts in tokenizer.encode_batches(batches, end_id, memory):
             owners, lengths = binary_pieces(counts, max_length)
             edges = offsets_of(lengths)
             yield pa.record_batch(

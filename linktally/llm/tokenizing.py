@@ -9,7 +9,7 @@ import os
 import re
 import string
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from linktally.llm.text_arrays import binary_column, flat_bytes, in_slices, is_separator, offsets_of
 
 PIECES_PER_TEXT = 128
-# A task remembers the ids of the pieces that it has met, up to this size. It then keeps those of its last slice.
+# The ids of the pieces met so far are remembered up to this size. The half that was used least is then forgotten.
 REMEMBERED_BYTES = 24 << 20
 
 # The last two bytes of each white space character beyond ASCII.
@@ -59,6 +59,35 @@ def _characters_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.select([last < 0x80, second >= 0xC0, third >= 0xE0], [last, of_two, (third & 0x0F) << 12 | of_two])
 
 
+class PieceMemory:
+    """Pieces with their ids, and in how many slices each was used. It saves time, and no result depends on it."""
+
+    def __init__(self) -> None:
+        self.entries = pa.array([], pa.binary()), pa.array([], pa.binary()), np.zeros(0, np.int32)
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.Array:
+        """The ids of distinct pieces, as bytes. Only those that are not remembered are passed to ``encode``."""
+        known_pieces, known_ids, uses = self.entries
+        while len(uses) and known_pieces.nbytes + known_ids.nbytes > REMEMBERED_BYTES:
+            kept = np.argsort(-uses, kind="stable")[: len(uses) // 2]
+            known_pieces, known_ids, uses = known_pieces.take(kept), known_ids.take(kept), uses[kept] // 2
+
+        # Probing the given pieces with the known ones spares building a hash table of those.
+        places = pc.index_in(known_pieces, pieces)
+        is_used = np.asarray(places.is_valid())
+        entry_of = np.full(len(pieces), -1)
+        entry_of[places.drop_null().to_numpy()] = np.flatnonzero(is_used)
+        new = np.flatnonzero(entry_of < 0)
+        entry_of[new] = len(known_pieces) + np.arange(len(new))
+
+        encoded = encode(new_pieces := pieces.take(new))
+        known_ids = pa.concat_arrays([known_ids, binary_column(encoded.values.to_numpy(), encoded.offsets.to_numpy())])
+        uses = np.append(uses + is_used, np.ones(len(new), np.int32))
+        # One assignment, so that a task which is stopped leaves the memory whole.
+        self.entries = pa.concat_arrays([known_pieces, new_pieces]), known_ids, uses
+        return known_ids.take(entry_of)
+
+
 class PieceTokenizer:
     """A tokenizer, and the places at which its input can be cut or joined without changing any token.
 
@@ -156,27 +185,13 @@ class PieceTokenizer:
         return pa.ListArray.from_arrays(offsets_of(list(map(len, of_texts))), ids)
 
     def encode_batches(
-        self, batches: Iterable[pa.RecordBatch], end_id: int
+        self, batches: Iterable[pa.RecordBatch], end_id: int, memory: PieceMemory | None = None
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the batches, each with the ids of its texts end to end, ``end_id`` after each, and their counts."""
-        known_pieces = known_ids = pa.array([], pa.binary())
+        memory = memory or PieceMemory()
         for batch in in_slices(batches):
             pieces, firsts = self.cut(batch["text"])
             distinct = pieces.dictionary_encode()
-            # Probing the slice's pieces with the known ones spares building a hash table of those.
-            places = pc.index_in(known_pieces, distinct.dictionary)
-            if known_pieces.nbytes + known_ids.nbytes > REMEMBERED_BYTES:
-                known_pieces, known_ids = known_pieces.filter(places.is_valid()), known_ids.filter(places.is_valid())
-                places = places.drop_null()
-            entry_of = np.full(len(distinct.dictionary), -1)
-            entry_of[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-            new = np.flatnonzero(entry_of < 0)
-            entry_of[new] = len(known_pieces) + np.arange(len(new))
-
-            new_pieces = distinct.dictionary.take(new)
-            encoded = self.encode(new_pieces)
-            new_ids = binary_column(encoded.values.to_numpy(), encoded.offsets.to_numpy())
-            known_pieces, known_ids = map(pa.concat_arrays, ([known_pieces, new_pieces], [known_ids, new_ids]))
-            ids, offsets = flat_bytes(known_ids.take(entry_of).take(distinct.indices))
+            ids, offsets = flat_bytes(memory.ids_of(distinct.dictionary, self.encode).take(distinct.indices))
             text_offsets = offsets[firsts] // 4
             yield batch, np.insert(ids.view("<u4"), text_offsets[1:], end_id), np.diff(text_offsets) + 1

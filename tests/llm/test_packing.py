@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,19 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(spark, monkeypatch, name,
     assert found == [[*whole.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
+def test_memory_outlasts_a_task_stays_bounded_and_keeps_the_pieces_in_use(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
+    tokenizer, memory = tokenizing.PieceTokenizer(spark, vocabulary()), tokenizing.PieceMemory()
+    encode, whole = Mock(wraps=tokenizer.encode), Tokenizer.from_file(vocabulary())
+    monkeypatch.setattr(tokenizer, "encode", encode)
+    for task in range(40):
+        text = "the usual words " + " ".join(f"rare{task}x{number}" for number in range(10))
+        ((_, ids, _),) = tokenizer.encode_batches([pa.record_batch({"text": [text]})], 2, memory)
+        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+        assert sum(column.nbytes for column in memory.entries[:2]) < 3000
+    assert [len(call.args[0]) for call in encode.call_args_list] == [13] + [10] * 39
+
+
 def test_odd_rows_come_back_whole_from_their_buckets(spark, folder, many_partitions):
     rows = [(number, prose(number, number)) for number in range(60)]
     rows += [(70, None), (71, ""), (None, "no id"), (72, prose(1, 20_000)), (73, "one id"), (73, "two texts")]
