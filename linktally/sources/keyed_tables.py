@@ -311,7 +311,8 @@ class KeyedTable:
 
     def _layout_for(self, rows: DataFrame, snapshot: Snapshot) -> Layout:
         """The layout of a table that these rows must fit, or of the one that they start."""
-        layout = snapshot.layout or self._first_layout(rows)
+        if not (layout := snapshot.layout):
+            return self._first_layout(rows)
         if layout.key != self.key or set(StructType.fromDDL(layout.columns)) != set(rows.schema.toNullable()):
             raise ValueError(f"Rows of {rows.dtypes} by {self.key} do not fit {self.location.path}: {layout}")
         return layout
