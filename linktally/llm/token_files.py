@@ -4,6 +4,9 @@ Token ids are replaced by their rank in the corpus's frequencies, so that most f
 in the Stream VByte layout (Lemire et al., 2018): one control byte gives the byte lengths of four values, and control
 and data bytes lie apart. Decoding is two table lookups, from control byte to byte positions and from rank to id.
 
+Ranks are known only once every text is tokenized, so the plain ids wait in a scratch table. They are counted there, and
+then sorted into files and coded on their way out.
+
 A token folder holds two Parquet tables, so that Spark commits them safely on any file system:
 
 - ``ranks``: ``(rank, token_id, count)`` for every id of the vocabulary.
@@ -12,31 +15,24 @@ A token folder holds two Parquet tables, so that Spark commits them safely on an
 
 import os
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linktally.functions.matrices import sum_over_batches
 from linktally.llm.text_arrays import binary_column, flat_bytes, in_slices, offsets_of, ranges
-from linktally.llm.tokenizing import PieceTokenizer
+from linktally.llm.tokenizing import PieceMemory, PieceTokenizer
 from linktally.operators.partitioning import spread
-from linktally.sources.storage import scratch_dir
+from linktally.sources.storage import escape_glob, scratch_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS = "rank int, token_id int, count bigint"
-CODED = "doc_id bigint, n_tokens bigint, control binary, data binary, file int"
-TOKENS = f"{CODED}, start_in_file bigint"
-
-# The tokens of the most frequent pieces of text are broadcast: at most this many pieces, of at most this length.
-LEXICON_PIECES = 500_000
-LEXICON_PIECE_BYTES = 24
-# A task adds up the counts of its slices, and hands them to the shuffle once they cover so many pieces.
-COUNTED_PIECES = 300_000
+TOKENS = "doc_id bigint, n_tokens bigint, control binary, data binary, file int, start_in_file bigint"
+PLAIN_IDS = "doc_id bigint, text_hash bigint, ids binary"
 TOKENS_PER_FILE = 200_000_000
-SAMPLED_IDS_PER_FILE = 64
+SLICE_BYTES = 1 << 20
 
 # For each control byte, which of the 16 bytes of four little-endian 32-bit values are stored.
 _STORED_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -62,124 +58,76 @@ def decode_values(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.n
     return np.delete(padded.view("<u4"), ranges(4 * groups[:-1] + counts, -counts % 4))
 
 
-def count_pieces(tokenizer: PieceTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts ``(piece, count)`` of the pieces of the batches' texts."""
-    nothing = pa.record_batch({"piece": pa.array([], pa.binary()), "count": np.zeros(0, np.int64)})
-    counted = nothing
-    for batch in in_slices(batches):
-        pieces, counts = pc.value_counts(tokenizer.cut(batch["text"])[0]).flatten()
-        places = pc.index_in(counted["piece"], pieces)
-        is_new = np.ones(len(pieces), bool)
-        is_new[places.drop_null().to_numpy()] = False
-        counted = counted.set_column(1, "count", pc.add(counted["count"], counts.take(places).fill_null(0)))
-        counted = pa.concat_batches([counted, pa.record_batch({"piece": pieces, "count": counts}).filter(is_new)])
-        if len(counted) >= COUNTED_PIECES:
-            yield counted
-            counted = nothing
-    yield counted
+def _store_plain_ids(docs: DataFrame, tokenizer: PieceTokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Tokenize every text into a scratch table of :data:`PLAIN_IDS`, and free the workers' memory of the tokenizer."""
+    spark = docs.sparkSession
+    # Each Python worker loads a broadcast once, so what a task leaves in its copy is there for the worker's next task.
+    of_worker = spark.sparkContext.broadcast({})
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = of_worker.value.setdefault("memory", PieceMemory())
+        for batch, ids, counts in tokenizer.encode_batches(batches, end_id, memory):
+            packed = binary_column(ids.astype(id_type), offsets_of(counts))
+            yield batch.drop_columns("text").append_column("ids", packed)
+
+    text_hash, text = F.xxhash64("text").alias("text_hash"), F.make_valid_utf8("text").alias("text")
+    texts, path = docs.select(F.col("doc_id").cast("bigint"), text_hash, text), scratch_dir(spark, "ids")
+    texts.mapInArrow(tokenize, PLAIN_IDS).write.parquet(path, compression="zstd")
+    of_worker.destroy()
+    tokenizer.tokenizer.destroy()
+    return spark.read.schema(PLAIN_IDS).parquet(escape_glob(path))
 
 
 def write_token_files(
-    docs: DataFrame,
-    path: str,
-    tokenizer_path: str,
-    end_id: int = 0,
-    files: int | None = None,
-    lexicon_pieces: int = LEXICON_PIECES,
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, files: int | None = None
 ) -> None:
     """Write every document's ids and then ``end_id`` to a new token folder, in ascending order of ``doc_id``.
 
-    The ids are those that the tokenizer gives the whole text without special tokens. It is slow, though, and a corpus
-    repeats its words, so where the tokenizer allows it each distinct word is tokenized once for the frequencies, and
-    the frequent ones are then looked up. Only coded bytes are shuffled, into ``files`` files, by default one for each
-    shuffle partition and more if they would exceed about 200 million tokens.
+    The ids are those that the tokenizer gives the whole text without special tokens. Texts are read once and never
+    shuffled. Their ids are, into ``files`` files, by default one for each shuffle partition and more if they would
+    exceed about 200 million tokens.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id, repeated ones too, are all
-    written, in the order of their texts' checksums. Other columns are ignored, and no rows give an empty table.
+    written, in the order of their texts' hashes. Other columns are ignored, and no rows give an empty table.
     """
     spark = docs.sparkSession
     tokenizer = PieceTokenizer(spark, tokenizer_path)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    id_count = max(len(tokenizer.token_bytes), end_id + 1)
+    id_type = np.dtype("<u2" if id_count <= 2**16 else "<u4")
+    plain = _store_plain_ids(docs, tokenizer, end_id, id_type)
 
-    def tokenize_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "piece"):
-            yield batch.append_column("ids", tokenizer.encode(batch["piece"]))
+    def count_ids(ids: pa.Array) -> np.ndarray:
+        slices = in_slices([pa.record_batch({"ids": ids})], "ids", SLICE_BYTES)
+        return sum(np.bincount(flat_bytes(part["ids"])[0].view(id_type), minlength=id_count) for part in slices)
 
-    pieces_path = scratch_dir(spark, "pieces")
-    (
-        texts.select("text")
-        .mapInArrow(partial(count_pieces, tokenizer), "piece binary, count bigint")
-        .groupBy("piece")
-        .agg(F.sum("count").alias("count"))
-        .mapInArrow(tokenize_pieces, "piece binary, count bigint, ids array<int>")
-        .write.parquet(pieces_path, compression="zstd")
-    )
-    pieces = spark.read.parquet(pieces_path)
-
-    # One row per id of the vocabulary.
-    seen = pieces.select(F.explode("ids").alias("token_id"), "count").groupBy("token_id").sum("count").toArrow()
-    doc_count = docs.count()
-    counts = np.zeros(max(len(tokenizer.token_bytes), end_id + 1), np.int64)
-    counts[seen[0].to_numpy()] = seen[1].to_numpy()
-    counts[end_id] += doc_count
+    # One number per id of the vocabulary.
+    counts = sum_over_batches(plain.select("ids"), count_ids, (id_count,)).astype(np.int64)
     by_frequency = np.argsort(-counts, kind="stable").astype(np.int32)
     rank_of = np.argsort(by_frequency).astype("<u4")
-    ranks = {"rank": np.arange(len(counts), dtype=np.int32), "token_id": by_frequency, "count": counts[by_frequency]}
+    ranks = {"rank": np.arange(id_count, dtype=np.int32), "token_id": by_frequency, "count": counts[by_frequency]}
     spark.createDataFrame(pa.table(ranks), RANKS).coalesce(1).write.parquet(f"{path}/ranks")
 
-    # Counts from 2**20 on are one class, which bounds the histogram.
-    short_pieces = pieces.where(F.octet_length("piece") <= LEXICON_PIECE_BYTES)
-    frequency = F.least("count", F.lit(2**20))
-    histogram = sorted(short_pieces.groupBy(frequency).agg(F.count("*")).collect(), reverse=True)
-    reached = np.cumsum([size for _, size in histogram])
-    too_rare = next((level for (level, _), size in zip(histogram, reached) if size > lexicon_pieces), 0)
-    frequent = short_pieces.where(frequency > too_rare).select("piece", "ids")
-    lexicon = spark.sparkContext.broadcast([column.combine_chunks() for column in frequent.toArrow().columns])
+    def code_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in in_slices(batches, "ids", SLICE_BYTES):
+            ids, offsets = flat_bytes(batch["ids"])
+            starts = written + offsets // id_type.itemsize
+            n_tokens, written = np.diff(starts), starts[-1]
+            control, data = encode_values(rank_of.take(ids.view(id_type)), n_tokens)
+            coded = {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "control": control, "data": data}
+            yield pa.record_batch({**coded, "file": batch["file"], "start_in_file": starts[:-1]})
 
-    # A range partitioner would tokenize everything once more just to sample, so the sample is taken from the ids.
     files = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // TOKENS_PER_FILE)
-    fraction = min(1.0, files * SAMPLED_IDS_PER_FILE / max(doc_count, 1))
-    smallest = np.iinfo(np.int64).min
-    sampled = np.sort(texts.select("doc_id").sample(fraction, seed=0).toArrow()[0].fill_null(smallest).to_numpy())
-    bounds = sampled[np.arange(1, files) * len(sampled) // files] if len(sampled) else sampled
-
-    def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_pieces, known_ids = lexicon.value
-        for batch in in_slices(batches):
-            all_pieces, firsts = tokenizer.cut(batch["text"])
-            distinct = all_pieces.dictionary_encode()
-            # Probing the slice's pieces with the lexicon spares building a hash table of the lexicon.
-            places = pc.index_in(known_pieces, distinct.dictionary)
-            known = places.drop_null().to_numpy()
-            unknown = np.delete(np.arange(len(distinct.dictionary)), known)
-            new_ids = tokenizer.encode(distinct.dictionary.take(unknown))
-            id_lists = pa.concat_arrays([known_ids.filter(places.is_valid()).cast(new_ids.type), new_ids])
-            piece_ids = binary_column(id_lists.values.to_numpy(), id_lists.offsets.to_numpy())
-            ids, offsets = flat_bytes(piece_ids.take(np.argsort(np.append(known, unknown))).take(distinct.indices))
-
-            doc_offsets = offsets[firsts] // 4
-            n_tokens = np.diff(doc_offsets) + 1
-            control, data = encode_values(rank_of.take(np.insert(ids.view("<u4"), doc_offsets[1:], end_id)), n_tokens)
-
-            # Rows whose id is a boundary are dealt in order over all the files that meet there.
-            doc_ids = batch["doc_id"].fill_null(smallest).to_numpy()
-            low, high = np.searchsorted(bounds, doc_ids, "left"), np.searchsorted(bounds, doc_ids, "right")
-            file = low + (batch["tie"].to_numpy() * (high - low + 1) >> 33)
-            columns = {"n_tokens": n_tokens, "control": control, "data": data, "file": file.astype(np.int32)}
-            yield pa.record_batch({"tie": batch["tie"], "doc_id": batch["doc_id"], **columns})
-
-    tie = F.col("doc_id").isNotNull().cast("bigint") * 2**32 + F.crc32(F.coalesce("text", F.lit("")))
-    in_file = Window.partitionBy("file").orderBy("doc_id", "tie", "data").rowsBetween(Window.unboundedPreceding, 0)
+    # The partition that a row comes from lets even identical rows spread over several files.
+    order = ["doc_id", "text_hash", "origin"]
     (
-        texts.withColumn("tie", tie)
-        .mapInArrow(encode_documents, f"tie bigint, {CODED}")
-        .repartitionById(files, "file")
-        .withColumn("start_in_file", F.sum("n_tokens").over(in_file) - F.col("n_tokens"))
-        .drop("tie")
+        plain.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(files, *order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "ids", F.spark_partition_id().alias("file"))
+        .mapInArrow(code_file, TOKENS)
         .write.parquet(f"{path}/tokens", compression="zstd")
     )
-    lexicon.destroy()
-    tokenizer.tokenizer.destroy()
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -196,7 +144,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     file_starts = offsets_of([sizes.get(file, 0) for file in range(max(sizes, default=0))])
 
     def decode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "data", max_bytes=1 << 20):
+        for batch in in_slices(batches, "data", SLICE_BYTES):
             n_tokens = batch["n_tokens"].to_numpy()
             ids = id_of.take(decode_values(batch["control"], batch["data"], n_tokens))
             yield pa.record_batch(
