@@ -204,22 +204,32 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(escape_glob(self.location.path))
 
     def publish(self) -> None:
-        """Point the table's view, if it has a name, at the present rows."""
-        if self.name:
-            view = ".".join(map(quoted, self.name.split(".")))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._query(self.snapshot(), with_deleted=False)}")
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Point the table's view, if it has a name, at the present rows. Readers never find the name missing."""
+        if not self.name:
+            return
+        view, shown = ".".join(map(quoted, self.name.split("."))), None
+        # A writer that was overtaken has just hidden the later commit again, so each one looks once more.
+        while (snapshot := self.snapshot()) != shown:
+            # Replacing a view drops it first, whereas altering it is one step.
+            verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE OR REPLACE"
+            self.spark.sql(f"{verb} VIEW {view} AS {self._query(snapshot, with_deleted=False)}")
+            shown = snapshot
+
+    def with_stored(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add to rows with distinct keys the struct ``stored``: their key's present or deleted row, or else null.
 
         Only the given rows are shuffled, and they are computed twice. Few keys are looked up by value. Many are joined
-        with the part of the table that lies within their range.
+        with the part of the table that lies within their range. Given ``columns``, only those and the key are read.
         """
-        return self._with_stored(rows, rows, self.snapshot())
+        return self._with_stored(rows, rows, self.snapshot(), columns)
 
-    def _with_stored(self, rows: DataFrame, probed: DataFrame, snapshot: Snapshot) -> DataFrame:
+    def _with_stored(
+        self, rows: DataFrame, probed: DataFrame, snapshot: Snapshot, columns: Sequence[str] | None
+    ) -> DataFrame:
         """The same, but taking the keys from ``probed``, which may be cheaper to compute."""
         stored = self.spark.sql(self._query(snapshot, with_deleted=True))
+        if columns is not None:
+            stored = stored.select(*dict.fromkeys([snapshot.layout.key, *columns]))
         key = F.col(snapshot.layout.key)
         keys = probed.select(key).limit(MAX_LISTED_KEYS + 1).toArrow()[0].to_pylist()
         is_wanted, has_null = key.isin([value for value in keys if value is not None]), None in keys
@@ -345,9 +355,9 @@ class KeyedTable:
         """Insert new keys and replace the whole row of existing ones. Only those rows are written, and counted.
 
         A table that is absent is created. Without ``version`` the later commit wins, nothing stored is read, and
-        updates that share a key must be copies. With it, the row whose version columns sort highest wins, and the
-        stored row wins a tie. Rows that win get a new ``processed_at``. If another writer commits meanwhile, this one
-        follows it, and is computed again if it depended on the stored rows.
+        updates that share a key must be copies. With it, the row whose version columns sort highest wins, the stored
+        row wins a tie, and only stored keys and versions are read. Rows that win get a new ``processed_at``. If another
+        writer commits meanwhile, this one follows it, and is computed again if it depended on the stored rows.
 
         ``has_unique_keys`` spares picking one update per key. ``has_new_keys`` says that this job has not written any
         of the keys before, which keeps reading a plain scan as long as nobody else has written at all. ``audit`` gets
@@ -365,7 +375,7 @@ class KeyedTable:
             if not snapshot.commits:
                 return self._commit(self._stage(updates, layout, audit), WHOLE, snapshot)
             is_newer = F.struct(*version) > F.struct(*(F.col("stored")[name].alias(name) for name in version))
-            winners = self._with_stored(updates, keys, snapshot).where(F.isnull("stored") | is_newer)
+            winners = self._with_stored(updates, keys, snapshot, version).where(F.isnull("stored") | is_newer)
             return self._commit(self._stage(winners.drop("stored"), layout, audit), CHANGES, snapshot)
 
         for _ in range(ATTEMPTS - 1):

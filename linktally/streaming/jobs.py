@@ -163,7 +163,7 @@ def start_predictions(
 
     def score_increment(requests: DataFrame, _: int) -> None:
         if target.exists():
-            requests = target.with_stored(requests.dropDuplicates(["request_id"]))
+            requests = target.with_stored(requests.dropDuplicates(["request_id"]), columns=[])
             requests = requests.where(F.isnull("stored.request_id")).drop("stored")
         target.upsert(score_requests(requests, rules, model))
 

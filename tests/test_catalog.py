@@ -1,11 +1,17 @@
 """Plain SQL reads a load's target and ledger by name."""
 
+import os
+import time
 import uuid
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from linktally.operators.concurrency import side_by_side
 from linktally.plans.loads import LoadOptions, audit_target, list_recent_runs, load_items, load_named_table, run_load
-from linktally.sources.catalog import attach_database, named_table, run_sql
+from linktally.sources.catalog import Ledger, attach_database, named_table, run_sql
+from linktally.sources.keyed_tables import KeyedTable, read_table
 from tests.helpers import column, plan, story, tuples
 
 
@@ -67,3 +73,47 @@ def test_database_without_ledgers_has_no_history_and_nothing_to_audit(spark, fol
 def test_malformed_names_are_refused(spark, name):
     with pytest.raises(ValueError, match="unlike"):
         named_table(spark, name)
+
+
+def test_view_keeps_the_commit_of_a_writer_that_overtakes_another(spark, folder, database, monkeypatch):
+    slow, fast = (named_table(spark, f"{database}.items", folder) for _ in range(2))
+    slow.upsert(spark.range(1))
+    query = slow._query
+
+    def overtaken(*arguments, **options) -> str:
+        monkeypatch.undo()
+        fast.upsert(spark.range(2, 3))
+        return query(*arguments, **options)
+
+    monkeypatch.setattr(slow, "_query", overtaken)
+    slow.upsert(spark.range(1, 2))
+    assert sorted(column(spark.table(f"{database}.items"), "id")) == [0, 1, 2]
+
+
+def test_entries_that_are_being_written_survive_another_append(spark, folder):
+    ledger = Ledger(KeyedTable(spark, folder))
+
+    def append_meanwhile() -> None:
+        time.sleep(1)
+        ledger.append(spark.range(1, 2))
+
+    delayed = F.udf(lambda number: time.sleep(4) or number, "bigint")
+    slow_entry = spark.range(1, numPartitions=1).withColumn("id", delayed("id"))
+    side_by_side(spark, partial(ledger.append, slow_entry), append_meanwhile)
+    assert sorted(column(ledger.read(), "id")) == [0, 1]
+    assert not [name for name in os.listdir(f"{folder}_progress") if name.startswith("_")]
+
+
+def test_two_overlapping_loads_keep_all_rows_and_ledger_entries(spark, tables, folder):
+    items = spark.read.parquet(tables(site_items=[story(i) for i in range(12)]) + "/site_items.parquet")
+    sources, target = [f"{folder}/even", f"{folder}/odd"], f"{folder}/stories"
+    for remainder, source in enumerate(sources):
+        items.where(F.col("id") % 2 == remainder).write.parquet(source)
+
+    options = LoadOptions(batch_size=2)
+    side_by_side(spark, *(partial(load_items, spark.newSession(), source, target, options) for source in sources))
+
+    assert sorted(column(read_table(spark, target), "id")) == list(range(12))
+    entries = Ledger(KeyedTable(spark, target)).read().select("source_table", "total_processed", "status")
+    progress = [(2, "running"), (4, "running"), (6, "completed")]
+    assert sorted(tuples(entries)) == [(source, *step) for source in sources for step in progress]

@@ -291,3 +291,16 @@ def test_writers_that_commit_at_the_same_moment_lose_and_mix_nothing(table):
     stored = dict(contents(table))
     assert set(stored) == {*range(-1, 20), *range(100, 104)} and len({stored[number] for number in range(20)}) == 1
     assert [commit.number for commit in table.snapshot().commits] == [0, 1, 2, 3, 4]
+
+
+def test_versioned_upsert_reads_only_the_stored_keys_and_versions(table, monkeypatch):
+    for version in (1, 2):
+        put(table, [(1, "old", version), (2, "old", version)], VERSIONED)
+    plans, write = [], table._write
+    monkeypatch.setattr(table, "_write", lambda rows, *others: plans.append(plan(rows)) or write(rows, *others))
+
+    put(table, [(1, "stale", 1), (2, "new", 3), (3, "new", None)], VERSIONED, version=["version"])
+
+    read = set(re.findall(r"ReadSchema: struct<(.*)>", *plans))
+    assert "id:bigint,version:int" in read and read <= {"id:bigint", "id:bigint,version:int"}
+    assert contents(table) == {(1, "old", 2), (2, "new", 3), (3, "new", None)}
