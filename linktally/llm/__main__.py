@@ -6,6 +6,7 @@ from linktally.llm import (
     fill_in_middle,
     html_extraction,
     language_id,
+    lexical_index,
     lexical_search,
     license_scan,
     mixing,
@@ -20,7 +21,7 @@ from linktally.llm import (
 JOB_MODULES = (
     *(html_extraction, language_id, license_scan, secret_scan),
     *(substring_dedup, simhash_dedup, decontamination, mixing),
-    *(fill_in_middle, token_files, packing, top_k, lexical_search),
+    *(fill_in_middle, token_files, packing, top_k, lexical_search, lexical_index),
 )
 
 if __name__ == "__main__":

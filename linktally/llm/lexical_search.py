@@ -15,7 +15,7 @@ they do not depend on the order of adding.
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -24,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ SHORT_LIST_SHARE = 0.05
 # So many documents are visited between two updates of the threshold, which lets NumPy do the seeking.
 STRIDE = 256
 TASKS_PER_MERGE = 1024
+WINNERS = "query_id bigint, text_hash bigint, doc_id bigint, score bigint"
 
 # The same ranking by scoring every document, in DuckDB.
 RANKED_DOCUMENTS_SQL = r"""
@@ -88,6 +90,12 @@ class Statistics(NamedTuple):
     terms: int
     weights: np.ndarray  # Of each term of the queries' vocabulary.
 
+    @classmethod
+    def of(cls, documents: int, terms: int, holders: Iterable[int]) -> "Statistics":
+        """Weigh each term by the number of documents that hold it."""
+        weights = [math.floor(1000 * math.log((2 * documents + 2) / (2 * count + 1))) for count in holders]
+        return cls(int(documents), int(terms), np.array(weights, np.int64))
+
 
 class PostingList(NamedTuple):
     """Ascending document numbers, what each adds to the score ``repeats`` times, and the most that any of them adds."""
@@ -136,20 +144,20 @@ def invert(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 class Segment:
-    """The posting lists of one batch of documents, for the terms of a vocabulary."""
+    """The posting lists of one batch of documents, from what :func:`invert` makes of their texts."""
 
-    def __init__(self, batch: pa.RecordBatch, vocabulary: pa.Array, corpus: Statistics, bm25: Bm25) -> None:
-        self.sizes, self.docs, frequencies, lengths = invert(batch["text"], vocabulary)
+    def __init__(self, doc_ids: pa.Array, postings: tuple[np.ndarray, ...], corpus: Statistics, bm25: Bm25) -> None:
+        self.sizes, self.docs, frequencies, lengths = postings
         self.offsets = offsets_of(self.sizes)
         # Of two documents with one score, the one with the larger of these ranks first.
-        self.precedence = [(doc_id is not None, -(doc_id or 0)) for doc_id in batch["doc_id"].to_pylist()]
+        self.precedence = [(doc_id is not None, -(doc_id or 0)) for doc_id in doc_ids.to_pylist()]
 
         # Python's integers cannot overflow, however long a document and however large the corpus.
         relative = bm25.b_percent * lengths.astype(object) * corpus.documents // max(corpus.terms, 1)
         damping = bm25.k1_tenths * (100 - bm25.b_percent + relative.astype(np.int64))
         saturation = 10**9 * frequencies // (1000 * frequencies + damping[self.docs])
         self.impacts = np.repeat(corpus.weights, self.sizes) * saturation
-        self.bounds = np.zeros(len(vocabulary), np.int64)
+        self.bounds = np.zeros(len(self.sizes), np.int64)
         self.bounds[self.sizes > 0] = np.maximum.reduceat(self.impacts, self.offsets[:-1][self.sizes > 0])
 
     def accumulate(self, terms: np.ndarray, repeats: np.ndarray) -> PostingList:
@@ -195,45 +203,58 @@ class Segment:
                 (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, *self.precedence[doc]))
 
 
-def _search_block(texts: DataFrame, block: pa.Table, k: int, bm25: Bm25, short_share: float) -> DataFrame:
-    """Each task's best documents for each query of one block, stored so that the block can be released."""
-    all_terms, counts = split_terms(block["text"])
-    encoded = all_terms.dictionary_encode()
-    asked = block.drop_columns("text").append_column(
-        "terms", pa.ListArray.from_arrays(offsets_of(counts), encoded.indices)
+def best_of_segments(queries: pa.Table, segments: Iterable[Segment], k: int, short_share: float) -> pa.Table:
+    """Each query's ``k`` best documents in these segments, as :data:`WINNERS`."""
+    bags = [np.unique(query.values.to_numpy(), return_counts=True) for query in queries["terms"]]
+    # The heaps outlive the segments, so the thresholds keep rising and ever more is skipped.
+    heaps = [[] for _ in bags]
+    for segment in segments:
+        for bag, best in zip(bags, heaps):
+            segment.search(*bag, k, best, short_share)
+    winners = [winner for best in heaps for winner in best]
+    return (
+        queries.drop_columns("terms")
+        .take(np.repeat(np.arange(len(heaps)), list(map(len, heaps))))
+        .append_column("doc_id", pa.array([-minus if has_id else None for _, has_id, minus in winners], pa.int64()))
+        .append_column("score", pa.array([score for score, _, _ in winners], pa.int64()))
     )
-    shared = texts.sparkSession.sparkContext.broadcast((encoded.dictionary, asked))
-
-    def count_postings(some_texts: pa.Array) -> np.ndarray:
-        sizes, _, _, lengths = invert(some_texts, shared.value[0])
-        return np.append(sizes, [np.count_nonzero(lengths), lengths.sum()])
-
-    *holders, documents, terms = sum_over_batches(texts.select("text"), count_postings, (len(encoded.dictionary) + 2,))
-    weights = [math.floor(1000 * math.log((2 * documents + 2) / (2 * count + 1))) for count in holders]
-    corpus = Statistics(int(documents), int(terms), np.array(weights, np.int64))
-
-    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, queries = shared.value
-        bags = [np.unique(query.values.to_numpy(), return_counts=True) for query in queries["terms"]]
-        # The heaps outlive the segments, so the thresholds keep rising and ever more is skipped.
-        heaps = [[] for _ in bags]
-        for batch in batches:
-            segment = Segment(batch, vocabulary, corpus, bm25)
-            for bag, best in zip(bags, heaps):
-                segment.search(*bag, k, best, short_share)
-        winners = [winner for best in heaps for winner in best]
-        yield from (
-            queries.drop_columns("terms")
-            .take(np.repeat(np.arange(len(heaps)), list(map(len, heaps))))
-            .append_column("doc_id", pa.array([-minus if has_id else None for _, has_id, minus in winners], pa.int64()))
-            .append_column("score", pa.array([score for score, _, _ in winners], pa.int64()))
-            .to_batches()
-        )
-
-    found = texts.mapInArrow(search_segments, "query_id bigint, text_hash bigint, doc_id bigint, score bigint")
-    found = found.withColumn("merge", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).checkpoint()
-    shared.unpersist()
-    return found
+
+
+def rank_in_blocks(
+    queries: DataFrame, k: int, block_bytes: int, search_block: Callable[[Broadcast], DataFrame]
+) -> DataFrame:
+    """Broadcast the queries a block at a time, and rank the :data:`WINNERS` that ``search_block`` finds for each.
+
+    A block is its vocabulary and a table of its queries, whose ``terms`` are places in that vocabulary.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+    spark, text = queries.sparkSession, F.col("text").cast("binary")
+    ensure_checkpoint_dir(spark)
+    queries = queries.select(F.col("query_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text).distinct()
+
+    def search(block: pa.Table) -> DataFrame:
+        all_terms, counts = split_terms(block["text"])
+        encoded = all_terms.dictionary_encode()
+        terms = pa.ListArray.from_arrays(offsets_of(counts), encoded.indices)
+        asked = block.drop_columns("text").append_column("terms", terms)
+        shared = spark.sparkContext.broadcast((encoded.dictionary, asked))
+        # The winners are stored so that the block can be released.
+        found = search_block(shared).withColumn("merge", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).checkpoint()
+        shared.unpersist()
+        return found
+
+    (size,) = queries.agg(F.sum(F.zeroifnull(F.octet_length("text")) + k * BYTES_PER_FIELD)).first()
+    blocks = math.ceil((size or 1) / block_bytes)
+    block_of = F.pmod(F.xxhash64("query_id", "text_hash"), blocks)
+    winners = reduce(DataFrame.union, (search(queries.where(block_of == block).toArrow()) for block in range(blocks)))
+
+    # Merging in two steps keeps the winners of all tasks from meeting in one.
+    for within in (["merge"], []):
+        best_first = Window.partitionBy("query_id", "text_hash", *within)
+        rank = F.row_number().over(best_first.orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
+        winners = winners.withColumn("rank", rank).where(F.col("rank") <= k)
+    return winners.select("query_id", "text_hash", "rank", "doc_id", "score")
 
 
 def search_documents(
@@ -254,28 +275,24 @@ def search_documents(
     are ignored, and an empty table gives no rows. The queries are measured and broadcast in blocks of about
     ``block_bytes``, and each block costs two scans of the corpus.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    ensure_checkpoint_dir(docs.sparkSession)
-    text = F.col("text").cast("binary")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text)
-    queries = queries.select(F.col("query_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text).distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
 
-    (size,) = queries.agg(F.sum(F.zeroifnull(F.octet_length("text")) + k * BYTES_PER_FIELD)).first()
-    blocks = math.ceil((size or 1) / block_bytes)
-    block_of = F.pmod(F.xxhash64("query_id", "text_hash"), blocks)
-    found = [
-        _search_block(texts, queries.where(block_of == block).toArrow(), k, bm25, short_share)
-        for block in range(blocks)
-    ]
+    def search_block(shared: Broadcast) -> DataFrame:
+        def count_postings(some_texts: pa.Array) -> np.ndarray:
+            sizes, _, _, lengths = invert(some_texts, shared.value[0])
+            return np.append([np.count_nonzero(lengths), lengths.sum()], sizes)
 
-    # Merging in two steps keeps the winners of all tasks from meeting in one.
-    winners = reduce(DataFrame.union, found)
-    for within in (["merge"], []):
-        best_first = Window.partitionBy("query_id", "text_hash", *within)
-        rank = F.row_number().over(best_first.orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-        winners = winners.withColumn("rank", rank).where(F.col("rank") <= k)
-    return winners.select("query_id", "text_hash", "rank", "doc_id", "score")
+        documents, terms, *holders = sum_over_batches(texts.select("text"), count_postings, (2 + len(shared.value[0]),))
+        corpus = Statistics.of(documents, terms, holders)
+
+        def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, asked = shared.value
+            segments = (Segment(batch["doc_id"], invert(batch["text"], vocabulary), corpus, bm25) for batch in batches)
+            yield from best_of_segments(asked, segments, k, short_share).to_batches()
+
+        return texts.mapInArrow(search_segments, WINNERS)
+
+    return rank_in_blocks(queries, k, block_bytes, search_block)
 
 
 def rank_for_benchmark(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -72,7 +72,8 @@ def test_ties_and_odd_rows_across_slices_and_blocks(spark, setting, monkeypatch,
 def test_long_lists_are_skipped_once_the_accumulators_set_a_threshold(monkeypatch):
     texts = ["common rare" if number % 1000 == 0 else "common" for number in range(10_000)]
     batch = pa.record_batch({"doc_id": range(10_000), "text": texts})
-    segment = Segment(batch, pa.array([b"common", b"rare"]), Statistics(10_000, 10_010, np.array([9, 900])), Bm25())
+    postings = lexical_search.invert(batch["text"], pa.array([b"common", b"rare"]))
+    segment = Segment(batch["doc_id"], postings, Statistics(10_000, 10_010, np.array([9, 900])), Bm25())
     sought, seek, best = [], PostingList.seek, []
     monkeypatch.setattr(PostingList, "seek", lambda self, wanted: sought.extend(wanted) or seek(self, wanted))
 
