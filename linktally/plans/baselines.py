@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linktally.functions.columns import TIME_FEATURE_COUNT, time_features
 from linktally.functions.matrices import sum_over_batches, to_matrix
-from linktally.operators.partitioning import BYTES_PER_FIELD, lookup
+from linktally.operators.partitioning import BYTES_PER_FIELD, lookup, repeated_lookup
 from linktally.operators.titles import TitleEncoder
 from linktally.plans.dataset import clean_posts, count_entities, number_entities, with_entity_ids, with_random_split
 from linktally.sources import schemas
@@ -169,6 +169,7 @@ def shrunk_author_domain_effects(
         (F.sum(post_count * (ahead - fresh) * (fresh - settled)) > 0).alias("overshot"),
     ]
 
+    with_authors, with_domains = (repeated_lookup(cells, kind) for kind in ("author", "domain"))
     cells_with_domains = cells.withColumns({"ahead": F.lit(0.0), "settled": F.lit(0.0)})
     domains, streak = cells_with_domains.select("domain", "ahead", "settled"), 0
     for _ in range(max_steps):
@@ -183,10 +184,12 @@ def shrunk_author_domain_effects(
         author_step = observed.get
         bias += author_step["bias_change"]
         authors = author_sums.select("author", effect("author", author_step["bias_change"]).alias("author_effect"))
+        # Most authors have too few posts for an effect, so they need not travel.
+        authors = authors.where(F.col("author_effect") != 0)
 
         observed = Observation()
         domain_sums = (
-            lookup(cells, authors, "author", author_step["size_in_bytes"])
+            with_authors(authors, author_step["size_in_bytes"])
             .unionByName(domains, allowMissingColumns=True)
             .groupBy("domain")
             .agg(
@@ -206,7 +209,7 @@ def shrunk_author_domain_effects(
         solved = effect("domain", domain_step["bias_change"])
         extrapolated = solved + max(streak - 1, 0) / (streak + 2) * (solved - settled)
         domains = domain_sums.select("domain", extrapolated.alias("ahead"), solved.alias("settled"))
-        cells_with_domains = lookup(cells, domains, "domain", domain_step["size_in_bytes"])
+        cells_with_domains = with_domains(domains, domain_step["size_in_bytes"])
         if domain_step["movement"] + abs(domain_step["bias_change"]) < tolerance:
             break
     else:

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from linktally.operators.partitioning import BROADCAST_LIMIT_SETTING, lookup, number_rows, spread
+from linktally.operators.partitioning import BROADCAST_LIMIT_SETTING, lookup, number_rows, repeated_lookup, spread
 from linktally.plans import corpus, dataset, distributions, domains, loads, reports, scoring, training
 from tests.helpers import column, plan, tuples
 
@@ -120,3 +120,16 @@ def test_dictionary_is_measured_with_all_that_is_nested_in_it(spark, setting):
     setting(BROADCAST_LIMIT_SETTING, "100000")
     nested = F.struct(F.array(F.struct(F.repeat(F.lit("x"), 50_000).alias("text"))).alias("texts"))
     assert "salt" in plan(lookup(spark.range(9), spark.range(3).withColumn("entry", nested), "id"))
+
+
+def test_repeated_lookup_broadcasts_up_to_the_limit_in_all_and_then_shuffles_only_dictionaries(spark, setting):
+    setting(BROADCAST_LIMIT_SETTING, "250")
+    rows = spark.range(40).select("id", F.nullif(F.col("id") % 4, F.lit(0)).alias("key"))
+    join, plans = repeated_lookup(rows, "key"), []
+    for step in range(4):
+        joined = join(spark.range(3).select(F.col("id").alias("key"), (F.col("id") + step).alias("value")), 100)
+        plans.append(plan(joined))
+        expected = [(row, row % 4 + step if row % 4 in (1, 2) else None) for row in range(40)]
+        assert sorted(tuples(joined.select("id", "value"))) == expected
+    assert ["SortMergeJoin" in text for text in plans] == [False, False, True, True]
+    assert plans[-1].count(") Exchange") == 1
