@@ -2,10 +2,12 @@
 
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from linktally.operators.partitioning import number_rows
-from linktally.sources.storage import ensure_checkpoint_dir, session_settings
+from linktally.sources.storage import ensure_checkpoint_dir, read_matching, session_settings
 from tests.helpers import part_files
 
 
@@ -42,3 +44,24 @@ def test_settings_are_put_back_even_after_an_error(spark):
         assert list(map(spark.conf.get, names)) == ["3", "3"]
         raise OSError
     assert [spark.conf.get(name, None) for name in names] == ["8", None]
+
+
+def test_many_small_tables_are_listed_by_few_tasks(spark, tmp_path):
+    context, pattern = spark.sparkContext, f"{tmp_path}/*_wanted"
+    assert read_matching(spark, pattern, "id bigint").collect() == []
+    count = 40 + 2 * context.defaultParallelism
+    for number in range(count + 1):
+        (table := tmp_path / f"{number}_{'wanted' if number else 'other'}").mkdir()
+        pq.write_table(pa.table({"id": [number]}), table / "part-0.parquet")
+
+    context.setJobGroup(str(tmp_path), "listing")
+    try:
+        tables = read_matching(spark, pattern, "id bigint")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.id for row in tables.collect()) == list(range(1, count + 1))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 2 * context.defaultParallelism
