@@ -5,7 +5,7 @@ import csv
 import io
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -43,18 +43,27 @@ def plan(df: DataFrame) -> str:
 
 
 @contextlib.contextmanager
-def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that holds, once the block is over, the number of rows that each of its Spark jobs read from files."""
-    context, group, rows = spark.sparkContext, uuid.uuid4().hex, []
+def _figure_of_jobs(spark: SparkSession, of_stage: Callable[..., int]) -> Iterator[list[int]]:
+    context, group, figures = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "measured")
     try:
-        yield rows
+        yield figures
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
-        rows.append(sum(store.lastStageAttempt(stage).inputRecords() for stage in tracker.getJobInfo(job).stageIds))
+        figures.append(sum(of_stage(store.lastStageAttempt(stage)) for stage in tracker.getJobInfo(job).stageIds))
+
+
+def jobs_run(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
+    """A list that holds, once the block is over, the number of rows that each of its Spark jobs read from files."""
+    return _figure_of_jobs(spark, lambda stage: stage.inputRecords())
+
+
+def bytes_shuffled(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
+    """Like :func:`jobs_run`, but with the bytes that each job wrote to shuffles."""
+    return _figure_of_jobs(spark, lambda stage: stage.shuffleWriteBytes())
 
 
 def rows_scanned(df: DataFrame) -> int:
