@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from linktally.functions.columns import time_features, title_words
+from linktally.operators.partitioning import BROADCAST_LIMIT_SETTING
 from linktally.operators.titles import TitleEncoder
 from linktally.plans import dataset
 from linktally.plans.dataset import CLEAN_POSTS_SQL, with_random_split
 from linktally.plans.similarity import with_title_vector
 from linktally.sources import schemas
 from tests.comparison import assert_matches_sql, sql_rows
-from tests.helpers import column, csv_records, tuples, utc
+from tests.helpers import bytes_shuffled, column, csv_records, tuples, utc
 
 SHARES = {"train": 0.8, "validation": 0.1, "test": 0.1}
 
@@ -88,6 +89,26 @@ def test_unknown_words_are_dropped_and_unused_slots_count_as_zero(spark):
     assert sorted(tuples(pooled.drop("title"))) == [(1, 2, [0.1, 0.2]), (2, 20, [2, 0]), (3, 0, [0, 0])]
 
 
+def test_vocabulary_beyond_the_broadcast_limit_pools_alike_and_shuffles_only_its_rare_words(spark, setting):
+    rng, shares = np.random.default_rng(0), 1 / np.arange(1, 401)
+    rows = [(f"w{index}", index, vector) for index, vector in enumerate(rng.normal(size=(400, 300)).tolist())]
+    drawn = rng.choice(400, (1000, 10), p=shares / shares.sum()).tolist()
+    mixed = [[399] * 25, [0] * 20 + [399], [398, 1, 400] * 15, [400]]
+    texts = [" ".join(f"w{index}" for index in indices) for indices in drawn + mixed] + [None, ""]
+    posts = spark.createDataFrame(list(enumerate(texts)), "id bigint, title string")
+    vectors = spark.createDataFrame(rows, schemas.WORD_VECTORS)
+
+    def pooled_within(limit: int) -> tuple[list[tuple], int]:
+        setting(BROADCAST_LIMIT_SETTING, str(limit))
+        with bytes_shuffled(spark) as shuffled:
+            pooled = sorted(tuples(with_title_vector(posts, TitleEncoder(vectors))))
+        return pooled, sum(shuffled)
+
+    (whole, _), (most, bytes_of_most), (joined, bytes_of_joined) = map(pooled_within, (500_000, 450_000, -1))
+    assert whole == most == joined
+    assert 0 < bytes_of_most < bytes_of_joined / 5
+
+
 def test_time_values_keep_their_fractions_unless_truncated(spark):
     tuesday = spark.createDataFrame([(utc("2024-01-02 06:59"),)], "time timestamp")
     ((exact, truncated),) = tuples(tuesday.select(time_features("time"), time_features("time", truncate=True)))
