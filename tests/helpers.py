@@ -66,6 +66,11 @@ def bytes_shuffled(spark: SparkSession) -> contextlib.AbstractContextManager[lis
     return _figure_of_jobs(spark, lambda stage: stage.shuffleWriteBytes())
 
 
+def rows_shuffled(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
+    """Like :func:`jobs_run`, but with the rows that each job wrote to shuffles."""
+    return _figure_of_jobs(spark, lambda stage: stage.shuffleWriteRecords())
+
+
 def rows_scanned(df: DataFrame) -> int:
     """How many rows the Parquet scans in a plan deliver when it runs."""
 
